@@ -1 +1,15 @@
 """Stored feature vectors and class scores."""
+
+from fitloom.plans.embeddings.vectors import (
+    cross_entropy_losses,
+    embedding_linear_head,
+    embedding_neighbours,
+    temperature_sampling,
+)
+
+__all__ = [
+    "cross_entropy_losses",
+    "embedding_linear_head",
+    "embedding_neighbours",
+    "temperature_sampling",
+]

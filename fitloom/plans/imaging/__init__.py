@@ -1 +1,43 @@
 """Medical scans and photos."""
+
+from fitloom.plans.imaging.folders import list_image_folder
+from fitloom.plans.imaging.photos import (
+    paired_photo_split,
+    photo_augment,
+    photo_mask_overlay,
+    photo_normalize,
+    photo_resize_rotate,
+)
+from fitloom.plans.imaging.scans import (
+    scan_case_prepare,
+    scan_flip_crop_pad,
+    scan_foreground_patches,
+    scan_gamma,
+    scan_resample,
+)
+from fitloom.plans.imaging.segmentation import (
+    segmentation_advantage,
+    segmentation_ensemble,
+    segmentation_hausdorff,
+    segmentation_losses,
+    segmentation_overlap,
+)
+
+__all__ = [
+    "list_image_folder",
+    "paired_photo_split",
+    "photo_augment",
+    "photo_mask_overlay",
+    "photo_normalize",
+    "photo_resize_rotate",
+    "scan_case_prepare",
+    "scan_flip_crop_pad",
+    "scan_foreground_patches",
+    "scan_gamma",
+    "scan_resample",
+    "segmentation_advantage",
+    "segmentation_ensemble",
+    "segmentation_hausdorff",
+    "segmentation_losses",
+    "segmentation_overlap",
+]

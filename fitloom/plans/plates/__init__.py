@@ -1 +1,19 @@
 """Number plates on photos of cars."""
+
+from fitloom.plans.plates.annotations import (
+    build_reader_samples,
+    landmark_crop_mapping,
+    plate_geometry,
+    plate_masks,
+    plate_training_samples,
+)
+from fitloom.plans.plates.reading import plate_reading
+
+__all__ = [
+    "build_reader_samples",
+    "landmark_crop_mapping",
+    "plate_geometry",
+    "plate_masks",
+    "plate_reading",
+    "plate_training_samples",
+]

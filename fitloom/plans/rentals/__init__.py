@@ -1 +1,67 @@
 """Homes for short rent: statistics, features, price models and review texts."""
+
+from fitloom.plans.rentals.features import (
+    build_training_table,
+    listing_amenity_flags,
+    listing_category_codes,
+    listing_neighbourhood,
+    listing_scaled_numbers,
+    listing_scoring_features,
+    listing_training_features,
+)
+from fitloom.plans.rentals.pricing import (
+    fit_price_files,
+    gradient_regression_model,
+    house_price_least_squares,
+    listing_price_forest,
+    price_forest_regression,
+)
+from fitloom.plans.rentals.reviews import (
+    listing_review_sentiment,
+    review_mean_vectors,
+    review_tfidf_top_terms,
+    similar_reviews_approx,
+    stream_review_activity,
+    track_review_files,
+    weigh_review_files,
+)
+from fitloom.plans.rentals.statistics import (
+    calendar_popularity,
+    feature_medians_approx,
+    listing_review_activity,
+    price_mean_variance,
+    rank_correlations,
+    rate_calendar_files,
+    summarise_price_files,
+    warehouse_top_rankings,
+)
+
+__all__ = [
+    "build_training_table",
+    "calendar_popularity",
+    "feature_medians_approx",
+    "fit_price_files",
+    "gradient_regression_model",
+    "house_price_least_squares",
+    "listing_amenity_flags",
+    "listing_category_codes",
+    "listing_neighbourhood",
+    "listing_price_forest",
+    "listing_review_activity",
+    "listing_review_sentiment",
+    "listing_scaled_numbers",
+    "listing_scoring_features",
+    "listing_training_features",
+    "price_forest_regression",
+    "price_mean_variance",
+    "rank_correlations",
+    "rate_calendar_files",
+    "review_mean_vectors",
+    "review_tfidf_top_terms",
+    "similar_reviews_approx",
+    "stream_review_activity",
+    "summarise_price_files",
+    "track_review_files",
+    "warehouse_top_rankings",
+    "weigh_review_files",
+]
