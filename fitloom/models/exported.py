@@ -1,0 +1,33 @@
+"""Networks that were trained elsewhere and exported in the ONNX format. Running them needs ``onnxruntime``."""
+
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.sql import SparkSession
+
+MAX_MODEL_BYTES = 2**30
+
+Network = Callable[..., np.ndarray]
+
+
+def onnx_network(spark: SparkSession, path: str) -> Callable[[], Network]:
+    """Broadcast a model file, and return a function that opens it inside a task.
+
+    The opened network takes its inputs in their declared order and returns its first output.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    sizes = [row.length for row in files.select("length").take(2)]
+    if len(sizes) != 1 or sizes[0] > MAX_MODEL_BYTES:
+        raise ValueError(f"{path} must be one file of at most {MAX_MODEL_BYTES} bytes.")
+    shared = spark.sparkContext.broadcast(bytes(files.first().content))
+
+    def open_network() -> Network:
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        session = onnxruntime.InferenceSession(shared.value, options, providers=["CPUExecutionProvider"])
+        names = [declared.name for declared in session.get_inputs()]
+        return lambda *inputs: session.run(None, dict(zip(names, inputs, strict=True)))[0]
+
+    return open_network

@@ -13,7 +13,7 @@ from fitloom.models.logistic import Classes
 from fitloom.storage import materialize
 
 # Every task builds histograms for all open nodes, so a task has to have enough rows to be worth that.
-ROWS_PER_TASK = 20_000
+ROWS_PER_TASK = 500
 
 Predictor = Callable[[DataFrame], DataFrame]
 

@@ -1,0 +1,41 @@
+"""Running a trained network over every image of a table."""
+
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fitloom.models.exported import Network
+
+VALUES_PER_CALL = 2**20
+
+
+def predict_tensors(values: Column, shape: Column, open_network: Callable[[], Network]) -> Column:
+    """The network's flattened output for each row's ``values``, read as a tensor of ``shape`` (channels first).
+
+    The network is opened once per task. Rows of equal shape are stacked into batches of bounded size.
+    """
+
+    def predict(network: Network, tensors: pa.ListArray, shapes: list[list[int]]) -> pa.Array:
+        rows_by_shape, outputs = defaultdict(list), [None] * len(shapes)
+        for row, dimensions in enumerate(shapes):
+            rows_by_shape[tuple(dimensions)].append(row)
+        for dimensions, rows in rows_by_shape.items():
+            per_call = max(1, VALUES_PER_CALL // int(np.prod(dimensions)))
+            for start in range(0, len(rows), per_call):
+                batch = rows[start : start + per_call]
+                inputs = tensors.take(batch).flatten().to_numpy().reshape(len(batch), *dimensions)
+                for row, output in zip(batch, network(inputs), strict=True):
+                    outputs[row] = output.astype(np.float32).ravel()
+        return pa.array(outputs, pa.list_(pa.float32()))
+
+    @F.arrow_udf("array<float>")
+    def predict_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        network = open_network()
+        for tensors, shapes in batches:
+            yield predict(network, tensors, shapes.to_pylist())
+
+    return predict_all(values.cast("array<float>"), shape)

@@ -1,9 +1,11 @@
 """Resampling: linear for images and nearest for masks, so that masks gain no new values. Outside counts as 0."""
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from fitloom.operators.images.volumes import map_volumes
 
@@ -25,11 +27,28 @@ def warp(
     def change(volume: np.ndarray, nearest: bool) -> np.ndarray:
         u, v = np.meshgrid(*(((np.arange(n) + 0.5) / n - 0.5 - moved) / zoom for n, moved in zip(size, shift)))
         _, ny, nx = volume.shape
-        return _sample(volume, (u * cos - v * sin + 0.5) * nx - 0.5, (u * sin + v * cos + 0.5) * ny - 0.5, nearest)
+        return _sample(volume, [(u * cos - v * sin + 0.5) * nx - 0.5, (u * sin + v * cos + 0.5) * ny - 0.5], nearest)
 
     return map_volumes(change, image, is_mask)
 
 
+def rotate(image: Column, is_mask: Column, degrees: Column, zoom: Column | float = 1.0) -> Column:
+    """Turn a volume about its centre by the ``degrees`` for the x, y and z axis, and zoom it, keeping its shape.
+
+    The turns are combined first, so the volume is interpolated only once.
+    """
+
+    def change(volume: np.ndarray, nearest: bool, angles: list[float], factor: float) -> np.ndarray:
+        matrix = np.eye(3) / factor
+        for axis, angle in enumerate(np.radians(angles)):
+            turn = [[1, 0, 0], [0, math.cos(angle), math.sin(angle)], [0, -math.sin(angle), math.cos(angle)]]
+            matrix = matrix @ np.roll(turn, axis, (0, 1))
+        centre = (np.reshape(volume.shape[::-1], (3, 1, 1, 1)) - 1) / 2
+        return _sample(volume, np.tensordot(matrix, np.indices(volume.shape)[::-1] - centre, 1) + centre, nearest)
+
+    return map_volumes(change, image, is_mask, degrees, F.lit(zoom))
+
+
 def straighten(image: Column, corners: Column, width: Column, height: Column) -> Column:
     """Undo the perspective of a quadrilateral, given as ``[x, y, ...]`` clockwise from its top left corner."""
 
@@ -42,7 +61,7 @@ def straighten(image: Column, corners: Column, width: Column, height: Column) ->
             scales = np.ones(3)
         u, v = np.meshgrid(np.linspace(0, 1, nx), np.linspace(0, 1, ny))
         x, y, depth = np.tensordot(basis * scales, np.array([u + v - 1, u, v]), 1)
-        return _sample(volume, x / depth, y / depth, nearest=False)
+        return _sample(volume, [x / depth, y / depth], nearest=False)
 
     return map_volumes(change, image, corners, width, height)
 
@@ -67,15 +86,20 @@ def _blend(one: np.ndarray, other: np.ndarray, share: np.ndarray) -> np.ndarray:
     return one + (other - one) * share
 
 
-def _sample(volume: np.ndarray, x: np.ndarray, y: np.ndarray, nearest: bool) -> np.ndarray:
-    _, ny, nx = volume.shape
-    framed = np.pad(volume, ((0, 0), (1, 1), (1, 1)))
+def _sample(volume: np.ndarray, positions: Sequence[np.ndarray], nearest: bool) -> np.ndarray:
+    """Values at fractional positions on the last axes, given x first. Any leading axis is kept whole."""
+    framed = np.pad(volume, [(0, 0)] * (volume.ndim - len(positions)) + [(1, 1)] * len(positions))
+    flat = framed.reshape(*framed.shape[: -len(positions)], -1)
+
+    def interpolate(axis: int, offset: np.ndarray | int, stride: int) -> np.ndarray:
+        if axis == len(positions):
+            return flat.take(offset, axis=-1)
+        size = framed.shape[-1 - axis]
+        below = np.floor(positions[axis] + 0.5 * nearest)
+
+        def at(step: int) -> np.ndarray:
+            return interpolate(axis + 1, offset + stride * np.clip(below + step, 0, size - 1).astype(int), stride * size)
 
-    def at(column: np.ndarray, row: np.ndarray) -> np.ndarray:
-        return framed[:, np.clip(row, -1, ny).astype(int) + 1, np.clip(column, -1, nx).astype(int) + 1]
+        return at(1) if nearest else _blend(at(1), at(2), positions[axis] - below)
 
-    if nearest:
-        return at(np.floor(x + 0.5), np.floor(y + 0.5))
-    left, top = np.floor(x), np.floor(y)
-    upper, lower = (_blend(at(left, row), at(left + 1, row), x - left) for row in (top, top + 1))
-    return _blend(upper, lower, y - top)
+    return interpolate(0, 0, 1)

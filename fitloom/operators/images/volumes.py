@@ -36,4 +36,6 @@ def map_volumes(change: Callable[..., np.ndarray], image: Column, *arguments: Co
     def change_all(images: pa.Array, others: pa.Array) -> pa.Array:
         return image_array([change(volume, *row.values()) for volume, row in zip(volumes_of(images), others.to_pylist())])
 
-    return change_all(image, F.struct(*(value.alias(f"argument{at}") for at, value in enumerate(arguments))))
+    # The mark keeps Spark from copying the call, and the work on its arguments, into every use of the result.
+    others = F.struct(*(value.alias(f"argument{at}") for at, value in enumerate(arguments)))
+    return change_all.asNondeterministic()(image, others)

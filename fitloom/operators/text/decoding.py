@@ -1,0 +1,48 @@
+"""Greedy decoding of a whole corpus with a sequence-to-sequence network."""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from fitloom.functions.numbers import ColumnOrName
+from fitloom.models.exported import Network
+from fitloom.operators.text.sequences import END_ID, PAD_ID, START_ID
+
+SENTENCES_PER_CALL = 128
+
+
+def greedy_decode(source_ids: ColumnOrName, open_network: Callable[[], Network], max_growth: float = 2.0) -> Column:
+    """Each sentence's output ids, without the start and the end marker.
+
+    The network maps padded source ids and the output so far to the scores of the next token. Sentences of similar
+    length are decoded together and leave the batch as they end. One that does not end by itself is stopped at
+    ``max_growth`` times its own length.
+    """
+
+    def decode(network: Network, sentences: list[list[int]]) -> list[np.ndarray]:
+        lengths = np.array([len(sentence) for sentence in sentences])
+        source = np.full((len(sentences), lengths.max()), PAD_ID)
+        source[np.arange(source.shape[1]) < lengths[:, None]] = np.concatenate(sentences)
+        active, prefix = np.arange(len(sentences)), np.full((len(sentences), 1), START_ID)
+        outputs = [None] * len(sentences)
+        while len(active):
+            best = network(source[active], prefix).argmax(axis=1)
+            ended = (best == END_ID) | (prefix.shape[1] > max_growth * lengths[active])
+            for row, ids in zip(active[ended], prefix[ended]):
+                outputs[row] = ids[1:].astype(np.int32)
+            active, prefix = active[~ended], np.column_stack([prefix, best])[~ended]
+        return outputs
+
+    @F.arrow_udf("array<int>")
+    def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        network = open_network()
+        for batch in batches:
+            order = np.argsort(batch.value_lengths().to_numpy(), kind="stable")
+            calls = (order[start : start + SENTENCES_PER_CALL] for start in range(0, len(order), SENTENCES_PER_CALL))
+            outputs = [ids for rows in calls for ids in decode(network, batch.take(rows).to_pylist())]
+            yield pa.array(outputs, pa.list_(pa.int32())).take(np.argsort(order))
+
+    return decode_all(source_ids)

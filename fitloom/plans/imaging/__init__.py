@@ -1,6 +1,7 @@
 """Medical scans and photos."""
 
-from fitloom.plans.imaging.folders import list_image_folder
+from fitloom.plans.imaging.folders import decode_image_folder, list_image_folder
+from fitloom.plans.imaging.inference import score_photos, segment_scans
 from fitloom.plans.imaging.photos import (
     paired_photo_split,
     photo_augment,
@@ -9,6 +10,7 @@ from fitloom.plans.imaging.photos import (
     photo_resize_rotate,
 )
 from fitloom.plans.imaging.scans import (
+    scan_augment,
     scan_case_prepare,
     scan_flip_crop_pad,
     scan_foreground_patches,
@@ -24,17 +26,21 @@ from fitloom.plans.imaging.segmentation import (
 )
 
 __all__ = [
+    "decode_image_folder",
     "list_image_folder",
     "paired_photo_split",
     "photo_augment",
     "photo_mask_overlay",
     "photo_normalize",
     "photo_resize_rotate",
+    "scan_augment",
     "scan_case_prepare",
     "scan_flip_crop_pad",
     "scan_foreground_patches",
     "scan_gamma",
     "scan_resample",
+    "score_photos",
+    "segment_scans",
     "segmentation_advantage",
     "segmentation_ensemble",
     "segmentation_hausdorff",

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fitloom.operators.images.preparation import file_manifest
 from fitloom.sources.delimited import write_delimited
 from fitloom.sources.file_tree import read_tree
+from fitloom.sources.image_files import read_photos, read_scans
+from fitloom.storage import store
 
 
 def write_manifest(files: DataFrame, output_dir: str) -> DataFrame:
@@ -17,3 +19,10 @@ def write_manifest(files: DataFrame, output_dir: str) -> DataFrame:
 def list_image_folder(spark: SparkSession, root: str, output_dir: str) -> DataFrame:
     """Write the labelled manifest of a folder tree, without opening any file in it."""
     return write_manifest(read_tree(spark, root), output_dir)
+
+
+def decode_image_folder(spark: SparkSession, root: str, output_dir: str) -> DataFrame:
+    """Decode all photos and scans of a folder tree into the table ``decoded``, and list the ``unreadable`` as CSV."""
+    decoded = store(read_photos(spark, root).union(read_scans(spark, root)), f"{output_dir}/decoded")
+    write_delimited(decoded.dropna(subset="problem").select("path", "problem"), f"{output_dir}/unreadable")
+    return decoded

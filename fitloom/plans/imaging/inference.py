@@ -1,0 +1,49 @@
+"""Applying exported convolutional networks to all prepared images."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fitloom.functions.arrays import argmax
+from fitloom.functions.images import shape_of, window_intensity, z_score
+from fitloom.functions.scores import threshold_labels
+from fitloom.models.exported import onnx_network
+from fitloom.operators.images.inference import predict_tensors
+from fitloom.operators.images.preparation import ChannelStatistics
+from fitloom.operators.images.resampling import warp
+from fitloom.plans.imaging.files import sound_cases, sound_files
+from fitloom.plans.imaging.photos import COLOURS
+from fitloom.storage import store
+
+# The channel statistics of ImageNet, which networks pretrained on it expect.
+PRETRAINED_STATISTICS = ChannelStatistics(means=[0.485, 0.456, 0.406], stds=[0.229, 0.224, 0.225])
+
+
+def scan_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable case's normalised CT and PET as ``values`` of ``shape`` (2, nz, ny, nx)."""
+    ct, pt = F.col("ct"), F.col("pt")
+    cases = sound_cases(spark, data_dir, "ct", "pt").where(shape_of(ct) == shape_of(pt))
+    values = F.concat(window_intensity(ct.voxels), z_score(pt.voxels))
+    return cases.select("case_id", F.array(F.lit(2), ct.nz, ct.ny, ct.nx).alias("shape"), values.alias("values"))
+
+
+def photo_tensors(spark: SparkSession, data_dir: str, size: int) -> DataFrame:
+    """Each colour photo, normalised and resized, as ``values`` of ``shape`` (3, size, size)."""
+    image = F.col("image")
+    resized = warp(image.withField("voxels", PRETRAINED_STATISTICS.normalize(image)), F.lit(False), (size, size))
+    photos = sound_files(spark, data_dir, "photo").where(image.nz == COLOURS)
+    return photos.select("case_id", F.lit([COLOURS, size, size]).alias("shape"), resized.voxels.alias("values"))
+
+
+def segment_scans(spark: SparkSession, data_dir: str, model_path: str, output_dir: str) -> DataFrame:
+    """Run an ONNX network that gives one probability per voxel, and save its ``outputs`` and the ``predicted`` masks."""
+    outputs = predict_tensors(F.col("values"), F.col("shape"), onnx_network(spark, model_path))
+    shape = F.slice("shape", 2, 3).alias("shape")
+    scored = scan_tensors(spark, data_dir).select("case_id", shape, outputs.alias("outputs"))
+    return store(scored.withColumn("predicted", threshold_labels("outputs")), output_dir)
+
+
+def score_photos(spark: SparkSession, data_dir: str, model_path: str, output_dir: str, size: int = 32) -> DataFrame:
+    """Run an ONNX network that gives class scores or landmarks, and save its ``outputs`` and the ``best`` position."""
+    outputs = predict_tensors(F.col("values"), F.col("shape"), onnx_network(spark, model_path))
+    scored = photo_tensors(spark, data_dir, size).select("case_id", outputs.alias("outputs"))
+    return store(scored.withColumn("best", argmax("outputs")), output_dir)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import is_finite_vector
+from fitloom.functions.draws import Draws
 from fitloom.functions.images import (
     AXES,
     adjust_gamma,
@@ -15,7 +16,7 @@ from fitloom.functions.images import (
     z_score,
 )
 from fitloom.operators.images.preparation import foreground_patches, pair_case_files
-from fitloom.operators.images.resampling import change_spacing
+from fitloom.operators.images.resampling import change_spacing, rotate
 from fitloom.plans.imaging.files import load_files, sound_cases, sound_files
 from fitloom.storage import materialize, scratch_path
 
@@ -79,6 +80,24 @@ def scan_flip_crop_pad(
     return sound_files(spark, data_dir, *SCAN_KINDS).select("case_id", "kind", moved.voxels.alias("voxels"))
 
 
+def scan_augment(spark: SparkSession, data_dir: str, max_degrees: float = 45.0, seed: int = 0) -> DataFrame:
+    """One random variant of every scan and mask, for one training epoch: mirrored, then turned about its centre.
+
+    Each axis is mirrored and turned about with chance one half. The draws hang on the case, so its files stay
+    aligned without ever being joined.
+    """
+    draws = Draws(seed, "case_id")
+    angles = (draws.uniform(f"angle/{axis}", -max_degrees, max_degrees) for axis in "xyz")
+    settings = {
+        "flips": F.array(*(draws.chance(f"flip/{axis}", 0.5) for axis in "xyz")),
+        "degrees": F.array(*(F.when(draws.chance(f"turn/{a}", 0.5), angle).otherwise(0.0) for a, angle in zip("xyz", angles))),
+    }
+    mirrored = reindex(F.col("image"), [F.col("flips")[axis] for axis in range(3)])
+    files = sound_files(spark, data_dir, *SCAN_KINDS).withColumns(settings)
+    turned = files.withColumn("image", rotate(mirrored, F.col("kind") == "mask", F.col("degrees")))
+    return turned.select("case_id", "kind", *settings, "image.*")
+
+
 def scan_foreground_patches(
     spark: SparkSession, data_dir: str, size: tuple[int, ...] = (8, 8, 4), targeted_share: float = 0.5, seed: int = 0
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from fitloom.plans.tournaments.ratings import (
     player_skill_em,
     player_skill_ratings,
     team_rank_forecast,
+    team_rank_forecast_em,
     tournament_difficulty,
 )
 from fitloom.plans.tournaments.seasons import tournament_answer_table
@@ -12,6 +13,7 @@ __all__ = [
     "player_skill_em",
     "player_skill_ratings",
     "team_rank_forecast",
+    "team_rank_forecast_em",
     "tournament_answer_table",
     "tournament_difficulty",
 ]

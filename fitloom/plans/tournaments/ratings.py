@@ -3,10 +3,12 @@
 Each job can read the seasons kept by ``tournament_answer_table``: pass its output folder as ``seasons_dir``.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitloom.models.ratings import fit_skill_em, fit_skill_ratings
+from fitloom.models.ratings import ENTRY, Ratings, fit_skill_em, fit_skill_ratings
 from fitloom.operators.correlation import rank_correlations
 from fitloom.operators.joins import lookup_join, measured
 from fitloom.operators.relational import extremes
@@ -36,20 +38,14 @@ def team_rank_forecast(
 
     The unweighted means of both correlations over the tournaments are written as CSV.
     """
-    entries = load_entries(spark, data_dir, seasons_dir)
-    strengths = fit_skill_ratings(_season(entries, "train")).team_strengths(_season(entries, "test"), "total_answers")
-    # A tournament's entries all come from one input row, so they fit in one window.
-    ranks = {
-        name: F.row_number().over(Window.partitionBy("tourn_id").orderBy(F.desc(score), "entry_no"))
-        for name, score in (("true_rank", "total_answers"), ("predicted_rank", "strength"))
-    }
-    ranked = materialize(strengths.withColumns(ranks))
-    agreement, small = measured(rank_correlations(ranked, "true_rank", "predicted_rank", ["tourn_id"]))
-    means = agreement.agg(F.avg("spearman").alias("mean_spearman"), F.avg("kendall").alias("mean_kendall"))
-    write_delimited(means, output_dir or scratch_path(spark, "rank-forecast"))
-    return lookup_join(ranked, agreement, "tourn_id", small=small).select(
-        "tourn_id", "entry_no", "rated_players", "total_answers", "true_rank", "strength", "predicted_rank", "spearman", "kendall"
-    )
+    return _forecast(load_entries(spark, data_dir, seasons_dir), fit_skill_ratings, output_dir)
+
+
+def team_rank_forecast_em(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seasons_dir: str | None = None
+) -> DataFrame:
+    """The same forecast from the ratings by expectation-maximisation, to compare the two models."""
+    return _forecast(load_entries(spark, data_dir, seasons_dir), fit_skill_em, output_dir)
 
 
 def tournament_difficulty(spark: SparkSession, data_dir: str, seasons_dir: str | None = None, n: int = 20) -> DataFrame:
@@ -59,5 +55,20 @@ def tournament_difficulty(spark: SparkSession, data_dir: str, seasons_dir: str |
     return extremes(named, "easiness", "tourn_id", n, sides=("hardest", "easiest"))
 
 
+def _forecast(entries: DataFrame, fit: Callable[[DataFrame], Ratings], output_dir: str | None) -> DataFrame:
+    strengths = fit(_season(entries, "train")).team_strengths(_season(entries, "test"), "total_answers")
+
+    def rank(score: str) -> Column:
+        # A tournament's entries all come from one input row, so they fit in one window.
+        return F.row_number().over(Window.partitionBy("tourn_id").orderBy(F.desc(score), "entry_no"))
+
+    ranks = (rank("total_answers").alias("true_rank"), "strength", rank("strength").alias("predicted_rank"))
+    ranked = materialize(strengths.select(*ENTRY, "rated_players", "total_answers", *ranks))
+    agreement, small = measured(rank_correlations(ranked, "true_rank", "predicted_rank", ["tourn_id"]).drop("n"))
+    means = agreement.agg(F.avg("spearman").alias("mean_spearman"), F.avg("kendall").alias("mean_kendall"))
+    write_delimited(means, output_dir or scratch_path(entries.sparkSession, "rank-forecast"))
+    return lookup_join(ranked, agreement, "tourn_id", small=small)
+
+
 def _season(entries: DataFrame, name: str) -> DataFrame:
     return entries.where(F.col("season") == name)

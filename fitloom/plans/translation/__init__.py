@@ -19,6 +19,7 @@ from fitloom.plans.translation.corpus import (
     sentence_length_histogram,
     translation_bleu,
 )
+from fitloom.plans.translation.network import translate_with_network
 
 __all__ = [
     "embed_token_sequences",
@@ -32,6 +33,7 @@ __all__ = [
     "search_vector_files",
     "sentence_length_histogram",
     "translate_with_dictionary",
+    "translate_with_network",
     "translation_bleu",
     "translation_precision_at_k",
     "word_by_word_translation",

@@ -1,0 +1,24 @@
+"""Translating the corpus with an exported sequence-to-sequence network."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fitloom.functions.text import tokenize
+from fitloom.models.exported import onnx_network
+from fitloom.operators.text.decoding import greedy_decode
+from fitloom.operators.text.sequences import decode_sequences, encode_sequences
+from fitloom.plans.lexicon import SOURCE, TARGET
+from fitloom.plans.translation.corpus import load_pairs
+
+
+def translate_with_network(spark: SparkSession, data_dir: str, model_path: str, vocabulary_path: str) -> DataFrame:
+    """Translate every source sentence by greedy decoding.
+
+    The ONNX model takes source ids and the output so far, and returns the scores of the next token. Its ids are
+    those of the vocabulary that ``parallel_corpus_encode`` keeps.
+    """
+    vocabularies = spark.read.schema("side string, token_id int, token string").parquet(vocabulary_path)
+    source, target = (vocabularies.where(F.col("side") == side) for side in (SOURCE, TARGET))
+    encoded = encode_sequences(load_pairs(spark, data_dir), ["pair_id"], tokenize(SOURCE), source)
+    translated = encoded.withColumn("ids", greedy_decode("ids", onnx_network(spark, model_path)))
+    return decode_sequences(translated, ["pair_id"], "ids", target).withColumnRenamed("decoded", "translation")

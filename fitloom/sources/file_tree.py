@@ -1,26 +1,33 @@
 """Folder trees in which every file is one record."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from itertools import groupby
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.sources.hadoop import Folder
 
 
-def read_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of ``path`` (relative to ``root``), ``length`` and ``content``.
+def read_tree(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+    """Rows of ``path`` (relative to ``root``), ``length`` and ``content`` for the files whose name fits a pattern.
 
     Files are opened only if ``content`` is used. As everywhere in Spark, empty files and names that begin with a
     dot or an underscore are not listed.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    relative = F.substr("path", F.lit(len(Folder(spark, root).uri) + 2))
-    return files.select(relative.alias("path"), "length", "content")
+    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    return files.select(relative_path(spark, root, F.col("path")).alias("path"), "length", "content")
+
+
+def relative_path(spark: SparkSession, root: str, uri: Column) -> Column:
+    """The part of a file's full address that follows ``root``."""
+    scheme = "^[^/]*:/+"
+    prefix = re.sub(scheme, "", Folder(spark, root).uri) + "/"
+    return F.substr(F.regexp_replace(uri, scheme, ""), F.lit(len(prefix) + 1))
 
 
 def write_tree(df: DataFrame, root: str, order: Sequence[str] = ()) -> None:
