@@ -53,16 +53,6 @@ def array_mean(column: ColumnOrName, term: Callable[[Column], Column] = as_colum
     return F.try_divide(array_sum(column, term), F.array_size(column))
 
 
-def array_moments(column: ColumnOrName) -> Column:
-    """A struct with the ``mean`` and the population ``std`` of an array, computed in two stable passes."""
-
-    def moments(known: Column) -> Column:
-        variance = array_mean(column, lambda value: (value - known["mean"]) ** 2)
-        return F.struct(known["mean"].alias("mean"), F.sqrt(variance).alias("std"))
-
-    return bind(moments, mean=array_mean(column))
-
-
 def dot(column: ColumnOrName, weights: Sequence[float]) -> Column:
     """Dot product of an array with constant weights, as plain arithmetic that Spark compiles."""
     terms = [as_column(column)[position] * float(weight) for position, weight in enumerate(weights)]

@@ -1,4 +1,4 @@
-"""Distances on the globe and polygon tests in the plane. A point is a struct with ``x`` and ``y``."""
+"""Distances on the globe and polygons in the plane. A point is a struct with ``x`` and ``y``."""
 
 import math
 
@@ -21,30 +21,5 @@ def haversine_km(latitude: ColumnOrName, longitude: ColumnOrName, centre: tuple[
 
 def ring_edges(points: Column) -> Column:
     """The edges ``(x1, y1, x2, y2)`` of a ring, including the one from its last point back to its first."""
-
-    def edge(start: Column, position: Column) -> Column:
-        end = points[(position + 1) % F.array_size(points)]
-        return F.struct(start.x.alias("x1"), start.y.alias("y1"), end.x.alias("x2"), end.y.alias("y2"))
-
-    return F.transform(points, edge)
-
-
-def encloses(edges: ColumnOrName, x: Column, y: Column) -> Column:
-    """Even-odd test: whether the point is inside an outline and not on it.
-
-    Only the edges that reach the point's ``y`` matter, so callers may pass just those. There is no division,
-    which makes the test exact for integer coordinates.
-    """
-
-    def turn(sign: Column, edge: Column) -> Column:
-        x1, y1, x2, y2 = edge.x1, edge.y1, edge.x2, edge.y2
-        side = (x2 - x1) * (y - y1) - (x - x1) * (y2 - y1)
-        touches = (side == 0) & _within(x, x1, x2) & _within(y, y1, y2)
-        crosses = ((y1 > y) != (y2 > y)) & ((side > 0) == (y2 > y1))
-        return F.when(touches, 0).when(crosses, -sign).otherwise(sign)
-
-    return F.aggregate(edges, F.lit(1), turn) < 0
-
-
-def _within(value: Column, one_end: Column, other_end: Column) -> Column:
-    return value.between(F.least(one_end, other_end), F.greatest(one_end, other_end))
+    ends = F.concat(F.slice(points, 2, F.array_size(points)), F.slice(points, 1, 1))
+    return F.arrays_zip(points.x.alias("x1"), points.y.alias("y1"), ends.x.alias("x2"), ends.y.alias("y2"))

@@ -4,20 +4,16 @@ An image is a struct of ``nx``, ``ny``, ``nz`` and ``voxels``, with voxel (x, y,
 The colour channels of a photo lie along z.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrays import array_moments, bind, indices, is_finite_vector
-from fitloom.functions.numbers import ColumnOrName, clip, divide_or, truncating_div
+from fitloom.functions.arrays import bind, is_finite_vector
+from fitloom.functions.numbers import ColumnOrName, truncating_div
 
 AXES = ("nx", "ny", "nz")
 # The brightest value of an 8-bit photo.
 WHITE = 255.0
 
-PerAxis = Sequence[int | Column]
-
 
 def image_struct(*more: str) -> Column:
     """The image held in the columns ``nx``, ``ny``, ``nz`` and ``voxels``, with any further columns."""
@@ -35,45 +31,6 @@ def is_sound(image: Column) -> Column:
     return is_finite_vector(image.voxels, size) & (image.nx > 0) & (image.ny > 0)
 
 
-def reindex(
-    image: Column,
-    flips: Sequence[bool | Column] = (False, False, False),
-    axes: Sequence[int] = (0, 1, 2),
-    origin: PerAxis = (0, 0, 0),
-    shape: PerAxis | None = None,
-) -> Column:
-    """Mirror the flagged axes, reorder the axes, then cut out ``shape`` from ``origin``, with zeros beyond the image."""
-    sizes = [image[axis] for axis in AXES]
-    strides = [1, image.nx, image.nx * image.ny]
-    shape = [F.lit(size) for size in shape or (sizes[source] for source in axes)]
-
-    def offsets(axis: int) -> Column:
-        size, flipped, stride = (values[axes[axis]] for values in (sizes, flips, strides))
-
-        def offset(step: Column) -> Column:
-            at = step + origin[axis]
-            return F.when(at.between(0, size - 1), F.when(F.lit(flipped), size - 1 - at).otherwise(at) * stride)
-
-        return F.transform(indices(shape[axis]), offset)
-
-    def gather(row: Column) -> Column:
-        def line(start: Column) -> Column:
-            return F.transform(row.xs, lambda x: F.coalesce(F.get(row.voxels, start + x), F.lit(0).cast("float")))
-
-        starts = F.flatten(F.transform(row.zs, lambda z: F.transform(row.ys, lambda y: y + z)))
-        return F.flatten(F.transform(starts, line))
-
-    voxels = bind(gather, voxels=image.voxels, xs=offsets(0), ys=offsets(1), zs=offsets(2))
-    return F.struct(*(size.alias(axis) for axis, size in zip(AXES, shape)), voxels.alias("voxels"))
-
-
-def split_halves(image: Column) -> tuple[Column, Column]:
-    """The left and the right half of a side-by-side image. An odd last column is dropped."""
-    half = truncating_div(image.nx, 2).cast("int")
-    shape = (half, image.ny, image.nz)
-    return reindex(image, shape=shape), reindex(image, origin=(half, 0, 0), shape=shape)
-
-
 def foreground_centre(mask: Column) -> Column:
     """The middle ``[x, y, z]`` of the bounding box of a mask's non-zero voxels; null if there are none."""
 
@@ -90,51 +47,14 @@ def foreground_centre(mask: Column) -> Column:
 
 def window_intensity(voxels: ColumnOrName, limit: float = 1024.0) -> Column:
     """Clip to ``-limit .. limit`` and scale to -1..1, as is usual for CT densities."""
-    return F.transform(voxels, lambda value: clip(value / limit, -1.0, 1.0))
-
-
-def z_score(voxels: ColumnOrName, eps: float = 1e-3) -> Column:
-    """Standardise by the image's own mean and population deviation."""
-    return bind(
-        lambda row: F.transform(voxels, lambda value: (value - row.own.mean) / (row.own.std + eps)),
-        own=array_moments(voxels),
-    )
-
-
-def stretch(voxels: ColumnOrName) -> Column:
-    """Scale the image's own range to 0..1; a constant image gives zeros."""
-    return bind(
-        lambda row: F.transform(voxels, lambda value: divide_or(value - row.low, row.high - row.low, 0.0)),
-        **_own_range(voxels),
-    )
-
-
-def adjust_gamma(voxels: ColumnOrName, gamma: float | Column, invert: bool = False, keep_stats: bool = False) -> Column:
-    """A power curve over the image's own range.
-
-    ``invert`` bends the curve from the bright end instead, and ``keep_stats`` restores mean and deviation.
-    """
-
-    def curve(row: Column) -> Column:
-        span = row.high - row.low
-        if invert:
-            return F.transform(voxels, lambda value: row.high - ((row.high - value) / (span + 1e-7)) ** gamma * span)
-        return F.transform(voxels, lambda value: ((value - row.low) / (span + 1e-7)) ** gamma * span + row.low)
-
-    def restore(row: Column) -> Column:
-        return F.transform(z_score(row.curved, 1e-8), lambda value: value * row.before.std + row.before.mean)
-
-    curved = bind(curve, **_own_range(voxels))
-    return bind(restore, curved=curved, before=array_moments(voxels)) if keep_stats else curved
+    return F.transform(voxels, lambda value: F.greatest(F.lit(-1.0), F.least(F.lit(1.0), value / limit)))
 
 
 def stack_channels(*channels: Column) -> Column:
     """Interleave equally long voxel arrays, so that the values of one voxel lie together."""
-    named = {f"channel{number}": channel for number, channel in enumerate(channels)}
-    return bind(
-        lambda row: F.flatten(F.transform(row.channel0, lambda _, at: F.array(*(row[name][at] for name in named)))),
-        **named,
-    )
+    names = [f"channel{number}" for number in range(len(channels))]
+    zipped = F.arrays_zip(*(channel.alias(name) for channel, name in zip(channels, names)))
+    return F.flatten(F.transform(zipped, lambda voxel: F.array(*(voxel[name] for name in names))))
 
 
 def overlay(photo: Column, mask: Column, opacity: float = 0.2) -> Column:
@@ -145,7 +65,3 @@ def overlay(photo: Column, mask: Column, opacity: float = 0.2) -> Column:
         return (1 - opacity) * value / WHITE + opacity * marked.cast("int")
 
     return F.transform(photo.voxels, blend)
-
-
-def _own_range(voxels: ColumnOrName) -> dict[str, Column]:
-    return {"low": F.array_min(voxels).cast("double"), "high": F.array_max(voxels).cast("double")}

@@ -1,11 +1,14 @@
 """Cleaning and tokenising. Character classes are spelled out because Java's shorthands are ASCII only."""
 
+import operator
 import re
 import string
 import unicodedata
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 import pandas as pd
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,7 +59,7 @@ def clean_text(column: ColumnOrName, mode: str, alphabet: str = string.ascii_low
         return F.regexp_replace(text, f"[^{letters} _]+", "")
     if mode == "space_punctuation":
         return F.regexp_replace(text, _ASCII_PUNCTUATION, " ")
-    bare = F.regexp_replace(text, f"{_ASCII_PUNCTUATION}+", "")
+    bare = F.regexp_replace(text, _ASCII_PUNCTUATION, "")
     if mode == "drop_punctuation":
         return bare
     if mode == "alphabet_words":
@@ -65,10 +68,10 @@ def clean_text(column: ColumnOrName, mode: str, alphabet: str = string.ascii_low
     raise ValueError(f"Unknown cleaning mode {mode!r}.")
 
 
-def remove_stop_words(tokens: ColumnOrName, stop_words: Iterable[str]) -> Column:
-    """Drop the listed tokens, keeping order and repeats."""
-    listed = list(stop_words)
-    return F.filter(tokens, lambda token: ~token.isin(listed)) if listed else as_column(tokens)
+def remove_stop_words(tokens: ColumnOrName, extra: Iterable[str] = (), language: str | None = "english") -> Column:
+    """Drop MLlib's stop words of a language and the ``extra`` ones, keeping order and repeats."""
+    listed = [*(StopWordsRemover.loadDefaultStopWords(language) if language else ()), *extra]
+    return F.filter(tokens, lambda token: ~token.isin(listed))
 
 
 def strip_ending(word: ColumnOrName, endings: Sequence[str], min_stem: int = 3) -> Column:
@@ -114,8 +117,9 @@ def parse_label_list(column: ColumnOrName) -> Column:
 def keyword_flags(column: ColumnOrName, keywords: Mapping[str, Sequence[str]]) -> Column:
     """The sorted names of the flags for which the text contains one of the keywords, case included."""
     text = as_column(column)
-    flags = (F.when(text.rlike("|".join(map(re.escape, keywords[name]))), name) for name in sorted(keywords))
-    return F.array_compact(F.array(*flags))
+    flags = (F.when(reduce(operator.or_, map(text.contains, keywords[name])), name) for name in sorted(keywords))
+    # Unlike array_compact, this way of dropping the nulls lets Spark compile the whole expression.
+    return F.array_except(F.array(*flags), F.array(F.lit(None)))
 
 
 def postcode_district(column: ColumnOrName) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.models.logistic import Classes
+from fitloom.session import shuffle_partitions
 from fitloom.storage import materialize
 
 # Every task builds histograms for all open nodes, so a task has to have enough rows to be worth that.
@@ -68,6 +69,5 @@ def fit_forest_classifier(
 def _training_rows(train: DataFrame, key: str, features: str, label: Column) -> DataFrame | None:
     """The rows in a layout fixed by their keys, because MLlib seeds its bootstrap draws by partition and position."""
     rows = materialize(train.select(key, array_to_vector(features).alias("_vector"), label))
-    limit = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(limit, math.ceil(rows.count() / ROWS_PER_TASK))
+    tasks = min(shuffle_partitions(train), math.ceil(rows.count() / ROWS_PER_TASK))
     return materialize(rows.repartition(tasks, key).sortWithinPartitions(key)) if tasks else None

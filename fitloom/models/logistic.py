@@ -125,7 +125,7 @@ def _log_probabilities(design: Design, weights: np.ndarray, n_classes: int) -> n
 
 
 def _loss_terms(block: tuple, weights: np.ndarray, n_classes: int) -> list:
-    """A block's summed loss, gradient and Hessian diagonal."""
+    """A block's summed loss, gradient and Hessian diagonal, the last averaged over the classes."""
     packed, truth = block
     design = Design(packed, weights.shape[1] - 1)
     logs = _log_probabilities(design, weights, n_classes)
@@ -135,7 +135,8 @@ def _loss_terms(block: tuple, weights: np.ndarray, n_classes: int) -> list:
     def summed(values: np.ndarray, power: int) -> np.ndarray:
         return np.column_stack([design.transposed_times(values, power), values.sum(axis=1)])
 
-    return [-logs[is_truth].sum(), summed(chances - is_truth[-len(weights) :], 1), summed(chances * (1 - chances), 2)]
+    curvature = (chances * (1 - chances)).mean(axis=0, keepdims=True)
+    return [-logs[is_truth].sum(), summed(chances - is_truth[-len(weights) :], 1), summed(curvature, 2)]
 
 
 def _penalised(point: np.ndarray, penalty: float, loss: float, gradient: np.ndarray, diagonal: np.ndarray) -> Evaluation:

@@ -2,23 +2,30 @@
 
 There is a weight per player and per question, so the weights grow with the data and stay in tables. The input
 has one row per entry of a team in a tournament: ``tourn_id``, ``entry_no``, distinct ``players``, the id of its
-``first_question`` and its ``answers`` (1, 0 or null). Weights are joined to these short rows; the row per player
-and question exists only inside a task, between an explode and a partial aggregate, and is never shuffled.
+``first_question`` and its ``answers`` (1, 0 or null). Spark joins the weights to these short rows and adds up the
+results. The far more numerous answers of single players exist only as arrays inside a task.
 """
 
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.arrow import map_batches
 from fitloom.functions.arrays import array_sum, collect_in_order
-from fitloom.functions.numbers import clip, sigmoid, softplus
+from fitloom.functions.numbers import clip, softplus
 from fitloom.operators.joins import lookup_join, measured
 from fitloom.operators.relational import union_tagged
+from fitloom.session import over_all_tasks
 from fitloom.storage import cut_lineage, materialize
 
 ENTRY = ["tourn_id", "entry_no"]
+# A weight's key. Only questions have a tournament, which tells them from players.
+ENTITY = ["tourn_id", "entity_id"]
 MAX_NEWTON_MOVE = 2.0
 # Rounding makes players with equal histories exactly equal, whatever order their sums were taken in.
 WEIGHT_DECIMALS = 9
@@ -26,7 +33,7 @@ WEIGHT_DECIMALS = 9
 
 @dataclass(frozen=True)
 class Ratings:
-    """Tables of ``entity_id``, ``n_answers`` and ``weight``. That of the questions also has their ``tourn_id``."""
+    """Tables of ``tourn_id``, ``entity_id``, ``n_answers`` and ``weight``."""
 
     players: DataFrame
     questions: DataFrame
@@ -41,9 +48,10 @@ class Ratings:
 
     def team_strengths(self, entries: DataFrame, *kept: str) -> DataFrame:
         """Per entry with rated players: their number, and the chance that at least one of them answers."""
-        skills = self.players.select(F.col("entity_id").alias("player_id"), "weight")
-        rated = lookup_join(entries.select(*ENTRY, *kept, F.explode("players").alias("player_id")), skills, "player_id")
-        strength = _any_succeeds(F.sort_array(F.collect_list("weight")), F.lit(self.intercept))
+        seats = entries.select(*ENTRY, *kept, F.explode("players").alias("entity_id"))
+        rated = lookup_join(seats, self.players.select("entity_id", "weight"), "entity_id")
+        # Summing in sorted order gives equal line-ups exactly equal strengths.
+        strength = -F.expm1(-array_sum(F.sort_array(F.collect_list(softplus(F.col("weight") + self.intercept)))))
         return rated.groupBy(*ENTRY, *kept).agg(F.count("*").cast("int").alias("rated_players"), strength.alias("strength"))
 
     def tournament_easiness(self) -> DataFrame:
@@ -58,25 +66,14 @@ def fit_skill_ratings(entries: DataFrame, tolerance: float = 2e-4, max_passes: i
     With the questions fixed, the players are coupled only through the intercept, and the other way round. So the
     two sides take exact Newton steps in turn, until two passes lower the objective by less than ``tolerance``.
     """
-    seats, small = _seats(entries)
-    sides = {"player": _start(seats, "player"), "question": _start(seats, "question")}
+    season = _Season(entries)
+    sides = dict(zip(("player", "question"), _split(season.zeros)))
     intercept, penalties, objectives = 0.0, dict.fromkeys(sides, 0.0), [math.inf, math.inf]
-    answer, weight, slope, curvature = map(F.col, ("answer", "weight", "slope", "curvature"))
-    logit = F.col("skill") + F.col("easiness")
+    weight, slope, curvature = map(F.col, ("weight", "slope", "curvature"))
     for number in range(max_passes):
         side = ("question", "player")[number % 2]
-        answers = _answers(_with_skill(seats, sides["player"], small), sides["question"], intercept, small)
-        own = F.col("skill") if side == "player" else F.col("easiness")
-        sums = cut_lineage(
-            _by_entity(answers.withColumn("chance", F.when(answer.isNotNull(), sigmoid(logit))), side).agg(
-                F.count("answer").alias("n_answers"),
-                (F.max(own) - (intercept if side == "question" else 0.0)).alias("weight"),
-                F.zeroifnull(F.sum(F.col("chance") - answer)).alias("slope"),
-                F.zeroifnull(F.sum(F.col("chance") * (1 - F.col("chance")))).alias("curvature"),
-                F.sum(softplus(logit) - answer * logit).alias("loss"),
-            ),
-            number // 2,
-        )
+        seats = season.weighted(Ratings(*sides.values(), intercept), by_team=False)
+        sums = cut_lineage(_newton_sums(seats, side, intercept), number // 2)
         loss, penalties[side], pull, stiffness = sums.agg(
             F.sum("loss"),
             F.sum(weight * weight) / 2,
@@ -88,12 +85,12 @@ def fit_skill_ratings(entries: DataFrame, tolerance: float = 2e-4, max_passes: i
         shift = pull / stiffness
         move = clip((shift - slope - weight) / (curvature + 1), -MAX_NEWTON_MOVE, MAX_NEWTON_MOVE)
         moved = F.when(F.col("n_answers") > 0, F.round(weight + move - shift, WEIGHT_DECIMALS)).otherwise(0.0)
-        sides[side], intercept = sums.withColumn("weight", moved), round(intercept + shift, WEIGHT_DECIMALS)
+        sides[side] = sums.select(*ENTITY, "n_answers", moved.alias("weight"))
+        intercept = round(intercept + shift, WEIGHT_DECIMALS)
         objectives.append(loss + sum(penalties.values()))
         if abs(objectives[-3] - objectives[-1]) <= tolerance * objectives[-1]:
             break
-    players, questions = (sides[side].drop("slope", "curvature", "loss") for side in ("player", "question"))
-    return Ratings(players, questions, intercept)
+    return Ratings(*sides.values(), intercept)
 
 
 def fit_skill_em(entries: DataFrame, iterations: int = 10, learning_rate: float = 10.0) -> Ratings:
@@ -102,72 +99,100 @@ def fit_skill_em(entries: DataFrame, iterations: int = 10, learning_rate: float
     A member's credit is the chance that they knew the answer, given that someone did. Each iteration takes one
     gradient step of all weights on the mean log loss against these credits.
     """
-    seats, small = _seats(entries)
-    players = _start(seats, "player").withColumn("tourn_id", F.lit(None).cast("long"))
-    weights = materialize(players.unionByName(_start(seats, "question")))
-    is_player = F.col("tourn_id").isNull()
-    n_answers, intercept = weights.where(is_player).agg(F.sum("n_answers")).first()[0], 0.0
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    season = _Season(entries)
+    weights, intercept = season.zeros, 0.0
+    n_answers = _split(weights)[0].agg(F.sum("n_answers")).first()[0]
     for iteration in range(iterations if n_answers else 0):
-        teams = (
-            _with_skill(seats, weights.where(is_player), small)
-            .repartition(tasks, *ENTRY)
-            .groupBy(*ENTRY, "first_question", "answers")
-            .agg(F.collect_list(F.struct("player_id", "skill")).alias("members"))
-        )
-        anyone = _any_succeeds(F.col("members.skill"), F.col("easiness"))
-        # The slope of a member's loss, chance minus credit, is their chance times this factor.
-        factor = F.when(F.col("answer") == 1, 1 - 1 / anyone).when(F.col("answer") == 0, 1.0)
-        slopes = (
-            _answers(teams, weights.where(~is_player), intercept, small)
-            .select("tourn_id", "question_id", "easiness", "members", factor.alias("factor"))
-            .select("tourn_id", "question_id", "factor", "easiness", F.inline("members"))
-            .withColumn("slope", sigmoid(F.col("skill") + F.col("easiness")) * F.col("factor"))
-        )
-        moves = (
-            slopes.groupingSets([["player_id"], ["tourn_id", "question_id"]], "player_id", "tourn_id", "question_id")
-            .agg((F.sum("slope") * (-learning_rate / n_answers)).alias("weight"))
-            .select(F.coalesce("player_id", "question_id").alias("entity_id"), "tourn_id", "weight")
-        )
-        summed = weights.unionByName(moves, allowMissingColumns=True).groupBy("tourn_id", "entity_id")
+        teams = season.weighted(Ratings(*_split(weights), intercept), by_team=True)
+        moves = _credit_moves(teams, intercept, learning_rate / n_answers)
+        summed = weights.unionByName(moves, allowMissingColumns=True).groupBy(ENTITY)
         weights = cut_lineage(summed.agg(*(F.sum(name).alias(name) for name in ("n_answers", "weight"))), iteration)
         # Every answer belongs to exactly one player, so the intercept has moved as far as all players together.
-        intercept = weights.where(is_player).agg(F.sum("weight")).first()[0]
-    return Ratings(weights.where(is_player).drop("tourn_id"), weights.where(~is_player), intercept)
-
-
-def _any_succeeds(skills: Column, offset: Column) -> Column:
-    return -F.expm1(-array_sum(skills, lambda skill: softplus(skill + offset)))
-
+        intercept = _split(weights)[0].agg(F.sum("weight")).first()[0]
+    return Ratings(*_split(weights), intercept)
 
-def _seats(entries: DataFrame) -> tuple[DataFrame, bool | None]:
-    """One row per member of an entry with answers, and whether that is so few that no weight table needs measuring."""
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    answered = entries.where(F.array_max("answers").isNotNull()).repartition(tasks, *ENTRY)
-    seats, small = measured(answered.select(*ENTRY, "first_question", "answers", F.explode("players").alias("player_id")))
-    return seats, small or None
 
+class _Season:
+    """The entries as one row per member, and the table of all their weights at zero."""
 
-def _start(seats: DataFrame, side: str) -> DataFrame:
-    answers = seats.select("*", F.posexplode("answers").alias("position", "answer"))
-    answers = answers.withColumn("question_id", F.col("first_question") + F.col("position"))
-    return _by_entity(answers, side).agg(F.count("answer").alias("n_answers"), F.lit(0.0).alias("weight"))
-
-
-def _by_entity(answers: DataFrame, side: str) -> GroupedData:
-    if side == "player":
-        return answers.groupBy(F.col("player_id").alias("entity_id"))
-    return answers.groupBy(F.col("question_id").alias("entity_id"), "tourn_id")
-
-
-def _with_skill(seats: DataFrame, players: DataFrame, small: bool | None) -> DataFrame:
-    skills = players.select(F.col("entity_id").alias("player_id"), F.col("weight").alias("skill"))
-    return lookup_join(seats, skills, "player_id", small=small)
-
-
-def _answers(rows: DataFrame, questions: DataFrame, intercept: float, small: bool | None) -> DataFrame:
-    """One row per row and question, with its ``answer`` and its ``easiness``, which includes the intercept."""
-    shifted = F.transform(collect_in_order("weight", "entity_id"), lambda weight: weight + intercept)
-    sheets = questions.groupBy("tourn_id").agg(shifted.alias("sheet"))
-    exploded = lookup_join(rows, sheets, "tourn_id", small=small).select("*", F.posexplode("answers").alias("at", "answer"))
-    return exploded.withColumns({"question_id": F.col("first_question") + F.col("at"), "easiness": F.get("sheet", "at")})
+    def __init__(self, entries: DataFrame):
+        answered = over_all_tasks(entries.where(F.array_max("answers").isNotNull()), *ENTRY)
+        answered = materialize(answered.select(*ENTRY, "players", "first_question", F.col("answers").cast("array<tinyint>")))
+        self._seats = answered.withColumn("entity_id", F.explode("players")).drop("players")
+        players = self._seats.select(F.lit(None).cast("long"), "entity_id", F.array_size(F.array_compact("answers")))
+        questions = answered.select("*", F.posexplode("answers").alias("at", "answer")).select(
+            "tourn_id", F.col("first_question") + F.col("at"), F.nvl2("answer", F.array_size("players"), F.lit(0))
+        )
+        counted = players.union(questions).toDF(*ENTITY, "n").groupBy(ENTITY)
+        self.zeros, self._small = measured(counted.agg(F.sum("n").alias("n_answers"), F.lit(0.0).alias("weight")))
+
+    def weighted(self, ratings: Ratings, by_team: bool) -> DataFrame:
+        """Rows of ``members`` with their weights, ``answers``, and the ``sheet`` of the questions' weights."""
+        seats = lookup_join(self._seats, ratings.players.select("entity_id", "weight"), "entity_id", small=self._small)
+        member, kept = F.struct("entity_id", "weight"), [*ENTRY, "first_question", "answers"]
+        if by_team:
+            rows = over_all_tasks(seats, *ENTRY).groupBy(kept).agg(F.collect_list(member).alias("members"))
+        else:
+            rows = seats.select(*kept, F.array(member).alias("members"))
+        sheets = ratings.questions.groupBy("tourn_id").agg(collect_in_order("weight", "entity_id").alias("sheet"))
+        return lookup_join(rows, sheets, "tourn_id", small=self._small)
+
+
+class _Answers:
+    """A batch of :meth:`_Season.weighted` rows, as arrays with one element per member and marked answer."""
+
+    def __init__(self, batch: pa.RecordBatch, intercept: float):
+        seat_rows, mark_rows = (pc.list_parent_indices(batch[name]).to_numpy() for name in ("members", "answers"))
+        player_ids, skills = (field.to_numpy() for field in batch["members"].flatten().flatten())
+        easiness, marks = batch["sheet"].flatten().to_numpy(), batch["answers"].flatten().fill_null(-1).to_numpy()
+        lengths = batch["answers"].value_lengths().to_numpy()
+        starts, per_seat = np.cumsum(lengths) - lengths, lengths[seat_rows]
+        seat = np.repeat(np.arange(len(seat_rows)), per_seat)
+        mark = np.arange(len(seat)) + (starts[seat_rows] + per_seat - np.cumsum(per_seat))[seat]
+        counted = marks[mark] >= 0
+        seat, self.mark = seat[counted], mark[counted]
+        self.right = marks[self.mark]
+        self.chance = 1 / (1 + np.exp(-(intercept + skills[seat] + easiness[self.mark])))
+        question_ids = (batch["first_question"].to_numpy() - starts)[mark_rows] + np.arange(len(marks))
+        self._sides = {
+            "player": (seat, pa.nulls(len(skills), pa.int64()), player_ids, skills),
+            "question": (self.mark, batch["tourn_id"].take(mark_rows), question_ids, easiness),
+        }
+
+    def totals(self, side: str, *values: np.ndarray) -> list:
+        """Per player or question: its key, its weight, its number of answers and the sum of each of ``values``."""
+        owner, tourn_ids, ids, weights = self._sides[side]
+        distinct, first, number = np.unique(ids, return_index=True, return_inverse=True)
+        sums = (np.bincount(number[owner], value, len(distinct)) for value in (None, *values))
+        return [tourn_ids.take(first), *map(pa.array, (distinct, weights[first], *sums))]
+
+
+def _split(weights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return weights.where("tourn_id IS NULL"), weights.where("tourn_id IS NOT NULL")
+
+
+def _newton_sums(seats: DataFrame, side: str, intercept: float) -> DataFrame:
+    """Per weight of one side: the summed loss of its answers, with the first and second derivative."""
+
+    def partial(batch: pa.RecordBatch) -> list:
+        answers = _Answers(batch, intercept)
+        slope = answers.chance - answers.right
+        return answers.totals(side, -np.log1p(-np.abs(slope)), slope, answers.chance * (1 - answers.chance))
+
+    schema = "tourn_id bigint, entity_id bigint, weight double, n_answers bigint, loss double, slope double, curvature double"
+    sums = (F.sum(name).alias(name) for name in ("n_answers", "loss", "slope", "curvature"))
+    return map_batches(seats, partial, schema).groupBy(ENTITY).agg(F.max("weight").alias("weight"), *sums)
+
+
+def _credit_moves(teams: DataFrame, intercept: float, rate: float) -> DataFrame:
+    """Parts of every weight's move: ``rate`` times the credit minus the chance of its answers."""
+
+    def partial(batch: pa.RecordBatch) -> list:
+        answers = _Answers(batch, intercept)
+        anyone = -np.expm1(np.bincount(answers.mark, np.log1p(-answers.chance)))[answers.mark]
+        move = rate * answers.chance * (answers.right / anyone - 1)
+        both = zip(answers.totals("player", move), answers.totals("question", move))
+        tourn_ids, entity_ids, _, _, moves = map(pa.concat_arrays, both)
+        return [tourn_ids, entity_ids, moves]
+
+    return map_batches(teams, partial, "tourn_id bigint, entity_id bigint, weight double")

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.geometry import encloses, ring_edges
+from fitloom.functions.geometry import ring_edges
 from fitloom.functions.numbers import floor_div, truncating_div
 from fitloom.functions.quads import bounding_box, flat_size, flatten_points, is_quad, ordered_corners, to_points
 
@@ -24,37 +24,38 @@ def quad_geometry(boxes: DataFrame, keys: Sequence[str], box: str) -> DataFrame:
 def rasterize_polygons(polygons: DataFrame, keys: Sequence[str], points: Column, width: str, height: str) -> DataFrame:
     """The pixels strictly inside each outline and its picture, as maximal runs ``y``, ``x_first``, ``x_last``.
 
-    A run can only begin or end next to the outline or at the picture's border, so just those few places are tested
-    on each line: the work grows with the height of a polygon, not with its area.
+    Each line is swept from left to right over the places where edges meet it, so the work grows with the height of
+    a polygon and not with its area. The inside is decided by the even-odd rule.
     """
-    y, last_x = F.col("y"), F.col(width) - 1
-    top, bottom = F.greatest(F.array_min("points.y"), F.lit(0)), F.least(F.array_max("points.y"), F.col(height) - 1)
-    lines = (
+    x, y, x1, y1, x2, y2 = map(F.col, ("x", "y", "x1", "y1", "x2", "y2"))
+    top, bottom = F.greatest(F.least(y1, y2), F.lit(0)), F.least(F.greatest(y1, y2), F.col(height) - 1)
+    rise = F.abs(y2 - y1)
+    crossing = x1 * rise + F.abs(y - y1) * (x2 - x1)
+    # The edge covers the pixels from first to last of this line, or none if it passes between two of them.
+    first = F.when(rise == 0, F.least(x1, x2)).otherwise(-floor_div(-crossing, rise))
+    last = F.when(rise == 0, F.greatest(x1, x2)).otherwise(floor_div(crossing, rise))
+
+    def event(at: Column, covers: int, crosses: Column) -> Column:
+        at = F.least(F.greatest(at, F.lit(0)), F.col(width)).cast("int")
+        return F.struct(at.alias("x"), F.lit(covers).alias("covers"), crosses.cast("int").alias("crosses"))
+
+    line = Window.partitionBy(*keys, "y").orderBy("x")
+    inside = F.col("inside")
+    return (
         polygons.where((F.col(width) > 0) & (F.col(height) > 0))
         .select(*keys, width, height, points.alias("points"))
-        .select(*keys, width, ring_edges(F.col("points")).alias("edges"), F.when(top <= bottom, F.sequence(top, bottom)).alias("ys"))
-        .select(*keys, width, "edges", F.explode("ys").alias("y"))
-        .withColumn("edges", F.filter("edges", lambda edge: (edge.y1 - y) * (edge.y2 - y) <= 0))
+        .select(*keys, width, height, F.inline(ring_edges(F.col("points"))))
+        .where(top <= bottom)
+        .withColumn("y", F.explode(F.sequence(top.cast("int"), bottom.cast("int"))))
+        .select(*keys, "y", F.inline(F.array(event(first, 1, F.lit(False)), event(last + 1, -1, y > F.least(y1, y2)))))
+        .withColumn("inside", (F.sum("crosses").over(line) % 2 == 1) & (F.sum("covers").over(line) == 0))
+        .withColumn("changed", inside != F.lag(inside, 1, False).over(line))
+        .where("changed")
+        .withColumn("x_last", F.lead(x).over(line) - 1)
+        .where(inside)
+        .select(*keys, "y", x.alias("x_first"), "x_last")
     )
 
-    def is_pixel(x: Column) -> Column:
-        return x.between(0, last_x) & encloses("edges", x, y)
-
-    def run_ends(side: int, border: Column) -> Column:
-        """The pixels whose neighbour on one side (-1 left, 1 right) is not in the mask."""
-
-        def just_inside(edge: Column) -> Column:
-            rise = edge.y2 - edge.y1
-            crossing = (edge.x1 * rise + (y - edge.y1) * (edge.x2 - edge.x1)) * F.signum(rise).cast("long")
-            return -side * (floor_div(-side * crossing, F.abs(rise)) + 1)
-
-        slanted = F.filter("edges", lambda edge: edge.y1 != edge.y2)
-        places = F.array_union(F.transform(slanted, just_inside), F.array(border.cast("long")))
-        return F.sort_array(F.filter(places, lambda x: is_pixel(x) & ~is_pixel(x + side))).cast("array<int>")
-
-    runs = F.arrays_zip(run_ends(-1, F.lit(0)).alias("x_first"), run_ends(1, last_x).alias("x_last"))
-    return lines.select(*keys, "y", F.inline(runs)).withColumn("y", y.cast("int"))
-
 
 class CentreCrop:
     """Coordinates in a square of ``size`` pixels, cut from the middle of a photo scaled to fit its shorter side."""

@@ -2,15 +2,18 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import indices
 from fitloom.functions.draws import Draws
-from fitloom.functions.images import AXES, WHITE, foreground_centre, reindex
+from fitloom.functions.images import AXES, WHITE, foreground_centre
 from fitloom.functions.numbers import clip, divide_or, truncating_div
 from fitloom.functions.text import first_number
+from fitloom.operators.images.intensity import disturb
+from fitloom.operators.images.resampling import reindex
 from fitloom.operators.ordering import with_row_index
 
 
@@ -95,7 +98,7 @@ def foreground_patches(
         .withColumn("origin", F.array(*map(start, range(3))))
     )
     origin = [F.col("origin")[axis] for axis in range(3)]
-    patches = (reindex(F.col(name), origin=origin, shape=size).voxels.alias(f"{name}_patch") for name in images)
+    patches = (reindex(F.col(name), origin=origin, shape=size).voxels.cast("array<float>").alias(f"{name}_patch") for name in images)
     return placed.select(key, "centre", "targeted", "origin", *patches)
 
 
@@ -116,15 +119,8 @@ def augment(
     draws = Draws(seed, key, "copy_no")
     settings = {name: draws.chance(name, 0.5) for name in ("flip_x", "flip_y", "transposed")}
     settings |= {"gamma": draws.uniform("gamma", *gamma), "noise_var": draws.uniform("noise_var", *noise_var)}
-
-    def moved(name: str) -> Column:
-        flips = (F.col("flip_x"), F.col("flip_y"), False)
-        swapped, upright = (reindex(F.col(name), flips, axes).voxels for axes in ((1, 0, 2), (0, 1, 2)))
-        return F.when(F.col("transposed"), swapped).otherwise(upright)
-
-    def disturbed(value: Column, at: Column) -> Column:
-        return (value / WHITE) ** F.col("gamma") + F.sqrt("noise_var") * draws.per(at).normal("noise")
-
-    pixels = F.transform(F.transform(moved(photo), disturbed), lambda value: clip(value, 0.0, 1.0))
+    swap = F.col("transposed").cast("int")
+    moved = partial(reindex, flips=(F.col("flip_x"), F.col("flip_y"), False), axes=(swap, 1 - swap, 2))
+    pixels = disturb(moved(F.col(photo)), F.col("gamma"), F.col("noise_var"), draws.bits("noise")).voxels
     variants = cases.withColumn("copy_no", F.explode(indices(F.lit(copies)))).withColumns(settings)
-    return variants.select(key, "copy_no", *settings, pixels.alias("pixels"), moved(mask).cast("array<double>").alias("mask_pixels"))
+    return variants.select(key, "copy_no", *settings, pixels.alias("pixels"), moved(F.col(mask)).voxels.alias("mask_pixels"))

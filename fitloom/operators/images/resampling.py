@@ -1,4 +1,7 @@
-"""Resampling: linear for images and nearest for masks, so that masks gain no new values. Outside counts as 0."""
+"""Moving voxels. Each function takes an image and returns one, with 0 for whatever lies outside the source.
+
+Interpolation is linear for images and nearest for masks, so that masks gain no new values.
+"""
 
 import math
 from collections.abc import Sequence
@@ -9,6 +12,36 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.images.volumes import map_volumes
 
+# A setting for x, y and z, constant or varying by row.
+PerAxis = Sequence[int | Column]
+
+
+def reindex(
+    image: Column,
+    flips: PerAxis = (False, False, False),
+    axes: PerAxis = (0, 1, 2),
+    origin: PerAxis = (0, 0, 0),
+    shape: PerAxis = (),
+) -> Column:
+    """Mirror the flagged axes, reorder the axes, then cut out ``shape`` from ``origin``, with zeros beyond the far ends."""
+
+    def change(volume: np.ndarray, mirrored: list[bool], order: list[int], start: list[int], size: list[int]) -> np.ndarray:
+        rest = np.flip(volume.T, np.flatnonzero(mirrored)).transpose(order)[start[0] :, start[1] :, start[2] :]
+        cut = np.zeros(size or rest.shape)
+        shared = tuple(map(slice, np.minimum(cut.shape, rest.shape)))
+        cut[shared] = rest[shared]
+        return cut.T
+
+    settings = (F.array(*map(F.lit, values)).cast("array<int>") for values in (flips, axes, origin, shape))
+    return map_volumes(change, image, *settings)
+
+
+def split_halves(image: Column) -> tuple[Column, Column]:
+    """The left and the right half of a side-by-side image. An odd last column is dropped."""
+    half = F.shiftright(image.nx, 1)
+    shape = (half, image.ny, image.nz)
+    return reindex(image, shape=shape), reindex(image, origin=(half, 0, 0), shape=shape)
+
 
 def warp(
     image: Column,
@@ -32,21 +65,22 @@ def warp(
     return map_volumes(change, image, is_mask)
 
 
-def rotate(image: Column, is_mask: Column, degrees: Column, zoom: Column | float = 1.0) -> Column:
-    """Turn a volume about its centre by the ``degrees`` for the x, y and z axis, and zoom it, keeping its shape.
+def rotate(image: Column, is_mask: Column, degrees: Column, flips: Column, zoom: Column | float = 1.0) -> Column:
+    """Mirror a volume, turn it about its centre and zoom it, keeping its shape.
 
-    The turns are combined first, so the volume is interpolated only once.
+    ``degrees`` and ``flips`` are arrays for the x, y and z axis. All moves are combined first, so the volume is
+    interpolated only once.
     """
 
-    def change(volume: np.ndarray, nearest: bool, angles: list[float], factor: float) -> np.ndarray:
-        matrix = np.eye(3) / factor
+    def change(volume: np.ndarray, nearest: bool, angles: list[float], mirrored: list[bool], factor: float) -> np.ndarray:
+        matrix = np.diag(np.where(mirrored, -1, 1)) / factor
         for axis, angle in enumerate(np.radians(angles)):
             turn = [[1, 0, 0], [0, math.cos(angle), math.sin(angle)], [0, -math.sin(angle), math.cos(angle)]]
             matrix = matrix @ np.roll(turn, axis, (0, 1))
         centre = (np.reshape(volume.shape[::-1], (3, 1, 1, 1)) - 1) / 2
         return _sample(volume, np.tensordot(matrix, np.indices(volume.shape)[::-1] - centre, 1) + centre, nearest)
 
-    return map_volumes(change, image, is_mask, degrees, F.lit(zoom))
+    return map_volumes(change, image, is_mask, degrees, flips, F.lit(zoom))
 
 
 def straighten(image: Column, corners: Column, width: Column, height: Column) -> Column:

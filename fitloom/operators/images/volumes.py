@@ -1,4 +1,7 @@
-"""Image columns as NumPy arrays of shape (nz, ny, nx), for the few kernels that array lambdas would run too slowly."""
+"""Image columns as NumPy arrays of shape (nz, ny, nx).
+
+Spark interprets array lambdas, at about a microsecond per voxel and pass. Work of several passes is done here.
+"""
 
 from collections.abc import Callable, Iterator, Sequence
 
@@ -24,17 +27,20 @@ def volumes_of(images: pa.StructArray) -> Iterator[np.ndarray]:
 def image_array(volumes: Sequence[np.ndarray]) -> pa.StructArray:
     """The inverse of :func:`volumes_of`."""
     offsets = np.cumsum([0, *(volume.size for volume in volumes)], dtype=np.int32)
-    voxels = pa.ListArray.from_arrays(offsets, np.concatenate([volume.ravel() for volume in volumes], dtype=float))
-    sizes = np.array([volume.shape[::-1] for volume in volumes], np.int32).T
+    voxels = pa.ListArray.from_arrays(offsets, np.concatenate([[], *(volume.ravel() for volume in volumes)]))
+    sizes = np.array([volume.shape[::-1] for volume in volumes], np.int32).reshape(-1, 3).T
     return pa.StructArray.from_arrays([*sizes, voxels], [*AXES, "voxels"])
 
 
 def map_volumes(change: Callable[..., np.ndarray], image: Column, *arguments: Column) -> Column:
-    """The image that ``change`` makes of each row's volume and further arguments."""
+    """The image that ``change`` makes of each row's sound volume and further arguments; null for a null image."""
 
     @F.arrow_udf(IMAGE_TYPE)
     def change_all(images: pa.Array, others: pa.Array) -> pa.Array:
-        return image_array([change(volume, *row.values()) for volume, row in zip(volumes_of(images), others.to_pylist())])
+        present = images.is_valid().to_numpy(zero_copy_only=False)
+        rows = zip(volumes_of(images.filter(present)), others.filter(present).to_pylist())
+        changed = image_array([change(volume, *row.values()) for volume, row in rows])
+        return changed if present.all() else changed.take(pa.array(present.cumsum() - 1, mask=~present))
 
     # The mark keeps Spark from copying the call, and the work on its arguments, into every use of the result.
     others = F.struct(*(value.alias(f"argument{at}") for at, value in enumerate(arguments)))

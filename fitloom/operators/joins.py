@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fitloom.session import shuffle_partitions
 from fitloom.storage import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.fitloom.broadcastLimitBytes"
@@ -78,7 +79,7 @@ def with_totals(df: DataFrame, by: Sequence[str] = (), **aggregates: Column) ->
 
 
 def _salted(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(facts)
     digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     commonest = facts.groupBy(digest.alias("digest")).count().orderBy(F.desc("count")).take(SALTED_KEYS)
     is_hot = digest.isin([row.digest for row in commonest])

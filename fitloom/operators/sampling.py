@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrays import indices
+from fitloom.functions.arrays import argmax, indices
 from fitloom.functions.draws import Draws
 from fitloom.functions.numbers import floor_div
 from fitloom.operators.ordering import with_row_index
@@ -63,6 +63,20 @@ def sample_with_replacement(
     return numbered.join(draws, [*by, index])
 
 
+def sample_labels(df: DataFrame, keys: Sequence[str], scores: str, temperature: Column, seed: int = 0) -> DataFrame:
+    """Per row of finite class scores: the ``best`` class, its softmax ``best_chance``, and a class ``drawn`` at random.
+
+    Adding Gumbel noise to the tempered scores and taking the highest draws each class with its softmax chance.
+    """
+    rows = df.select(*keys, scores, argmax(scores).alias("best"), F.array_max(scores).alias("top"), temperature.alias("heat"))
+    classes = rows.select(*keys, "best", "top", "heat", F.posexplode(scores).alias("class_no", "score"))
+    logit = (F.col("score").cast("double") - F.col("top")) / F.col("heat")
+    gumbel = -F.log(-F.log(Draws(seed, *keys, "class_no").uniform("gumbel")))
+    return classes.groupBy(*keys, "best").agg(
+        (1 / F.sum(F.exp(logit))).alias("best_chance"), F.max_by("class_no", logit + gumbel).alias("drawn")
+    )
+
+
 def make_regression(
     ids: DataFrame, key: str, weights: Sequence[float], noise: float, seed: int = 0
 ) -> DataFrame:

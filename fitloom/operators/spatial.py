@@ -3,10 +3,10 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.geometry import encloses, ring_edges
+from fitloom.functions.geometry import ring_edges
 from fitloom.functions.numbers import is_finite
 from fitloom.operators.joins import lookup_join
 from fitloom.storage import materialize
@@ -22,53 +22,55 @@ class _Axis:
 
     def cell(self, value: Column) -> Column:
         scale = self.cells / ((self.high - self.low) or 1.0)
-        return F.when(value.between(self.low, self.high), F.floor((value - self.low) * scale))
+        return F.when(value.between(self.low, self.high), F.floor((value - self.low) * scale).cast("int"))
 
     def span(self, one_end: Column, other_end: Column) -> Column:
         return F.explode(F.sequence(self.cell(one_end), self.cell(other_end)))
 
 
-def assign_region(points: DataFrame, x: str, y: str, shapes: DataFrame, priority: str, rings: str) -> DataFrame:
-    """Add to each point the columns of the containing shape with the smallest ``priority``, or nulls.
+def assign_region(
+    points: DataFrame, key: str, x: str, y: str, shapes: DataFrame, priority: str, rings: str
+) -> DataFrame:
+    """Add to each point the columns of the containing shape with the smallest unique ``priority``, or nulls.
 
     A shape contains the points that are inside an odd number of its rings and on none of them. Each grid cell
-    lists the shapes that reach it, with only the edges in the cell's horizontal band, so a point meets a few
-    edges rather than every polygon. The points are not shuffled while the grid is small enough to broadcast.
+    lists the edges that a ray from it to the right could meet, for the shapes that reach the cell, so a point is
+    joined to a few edges rather than to every polygon.
     """
-    attributes = [priority, *(name for name in shapes.columns if name not in (priority, rings))]
     vertices = F.filter("ring", lambda vertex: is_finite(vertex.x) & is_finite(vertex.y))
     edges = materialize(
-        shapes.select(F.struct(*attributes).alias("shape"), F.explode(rings).alias("ring"))
-        .select("shape", F.explode(F.array(vertices)).alias("ring"))
-        .select("shape", F.inline(ring_edges(F.col("ring"))))
+        shapes.select(priority, F.explode(rings).alias("ring")).select(priority, F.inline(ring_edges(vertices)))
     )
     across, up = _grid(edges)
-    bands = (
-        edges.withColumn("_band", up.span(F.col("y1"), F.col("y2")))
-        .groupBy("shape", "_band")
-        .agg(
-            F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
-            F.min(F.least("x1", "x2")).alias("left"),
-            F.max(F.greatest("x1", "x2")).alias("right"),
-        )
-    )
+    x1, y1, x2, y2, px, py = map(F.col, ("x1", "y1", "x2", "y2", x, y))
     cells = (
-        bands.withColumn("_column", across.span(F.col("left"), F.col("right")))
-        .groupBy("_band", "_column")
-        .agg(F.collect_list(F.struct("shape", "edges")).alias("_candidates"))
+        edges.withColumn("_band", up.span(y1, y2))
+        .withColumn("_left", F.min(F.least(x1, x2)).over(Window.partitionBy(priority, "_band")))
+        .withColumn("_column", across.span(F.col("_left"), F.greatest(x1, x2)))
+        .drop("_left")
     )
-    located = points.withColumns({"_band": up.cell(F.col(y)), "_column": across.cell(F.col(x))})
-    containing = F.filter("_candidates", lambda candidate: encloses(candidate.edges, F.col(x), F.col(y)))
-    return (
-        lookup_join(located, cells, ["_band", "_column"], "left")
-        .withColumn("_winner", F.array_min(containing["shape"]))
-        .select(*points.columns, "_winner.*")
+    side = (x2 - x1) * (py - y1) - (px - x1) * (y2 - y1)
+    touches = (side == 0) & _within(px, x1, x2) & _within(py, y1, y2)
+    crosses = ((y1 > py) != (y2 > py)) & ((side > 0) == (y2 > y1))
+    located = points.select(key, x, y, up.cell(py).alias("_band"), across.cell(px).alias("_column"))
+    winners = (
+        lookup_join(located, cells, ["_band", "_column"])
+        .where(touches | crosses)
+        .groupBy(key, priority)
+        .agg(((F.count("*") % 2 == 1) & ~F.bool_or(touches)).alias("inside"))
+        .where("inside")
+        .groupBy(key)
+        .agg(F.min(priority).alias(priority))
     )
+    return points.join(lookup_join(winners, shapes.drop(rings), priority), key, "left")
+
+
+def _within(value: Column, one_end: Column, other_end: Column) -> Column:
+    return value.between(F.least(one_end, other_end), F.greatest(one_end, other_end))
 
 
 def _grid(edges: DataFrame) -> tuple[_Axis, _Axis]:
-    """Enough columns to tell shapes apart, and enough bands to leave few edges in each."""
+    """A grid that grows with the map, so that few edges fall into each cell."""
     extent = (F.zeroifnull(bound(axis)) for axis in ("x1", "y1") for bound in (F.min, F.max))
-    counts = (F.approx_count_distinct(F.xxhash64("shape")), F.count("*"))
-    left, right, bottom, top, n_shapes, n_edges = edges.agg(*extent, *counts).first()
-    return _Axis(left, right, 4 * math.isqrt(n_shapes) + 1), _Axis(bottom, top, 2 * math.isqrt(n_edges) + 1)
+    left, right, bottom, top, n_edges = edges.agg(*extent, F.count("*")).first()
+    return _Axis(left, right, math.isqrt(n_edges) // 4 + 1), _Axis(bottom, top, 4 * math.isqrt(n_edges) + 1)

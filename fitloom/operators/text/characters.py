@@ -3,7 +3,9 @@
 A row per character would multiply a corpus many times over, so tasks turn their texts into NumPy arrays.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from fitloom.functions.arrays import bind, indices
 from fitloom.functions.draws import Draws
 from fitloom.functions.numbers import ColumnOrName, as_column, truncating_div
 from fitloom.functions.text import char_ngrams
-from fitloom.operators.joins import lookup_join
+from fitloom.operators.joins import lookup_join, measured
 
 # The corpus count assumed for a gram that the corpus lacks.
 UNSEEN_GRAM_COUNT = 2
@@ -28,11 +30,11 @@ def code_points(text: str) -> np.ndarray:
 
 
 class Alphabet:
-    """A set of characters, numbered from 0 in code point order."""
+    """The distinct characters of a text, numbered from 0 in code point order."""
 
     def __init__(self, characters: str):
-        self.characters = "".join(sorted(set(characters)))
-        self.points = code_points(self.characters)
+        self.points = np.flatnonzero(np.bincount(code_points(characters))).astype(np.uint32)
+        self.characters = self.decode(np.arange(len(self.points)))
         self._numbers = np.full(int(self.points.max(initial=0)) + 2, -1, np.int32)
         self._numbers[self.points] = np.arange(len(self))
 
@@ -44,7 +46,7 @@ class Alphabet:
         """The characters of a corpus. Unicode bounds their number."""
 
         def present(batch: pa.RecordBatch) -> list[np.ndarray]:
-            return [np.flatnonzero(np.bincount(code_points("".join(batch[0].drop_null().to_pylist()))))]
+            return [Alphabet("".join(batch[0].drop_null().to_pylist())).points]
 
         points = map_batches(docs.select(text), present, "point bigint").distinct().collect()
         return cls("".join(chr(row.point) for row in points))
@@ -62,8 +64,13 @@ class Alphabet:
 
     def gram_codes(self, numbers: np.ndarray, n: int) -> np.ndarray:
         """One integer per overlapping n-gram, ordered as the grams are."""
-        count = max(len(numbers) - n + 1, 0)
-        return np.ravel_multi_index([numbers[start : start + count] for start in range(n)], (len(self),) * n)
+        if len(self) ** n >= 2**63:
+            raise ValueError(f"{len(self)} characters are too many for grams of length {n}; clean the text first.")
+        codes = np.zeros(max(len(numbers) - n + 1, 0), np.int32 if len(self) ** n < 2**31 else np.int64)
+        for start in range(n):
+            codes *= len(self)
+            codes += numbers[start : start + len(codes)]
+        return codes
 
     def gram_numbers(self, codes: np.ndarray, n: int) -> np.ndarray:
         """The inverse of :meth:`gram_codes`: one row of ``n`` character numbers per code."""
@@ -82,21 +89,27 @@ def char_ngram_counts(docs: DataFrame, text: ColumnOrName, orders: Sequence[int]
 
     texts = docs.select(*by, F.lit(0).alias("group"), F.coalesce(text, F.lit("")).alias("text"))
     keys = "".join(f"{name} {kind}, " for name, kind in docs.select(*by).dtypes)
-    partial = map_batches(texts, count, f"{keys}n int, gram string, occurrences bigint")
-    return partial.groupBy(*by, "n", "gram").agg(F.sum("occurrences").alias("occurrences"))
+    counted = map_batches(texts, count, f"{keys}n int, gram string, occurrences bigint")
+    return counted.groupBy(*by, "n", "gram").agg(F.sum("occurrences").alias("occurrences"))
 
 
 def ngram_score(docs: DataFrame, key: str, text: ColumnOrName, counts: DataFrame, n: int = 2) -> DataFrame:
-    """Per text, the summed log corpus counts of its n-grams as ``score``; it is not a normalised probability."""
-    grams = docs.select(key, F.explode_outer(char_ngrams(text, n)).alias("gram"))
-    known = counts.where(F.col("n") == n).select("gram", F.log("occurrences").alias("log_count"))
-    n_unseen = F.count("gram") - F.count("log_count")
-    score = F.zeroifnull(F.sum("log_count")) + n_unseen * F.log(F.lit(UNSEEN_GRAM_COUNT))
-    return (
-        lookup_join(grams, known, "gram", "left")
-        .groupBy(key)
-        .agg(F.count("gram").alias("n_grams"), n_unseen.alias("n_unseen"), score.alias("score"))
-    )
+    """Per text: ``n_grams``, ``n_unseen`` and the summed log corpus counts as ``score``, which is not normalised.
+
+    Counts that are small enough travel to the texts. Otherwise the grams are joined to them as rows.
+    """
+    known, small = measured(counts.where(F.col("n") == n).select("gram", F.log("occurrences").alias("log_count")))
+    texts = docs.select(key, F.coalesce(text, F.lit("")).alias("text"))
+    if small:
+        sums = _sum_known_grams(texts, known.toArrow(), n)
+    else:
+        grams = texts.select(key, F.explode_outer(char_ngrams("text", n)).alias("gram"))
+        totals = (F.count("gram"), F.count("log_count"), F.zeroifnull(F.sum("log_count")))
+        sums = lookup_join(grams, known, "gram", "left", small=False).groupBy(key).agg(*totals)
+    n_unseen = F.col("n_grams") - F.col("n_known")
+    score = F.col("known_score") + n_unseen * math.log(UNSEEN_GRAM_COUNT)
+    named = sums.toDF(key, "n_grams", "n_known", "known_score")
+    return named.select(key, "n_grams", n_unseen.alias("n_unseen"), score.alias("score"))
 
 
 def next_character_windows(
@@ -127,17 +140,35 @@ def next_character_windows(
     return map_batches(planned, cut, f"{key} {dict(docs.dtypes)[key]}, {columns}")
 
 
-def _count_grams(texts: list[str], orders: Sequence[int]) -> pa.Table:
-    points = code_points("".join(texts))
-    alphabet = Alphabet(" " + "".join(map(chr, np.flatnonzero(np.bincount(points)))))
+def _grams_of(texts: list[str], alphabet: Alphabet, orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each order, the codes of all grams and the number of the text that each lies in."""
     numbers = alphabet.encode("".join(texts))
-    lengths = [len(text) for text in texts]
-    room = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(numbers))
-    tables = []
+    owners = np.repeat(np.arange(len(texts), dtype=np.int32), list(map(len, texts)))
     for n in orders:
-        codes = alphabet.gram_codes(numbers, n)
-        distinct, occurrences = np.unique(codes[room[: len(codes)] >= n], return_counts=True)
-        spelled = alphabet.decode(alphabet.gram_numbers(distinct, n))
+        codes, last_owners = alphabet.gram_codes(numbers, n), owners[n - 1 :]
+        within_one_text = owners[: len(codes)] == last_owners
+        yield codes[within_one_text], last_owners[within_one_text]
+
+
+def _count_grams(texts: list[str], orders: Sequence[int]) -> pa.Table:
+    alphabet, tables = Alphabet("".join([" ", *texts])), []
+    for n, (codes, _) in zip(orders, _grams_of(texts, alphabet, orders)):
+        distinct, occurrences = pc.value_counts(codes).flatten()
+        spelled = alphabet.decode(alphabet.gram_numbers(distinct.to_numpy(), n))
         grams = pa.array([spelled[start : start + n] for start in range(0, len(spelled), n)], pa.string())
         tables.append(pa.table({"n": np.full(len(grams), n, np.int32), "gram": grams, "occurrences": occurrences}))
     return pa.concat_tables(tables)
+
+
+def _sum_known_grams(texts: DataFrame, known: pa.Table, n: int) -> DataFrame:
+    spelled, log_counts = "".join(known["gram"].to_pylist()), np.append(known["log_count"].to_numpy(), 0.0)
+
+    def sums(batch: pa.RecordBatch) -> list[np.ndarray]:
+        own = batch["text"].to_pylist()
+        alphabet = Alphabet("".join([spelled, *own]))
+        ((codes, owners),) = _grams_of(own, alphabet, [n])
+        found = pc.index_in(codes, pa.array(alphabet.gram_codes(alphabet.encode(spelled), n)[::n])).fill_null(-1).to_numpy()
+        count = partial(np.bincount, minlength=len(own))
+        return [count(owners), count(owners[found >= 0]), count(owners, log_counts[found])]
+
+    return add_batch_columns(texts, sums, "n_grams bigint, n_known bigint, known_score double", drop=["text"])

@@ -9,7 +9,7 @@ from fitloom.operators.metrics import roc_curve
 from fitloom.operators.ordering import block_mean, running_mean
 from fitloom.operators.trajectories import returns
 from fitloom.plans.agents.log import distinct_steps
-from fitloom.session import concurrently
+from fitloom.session import concurrently, over_all_tasks
 from fitloom.sources.delimited import write_delimited
 from fitloom.storage import materialize, scratch_path
 
@@ -43,7 +43,7 @@ def run_learning_curves(spark: SparkSession, data_dir: str, output_dir: str | No
         F.avg("reward").alias("reward"), F.count("*").alias("steps")
     )
     curves = learning_curves(episodes, ["run_id", "epoch_no"], "phase", "reward", "steps")
-    flagged = materialize(flag_best_epochs(curves, "run_id", "epoch_no", "val_mean"))
+    flagged = materialize(flag_best_epochs(over_all_tasks(curves, "run_id"), "run_id", "epoch_no", "val_mean"))
     concurrently(
         spark,
         lambda: write_delimited(flagged, f"{output_dir}/curves", sep=";", partition_by=["run_id"]),

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrays import argmax, is_direction, is_finite_vector
-from fitloom.functions.draws import Draws
-from fitloom.functions.scores import draw_label, softmax
+from fitloom.functions.arrays import is_direction, is_finite_vector
 from fitloom.models.logistic import fit_logistic
 from fitloom.operators.metrics import accuracy, cross_entropy
+from fitloom.operators.sampling import sample_labels
 from fitloom.operators.text.sequences import PAD_ID
 from fitloom.operators.vectors.neighbours import cosine_top_k
 from fitloom.sources.delimited import write_delimited
-from fitloom.sources.tables import load_table
+from fitloom.sources.tables import load_table, spread
 from fitloom.storage import materialize, scratch_path
 
 EMBEDDING_WIDTH = 64
@@ -57,12 +56,6 @@ def temperature_sampling(
 ) -> DataFrame:
     """For each row of class scores and each temperature: the best class, its chance, and one class drawn at random."""
     settings = F.posexplode(F.lit([float(value) for value in temperatures])).alias("position", "temperature")
-    rows = load_table(spark, data_dir, "embeddings").where(is_finite_vector("embedding")).select("*", settings)
-    return rows.withColumn("chances", softmax("embedding", F.col("temperature"))).select(
-        "vec_id",
-        (F.col("position") + 1).alias("setting_no"),
-        "temperature",
-        argmax("embedding").alias("best"),
-        F.array_max("chances").alias("best_chance"),
-        draw_label("chances", Draws(seed, "vec_id", "position").uniform("class")).alias("drawn"),
-    )
+    usable = spread(load_table(spark, data_dir, "embeddings").where(is_finite_vector("embedding")), "vec_id")
+    rows = usable.select("*", settings).withColumn("setting_no", F.col("position") + 1)
+    return sample_labels(rows, ["vec_id", "setting_no", "temperature"], "embedding", F.col("temperature"), seed)

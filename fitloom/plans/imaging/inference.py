@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import argmax
-from fitloom.functions.images import shape_of, window_intensity, z_score
+from fitloom.functions.images import shape_of, window_intensity
 from fitloom.functions.scores import threshold_labels
 from fitloom.models.exported import onnx_network
 from fitloom.operators.images.inference import predict_tensors
+from fitloom.operators.images.intensity import z_score
 from fitloom.operators.images.preparation import ChannelStatistics
 from fitloom.operators.images.resampling import warp
 from fitloom.plans.imaging.files import sound_cases, sound_files
@@ -22,7 +23,7 @@ def scan_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable case's normalised CT and PET as ``values`` of ``shape`` (2, nz, ny, nx)."""
     ct, pt = F.col("ct"), F.col("pt")
     cases = sound_cases(spark, data_dir, "ct", "pt").where(shape_of(ct) == shape_of(pt))
-    values = F.concat(window_intensity(ct.voxels), z_score(pt.voxels))
+    values = F.concat(window_intensity(ct.voxels), z_score(pt).voxels)
     return cases.select("case_id", F.array(F.lit(2), ct.nz, ct.ny, ct.nx).alias("shape"), values.alias("values"))
 
 

@@ -1,11 +1,12 @@
 """Preparing colour photos and their masks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.images import WHITE, overlay, split_halves, stretch
+from fitloom.functions.images import WHITE, overlay
+from fitloom.operators.images.intensity import stretch
 from fitloom.operators.images.preparation import ChannelStatistics, augment
-from fitloom.operators.images.resampling import warp
+from fitloom.operators.images.resampling import split_halves, warp
 from fitloom.plans.imaging.files import sound_cases, sound_files
 
 PHOTO_KINDS = ("photo", "photo_mask")
@@ -29,18 +30,19 @@ def photo_normalize(
 
 def paired_photo_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut side-by-side photos into a target (left) and an input (right) in -1..1, for image-to-image training."""
-    halves = split_halves(F.col("image"))
-    target, given = (F.transform(half.voxels, lambda value: (value / WHITE - 0.5) / 0.5) for half in halves)
+
+    def centred(half: str) -> Column:
+        return F.transform(f"{half}.voxels", lambda value: value / (WHITE / 2) - 1).alias(f"{half}_pixels")
+
     photos = sound_files(spark, data_dir, "photo").where(F.col("image.nx") >= 2)
-    return photos.select(
-        "case_id", halves[0].nx.alias("half_width"), target.alias("target_pixels"), given.alias("input_pixels")
-    )
+    halves = photos.select("case_id", *split_halves(F.col("image"))).toDF("case_id", "target", "input")
+    return halves.select("case_id", F.col("target.nx").alias("half_width"), centred("target"), centred("input"))
 
 
 def photo_mask_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each photo with its mask shown on it, and stretched to its own range, for checking by eye."""
     blended = overlay(F.col("photo"), F.col("photo_mask")).alias("blended")
-    return _masked_photos(spark, data_dir).select("case_id", blended, stretch("photo.voxels").alias("stretched"))
+    return _masked_photos(spark, data_dir).select("case_id", blended, stretch(F.col("photo")).voxels.alias("stretched"))
 
 
 def photo_resize_rotate(

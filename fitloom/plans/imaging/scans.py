@@ -5,18 +5,10 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import is_finite_vector
 from fitloom.functions.draws import Draws
-from fitloom.functions.images import (
-    AXES,
-    adjust_gamma,
-    is_sound,
-    reindex,
-    shape_of,
-    stack_channels,
-    window_intensity,
-    z_score,
-)
+from fitloom.functions.images import AXES, is_sound, shape_of, stack_channels, window_intensity
+from fitloom.operators.images.intensity import adjust_gamma, z_score
 from fitloom.operators.images.preparation import foreground_patches, pair_case_files
-from fitloom.operators.images.resampling import change_spacing, rotate
+from fitloom.operators.images.resampling import change_spacing, reindex, rotate
 from fitloom.plans.imaging.files import load_files, sound_cases, sound_files
 from fitloom.storage import materialize, scratch_path
 
@@ -38,12 +30,13 @@ def scan_case_prepare(spark: SparkSession, data_dir: str, output_dir: str | None
         .otherwise("ok")
     )
     usable = F.col("status").isin("ok", "unlabelled")
+    checked = cases.withColumn("status", status).withColumn("uptake", z_score(F.when(usable, pt)))
     prepared = materialize(
-        cases.withColumn("status", status).select(
+        checked.select(
             "case_id",
             *(F.col(kind).file_path.alias(f"{kind}_path") for kind in SCAN_KINDS),
             "status",
-            F.when(usable, stack_channels(window_intensity(ct.voxels), z_score(pt.voxels))).alias("stacked"),
+            F.when(usable, stack_channels(window_intensity(ct.voxels), F.col("uptake.voxels"))).alias("stacked"),
             *(ct[axis].alias(axis) for axis in AXES),
             mask.voxels.alias("mask"),
         )
@@ -65,8 +58,8 @@ def scan_gamma(spark: SparkSession, data_dir: str, gamma: float = 2.0) -> DataFr
     """Two contrast variants of each PET volume: a plain power curve, and an inverted one that keeps the statistics."""
     return sound_files(spark, data_dir, "pt").select(
         "case_id",
-        adjust_gamma("image.voxels", gamma).alias("adjusted"),
-        adjust_gamma("image.voxels", gamma, invert=True, keep_stats=True).alias("inverted"),
+        adjust_gamma(F.col("image"), gamma).voxels.alias("adjusted"),
+        adjust_gamma(F.col("image"), gamma, invert=True, keep_stats=True).voxels.alias("inverted"),
     )
 
 
@@ -77,7 +70,7 @@ def scan_flip_crop_pad(
     if sorted(axes) != list("xyz"):
         raise ValueError(f"The axes must be an order of x, y and z, not {axes!r}.")
     moved = reindex(F.col("image"), [axis in mirror for axis in "xyz"], ["xyz".index(axis) for axis in axes], shape=shape)
-    return sound_files(spark, data_dir, *SCAN_KINDS).select("case_id", "kind", moved.voxels.alias("voxels"))
+    return sound_files(spark, data_dir, *SCAN_KINDS).select("case_id", "kind", moved.voxels.cast("array<float>").alias("voxels"))
 
 
 def scan_augment(spark: SparkSession, data_dir: str, max_degrees: float = 45.0, seed: int = 0) -> DataFrame:
@@ -92,9 +85,8 @@ def scan_augment(spark: SparkSession, data_dir: str, max_degrees: float = 45.0,
         "flips": F.array(*(draws.chance(f"flip/{axis}", 0.5) for axis in "xyz")),
         "degrees": F.array(*(F.when(draws.chance(f"turn/{a}", 0.5), angle).otherwise(0.0) for a, angle in zip("xyz", angles))),
     }
-    mirrored = reindex(F.col("image"), [F.col("flips")[axis] for axis in range(3)])
     files = sound_files(spark, data_dir, *SCAN_KINDS).withColumns(settings)
-    turned = files.withColumn("image", rotate(mirrored, F.col("kind") == "mask", F.col("degrees")))
+    turned = files.withColumn("image", rotate(F.col("image"), F.col("kind") == "mask", F.col("degrees"), F.col("flips")))
     return turned.select("case_id", "kind", *settings, "image.*")
 
 

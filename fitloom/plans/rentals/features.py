@@ -118,7 +118,7 @@ class ListingFeatures:
 def describe_listings(listings: DataFrame, reviews: DataFrame, shapes: DataFrame) -> DataFrame:
     """Everything about each listing that needs no fitting: distance, amenities, district, words, review activity."""
     activity = event_span(reviews.select("review_id", "listing_id", "review_date").distinct(), "listing_id", "review_date")
-    located = assign_region(listings, "longitude", "latitude", shapes, "shape_no", "rings")
+    located = assign_region(listings, "listing_id", "longitude", "latitude", shapes, "shape_no", "rings")
     tokens = F.sort_array(F.concat(tokenize("room_type", "long_words"), tokenize("neighbourhood", "long_words")))
     described = _with_flags(_with_distance(located)).select(
         "listing_id", "data_split", "price", *NUMBERS, "flags", "neighbourhood", tokens.alias("tokens")
@@ -186,7 +186,7 @@ def listing_amenity_flags(spark: SparkSession, data_dir: str, min_share: float =
 def listing_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first district on the map that contains each listing, or nulls."""
     listings, shapes = load_table(spark, data_dir, "listings"), load_table(spark, data_dir, "neighbourhoods")
-    located = assign_region(listings, "longitude", "latitude", shapes, "shape_no", "rings")
+    located = assign_region(listings, "listing_id", "longitude", "latitude", shapes, "shape_no", "rings")
     return located.select("listing_id", "shape_no", "neighbourhood")
 
 

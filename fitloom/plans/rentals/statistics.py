@@ -13,7 +13,7 @@ from fitloom.operators.relational import top_k, union_tagged
 from fitloom.plans.rentals.tables import distinct_reviews, in_split
 from fitloom.sources.catalog import register_table
 from fitloom.sources.delimited import read_delimited, write_delimited
-from fitloom.sources.tables import SCHEMAS, load_table
+from fitloom.sources.tables import SCHEMAS, load_table, spread
 from fitloom.sources.text_files import read_ragged_numbers, write_ragged_numbers
 from fitloom.storage import materialize, scratch_path
 
@@ -76,7 +76,7 @@ def rate_calendar_files(spark: SparkSession, input_path: str) -> DataFrame:
 def calendar_popularity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the availability calendar as CSV, and rate each listing's popularity from it."""
     output_dir = output_dir or scratch_path(spark, "calendar")
-    write_delimited(load_table(spark, data_dir, "listing_calendar"), output_dir)
+    write_delimited(spread(load_table(spark, data_dir, "listing_calendar"), "calendar_date"), output_dir)
     return rate_calendar_files(spark, output_dir)
 
 

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,6 +26,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """How many tasks the session gives a shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def over_all_tasks(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by key into partitions that Spark will not merge, for few bytes that stand for much work."""
+    return df.repartition(shuffle_partitions(df), *keys)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in the given order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -5,7 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 # Spark reads quoted empty text as null unless its null marker is something else. This one is made of Unicode
 # noncharacters, and never appears in a file.
 _UNUSED_NULL_MARKER = f"{chr(0xFDD0)}null{chr(0xFDD1)}"

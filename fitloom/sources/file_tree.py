@@ -10,6 +10,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.session import over_all_tasks
 from fitloom.sources.hadoop import Folder
 
 
@@ -53,8 +54,7 @@ def write_tree(df: DataFrame, root: str, order: Sequence[str] = ()) -> None:
                     stream.write(part.content)
             system.move(draft, target)
 
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df.repartition(tasks, "path").sortWithinPartitions("path", *order).foreachPartition(write_files)
+    over_all_tasks(df, "path").sortWithinPartitions("path", *order).foreachPartition(write_files)
 
 
 def _arrow_file_system(uri: str) -> tuple[fs.FileSystem, str]:

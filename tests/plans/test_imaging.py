@@ -14,8 +14,12 @@ SCAN_KINDS = ("ct", "pt", "mask")
 
 @pytest.fixture(scope="module")
 def files(tables):
+    return read_files(tables)
+
+
+def read_files(folder):
     """The image files, each with a ``volume`` indexed by [z, y, x] if it is sound."""
-    rows = read_table(tables, "image_files")
+    rows = read_table(folder, "image_files")
     for row in rows:
         shape = (row.nz or 0, row.ny or 0, row.nx or 0)
         sound = min(shape) > 0 and finite_vector(row.voxels, math.prod(shape))
@@ -111,11 +115,15 @@ def test_flip_swap_and_pad(spark, tables, files):
     assert_rows(imaging.scan_flip_crop_pad(spark, tables), expected)
 
 
-def test_patches_are_cut_where_they_say(spark, tables, files):
-    size, pairs = np.array([8, 8, 4]), paired(files, "ct", "mask")
-    rows = imaging.scan_foreground_patches(spark, tables).collect()
+@pytest.mark.parametrize("folder", ["tables", "large_tables"])
+def test_patches_are_cut_where_they_say(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    size, pairs = np.array([8, 8, 4]), paired(read_files(folder), "ct", "mask")
+    rows = imaging.scan_foreground_patches(spark, folder).collect()
+    n_marked = sum(row.centre is not None for row in rows)
+    assert abs(sum(row.targeted for row in rows) - n_marked / 2) < 1.5 * math.sqrt(n_marked)
     fitting = {key for key, (ct, mask) in pairs.items() if ct.shape == mask.shape and (ct.shape[::-1] >= size).all()}
-    assert {row.case_id for row in rows} == fitting and {row.targeted for row in rows} == {True, False}
+    assert {row.case_id for row in rows} == fitting
     for row in rows:
         ct, mask = pairs[row.case_id]
         marked, slack = np.argwhere(mask.T), ct.shape[::-1] - size
@@ -126,6 +134,19 @@ def test_patches_are_cut_where_they_say(spark, tables, files):
         assert same([row.ct_patch, row.mask_patch], [ct[window].ravel(), mask[window].ravel()])
 
 
+def test_a_case_is_mirrored_and_turned_as_one(spark, tables, files):
+    rows = imaging.scan_augment(spark, tables).collect()
+    volumes = {(file.case_id, file.kind): file.volume for file in sound(files, *SCAN_KINDS)}
+    assert {row[:2] for row in rows} == volumes.keys()
+    assert len({(row.case_id, *row.flips, *row.degrees) for row in rows}) == len({row.case_id for row in rows})
+    for row in rows:
+        source = volumes[row[:2]]
+        assert (row.nz, row.ny, row.nx) == source.shape
+        assert row.kind != "mask" or set(row.voxels) <= {0, *source.ravel()}
+        if not any(row.degrees):
+            assert same(row.voxels, np.flip(source, np.flatnonzero(row.flips[::-1])).ravel())
+
+
 def test_channels_are_standardised_over_all_photos(spark, tables, files):
     photos = {file.case_id: file.volume.reshape(3, -1) / 255 for file in sound(files, "photo") if file.nz == 3}
     pooled = np.hstack(list(photos.values()))
