@@ -1,10 +1,12 @@
 """Array expressions."""
 
+import json
 import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
 from fitloom.functions.numbers import ColumnOrName, as_column
 
@@ -18,6 +20,11 @@ def bind(body: Callable[[Column], Column], **values: Column) -> Column:
     return F.transform(F.array(fields), body)[0]
 
 
+def constant_array(values: Sequence, element_type: DataType) -> Column:
+    """An array literal of any length. ``lit`` would make several calls into the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(list(values), default=str)), ArrayType(element_type))
+
+
 def is_finite_vector(column: ColumnOrName, width: int | Column | None = None) -> Column:
     """Whether an array is non-empty, holds only finite numbers and, if given, exactly ``width`` of them."""
     vector = as_column(column)

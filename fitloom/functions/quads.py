@@ -36,14 +36,13 @@ def bounding_box(points: Column) -> Column:
     return F.array(*(end(points[axis]) for end in (F.array_min, F.array_max) for axis in "xy")).cast("array<int>")
 
 
-def outermost(points: Column, dx: Column | int, dy: Column | int) -> Column:
-    """The point that lies farthest in a direction; the earlier one on ties."""
-    return F.get(points, argmax(F.transform(points, lambda point: dx * point.x + dy * point.y)))
+def ordered_corners(points: Column) -> Column:
+    """The top left, top right, bottom right and bottom left point. The earlier wins a tie, so one can serve twice."""
 
+    def outermost(dx: int, dy: int) -> Column:
+        return points[argmax(F.transform(points, lambda point: dx * point.x + dy * point.y))]
 
-def ordered_corners(points: Column) -> Column:
-    """The top left, top right, bottom right and bottom left point. One point can serve twice."""
-    return F.array(*(outermost(points, dx, dy) for dx, dy in ((-1, -1), (1, -1), (1, 1), (-1, 1))))
+    return F.array(outermost(-1, -1), outermost(1, -1), outermost(1, 1), outermost(-1, 1))
 
 
 def flat_size(corners: Column) -> tuple[Column, Column]:

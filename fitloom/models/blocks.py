@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 
 from fitloom.arrow import map_batches, to_matrix
 
-PARTIAL_SUMS_PER_MERGE = 32
+# Partial sums are merged in a tree. One merge takes at most this many of them, and about this many numbers.
+MAX_SUMS_PER_MERGE = 64
+MAX_VALUES_PER_MERGE = 2**25
 
 Sums = Sequence[np.ndarray | float]
 
@@ -36,9 +38,12 @@ class Blocks:
     def __exit__(self, *_: object) -> None:
         self._blocks.unpersist()
 
-    def sum(self, partial: Callable[[Any], Sums]) -> Sums | None:
-        """Add up, item by item, what ``partial`` returns for each block; ``None`` if there are no rows."""
-        return _tree_sum(self._blocks.map(partial))
+    def sum(self, partial: Callable[[Any], Sums], n_values: int = 1) -> Sums | None:
+        """Add up, item by item, what ``partial`` returns for each block; ``None`` if there are no rows.
+
+        Where one partial sum holds very many numbers, say how many as ``n_values``.
+        """
+        return _tree_sum(self._blocks.map(partial), n_values)
 
 
 def sum_batches(df: DataFrame, partial: Callable[[pa.RecordBatch], Sums]) -> Sums | None:
@@ -52,7 +57,8 @@ def pack_features(column: pa.ListArray) -> np.ndarray | tuple:
         return to_matrix(column)
     columns, values = (field.to_numpy() for field in column.flatten().flatten())
     order = np.argsort(columns, kind="stable")
-    return len(column), pc.list_parent_indices(column).to_numpy().astype(np.int32)[order], columns[order], values[order]
+    rows = pc.list_parent_indices(column).to_numpy().astype(np.int32)
+    return len(column), rows[order], columns[order], values[order]
 
 
 class Design:
@@ -95,6 +101,7 @@ def _add(total: Sums | None, part: Sums | None) -> Sums | None:
     return [a + b for a, b in zip(total, part, strict=True)]
 
 
-def _tree_sum(partials: RDD) -> Sums | None:
-    depth = math.ceil(math.log(max(partials.getNumPartitions(), 2), PARTIAL_SUMS_PER_MERGE))
+def _tree_sum(partials: RDD, n_values: int = 1) -> Sums | None:
+    per_merge = max(2, min(MAX_SUMS_PER_MERGE, MAX_VALUES_PER_MERGE // n_values))
+    depth = math.ceil(math.log(max(partials.getNumPartitions(), 2), per_merge))
     return partials.treeAggregate(None, _add, _add, depth)

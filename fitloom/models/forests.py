@@ -46,10 +46,9 @@ def fit_forest_classifier(
     """
     classes = Classes.of(train, label)
     if len(classes.labels) < 2:
-        return lambda df: df.withColumn("prediction", classes.likeliest(F.array(F.lit(1.0))))
-    labels = F.lit(classes.labels)
+        return lambda df: df.withColumn("prediction", classes.label(F.lit(0)))
     nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes.labels)}}
-    class_no = (F.array_position(labels, F.col(label)) - 1).cast("double").alias("label", metadata=nominal)
+    class_no = classes.number(label).cast("double").alias("label", metadata=nominal)
     forest = RandomForestClassifier(
         featuresCol="_vector",
         numTrees=trees,
@@ -57,11 +56,11 @@ def fit_forest_classifier(
         minInstancesPerNode=math.ceil(min_split_rows / 2),
         seed=seed,
     )
-    model = forest.fit(_training_rows(train, key, features, class_no))
+    model = forest.fit(_training_rows(train.dropna(subset=label), key, features, class_no))
 
     def predict(df: DataFrame) -> DataFrame:
         scored = model.transform(df.withColumn("_vector", array_to_vector(features)))
-        return scored.select(*df.columns, labels[F.col("prediction").cast("int")].alias("prediction"))
+        return scored.select(*df.columns, classes.label(F.col("prediction")).alias("prediction"))
 
     return predict
 

@@ -1,5 +1,7 @@
 """Linear regression by full-batch gradient descent, as a ``pyspark.ml`` estimator."""
 
+from typing import Self
+
 import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
@@ -26,10 +28,18 @@ class _RegressionParams(
         self._setDefault(learningRate=1e-3, tol=1e-4, maxIter=200)
         self.setParams(**params)
 
-    def setParams(self, **params):
+    def setParams(self, **params) -> Self:
         """Set any of ``featuresCol``, ``labelCol``, ``predictionCol``, ``learningRate``, ``tol``, ``maxIter``."""
         return self._set(**params)
 
+    def setFeaturesCol(self, value: str) -> Self:
+        """Name the column of vectors or arrays."""
+        return self._set(featuresCol=value)
+
+    def setPredictionCol(self, value: str) -> Self:
+        """Name the column that the model adds."""
+        return self._set(predictionCol=value)
+
     def _features(self, dataset: DataFrame) -> Column:
         name = self.getFeaturesCol()
         kind = dataset.schema[name].dataType
@@ -47,6 +57,14 @@ class GradientRegression(_RegressionParams, Estimator):
     steps are taken. Rows with a missing feature or label are left out.
     """
 
+    def setLabelCol(self, value: str) -> Self:
+        """Name the numeric column to predict."""
+        return self._set(labelCol=value)
+
+    def setLearningRate(self, value: float) -> Self:
+        """Set the size of a descent step."""
+        return self._set(learningRate=value)
+
     def _fit(self, dataset: DataFrame) -> "LinearModel":
         features, label = self._features(dataset), self.getLabelCol()
         if not isinstance(dataset.schema[label].dataType, NumericType):

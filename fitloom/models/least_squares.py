@@ -33,7 +33,9 @@ class Moments:
         return [len(x), x.sum(axis=0), y.sum(axis=0), x.T @ x, x.T @ y, (y * y).sum(axis=0)]
 
     @classmethod
-    def of(cls, df: DataFrame, inputs: ColumnOrName, targets: ColumnOrName, shape: tuple[int, int] = (0, 1)) -> "Moments":
+    def of(
+        cls, df: DataFrame, inputs: ColumnOrName, targets: ColumnOrName, shape: tuple[int, int] = (0, 1)
+    ) -> "Moments":
         """Sum over two columns of finite vectors. ``shape`` gives their widths in case there are no rows."""
 
         def terms(batch: pa.RecordBatch) -> list:

@@ -51,8 +51,9 @@ class GaussianNaiveBayes:
             mean, variance = F.col("means")[number], F.col("variances")[number]
             return math.log(sizes[name] / n_rows) - F.sum(F.log(math.tau * variance) + mean * mean / variance) / 2
 
-        zero_scores = [zero_score(number, name) for number, name in enumerate(classes.labels)]
-        return cls(classes, feature, value, statistics, list(statistics.agg(*zero_scores).first()) if zero_scores else [])
+        sums = [zero_score(number, name) for number, name in enumerate(classes.labels)]
+        zero_scores = list(statistics.agg(*sums).first()) if sums else []
+        return cls(classes, feature, value, statistics, zero_scores)
 
     def transform(self, rows: DataFrame, cells: DataFrame, key: str) -> DataFrame:
         """Add ``scores``, the log of prior times density for each class. They are null if no feature varies."""

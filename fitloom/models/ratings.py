@@ -29,6 +29,7 @@ ENTITY = ["tourn_id", "entity_id"]
 MAX_NEWTON_MOVE = 2.0
 # Rounding makes players with equal histories exactly equal, whatever order their sums were taken in.
 WEIGHT_DECIMALS = 9
+_WEIGHT_SCHEMA = "tourn_id bigint, entity_id bigint, weight double"
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,9 @@ class Ratings:
         rated = lookup_join(seats, self.players.select("entity_id", "weight"), "entity_id")
         # Summing in sorted order gives equal line-ups exactly equal strengths.
         strength = -F.expm1(-array_sum(F.sort_array(F.collect_list(softplus(F.col("weight") + self.intercept)))))
-        return rated.groupBy(*ENTRY, *kept).agg(F.count("*").cast("int").alias("rated_players"), strength.alias("strength"))
+        return rated.groupBy(*ENTRY, *kept).agg(
+            F.count("*").cast("int").alias("rated_players"), strength.alias("strength")
+        )
 
     def tournament_easiness(self) -> DataFrame:
         """Per tournament, the mean weight of its answered questions. Lower is harder."""
@@ -117,7 +120,8 @@ class _Season:
 
     def __init__(self, entries: DataFrame):
         answered = over_all_tasks(entries.where(F.array_max("answers").isNotNull()), *ENTRY)
-        answered = materialize(answered.select(*ENTRY, "players", "first_question", F.col("answers").cast("array<tinyint>")))
+        compact = F.col("answers").cast("array<tinyint>")
+        answered = materialize(answered.select(*ENTRY, "players", "first_question", compact))
         self._seats = answered.withColumn("entity_id", F.explode("players")).drop("players")
         players = self._seats.select(F.lit(None).cast("long"), "entity_id", F.array_size(F.array_compact("answers")))
         questions = answered.select("*", F.posexplode("answers").alias("at", "answer")).select(
@@ -142,18 +146,20 @@ class _Answers:
     """A batch of :meth:`_Season.weighted` rows, as arrays with one element per member and marked answer."""
 
     def __init__(self, batch: pa.RecordBatch, intercept: float):
+        # A seat is one member of a row, and a mark is one of its answers. Both are numbered through the batch.
         seat_rows, mark_rows = (pc.list_parent_indices(batch[name]).to_numpy() for name in ("members", "answers"))
         player_ids, skills = (field.to_numpy() for field in batch["members"].flatten().flatten())
-        easiness, marks = batch["sheet"].flatten().to_numpy(), batch["answers"].flatten().fill_null(-1).to_numpy()
-        lengths = batch["answers"].value_lengths().to_numpy()
-        starts, per_seat = np.cumsum(lengths) - lengths, lengths[seat_rows]
-        seat = np.repeat(np.arange(len(seat_rows)), per_seat)
-        mark = np.arange(len(seat)) + (starts[seat_rows] + per_seat - np.cumsum(per_seat))[seat]
+        easiness = batch["sheet"].flatten().to_numpy()
+        marks = batch["answers"].flatten().fill_null(-1).to_numpy()
+        starts = np.searchsorted(mark_rows, np.arange(batch.num_rows + 1))
+        question_ids = (batch["first_question"].to_numpy() - starts[:-1])[mark_rows] + np.arange(len(marks))
+
+        marks_by_seat = pa.LargeListArray.from_arrays(starts, np.arange(len(marks))).take(seat_rows)
+        seat, mark = pc.list_parent_indices(marks_by_seat).to_numpy(), marks_by_seat.flatten().to_numpy()
         counted = marks[mark] >= 0
         seat, self.mark = seat[counted], mark[counted]
         self.right = marks[self.mark]
         self.chance = 1 / (1 + np.exp(-(intercept + skills[seat] + easiness[self.mark])))
-        question_ids = (batch["first_question"].to_numpy() - starts)[mark_rows] + np.arange(len(marks))
         self._sides = {
             "player": (seat, pa.nulls(len(skills), pa.int64()), player_ids, skills),
             "question": (self.mark, batch["tourn_id"].take(mark_rows), question_ids, easiness),
@@ -179,7 +185,7 @@ def _newton_sums(seats: DataFrame, side: str, intercept: float) -> DataFrame:
         slope = answers.chance - answers.right
         return answers.totals(side, -np.log1p(-np.abs(slope)), slope, answers.chance * (1 - answers.chance))
 
-    schema = "tourn_id bigint, entity_id bigint, weight double, n_answers bigint, loss double, slope double, curvature double"
+    schema = f"{_WEIGHT_SCHEMA}, n_answers bigint, loss double, slope double, curvature double"
     sums = (F.sum(name).alias(name) for name in ("n_answers", "loss", "slope", "curvature"))
     return map_batches(seats, partial, schema).groupBy(ENTITY).agg(F.max("weight").alias("weight"), *sums)
 
@@ -195,4 +201,4 @@ def _credit_moves(teams: DataFrame, intercept: float, rate: float) -> DataFrame:
         tourn_ids, entity_ids, _, _, moves = map(pa.concat_arrays, both)
         return [tourn_ids, entity_ids, moves]
 
-    return map_batches(teams, partial, "tourn_id bigint, entity_id bigint, weight double")
+    return map_batches(teams, partial, _WEIGHT_SCHEMA)

@@ -44,8 +44,9 @@ def days_before_latest(df: DataFrame, latest_of: str, **dates: str) -> DataFrame
 
 
 def event_span(events: DataFrame, key: str, date: str) -> DataFrame:
-    """Per key: ``frequency``, the ``first`` and ``last`` date, and the ``days_active`` between. Works on streams too."""
-    spans = events.groupBy(key).agg(F.count("*").alias("frequency"), F.min(date).alias("first"), F.max(date).alias("last"))
+    """Per key: ``frequency``, the ``first`` and ``last`` date and the ``days_active`` between; for streams too."""
+    ends = (F.min(date).alias("first"), F.max(date).alias("last"))
+    spans = events.groupBy(key).agg(F.count("*").alias("frequency"), *ends)
     return spans.withColumn("days_active", F.datediff("last", "first"))
 
 

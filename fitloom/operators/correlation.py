@@ -25,7 +25,7 @@ def rank_correlations(df: DataFrame, a: str, b: str, by: Sequence[str] = ()) ->
     )
     ranks, small = measured(_value_ranks(cells))
     for axis in "ab":
-        own = ranks.where(F.col("axis") == axis).select("group", F.col("value").alias(axis), F.col("rank").alias(f"{axis}_rank"))
+        own = ranks.where(F.col("axis") == axis).drop("axis").toDF("group", axis, f"{axis}_rank")
         cells = lookup_join(cells, own, ["group", axis], small=small)
 
     weight, a_rank, b_rank = F.col("weight"), F.col("a_rank"), F.col("b_rank")

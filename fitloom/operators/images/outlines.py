@@ -2,58 +2,54 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrays import argmax, bind, indices
-from fitloom.functions.quads import bounding_box, flat_size, flatten_points, ordered_corners, outermost
+from fitloom.arrow import add_batch_columns
+from fitloom.functions.quads import flat_size, flatten_points, to_points
+from fitloom.session import over_all_tasks
 
 REFINEMENTS = 3
+# The directions of the top left, top right, bottom right and bottom left corner.
+_DIAGONALS = np.array([[-1, -1], [1, -1], [1, 1], [-1, 1]])
 
 
 def trace_quads(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fit four ``corners``, clockwise from the top left, to each mask of runs ``y``, ``x_first``, ``x_last``.
 
-    The ends of the runs are the mask's outline. Starting from its diagonal extremes, each pair of opposite corners
-    moves in turn to the points farthest from the other diagonal, which can only enlarge the quadrilateral. A mask
-    without four corners falls back on its bounding box and is marked as not ``traced``.
+    A mask without four corners falls back on its bounding box and is marked as not ``traced``.
     """
-    ends = F.array(*(_point(F.col(end), F.col("y")) for end in ("x_first", "x_last")))
-    outlines = runs.groupBy(*keys).agg(
-        F.sort_array(F.flatten(F.collect_list(ends))).alias("outline"),
+
+    def fit_all(batch: pa.RecordBatch) -> list:
+        return list(zip(*(_fit_quad(outline.values.to_numpy().reshape(-1, 2)) for outline in batch["outline"])))
+
+    masks = over_all_tasks(runs, *keys).groupBy(*keys)
+    outlines = masks.agg(
         F.sum(F.col("x_last") - F.col("x_first") + 1).alias("n_pixels"),
+        F.flatten(F.collect_list(F.array("x_first", "y", "x_last", "y"))).alias("outline"),
     )
-    outline, corners = F.col("outline"), F.col("corners")
-
-    def widen(quad: Column, _: Column) -> Column:
-        def across(row: Column) -> Column:
-            return F.array(outermost(outline, row.dy, -row.dx), quad[2], outermost(outline, -row.dy, row.dx), quad[0])
-
-        return bind(across, dx=quad[2].x - quad[0].x, dy=quad[2].y - quad[0].y)
-
-    def from_top_left(quad: Column) -> Column:
-        first = argmax(F.transform(quad, lambda point: -point.x - point.y))
-        return F.slice(F.concat(quad, quad), first + 1, 4)
-
-    fitted = F.aggregate(indices(F.lit(2 * REFINEMENTS)), ordered_corners(outline), widen, from_top_left)
-    left, top, right, bottom = (F.col("bounds")[at] for at in range(4))
-    box = F.array(_point(left, top), _point(right, top), _point(right, bottom), _point(left, bottom))
-    width, height = flat_size(corners)
-    return (
-        outlines.withColumns({"corners": fitted, "bounds": bounding_box(outline)})
-        .withColumn("traced", F.array_size(F.array_distinct(corners)) == 4)
-        .withColumn("corners", F.when(F.col("traced"), corners).otherwise(box))
-        .select(
-            *keys,
-            "n_pixels",
-            "bounds",
-            "traced",
-            flatten_points(corners).alias("corners"),
-            F.greatest(width, F.lit(1)).alias("flat_width"),
-            F.greatest(height, F.lit(1)).alias("flat_height"),
-        )
+    quads = add_batch_columns(outlines, fit_all, "traced boolean, box array<array<int>>", drop=["outline"])
+    width, height = flat_size(F.col("points"))
+    return quads.withColumn("points", to_points("box")).select(
+        *keys,
+        "n_pixels",
+        "traced",
+        flatten_points(F.col("points")).alias("corners"),
+        F.greatest(width, F.lit(1)).alias("flat_width"),
+        F.greatest(height, F.lit(1)).alias("flat_height"),
     )
 
 
-def _point(x: Column, y: Column) -> Column:
-    return F.struct(x.cast("long").alias("x"), y.cast("long").alias("y"))
+def _fit_quad(outline: np.ndarray) -> tuple[bool, list[list[int]]]:
+    """Each pair of opposite corners moves in turn to the points farthest from the other diagonal, gaining area."""
+    points = outline[np.lexsort(outline.T)].astype(np.int64)
+    quad = points[(points @ _DIAGONALS.T).argmax(axis=0)]
+    for _ in range(2 * REFINEMENTS):
+        dx, dy = quad[2] - quad[0]
+        offsets = points @ [dy, -dx]
+        quad = np.array([points[offsets.argmax()], quad[2], points[offsets.argmin()], quad[0]])
+    if len(set(map(tuple, quad))) < 4:
+        return False, np.where(_DIAGONALS < 0, points.min(axis=0), points.max(axis=0)).tolist()
+    return True, np.roll(quad, -quad.sum(axis=1).argmin(), axis=0).tolist()

@@ -18,7 +18,7 @@ from fitloom.operators.ordering import with_row_index
 
 
 def file_manifest(files: DataFrame) -> DataFrame:
-    """Label each relative ``path`` of the form ``split/class_folder/file``, and give it a ``place`` in natural order."""
+    """Label each ``path`` of the form ``split/class_folder/file``, and give it a ``place`` in natural order."""
     pieces = F.split("path", "/")
     labelled = files.select(
         "path",
@@ -97,9 +97,12 @@ def foreground_patches(
         .withColumn("targeted", F.col("centre").isNotNull() & draws.chance("targeted", targeted_share))
         .withColumn("origin", F.array(*map(start, range(3))))
     )
-    origin = [F.col("origin")[axis] for axis in range(3)]
-    patches = (reindex(F.col(name), origin=origin, shape=size).voxels.cast("array<float>").alias(f"{name}_patch") for name in images)
-    return placed.select(key, "centre", "targeted", "origin", *patches)
+
+    def patch(name: str) -> Column:
+        cut = reindex(F.col(name), origin=[F.col("origin")[axis] for axis in range(3)], shape=size)
+        return cut.voxels.cast("array<float>").alias(f"{name}_patch")
+
+    return placed.select(key, "centre", "targeted", "origin", *map(patch, images))
 
 
 def augment(
@@ -122,5 +125,6 @@ def augment(
     swap = F.col("transposed").cast("int")
     moved = partial(reindex, flips=(F.col("flip_x"), F.col("flip_y"), False), axes=(swap, 1 - swap, 2))
     pixels = disturb(moved(F.col(photo)), F.col("gamma"), F.col("noise_var"), draws.bits("noise")).voxels
+    mask_pixels = moved(F.col(mask)).voxels
     variants = cases.withColumn("copy_no", F.explode(indices(F.lit(copies)))).withColumns(settings)
-    return variants.select(key, "copy_no", *settings, pixels.alias("pixels"), moved(F.col(mask)).voxels.alias("mask_pixels"))
+    return variants.select(key, "copy_no", *settings, pixels.alias("pixels"), mask_pixels.alias("mask_pixels"))

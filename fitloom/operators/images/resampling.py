@@ -23,9 +23,11 @@ def reindex(
     origin: PerAxis = (0, 0, 0),
     shape: PerAxis = (),
 ) -> Column:
-    """Mirror the flagged axes, reorder the axes, then cut out ``shape`` from ``origin``, with zeros beyond the far ends."""
+    """Mirror the flagged axes, reorder the axes, then cut or pad to ``shape``, counted from ``origin``."""
 
-    def change(volume: np.ndarray, mirrored: list[bool], order: list[int], start: list[int], size: list[int]) -> np.ndarray:
+    def change(
+        volume: np.ndarray, mirrored: list[bool], order: list[int], start: list[int], size: list[int]
+    ) -> np.ndarray:
         rest = np.flip(volume.T, np.flatnonzero(mirrored)).transpose(order)[start[0] :, start[1] :, start[2] :]
         cut = np.zeros(size or rest.shape)
         shared = tuple(map(slice, np.minimum(cut.shape, rest.shape)))
@@ -72,7 +74,9 @@ def rotate(image: Column, is_mask: Column, degrees: Column, flips: Column, zoom:
     interpolated only once.
     """
 
-    def change(volume: np.ndarray, nearest: bool, angles: list[float], mirrored: list[bool], factor: float) -> np.ndarray:
+    def change(
+        volume: np.ndarray, nearest: bool, angles: list[float], mirrored: list[bool], factor: float
+    ) -> np.ndarray:
         matrix = np.diag(np.where(mirrored, -1, 1)) / factor
         for axis, angle in enumerate(np.radians(angles)):
             turn = [[1, 0, 0], [0, math.cos(angle), math.sin(angle)], [0, -math.sin(angle), math.cos(angle)]]
@@ -132,7 +136,8 @@ def _sample(volume: np.ndarray, positions: Sequence[np.ndarray], nearest: bool)
         below = np.floor(positions[axis] + 0.5 * nearest)
 
         def at(step: int) -> np.ndarray:
-            return interpolate(axis + 1, offset + stride * np.clip(below + step, 0, size - 1).astype(int), stride * size)
+            index = np.clip(below + step, 0, size - 1).astype(int)
+            return interpolate(axis + 1, offset + stride * index, stride * size)
 
         return at(1) if nearest else _blend(at(1), at(2), positions[axis] - below)
 

@@ -80,7 +80,7 @@ def with_totals(df: DataFrame, by: Sequence[str] = (), **aggregates: Column) ->
 
 def _salted(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     salts = shuffle_partitions(facts)
-    digest = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    digest = F.xxhash64(*(F.col(key).try_cast(facts.schema.toNullable()[key].dataType) for key in keys))
     commonest = facts.groupBy(digest.alias("digest")).count().orderBy(F.desc("count")).take(SALTED_KEYS)
     is_hot = digest.isin([row.digest for row in commonest])
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))

@@ -8,14 +8,15 @@ are sampled and must be the same for both readers.
 ``order`` must be a total order within each group for results to be repeatable.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import ColumnOrName, floor_div, share_of
 from fitloom.operators.joins import lookup_join
+from fitloom.session import shuffle_partitions
 from fitloom.storage import materialize
 
 _GROUP, _SLICE, _POSITION, _CARRY = "_group", "_slice", "_position", "_carry"
@@ -27,6 +28,7 @@ class Ordered:
 
     _rows: DataFrame
     _grouped: bool
+    _ready_for_windows: bool = False
 
     @classmethod
     def of(cls, df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> "Ordered":
@@ -41,48 +43,64 @@ class Ordered:
 
     def row_index(self, name: str = "row_index", size: str | None = None) -> "Ordered":
         """Number the rows of each group from 0 without gaps. ``size`` names a column for the group's row count."""
-        slices = self._per_slice(F.count("*").alias("rows"), F.max(_POSITION).alias("last"))
-        shift = F.sum("rows").over(Window.partitionBy(_GROUP).orderBy(_SLICE)) - 1 - F.col("last")
+        if self._grouped:
+            return self._summed([(F.lit(1), name, size)])
+        # With a single group, positions within a slice are already dense, so nothing needs to be shuffled again.
+        slices = self._per_slice(F.count("*").alias("rows"), F.min(_POSITION).alias("first"))
+        shift = F.zeroifnull(F.sum("rows").over(_earlier_slices())) - F.col("first")
         sizes = [F.sum("rows").over(Window.partitionBy(_GROUP)).alias(size)] if size else []
-        carry = slices.select(_GROUP, _SLICE, shift.alias(_CARRY), *sizes)
-        return self._with_carry(carry, {name: F.col(_POSITION) + F.col(_CARRY)})
+        joined = lookup_join(self._rows, slices.select(_SLICE, shift.alias(name), *sizes), _SLICE, small=True)
+        return replace(self, _rows=joined.withColumn(name, F.col(_POSITION) + F.col(name)))
 
     def prefix_sums(self, *columns: str) -> "Ordered":
-        """For each column add ``<column>_before``, its sum over the group's earlier rows, and ``<column>_total``."""
-        carry = self._per_slice(*(F.sum(column).alias(column) for column in columns)).select(
-            _GROUP,
-            _SLICE,
-            F.struct(*(F.sum(column).over(_earlier_slices()).alias(column) for column in columns)).alias(_CARRY),
-            *(F.sum(column).over(Window.partitionBy(_GROUP)).alias(f"{column}_total") for column in columns),
-        )
-        sums = {
-            f"{column}_before": F.zeroifnull(F.sum(column).over(_earlier_rows())) + F.zeroifnull(F.col(_CARRY)[column])
-            for column in columns
-        }
-        return self._with_carry(carry, sums)
+        """For each column add ``<column>_before``, its sum over the group's earlier rows, and ``<column>_total``.
+
+        A sum of nothing is 0.
+        """
+        return self._summed([(F.col(column), f"{column}_before", f"{column}_total") for column in columns])
 
     def previous(self, **values: Column) -> "Ordered":
         """Add, under each name, the last non-null value of an expression among the group's earlier rows."""
         latest = (F.max_by(v, F.when(v.isNotNull(), F.col(_POSITION))).alias(name) for name, v in values.items())
-        carried = (F.last(name, ignorenulls=True).over(_earlier_slices()).alias(name) for name in values)
-        carry = self._per_slice(*latest).select(_GROUP, _SLICE, F.struct(*carried).alias(_CARRY))
-        previous = {
-            name: F.coalesce(F.last(value, ignorenulls=True).over(_earlier_rows()), F.col(_CARRY)[name])
-            for name, value in values.items()
-        }
-        return self._with_carry(carry, previous)
+        carried = {name: F.last(name, ignorenulls=True).over(_earlier_slices()) for name in values}
+        own = {name: F.last(value, ignorenulls=True).over(_earlier_rows()) for name, value in values.items()}
+        return self._combined(self._per_slice(*latest), carried, own, F.coalesce)
 
     def rows(self) -> DataFrame:
         """The rows with everything added so far."""
         return self._rows.drop(_GROUP, _SLICE, _POSITION)
 
+    def _summed(self, terms: Sequence[tuple[Column, str, str | None]]) -> "Ordered":
+        carried, own = {}, {}
+        for value, before, total in terms:
+            carried[before], own[before] = F.sum(before).over(_earlier_slices()), F.sum(value).over(_earlier_rows())
+            if total:
+                carried[total] = F.sum(before).over(Window.partitionBy(_GROUP)) - F.zeroifnull(before)
+                own[total] = F.sum(value).over(Window.partitionBy(_GROUP, _SLICE))
+        slices = self._per_slice(*(F.sum(value).alias(before) for value, before, _ in terms))
+        return self._combined(slices, carried, own, lambda here, there: F.zeroifnull(here) + F.zeroifnull(there))
+
     def _per_slice(self, *aggregates: Column) -> DataFrame:
         return self._rows.groupBy(_GROUP, _SLICE).agg(*aggregates)
 
-    def _with_carry(self, carry: DataFrame, columns: Mapping[str, Column]) -> "Ordered":
-        # Without groups the carry has one row per slice, so it needs no measuring.
-        joined = lookup_join(self._rows, carry, [_GROUP, _SLICE], small=None if self._grouped else True)
-        return Ordered(joined.withColumns(columns).drop(_CARRY), self._grouped)
+    def _combined(
+        self,
+        slices: DataFrame,
+        carried: Mapping[str, Column],
+        own: Mapping[str, Column],
+        combine: Callable[[Column, Column], Column],
+    ) -> "Ordered":
+        """Combine each row's ``own`` windows over its slice with what is ``carried`` in from the other slices."""
+        # Only a slice's first and last group can reach into another, so the carry has at most two rows per slice.
+        is_split = F.count("*").over(Window.partitionBy(_GROUP)) > 1
+        values = F.struct(*(value.alias(name) for name, value in carried.items()))
+        carry = slices.select(_GROUP, _SLICE, F.when(is_split, values).alias(_CARRY)).dropna(subset=_CARRY)
+        rows = self._rows
+        if not self._ready_for_windows:
+            rows = rows.repartitionById(shuffle_partitions(rows), F.col(_SLICE))
+        joined = lookup_join(rows.withColumns(dict(own)), carry, [_GROUP, _SLICE], "left", small=True)
+        combined = joined.withColumns({name: combine(F.col(name), F.col(_CARRY)[name]) for name in own})
+        return Ordered(combined.drop(_CARRY), self._grouped, True)
 
 
 def with_row_index(

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
 from fitloom.functions.numbers import ColumnOrName, comparable, is_finite
-from fitloom.operators.joins import with_totals
 
 _COMPARISONS = {"<": operator.lt, "<=": operator.le, "==": operator.eq, ">=": operator.ge, ">": operator.gt}
 
@@ -55,11 +54,6 @@ def extremes(
     return union_tagged(dict(zip(sides, ends)), "side")
 
 
-def flag_best(df: DataFrame, by: Sequence[str], tie: str, **scores: ColumnOrName) -> DataFrame:
-    """Under each name, flag the group's row with the highest score. Ties go to the smallest ``tie`` value."""
-
-    def winner(score: ColumnOrName) -> Column:
-        return F.min_by(tie, F.struct(-comparable(score), tie))
-
-    flagged = with_totals(df, by, **{name: winner(score) for name, score in scores.items()})
-    return flagged.withColumns({name: F.col(name) == F.col(tie) for name in scores})
+def is_best(score: ColumnOrName, by: Sequence[str], tie: str) -> Column:
+    """Whether a row has the highest score of its group, for groups of a few choices. The smallest ``tie`` wins ties."""
+    return F.row_number().over(Window.partitionBy(*by).orderBy(comparable(score).desc(), tie)) == 1

@@ -68,7 +68,7 @@ def sample_labels(df: DataFrame, keys: Sequence[str], scores: str, temperature:
 
     Adding Gumbel noise to the tempered scores and taking the highest draws each class with its softmax chance.
     """
-    rows = df.select(*keys, scores, argmax(scores).alias("best"), F.array_max(scores).alias("top"), temperature.alias("heat"))
+    rows = df.withColumns({"best": argmax(scores), "top": F.array_max(scores), "heat": temperature})
     classes = rows.select(*keys, "best", "top", "heat", F.posexplode(scores).alias("class_no", "score"))
     logit = (F.col("score").cast("double") - F.col("top")) / F.col("heat")
     gumbel = -F.log(-F.log(Draws(seed, *keys, "class_no").uniform("gumbel")))

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.arrow import from_matrix, map_batches
+from fitloom.arrow import add_batch_columns, from_matrix, map_batches
 from fitloom.functions.arrays import bind, indices
 from fitloom.functions.draws import Draws
 from fitloom.functions.numbers import ColumnOrName, as_column, truncating_div
@@ -167,7 +167,8 @@ def _sum_known_grams(texts: DataFrame, known: pa.Table, n: int) -> DataFrame:
         own = batch["text"].to_pylist()
         alphabet = Alphabet("".join([spelled, *own]))
         ((codes, owners),) = _grams_of(own, alphabet, [n])
-        found = pc.index_in(codes, pa.array(alphabet.gram_codes(alphabet.encode(spelled), n)[::n])).fill_null(-1).to_numpy()
+        known_codes = alphabet.gram_codes(alphabet.encode(spelled), n)[::n]
+        found = pc.index_in(codes, pa.array(known_codes)).fill_null(-1).to_numpy()
         count = partial(np.bincount, minlength=len(own))
         return [count(owners), count(owners[found >= 0]), count(owners, log_counts[found])]
 

@@ -55,7 +55,8 @@ def char_accuracy(truth: ColumnOrName, guess: ColumnOrName) -> Column:
     def agreement(expected: str | None, given: str | None) -> float | None:
         if not expected or given is None:
             return None
-        return np.count_nonzero(code_points(expected[: len(given)]) == code_points(given[: len(expected)])) / len(expected)
+        shared = min(len(expected), len(given))
+        return np.count_nonzero(code_points(expected[:shared]) == code_points(given[:shared])) / len(expected)
 
     @F.arrow_udf("double")
     def agreements(expected: pa.Array, given: pa.Array) -> pa.Array:
@@ -103,8 +104,8 @@ def refine_key(df: DataFrame, coded: str, model: GramModel) -> DataFrame:
         return pa.record_batch({"before": coded_scores, "decoded": decoded, "after": _score(bigrams, keys, scores)})
 
     def search(batch: pa.RecordBatch) -> list[pa.Array]:
-        offsets = range(0, batch.num_rows, TEXTS_PER_SEARCH)
-        return pa.concat_batches([solve(batch[coded].slice(at, TEXTS_PER_SEARCH).to_pylist()) for at in offsets]).columns
+        pieces = (batch[coded].slice(at, TEXTS_PER_SEARCH) for at in range(0, batch.num_rows, TEXTS_PER_SEARCH))
+        return pa.concat_batches([solve(piece.to_pylist()) for piece in pieces]).columns
 
     return add_batch_columns(df, search, "coded_score double, decoded string, decoded_score double")
 

@@ -4,7 +4,8 @@ The functions return ``keys`` and one new column. A sequence is gathered again o
 row that it came from.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -70,21 +71,26 @@ def decode_sequences(df: DataFrame, keys: Sequence[str], ids: ColumnOrName, voca
     return looked_up.groupBy(*keys).agg(F.array_join(in_sequence("token"), " ").alias("decoded"))
 
 
+@dataclass(frozen=True)
+class TermRules:
+    """What applies beyond a word list: ``endings`` to remove, further ``stop_words`` and further ``lemmas``."""
+
+    endings: Sequence[str] = ()
+    stop_words: Sequence[str] = ()
+    lemmas: Mapping[str, str] = field(default_factory=dict)
+
+
 def normalize_terms(
-    df: DataFrame,
-    keys: Sequence[str],
-    tokens: ColumnOrName,
-    words: DataFrame,
-    endings: Sequence[str] = (),
-    extra_stop_words: Iterable[str] = (),
+    df: DataFrame, keys: Sequence[str], tokens: ColumnOrName, words: DataFrame, rules: TermRules
 ) -> DataFrame:
-    """Tokens to base-form ``terms``, by a table of ``token``, ``is_stop`` and ``lemma``.
+    """Tokens to base-form ``terms``, by a table of ``word``, ``is_stop`` and ``lemma``.
 
-    Stop words are dropped. A word without a lemma, listed or not, loses one of the ``endings`` instead.
+    Stop words are dropped. A word without a lemma, listed or not, loses one of the endings instead.
     """
-    looked_up = look_up_tokens(df, keys, tokens, words.select("token", "is_stop", "lemma"))
-    is_stop = F.col("is_stop").eqNullSafe(True) | F.col("token").isin(list(extra_stop_words))
-    term = F.when(~is_stop, F.coalesce("lemma", strip_ending("token", endings)))
+    looked_up = look_up_tokens(df, keys, tokens, words.select("word", "is_stop", "lemma"), ["word"])
+    is_stop = F.col("is_stop").eqNullSafe(True) | F.col("word").isin(list(rules.stop_words))
+    own_lemmas = (F.when(F.col("word") == word, lemma) for word, lemma in rules.lemmas.items())
+    term = F.when(~is_stop, F.coalesce(*own_lemmas, "lemma", strip_ending("word", rules.endings)))
     return looked_up.groupBy(*keys).agg(in_sequence(term).alias("terms"))
 
 

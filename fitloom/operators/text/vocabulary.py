@@ -51,9 +51,15 @@ def build_vocabulary(
     return numbered.select(*by, token_id.alias("token_id"), "token", "occurrences")
 
 
-def bag_of_words(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The rows of :func:`term_counts` whose token is in the vocabulary, with its ``token_id``."""
-    return lookup_join(counts, vocabulary.select("token", "token_id"), "token")
+def with_token_ids(terms: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The rows whose ``token`` is in the vocabulary, with its ``token_id``."""
+    return lookup_join(terms, vocabulary.select("token", "token_id"), "token")
+
+
+def bag_of_words(docs: DataFrame, keys: Sequence[str], tokens: ColumnOrName, vocabulary: DataFrame) -> DataFrame:
+    """Like :func:`term_counts`, over a vocabulary. Unknown tokens are dropped before anything is counted."""
+    known = with_token_ids(docs.select(*keys, F.explode(tokens).alias("token")), vocabulary)
+    return known.groupBy(*keys, "token_id", "token").agg(F.count("*").alias("term_count"))
 
 
 def next_word_table(docs: DataFrame, tokens: ColumnOrName, wrap: bool = True) -> DataFrame:

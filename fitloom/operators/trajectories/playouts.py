@@ -1,11 +1,11 @@
 """Search-tree statistics from logged games of two alternating players."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import is_finite
-from fitloom.operators.joins import lookup_join, with_totals
-from fitloom.operators.relational import flag_best
+from fitloom.operators.joins import lookup_join
+from fitloom.operators.relational import is_best
 
 
 def visit_scores(log: DataFrame, exploration: float = 1.0) -> DataFrame:
@@ -23,9 +23,18 @@ def visit_scores(log: DataFrame, exploration: float = 1.0) -> DataFrame:
         .groupBy("parent", "child")
         .agg(F.count("*").alias("taken"), F.sum(earning).alias("earned"))
     )
-    reached = with_totals(moves, ["child"], visits=F.sum("taken"), mean_reward=F.sum("earned") / F.sum("taken"))
+    # These windows hold one row per distinct move, so the rules of the game bound their size.
+    reaching, leaving = Window.partitionBy("child"), Window.partitionBy("parent")
+    counted = moves.select(
+        "parent",
+        "child",
+        F.sum("taken").over(reaching).alias("visits"),
+        F.sum("taken").over(leaving).alias("parent_visits"),
+        (F.sum("earned").over(reaching) / F.sum("taken").over(reaching)).alias("mean_reward"),
+    )
     bonus = exploration * F.sqrt(F.log("parent_visits") / F.col("visits"))
-    scored = with_totals(reached, ["parent"], parent_visits=F.sum("taken")).select(
-        "parent", "child", "visits", "parent_visits", "mean_reward", (F.col("mean_reward") + bonus).alias("explore_score")
+    return (
+        counted.withColumn("explore_score", F.col("mean_reward") + bonus)
+        .withColumn("is_best", is_best("mean_reward", ["parent"], "child"))
+        .withColumn("is_next", is_best("explore_score", ["parent"], "child"))
     )
-    return flag_best(scored, ["parent"], "child", is_best="mean_reward", is_next="explore_score")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.joins import lookup_join, measured, with_totals
 from fitloom.operators.metrics import mse
-from fitloom.operators.relational import flag_best
+from fitloom.operators.relational import is_best
 from fitloom.storage import cut_lineage
 
 CHOICE = ["state", "action"]
@@ -37,13 +37,13 @@ def fit_q_table(log: DataFrame, learning_rate: float = 0.95, gamma: float = 0.1,
     )
     visits = F.sum("visits").alias("visits")
     q_table = transitions.groupBy(*CHOICE).agg(visits, F.lit(0.0).alias("q_value"))
+    targets = (F.col("rewards") + gamma * F.col("visits") * F.zeroifnull("best_next")).alias("targets")
+    updated = (1 - learning_rate) * F.max("q_value") + learning_rate * F.sum("targets") / F.sum("visits")
     for sweep in range(sweeps):
-        summed_targets = F.col("rewards") + gamma * F.col("visits") * F.zeroifnull("best_next")
-        targets = _with_best_next(transitions, q_table, small).select(*CHOICE, "visits", summed_targets.alias("targets"))
-        both = targets.unionByName(q_table.drop("visits"), allowMissingColumns=True)
-        updated = (1 - learning_rate) * F.max("q_value") + learning_rate * F.sum("targets") / F.sum("visits")
+        aimed = _with_best_next(transitions, q_table, small).select(*CHOICE, "visits", targets)
+        both = aimed.unionByName(q_table.drop("visits"), allowMissingColumns=True)
         q_table = cut_lineage(both.groupBy(*CHOICE).agg(visits, updated.alias("q_value")), sweep)
-    return flag_best(q_table, ["state"], "action", is_greedy="q_value")
+    return q_table.withColumn("is_greedy", is_best("q_value", ["state"], "action"))
 
 
 def _with_best_next(steps: DataFrame, q_table: DataFrame, small: bool) -> DataFrame:

@@ -36,7 +36,8 @@ def playout_visit_scores(spark: SparkSession, data_dir: str, exploration: float
         return F.when(is_finite_vector(vector, BOARD_CELLS), _written(_whole(vector)))
 
     columns = (position("state_vec").alias("parent"), position("next_state_vec").alias("child"), "reward", "done")
-    return visit_scores(materialize(distinct_steps(spark, data_dir, *columns, where=F.col("env") == "board")), exploration)
+    steps = materialize(distinct_steps(spark, data_dir, *columns, where=F.col("env") == "board"))
+    return visit_scores(steps, exploration)
 
 
 def _card_steps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ from fitloom.sources.tables import load_table
 STATE_WIDTH, ACTION_WIDTH = 19, 5
 
 
-def distinct_steps(spark: SparkSession, data_dir: str, *columns: ColumnOrName, where: Column | None = None) -> DataFrame:
+def distinct_steps(
+    spark: SparkSession, data_dir: str, *columns: ColumnOrName, where: Column | None = None
+) -> DataFrame:
     """Each logged step once, with its key and the given columns. Filter and projection come before the shuffle."""
     log = load_table(spark, data_dir, "transitions")
     return (log if where is None else log.where(where)).select("episode_id", "step_no", *columns).distinct()

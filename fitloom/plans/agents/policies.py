@@ -38,7 +38,7 @@ def replay_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFram
 
 
 def behaviour_cloning(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Fit a linear policy that imitates the logged training actions, save it, and score the loaded copy on each phase."""
+    """Fit a linear policy that imitates the training actions, save it, and score the loaded copy on each phase."""
     model_path = model_path or scratch_path(spark, "policy")
     complete = is_finite_vector("state_vec", STATE_WIDTH) & is_finite_vector("action_vec", ACTION_WIDTH)
     steps = materialize(distinct_steps(spark, data_dir, "phase", "state_vec", "action_vec", where=complete))
@@ -53,7 +53,8 @@ def score_logged_states(spark: SparkSession, data_dir: str, model_path: str) ->
     """Apply a saved dense network to every logged state that fits its input."""
     network = DenseNetwork.load(spark, model_path)
     fits = is_finite_vector("state_vec", len(network.layers[0].weights))
-    return distinct_steps(spark, data_dir, "state_vec", where=fits).select(*STEP, network.apply("state_vec").alias("outputs"))
+    states = distinct_steps(spark, data_dir, "state_vec", where=fits)
+    return states.select(*STEP, network.apply("state_vec").alias("outputs"))
 
 
 def _walker_steps(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

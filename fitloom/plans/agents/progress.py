@@ -54,7 +54,8 @@ def run_learning_curves(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def roc_curve_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the agent's own value estimate foretells a positive reward: the exact ROC curve and its area."""
-    steps = distinct_steps(spark, data_dir, "reward", "critic_value", where=is_finite("reward") & is_finite("critic_value"))
+    judged = is_finite("reward") & is_finite("critic_value")
+    steps = distinct_steps(spark, data_dir, "reward", "critic_value", where=judged)
     return roc_curve(steps, F.col("reward") > 0, "critic_value")
 
 

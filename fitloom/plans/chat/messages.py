@@ -55,7 +55,9 @@ def quiz_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(F.col("handler_name") == handler, given)
 
     typed = F.lower("message_text")
-    given = F.array(answer("model", FIRST, F.col("model_label")), answer("first", FIRST, typed), answer("second", SECOND, typed))
+    given = F.array(
+        answer("model", FIRST, F.col("model_label")), answer("first", FIRST, typed), answer("second", SECOND, typed)
+    )
     messages = load_table(spark, data_dir, "bot_updates").where(F.col("handler_name").isin(FIRST, SECOND))
     answers = messages.drop("sent_at", "user_id").distinct().select("true_label", F.inline(F.array_compact(given)))
     return confusion(answers, "true_label", "predicted", by=["answerer"])

@@ -50,4 +50,5 @@ def track_event_files(
 
 def stream_running_moments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count, mean and population variance of each event type's values, from the events read as a stream."""
-    return track_event_files(spark, table_path(data_dir, "events"), output_dir or scratch_path(spark, "running-moments"))
+    output_dir = output_dir or scratch_path(spark, "running-moments")
+    return track_event_files(spark, table_path(data_dir, "events"), output_dir)

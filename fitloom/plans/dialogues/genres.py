@@ -21,7 +21,7 @@ VECTOR_PENALTY = 1e-5
 
 
 def labelled_dialogues(cleaned: DataFrame, holdout: float, seed: int) -> DataFrame:
-    """Give each training dialogue one of its genres as ``label`` and the ``role`` fit or holdout; keep the test ones."""
+    """Draw a genre as ``label``, and the ``role`` fit or holdout, for the training dialogues; keep the test ones."""
     draws, split = Draws(seed, "dialogue_id"), F.col("data_split")
     label = F.when(split == "train", draws.element("label", "genre_list"))
     drawn = draws.category("role", {"holdout": holdout, "fit": 1 - holdout})
@@ -29,14 +29,18 @@ def labelled_dialogues(cleaned: DataFrame, holdout: float, seed: int) -> DataFra
     return cleaned.select("dialogue_id", role.alias("role"), label.alias("label"), "clean_text").dropna(subset="role")
 
 
-def genre_count_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
+def genre_count_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+) -> DataFrame:
     """Predict genres from word counts, and write the test predictions as CSV."""
     dialogues = labelled_dialogues(cleaned_dialogues(spark, data_dir), 0.2, seed)
     counts = count_terms(dialogues, ["dialogue_id", "role"], fold=False)
     return _classify(dialogues, counts, counts, "term_count", output_dir)
 
 
-def genre_tfidf_classifier(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0) -> DataFrame:
+def genre_tfidf_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0
+) -> DataFrame:
     """Predict genres from smoothed, unit-length term weights, and write the test predictions as CSV."""
     dialogues = labelled_dialogues(cleaned_dialogues(spark, data_dir), 0.2, seed)
     counts = count_terms(dialogues, ["dialogue_id", "role"], fold=True)
@@ -53,11 +57,15 @@ def genre_vector_classifier(spark: SparkSession, data_dir: str, seed: int = 0) -
     sparse = materialize(with_term_vectors(dialogues.drop("clean_text"), "dialogue_id", weights, "weight", vocabulary))
     topics = LatentTopics.fit(sparse, "terms", vocabulary.count(), VECTOR_SIZE, seed=seed)
     dense = materialize(sparse.withColumn("doc_vector", topics.apply("terms")).drop("terms"))
-    model = fit_logistic(dense.where(_is_fit()), "doc_vector", "label", VECTOR_SIZE, penalty=VECTOR_PENALTY, tolerance=1e-6)
+    model = fit_logistic(
+        dense.where(_is_fit()), "doc_vector", "label", VECTOR_SIZE, penalty=VECTOR_PENALTY, tolerance=1e-6
+    )
     return _with_accuracy(dense.withColumn("predicted", model.classes.likeliest(model.probabilities("doc_vector"))))
 
 
-def _classify(dialogues: DataFrame, counts: DataFrame, terms: DataFrame, value: str, output_dir: str | None) -> DataFrame:
+def _classify(
+    dialogues: DataFrame, counts: DataFrame, terms: DataFrame, value: str, output_dir: str | None
+) -> DataFrame:
     vocabulary = materialize(build_vocabulary(counts.where(_is_fit()), min_df=MIN_DF))
     vectors = materialize(with_term_vectors(dialogues.drop("clean_text"), "dialogue_id", terms, value, vocabulary))
     classifier = TextClassifier.fit(vectors.where(_is_fit()), "dialogue_id", "label", vocabulary.count())

@@ -38,7 +38,7 @@ def cipher_frequency_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cipher_key_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encipher every document, recover its key by exchanging symbols while the score rises, and measure the accuracy."""
+    """Encipher every document, recover its key by exchanging symbols, and measure the accuracy."""
     texts, model = _enciphered(spark, data_dir)
     accuracy = char_accuracy("plain", "decoded").alias("accuracy")
     return refine_key(texts, "coded", model).select("doc_id", "coded_score", "decoded", "decoded_score", accuracy)

@@ -11,10 +11,10 @@ from fitloom.models.text_classifier import TextClassifier, sweep_vocabulary_size
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.metrics import roc_auc
 from fitloom.operators.relational import union_tagged
-from fitloom.operators.text.vocabulary import bag_of_words, build_vocabulary, term_counts
+from fitloom.operators.text.vocabulary import build_vocabulary, term_counts, with_token_ids
 from fitloom.operators.text.weights import TfIdf
 from fitloom.plans.documents.terms import VOCABULARY_SIZE, load_documents
-from fitloom.session import concurrently
+from fitloom.session import concurrently, for_each_concurrently
 from fitloom.sources.delimited import read_delimited, write_delimited
 from fitloom.sources.tables import load_table
 from fitloom.storage import materialize, scratch_path
@@ -25,7 +25,7 @@ _DOCUMENT = ["doc_id", "is_train", "toxic"]
 
 
 def classify_toxic_files(spark: SparkSession, input_path: str) -> DataFrame:
-    """Fit logistic regression on word counts and on term weights of tab-separated texts, and compare their ROC areas."""
+    """Classify tab-separated texts by their word counts and by their term weights, and compare the ROC areas."""
     docs, counts = _counted(read_delimited(spark, input_path, LABELLED_SCHEMA, sep="\t"))
     train_counts = counts.where("is_train")
 
@@ -41,8 +41,7 @@ def classify_toxic_files(spark: SparkSession, input_path: str) -> DataFrame:
         probability = model.classes.probability_of(1, "probabilities").alias("probability")
         return materialize(model.transform(vectors).select(*_DOCUMENT, probability))
 
-    kinds = ("counts", "tfidf")
-    scored = union_tagged(dict(zip(kinds, concurrently(spark, *(partial(score, kind) for kind in kinds)))), "features")
+    scored = union_tagged(for_each_concurrently(spark, score, ("counts", "tfidf")), "features")
     areas = roc_auc(scored, F.col("toxic") == 1, "probability", ["features", "is_train"])
     return lookup_join(scored, areas.withColumnRenamed("auc", "split_auc"), ["features", "is_train"], small=True)
 
@@ -57,7 +56,7 @@ def toxic_text_classifier(spark: SparkSession, data_dir: str, output_dir: str |
 def toxic_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled text's log odds of being toxic under Gaussian naive Bayes on word counts."""
     docs, counts = _counted(_labelled(spark, data_dir))
-    cells = bag_of_words(counts, build_vocabulary(counts.where("is_train"), size=VOCABULARY_SIZE))
+    cells = with_token_ids(counts, build_vocabulary(counts.where("is_train"), size=VOCABULARY_SIZE))
     model = GaussianNaiveBayes.fit(docs.where("is_train"), cells.where("is_train"), "toxic", "token_id", "term_count")
     log_odds = F.get("scores", 1) - F.get("scores", 0)
     return model.transform(docs, cells, "doc_id").select(

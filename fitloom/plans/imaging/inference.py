@@ -36,7 +36,7 @@ def photo_tensors(spark: SparkSession, data_dir: str, size: int) -> DataFrame:
 
 
 def segment_scans(spark: SparkSession, data_dir: str, model_path: str, output_dir: str) -> DataFrame:
-    """Run an ONNX network that gives one probability per voxel, and save its ``outputs`` and the ``predicted`` masks."""
+    """Run an ONNX network that gives a probability per voxel, and save its ``outputs`` and ``predicted`` masks."""
     outputs = predict_tensors(F.col("values"), F.col("shape"), onnx_network(spark, model_path))
     shape = F.slice("shape", 2, 3).alias("shape")
     scored = scan_tensors(spark, data_dir).select("case_id", shape, outputs.alias("outputs"))

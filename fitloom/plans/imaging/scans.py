@@ -1,6 +1,6 @@
 """Preparing CT and PET volumes and their masks for a segmentation network."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import is_finite_vector
@@ -10,7 +10,7 @@ from fitloom.operators.images.intensity import adjust_gamma, z_score
 from fitloom.operators.images.preparation import foreground_patches, pair_case_files
 from fitloom.operators.images.resampling import change_spacing, reindex, rotate
 from fitloom.plans.imaging.files import load_files, sound_cases, sound_files
-from fitloom.storage import materialize, scratch_path
+from fitloom.storage import scratch_path, store
 
 SCAN_KINDS = ("ct", "pt", "mask")
 
@@ -18,7 +18,8 @@ SCAN_KINDS = ("ct", "pt", "mask")
 def scan_case_prepare(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pair each case's files, give it a ``status``, and stack its normalised CT and PET values.
 
-    A bad case gets a status rather than an error. The usable ones are written with their masks, apart by split.
+    A bad case gets a status rather than an error. The cases are written with their masks, in folders by whether
+    they are ``usable`` and by their split.
     """
     cases = pair_case_files(load_files(spark, data_dir, *SCAN_KINDS), "case_id", "kind", SCAN_KINDS, F.col("image"))
     ct, pt, mask = map(F.col, SCAN_KINDS)
@@ -31,19 +32,18 @@ def scan_case_prepare(spark: SparkSession, data_dir: str, output_dir: str | None
     )
     usable = F.col("status").isin("ok", "unlabelled")
     checked = cases.withColumn("status", status).withColumn("uptake", z_score(F.when(usable, pt)))
-    prepared = materialize(
-        checked.select(
-            "case_id",
-            *(F.col(kind).file_path.alias(f"{kind}_path") for kind in SCAN_KINDS),
-            "status",
-            F.when(usable, stack_channels(window_intensity(ct.voxels), F.col("uptake.voxels"))).alias("stacked"),
-            *(ct[axis].alias(axis) for axis in AXES),
-            mask.voxels.alias("mask"),
-        )
+    prepared = checked.select(
+        "case_id",
+        *(F.col(kind).file_path.alias(f"{kind}_path") for kind in SCAN_KINDS),
+        "status",
+        F.when(usable, stack_channels(window_intensity(ct.voxels), F.col("uptake.voxels"))).alias("stacked"),
+        *(ct[axis].alias(axis) for axis in AXES),
+        mask.voxels.alias("mask"),
+        usable.alias("usable"),
+        F.regexp_extract(ct.file_path, r"^([^/\\]*)[/\\]", 1).alias("data_split"),
     )
-    kept = prepared.where(usable).withColumn("data_split", F.regexp_extract("ct_path", r"^([^/\\]*)[/\\]", 1))
-    kept.write.partitionBy("data_split").parquet(output_dir or scratch_path(spark, "scan-cases"))
-    return prepared.drop(*AXES, "mask")
+    stored = store(prepared, output_dir or scratch_path(spark, "scan-cases"), partition_by=["usable", "data_split"])
+    return stored.drop(*AXES, "mask", "usable", "data_split")
 
 
 def scan_resample(spark: SparkSession, data_dir: str, millimetres: float = 1.0) -> DataFrame:
@@ -69,8 +69,9 @@ def scan_flip_crop_pad(
     """Mirror scans and masks alike, reorder their axes, and cut or pad them to one shape at the far ends."""
     if sorted(axes) != list("xyz"):
         raise ValueError(f"The axes must be an order of x, y and z, not {axes!r}.")
-    moved = reindex(F.col("image"), [axis in mirror for axis in "xyz"], ["xyz".index(axis) for axis in axes], shape=shape)
-    return sound_files(spark, data_dir, *SCAN_KINDS).select("case_id", "kind", moved.voxels.cast("array<float>").alias("voxels"))
+    flips, order = [axis in mirror for axis in "xyz"], ["xyz".index(axis) for axis in axes]
+    moved = reindex(F.col("image"), flips, order, shape=shape).voxels.cast("array<float>")
+    return sound_files(spark, data_dir, *SCAN_KINDS).select("case_id", "kind", moved.alias("voxels"))
 
 
 def scan_augment(spark: SparkSession, data_dir: str, max_degrees: float = 45.0, seed: int = 0) -> DataFrame:
@@ -80,14 +81,16 @@ def scan_augment(spark: SparkSession, data_dir: str, max_degrees: float = 45.0,
     aligned without ever being joined.
     """
     draws = Draws(seed, "case_id")
-    angles = (draws.uniform(f"angle/{axis}", -max_degrees, max_degrees) for axis in "xyz")
-    settings = {
-        "flips": F.array(*(draws.chance(f"flip/{axis}", 0.5) for axis in "xyz")),
-        "degrees": F.array(*(F.when(draws.chance(f"turn/{a}", 0.5), angle).otherwise(0.0) for a, angle in zip("xyz", angles))),
-    }
+
+    def angle(axis: str) -> Column:
+        drawn = draws.uniform(f"angle/{axis}", -max_degrees, max_degrees)
+        return F.when(draws.chance(f"turn/{axis}", 0.5), drawn).otherwise(0.0)
+
+    flips = F.array(*(draws.chance(f"flip/{axis}", 0.5) for axis in "xyz"))
+    settings = {"flips": flips, "degrees": F.array(*map(angle, "xyz"))}
+    turned = rotate(F.col("image"), F.col("kind") == "mask", F.col("degrees"), F.col("flips"))
     files = sound_files(spark, data_dir, *SCAN_KINDS).withColumns(settings)
-    turned = files.withColumn("image", rotate(F.col("image"), F.col("kind") == "mask", F.col("degrees"), F.col("flips")))
-    return turned.select("case_id", "kind", *settings, "image.*")
+    return files.withColumn("image", turned).select("case_id", "kind", *settings, "image.*")
 
 
 def scan_foreground_patches(

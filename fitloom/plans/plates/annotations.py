@@ -88,7 +88,9 @@ def landmark_crop_mapping(
     def restored(point: Column, axis: str) -> Column:
         return F.when(is_point(point), crop.to_photo(axis, crop.to_pixel(axis, point["xy".index(axis)])))
 
-    submitted = (restored(F.get("box", at), axis).alias(f"point_{at}_{axis}") for at in submitted_points for axis in "xy")
+    submitted = (
+        restored(F.get("box", at), axis).alias(f"point_{at}_{axis}") for at in submitted_points for axis in "xy"
+    )
     write_delimited(plates.select(*PLATE, *submitted), output_dir or scratch_path(spark, "landmarks"))
     point = F.col("point")
     return (

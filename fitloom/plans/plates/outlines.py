@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fitloom.operators.images.outlines import trace_quads
 from fitloom.operators.images.resampling import straighten
 from fitloom.plans.plates.annotations import PLATE
+from fitloom.session import over_all_tasks
 
 
 def extract_plates(masks: DataFrame, regions: DataFrame) -> DataFrame:
@@ -18,4 +19,5 @@ def extract_plates(masks: DataFrame, regions: DataFrame) -> DataFrame:
     local_corners = F.transform("corners", lambda value, at: value - origin[at % 2])
     crop = straighten(F.col("image"), local_corners, F.col("flat_width"), F.col("flat_height"))
     quads = trace_quads(masks, PLATE)
-    return quads.join(regions, PLATE).select(*quads.columns, crop.voxels.cast("array<float>").alias("crop"))
+    paired = over_all_tasks(quads, *PLATE).join(over_all_tasks(regions, *PLATE).hint("merge"), PLATE)
+    return paired.select(*quads.columns, crop.voxels.cast("array<float>").alias("crop"))

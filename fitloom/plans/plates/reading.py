@@ -41,7 +41,7 @@ def plate_reading(
 
 
 def _read_plate(found: Column, position: Column) -> Column:
-    """A detection's sort key, box and text. The crop is read twice, as a box and straightened, and the scores add up."""
+    """A detection's sort key, box and text. The scores of its two readings, plain and straightened, add up."""
 
     def usable(frames: Column) -> Column:
         complete = F.forall(frames, lambda frame: is_finite_vector(frame, len(PLATE_ALPHABET) + 1))

@@ -4,7 +4,9 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from fitloom.functions.arrays import constant_array
 from fitloom.functions.geometry import haversine_km
 from fitloom.functions.numbers import is_finite
 from fitloom.functions.text import keyword_flags, postcode_district, tokenize
@@ -89,8 +91,11 @@ class ListingFeatures:
 
     def vector(self) -> Column:
         """The columns of either table as one array of numbers."""
-        known = F.lit(self.tokens).cast("array<string>")
-        counts = F.transform(known, lambda token: F.array_size("tokens") - F.array_size(F.array_remove("tokens", token)))
+
+        def occurrences(token: Column) -> Column:
+            return F.array_size("tokens") - F.array_size(F.array_remove("tokens", token))
+
+        counts = F.transform(constant_array(self.tokens, StringType()), occurrences)
         activity = F.array(*(f"{column}_scaled" for column in ACTIVITY))
         return F.concat("scaled", self.flags.indicators(), counts.cast("array<double>"), activity)
 
@@ -111,13 +116,15 @@ class ListingFeatures:
         )
 
     def _features(self, listings: DataFrame) -> DataFrame:
-        known = listings.withColumn("tokens", F.filter("tokens", lambda token: token.isin(self.tokens)))
+        seen = constant_array(self.tokens, StringType())
+        known = listings.withColumn("tokens", F.filter("tokens", lambda token: F.array_contains(seen, token)))
         return self.activity_ranges.transform(self.flags.transform(self.numbers.transform(known)))
 
 
 def describe_listings(listings: DataFrame, reviews: DataFrame, shapes: DataFrame) -> DataFrame:
     """Everything about each listing that needs no fitting: distance, amenities, district, words, review activity."""
-    activity = event_span(reviews.select("review_id", "listing_id", "review_date").distinct(), "listing_id", "review_date")
+    dated = reviews.select("review_id", "listing_id", "review_date").distinct()
+    activity = event_span(dated, "listing_id", "review_date")
     located = assign_region(listings, "listing_id", "longitude", "latitude", shapes, "shape_no", "rings")
     tokens = F.sort_array(F.concat(tokenize("room_type", "long_words"), tokenize("neighbourhood", "long_words")))
     described = _with_flags(_with_distance(located)).select(
@@ -128,7 +135,8 @@ def describe_listings(listings: DataFrame, reviews: DataFrame, shapes: DataFrame
 
 def described_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """:func:`describe_listings` of the stored tables."""
-    return describe_listings(*(load_table(spark, data_dir, name) for name in ("listings", "listing_reviews", "neighbourhoods")))
+    names = ("listings", "listing_reviews", "neighbourhoods")
+    return describe_listings(*(load_table(spark, data_dir, name) for name in names))
 
 
 def build_training_table(
@@ -218,5 +226,5 @@ def _worth_learning_from(train: DataFrame) -> DataFrame:
 def _category_tokens(train: DataFrame) -> list[str]:
     tokens = sorted(row[0] for row in train.select(F.explode("tokens")).distinct().take(MAX_CATEGORY_TOKENS + 1))
     if len(tokens) > MAX_CATEGORY_TOKENS:
-        raise ValueError(f"Room types and district names hold over {MAX_CATEGORY_TOKENS} words, so they are no categories.")
+        raise ValueError(f"Room types and districts are no categories: they hold over {MAX_CATEGORY_TOKENS} words.")
     return tokens

@@ -63,7 +63,8 @@ def gradient_regression_model(
     """Fit the price by gradient descent, save the model, and predict every listing with the loaded copy."""
     model_path = model_path or scratch_path(spark, "gradient-regression")
     listings = load_table(spark, data_dir, "listings").withColumn("features", assemble_features(ROOM_FEATURES))
-    GradientRegression(labelCol="price", learningRate=learning_rate).fit(listings.where(in_split("train"))).save(model_path)
+    estimator = GradientRegression().setLabelCol("price").setLearningRate(learning_rate)
+    estimator.fit(listings.where(in_split("train"))).save(model_path)
     model = LinearModel.load(model_path)
     steps_taken = F.lit(model.getStepsTaken()).alias("steps_taken")
     return model.transform(listings).select("listing_id", "price", "prediction", steps_taken)

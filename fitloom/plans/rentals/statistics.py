@@ -41,7 +41,8 @@ def summarise_price_files(spark: SparkSession, input_dir: str, output_dir: str)
 def price_mean_variance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the listing prices as lines of two or three numbers, and summarise those files."""
     output_dir = output_dir or scratch_path(spark, "prices")
-    write_ragged_numbers(load_table(spark, data_dir, "listings").where(is_finite("price")), "price", f"{output_dir}/lines")
+    priced = load_table(spark, data_dir, "listings").where(is_finite("price"))
+    write_ragged_numbers(priced, "price", f"{output_dir}/lines")
     return summarise_price_files(spark, f"{output_dir}/lines", f"{output_dir}/summary")
 
 
@@ -81,6 +82,7 @@ def calendar_popularity(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def listing_review_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per listing: its reviews, its distinct guests, and how long before the latest review it was first and last reviewed."""
+    """Per listing: its reviews, its distinct guests, and how long ago it was first and last reviewed."""
     reviews = distinct_reviews(spark, data_dir, "listing_id", "review_date", "reviewer_id")
-    return activity_span(reviews, "listing_id", "review_date", "reviewer_id").withColumnRenamed("n_distinct", "reviewers")
+    activity = activity_span(reviews, "listing_id", "review_date", "reviewer_id")
+    return activity.withColumnRenamed("n_distinct", "reviewers")

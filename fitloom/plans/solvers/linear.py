@@ -19,7 +19,7 @@ from fitloom.models import descent
 from fitloom.models.objectives import LogisticLoss, Objective, SquaredLoss, TrainingRows, training_rows
 from fitloom.operators.trajectories.replay import STEP
 from fitloom.plans.agents.log import STATE_WIDTH, distinct_steps
-from fitloom.session import concurrently
+from fitloom.session import for_each_concurrently
 from fitloom.storage import scratch_path
 
 OBJECTIVES = {"squared": SquaredLoss, "logistic": partial(LogisticLoss, l1=0.01, l2=0.01)}
@@ -42,7 +42,7 @@ def linear_objectives(spark: SparkSession, data_dir: str, weights: tuple[float,
 
 
 def loss_along_direction(spark: SparkSession, data_dir: str, step_sizes: tuple[float, ...] = TRIAL_STEPS) -> DataFrame:
-    """The smooth logistic loss and its slope at trial steps from zero down the gradient, as a line search needs them."""
+    """The smooth logistic loss and its slope at trial steps from zero down the gradient, for a line search."""
     results = []
     with _reward_rows(spark, data_dir) as rows:
         if rows.count:
@@ -79,7 +79,7 @@ def logistic_fista(
 def minibatch_descent(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, steps: int = 40, seed: int = 0
 ) -> DataFrame:
-    """Fit both models on random batches: the squared loss with a constant step, the logistic one with a halving step."""
+    """Fit both models on random batches: the squared loss with a constant step, the logistic with a halving one."""
     methods = {
         "squared": partial(descent.minibatch, step_size=0.2, fraction=BATCH_FRACTION),
         "logistic": partial(descent.minibatch, step_size=2.0, fraction=BATCH_FRACTION, decay=0.5, decay_every=10),
@@ -121,8 +121,10 @@ def solver_trace(
     with _reward_rows(spark, data_dir) as rows:
         if rows.count:
             objective = SquaredLoss(rows)
-            trace, best = descent.descend(objective, descent.subgradient(objective, step_size), steps), objective.optimum()
-            gaps, distances = trace.objectives - objective.values(best[None]), ((trace.points - best) ** 2).sum(axis=1)
+            trace = descent.descend(objective, descent.subgradient(objective, step_size), steps)
+            best = objective.optimum()
+            gaps = trace.objectives - objective.values(best[None])
+            distances = ((trace.points - best) ** 2).sum(axis=1)
             results = zip(trace.iterations, trace.data_passes, gaps, distances, trace.seconds, trace.points)
     schema = "iteration int, data_passes double, objective_gap double, squared_distance double, seconds double"
     traced = local_frame(spark, results, f"{schema}, weights array<double>")
@@ -148,6 +150,6 @@ def _fit(
         return [(loss, number, weight, trace.objective) for number, weight in enumerate(trace.weights)]
 
     with _reward_rows(spark, data_dir, seed) as rows:
-        fits = concurrently(spark, *(partial(fit, loss, rows) for loss in methods if rows.count))
-    results = (row for weights in fits for row in weights)
+        fits = for_each_concurrently(spark, partial(fit, rows=rows), methods if rows.count else ())
+    results = (row for weights in fits.values() for row in weights)
     return local_frame(spark, results, "loss string, feature_no int, weight double, objective double")

@@ -1,14 +1,17 @@
 """From nested tournament results to the tables that the rating models read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import or_empty
-from fitloom.functions.text import tokenize
+from fitloom.models.ratings import ENTRY
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.ordering import with_prefix_sums
-from fitloom.sources.tables import load_table, spread
-from fitloom.storage import scratch_path
+from fitloom.session import over_all_tasks
+from fitloom.sources.tables import load_table
+from fitloom.storage import scratch_path, store
 
 # The year in which a tournament must start, by its own clock, to belong to each season.
 SEASON_YEARS = {"train": "2019", "test": "2020"}
@@ -16,25 +19,30 @@ ENTRY_SCHEMA = """tourn_id bigint, entry_no int, team_id bigint, players array<b
     answers array<int>, total_answers int, season string"""
 
 
+def split_by_year(start: Column, years: Mapping[str, str] = SEASON_YEARS) -> Column:
+    """The name of the season whose year an ISO time begins with, or null."""
+    return F.coalesce(*(F.when(start.startswith(year), name) for name, year in years.items()))
+
+
 def season_entries(tournaments: DataFrame) -> DataFrame:
     """One row per team entry with a result, in the layout of :mod:`fitloom.models.ratings`.
 
     A tournament has as many questions as its shortest result has marks. They are numbered through each season.
     """
-    season = F.coalesce(*(F.when(F.col("date_start").startswith(year), name) for name, year in SEASON_YEARS.items()))
-    played = tournaments.select(season.alias("season"), "tourn_id", "teams").where(F.col("season").isNotNull())
-    n_questions = F.array_min(F.transform("teams.mask", F.length)).alias("n_questions")
-    numbered = with_prefix_sums(played.select("season", "tourn_id", n_questions), ["tourn_id"], ["n_questions"], ["season"])
-    entries = spread(played, "tourn_id").select("tourn_id", F.posexplode("teams").alias("entry_no", "entry"))
-    marks = F.slice(tokenize("entry.mask", "characters", lower=False), 1, F.col("n_questions"))
-    return lookup_join(entries.where(F.col("entry.mask").isNotNull()), numbered, "tourn_id").select(
+    played = tournaments.withColumn("season", split_by_year(F.col("date_start"))).dropna(subset="season")
+    sizes = played.select("season", "tourn_id", F.array_min(F.transform("teams.mask", F.length)).alias("n_questions"))
+    numbered = with_prefix_sums(sizes, ["tourn_id"], ["n_questions"], by=["season"])
+    entries = played.select("tourn_id", F.posexplode("teams").alias("entry_no", "entry"))
+    # Every entry stands for hundreds of answers, so even a single tournament is shared among the tasks.
+    entries = over_all_tasks(entries.where(F.col("entry.mask").isNotNull()), *ENTRY)
+    marks = F.split(F.regexp_replace("entry.mask", "[^01]", "?"), "").try_cast("array<int>")
+    return lookup_join(entries, numbered, "tourn_id").select(
         "season",
-        "tourn_id",
-        "entry_no",
+        *ENTRY,
         F.col("entry.team.id").alias("team_id"),
         or_empty(F.array_distinct(F.array_compact("entry.members.player.id"))).alias("players"),
         F.col("n_questions_before").alias("first_question"),
-        F.transform(marks, lambda mark: F.when(mark == "1", 1).when(mark == "0", 0)).alias("answers"),
+        F.slice(marks, 1, F.col("n_questions")).alias("answers"),
         F.regexp_count("entry.mask", F.lit("1")).alias("total_answers"),
     )
 
@@ -64,7 +72,5 @@ def load_entries(spark: SparkSession, data_dir: str, seasons_dir: str | None = N
 def tournament_answer_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per player and question. Both seasons are kept, as ``answers`` and in compact form as ``entries``."""
     output_dir = output_dir or scratch_path(spark, "seasons")
-    load_entries(spark, data_dir).write.partitionBy("season").parquet(f"{output_dir}/entries")
-    answers = explode_answers(load_entries(spark, data_dir, output_dir))
-    answers.write.partitionBy("season").parquet(f"{output_dir}/answers")
-    return spark.read.schema(answers.schema).parquet(f"{output_dir}/answers").select(answers.columns)
+    entries = store(load_entries(spark, data_dir), f"{output_dir}/entries", partition_by=["season"])
+    return store(explode_answers(entries), f"{output_dir}/answers", partition_by=["season"])

@@ -1,7 +1,5 @@
 """Aligning the word vectors of two languages on a dictionary, and translating through the alignment."""
 
-from functools import partial
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +14,7 @@ from fitloom.operators.vectors.neighbours import cosine_top_k
 from fitloom.operators.vectors.translation import nearest_translations, precision_at_k, translate_words
 from fitloom.plans.lexicon import SOURCE, TARGET, VECTOR_WIDTH, word_list, word_vectors
 from fitloom.plans.translation.corpus import SIDES, load_pairs, next_word_table
-from fitloom.session import concurrently
+from fitloom.session import for_each_concurrently
 from fitloom.sources.delimited import read_delimited, write_delimited
 from fitloom.sources.word_vectors import read_word_vectors, write_word_vectors
 from fitloom.storage import materialize, scratch_path
@@ -39,7 +37,7 @@ def embedding_orthogonal_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def translation_precision_at_k(spark: SparkSession, data_dir: str, ks: tuple[int, ...] = (1, 5, 10)) -> DataFrame:
     """For both maps, how often a held-out dictionary entry is among the ``k`` words nearest to the mapped vector."""
     pairs = materialize(_vector_pairs(_dictionary(spark, data_dir), data_dir))
-    held_out = pairs.where(F.col("dict_split") == "test").select("source", "target", "x").toDF("id", "neighbour", "vector")
+    held_out = _in_split(pairs, "test").select("source", "target", "x").toDF("id", "neighbour", "vector")
     targets = _directions(spark, data_dir, TARGET)
     fits = {"linear": _linear_map, "orthogonal": _orthogonal_map}
 
@@ -47,7 +45,7 @@ def translation_precision_at_k(spark: SparkSession, data_dir: str, ks: tuple[int
         nearest = nearest_translations(held_out.dropDuplicates(["id"]), targets, fits[name](pairs), max(ks))
         return precision_at_k(held_out, nearest, ks)
 
-    return union_tagged(dict(zip(fits, concurrently(spark, *(partial(evaluate, name) for name in fits)))), "mapping")
+    return union_tagged(for_each_concurrently(spark, evaluate, fits), "mapping")
 
 
 def translate_with_dictionary(spark: SparkSession, data_dir: str, dictionary_path: str) -> DataFrame:
@@ -56,7 +54,8 @@ def translate_with_dictionary(spark: SparkSession, data_dir: str, dictionary_pat
     mapping = _orthogonal_map(_vector_pairs(dictionary, data_dir))
     nearest = nearest_translations(*(_directions(spark, data_dir, lang) for lang in SIDES), mapping)
     words = nearest.select(F.col("id").alias("token"), F.col("neighbour").alias("translated"))
-    return translate_words(load_pairs(spark, data_dir), "pair_id", tokenize(SOURCE), words, next_word_table(spark, data_dir))
+    successors = next_word_table(spark, data_dir)
+    return translate_words(load_pairs(spark, data_dir), "pair_id", tokenize(SOURCE), words, successors)
 
 
 def word_by_word_translation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -81,10 +80,11 @@ def word_neighbours(spark: SparkSession, data_dir: str, output_dir: str | None =
     output_dir = output_dir or scratch_path(spark, "word-vectors")
 
     def search(lang: str) -> DataFrame:
-        write_word_vectors(word_list(spark, data_dir, lang), "word", "word_vector", f"{output_dir}/{lang}", VECTOR_WIDTH)
-        return search_vector_files(spark, f"{output_dir}/{lang}", f"{output_dir}/{lang}-rejected")
+        folder = f"{output_dir}/{lang}"
+        write_word_vectors(word_list(spark, data_dir, lang), "word", "word_vector", folder, VECTOR_WIDTH)
+        return search_vector_files(spark, folder, f"{folder}-rejected")
 
-    return union_tagged(dict(zip(SIDES, concurrently(spark, *(partial(search, lang) for lang in SIDES)))), "lang")
+    return union_tagged(for_each_concurrently(spark, search, SIDES), "lang")
 
 
 def _directions(spark: SparkSession, data_dir: str, lang: str) -> DataFrame:
@@ -102,12 +102,16 @@ def _vector_pairs(dictionary: DataFrame, data_dir: str) -> DataFrame:
     return dictionary.join(sources.toDF("source", "x"), "source").join(targets.toDF("target", "y"), "target")
 
 
+def _in_split(pairs: DataFrame, name: str) -> DataFrame:
+    return pairs.where(F.col("dict_split") == name)
+
+
 def _linear_map(pairs: DataFrame, intercept: bool = True) -> DenseNetwork:
-    return fit_linear_map(pairs.where(F.col("dict_split") == "train"), "x", "y", (VECTOR_WIDTH, VECTOR_WIDTH), intercept)
+    return fit_linear_map(_in_split(pairs, "train"), "x", "y", (VECTOR_WIDTH, VECTOR_WIDTH), intercept)
 
 
 def _orthogonal_map(pairs: DataFrame) -> DenseNetwork:
-    return fit_procrustes(pairs.where(F.col("dict_split") == "train"), "x", "y", VECTOR_WIDTH)
+    return fit_procrustes(_in_split(pairs, "train"), "x", "y", VECTOR_WIDTH)
 
 
 def _matrix_rows(spark: SparkSession, matrix: np.ndarray) -> DataFrame:

@@ -1,7 +1,8 @@
 """A Spark session with the settings the library is tuned for, and concurrent job submission."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -41,3 +42,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def for_each_concurrently(spark: SparkSession, action: Callable[[Any], Any], items: Collection) -> dict:
+    """Map each item to the result of an independent Spark action on it."""
+    return dict(zip(items, concurrently(spark, *(partial(action, item) for item in items))))

@@ -58,5 +58,5 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     occupy the cluster by itself is returned as it is, so the shuffled volume is bounded by a few splits.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    is_small = len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= min(cores, MAX_SPLITS_TO_SPREAD)
+    is_small = scan.rdd.getNumPartitions() <= min(cores, MAX_SPLITS_TO_SPREAD) and len(scan.inputFiles()) < cores
     return scan.repartition(cores, *keys) if is_small else scan

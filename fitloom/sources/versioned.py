@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from fitloom.arrow import local_frame
 from fitloom.sources.hadoop import Folder
 
+VERSIONS_PER_SNAPSHOT = 100
 _MARKER = "_COMMITTED"
 
 
@@ -42,6 +43,8 @@ class VersionedTable:
         version = max(committed, default=-1) + 1 if version is None else version
         if version not in committed:
             self._write(rows, "changes", version)
+            if (version + 1) % VERSIONS_PER_SNAPSHOT == 0:
+                self.compact()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those as they were before a version."""

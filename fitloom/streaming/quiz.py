@@ -16,7 +16,9 @@ from fitloom.streaming.runner import start_batches
 
 OPENING, FIRST, SECOND = "choose_mode", "first_answer", "second_answer"
 QUESTIONS = 5
-MOVE_SCHEMA = "update_id bigint, user_id bigint, sent_at timestamp, handler_name string, model_hit boolean, user_hit boolean"
+MOVE_SCHEMA = (
+    "update_id bigint, user_id bigint, sent_at timestamp, handler_name string, model_hit boolean, user_hit boolean"
+)
 QUIZ_SCHEMA = """start_update_id bigint, end_update_id bigint, user_id bigint,
     model_score int, first_score int, second_score int"""
 

@@ -8,8 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fitloom.sources.versioned import VersionedTable
 
-BATCHES_PER_COMPACTION = 50
-
 
 def read_file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or a single file."""
@@ -44,7 +42,5 @@ def keep_current(
             # The state store advances only if the batch is computed, even when its output is already there.
             changed.write.format("noop").mode("append").save()
         table.commit(changed, batch_id)
-        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            table.compact()
 
     return start_batches(aggregate, upsert, progress_path, "update", interval)

@@ -53,7 +53,9 @@ def test_clean_text_takes_any_alphabet(evaluate):
 
 def test_stop_words_go_but_order_and_repeats_stay(evaluate):
     words = ["cat", "the", "uh", "bat", "cat"]
-    assert evaluate(lambda value: text.remove_stop_words(value, ["uh"]), "array<string>", words) == [["cat", "bat", "cat"]]
+    assert (
+        evaluate(lambda value: text.remove_stop_words(value, ["uh"]), "array<string>", words) == [["cat", "bat", "cat"]]
+    )
 
 
 def test_small_text_functions(evaluate):
@@ -65,14 +67,20 @@ def test_small_text_functions(evaluate):
 @pytest.mark.parametrize("kind", ["array<float>", "array<double>"])
 def test_finite_vectors(evaluate, kind):
     odd = [None, [], [1.0], *([1.0, value] for value in (None, math.nan, math.inf, -math.inf))]
-    assert evaluate(lambda value: arrays.is_finite_vector(value, 2), kind, [0.0, -1.0], *odd) == [True] + [False] * len(odd)
+    assert (
+        evaluate(lambda value: arrays.is_finite_vector(value, 2), kind, [0.0, -1.0], *odd)
+        == [True] + [False] * len(odd)
+    )
 
 
 def test_numbers(evaluate):
     assert evaluate(lambda value: numbers.clip(value, 0, 5), "int", -1, 3, 9, None) == [0, 3, 5, None]
     assert evaluate(lambda value: numbers.floor_div(value, 2), "bigint", -3, 2**62 + 3) == [-2, 2**61 + 1]
     assert same(evaluate(numbers.softplus, "double", -1e4, 0.0, 1e4), [0.0, math.log(2), 1e4])
-    assert same(evaluate(lambda value: haversine_km(value, F.lit(0.0), (0, 0)), "double", 90.0, math.nan), [6373 * math.pi / 2, None])
+    assert same(
+        evaluate(lambda value: haversine_km(value, F.lit(0.0), (0, 0)), "double", 90.0, math.nan),
+        [6373 * math.pi / 2, None],
+    )
 
 
 def test_scores_do_not_overflow(evaluate):

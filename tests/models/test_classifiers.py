@@ -24,7 +24,9 @@ from tests.support import assert_rows, exact_logistic
 
 def sparse_rows(spark, x, labels):
     terms = ([(int(index), float(row[index])) for index in np.flatnonzero(row)] for row in x)
-    return spark.createDataFrame(zip(range(len(x)), terms, labels), "id int, terms array<struct<index int, value double>>, label string")
+    return spark.createDataFrame(
+        zip(range(len(x)), terms, labels), "id int, terms array<struct<index int, value double>>, label string"
+    )
 
 
 @pytest.mark.parametrize(("in_table", "multinomial"), [(False, False), (False, True), (True, False), (True, True)])
@@ -58,7 +60,9 @@ def test_naive_bayes_has_no_scores_if_no_feature_varies(spark):
 
 def test_ratings_are_the_same_without_broadcasts(spark, request):
     rows = [(1, 0, [1, 2], 0, [1, None, 0]), (1, 1, [1], 0, [0, None, 1]), (2, 0, [2, 3], 3, [1])]
-    entries = spark.createDataFrame(rows, "tourn_id bigint, entry_no int, players array<bigint>, first_question bigint, answers array<int>")
+    entries = spark.createDataFrame(
+        rows, "tourn_id bigint, entry_no int, players array<bigint>, first_question bigint, answers array<int>"
+    )
     expected = fit_skill_em(entries, iterations=2).to_frame().collect()
     request.getfixturevalue("nothing_is_small")
     assert_rows(fit_skill_em(entries, iterations=2).to_frame(), expected)
@@ -71,8 +75,12 @@ def test_layers_must_fit_together():
 
 def test_an_exported_network_runs_in_the_tasks(spark):
     values = np.linspace(-3, 3, 60)
-    outputs = predict_tensors(F.lit(values[:20].tolist()), F.lit([4, 5]), onnx_network(spark, get_example("sigmoid.onnx")))
-    assert_rows(spark.range(0, 3, numPartitions=1).select(outputs), [(1 / (1 + np.exp(-values[:20])),)] * 3, tolerance=1e-6)
+    outputs = predict_tensors(
+        F.lit(values[:20].tolist()), F.lit([4, 5]), onnx_network(spark, get_example("sigmoid.onnx"))
+    )
+    assert_rows(
+        spark.range(0, 3, numPartitions=1).select(outputs), [(1 / (1 + np.exp(-values[:20])),)] * 3, tolerance=1e-6
+    )
 
 
 def test_own_steps_chain_with_the_sentiment_stage(spark):
@@ -85,11 +93,24 @@ def test_own_steps_chain_with_the_sentiment_stage(spark):
         LearnedStep(lambda train: MinMax.fit(train, ["n_words"])),
         Step(lambda scores: scores.select("listing", "compound", "n_words_scaled")),
     ]
-    assert_rows(Pipeline(stages=stages).fit(reviews).transform(reviews), [(1, 0.25, 1.0), (2, -0.875, 0.5), (3, 0.0, 0.0)])
+    assert_rows(
+        Pipeline(stages=stages).fit(reviews).transform(reviews), [(1, 0.25, 1.0), (2, -0.875, 0.5), (3, 0.0, 0.0)]
+    )
 
 
 def test_sweep_reports_both_splits_of_every_candidate(spark):
     rows = spark.range(20).select(array_to_vector(F.array("id")).alias("features"), F.expr("int(id > 9) AS label"))
-    candidates = {penalty: LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=5) for penalty in (0.01, 99.0)}
-    areas = sweep(rows, rows.withColumn("label", 1 - F.col("label")), candidates, F.col("label") == 1, vector_to_array("probability")[1])
-    assert sorted(areas.collect()) == [(0.01, "test", 0.0), (0.01, "train", 1.0), (99.0, "test", 0.5), (99.0, "train", 0.5)]
+    candidates = {
+        penalty: LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=5) for penalty in (0.01, 99.0)
+    }
+    areas = sweep(
+        rows,
+        rows.withColumn("label", 1 - F.col("label")),
+        candidates,
+        F.col("label") == 1,
+        vector_to_array("probability")[1],
+    )
+    assert (
+        sorted(areas.collect())
+        == [(0.01, "test", 0.0), (0.01, "train", 1.0), (99.0, "test", 0.5), (99.0, "train", 0.5)]
+    )

@@ -32,20 +32,27 @@ def test_least_squares_recovers_known_weights(table):
 
 
 def test_the_shortest_of_equally_good_weights_win(spark):
-    rows = spark.createDataFrame([(x, 2.0 * x, 0.1, 5.0 * x + 1) for x in (1.0, 2.0, 4.0)], "a double, b double, flat double, y double")
+    rows = spark.createDataFrame(
+        [(x, 2.0 * x, 0.1, 5.0 * x + 1) for x in (1.0, 2.0, 4.0)], "a double, b double, flat double, y double"
+    )
     weights, intercept = fit_ols(rows, ["a", "b", "flat"], "y", intercept=True)
     assert [*weights, intercept] == pytest.approx([1, 2, 0, 1], abs=1e-9)
 
 
 def test_estimator_pipeline_and_model_survive_saving(table, tmp_path):
     estimator, pipeline, fitted = (str(tmp_path / name) for name in ("estimator", "pipeline", "fitted"))
-    GradientRegression(labelCol="y", predictionCol="guess", learningRate=0.5, tol=1e-9, maxIter=5000).save(estimator)
-    Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), GradientRegression.load(estimator)]).save(pipeline)
+    regression = GradientRegression(labelCol="y", learningRate=0.5, tol=1e-9, maxIter=5000)
+    regression.setFeaturesCol("vector").setPredictionCol("guess").save(estimator)
+    Pipeline(
+        stages=[VectorAssembler(inputCols=FEATURES, outputCol="vector"), GradientRegression.load(estimator)]
+    ).save(pipeline)
     model = Pipeline.load(pipeline).fit(table)
     assert model.stages[-1].getWeights() == pytest.approx(WEIGHTS, abs=1e-4)
     assert 10 < model.stages[-1].getStepsTaken() < 5000
     model.save(fitted)
-    before, after = (stages.transform(table).select("y", "guess").collect() for stages in (model, PipelineModel.load(fitted)))
+    before, after = (
+        stages.transform(table).select("y", "guess").collect() for stages in (model, PipelineModel.load(fitted))
+    )
     assert before == after and max(abs(y - guess) for y, guess in after) < 1e-3
 
 
@@ -83,7 +90,9 @@ def test_batches_are_fresh_draws_whatever_the_partitioning(table):
 def test_an_anchor_at_the_optimum_needs_one_full_pass(table):
     with training_rows(table, F.array(*FEATURES), "y", 3, Draws(0, "id")) as rows:
         objective = SquaredLoss(rows)
-        trace = descent.descend(objective, descent.variance_reduced(objective, 1.0, 0.1, objective.optimum()), 250, every=100)
+        trace = descent.descend(
+            objective, descent.variance_reduced(objective, 1.0, 0.1, objective.optimum()), 250, every=100
+        )
     assert trace.iterations == [0, 100, 200, 250]
     assert trace.weights == pytest.approx(objective.optimum(), abs=1e-6)
     assert trace.data_passes[-1] == pytest.approx(1 + 250 * 2 * 0.1, rel=0.03)

@@ -40,9 +40,13 @@ def listings():
     changes += [{"price": 9000.0, "listing_name": name} for name in (None, "", "Z", "Z", "a")]
     changes += [{"zipcode": code} for code in ("", " n1", "sw1a 2aa", "1ab23c4", "abc", "é1")]
     changes += [{"listing_name": text, "description": text, "amenities": text} for text in TEXTS]
-    points = [(10, 10), (12, 10), (14, 12), (11, 11), (12, 12), (13.5, 13), (20.5, 20.25), (20.5, 20.5), (9, 14), (14.5, 14)]
+    points = [
+        (10, 10), (12, 10), (14, 12), (11, 11), (12, 12), (13.5, 13), (20.5, 20.25), (20.5, 20.5), (9, 14), (14.5, 14)
+    ]
     changes += [{"longitude": float(x), "latitude": float(y)} for x, y in points]
-    changes += [{"data_split": "test", "price": None, "accommodates": 99, "room_type": "Tree house", "property_type": "Tree"}]
+    changes += [
+        {"data_split": "test", "price": None, "accommodates": 99, "room_type": "Tree house", "property_type": "Tree"}
+    ]
     changes += [{"data_split": "test"}] * 3 + [{"data_split": "other"}]
     return [plain | change | {"listing_id": BASE + at} for at, change in enumerate(changes)]
 
@@ -79,14 +83,28 @@ def tournaments():
     def entry(mask, *players):
         return {"team": {"id": 1}, "mask": mask, "members": [{"player": {"id": player}} for player in players]}
 
-    odd = [entry("10X?1😀11", 1, 1, None, 2), None, entry(None, 3), {"mask": "01X11101", "members": [None, {}]}, entry("11X0110", 2, 3)]
+    odd = [
+        entry("10X?1😀11", 1, 1, None, 2),
+        None,
+        entry(None, 3),
+        {"mask": "01X11101", "members": [None, {}]},
+        entry("11X0110", 2, 3),
+    ]
     rng = np.random.default_rng(0)
-    played = [[entry("".join(rng.choice(list("01"), 9)), 1, *rng.integers(2, 30, 3).tolist()) for _ in range(8)] for _ in range(5)]
+    played = [
+        [entry("".join(rng.choice(list("01"), 9)), 1, *rng.integers(2, 30, 3).tolist()) for _ in range(8)]
+        for _ in range(5)
+    ]
     seasons = [("2019", odd), ("2019", None), ("2019", []), ("2019", [entry("", 1), entry("11", 2)]), (None, odd)]
     seasons += [("2019", teams) for teams in played[:3]] + [("2020", teams + teams[:2]) for teams in played[3:]]
     seasons += [("2020", odd), ("2020", [entry("1", 1), entry("0", BASE)])]
     return [
-        {"tourn_id": BASE - at, "tourn_name": "Cup", "date_start": year and f"{year}-12-31T23:30:00-05:00", "teams": teams}
+        {
+            "tourn_id": BASE - at,
+            "tourn_name": "Cup",
+            "date_start": year and f"{year}-12-31T23:30:00-05:00",
+            "teams": teams,
+        }
         for at, (year, teams) in enumerate(seasons)
     ]
 
@@ -94,7 +112,13 @@ def tournaments():
 def dialogues():
     genres = [None, "[]", "[u'crime', 'drama', u'']", "['open"]
     return [
-        {"dialogue_id": BASE - at, "movie_id": BASE + (at > 0), "data_split": "train", "dialogue": text, "genres": genres[at % 4]}
+        {
+            "dialogue_id": BASE - at,
+            "movie_id": BASE + (at > 0),
+            "data_split": "train",
+            "dialogue": text,
+            "genres": genres[at % 4],
+        }
         for at, text in enumerate(TEXTS + MARKUP * 3)
     ]
 
@@ -112,7 +136,15 @@ def lexicon():
     vectors = {"a": ramp, "two words%20": ramp, "7": [2 * value for value in ramp], "she": [nan, *ramp[1:]]}
     vectors |= {"said": [None, *ramp[1:]], "twice": [0.0] * 25, "line": [*ramp, 1.0], "tab": [], "": ramp[::-1]}
     rows = [{"word": word, "lang": "trg", "word_vector": vector, "valence": -1.5} for word, vector in vectors.items()]
-    rows += [{"word": "a", "lang": "src", "word_vector": ramp, "translations": ["a", "a", None, "she", ""], "dict_split": "train"}]
+    rows += [
+        {
+            "word": "a",
+            "lang": "src",
+            "word_vector": ramp,
+            "translations": ["a", "a", None, "she", ""],
+            "dict_split": "train",
+        }
+    ]
     return [row | {"is_stop": False} for row in rows]
 
 
@@ -161,7 +193,11 @@ def image_files():
         scan(tiny, pt=None, prob_a=None, mask=mask(tiny, 1), prob_b=image(tiny, 0.5, 0.5)),
         scan(tiny, ct=image(tiny, 0, 1, (1.0, nan, 1.0)), pt=image(tiny, 0, 1, (1.0, 0.0, 1.0)), mask={}),
         *(scan(tiny, ct=image(tiny, 0, 1) | {"voxels": [0.0, bad]}) for bad in (nan, inf, -inf, None)),
-        scan(tiny, pt=image(tiny, 0, 1) | {"nx": -2, "ny": -1}, ct=image(tiny, 0, 1) | {"nx": 2**30, "ny": 2**30, "nz": 2**30}),
+        scan(
+            tiny,
+            pt=image(tiny, 0, 1) | {"nx": -2, "ny": -1},
+            ct=image(tiny, 0, 1) | {"nx": 2**30, "ny": 2**30, "nz": 2**30},
+        ),
         {"photo": image((5, 3, 3), 0, 255), "photo_mask": mask((5, 3, 1), 0.5)},
         {"photo": image((1, 2, 3), 7, 7), "photo_mask": mask((1, 2, 1), 0)},
         {"photo": image((4, 2, 1), 0, 255), "photo_mask": mask((2, 4, 1), 1)},
@@ -204,18 +240,30 @@ def bot_updates():
     moment, rows = datetime(2022, 3, 5, tzinfo=UTC), []
     for update_id in (BASE + rng.permutation(500)).tolist():
         moment += timedelta(microseconds=int(rng.choice([0, 1, 50_000, 99_999, 100_000])))
-        row = {"update_id": update_id, "sent_at": moment, "user_id": BASE, "true_label": rng.choice(["ab", "ab", "c", None])}
+        row = {
+            "update_id": update_id,
+            "sent_at": moment,
+            "user_id": BASE,
+            "true_label": rng.choice(["ab", "ab", "c", None]),
+        }
         row["handler_name"] = rng.choice(handlers, p=[0.05, 0.45, 0.45, 0.05])
-        rows.append(row | {"message_text": rng.choice(["AB", "ab ", "c", None]), "model_label": rng.choice(["ab", "AB", None])})
+        rows.append(
+            row | {"message_text": rng.choice(["AB", "ab ", "c", None]), "model_label": rng.choice(["ab", "AB", None])}
+        )
     return rows + rows[::7]
 
 
 def documents():
-    return [{"doc_id": -at, "text": text} for at, text in enumerate([*TEXTS, "Ab😀 " * 64 + "z", "x" * 128, "y" * 129], 1)]
+    return [
+        {"doc_id": -at, "text": text} for at, text in enumerate([*TEXTS, "Ab😀 " * 64 + "z", "x" * 128, "y" * 129], 1)
+    ]
 
 
 def labels():
-    return [{"doc_id": -at, "toxic": toxic} for at, toxic in enumerate([1, 0, 0, 1, None, 2, 0], 1)] + [{"doc_id": BASE, "toxic": 1}]
+    return (
+        [{"doc_id": -at, "toxic": toxic} for at, toxic in enumerate([1, 0, 0, 1, None, 2, 0], 1)]
+        + [{"doc_id": BASE, "toxic": 1}]
+    )
 
 
 def pages():
@@ -224,8 +272,13 @@ def pages():
 
 def embeddings():
     ones = [1.0] * 64
-    vectors = [None, [], [0.0] * 64, [nan, *ones[1:]], [None, *ones[1:]], [800.0, 800.0, 799.0], *[ones] * 12, [0.5] * 64]
-    return [{"vec_id": BASE + at, "embedding": vector, "label": [2, None, 0, 64, -1][at % 5]} for at, vector in enumerate(vectors)]
+    vectors = [
+        None, [], [0.0] * 64, [nan, *ones[1:]], [None, *ones[1:]], [800.0, 800.0, 799.0], *[ones] * 12, [0.5] * 64
+    ]
+    return [
+        {"vec_id": BASE + at, "embedding": vector, "label": [2, None, 0, 64, -1][at % 5]}
+        for at, vector in enumerate(vectors)
+    ]
 
 
 def events():
@@ -234,7 +287,11 @@ def events():
 
 
 def lineitem():
-    return [{"l_orderkey": BASE, "l_extendedprice": price, "l_returnflag": flag} for price in (1.0, 2.0, nan, None) for flag in (None, "A")]
+    return [
+        {"l_orderkey": BASE, "l_extendedprice": price, "l_returnflag": flag}
+        for price in (1.0, 2.0, nan, None)
+        for flag in (None, "A")
+    ]
 
 
 def orders():

@@ -16,7 +16,9 @@ CUBE = np.arange(64.0).reshape(4, 4, 4)
 
 
 def images(spark, volume):
-    rows = spark.createDataFrame([(*volume.shape[::-1], volume.ravel().tolist())], "nx int, ny int, nz int, voxels array<float>")
+    rows = spark.createDataFrame(
+        [(*volume.shape[::-1], volume.ravel().tolist())], "nx int, ny int, nz int, voxels array<float>"
+    )
     return rows.select(image_struct().alias("image"))
 
 
@@ -25,9 +27,13 @@ def changed(spark, volume, change):
     return np.reshape(image.voxels, (image.nz, image.ny, image.nx))
 
 
-@pytest.mark.parametrize(("degrees", "plane"), [([90.0, 0.0, 0.0], (1, 0)), ([0.0, 90.0, 0.0], (0, 2)), ([0.0, 0.0, 90.0], (2, 1))])
+@pytest.mark.parametrize(
+    ("degrees", "plane"), [([90.0, 0.0, 0.0], (1, 0)), ([0.0, 90.0, 0.0], (0, 2)), ([0.0, 0.0, 90.0], (2, 1))]
+)
 def test_quarter_turns_after_mirroring(spark, degrees, plane):
-    turned = changed(spark, CUBE, lambda image: rotate(image, F.lit(False), F.lit(degrees), F.lit([True, False, False])))
+    turned = changed(
+        spark, CUBE, lambda image: rotate(image, F.lit(False), F.lit(degrees), F.lit([True, False, False]))
+    )
     assert turned == pytest.approx(np.rot90(CUBE[..., ::-1], axes=plane), abs=1e-9)
 
 
@@ -46,12 +52,19 @@ def test_image_functions_chain(spark):
 
 def test_straightening_maps_corners_and_the_crossing_of_the_diagonals(spark):
     coordinates = np.indices((20, 20), float)[::-1]
-    crop = changed(spark, coordinates, lambda image: straighten(image, F.lit([6, 2, 12, 2, 15, 11, 3, 11]), F.lit(3), F.lit(3)))
-    assert crop[:, [0, 0, 2, 2, 1], [0, 2, 2, 0, 1]].T == pytest.approx(np.array([[6, 2], [12, 2], [15, 11], [3, 11], [9, 5]]))
+    crop = changed(
+        spark, coordinates, lambda image: straighten(image, F.lit([6, 2, 12, 2, 15, 11, 3, 11]), F.lit(3), F.lit(3))
+    )
+    assert (
+        crop[:, [0, 0, 2, 2, 1], [0, 2, 2, 0, 1]].T
+        == pytest.approx(np.array([[6, 2], [12, 2], [15, 11], [3, 11], [9, 5]]))
+    )
 
 
 def test_tracing_finds_the_corners_of_a_filled_outline(spark):
-    boxes = {"slanted": [[20, 40], [110, 10], [118, 38], [25, 75]], "keystone": [[40, 10], [80, 12], [100, 50], [22, 52]]}
+    boxes = {
+        "slanted": [[20, 40], [110, 10], [118, 38], [25, 75]], "keystone": [[40, 10], [80, 12], [100, 50], [22, 52]]
+    }
     rows = [(name, box, 200, 200) for name, box in (boxes | {"line": [[0, 0], [9, 0], [9, 2], [0, 2]]}).items()]
     outlines = spark.createDataFrame(rows, "name string, box array<array<int>>, width int, height int")
     masks = rasterize_polygons(outlines, ["name"], to_points("box"), "width", "height")
@@ -75,7 +88,9 @@ def test_normalising_can_be_undone(spark):
 
 def test_losses_from_logits_equal_those_from_probabilities(spark):
     def losses(values, from_logits):
-        pairs = spark.createDataFrame([((values,), ([1.0, 0.0],))], "prediction struct<voxels array<double>>, truth struct<voxels array<double>>")
+        pairs = spark.createDataFrame(
+            [((values,), ([1.0, 0.0],))], "prediction struct<voxels array<double>>, truth struct<voxels array<double>>"
+        )
         return by_voxel(pairs, []).agg(*mask_losses(from_logits)).collect()
 
     assert_rows(losses([0.0, float(np.log(3))], True), losses([0.5, 0.75], False))

@@ -28,7 +28,7 @@ def test_running_values_equal_those_of_a_window(request, rows, mode, by):
         "row_index": F.count("*").over(earlier),
         "n": F.count("*").over(whole),
         "v_before": F.zeroifnull(F.sum("v").over(earlier)),
-        "v_total": F.sum("v").over(whole),
+        "v_total": F.zeroifnull(F.sum("v").over(whole)),
         "last": F.last("v", True).over(earlier),
     }
     ordered = Ordered.of(rows, [F.desc("at")], by).row_index(size="n").prefix_sums("v").previous(last=F.col("v"))
@@ -42,7 +42,9 @@ def test_a_large_group_is_numbered_by_many_tasks(rows, many_tasks):
     assert max(tasks.values()) < sum(tasks.values()) / 3
 
 
-@pytest.mark.parametrize(("n", "fraction", "leading"), [(100, 0.29, 29), (4, 0.8, 3), (1, 0.8, 0), (3, 1.0, 3), (0, 0.5, 0)])
+@pytest.mark.parametrize(
+    ("n", "fraction", "leading"), [(100, 0.29, 29), (4, 0.8, 3), (1, 0.8, 0), (3, 1.0, 3), (0, 0.5, 0)]
+)
 def test_leading_share_is_exact(spark, n, fraction, leading):
     ids = spark.range(n)
     assert_rows(ids.where(in_leading_share(ids, "id", fraction)), [(at,) for at in range(leading)])

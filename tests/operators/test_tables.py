@@ -19,8 +19,15 @@ from tests.support import assert_rows
 def test_rank_correlations_match_all_pairs(spark, many_tasks):
     rng = np.random.default_rng(0)
     a = rng.integers(0, 70, 300)
-    groups = {None: (a, a // 3 + rng.integers(0, 20, 300)), "falling": (a[:9], -a[:9]), "flat": (a[:5], 0 * a[:5]), "lone": (a[:1], a[:1])}
-    rows = [(name, int(x), float(y)) for name, columns in groups.items() for x, y in zip(*columns)] + [("lone", None, 1.0)]
+    groups = {
+        None: (a, a // 3 + rng.integers(0, 20, 300)),
+        "falling": (a[:9], -a[:9]),
+        "flat": (a[:5], 0 * a[:5]),
+        "lone": (a[:1], a[:1]),
+    }
+    rows = (
+        [(name, int(x), float(y)) for name, columns in groups.items() for x, y in zip(*columns)] + [("lone", None, 1.0)]
+    )
     expected = [("flat", 5, None, None), ("lone", 1, None, None)]
     for name in (None, "falling"):
         signs = np.sign([np.subtract(one, other) for one, other in combinations(zip(*groups[name]), 2)])
@@ -52,7 +59,9 @@ def test_pivot_leaves_absent_cells_null(spark):
 
 def test_ensembles_and_noisy_or(spark):
     scores = spark.createDataFrame([(1, [0.5, 0.2]), (1, [0.2, 0.6]), (2, [0.1, 0.1])], "id int, scores array<double>")
-    assert_rows(aggregates.ensemble_scores(scores, ["id"], "scores", how="sum"), [(1, 2, [0.7, 0.8], 1), (2, 1, [0.1, 0.1], 0)])
+    assert_rows(
+        aggregates.ensemble_scores(scores, ["id"], "scores", how="sum"), [(1, 2, [0.7, 0.8], 1), (2, 1, [0.1, 0.1], 0)]
+    )
     assert_rows(scores.groupBy("id").agg(aggregates.noisy_or(F.col("scores")[0])), [(1, 0.6), (2, 0.1)])
 
 
@@ -63,12 +72,16 @@ def test_missing_values_differ_from_everything(spark):
 
 
 def test_top_ratios_are_distinct_and_finite(spark):
-    table = spark.createDataFrame([("a", 4, 2), ("a", 2, 1), (None, 2, 1), ("b", 9, 0), ("c", 1, 2)], "name string, x int, y int")
+    table = spark.createDataFrame(
+        [("a", 4, 2), ("a", 2, 1), (None, 2, 1), ("b", 9, 0), ("c", 1, 2)], "name string, x int, y int"
+    )
     assert_rows(relational.top_ratio(table, "name", "x", "y", k=2), [(1, "a", 2.0), (2, None, 2.0)])
 
 
 def test_the_earliest_of_tied_epochs_is_best(spark):
-    curve = spark.createDataFrame([(1, at, loss) for at, loss in enumerate([None, 3.0, 1.0, 2.0, 1.0])], "run int, epoch int, loss double")
+    curve = spark.createDataFrame(
+        [(1, at, loss) for at, loss in enumerate([None, 3.0, 1.0, 2.0, 1.0])], "run int, epoch int, loss double"
+    )
     flagged = sorted(flag_best_epochs(curve, "run", "epoch", "loss", mode="min").collect())
     assert [row.epoch for row in flagged if row.improved] == [1, 2]
     assert [row.epoch for row in flagged if row.is_best] == [2]
@@ -80,12 +93,18 @@ def test_the_earliest_of_tied_epochs_is_best(spark):
         lambda ids, seed: sampling.random_split(ids, "id", {"a": 1, "b": 3}, seed),
         lambda ids, seed: sampling.shuffled_batches(ids, "id", 7, seed),
         lambda ids, seed: sampling.undersample_majority(ids.withColumn("class", F.col("id") < 9), "class", "id", seed),
-        lambda ids, seed: sampling.sample_without_replacement(ids.withColumn("g", F.col("id") % 2), ["g"], ["id"], 5, seed),
+        lambda ids, seed: sampling.sample_without_replacement(
+            ids.withColumn("g", F.col("id") % 2), ["g"], ["id"], 5, seed
+        ),
     ],
 )
 def test_draws_depend_on_the_seed_but_not_on_the_layout(spark, draw):
     forwards, backwards = spark.range(0, 200, numPartitions=1), spark.range(199, -1, -1, numPartitions=5)
-    assert sorted(draw(forwards, 1).collect()) == sorted(draw(backwards, 1).collect()) != sorted(draw(forwards, 2).collect())
+    assert (
+        sorted(draw(forwards, 1).collect())
+        == sorted(draw(backwards, 1).collect())
+        != sorted(draw(forwards, 2).collect())
+    )
 
 
 def test_labels_are_drawn_with_their_softmax_chances(spark):
@@ -107,7 +126,9 @@ def test_feature_steps_learn_only_from_training_rows(spark):
 
 
 def test_a_flag_at_exactly_the_least_share_is_kept(spark):
-    flags = spark.createDataFrame([(["edge", "rare"],)] * 2 + [(["edge"],), (None,)] + [([],)] * 26, "flags array<string>")
+    flags = spark.createDataFrame(
+        [(["edge", "rare"],)] * 2 + [(["edge"],), (None,)] + [([],)] * 26, "flags array<string>"
+    )
     assert RareFlagPruner.fit(flags, "flags").kept == ["edge"]
 
 

@@ -10,7 +10,7 @@ from fitloom.operators.text.bleu import corpus_bleu
 from fitloom.operators.text.characters import char_ngram_counts, ngram_score
 from fitloom.operators.text.ciphers import GramModel, char_accuracy, random_key, refine_key
 from fitloom.operators.text.decoding import greedy_decode
-from fitloom.operators.text.sequences import decode_sequences, encode_sequences, normalize_terms
+from fitloom.operators.text.sequences import TermRules, decode_sequences, encode_sequences, normalize_terms
 from tests.support import assert_rows
 
 
@@ -25,7 +25,9 @@ def counts(docs):
 
 
 def test_vocabulary_orders_and_limits(counts, monkeypatch):
-    assert_rows(vocabulary.build_vocabulary(counts, order="alphabet", first_id=1), [(1, "a", 1), (2, "b", 3), (3, "c", 1)])
+    assert_rows(
+        vocabulary.build_vocabulary(counts, order="alphabet", first_id=1), [(1, "a", 1), (2, "b", 3), (3, "c", 1)]
+    )
     assert_rows(vocabulary.build_vocabulary(counts, min_df=2), [(0, "b", 3)])
     for limit in (10, 0):
         monkeypatch.setattr(vocabulary, "TOP_K_LIMIT", limit)
@@ -33,7 +35,9 @@ def test_vocabulary_orders_and_limits(counts, monkeypatch):
 
 
 def test_successors_without_wrapping(spark):
-    table = vocabulary.next_word_table(spark.createDataFrame([("a b a c",)], "text string"), tokenize("text"), wrap=False)
+    table = vocabulary.next_word_table(
+        spark.createDataFrame([("a b a c",)], "text string"), tokenize("text"), wrap=False
+    )
     assert_rows(table, [("a", "b", 1, 2), ("b", "a", 1, 1), ("c", None, None, 1)])
 
 
@@ -45,22 +49,30 @@ def test_decoding_undoes_encoding(docs, counts, nothing_is_small):
 
 
 def test_stop_words_lemmas_and_endings_are_parameters(spark):
-    words = spark.createDataFrame([("the", True, None), ("mice", False, "mouse")], "token string, is_stop boolean, lemma string")
+    listed = [("the", True, None), ("mice", False, "mouse")]
+    words = spark.createDataFrame(listed, "word string, is_stop boolean, lemma string")
     text = spark.createDataFrame([(1, "The mice hid boxes uh axes")], "id int, text string")
-    terms = normalize_terms(text, ["id"], tokenize("text"), words, endings=["s", "es"], extra_stop_words=["uh"])
-    assert_rows(terms, [(1, ["mouse", "hid", "box", "axe"])])
+    rules = TermRules(endings=["s", "es"], stop_words=["uh"], lemmas={"hid": "hide"})
+    assert_rows(normalize_terms(text, ["id"], tokenize("text"), words, rules), [(1, ["mouse", "hide", "box", "axe"])])
 
 
 def test_bleu_clips_repeats_and_punishes_brevity(spark):
     rows = [("same", "a b c d", "a b c d"), ("short", "a b c d", "a b c d e"), ("repeats", "a a a a", "a b a c")]
     table = spark.createDataFrame(rows, "g string, given string, truth string").withColumn("id", F.lit(1))
     scores = corpus_bleu(table, "id", tokenize("given"), tokenize("truth"), ["g"]).select("g", "matches", "bleu")
-    assert_rows(scores, [("same", [4, 3, 2, 1], 100.0), ("short", [4, 3, 2, 1], 100 * math.exp(-0.25)), ("repeats", [2, 0, 0, 0], 0.0)])
+    assert_rows(
+        scores,
+        [("same", [4, 3, 2, 1], 100.0), ("short", [4, 3, 2, 1], 100 * math.exp(-0.25)), ("repeats", [2, 0, 0, 0], 0.0)],
+    )
 
 
 def test_grams_are_counted_per_group_and_never_span_texts(spark):
-    texts = spark.createDataFrame([(None, "a😀a😀"), (None, "a"), ("x", "😀a"), ("y", None)], "g string, text string").coalesce(1)
-    assert_rows(char_ngram_counts(texts, "text", [2], ["g"]), [(None, 2, "a😀", 2), (None, 2, "😀a", 1), ("x", 2, "😀a", 1)])
+    texts = spark.createDataFrame(
+        [(None, "a😀a😀"), (None, "a"), ("x", "😀a"), ("y", None)], "g string, text string"
+    ).coalesce(1)
+    assert_rows(
+        char_ngram_counts(texts, "text", [2], ["g"]), [(None, 2, "a😀", 2), (None, 2, "😀a", 1), ("x", 2, "😀a", 1)]
+    )
 
 
 @pytest.mark.parametrize("mode", ["many_tasks", "nothing_is_small"])
@@ -75,7 +87,11 @@ def test_key_search_recovers_random_keys(spark):
     symbols, text = "aehnst ", "she sent the ten hens that ate the nests at the east sea then he sat " * 20
     texts = spark.range(5).withColumn("plain", F.lit(text))
     coded = texts.withColumn("coded", substitute_chars("plain", symbols, random_key(symbols, Draws(0, "id"))))
-    rows = refine_key(coded, "coded", GramModel.fit(texts, "plain", symbols)).select("coded", char_accuracy("plain", "decoded")).collect()
+    rows = (
+        refine_key(coded, "coded", GramModel.fit(texts, "plain", symbols))
+        .select("coded", char_accuracy("plain", "decoded"))
+        .collect()
+    )
     assert len({row[0] for row in rows}) == 5 and {row[1] for row in rows} == {1.0}
 
 
@@ -86,5 +102,9 @@ def test_greedy_decoding_stops_at_the_end_marker_or_the_length_limit(spark):
         return said[:, None] == range(10)
 
     rows = [(at, [2, *[4 + at % 5] * (at % 7), 3]) for at in range(300)] + [(-1, [2, 9, 3])]
-    decoded = spark.createDataFrame(rows, "id int, ids array<int>").coalesce(1).select("id", greedy_decode("ids", lambda: echo))
+    decoded = (
+        spark.createDataFrame(rows, "id int, ids array<int>")
+        .coalesce(1)
+        .select("id", greedy_decode("ids", lambda: echo))
+    )
     assert_rows(decoded, [(at, ids[1:-1]) for at, ids in rows[:-1]] + [(-1, [9] * 6)])

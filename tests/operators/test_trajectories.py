@@ -10,7 +10,10 @@ from fitloom.operators.trajectories.values import fit_q_table
 from tests.support import assert_rows
 
 
-@pytest.mark.parametrize(("gamma", "lam", "chunk_steps"), [(0.99, 0.92, 1024), (0.99, 0.92, 7), (1.0, 1.0, 64), (0.1, 0.1, 1024), (0.9, 0.0, 1024)])
+@pytest.mark.parametrize(
+    ("gamma", "lam", "chunk_steps"),
+    [(0.99, 0.92, 1024), (0.99, 0.92, 7), (1.0, 1.0, 64), (0.1, 0.1, 1024), (0.9, 0.0, 1024)],
+)
 def test_long_episodes_with_gaps_follow_the_recursion(spark, many_tasks, gamma, lam, chunk_steps):
     rng = np.random.default_rng(0)
     rows = [(1, step, *rng.normal(size=2).tolist()) for step in np.cumsum(rng.integers(1, 3, 2500)).tolist()]
@@ -23,7 +26,9 @@ def test_long_episodes_with_gaps_follow_the_recursion(spark, many_tasks, gamma,
 
 
 def test_replay_draws_evenly_from_the_most_recent_steps(spark, many_tasks):
-    log = spark.range(100).select("id", F.lit(1).alias("run"), F.expr("id div 7 AS episode_id"), F.expr("id % 7 AS step_no"))
+    log = spark.range(100).select(
+        "id", F.lit(1).alias("run"), F.expr("id div 7 AS episode_id"), F.expr("id % 7 AS step_no")
+    )
     buffer = ReplayBuffer(log, ["run"])
     assert sorted(row.id for row in buffer.sample(capacity=5, n=9, replace=False).collect()) == [95, 96, 97, 98, 99]
     drawn = Counter(row.id for row in buffer.sample(capacity=4, n=4000, replace=True).collect())

@@ -11,7 +11,9 @@ from tests.support import assert_rows, finite, finite_vector, read_csv, read_tab
 
 @pytest.fixture(scope="module")
 def steps(tables):
-    return sorted(read_table(tables, "transitions", "episode_id", "step_no"), key=lambda step: (step.episode_id, step.step_no))
+    return sorted(
+        read_table(tables, "transitions", "episode_id", "step_no"), key=lambda step: (step.episode_id, step.step_no)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -81,13 +83,17 @@ def test_cloned_policy_matches_numpy(spark, tables, steps):
     phases = np.array([step.phase for step in usable])
     actions = x @ np.linalg.lstsq(x[phases == "train"], y[phases == "train"])[0]
     errors = {phase: ((actions - y)[phases == phase] ** 2).mean() for phase in set(phases)}
-    expected = [(step.episode_id, step.step_no, step.phase, action, errors[step.phase]) for step, action in zip(usable, actions)]
+    expected = [
+        (step.episode_id, step.step_no, step.phase, action, errors[step.phase]) for step, action in zip(usable, actions)
+    ]
     assert_rows(agents.behaviour_cloning(spark, tables), expected)
 
 
 def test_any_saved_network_scores_the_states_that_fit_it(spark, tables, steps, out):
     rng = np.random.default_rng(0)
-    first, second = Layer(rng.normal(size=(3, 7)), rng.normal(size=7), "relu"), Layer(rng.normal(size=(7, 2)), np.ones(2))
+    first, second = (
+        Layer(rng.normal(size=(3, 7)), rng.normal(size=7), "relu"), Layer(rng.normal(size=(7, 2)), np.ones(2))
+    )
     DenseNetwork([first, second]).save(spark, out)
     expected = [
         (step.episode_id, step.step_no, (step.state_vec @ first.weights + first.bias).clip(0) @ second.weights + 1)
@@ -100,7 +106,9 @@ def test_any_saved_network_scores_the_states_that_fit_it(spark, tables, steps, o
 def test_each_run_gets_its_own_curve_files(spark, tables, out):
     rows = agents.run_learning_curves(spark, tables, out).collect()
     runs = {row.run_id for row in rows}
-    written = [(run_id, int(line["epoch_no"])) for run_id in runs for line in read_csv(f"{out}/curves/run_id={run_id}", ";")]
+    written = [
+        (run_id, int(line["epoch_no"])) for run_id in runs for line in read_csv(f"{out}/curves/run_id={run_id}", ";")
+    ]
     assert_rows(written, [row[:2] for row in rows])
     summary = [(int(line["run_id"]), int(line["epoch_no"])) for line in read_csv(f"{out}/summary", ";")]
     assert_rows(summary, [row[:2] for row in rows if row.is_best])

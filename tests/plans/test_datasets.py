@@ -22,7 +22,9 @@ def test_random_split_has_the_asked_shares(spark, medium_tables):
 
 
 def test_only_the_largest_class_is_cut(spark, medium_tables):
-    train = {(row.room_type, row.listing_id) for row in read_table(medium_tables, "listings") if row.data_split == "train"}
+    train = {
+        (row.room_type, row.listing_id) for row in read_table(medium_tables, "listings") if row.data_split == "train"
+    }
     sizes = Counter(room_type for room_type, _ in train if room_type is not None)
     rows = sorted(datasets.undersample_majority(spark, medium_tables).collect())
     sizes[sizes.most_common(1)[0][0]] = min(sizes.values())

@@ -26,7 +26,10 @@ def features(texts, training_ids, weighted, max_df=math.inf):
     kept = {key: {term: n for term, n in own.items() if 3 <= df[term] <= max_df} for key, own in counts.items()}
     if not weighted:
         return kept
-    raw = {key: {t: n * (math.log((1 + len(training_ids)) / (1 + df[t])) + 1) for t, n in own.items()} for key, own in kept.items()}
+    raw = {
+        key: {t: n * (math.log((1 + len(training_ids)) / (1 + df[t])) + 1) for t, n in own.items()}
+        for key, own in kept.items()
+    }
     return {key: {term: weight / math.hypot(*own.values()) for term, weight in own.items()} for key, own in raw.items()}
 
 
@@ -34,7 +37,9 @@ def test_cleaned_splits_are_written_apart(spark, tables, out):
     rows = dialogues.dialogue_clean(spark, tables, out).collect()
     for split in ("train", "test"):
         lines = read_csv(f"{out}/clean/{split}")
-        written = [(int(line["dialogue_id"]), split, line["clean_text"], json.loads(line["genre_list"])) for line in lines]
+        written = [
+            (int(line["dialogue_id"]), split, line["clean_text"], json.loads(line["genre_list"])) for line in lines
+        ]
         assert_rows(written, [row for row in rows if row.data_split == split])
 
 
@@ -48,7 +53,10 @@ def test_smooth_tfidf_matches_its_formula(spark, tables):
 @pytest.mark.parametrize("job", [dialogues.genre_count_classifier, dialogues.genre_tfidf_classifier])
 def test_genre_predictions_are_those_of_the_exact_optimum(spark, medium_tables, out, job):
     texts, rows = cleaned(medium_tables), job(spark, medium_tables, out).collect()
-    assert {row.dialogue_id for row in rows} == {key for key, (split, _, genres) in texts.items() if split == "test" or genres}
+    assert (
+        {row.dialogue_id for row in rows}
+        == {key for key, (split, _, genres) in texts.items() if split == "test" or genres}
+    )
     assert all(row.label is None if row.role == "test" else row.label in texts[row.dialogue_id][2] for row in rows)
     fit = [row for row in rows if row.role == "fit"]
     values = features(texts, [row.dialogue_id for row in fit], weighted=job is dialogues.genre_tfidf_classifier)

@@ -38,7 +38,9 @@ def paired(files, kind, other):
 
 def masked_photos(files):
     pairs = paired(files, "photo", "photo_mask")
-    return {key: (photo, mask) for key, (photo, mask) in pairs.items() if len(photo) == 3 and mask.shape == photo[:1].shape}
+    return {
+        key: (photo, mask) for key, (photo, mask) in pairs.items() if len(photo) == 3 and mask.shape == photo[:1].shape
+    }
 
 
 def distances(files):
@@ -73,9 +75,11 @@ def test_cases_are_validated_and_stacked(spark, tables, files, out):
         else:
             status, ct, pt = "ok" if "mask" in case else "unlabelled", case["ct"].volume, case["pt"].volume
             stacked = np.stack([ct.clip(-1024, 1024) / 1024, (pt - pt.mean()) / (pt.std() + 1e-3)], axis=-1).ravel()
-        expected.append((case_id, *(case[kind].file_path if kind in case else None for kind in SCAN_KINDS), status, stacked))
+        expected.append(
+            (case_id, *(case[kind].file_path if kind in case else None for kind in SCAN_KINDS), status, stacked)
+        )
     assert_rows(imaging.scan_case_prepare(spark, tables, out), expected)
-    kept = pq.read_table(f"{out}/data_split=test")["case_id"].to_pylist()
+    kept = pq.read_table(f"{out}/usable=true/data_split=test")["case_id"].to_pylist()
     assert set(kept) == {row[0] for row in expected if row[-1] is not None and row[1].startswith("test")}
 
 
@@ -103,7 +107,9 @@ def test_gamma_curves(spark, tables, files):
     for file in sound(files, "pt"):
         values = file.volume.ravel()
         bent = curve(-values)
-        expected.append((file.case_id, curve(values), values.mean() - (bent - bent.mean()) / (bent.std() + 1e-8) * values.std()))
+        expected.append(
+            (file.case_id, curve(values), values.mean() - (bent - bent.mean()) / (bent.std() + 1e-8) * values.std())
+        )
     assert_rows(imaging.scan_gamma(spark, tables), expected)
 
 
@@ -159,7 +165,9 @@ def test_side_by_side_photos_are_halved(spark, tables, files):
     expected = []
     for file in sound(files, "photo"):
         half, scaled = file.nx // 2, file.volume / 127.5 - 1
-        expected += [(file.case_id, half, scaled[..., :half].ravel(), scaled[..., half : 2 * half].ravel())] if half else []
+        expected += (
+            [(file.case_id, half, scaled[..., :half].ravel(), scaled[..., half : 2 * half].ravel())] if half else []
+        )
     assert_rows(imaging.paired_photo_split(spark, tables), expected)
 
 
@@ -197,7 +205,9 @@ def test_augmented_masks_move_with_their_photos(spark, tables, files):
     noise, simulated = [], []
     for row in rows:
         flips = [axis for axis, flag in ((2, row.flip_x), (1, row.flip_y)) if flag]
-        photo, mask = (np.flip(v, flips).transpose((0, 2, 1) if row.transposed else (0, 1, 2)) for v in pairs[row.case_id])
+        photo, mask = (
+            np.flip(v, flips).transpose((0, 2, 1) if row.transposed else (0, 1, 2)) for v in pairs[row.case_id]
+        )
         assert row.mask_pixels == mask.ravel().tolist() and 0.5 <= row.gamma <= 2 and 0.03 <= row.noise_var <= 0.1
         clean = (photo.ravel() / 255) ** row.gamma
         noise += list(row.pixels - clean)

@@ -55,7 +55,9 @@ def test_mask_runs_match_a_test_of_every_pixel(spark, tables, photos):
                     on_outline |= xs * crossing.denominator == crossing.numerator
                     inside ^= (xs * crossing.denominator > crossing.numerator) & (y > min(y1, y2))
             changes = np.flatnonzero(np.diff(inside & ~on_outline, prepend=False, append=False)).tolist()
-            expected += [(photo.photo_id, plate_no, y, first, end - 1) for first, end in zip(changes[::2], changes[1::2])]
+            expected += [
+                (photo.photo_id, plate_no, y, first, end - 1) for first, end in zip(changes[::2], changes[1::2])
+            ]
     assert_rows(plates.plate_masks(spark, tables), expected)
 
 
@@ -65,7 +67,15 @@ def test_training_samples(spark, tables, photos, out):
     counts = Counter("".join(text or "" for *_, text in quads(splits["train"])))
     numbers = {symbol: at for at, symbol in enumerate(sorted(counts, key=lambda symbol: (-counts[symbol], symbol)), 1)}
     expected = [
-        (photo.photo_id, plate_no, boxed, split, np.ravel(coords).clip(0), text, [numbers.get(symbol, 0) for symbol in text])
+        (
+            photo.photo_id,
+            plate_no,
+            boxed,
+            split,
+            np.ravel(coords).clip(0),
+            text,
+            [numbers.get(symbol, 0) for symbol in text],
+        )
         for split, members in splits.items()
         for photo, plate_no, box, text in quads(members)
         for boxed, coords in ((False, box), (True, [box.min(axis=0), box.max(axis=0)]))
@@ -79,7 +89,9 @@ def test_training_samples(spark, tables, photos, out):
 def test_reading(spark, tables, photos, out):
     def text_of(found):
         readings = (found["box_frames"], found["quad_frames"])
-        usable = [frames for frames in readings if len(frames or []) == 16 and all(finite_vector(f, 23) for f in frames)]
+        usable = [
+            frames for frames in readings if len(frames or []) == 16 and all(finite_vector(f, 23) for f in frames)
+        ]
         labels = np.sum(usable, axis=0).argmax(axis=1) if usable else []
         return "".join("-0123456789ABCEHKMOPTXY"[label] for label, _ in groupby(labels) if label)
 

@@ -41,11 +41,17 @@ def listings(tables):
     activity = {row[0]: (row[1], row[5]) for row in run_sql(rentals.listing_review_activity, tables)[1]}
     for row in rows:
         located = finite(row.longitude) and finite(row.latitude)
-        shape = next((shape for shape in shapes if located and contains(shape.rings, row.longitude, row.latitude)), None)
+        shape = next(
+            (shape for shape in shapes if located and contains(shape.rings, row.longitude, row.latitude)), None
+        )
         row.shape_no, row.neighbourhood = (shape.shape_no, shape.neighbourhood) if shape else (None, None)
-        row.flags = [name for name, words in AMENITY_KEYWORDS.items() if any(word in (row.amenities or "") for word in words)]
+        row.flags = [
+            name for name, words in AMENITY_KEYWORDS.items() if any(word in (row.amenities or "") for word in words)
+        ]
         row.tokens = sorted(re.findall(r"\w\w+", f"{row.room_type or ''} {row.neighbourhood or ''}".lower()))
-        row.scaled, (row.frequency, row.days_active) = scaled[row.listing_id], activity.get(row.listing_id, (None, None))
+        row.scaled, (row.frequency, row.days_active) = (
+            scaled[row.listing_id], activity.get(row.listing_id, (None, None))
+        )
     train = [row for row in rows if row.data_split == "train"]
     counts = Counter(flag for row in train for flag in row.flags)
     for row in rows:
@@ -65,7 +71,11 @@ def test_rare_amenities_are_dropped(spark, tables, listings):
 
 def test_training_and_scoring_features_share_their_fitted_state(spark, tables, listings, out):
     train = [row for row in listings if row.data_split == "train"]
-    kept = [r for r in train if finite(r.price) and r.price and r.neighbourhood and (r.frequency or 0) > 3 and r.days_active != 0]
+    kept = [
+        r
+        for r in train
+        if finite(r.price) and r.price and r.neighbourhood and (r.frequency or 0) > 3 and r.days_active != 0
+    ]
 
     def known(rows, name):
         return [getattr(row, name) for row in rows if getattr(row, name) is not None]
@@ -75,7 +85,10 @@ def test_training_and_scoring_features_share_their_fitted_state(spark, tables, l
         low, high = min(known(kept, name)), max(known(kept, name))
         return 0.0 if value is None else (value - low) / (high - low)
 
-    expected = [(r.listing_id, r.price, r.scaled, r.flags, r.tokens, scaled(r, "frequency"), scaled(r, "days_active")) for r in kept]
+    expected = [
+        (r.listing_id, r.price, r.scaled, r.flags, r.tokens, scaled(r, "frequency"), scaled(r, "days_active"))
+        for r in kept
+    ]
     assert_rows(rentals.listing_training_features(spark, tables, out), expected)
 
     seen = {token for row in train for token in row.tokens}
@@ -130,7 +143,9 @@ def test_gradient_regression_matches_descent_over_the_rows(spark, tables, listin
         weights, steps = weights - move, steps + 1
         if np.linalg.norm(move) <= 1e-4:
             break
-    expected = [(r.listing_id, r.price, [*rooms(r), 1] @ weights if finite_vector(rooms(r)) else None, steps) for r in listings]
+    expected = [
+        (r.listing_id, r.price, [*rooms(r), 1] @ weights if finite_vector(rooms(r)) else None, steps) for r in listings
+    ]
     assert_rows(rentals.gradient_regression_model(spark, tables), expected)
 
 

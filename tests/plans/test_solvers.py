@@ -22,7 +22,10 @@ class Problem:
             errors = self.x @ w - self.reward
             return (errors**2).mean() / 2, errors @ self.x / len(self.x)
         margins = self.signed @ w
-        return np.logaddexp(0, -margins).mean() + 0.005 * w @ w, 0.01 * w - 1 / (1 + np.exp(margins)) @ self.signed / len(self.x)
+        return (
+            np.logaddexp(0, -margins).mean() + 0.005 * w @ w,
+            0.01 * w - 1 / (1 + np.exp(margins)) @ self.signed / len(self.x),
+        )
 
     def objective(self, loss, w):
         return self.smooth(loss, w)[0] + (loss == "logistic") * 0.01 * np.abs(w).sum()
@@ -55,7 +58,12 @@ def large_problem(large_tables):
 def test_objectives_and_gradients(spark, tables, problem):
     w = (np.arange(19) - 9) / 10
     expected = [
-        (loss, at, problem.objective(loss, w), (problem.objective(loss, w + nudge) - problem.objective(loss, w - nudge)) / 2e-5)
+        (
+            loss,
+            at,
+            problem.objective(loss, w),
+            (problem.objective(loss, w + nudge) - problem.objective(loss, w - nudge)) / 2e-5,
+        )
         for loss in ("squared", "logistic")
         for at, nudge in enumerate(1e-5 * np.eye(19))
     ]

@@ -52,7 +52,9 @@ def test_ratings_nearly_minimise_the_penalised_loss(train, ratings):
     for _ in range(150):
         for kind, (_, at) in kinds.items():
             p, ridge = sigmoid(logits()), kind != "intercept"
-            weights[kind] -= (np.bincount(at, p - answer) + ridge * weights[kind]) / (np.bincount(at, p * (1 - p)) + ridge)
+            weights[kind] -= (np.bincount(at, p - answer) + ridge * weights[kind]) / (
+                np.bincount(at, p * (1 - p)) + ridge
+            )
     assert reached < 1.001 * objective()
 
 
@@ -70,17 +72,25 @@ def test_em_matches_the_update_written_out(spark, tables, train, out):
 
 def test_forecast_ranks_teams_by_their_rated_players(spark, tables, answers, ratings, out):
     entries = defaultdict(list)
-    for (tourn_id, entry_no, total), rows in answers[answers.season == "test"].groupby(["tourn_id", "entry_no", "total_answers"]):
-        skills = sorted(ratings["player", player].weight for player in set(rows.player_id) if ("player", player) in ratings)
+    for (tourn_id, entry_no, total), rows in answers[answers.season == "test"].groupby(
+        ["tourn_id", "entry_no", "total_answers"]
+    ):
+        skills = sorted(
+            ratings["player", player].weight for player in set(rows.player_id) if ("player", player) in ratings
+        )
         if skills:
             strength = 1 - math.prod(1 - sigmoid(ratings["intercept", 0].weight + skill) for skill in skills)
             entries[int(tourn_id)].append((int(entry_no), len(skills), int(total), strength))
     expected, kendalls = [], []
     for tourn_id, teams in entries.items():
         true, predicted = (np.argsort(np.argsort([-team[at] for team in teams], kind="stable")) + 1 for at in (2, 3))
-        signs = [np.sign((true[i] - true[j]) * (predicted[i] - predicted[j])) for i, j in combinations(range(len(teams)), 2)]
+        signs = [
+            np.sign((true[i] - true[j]) * (predicted[i] - predicted[j])) for i, j in combinations(range(len(teams)), 2)
+        ]
         both = (np.corrcoef(true, predicted)[0, 1], np.mean(signs)) if signs else (None, None)
-        expected += [(tourn_id, *team[:3], int(t), team[3], int(p), *both) for team, t, p in zip(teams, true, predicted)]
+        expected += [
+            (tourn_id, *team[:3], int(t), team[3], int(p), *both) for team, t, p in zip(teams, true, predicted)
+        ]
         kendalls += [both[1]] if signs else []
     assert_rows(tournaments.team_rank_forecast(spark, tables, out), expected)
     assert float(read_csv(out)[0]["mean_kendall"]) == pytest.approx(np.mean(kendalls))

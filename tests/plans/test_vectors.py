@@ -25,7 +25,9 @@ class Space:
 class Languages:
     def __init__(self, folder):
         words = read_table(folder, "lexicon")
-        self.src, self.trg = (Space([(w.word, w.word_vector) for w in words if w.lang == lang], 25) for lang in ("src", "trg"))
+        self.src, self.trg = (
+            Space([(w.word, w.word_vector) for w in words if w.lang == lang], 25) for lang in ("src", "trg")
+        )
         entries = [(w.word, target, w.dict_split) for w in words if w.lang == "src" for target in w.translations or []]
         self.pairs = [entry for entry in entries if entry[0] in self.src.vectors and entry[1] in self.trg.vectors]
         x = np.array([self.src.vectors[source] for source, _, split in self.pairs if split == "train"])
@@ -41,7 +43,10 @@ def languages(tables):
 
 
 def test_both_maps_match_numpy(spark, tables, languages):
-    for job, matrix in ((translation.embedding_linear_map, languages.linear), (translation.embedding_orthogonal_map, languages.orthogonal)):
+    for job, matrix in (
+        (translation.embedding_linear_map, languages.linear),
+        (translation.embedding_orthogonal_map, languages.orthogonal),
+    ):
         assert_rows(job(spark, tables), [(*position, weight) for position, weight in np.ndenumerate(matrix)])
 
 
@@ -50,7 +55,9 @@ def test_precision_at_k_matches_brute_force(spark, tables, languages):
     expected = []
     for name, matrix in (("linear", languages.linear), ("orthogonal", languages.orthogonal)):
         for k in (1, 5, 10):
-            hits = sum(target in dict(languages.trg.nearest([*x, 1][: len(matrix)] @ matrix, k)) for x, target in held_out)
+            hits = sum(
+                target in dict(languages.trg.nearest([*x, 1][: len(matrix)] @ matrix, k)) for x, target in held_out
+            )
             expected.append((name, k, len(held_out), hits, hits / len(held_out)))
     assert_rows(translation.translation_precision_at_k(spark, tables), expected)
 
@@ -62,7 +69,9 @@ def test_word_by_word_translation_matches_brute_force(spark, tables, languages):
         words, last, unknown = [], None, 0
         for token in tokens_of(pair.src):
             if token in languages.src.vectors:
-                words.append(last := languages.trg.nearest(languages.src.vectors[token] @ languages.orthogonal, 1)[0][0])
+                words.append(
+                    last := languages.trg.nearest(languages.src.vectors[token] @ languages.orthogonal, 1)[0][0]
+                )
             else:
                 words.append(successors.get(last, token))
                 unknown += 1
@@ -83,7 +92,9 @@ def test_word_neighbours_match_brute_force(spark, tables, languages, out):
 
 def test_embedding_neighbours_match_brute_force(spark, tables):
     space = Space([(row.vec_id, row.embedding) for row in read_table(tables, "embeddings")], 64)
-    expected = [(key, place, *found) for key, v in space.vectors.items() for place, found in enumerate(space.nearest(v, 10), 1)]
+    expected = [
+        (key, place, *found) for key, v in space.vectors.items() for place, found in enumerate(space.nearest(v, 10), 1)
+    ]
     assert_rows(embeddings.embedding_neighbours(spark, tables), expected)
 
 
@@ -98,11 +109,16 @@ def test_linear_head_is_close_to_the_exact_optimum(spark, tables, out):
         (exact,) = chances([rows[row.vec_id].embedding])
         assert [row.probability, exact.max()] == pytest.approx([exact[classes.index(row.predicted)]] * 2, abs=0.002)
     reported = {line["is_train"]: float(line["accuracy"]) for line in read_csv(out)}
-    assert reported["true"] == pytest.approx(np.mean([row.predicted == rows[row.vec_id].label for row in result if row.is_train]))
+    assert (
+        reported["true"]
+        == pytest.approx(np.mean([row.predicted == rows[row.vec_id].label for row in result if row.is_train]))
+    )
 
 
 def test_sampled_classes_follow_the_softmax(spark, tables):
-    scores = {row.vec_id: np.array(row.embedding) for row in read_table(tables, "embeddings") if finite_vector(row.embedding)}
+    scores = {
+        row.vec_id: np.array(row.embedding) for row in read_table(tables, "embeddings") if finite_vector(row.embedding)
+    }
     rows = embeddings.temperature_sampling(spark, tables).collect()
     expected = [
         (key, setting, temperature, int(own.argmax()), 1 / np.exp((own - own.max()) / temperature).sum())
@@ -112,5 +128,7 @@ def test_sampled_classes_follow_the_softmax(spark, tables):
     assert_rows([row[:5] for row in rows], expected)
     assert all(0 <= row.drawn < len(scores[row.vec_id]) for row in rows)
     for setting in range(1, 6):
-        mass, hits = np.sum([(row.best_chance, row.drawn == row.best) for row in rows if row.setting_no == setting], axis=0)
+        mass, hits = np.sum(
+            [(row.best_chance, row.drawn == row.best) for row in rows if row.setting_no == setting], axis=0
+        )
         assert abs(hits - mass) < 4 * math.sqrt(mass)

@@ -59,7 +59,9 @@ def test_lines_hold_any_count_of_numbers(spark, tmp_path):
 
 def test_word_vector_files_have_a_header_and_lose_nothing(spark, out):
     rows = [("12", [float(np.float32(0.1)), -2.0]), ("a b\n%20", [1.0, 0.0]), ("short", [1.0]), ("none", None)]
-    write_word_vectors(spark.createDataFrame(rows, "word string, vector array<float>").coalesce(1), "word", "vector", out, 2)
+    write_word_vectors(
+        spark.createDataFrame(rows, "word string, vector array<float>").coalesce(1), "word", "vector", out, 2
+    )
     (file,) = Path(out).glob("*.gz")
     assert gzip.decompress(file.read_bytes()).startswith(b"4 2\n12 0.1 -2.0\n")
     words, rejected = read_word_vectors(spark, out, 2)
@@ -69,7 +71,12 @@ def test_word_vector_files_have_a_header_and_lose_nothing(spark, out):
 
 def test_a_tree_is_written_in_order_and_listed_in_natural_order(spark, tmp_path, out):
     root = str(tmp_path / "a tree")
-    rows = [("val/no_tumour/case10.x", b"b", 2), ("val/no_tumour/case10.x", b"a", 1), ("train/é 1%/case9.x", b"c", 1), ("top", b"d", 1)]
+    rows = [
+        ("val/no_tumour/case10.x", b"b", 2),
+        ("val/no_tumour/case10.x", b"a", 1),
+        ("train/é 1%/case9.x", b"c", 1),
+        ("top", b"d", 1),
+    ]
     write_tree(spark.createDataFrame(rows, "path string, content binary, at int"), root, ["at"])
     assert_rows(read_tree(spark, root), [(rows[0][0], 2, b"ab"), (rows[2][0], 1, b"c"), ("top", 1, b"d")])
     imaging.list_image_folder(spark, root, out)
@@ -86,10 +93,19 @@ def test_a_path_cannot_leave_the_tree(spark, tmp_path, out):
 def test_photos_and_scans_are_decoded_and_broken_files_set_aside(spark, tmp_path, out):
     volume = spark.createDataFrame([(2, 1, 2, [1.0, 2.0, 3.0, -4.5])], "nx int, ny int, nz int, voxels array<float>")
     nifti = bytes(volume.select(encode_nifti(image_struct(), F.lit([0.5, 1.0, 2.0]))).first()[0])
-    big_endian = struct.pack(">i36x8h14x2h2x8f3f224x4s4x2h", 348, 2, 2, 1, *[0] * 5, 4, 16, *[0] * 8, 352, 2, 1, b"n+1", 5, -5)
+    big_endian = struct.pack(
+        ">i36x8h14x2h2x8f3f224x4s4x2h", 348, 2, 2, 1, *[0] * 5, 4, 16, *[0] * 8, 352, 2, 1, b"n+1", 5, -5
+    )
     bitmap = struct.pack("<2sI4xIIiiHH24x", b"BM", 62, 54, 40, 2, 1, 1, 24) + bytes([3, 2, 1, 30, 20, 200, 0, 0])
     # The broken files are made up for the test.
-    files = {"a.nii.gz": nifti, "b.nii": big_endian, "c d+%20.bmp": bitmap, "cut.nii.gz": nifti[:40], "text.png": b"hello", "notes.txt": b"x"}
+    files = {
+        "a.nii.gz": nifti,
+        "b.nii": big_endian,
+        "c d+%20.bmp": bitmap,
+        "cut.nii.gz": nifti[:40],
+        "text.png": b"hello",
+        "notes.txt": b"x",
+    }
     (tmp_path / "tree").mkdir()
     for name, content in files.items():
         (tmp_path / "tree" / name).write_bytes(content)
@@ -111,7 +127,9 @@ def test_versioned_table_shows_the_latest_committed_row_per_key(spark, out):
     table.commit(spark.createDataFrame([(None, None), ("b", 2)], schema))
     table.commit(spark.createDataFrame([("a", 99)], schema), version=1)
     with pytest.raises(Exception, match="failed write"):
-        table.commit(spark.range(1).select(F.lit("a").alias("key"), F.raise_error("failed write").cast("int").alias("value")))
+        table.commit(
+            spark.range(1).select(F.lit("a").alias("key"), F.raise_error("failed write").cast("int").alias("value"))
+        )
     assert_rows(table.read(), [("a", 1), (None, None), ("b", 2)])
     table.compact()
     table.commit(spark.createDataFrame([("b", 3)], schema))

@@ -14,7 +14,11 @@ from tests.support import assert_rows
 def messages(spark, **handlers):
     """One user's messages, by handler and second. The second is also the message's id."""
     start = datetime(2022, 1, 1, tzinfo=UTC)
-    rows = [(at, start + timedelta(seconds=at), 1, name, "Yes", "yes", "no") for name, seconds in handlers.items() for at in seconds]
+    rows = [
+        (at, start + timedelta(seconds=at), 1, name, "Yes", "yes", "no")
+        for name, seconds in handlers.items()
+        for at in seconds
+    ]
     return spark.createDataFrame(rows, SCHEMAS["bot_updates"])
 
 

@@ -51,7 +51,9 @@ def deliver_in_pieces(run, tables, name, inbox):
     ],
 )
 def test_late_and_repeated_rows_across_a_restart(spark, tables, tmp_path, out, job, name, whole_table_job):
-    result = deliver_in_pieces(lambda inbox: job(spark, inbox, out, files_per_batch=1), tables, name, tmp_path / "inbox")
+    result = deliver_in_pieces(
+        lambda inbox: job(spark, inbox, out, files_per_batch=1), tables, name, tmp_path / "inbox"
+    )
     assert_rows(result, run_sql(whole_table_job, tables)[1])
 
 

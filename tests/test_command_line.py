@@ -11,8 +11,20 @@ from tests.support import read_csv
 def test_a_job_runs_on_files_and_saves_its_result(spark, tmp_path, out):
     (tmp_path / "prices").mkdir()
     (tmp_path / "prices" / "a.txt").write_text("1 2\n6\n")
-    main(["summarise_price_files", "--input-dir", f"{tmp_path}/prices", "--output-dir", f"{out}/csv", "--save", f"{out}/table"])
-    assert pq.read_table(f"{out}/table").to_pylist() == [{"n": 3, "mean_price": 3.0, "var_price": pytest.approx(14 / 3)}]
+    main(
+        [
+            "summarise_price_files",
+            "--input-dir",
+            f"{tmp_path}/prices",
+            "--output-dir",
+            f"{out}/csv",
+            "--save",
+            f"{out}/table",
+        ]
+    )
+    assert (
+        pq.read_table(f"{out}/table").to_pylist() == [{"n": 3, "mean_price": 3.0, "var_price": pytest.approx(14 / 3)}]
+    )
     assert read_csv(f"{out}/csv")[0]["mean_price"] == "3.0"
 
 
