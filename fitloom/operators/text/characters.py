@@ -10,6 +10,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -130,7 +131,8 @@ def next_character_windows(
         owner = pc.list_parent_indices(batch["starts"]).to_numpy()
         start = batch["starts"].flatten().to_numpy()
         text_offsets = np.cumsum([0, *map(len, texts)])
-        ids = alphabet.encode("".join(texts))[(text_offsets[owner] + start)[:, None] + np.arange(length + 1)]
+        numbers = np.pad(alphabet.encode("".join(texts)), (0, length + 1))
+        ids = sliding_window_view(numbers, length + 1)[text_offsets[owner] + start]
         window_no = np.arange(len(owner)) - np.searchsorted(owner, owner)
         return [batch[key].take(owner), window_no, start, from_matrix(ids[:, :-1]), from_matrix(ids[:, 1:])]
 

@@ -8,10 +8,17 @@ from fitloom.session import build_session
 from tests.odd_rows import write_odd_tables
 from tests.support import settings
 
+SESSION_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "8g",
+    # The tests are thousands of tiny queries, for which the JVM's optimising compiler costs more than it saves.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", SESSION_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,17 +1,19 @@
 """Every job that has a SQL file beside it returns what that SQL returns."""
 
-import importlib
 from pathlib import Path
 
 import pytest
 
 from fitloom import plans
-from tests.support import assert_matches_sql
+from fitloom.cli import all_jobs
+from tests.support import assert_rows, run_sql, runs
 
-SQL_FILES = sorted(Path(plans.__file__).parent.glob("*/*.sql"))
+NAMES = sorted(file.stem for file in Path(plans.__file__).parent.glob("*/*.sql"))
 
 
-@pytest.mark.parametrize("file", SQL_FILES, ids=lambda file: file.stem)
-def test_job_matches_its_sql(spark, tables, file):
-    subject = importlib.import_module(f"{plans.__name__}.{file.parent.name}")
-    assert_matches_sql(spark, getattr(subject, file.stem), tables)
+@pytest.mark.parametrize("name", [pytest.param(name, marks=runs(all_jobs()[name])) for name in NAMES])
+def test_job_matches_its_sql(ran, name):
+    columns, expected = run_sql(ran.job, ran.folder)
+    assert expected, f"The tables give {name} nothing to do."
+    assert ran.columns == columns
+    assert_rows(ran.rows, expected)

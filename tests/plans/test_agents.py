@@ -6,7 +6,7 @@ import pytest
 
 from fitloom.models.networks import DenseNetwork, Layer
 from fitloom.plans import agents
-from tests.support import assert_rows, finite, finite_vector, read_csv, read_table, same
+from tests.support import assert_rows, finite, finite_vector, read_csv, read_table, runs, same
 
 
 @pytest.fixture(scope="module")
@@ -27,11 +27,13 @@ def walks(steps):
     return walker
 
 
-def test_lambda_returns_follow_the_recursion(spark, tables, walks):
-    assert_rows(agents.lambda_returns(spark, tables), [(s.episode_id, s.step_no, s.result, s.advantage) for s in walks])
+@runs(agents.lambda_returns)
+def test_lambda_returns_follow_the_recursion(ran, walks):
+    assert_rows(ran.rows, [(s.episode_id, s.step_no, s.result, s.advantage) for s in walks])
 
 
-def test_clipped_surrogate_loss(spark, tables, walks):
+@runs(agents.clipped_surrogate_loss)
+def test_clipped_surrogate_loss(ran, walks):
     runs, expected = defaultdict(list), []
     for step in walks:
         if finite_vector([step.old_prob, step.new_prob]) and step.old_prob > 0:
@@ -41,10 +43,11 @@ def test_clipped_surrogate_loss(spark, tables, walks):
         gain = (advantage - advantage.mean()) / (advantage.std() + 1e-8)
         actor, critic = -np.minimum(ratio * gain, ratio.clip(0.6, 1.4) * gain).mean(), (advantage**2).mean() / 2
         expected.append((run_id, len(rows), actor, critic, actor + critic))
-    assert_rows(agents.clipped_surrogate_loss(spark, tables), expected)
+    assert_rows(ran.rows, expected)
 
 
-def test_q_table_matches_sweeps_over_the_steps(spark, tables, steps):
+@runs(agents.q_table_sweeps)
+def test_q_table_matches_sweeps_over_the_steps(ran, steps):
     outcomes = defaultdict(list)
     for step in steps:
         vectors = (step.state_vec, step.action_vec, step.next_state_vec)
@@ -62,14 +65,15 @@ def test_q_table_matches_sweeps_over_the_steps(spark, tables, steps):
         (",".join(map(str, state)), ",".join(map(str, action)), len(seen), q[state][action], action == greedy[state])
         for (state, action), seen in outcomes.items()
     ]
-    assert_rows(agents.q_table_sweeps(spark, tables), expected)
+    assert_rows(ran.rows, expected)
 
 
-def test_replay_draws_are_logged_steps_of_their_run(spark, tables, steps):
+@runs(agents.replay_sample)
+def test_replay_draws_are_logged_steps_of_their_run(ran, steps):
     runs, drawn = defaultdict(dict), defaultdict(list)
     for step in steps:
         runs[step.run_id][step.episode_id, step.step_no] = step.reward
-    for row in sorted(agents.replay_sample(spark, tables).collect()):
+    for row in sorted(ran.rows):
         assert same(row.reward, runs[row.run_id][row[3:5]]) and row.draw_no == len(drawn[row[:2]])
         drawn[row[:2]].append(row[3:5])
     for run_id, logged in runs.items():
@@ -77,7 +81,8 @@ def test_replay_draws_are_logged_steps_of_their_run(spark, tables, steps):
         assert len(drawn[run_id, False]) == len(set(drawn[run_id, False])) == min(64, len(logged))
 
 
-def test_cloned_policy_matches_numpy(spark, tables, steps):
+@runs(agents.behaviour_cloning)
+def test_cloned_policy_matches_numpy(ran, steps):
     usable = [step for step in steps if finite_vector(step.state_vec, 19) and finite_vector(step.action_vec, 5)]
     x, y = np.array([[*step.state_vec, 1] for step in usable]), np.array([step.action_vec for step in usable])
     phases = np.array([step.phase for step in usable])
@@ -86,7 +91,7 @@ def test_cloned_policy_matches_numpy(spark, tables, steps):
     expected = [
         (step.episode_id, step.step_no, step.phase, action, errors[step.phase]) for step, action in zip(usable, actions)
     ]
-    assert_rows(agents.behaviour_cloning(spark, tables), expected)
+    assert_rows(ran.rows, expected)
 
 
 def test_any_saved_network_scores_the_states_that_fit_it(spark, tables, steps, out):
@@ -103,12 +108,15 @@ def test_any_saved_network_scores_the_states_that_fit_it(spark, tables, steps, o
     assert_rows(agents.score_logged_states(spark, tables, out), expected)
 
 
-def test_each_run_gets_its_own_curve_files(spark, tables, out):
-    rows = agents.run_learning_curves(spark, tables, out).collect()
+@runs(agents.run_learning_curves)
+def test_each_run_gets_its_own_curve_files(ran):
+    rows = ran.rows
     runs = {row.run_id for row in rows}
     written = [
-        (run_id, int(line["epoch_no"])) for run_id in runs for line in read_csv(f"{out}/curves/run_id={run_id}", ";")
+        (run_id, int(line["epoch_no"]))
+        for run_id in runs
+        for line in read_csv(f"{ran.out}/curves/run_id={run_id}", ";")
     ]
     assert_rows(written, [row[:2] for row in rows])
-    summary = [(int(line["run_id"]), int(line["epoch_no"])) for line in read_csv(f"{out}/summary", ";")]
+    summary = [(int(line["run_id"]), int(line["epoch_no"])) for line in read_csv(f"{ran.out}/summary", ";")]
     assert_rows(summary, [row[:2] for row in rows if row.is_best])

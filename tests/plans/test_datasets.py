@@ -6,43 +6,47 @@ import numpy as np
 
 from fitloom.plans import datasets
 from fitloom.plans.datasets.moments import MonthlyPriceSummaries
-from tests.support import assert_rows, read_table
+from tests.support import assert_rows, read_table, runs
 
 
 def review_ids(folder):
     return sorted({row.review_id for row in read_table(folder, "listing_reviews")})
 
 
-def test_random_split_has_the_asked_shares(spark, medium_tables):
-    rows = datasets.random_split(spark, medium_tables).collect()
+@runs(datasets.random_split, on="medium_tables")
+def test_random_split_has_the_asked_shares(ran, medium_tables):
+    rows = ran.rows
     assert sorted(row.review_id for row in rows) == review_ids(medium_tables)
     sizes, n = Counter(row.data_split for row in rows), len(rows)
     for name, share in {"train": 0.8, "valid": 0.15, "test": 0.05}.items():
         assert abs(sizes[name] - n * share) < 4 * math.sqrt(n * share * (1 - share))
 
 
-def test_only_the_largest_class_is_cut(spark, medium_tables):
+@runs(datasets.undersample_majority, on="medium_tables")
+def test_only_the_largest_class_is_cut(ran, medium_tables):
     train = {
         (row.room_type, row.listing_id) for row in read_table(medium_tables, "listings") if row.data_split == "train"
     }
     sizes = Counter(room_type for room_type, _ in train if room_type is not None)
-    rows = sorted(datasets.undersample_majority(spark, medium_tables).collect())
+    rows = sorted(ran.rows)
     sizes[sizes.most_common(1)[0][0]] = min(sizes.values())
     assert [row[:2] for row in rows] == [(name, place + 1) for name in sorted(sizes) for place in range(sizes[name])]
     kept = [(row.room_type, row.listing_id) for row in rows]
     assert kept == sorted(set(kept) & train)
 
 
-def test_minibatches_hold_every_review_once_in_random_order(spark, medium_tables):
-    rows = sorted(datasets.shuffled_minibatches(spark, medium_tables).collect())
+@runs(datasets.shuffled_minibatches, on="medium_tables")
+def test_minibatches_hold_every_review_once_in_random_order(ran, medium_tables):
+    rows = sorted(ran.rows)
     assert [row[:2] for row in rows] == [divmod(at, 64) for at in range(len(rows))]
     ids = [row.review_id for row in rows]
     assert sorted(ids) == review_ids(medium_tables)
     assert abs(np.corrcoef(np.argsort(ids), np.arange(len(ids)))[0, 1]) < 4 / math.sqrt(len(ids))
 
 
-def test_synthetic_rows_follow_their_weights(spark, medium_tables):
-    rows = np.array(datasets.synthetic_regression_rows(spark, medium_tables).collect())
+@runs(datasets.synthetic_regression_rows, on="medium_tables")
+def test_synthetic_rows_follow_their_weights(ran, medium_tables):
+    rows = np.array(ran.rows)
     x, noise, root = rows[:, 1:4], rows[:, 4] - rows[:, 1:4] @ [1.5, 0.3, -0.7], math.sqrt(len(rows))
     assert len(rows) == len(read_table(medium_tables, "orders"))
     assert 0 <= x.min() and x.max() < 1 and 0 <= noise.min() and 0.00099 < noise.max() < 0.001

@@ -4,10 +4,11 @@ import unicodedata
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from fitloom.plans import dialogues
-from tests.support import assert_rows, exact_logistic, read_csv, run_sql
+from tests.support import assert_rows, exact_logistic, read_csv, run_sql, runs
 
 
 def cleaned(folder):
@@ -33,33 +34,41 @@ def features(texts, training_ids, weighted, max_df=math.inf):
     return {key: {term: weight / math.hypot(*own.values()) for term, weight in own.items()} for key, own in raw.items()}
 
 
-def test_cleaned_splits_are_written_apart(spark, tables, out):
-    rows = dialogues.dialogue_clean(spark, tables, out).collect()
+@runs(dialogues.dialogue_clean)
+def test_cleaned_splits_are_written_apart(ran):
+    rows = ran.rows
     for split in ("train", "test"):
-        lines = read_csv(f"{out}/clean/{split}")
+        lines = read_csv(f"{ran.out}/clean/{split}")
         written = [
             (int(line["dialogue_id"]), split, line["clean_text"], json.loads(line["genre_list"])) for line in lines
         ]
         assert_rows(written, [row for row in rows if row.data_split == split])
 
 
-def test_smooth_tfidf_matches_its_formula(spark, tables):
+@runs(dialogues.smooth_tfidf, max_df=12)
+def test_smooth_tfidf_matches_its_formula(ran, tables):
     texts = cleaned(tables)
     weights = features(texts, [key for key, row in texts.items() if row[0] == "train"], weighted=True, max_df=12)
     expected = [(key, term, weight) for key, own in weights.items() for term, weight in own.items()]
-    assert_rows(dialogues.smooth_tfidf(spark, tables, max_df=12), expected)
-
-
-@pytest.mark.parametrize("job", [dialogues.genre_count_classifier, dialogues.genre_tfidf_classifier])
-def test_genre_predictions_are_those_of_the_exact_optimum(spark, medium_tables, out, job):
-    texts, rows = cleaned(medium_tables), job(spark, medium_tables, out).collect()
+    assert_rows(ran.rows, expected)
+
+
+@pytest.mark.parametrize(
+    "weighted",
+    [
+        pytest.param(False, marks=runs(dialogues.genre_count_classifier, on="medium_tables")),
+        pytest.param(True, marks=runs(dialogues.genre_tfidf_classifier, on="medium_tables")),
+    ],
+)
+def test_genre_predictions_are_those_of_the_exact_optimum(ran, weighted):
+    texts, rows = cleaned(ran.folder), ran.rows
     assert (
         {row.dialogue_id for row in rows}
         == {key for key, (split, _, genres) in texts.items() if split == "test" or genres}
     )
     assert all(row.label is None if row.role == "test" else row.label in texts[row.dialogue_id][2] for row in rows)
     fit = [row for row in rows if row.role == "fit"]
-    values = features(texts, [row.dialogue_id for row in fit], weighted=job is dialogues.genre_tfidf_classifier)
+    values = features(texts, [row.dialogue_id for row in fit], weighted)
     terms = sorted({term for own in values.values() for term in own})
     x = np.array([[values[row.dialogue_id].get(term, 0) for term in terms] for row in rows])
     classes, chances = exact_logistic(x[[row.role == "fit" for row in rows]], [row.label for row in fit])
@@ -67,12 +76,13 @@ def test_genre_predictions_are_those_of_the_exact_optimum(spark, medium_tables,
     holdout = [row for row in rows if row.role == "holdout"]
     assert len(holdout) / (len(holdout) + len(fit)) == pytest.approx(0.2, abs=0.06)
     assert holdout[0].role_accuracy == pytest.approx(np.mean([row.label == row.predicted for row in holdout]))
-    submitted = [(int(line["dialogue_id"]), "test", None, line["predicted"], None) for line in read_csv(out)]
+    submitted = [(int(line["dialogue_id"]), "test", None, line["predicted"], None) for line in read_csv(ran.out)]
     assert_rows(submitted, [row for row in rows if row.role == "test"])
 
 
-def test_learned_vectors_predict_held_out_genres(spark, large_tables):
-    result = dialogues.genre_vector_classifier(spark, large_tables).toPandas()
+@runs(dialogues.genre_vector_classifier, on="large_tables")
+def test_learned_vectors_predict_held_out_genres(ran):
+    result = pd.DataFrame(ran.rows, columns=ran.columns)
     fit, holdout = (result[result.role == role] for role in ("fit", "holdout"))
     vectors = np.stack(result.doc_vector)
     assert vectors.shape[1] == 100 and np.isfinite(vectors).all()

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fitloom.plans import imaging
-from tests.support import assert_rows, finite_vector, read_table, run_sql, same
+from tests.support import assert_rows, finite_vector, read_table, run_sql, runs, same
 
 SCAN_KINDS = ("ct", "pt", "mask")
 
@@ -59,7 +59,8 @@ def distances(files):
                 yield case_id, model, len(one), len(other), distance
 
 
-def test_cases_are_validated_and_stacked(spark, tables, files, out):
+@runs(imaging.scan_case_prepare)
+def test_cases_are_validated_and_stacked(ran, files):
     cases, expected = defaultdict(dict), []
     for file in files:
         if file.kind in SCAN_KINDS:
@@ -78,12 +79,13 @@ def test_cases_are_validated_and_stacked(spark, tables, files, out):
         expected.append(
             (case_id, *(case[kind].file_path if kind in case else None for kind in SCAN_KINDS), status, stacked)
         )
-    assert_rows(imaging.scan_case_prepare(spark, tables, out), expected)
-    kept = pq.read_table(f"{out}/usable=true/data_split=test")["case_id"].to_pylist()
+    assert_rows(ran.rows, expected)
+    kept = pq.read_table(f"{ran.out}/usable=true/data_split=test")["case_id"].to_pylist()
     assert set(kept) == {row[0] for row in expected if row[-1] is not None and row[1].startswith("test")}
 
 
-def test_resampling_matches_interpolation_along_each_axis(spark, tables, files):
+@runs(imaging.scan_resample)
+def test_resampling_matches_interpolation_along_each_axis(ran, files):
     def resampled(line, step, nearest):
         positions = np.arange(math.ceil(len(line) * step)) / step
         values = np.interp(np.floor(positions + 0.5) if nearest else positions, np.arange(len(line)), line)
@@ -96,10 +98,11 @@ def test_resampling_matches_interpolation_along_each_axis(spark, tables, files):
             for axis, step in enumerate(reversed(file.spacing)):
                 volume = np.apply_along_axis(resampled, axis, volume, step, file.kind == "mask")
             expected.append((file.case_id, file.kind, *volume.shape[::-1], volume.ravel()))
-    assert_rows(imaging.scan_resample(spark, tables), expected)
+    assert_rows(ran.rows, expected)
 
 
-def test_gamma_curves(spark, tables, files):
+@runs(imaging.scan_gamma)
+def test_gamma_curves(ran, files):
     def curve(values):
         return ((values - values.min()) / (np.ptp(values) + 1e-7)) ** 2 * np.ptp(values) + values.min()
 
@@ -110,15 +113,16 @@ def test_gamma_curves(spark, tables, files):
         expected.append(
             (file.case_id, curve(values), values.mean() - (bent - bent.mean()) / (bent.std() + 1e-8) * values.std())
         )
-    assert_rows(imaging.scan_gamma(spark, tables), expected)
+    assert_rows(ran.rows, expected)
 
 
-def test_flip_swap_and_pad(spark, tables, files):
+@runs(imaging.scan_flip_crop_pad)
+def test_flip_swap_and_pad(ran, files):
     def moved(volume):
         return np.pad(volume[:, :, ::-1].transpose(0, 2, 1), (0, 16))[:10, :14, :16].ravel()
 
     expected = [(file.case_id, file.kind, moved(file.volume)) for file in sound(files, *SCAN_KINDS)]
-    assert_rows(imaging.scan_flip_crop_pad(spark, tables), expected)
+    assert_rows(ran.rows, expected)
 
 
 @pytest.mark.parametrize("folder", ["tables", "large_tables"])
@@ -140,8 +144,9 @@ def test_patches_are_cut_where_they_say(spark, request, folder):
         assert same([row.ct_patch, row.mask_patch], [ct[window].ravel(), mask[window].ravel()])
 
 
-def test_a_case_is_mirrored_and_turned_as_one(spark, tables, files):
-    rows = imaging.scan_augment(spark, tables).collect()
+@runs(imaging.scan_augment)
+def test_a_case_is_mirrored_and_turned_as_one(ran, files):
+    rows = ran.rows
     volumes = {(file.case_id, file.kind): file.volume for file in sound(files, *SCAN_KINDS)}
     assert {row[:2] for row in rows} == volumes.keys()
     assert len({(row.case_id, *row.flips, *row.degrees) for row in rows}) == len({row.case_id for row in rows})
@@ -153,33 +158,37 @@ def test_a_case_is_mirrored_and_turned_as_one(spark, tables, files):
             assert same(row.voxels, np.flip(source, np.flatnonzero(row.flips[::-1])).ravel())
 
 
-def test_channels_are_standardised_over_all_photos(spark, tables, files):
+@runs(imaging.photo_normalize)
+def test_channels_are_standardised_over_all_photos(ran, files):
     photos = {file.case_id: file.volume.reshape(3, -1) / 255 for file in sound(files, "photo") if file.nz == 3}
     pooled = np.hstack(list(photos.values()))
     means, stds = pooled.mean(axis=1), pooled.std(axis=1)
     expected = [(key, means, stds, ((photo.T - means) / stds).T.ravel()) for key, photo in photos.items()]
-    assert_rows(imaging.photo_normalize(spark, tables), expected)
+    assert_rows(ran.rows, expected)
 
 
-def test_side_by_side_photos_are_halved(spark, tables, files):
+@runs(imaging.paired_photo_split)
+def test_side_by_side_photos_are_halved(ran, files):
     expected = []
     for file in sound(files, "photo"):
         half, scaled = file.nx // 2, file.volume / 127.5 - 1
         expected += (
             [(file.case_id, half, scaled[..., :half].ravel(), scaled[..., half : 2 * half].ravel())] if half else []
         )
-    assert_rows(imaging.paired_photo_split(spark, tables), expected)
+    assert_rows(ran.rows, expected)
 
 
-def test_overlay_and_stretch(spark, tables, files):
+@runs(imaging.photo_mask_overlay)
+def test_overlay_and_stretch(ran, files):
     expected = [
         (key, (0.8 * photo / 255 + 0.2 * (mask != 0)).ravel(), ((photo - photo.min()) / (np.ptp(photo) or 1)).ravel())
         for key, (photo, mask) in masked_photos(files).items()
     ]
-    assert_rows(imaging.photo_mask_overlay(spark, tables), expected)
+    assert_rows(ran.rows, expected)
 
 
-def test_rotation_matches_sampling_pixel_by_pixel(spark, tables, files):
+@runs(imaging.photo_resize_rotate)
+def test_rotation_matches_sampling_pixel_by_pixel(ran, files):
     cos, sin = math.sqrt(3) / 2, 0.5
 
     def pixel(file, z, j, i):
@@ -195,12 +204,13 @@ def test_rotation_matches_sampling_pixel_by_pixel(spark, tables, files):
         (file.case_id, file.kind, [pixel(file, *at) for at in np.ndindex(file.nz, 32, 32)])
         for file in sound(files, "photo", "photo_mask")
     ]
-    assert_rows(imaging.photo_resize_rotate(spark, tables), expected)
+    assert_rows(ran.rows, expected)
 
 
-def test_augmented_masks_move_with_their_photos(spark, tables, files):
+@runs(imaging.photo_augment, copies=60)
+def test_augmented_masks_move_with_their_photos(ran, files):
     pairs, rng = masked_photos(files), np.random.default_rng(0)
-    rows = imaging.photo_augment(spark, tables, copies=60).collect()
+    rows = ran.rows
     assert_rows([row[:2] for row in rows], product(pairs, range(60)))
     noise, simulated = [], []
     for row in rows:
@@ -216,11 +226,13 @@ def test_augmented_masks_move_with_their_photos(spark, tables, files):
     assert [np.mean(noise), np.std(noise)] == pytest.approx([np.mean(simulated), np.std(simulated)], abs=0.005)
 
 
-def test_hausdorff_matches_all_pairs_of_edge_voxels(spark, tables, files):
-    assert_rows(imaging.segmentation_hausdorff(spark, tables), distances(files))
+@runs(imaging.segmentation_hausdorff)
+def test_hausdorff_matches_all_pairs_of_edge_voxels(ran, files):
+    assert_rows(ran.rows, distances(files))
 
 
-def test_advantage_over_the_stored_baseline(spark, tables, files):
+@runs(imaging.segmentation_advantage)
+def test_advantage_over_the_stored_baseline(ran, tables, files):
     dice = {row[:2]: row[2] for row in run_sql(imaging.segmentation_overlap, tables)[1]}
     focal = [row[5] for row in run_sql(imaging.segmentation_losses, tables)[1] if row[1] == "prob_b"]
     distance, expected = {row[:2]: row[4] for row in distances(files)}, []
@@ -229,4 +241,4 @@ def test_advantage_over_the_stored_baseline(spark, tables, files):
         closer = None if distance[new] is None else (distance.get(old) or 0.0) - distance[new]
         expected.append((case_id, dice[new], dice.get(old, 0.0), dice[new] - dice.get(old, 0.0), closer))
     loss = -np.mean([row[3] for row in expected]) * np.mean(focal)
-    assert_rows(imaging.segmentation_advantage(spark, tables), [(*row, loss) for row in expected])
+    assert_rows(ran.rows, [(*row, loss) for row in expected])

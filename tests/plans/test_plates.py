@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from fitloom.plans import plates
-from tests.support import assert_rows, finite, finite_vector, read_csv, read_table
+from tests.support import assert_rows, finite, finite_vector, read_csv, read_table, runs
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +28,8 @@ def quads(photos):
                 yield photo, plate_no, np.array(plate["box"]), plate["text"]
 
 
-def test_geometry(spark, tables, photos):
+@runs(plates.plate_geometry)
+def test_geometry(ran, photos):
     expected = []
     for photo, plate_no, box, _ in quads(photos):
         points = box.clip(0)
@@ -37,10 +38,11 @@ def test_geometry(spark, tables, photos):
         sides = [math.isqrt(((corners[at] - corners[at - 3]) ** 2).sum()) for at in range(4)]
         bounds = [*points.min(axis=0).tolist(), *points.max(axis=0).tolist()]
         expected.append((photo.photo_id, plate_no, *bounds, corners.ravel(), max(sides[::2]), max(sides[1::2])))
-    assert_rows(plates.plate_geometry(spark, tables), expected)
+    assert_rows(ran.rows, expected)
 
 
-def test_mask_runs_match_a_test_of_every_pixel(spark, tables, photos):
+@runs(plates.plate_masks)
+def test_mask_runs_match_a_test_of_every_pixel(ran, photos):
     expected = []
     for photo, plate_no, box, _ in quads(photos):
         edges = list(pairwise([*box.tolist(), box[0].tolist()]))
@@ -58,10 +60,11 @@ def test_mask_runs_match_a_test_of_every_pixel(spark, tables, photos):
             expected += [
                 (photo.photo_id, plate_no, y, first, end - 1) for first, end in zip(changes[::2], changes[1::2])
             ]
-    assert_rows(plates.plate_masks(spark, tables), expected)
+    assert_rows(ran.rows, expected)
 
 
-def test_training_samples(spark, tables, photos, out):
+@runs(plates.plate_training_samples)
+def test_training_samples(ran, photos):
     marked = [photo for photo in photos if photo.nums is not None]
     splits = {"train": marked[: len(marked) * 4 // 5], "val": marked[len(marked) * 4 // 5 :]}
     counts = Counter("".join(text or "" for *_, text in quads(splits["train"])))
@@ -81,12 +84,13 @@ def test_training_samples(spark, tables, photos, out):
         for boxed, coords in ((False, box), (True, [box.min(axis=0), box.max(axis=0)]))
         if text is not None
     ]
-    assert_rows(plates.plate_training_samples(spark, tables, out), expected)
-    arrays = [json.loads(file.read_text()) for file in Path(out, "annotations").glob("part-*")]
+    assert_rows(ran.rows, expected)
+    arrays = [json.loads(file.read_text()) for file in Path(ran.out, "annotations").glob("part-*")]
     assert sum(map(len, arrays)) == len(photos)
 
 
-def test_reading(spark, tables, photos, out):
+@runs(plates.plate_reading)
+def test_reading(ran, photos):
     def text_of(found):
         readings = (found["box_frames"], found["quad_frames"])
         usable = [
@@ -100,13 +104,16 @@ def test_reading(spark, tables, photos, out):
         kept = [found for found in photo.detections if found and finite(found["score"]) and found["score"] > 0.93]
         kept.sort(key=lambda found: math.inf if found["x_min"] is None else found["x_min"])
         expected.append((photo.file_name, len(kept), " ".join(map(text_of, kept))))
-    assert_rows(plates.plate_reading(spark, tables, out), expected)
-    assert_rows([line.values() for line in read_csv(f"{out}/submission")], [row[::2] for row in expected])
-    boxes = [json.loads(line) for file in Path(out, "boxes").glob("part-*") for line in file.read_text().splitlines()]
+    assert_rows(ran.rows, expected)
+    assert_rows([line.values() for line in read_csv(f"{ran.out}/submission")], [row[::2] for row in expected])
+    boxes = [
+        json.loads(line) for file in Path(ran.out, "boxes").glob("part-*") for line in file.read_text().splitlines()
+    ]
     assert_rows([(record["file_name"], len(record["boxes"])) for record in boxes], [row[:2] for row in expected])
 
 
-def test_landmarks_match_exact_fractions(spark, tables, photos, out):
+@runs(plates.landmark_crop_mapping, submitted_points=(2,))
+def test_landmarks_match_exact_fractions(ran, photos):
     expected = []
     for photo in (photo for photo in photos if min(photo.width or 0, photo.height or 0) > 0):
         factor = Fraction(128, min(photo.width, photo.height))
@@ -117,6 +124,6 @@ def test_landmarks_match_exact_fractions(spark, tables, photos, out):
                     crop = [value * factor - margin for value, margin in zip(point, margins)]
                     restored = [int((math.floor(value) + margin) / factor) for value, margin in zip(crop, margins)]
                     expected.append((photo.photo_id, plate_no, point_no, *map(float, crop), *restored))
-    assert_rows(plates.landmark_crop_mapping(spark, tables, out, submitted_points=(2,)), expected)
-    submitted = [map(int, line.values()) for line in read_csv(out) if line["point_2_x"]]
+    assert_rows(ran.rows, expected)
+    submitted = [map(int, line.values()) for line in read_csv(ran.out) if line["point_2_x"]]
     assert_rows(submitted, [(*row[:2], *row[5:]) for row in expected if row[2] == 2])

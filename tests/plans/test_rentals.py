@@ -5,12 +5,13 @@ from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from fitloom.plans import rentals
 from fitloom.plans.rentals.amenities import AMENITY_KEYWORDS
-from tests.support import assert_rows, finite, finite_vector, read_csv, read_table, run_sql
+from tests.support import assert_rows, finite, finite_vector, read_csv, read_table, run_sql, runs
 
 
 def contains(rings, x, y):
@@ -59,14 +60,16 @@ def listings(tables):
     return rows
 
 
-def test_neighbourhoods_match_exact_geometry(spark, tables, listings):
+@runs(rentals.listing_neighbourhood)
+def test_neighbourhoods_match_exact_geometry(ran, listings):
     expected = [(row.listing_id, row.shape_no, row.neighbourhood) for row in listings]
-    assert_rows(rentals.listing_neighbourhood(spark, tables), expected)
+    assert_rows(ran.rows, expected)
 
 
-def test_rare_amenities_are_dropped(spark, tables, listings):
+@runs(rentals.listing_amenity_flags)
+def test_rare_amenities_are_dropped(ran, listings):
     assert len(AMENITY_KEYWORDS) == 28
-    assert_rows(rentals.listing_amenity_flags(spark, tables), [(row.listing_id, row.flags) for row in listings])
+    assert_rows(ran.rows, [(row.listing_id, row.flags) for row in listings])
 
 
 def test_training_and_scoring_features_share_their_fitted_state(spark, tables, listings, out):
@@ -108,9 +111,10 @@ def test_training_and_scoring_features_share_their_fitted_state(spark, tables, l
     assert_rows(rentals.listing_scoring_features(spark, tables, f"{out}/state"), expected)
 
 
-def test_approximate_medians_are_in_the_middle(spark, tables, listings):
+@runs(rentals.feature_medians_approx)
+def test_approximate_medians_are_in_the_middle(ran, listings):
     train = [row for row in listings if row.data_split == "train"]
-    result = rentals.feature_medians_approx(spark, tables).collect()
+    result = ran.rows
     assert len(result) == 6
     for feature, n, n_missing, median in result:
         values = np.array([getattr(row, feature) for row in train if finite(getattr(row, feature))])
@@ -118,7 +122,8 @@ def test_approximate_medians_are_in_the_middle(spark, tables, listings):
         assert max((values < median).sum(), (values > median).sum()) <= 0.501 * n + 1
 
 
-def test_least_squares_matches_numpy(spark, tables, listings, out):
+@runs(rentals.house_price_least_squares)
+def test_least_squares_matches_numpy(ran, listings):
     complete = [row for row in listings if finite_vector(rooms(row))]
     train = [row for row in complete if row.data_split == "train" and finite(row.price)]
     cut = len(train) * 4 // 5
@@ -128,13 +133,14 @@ def test_least_squares_matches_numpy(spark, tables, listings, out):
     for role, rows in roles.items():
         error = None if role == "test" else np.sqrt(np.mean([(rooms(row) @ weights - row.price) ** 2 for row in rows]))
         expected += [(row.listing_id, role, rooms(row) @ weights, error) for row in rows]
-    assert_rows(rentals.house_price_least_squares(spark, tables, out), expected)
-    assert len(read_csv(f"{out}/predictions")) == len(roles["test"])
-    report = {line["role"]: line for line in read_csv(f"{out}/report")}
+    assert_rows(ran.rows, expected)
+    assert len(read_csv(f"{ran.out}/predictions")) == len(roles["test"])
+    report = {line["role"]: line for line in read_csv(f"{ran.out}/report")}
     assert float(report["fit"]["mean_price"]) == pytest.approx(np.mean([row.price for row in roles["fit"]]))
 
 
-def test_gradient_regression_matches_descent_over_the_rows(spark, tables, listings):
+@runs(rentals.gradient_regression_model)
+def test_gradient_regression_matches_descent_over_the_rows(ran, listings):
     train = [row for row in listings if row.data_split == "train" and finite_vector([*rooms(row), row.price])]
     x, y = np.array([[*rooms(row), 1] for row in train]), np.array([row.price for row in train])
     weights, steps = np.zeros(5), 0
@@ -146,11 +152,12 @@ def test_gradient_regression_matches_descent_over_the_rows(spark, tables, listin
     expected = [
         (r.listing_id, r.price, [*rooms(r), 1] @ weights if finite_vector(rooms(r)) else None, steps) for r in listings
     ]
-    assert_rows(rentals.gradient_regression_model(spark, tables), expected)
+    assert_rows(ran.rows, expected)
 
 
-def test_regression_forest_beats_the_mean_on_held_out_rows(spark, large_tables):
-    result = rentals.price_forest_regression(spark, large_tables).toPandas()
+@runs(rentals.price_forest_regression, on="large_tables")
+def test_regression_forest_beats_the_mean_on_held_out_rows(ran):
+    result = pd.DataFrame(ran.rows, columns=ran.columns)
     fit, test = (result[result.role == role] for role in ("fit", "test"))
     assert len(test) / len(result) == pytest.approx(0.2, abs=0.03)
     assert (fit.target.min(), fit.target.max()) == (10_000, 110_000)
@@ -159,19 +166,20 @@ def test_regression_forest_beats_the_mean_on_held_out_rows(spark, large_tables):
     assert test.role_mape.iloc[0] < 0.8 * 100 * (1 - fit.target.mean() / test.target).abs().mean()
 
 
-def test_price_class_forest_beats_the_median_on_held_out_rows(spark, large_tables, out):
+@runs(rentals.listing_price_forest, on="large_tables")
+def test_price_class_forest_beats_the_median_on_held_out_rows(ran, large_tables):
     rows = sorted(read_table(large_tables, "listings"), key=lambda row: row.listing_id)
     train = [row for row in rows if row.data_split == "train"]
     fit, valid = train[: len(train) * 4 // 5], train[len(train) * 4 // 5 :]
-    result = {row.listing_id: row for row in rentals.listing_price_forest(spark, large_tables, out).collect()}
+    result = {row.listing_id: row for row in ran.rows}
     assert Counter(row.role for row in result.values()) == {"valid": len(valid), "test": len(rows) - len(train)}
     assert {row.predicted_price for row in result.values()} <= {row.price for row in fit if row.price}
     error = np.mean([abs(1 - result[row.listing_id].predicted_price / row.price) for row in valid if row.price])
     median = statistics.median(row.price for row in fit if row.price)
     assert result[valid[0].listing_id].valid_mape == pytest.approx(error)
     assert error < 0.85 * np.mean([abs(1 - median / row.price) for row in valid if row.price])
-    assert {line["role"] for line in read_csv(f"{out}/report")} == {"fit", "valid"}
-    assert len(read_csv(f"{out}/predictions")) == len(rows) - len(train)
+    assert {line["role"] for line in read_csv(f"{ran.out}/report")} == {"fit", "valid"}
+    assert len(read_csv(f"{ran.out}/predictions")) == len(rows) - len(train)
 
 
 def test_wide_term_table_holds_the_same_weights_as_the_long_one(spark, tables, out):
@@ -187,13 +195,14 @@ def test_wide_term_table_holds_the_same_weights_as_the_long_one(spark, tables, o
     assert_rows(long, cells)
 
 
-def test_similar_reviews_are_nearly_all_true_neighbours(spark, medium_tables):
+@runs(rentals.similar_reviews_approx, on="medium_tables")
+def test_similar_reviews_are_nearly_all_true_neighbours(ran, medium_tables):
     vectors = {row[0]: row[3] for row in run_sql(rentals.review_mean_vectors, medium_tables)[1] if any(row[3])}
     number = {review_id: at for at, review_id in enumerate(vectors)}
     units = np.array(list(vectors.values()))
     units /= np.linalg.norm(units, axis=1, keepdims=True)
     found = defaultdict(list)
-    for row in sorted(rentals.similar_reviews_approx(spark, medium_tables).collect()):
+    for row in sorted(ran.rows):
         found[row.review_id].append(row)
     assert found.keys() == vectors.keys()
     hits = 0

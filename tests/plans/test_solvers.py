@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fitloom.plans import solvers
-from tests.support import assert_rows, finite, finite_vector, read_table
+from tests.support import assert_rows, finite, finite_vector, read_table, runs
 
 
 class Problem:
@@ -55,7 +55,8 @@ def large_problem(large_tables):
     return Problem(large_tables)
 
 
-def test_objectives_and_gradients(spark, tables, problem):
+@runs(solvers.linear_objectives)
+def test_objectives_and_gradients(ran, problem):
     w = (np.arange(19) - 9) / 10
     expected = [
         (
@@ -67,59 +68,64 @@ def test_objectives_and_gradients(spark, tables, problem):
         for loss in ("squared", "logistic")
         for at, nudge in enumerate(1e-5 * np.eye(19))
     ]
-    assert_rows(solvers.linear_objectives(spark, tables), expected, tolerance=1e-8)
+    assert_rows(ran.rows, expected, tolerance=1e-8)
 
 
-def test_loss_along_the_first_gradient(spark, tables, problem):
+@runs(solvers.loss_along_direction)
+def test_loss_along_the_first_gradient(ran, problem):
     direction, expected = -problem.smooth("logistic", np.zeros(19))[1], []
     for trial in range(9):
         size = 2.0 ** (trial - 3) if trial else 0.0
         loss, gradient = problem.smooth("logistic", size * direction)
         expected.append((trial, size, loss, gradient @ direction))
     assert expected[0][2] == pytest.approx(math.log(2))
-    assert_rows(solvers.loss_along_direction(spark, tables), expected)
+    assert_rows(ran.rows, expected)
 
 
-def test_subgradient_descent_and_its_saved_trace(spark, tables, problem, out):
+@runs(solvers.logistic_subgradient)
+def test_subgradient_descent_and_its_saved_trace(ran, problem):
     w = np.zeros(19)
     for _ in range(30):
         w = w - problem.smooth("logistic", w)[1] - 0.01 * np.sign(w)
-    assert_rows(solvers.logistic_subgradient(spark, tables, out), problem.rows(w))
-    trace = pq.read_table(f"{out}/logistic").to_pydict()
+    assert_rows(ran.rows, problem.rows(w))
+    trace = pq.read_table(f"{ran.out}/logistic").to_pydict()
     assert trace["iteration"] == trace["data_passes"] == [0, 10, 20, 30]
     assert trace["weights"][-1] == pytest.approx(w)
 
 
-def test_proximal_descent(spark, tables, problem):
-    assert_rows(solvers.logistic_proximal(spark, tables), problem.rows(problem.proximal(30)))
+@runs(solvers.logistic_proximal)
+def test_proximal_descent(ran, problem):
+    assert_rows(ran.rows, problem.rows(problem.proximal(30)))
 
 
-def test_accelerated_proximal_descent(spark, tables, problem):
-    assert_rows(solvers.logistic_fista(spark, tables), problem.rows(problem.proximal(30, 9 / 11)))
+@runs(solvers.logistic_fista)
+def test_accelerated_proximal_descent(ran, problem):
+    assert_rows(ran.rows, problem.rows(problem.proximal(30, 9 / 11)))
 
 
-def test_trace_measures_the_way_to_the_optimum(spark, tables, problem):
+@runs(solvers.solver_trace)
+def test_trace_measures_the_way_to_the_optimum(ran, problem):
     best, w, expected = problem.optimum("squared"), np.zeros(19), []
     for step in range(46):
         if step % 10 == 0 or step == 45:
             gap = problem.objective("squared", w) - problem.objective("squared", best)
             expected.append((step, float(step), gap, ((w - best) ** 2).sum()))
         w = w - 0.1 * problem.smooth("squared", w)[1]
-    rows = sorted(solvers.solver_trace(spark, tables).collect())
+    rows = sorted(ran.rows)
     assert_rows([row[:4] for row in rows], expected)
     assert rows[0].seconds == 0 and (np.diff([row.seconds for row in rows]) >= 0).all()
 
 
 @pytest.mark.parametrize(
-    ("job", "losses", "excess"),
+    ("losses", "excess"),
     [
-        (solvers.minibatch_descent, ["logistic", "squared"], 1e-2),
-        (solvers.variance_reduced_descent, ["logistic", "squared"], 1e-3),
-        (solvers.coupled_descent, ["squared"], 1e-2),
+        pytest.param(["logistic", "squared"], 1e-2, marks=runs(solvers.minibatch_descent, on="large_tables")),
+        pytest.param(["logistic", "squared"], 1e-3, marks=runs(solvers.variance_reduced_descent, on="large_tables")),
+        pytest.param(["squared"], 1e-2, marks=runs(solvers.coupled_descent, on="large_tables")),
     ],
 )
-def test_stochastic_descent_nearly_reaches_the_minimum(spark, large_tables, large_problem, job, losses, excess):
-    rows = sorted(job(spark, large_tables).collect())
+def test_stochastic_descent_nearly_reaches_the_minimum(ran, large_problem, losses, excess):
+    rows = sorted(ran.rows)
     for loss, own in zip(losses, np.reshape([(row.weight, row.objective) for row in rows], (-1, 19, 2)), strict=True):
         assert own[0, 1] == pytest.approx(large_problem.objective(loss, own[:, 0]))
         assert own[0, 1] < (1 + excess) * large_problem.objective(loss, large_problem.optimum(loss))

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from fitloom.plans import tournaments
-from tests.support import assert_rows, read_csv, read_table, run_sql
+from tests.support import assert_rows, read_csv, read_table, run_sql, runs
 
 
 def sigmoid(logit):
@@ -70,7 +70,8 @@ def test_em_matches_the_update_written_out(spark, tables, train, out):
     assert_rows(tournaments.player_skill_em(spark, tables, seasons_dir=out), expected)
 
 
-def test_forecast_ranks_teams_by_their_rated_players(spark, tables, answers, ratings, out):
+@runs(tournaments.team_rank_forecast)
+def test_forecast_ranks_teams_by_their_rated_players(ran, answers, ratings):
     entries = defaultdict(list)
     for (tourn_id, entry_no, total), rows in answers[answers.season == "test"].groupby(
         ["tourn_id", "entry_no", "total_answers"]
@@ -92,11 +93,12 @@ def test_forecast_ranks_teams_by_their_rated_players(spark, tables, answers, rat
             (tourn_id, *team[:3], int(t), team[3], int(p), *both) for team, t, p in zip(teams, true, predicted)
         ]
         kendalls += [both[1]] if signs else []
-    assert_rows(tournaments.team_rank_forecast(spark, tables, out), expected)
-    assert float(read_csv(out)[0]["mean_kendall"]) == pytest.approx(np.mean(kendalls))
+    assert_rows(ran.rows, expected)
+    assert float(read_csv(ran.out)[0]["mean_kendall"]) == pytest.approx(np.mean(kendalls))
 
 
-def test_difficulty_lists_both_ends(spark, tables, train, ratings):
+@runs(tournaments.tournament_difficulty, n=4)
+def test_difficulty_lists_both_ends(ran, tables, train, ratings):
     names = {row.tourn_id: row.tourn_name for row in read_table(tables, "tournaments")}
     rows = [
         (tourn_id, names[tourn_id], len(ids), np.mean([ratings["question", question].weight for question in ids]))
@@ -107,4 +109,4 @@ def test_difficulty_lists_both_ends(spark, tables, train, ratings):
         for side, sign in (("hardest", 1), ("easiest", -1))
         for place, row in enumerate(sorted(rows, key=lambda row: (sign * row[3], row[0]))[:4], 1)
     ]
-    assert_rows(tournaments.tournament_difficulty(spark, tables, n=4), expected)
+    assert_rows(ran.rows, expected)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from fitloom.plans import embeddings, translation
-from tests.support import assert_rows, exact_logistic, finite_vector, read_csv, read_table, run_sql, tokens_of
+from tests.support import assert_rows, exact_logistic, finite_vector, read_csv, read_table, run_sql, runs, tokens_of
 
 
 class Space:
@@ -50,7 +50,8 @@ def test_both_maps_match_numpy(spark, tables, languages):
         assert_rows(job(spark, tables), [(*position, weight) for position, weight in np.ndenumerate(matrix)])
 
 
-def test_precision_at_k_matches_brute_force(spark, tables, languages):
+@runs(translation.translation_precision_at_k)
+def test_precision_at_k_matches_brute_force(ran, languages):
     held_out = [(languages.src.vectors[source], target) for source, target, split in languages.pairs if split == "test"]
     expected = []
     for name, matrix in (("linear", languages.linear), ("orthogonal", languages.orthogonal)):
@@ -59,10 +60,11 @@ def test_precision_at_k_matches_brute_force(spark, tables, languages):
                 target in dict(languages.trg.nearest([*x, 1][: len(matrix)] @ matrix, k)) for x, target in held_out
             )
             expected.append((name, k, len(held_out), hits, hits / len(held_out)))
-    assert_rows(translation.translation_precision_at_k(spark, tables), expected)
+    assert_rows(ran.rows, expected)
 
 
-def test_word_by_word_translation_matches_brute_force(spark, tables, languages):
+@runs(translation.word_by_word_translation)
+def test_word_by_word_translation_matches_brute_force(ran, tables, languages):
     successors = {row[0]: row[1] for row in run_sql(translation.next_word_table, tables)[1]}
     expected = []
     for pair in read_table(tables, "sentence_pairs"):
@@ -76,50 +78,54 @@ def test_word_by_word_translation_matches_brute_force(spark, tables, languages):
                 words.append(successors.get(last, token))
                 unknown += 1
         expected.append((pair.pair_id, " ".join(words), unknown))
-    assert_rows(translation.word_by_word_translation(spark, tables), expected)
+    assert_rows(ran.rows, expected)
 
 
-def test_word_neighbours_match_brute_force(spark, tables, languages, out):
+@runs(translation.word_neighbours)
+def test_word_neighbours_match_brute_force(ran, tables, languages):
     expected = []
     for lang, space in (("src", languages.src), ("trg", languages.trg)):
         for word, vector in space.vectors.items():
             others = [found for found in space.nearest(vector, 11) if found[0] != word][:10]
             expected += [(lang, word, place, *found) for place, found in enumerate(others, 1)]
-    assert_rows(translation.word_neighbours(spark, tables, out), expected)
-    rejected = sum(file.read_text().count("\n") for file in Path(out).glob("*-rejected/*.txt"))
+    assert_rows(ran.rows, expected)
+    rejected = sum(file.read_text().count("\n") for file in Path(ran.out).glob("*-rejected/*.txt"))
     assert rejected == sum(len(word.word_vector or []) != 25 for word in read_table(tables, "lexicon"))
 
 
-def test_embedding_neighbours_match_brute_force(spark, tables):
+@runs(embeddings.embedding_neighbours)
+def test_embedding_neighbours_match_brute_force(ran, tables):
     space = Space([(row.vec_id, row.embedding) for row in read_table(tables, "embeddings")], 64)
     expected = [
         (key, place, *found) for key, v in space.vectors.items() for place, found in enumerate(space.nearest(v, 10), 1)
     ]
-    assert_rows(embeddings.embedding_neighbours(spark, tables), expected)
+    assert_rows(ran.rows, expected)
 
 
-def test_linear_head_is_close_to_the_exact_optimum(spark, tables, out):
+@runs(embeddings.embedding_linear_head)
+def test_linear_head_is_close_to_the_exact_optimum(ran, tables):
     rows = {row.vec_id: row for row in read_table(tables, "embeddings") if finite_vector(row.embedding, 64)}
     train = [row for row in rows.values() if row.label is not None and row.vec_id % 5]
     classes, chances = exact_logistic(np.array([row.embedding for row in train]), [row.label for row in train])
-    result = embeddings.embedding_linear_head(spark, tables, out).collect()
+    result = ran.rows
     assert {row.vec_id for row in result} == rows.keys()
     assert {row.vec_id for row in result if row.is_train} == {row.vec_id for row in train}
     for row in result:
         (exact,) = chances([rows[row.vec_id].embedding])
         assert [row.probability, exact.max()] == pytest.approx([exact[classes.index(row.predicted)]] * 2, abs=0.002)
-    reported = {line["is_train"]: float(line["accuracy"]) for line in read_csv(out)}
+    reported = {line["is_train"]: float(line["accuracy"]) for line in read_csv(ran.out)}
     assert (
         reported["true"]
         == pytest.approx(np.mean([row.predicted == rows[row.vec_id].label for row in result if row.is_train]))
     )
 
 
-def test_sampled_classes_follow_the_softmax(spark, tables):
+@runs(embeddings.temperature_sampling)
+def test_sampled_classes_follow_the_softmax(ran, tables):
     scores = {
         row.vec_id: np.array(row.embedding) for row in read_table(tables, "embeddings") if finite_vector(row.embedding)
     }
-    rows = embeddings.temperature_sampling(spark, tables).collect()
+    rows = ran.rows
     expected = [
         (key, setting, temperature, int(own.argmax()), 1 / np.exp((own - own.max()) / temperature).sum())
         for key, own in scores.items()

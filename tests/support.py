@@ -11,9 +11,15 @@ from types import SimpleNamespace
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 
+def runs(job, on="tables", **options):
+    """Mark a test as one about the outcome of a job, run on the tables of the fixture ``on``."""
+    return pytest.mark.job(job=job, on=on, **options)
+
+
 def read_table(folder, name, *distinct_on):
     """A table's rows as objects, optionally one per value of some columns."""
     rows = pq.read_table(f"{folder}/{name}.parquet").to_pylist()
