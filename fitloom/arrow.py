@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Data grows severalfold on its way through NumPy, so larger batches are worked on piece by piece.
+MAX_BATCH_BYTES = 8 * 2**20
+
 
 def to_matrix(column: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
     """A non-empty column of equally long lists as a matrix with one row per list."""
@@ -54,7 +57,8 @@ def _map_batches(df: DataFrame, convert: Callable[[pa.RecordBatch], Sequence], s
 
     def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                yield pa.record_batch(list(convert(batch)), schema=arrow_schema)
+            rows = max(1, batch.num_rows * MAX_BATCH_BYTES // max(batch.nbytes, MAX_BATCH_BYTES))
+            for start in range(0, batch.num_rows, rows):
+                yield pa.record_batch(list(convert(batch.slice(start, rows))), schema=arrow_schema)
 
     return df.mapInArrow(convert_all, schema)

@@ -27,6 +27,10 @@ MAX_BROADCAST_WEIGHTS = 2**23
 PRECONDITIONER_DAMPING = 0.01
 
 
+class TooManyWeights(ValueError):
+    """A model is too large to send to every task."""
+
+
 @dataclass(frozen=True)
 class Classes:
     """The sorted labels seen in training."""
@@ -109,7 +113,7 @@ def fit_nested_logistic(
     classes = Classes.of(train, label)
     labels, n_scores = classes.labels, classes.n_scores(multinomial)
     if n_scores * sum(widths) > MAX_BROADCAST_WEIGHTS:
-        raise ValueError("Too many weights to send to every task; use fit_table_logistic.")
+        raise TooManyWeights(f"Use fit_table_logistic for more than {MAX_BROADCAST_WEIGHTS} weights.")
     starts = [np.zeros((n_scores, width + 1)) for width in widths]
     if len(labels) < 2:
         return [LogisticModel(classes, start) for start in starts]

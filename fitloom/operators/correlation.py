@@ -27,33 +27,27 @@ def rank_correlations(df: DataFrame, a: str, b: str, by: Sequence[str] = ()) ->
     for axis in "ab":
         own = ranks.where(F.col("axis") == axis).drop("axis").toDF("group", axis, f"{axis}_rank")
         cells = lookup_join(cells, own, ["group", axis], small=small)
+    groups = _with_discordant_pairs(cells).groupBy("group").agg(*_coefficients())
+    return groups.select(*(F.col("group")[name].alias(name) for name in by), "n", "spearman", "kendall")
 
-    weight, a_rank, b_rank = F.col("weight"), F.col("a_rank"), F.col("b_rank")
 
-    def total(term: Column | int) -> Column:
-        return F.sum(F.when(F.col("bit") == 0, weight * term))
+def _coefficients() -> list[Column]:
+    """Aggregates over :func:`_with_discordant_pairs`. A cell stands for ``weight`` rows with equal values."""
+    weight, a, b = F.col("weight"), F.col("a_rank"), F.col("b_rank")
 
-    def differing_pairs(rank: Column) -> Column:
-        return total(rank.others) / 2
+    def over_rows(term: Column | int) -> Column:
+        return F.sum(F.when(F.col("bit") == 0, weight * term))
 
-    spearman = F.try_divide(
-        total(a_rank.centred * b_rank.centred), F.sqrt(total(a_rank.centred**2) * total(b_rank.centred**2))
-    )
-    differing_in_either = total(a_rank.n - weight) / 2
-    differing_in_both = differing_pairs(a_rank) + differing_pairs(b_rank) - differing_in_either
-    kendall = F.try_divide(
-        differing_in_both - 2 * F.sum("discordant"), F.sqrt(differing_pairs(a_rank) * differing_pairs(b_rank))
-    )
-    return (
-        _with_discordant_pairs(cells)
-        .groupBy("group")
-        .agg(total(1).cast("long").alias("n"), spearman.alias("spearman"), kendall.alias("kendall"))
-        .select(*(F.col("group")[name].alias(name) for name in by), "n", "spearman", "kendall")
-    )
+    spearman = F.try_divide(over_rows(a.centred * b.centred), F.sqrt(over_rows(a.centred**2) * over_rows(b.centred**2)))
+    # The pairs that differ in both columns are concordant unless they were counted as discordant.
+    differ_in_a, differ_in_b = over_rows(a.others) / 2, over_rows(b.others) / 2
+    differ_in_both = differ_in_a + differ_in_b - over_rows(a.n - weight) / 2
+    kendall = F.try_divide(differ_in_both - 2 * F.sum("discordant"), F.sqrt(differ_in_a * differ_in_b))
+    return [over_rows(1).cast("long").alias("n"), spearman.alias("spearman"), kendall.alias("kendall")]
 
 
 def _value_ranks(cells: DataFrame) -> DataFrame:
-    """For each distinct value of either axis: its dense rank and its mean rank's distance from the middle."""
+    """For each distinct value of either axis: its ``dense`` and ``centred`` mean rank, and the ``others``."""
     values = cells.unpivot(["group", "weight"], ["a", "b"], "axis", "value")
     counts = values.groupBy("group", "axis", "value").agg(F.sum("weight").alias("rows"), F.lit(1).alias("values"))
     summed = with_prefix_sums(counts, ["value"], ["rows", "values"], by=["group", "axis"])

@@ -1,12 +1,7 @@
 """A document collection: terms, toxicity and character models."""
 
-from fitloom.plans.documents.characters import (
-    char_ngram_counts,
-    character_windows,
-    cipher_frequency_decode,
-    cipher_key_search,
-    ngram_text_score,
-)
+from fitloom.plans.documents.characters import char_ngram_counts, character_windows, ngram_text_score
+from fitloom.plans.documents.ciphers import break_cipher_files
 from fitloom.plans.documents.terms import bag_of_words_counts, page_text_extract, plain_tfidf
 from fitloom.plans.documents.toxicity import (
     classify_toxic_files,
@@ -17,10 +12,9 @@ from fitloom.plans.documents.toxicity import (
 
 __all__ = [
     "bag_of_words_counts",
+    "break_cipher_files",
     "char_ngram_counts",
     "character_windows",
-    "cipher_frequency_decode",
-    "cipher_key_search",
     "classify_toxic_files",
     "ngram_text_score",
     "page_text_extract",

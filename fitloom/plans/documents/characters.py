@@ -1,47 +1,31 @@
-"""Character models of a corpus: n-gram counts, text scores, cipher breaking and training windows."""
+"""Character models of a corpus: n-gram counts, text scores and training windows."""
 
-import string
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.text import clean_text, substitute_chars
+from fitloom.functions.text import clean_text
 from fitloom.operators.text import characters
-from fitloom.operators.text.ciphers import GramModel, char_accuracy, frequency_decode, refine_key
 from fitloom.plans.documents.terms import load_documents
 from fitloom.plans.rentals.tables import distinct_reviews
 from fitloom.sources.state import write_state
-from fitloom.storage import materialize, scratch_path
+from fitloom.storage import scratch_path
+
 
-SYMBOLS = string.ascii_lowercase + " "
-# Symbol i is enciphered as symbol (KEY_FACTOR * i + doc_id) mod 27. The factor is coprime with 27.
-KEY_FACTOR = 5
+def plain_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's ``plain`` text: its words that consist of the letters a to z, one space apart."""
+    return load_documents(spark, data_dir).select("doc_id", clean_text("text", "alphabet_words").alias("plain"))
 
 
 def char_ngram_counts(spark: SparkSession, data_dir: str, max_n: int = 5) -> DataFrame:
     """Counts of all character n-grams of the cleaned corpus, spaces included, as a language model for decoding."""
-    return characters.char_ngram_counts(load_documents(spark, data_dir), _cleaned("text"), range(1, max_n + 1))
+    return characters.char_ngram_counts(plain_documents(spark, data_dir), "plain", range(1, max_n + 1))
 
 
 def ngram_text_score(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """How much each review resembles the corpus, by the corpus counts of its character bigrams."""
-    counts = characters.char_ngram_counts(load_documents(spark, data_dir), _cleaned("text"), [n])
+    counts = characters.char_ngram_counts(plain_documents(spark, data_dir), "plain", [n])
     reviews = distinct_reviews(spark, data_dir, "comment_text")
-    return characters.ngram_score(reviews, "review_id", _cleaned("comment_text"), counts, n)
-
-
-def cipher_frequency_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encipher every document, decode it by matching letter or bigram frequencies, and measure the accuracy."""
-    texts, model = _enciphered(spark, data_dir)
-    decoded = frequency_decode(texts.withColumn("n", F.explode(F.lit([1, 2]))), "coded", "n", model)
-    return decoded.select("doc_id", "n", "coded", "decoded", char_accuracy("plain", "decoded").alias("accuracy"))
-
-
-def cipher_key_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encipher every document, recover its key by exchanging symbols, and measure the accuracy."""
-    texts, model = _enciphered(spark, data_dir)
-    accuracy = char_accuracy("plain", "decoded").alias("accuracy")
-    return refine_key(texts, "coded", model).select("doc_id", "coded_score", "decoded", "decoded_score", accuracy)
+    return characters.ngram_score(reviews, "review_id", clean_text("comment_text", "alphabet_words"), counts, n)
 
 
 def character_windows(
@@ -52,16 +36,3 @@ def character_windows(
     alphabet = characters.Alphabet.fit(docs, text)
     write_state(spark, {"characters": alphabet.characters}, output_dir or scratch_path(spark, "alphabet"))
     return characters.next_character_windows(docs, "doc_id", text, alphabet, length, seed)
-
-
-def _cleaned(column: str) -> Column:
-    return clean_text(column, "alphabet_words")
-
-
-def _enciphered(spark: SparkSession, data_dir: str) -> tuple[DataFrame, GramModel]:
-    """The non-empty documents as ``plain`` and ``coded`` text, and the corpus's gram counts."""
-    cleaned = materialize(load_documents(spark, data_dir).select("doc_id", _cleaned("text").alias("plain")))
-    size = len(SYMBOLS)
-    keys = ["".join(SYMBOLS[(KEY_FACTOR * i + shift) % size] for i in range(size)) for shift in range(size)]
-    coded = substitute_chars("plain", SYMBOLS, F.lit(keys)[F.pmod("doc_id", size)])
-    return cleaned.where(F.col("plain") != "").withColumn("coded", coded), GramModel.fit(cleaned, "plain", SYMBOLS)

@@ -69,7 +69,7 @@ def toxic_vocabulary_sweep(spark: SparkSession, data_dir: str, sizes: tuple[int,
     docs, counts = _counted(_labelled(spark, data_dir))
     vocabulary = materialize(build_vocabulary(counts.where("is_train"), size=max(sizes)))
     vectors = materialize(with_term_vectors(docs, "doc_id", counts, "term_count", vocabulary))
-    return sweep_vocabulary_sizes(vectors, "toxic", "is_train", sizes, vocabulary.count(), tolerance=1e-3)
+    return sweep_vocabulary_sizes(vectors, "toxic", "is_train", sizes, vocabulary.count())
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:

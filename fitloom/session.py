@@ -15,7 +15,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Texts and images grow severalfold inside a Python task, so they arrive in smaller batches than by default.
+    # Images grow severalfold inside a Python task, so they arrive in smaller batches than by default.
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # Recording the Python call site of every expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,8 +1,9 @@
 """File streams, and streaming queries that keep a versioned table current."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +20,20 @@ def read_file_stream(spark: SparkSession, path: str, schema: str, files_per_batc
     return reader.parquet(posixpath.join(folder, f"{{{name}}}"))
 
 
+def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
+    """The first of the equal rows that share a key, however far apart they arrive.
+
+    Spark's streaming deduplication does not combine rows before its shuffle. Thinning each batch out first keeps a
+    row that is repeated without end from flooding one task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates([key])
+
+
 def start_batches(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
