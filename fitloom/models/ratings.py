@@ -48,8 +48,8 @@ class Ratings:
         return union_tagged({kind: df.select(columns) for kind, df in kinds.items()}, "kind").where("n_answers > 0")
 
     def team_strengths(self, entries: DataFrame, *kept: str) -> DataFrame:
-        """Per entry with rated players: their number, and the chance that at least one of them answers."""
-        seats = entries.select(*ENTRY, *kept, F.explode("players").alias("entity_id"))
+        """Per entry with answers and rated players: their number, and the chance that one of them answers."""
+        seats = _answered(entries).select(*ENTRY, *kept, F.explode("players").alias("entity_id"))
         rated = lookup_join(seats, self.players.select("entity_id", "weight"), "entity_id")
         # Summing in sorted order gives equal line-ups exactly equal strengths.
         strength = -F.expm1(-array_sum(F.sort_array(F.collect_list(softplus(F.col("weight") + self.intercept)))))
@@ -119,7 +119,7 @@ class _Season:
     """The entries as one row per member, and the table of all their weights at zero."""
 
     def __init__(self, entries: DataFrame):
-        answered = over_all_tasks(entries.where(F.array_max("answers").isNotNull()), *ENTRY)
+        answered = over_all_tasks(_answered(entries), *ENTRY)
         compact = F.col("answers").cast("array<tinyint>")
         answered = materialize(answered.select(*ENTRY, "players", "first_question", compact))
         self._seats = answered.withColumn("entity_id", F.explode("players")).drop("players")
@@ -173,6 +173,11 @@ class _Answers:
         return [tourn_ids.take(first), *map(pa.array, (distinct, weights[first], *sums))]
 
 
+def _answered(entries: DataFrame) -> DataFrame:
+    """The entries with at least one answer marked right or wrong; the others have no result."""
+    return entries.where(F.array_max("answers").isNotNull())
+
+
 def _split(weights: DataFrame) -> tuple[DataFrame, DataFrame]:
     return weights.where("tourn_id IS NULL"), weights.where("tourn_id IS NOT NULL")
 

@@ -97,7 +97,8 @@ def tournaments():
     ]
     seasons = [("2019", odd), ("2019", None), ("2019", []), ("2019", [entry("", 1), entry("11", 2)]), (None, odd)]
     seasons += [("2019", teams) for teams in played[:3]] + [("2020", teams + teams[:2]) for teams in played[3:]]
-    seasons += [("2020", odd), ("2020", [entry("1", 1), entry("0", BASE)])]
+    seasons += [("2020", odd), ("2020", [entry("1", 1), entry("0", BASE), entry("X1", 2)])]
+    seasons += [("2020", [entry("", 1), entry("11", 2)])]
     return [
         {
             "tourn_id": BASE - at,
