@@ -1,19 +1,53 @@
 """Joins against tables with one row per key, safe for any table size and any key skew."""
 
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fitloom.functions.arrays import constant_array
 from fitloom.session import shuffle_partitions
 from fitloom.storage import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.fitloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 # Once this many of the commonest keys are salted, no other key holds over a thousandth of the rows.
-SALTED_KEYS = 1000
+MAX_HOT_KEYS = 1000
+LANES_PER_FAIR_SHARE = 4
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that hold more than one task's fair share of a table, and into how many lanes each is split.
+
+    Count them once, and pass them to every :func:`lookup_join` of that table.
+    """
+
+    _digest: Column
+    _lanes: Mapping[int, int]
+
+    @classmethod
+    def of(cls, facts: DataFrame, keys: Sequence[str], weight: str | None = None) -> "HotKeys":
+        """Count the keys of ``facts``. If they are counted already, name the column of counts as ``weight``."""
+        digest = F.xxhash64(*(F.col(key).try_cast(facts.schema.toNullable()[key].dataType) for key in keys))
+        counts = facts.groupBy(digest.alias("digest")).agg(F.sum(weight or F.lit(1)).alias("n"))
+        commonest = counts.union(counts.agg(F.sum("n")).select(F.lit(None), "*")).orderBy(F.desc("n"))
+        sizes = dict(commonest.take(MAX_HOT_KEYS + 1))
+        fair_share = max((sizes.pop(None) or 0) / shuffle_partitions(facts), 1)
+        shares = {key: size / fair_share for key, size in sizes.items() if size > fair_share}
+        return cls(digest, {key: math.ceil(LANES_PER_FAIR_SHARE * share) for key, share in shares.items()})
+
+    def lanes(self) -> Column:
+        """The number of lanes of a row's key; 1 unless it is hot."""
+        if not self._lanes:
+            return F.lit(1)
+        place = F.array_position(constant_array(self._lanes.keys(), T.LongType()), self._digest).cast("int")
+        lanes = F.element_at(constant_array(self._lanes.values(), T.IntegerType()), place)
+        return F.when(self._digest.isin(list(self._lanes)), lanes).otherwise(1)
 
 
 def measured(df: DataFrame) -> tuple[DataFrame, bool]:
@@ -33,12 +67,15 @@ def lookup_join(
     *,
     null_safe: bool = False,
     small: bool | None = None,
+    hot: HotKeys | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
-    """Join ``facts`` to a table with few rows per key; ``how`` is ``inner``, ``left`` or ``left_semi``.
+    """Join ``facts`` to a table with few rows per key. ``how`` is ``inner``, or a left join of any kind.
 
-    The lookup is measured and broadcast if it is small. Otherwise both sides are shuffled, with the commonest
-    keys of ``facts`` salted over all partitions. Pass ``small`` where :func:`measured` has already answered or
-    the size is bounded by construction. With ``null_safe``, null keys match each other.
+    The lookup is measured and broadcast if it is small. Otherwise both sides are shuffled, and the rows of a
+    ``hot`` key are dealt into lanes: by the column ``spread_by``, or else by the partition they come from. Pass
+    ``small`` where :func:`measured` has already answered or the size is bounded by construction. With
+    ``null_safe``, null keys match each other.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if small is None:
@@ -46,7 +83,7 @@ def lookup_join(
     if small:
         lookup = F.broadcast(lookup)
     else:
-        facts, lookup = _salted(facts, lookup, keys)
+        facts, lookup = _salted(facts, lookup, hot or HotKeys.of(facts, keys), spread_by)
         keys.append("_salt")
     theirs = {key: f"_lookup_{key}" for key in keys}
     same = F.equal_null if null_safe else lambda left, right: left == right
@@ -78,15 +115,11 @@ def with_totals(df: DataFrame, by: Sequence[str] = (), **aggregates: Column) ->
     return rows.withColumns({field.name: F.lit(values[field.name]).cast(field.dataType) for field in totals.schema})
 
 
-def _salted(facts: DataFrame, lookup: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    salts = shuffle_partitions(facts)
-    digest = F.xxhash64(*(F.col(key).try_cast(facts.schema.toNullable()[key].dataType) for key in keys))
-    commonest = facts.groupBy(digest.alias("digest")).count().orderBy(F.desc("count")).take(SALTED_KEYS)
-    is_hot = digest.isin([row.digest for row in commonest])
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+def _salted(facts: DataFrame, lookup: DataFrame, hot: HotKeys, spread_by: str | None) -> tuple[DataFrame, DataFrame]:
+    lanes = hot.lanes()
     return (
-        facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)),
-        lookup.withColumn("_salt", F.explode(every_salt)).hint("merge"),
+        facts.withColumn("_salt", F.pmod(F.hash(spread_by) if spread_by else F.spark_partition_id(), lanes)),
+        lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), lanes - 1))).hint("merge"),
     )
 
 

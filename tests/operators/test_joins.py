@@ -4,7 +4,15 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from fitloom.operators.joins import BROADCAST_LIMIT_SETTING, enrich, keep_known, lookup_join, measured, with_totals
+from fitloom.operators.joins import (
+    BROADCAST_LIMIT_SETTING,
+    HotKeys,
+    enrich,
+    keep_known,
+    lookup_join,
+    measured,
+    with_totals,
+)
 from tests.support import assert_rows, settings
 
 
@@ -21,7 +29,7 @@ def lookup(spark):
 
 
 @pytest.mark.parametrize("mode", ["many_tasks", "nothing_is_small"])
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_both_ways_give_the_plain_join(request, facts, lookup, mode, how):
     request.getfixturevalue(mode)
     joined = lookup_join(facts, lookup, "key", how)
@@ -33,6 +41,16 @@ def test_a_hot_key_is_spread_over_tasks_when_nothing_is_broadcast(facts, lookup,
     assert max(Counter(row.task for row in joined.collect() if row.key == 0).values()) <= 2000 / 2
 
 
+def test_only_keys_above_a_fair_share_are_split(facts):
+    lanes = dict(facts.select("key", HotKeys.of(facts, ["key"]).lanes()).distinct().collect())
+    assert lanes.pop(0) == 16 and set(lanes.values()) == {1}
+
+
+def test_a_hot_key_in_one_partition_is_spread_by_a_column(facts, lookup, nothing_is_small):
+    joined = lookup_join(facts.coalesce(1), lookup, "key", spread_by="id").select("key", F.spark_partition_id())
+    assert max(Counter(task for key, task in joined.collect() if key == 0).values()) <= 2000 / 2
+
+
 def test_totals_reach_the_null_group(facts, nothing_is_small):
     sizes = Counter(row.key for row in facts.collect())
     assert_rows(with_totals(facts, ["key"], n=F.count("*")), [(*row, sizes[row.key]) for row in facts.collect()])
