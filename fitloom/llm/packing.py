@@ -42,7 +42,7 @@ def tokenize_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path:
     tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(tokenizer.value)
+        encode = text_encoder(*tokenizer.value)
         for batch in batches:
             for rows in text_slices(batch["text"], ENCODING_SLICE_BYTES):
                 encoded = encode(batch["text"][rows].cast(pa.string()))
