@@ -5,13 +5,20 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.llm.corpus import in_fold
 from fitloom.llm.exact_dedup import find_exact_duplicates
+from fitloom.llm.main_text import extract_main_text
 from fitloom.llm.mixing import mix_sources, source_rates
 from fitloom.llm.packing import pack_best_fit, tokenize_pieces
+from fitloom.llm.quality_classifier import QUALITY_THRESHOLD, QualityClassifier
+from fitloom.llm.quality_rules import apply_quality_rules, learn_quality_rules
+from fitloom.llm.substring_dedup import remove_repeated_passages
 from fitloom.sources.tables import load_table, spread
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
+# The documents whose labels or texts a model may not learn from, as a remainder and a number of folds.
+QUALITY_HOLDOUT = (0, 5)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,5 +47,38 @@ def source_mixture(
     return mix_sources(docs, source_rates(docs, weights, epochs=epochs), seed, with_draws=True)
 
 
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn readable quality rules from the labelled documents, and judge every document by them."""
+    rules = learn_quality_rules(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels"))
+    return apply_quality_rules(_documents(spark, data_dir), rules)
+
+
+def quality_scores(spark: SparkSession, data_dir: str, threshold: float = QUALITY_THRESHOLD) -> DataFrame:
+    """Score each document by the share of its text that a line-by-line model finds good."""
+    classifier = fit_quality_classifier(load_table(spark, data_dir, "documents"), data_dir)
+    return _predictions(classifier.score(_documents(spark, data_dir)), QUALITY_HOLDOUT, threshold)
+
+
+def fit_quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
+    """Fit on those of ``docs`` that have a label in the folder and are not held out."""
+    labels = load_table(docs.sparkSession, data_dir, "labels")
+    return QualityClassifier.fit(docs, labels.where(~in_fold(*QUALITY_HOLDOUT)))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out of every document the long passages that occurred earlier in the corpus."""
+    return remove_repeated_passages(_documents(spark, data_dir))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, without the menus, adverts and comments around it."""
+    return extract_main_text(spread(load_table(spark, data_dir, "pages"), "page_id"))
+
+
+def _predictions(scored: DataFrame, holdout: tuple[int, int], threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", in_fold(*holdout).alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(load_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")

@@ -128,6 +128,12 @@ def runs_of(*sorted_keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def seen_before(values: np.ndarray) -> np.ndarray:
+    """Whether each value equals an earlier one."""
+    codes = pa.array(values).dictionary_encode().indices.to_numpy()
+    return np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
+
+
 def lists_of(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """One Arrow list per group."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
