@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.corpus import in_fold
 from fitloom.llm.exact_dedup import find_exact_duplicates
+from fitloom.llm.jaccard import find_near_duplicates
 from fitloom.llm.main_text import extract_main_text
 from fitloom.llm.mixing import mix_sources, source_rates
 from fitloom.llm.packing import pack_best_fit, tokenize_pieces
@@ -53,6 +54,11 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_quality_rules(_documents(spark, data_dir), rules)
 
 
+def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
+    """Link the documents whose word shingles mostly agree, and name each one's connected component."""
+    return find_near_duplicates(_documents(spark, data_dir), threshold, shingle_words)
+
+
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = QUALITY_THRESHOLD) -> DataFrame:
     """Score each document by the share of its text that a line-by-line model finds good."""
     classifier = fit_quality_classifier(load_table(spark, data_dir, "documents"), data_dir)
