@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 from fitloom.llm.corpus import in_fold
 from fitloom.llm.exact_dedup import find_exact_duplicates
 from fitloom.llm.jaccard import find_near_duplicates
+from fitloom.llm.language_model import LanguageModel
 from fitloom.llm.main_text import extract_main_text
 from fitloom.llm.mixing import mix_sources, source_rates
 from fitloom.llm.packing import pack_best_fit, tokenize_pieces
 from fitloom.llm.quality_classifier import QUALITY_THRESHOLD, QualityClassifier
 from fitloom.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from fitloom.llm.substring_dedup import remove_repeated_passages
+from fitloom.llm.toxicity import TOXICITY_THRESHOLD, ToxicityClassifier
 from fitloom.sources.tables import load_table, spread
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 # The documents whose labels or texts a model may not learn from, as a remainder and a number of folds.
 QUALITY_HOLDOUT = (0, 5)
+LANGUAGE_HOLDOUT = (0, 10)
+TOXICITY_HOLDOUT = (2, 4)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +85,20 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(spread(load_table(spark, data_dir, "pages"), "page_id"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a neural language model on nine tenths of the documents, and give every text its log probability."""
+    docs, held_out = _documents(spark, data_dir), in_fold(*LANGUAGE_HOLDOUT)
+    scored = LanguageModel.fit(docs.where(~held_out)).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.drop("doc_id").columns)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = TOXICITY_THRESHOLD) -> DataFrame:
+    """Score each document for toxicity, by a classifier that learns from lexicons, patterns and some labels."""
+    docs, labels = _documents(spark, data_dir), load_table(spark, data_dir, "labels")
+    classifier = ToxicityClassifier.fit(docs, labels.where(~in_fold(*TOXICITY_HOLDOUT)))
+    return _predictions(classifier.score(docs), TOXICITY_HOLDOUT, threshold)
+
+
 def _predictions(scored: DataFrame, holdout: tuple[int, int], threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", in_fold(*holdout).alias("held_out"), "score", predicted.alias("predicted"))

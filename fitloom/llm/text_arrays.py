@@ -152,13 +152,15 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     return map(slice, bounds, bounds[1:])
 
 
-def map_texts(docs: DataFrame, convert: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:
+def map_texts(
+    docs: DataFrame, convert: Callable[[pa.RecordBatch], Sequence], schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Replace each slice of rows with a ``text`` by the columns that ``convert`` returns."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch["text"]):
+            for rows in text_slices(batch["text"], slice_bytes):
                 yield pa.record_batch(list(convert(batch[rows])), schema=arrow_schema)
 
     return docs.mapInArrow(convert_all, schema)
