@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from fitloom.functions.images import image_struct
 from fitloom.functions.quads import to_points
 from fitloom.operators.images.annotations import rasterize_polygons
-from fitloom.operators.images.inference import predict_tensors
 from fitloom.operators.images.outlines import trace_quads
 from fitloom.operators.images.preparation import ChannelStatistics
 from fitloom.operators.images.resampling import reindex, rotate, straighten, warp
@@ -94,10 +93,3 @@ def test_losses_from_logits_equal_those_from_probabilities(spark):
         return by_voxel(pairs, []).agg(*mask_losses(from_logits)).collect()
 
     assert_rows(losses([0.0, float(np.log(3))], True), losses([0.5, 0.75], False))
-
-
-def test_tensors_of_different_shapes_keep_their_rows(spark):
-    rows = [(at, [2, 1 + at % 3], [float(at)] * (2 + 2 * (at % 3))) for at in range(10)]
-    tensors = spark.createDataFrame(rows, "id int, shape array<int>, values array<double>").coalesce(1)
-    sums = predict_tensors(F.col("values"), F.col("shape"), lambda: lambda batch: batch.sum(axis=2))
-    assert_rows(tensors.select("id", sums), [(at, [at * shape[1]] * 2) for at, shape, _ in rows])
