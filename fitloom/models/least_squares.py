@@ -12,7 +12,7 @@ from fitloom.functions.numbers import ColumnOrName
 from fitloom.models.blocks import sum_batches
 from fitloom.models.networks import DenseNetwork, Layer
 
-# Directions whose second moment is below this share of the largest are taken for rounding noise.
+# With every input scaled to length 1, directions with a smaller second moment are taken for rounding noise.
 RANK_TOLERANCE = 1e-12
 
 
@@ -52,10 +52,13 @@ class Moments:
     def solve(self, intercept: bool = False) -> Layer:
         """Least squares. If several weights are equally good, the shortest win; the intercept is free."""
         mean_x, mean_y = (total * intercept / max(self.n, 1) for total in (self.x, self.y))
-        spreads, directions = np.linalg.eigh(self.xx - np.outer(self.x, mean_x))
-        real = spreads > RANK_TOLERANCE * self.xx.diagonal().max(initial=0)
-        basis = directions[:, real]
-        weights = (basis / spreads[real]) @ basis.T @ (self.xy - np.outer(self.x, mean_y))
+        lengths = np.sqrt(np.where(self.xx.diagonal() > 0, self.xx.diagonal(), 1.0))
+        spreads, directions = np.linalg.eigh((self.xx - np.outer(self.x, mean_x)) / np.outer(lengths, lengths))
+        real, directions = spreads > RANK_TOLERANCE, directions / lengths[:, None]
+        weights = (directions[:, real] / spreads[real]) @ (directions[:, real].T @ (self.xy - np.outer(self.x, mean_y)))
+        # The shortest solution in the original units has no part along the directions that change no prediction.
+        idle = np.linalg.qr(directions[:, ~real]).Q
+        weights -= idle @ (idle.T @ weights)
         return Layer(weights, mean_y - mean_x @ weights)
 
 
