@@ -25,6 +25,7 @@ MAX_CLASSES = 10_000
 # Weights up to this number are sent to every task. Larger models are kept as tables: see table_logistic.
 MAX_BROADCAST_WEIGHTS = 2**23
 PRECONDITIONER_DAMPING = 0.01
+MIN_SCALE = 1e-12
 
 
 class TooManyWeights(ValueError):
@@ -158,5 +159,5 @@ def _penalised(
     point: np.ndarray, penalty: float, loss: float, gradient: np.ndarray, diagonal: np.ndarray
 ) -> Evaluation:
     weights = np.pad(point[:, :-1], ((0, 0), (0, 1)))
-    scales = PRECONDITIONER_DAMPING * diagonal + max(penalty, 1e-12)
+    scales = PRECONDITIONER_DAMPING * diagonal + max(penalty, MIN_SCALE)
     return Evaluation(loss + penalty / 2 * np.vdot(weights, weights), gradient + penalty * weights, scales)

@@ -1,18 +1,27 @@
-"""Preconditioned L-BFGS for objectives whose every evaluation is a pass over a table."""
+"""Preconditioned L-BFGS for objectives whose every evaluation is a pass over a table.
 
+The search itself sees only inner products of the gradient and its history (Chen, Wang and Zhou, 2014). They are sums
+over the weights, so one method and one stopping rule serve weights in memory and weights in a table.
+"""
+
+import warnings
 from collections import deque
 from collections.abc import Callable, Generator, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 
-MAX_MEMORY = 50
+MIN_MEMORY, MAX_MEMORY = 5, 50
 MEMORY_BUDGET = 2**26
 SUFFICIENT_DECREASE = 1e-4
 # Progress is judged over several steps, because single steps of a quasi-Newton method vary widely.
 PROGRESS_WINDOW = 5
 
 
+class NotConverged(RuntimeWarning):
+    """A fit reached its limit of steps before its tolerance. A warnings filter can turn this into an error."""
+
+
 class Evaluation(NamedTuple):
     """An objective at a point. ``scales`` is a positive guess at the diagonal of the Hessian."""
 
@@ -21,63 +30,128 @@ class Evaluation(NamedTuple):
     scales: np.ndarray
 
 
+class Position(NamedTuple):
+    """Where a search stands: the weights and their history in any form, the value, and :func:`inner_products`."""
+
+    state: Any
+    value: float
+    cross: np.ndarray
+    gram: np.ndarray
+
+
+class Trial(NamedTuple):
+    """A move from ``state``: a combination of its slopes divided by its scales, plus one of its earlier moves."""
+
+    state: Any
+    of_slopes: np.ndarray
+    of_moves: np.ndarray
+
+
+class _InMemory(NamedTuple):
+    point: np.ndarray
+    scales: np.ndarray
+    slopes: np.ndarray
+    moves: np.ndarray
+
+
+def memory_for(n_weights: int) -> int:
+    """How many earlier moves a search remembers."""
+    return max(MIN_MEMORY, min(MAX_MEMORY, MEMORY_BUDGET // (2 * max(n_weights, 1))))
+
+
+def inner_products(scales: np.ndarray, slopes: np.ndarray, moves: np.ndarray) -> list[np.ndarray]:
+    """``moves`` has the latest move first. ``slopes`` has the gradient, and then its change during each move."""
+    scaled = slopes / np.sqrt(scales)
+    return [moves @ slopes.T, scaled @ scaled.T]
+
+
+def search_together(
+    attempt: Callable[[list[Trial]], list[Position]], starts: Sequence[Position], tolerance: float, max_steps: int
+) -> list[Any]:
+    """Minimise several convex objectives in lockstep, so that each call of ``attempt`` serves all unfinished ones.
+
+    A search ends when its last steps together lowered the value by less than the share ``tolerance``, or with the
+    warning :class:`NotConverged` after ``max_steps``. The result is the final states.
+    """
+    searches = {number: _search(start, tolerance, max_steps) for number, start in enumerate(starts)}
+    states, answers = [None] * len(starts), dict.fromkeys(searches)
+    while True:
+        trials = {}
+        for number, answer in answers.items():
+            try:
+                trials[number] = searches[number].send(answer)
+            except StopIteration as finished:
+                states[number] = finished.value
+        if not trials:
+            return states
+        answers = dict(zip(trials, attempt(list(trials.values()))))
+
+
 def minimize_together(
     evaluate: Callable[[list[np.ndarray]], list[Evaluation]],
     starts: Sequence[np.ndarray],
     tolerance: float,
     max_steps: int,
 ) -> list[np.ndarray]:
-    """Minimise several convex objectives in lockstep, so that each call of ``evaluate`` serves all unfinished ones.
+    """:func:`search_together` for weights that are arrays."""
 
-    A search ends when its last steps together lowered the value by less than the share ``tolerance``.
-    """
-    searches = {number: _search(start, tolerance, max_steps) for number, start in enumerate(starts)}
-    points = [next(search) for search in searches.values()]
-    while searches:
-        for number, evaluation in zip(list(searches), evaluate([points[number] for number in searches])):
-            try:
-                points[number] = searches[number].send(evaluation)
-            except StopIteration as finished:
-                points[number] = finished.value
-                del searches[number]
-    return points
+    def position(point: np.ndarray, found: Evaluation, before: _InMemory | None = None) -> Position:
+        slopes, moves = found.gradient.reshape(1, -1), np.zeros((0, point.size))
+        if before:
+            kept = memory_for(point.size) - 1
+            slopes = np.vstack([slopes, slopes - before.slopes[0], before.slopes[1 : kept + 1]])
+            moves = np.vstack([(point - before.point).ravel(), before.moves[:kept]])
+        state = _InMemory(point, np.broadcast_to(found.scales, point.shape).ravel(), slopes, moves)
+        return Position(state, found.value, *inner_products(*state[1:]))
 
+    def moved(state: _InMemory, of_slopes: np.ndarray, of_moves: np.ndarray) -> np.ndarray:
+        move = of_slopes @ state.slopes / state.scales + of_moves @ state.moves
+        return state.point + move.reshape(state.point.shape)
 
-def shorter_step(step: float, slope: float, rise: float) -> float:
-    """After a failed step, the minimum of the parabola through what is known, kept within a safe range."""
-    return step * min(0.5, max(0.1, -slope * step / (2 * (rise - slope * step))))
+    def attempt(trials: list[Trial]) -> list[Position]:
+        points = [moved(*trial) for trial in trials]
+        return list(map(position, points, evaluate(points), (trial.state for trial in trials)))
+
+    origins = list(map(position, starts, evaluate(list(starts))))
+    return [state.point for state in search_together(attempt, origins, tolerance, max_steps)]
 
 
-def _search(point: np.ndarray, tolerance: float, max_steps: int) -> Generator[np.ndarray, Evaluation, np.ndarray]:
-    here = yield point
-    history = deque(maxlen=max(3, min(MAX_MEMORY, MEMORY_BUDGET // (2 * point.size))))
+def _search(here: Position, tolerance: float, max_steps: int) -> Generator[Trial, Position, Any]:
     values = deque([np.inf, here.value], maxlen=PROGRESS_WINDOW + 1)
     for _ in range(max_steps):
-        direction = _direction(here, history)
-        slope, step = np.vdot(here.gradient, direction), 1.0
+        (of_slopes, of_moves), step = _direction(here), 1.0
+        slope = here.gram[0] @ of_slopes + here.cross[:, 0] @ of_moves
         if values[0] - here.value <= tolerance * here.value or -slope <= 1e-4 * tolerance * here.value:
-            break
-        while (there := (yield point + step * direction)).value > here.value + SUFFICIENT_DECREASE * step * slope:
-            step = shorter_step(step, slope, there.value - here.value)
-            if -slope * step <= np.spacing(here.value):
-                return point
-        move, turn = step * direction, there.gradient - here.gradient
-        if (curvature := np.vdot(move, turn)) > 0:
-            history.append((move, turn, curvature))
-        point, here = point + move, there
+            return here.state
+        while True:
+            there = yield Trial(here.state, step * of_slopes, step * of_moves)
+            if there.value <= here.value + SUFFICIENT_DECREASE * step * slope:
+                break
+            step = _shorter_step(step, slope, there.value - here.value)
+            if not -slope * step > np.spacing(here.value):
+                return here.state
+        here = there
         values.append(here.value)
-    return point
-
-
-def _direction(here: Evaluation, history: deque) -> np.ndarray:
-    direction, shares = -here.gradient, []
-    for move, turn, curvature in reversed(history):
-        shares.append(np.vdot(move, direction) / curvature)
-        direction -= shares[-1] * turn
-    direction /= here.scales
-    if history:
-        _, turn, curvature = history[-1]
-        direction *= curvature / np.vdot(turn, turn / here.scales)
-    for move, turn, curvature in history:
-        direction += (shares.pop() - np.vdot(turn, direction) / curvature) * move
-    return direction
+    warnings.warn(f"The objective was still falling after {max_steps} steps.", NotConverged, stacklevel=2)
+    return here.state
+
+
+def _shorter_step(step: float, slope: float, rise: float) -> float:
+    """After a failed step, the minimum of the parabola through what is known, kept within a safe range."""
+    return step * min(0.5, max(0.1, -slope * step / (2 * (rise - slope * step))))
+
+
+def _direction(here: Position) -> tuple[np.ndarray, np.ndarray]:
+    """The two-loop recursion, on coefficients. Moves along which the objective did not curve upwards are skipped."""
+    of_slopes, of_moves, curvatures = -np.eye(len(here.gram))[0], np.zeros(len(here.cross)), here.cross.diagonal(1)
+    usable = np.flatnonzero(curvatures > 0)
+    shares = np.zeros_like(of_moves)
+    for age in usable:
+        shares[age] = here.cross[age] @ of_slopes / curvatures[age]
+        of_slopes[age + 1] -= shares[age]
+    if len(usable):
+        of_slopes *= curvatures[usable[0]] / here.gram[usable[0] + 1, usable[0] + 1]
+    for age in usable[::-1]:
+        along_turn = here.gram[age + 1] @ of_slopes + here.cross[:, age + 1] @ of_moves
+        of_moves[age] = shares[age] - along_turn / curvatures[age]
+    return of_slopes, of_moves

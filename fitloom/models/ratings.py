@@ -7,6 +7,7 @@ results. The far more numerous answers of single players exist only as arrays in
 """
 
 import math
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,9 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.arrow import map_batches
-from fitloom.functions.arrays import array_sum, collect_in_order
-from fitloom.functions.numbers import clip, softplus
-from fitloom.operators.joins import lookup_join, measured
+from fitloom.functions.arrays import collect_in_order
+from fitloom.functions.numbers import clip, sigmoid
+from fitloom.models.quasi_newton import NotConverged
+from fitloom.operators.aggregates import noisy_or
+from fitloom.operators.joins import HotKeys, lookup_join, measured
 from fitloom.operators.relational import union_tagged
 from fitloom.session import over_all_tasks
 from fitloom.storage import cut_lineage, materialize
@@ -51,8 +54,7 @@ class Ratings:
         """Per entry with answers and rated players: their number, and the chance that one of them answers."""
         seats = _answered(entries).select(*ENTRY, *kept, F.explode("players").alias("entity_id"))
         rated = lookup_join(seats, self.players.select("entity_id", "weight"), "entity_id")
-        # Summing in sorted order gives equal line-ups exactly equal strengths.
-        strength = -F.expm1(-array_sum(F.sort_array(F.collect_list(softplus(F.col("weight") + self.intercept)))))
+        strength = noisy_or(sigmoid(F.col("weight") + self.intercept))
         return rated.groupBy(*ENTRY, *kept).agg(
             F.count("*").cast("int").alias("rated_players"), strength.alias("strength")
         )
@@ -63,11 +65,12 @@ class Ratings:
         return answered.agg(F.count("*").cast("int").alias("n_questions"), F.avg("weight").alias("easiness"))
 
 
-def fit_skill_ratings(entries: DataFrame, tolerance: float = 2e-4, max_passes: int = 40) -> Ratings:
+def fit_skill_ratings(entries: DataFrame, tolerance: float = 2e-4, max_passes: int = 200) -> Ratings:
     """Minimise the summed log loss plus half the squared weights, crediting every member with the team's answer.
 
     With the questions fixed, the players are coupled only through the intercept, and the other way round. So the
-    two sides take exact Newton steps in turn, until two passes lower the objective by less than ``tolerance``.
+    two sides take exact Newton steps in turn, until two passes lower the objective by less than ``tolerance``. If
+    that has not happened after ``max_passes``, the result comes with the warning ``NotConverged``.
     """
     season = _Season(entries)
     sides = dict(zip(("player", "question"), _split(season.zeros)))
@@ -93,6 +96,8 @@ def fit_skill_ratings(entries: DataFrame, tolerance: float = 2e-4, max_passes: i
         objectives.append(loss + sum(penalties.values()))
         if abs(objectives[-3] - objectives[-1]) <= tolerance * objectives[-1]:
             break
+    else:
+        warnings.warn(f"The ratings were still improving after {max_passes} passes.", NotConverged, stacklevel=2)
     return Ratings(*sides.values(), intercept)
 
 
@@ -129,17 +134,21 @@ class _Season:
         )
         counted = players.union(questions).toDF(*ENTITY, "n").groupBy(ENTITY)
         self.zeros, self._small = measured(counted.agg(F.sum("n").alias("n_answers"), F.lit(0.0).alias("weight")))
+        self._hot = {key: None if self._small else HotKeys.of(self._seats, [key]) for key in ENTITY}
 
     def weighted(self, ratings: Ratings, by_team: bool) -> DataFrame:
         """Rows of ``members`` with their weights, ``answers``, and the ``sheet`` of the questions' weights."""
-        seats = lookup_join(self._seats, ratings.players.select("entity_id", "weight"), "entity_id", small=self._small)
+        seats = self._joined(self._seats, ratings.players.select("entity_id", "weight"), "entity_id")
         member, kept = F.struct("entity_id", "weight"), [*ENTRY, "first_question", "answers"]
         if by_team:
             rows = over_all_tasks(seats, *ENTRY).groupBy(kept).agg(F.collect_list(member).alias("members"))
         else:
             rows = seats.select(*kept, F.array(member).alias("members"))
         sheets = ratings.questions.groupBy("tourn_id").agg(collect_in_order("weight", "entity_id").alias("sheet"))
-        return lookup_join(rows, sheets, "tourn_id", small=self._small)
+        return self._joined(rows, sheets, "tourn_id")
+
+    def _joined(self, rows: DataFrame, weights: DataFrame, key: str) -> DataFrame:
+        return lookup_join(rows, weights, key, small=self._small, hot=self._hot[key])
 
 
 class _Answers:

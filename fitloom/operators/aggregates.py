@@ -1,6 +1,8 @@
 """Grouped summaries. All of them aggregate partially before the shuffle, so a hot key costs one row per task."""
 
+from bisect import bisect
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +13,10 @@ from fitloom.functions.numbers import ColumnOrName, as_column, finite_or, floor_
 from fitloom.operators.joins import with_totals
 from fitloom.operators.ordering import with_prefix_sums
 
+# The exponential of this is 0 in double precision.
+LOG_OF_NO_CHANCE = -800.0
+MAX_FETCHED_VALUES = 5000
+
 
 def moments(df: DataFrame, value: str, by: Sequence[ColumnOrName] = ()) -> DataFrame:
     """Count ``n``, ``mean`` and population ``variance`` of the finite values. Works on streams too."""
@@ -94,8 +100,12 @@ def concat_text(df: DataFrame, key: str, text: str, order: Sequence[str]) -> Dat
 
 
 def noisy_or(probability: ColumnOrName) -> Column:
-    """Aggregate: the chance that at least one of a group's independent attempts succeeds."""
-    return 1 - F.product(1 - as_column(probability))
+    """Aggregate: the chance that at least one of a group's independent attempts succeeds.
+
+    The logarithms are summed as decimals, so that equal groups get exactly equal results in any order.
+    """
+    log_miss = F.when(as_column(probability) >= 1, LOG_OF_NO_CHANCE).otherwise(F.log1p(-as_column(probability)))
+    return -F.expm1(F.sum(log_miss.cast("decimal(28, 24)")))
 
 
 def pivot_mean(df: DataFrame, row: str, column: str, value: str, headings: Mapping[Any, str]) -> DataFrame:
@@ -148,11 +158,14 @@ def standardize(df: DataFrame, value: str, output: str, by: Sequence[str] = (),
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     """The interpolated median of each column's finite values.
 
-    Spark's ``median`` gathers all distinct values in one task; this finds the middle by prefix sums.
+    Spark's ``median`` gathers all distinct values in one task. This counts them in parallel, and if there are too
+    many to fetch, it finds the middle by prefix sums.
     """
     if not columns:
         return {}
     counts = _finite_cells(df, columns).where(F.col("value").isNotNull()).groupBy("feature", "value").count()
+    if len(few := counts.orderBy("feature", "value").take(MAX_FETCHED_VALUES + 1)) <= MAX_FETCHED_VALUES:
+        return {column: _middle([row[1:] for row in few if row.feature == column]) for column in columns}
     ranked = with_prefix_sums(counts, ["value"], ["count"], by=["feature"])
     before, total = F.col("count_before"), F.col("count_total")
     middle = ranked.where((before <= floor_div(total, 2)) & (before + F.col("count") > floor_div(total - 1, 2)))
@@ -174,5 +187,10 @@ def approximate_medians(df: DataFrame, columns: Sequence[str], rank_error: float
     return df.agg(F.array(*map(summary, columns)).alias("summaries")).select(F.inline("summaries"))
 
 
+def _middle(counted: Sequence[tuple[float, int]]) -> float | None:
+    ends = list(accumulate(count for _, count in counted))
+    return sum(counted[bisect(ends, (ends[-1] - back) // 2)][0] for back in (0, 1)) / 2 if counted else None
+
+
 def _finite_cells(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*(finite_or(c).alias(c) for c in columns)).unpivot([], list(columns), "feature", "value")
