@@ -1,4 +1,8 @@
-"""MLlib's random forests, for array features and labels of any type."""
+"""MLlib's random forests, for array features and labels of any type.
+
+Trees grow until their leaves would get too small. Since a leaf must also hold a share of the rows, a tree has a
+bounded number of them, and the forest fits in memory however many rows it learns from.
+"""
 
 import math
 from collections.abc import Callable
@@ -10,23 +14,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.models.logistic import Classes
-from fitloom.session import shuffle_partitions
 from fitloom.storage import materialize
 
-# Every task builds histograms for all open nodes, so a task has to have enough rows to be worth that.
-ROWS_PER_TASK = 500
+# The deepest tree that MLlib can grow.
+MAX_DEPTH = 30
+# Every task builds histograms for all open nodes, so tasks grow in size as they do in number: with n tasks, each has
+# n times this many rows.
+ROWS_PER_SQUARED_TASK = 64
 
 Predictor = Callable[[DataFrame], DataFrame]
 
 
 def fit_forest_regressor(
-    train: DataFrame, key: str, features: str, label: str, trees: int = 500, max_depth: int = 6, seed: int = 0
+    train: DataFrame,
+    key: str,
+    features: str,
+    label: str,
+    trees: int = 500,
+    min_leaf_share: float = 0.01,
+    max_depth: int = MAX_DEPTH,
+    seed: int = 0,
 ) -> Predictor:
     """Fit a forest and return a function that adds its ``prediction``, null if there were no rows to learn from."""
     rows = _training_rows(train, key, features, F.col(label).alias("label"))
     if rows is None:
         return lambda df: df.withColumn("prediction", F.lit(None).cast("double"))
-    model = RandomForestRegressor(featuresCol="_vector", numTrees=trees, maxDepth=max_depth, seed=seed).fit(rows)
+    model = RandomForestRegressor(
+        featuresCol="_vector", numTrees=trees, maxDepth=max_depth, minWeightFractionPerNode=min_leaf_share, seed=seed
+    ).fit(rows)
     return lambda df: model.transform(df.withColumn("_vector", array_to_vector(features))).drop("_vector")
 
 
@@ -36,9 +51,10 @@ def fit_forest_classifier(
     features: str,
     label: str,
     trees: int = 90,
-    min_split_rows: int = 15,
-    max_depth: int = 10,
+    min_leaf_share: float = 0.001,
+    max_depth: int = MAX_DEPTH,
     seed: int = 0,
+    min_split_rows: int = 15,
 ) -> Predictor:
     """Fit a forest and return a function that adds its ``prediction``, one of the training labels.
 
@@ -54,6 +70,7 @@ def fit_forest_classifier(
         numTrees=trees,
         maxDepth=max_depth,
         minInstancesPerNode=math.ceil(min_split_rows / 2),
+        minWeightFractionPerNode=min_leaf_share,
         seed=seed,
     )
     model = forest.fit(_training_rows(train.dropna(subset=label), key, features, class_no))
@@ -66,7 +83,7 @@ def fit_forest_classifier(
 
 
 def _training_rows(train: DataFrame, key: str, features: str, label: Column) -> DataFrame | None:
-    """The rows in a layout fixed by their keys, because MLlib seeds its bootstrap draws by partition and position."""
+    """The rows in a layout fixed by their keys alone, because MLlib seeds its draws by partition and position."""
     rows = materialize(train.select(key, array_to_vector(features).alias("_vector"), label))
-    tasks = min(shuffle_partitions(train), math.ceil(rows.count() / ROWS_PER_TASK))
+    tasks = math.ceil(math.sqrt(rows.count() / ROWS_PER_SQUARED_TASK))
     return materialize(rows.repartition(tasks, key).sortWithinPartitions(key)) if tasks else None

@@ -10,7 +10,7 @@ from fitloom.operators.joins import with_totals
 from fitloom.operators.metrics import accuracy
 from fitloom.operators.text.vocabulary import build_vocabulary
 from fitloom.operators.text.weights import TfIdf
-from fitloom.operators.vectors.documents import MAX_TOPIC_VALUES, LatentTopics
+from fitloom.operators.vectors.documents import LatentTopics
 from fitloom.plans.dialogues.cleaning import MAX_DF, MIN_DF, cleaned_dialogues, count_terms
 from fitloom.sources.delimited import write_delimited
 from fitloom.storage import materialize, scratch_path
@@ -53,7 +53,7 @@ def genre_vector_classifier(spark: SparkSession, data_dir: str, seed: int = 0) -
     dialogues = labelled_dialogues(cleaned_dialogues(spark, data_dir), 0.3, seed).where(F.col("role") != "test")
     counts = count_terms(dialogues, ["dialogue_id"], fold=False)
     weights = TfIdf.fit(counts, dialogues.count(), "smooth", MIN_DF).transform(counts, "dialogue_id")
-    vocabulary = materialize(build_vocabulary(counts, size=MAX_TOPIC_VALUES // VECTOR_SIZE, min_df=MIN_DF))
+    vocabulary = materialize(build_vocabulary(counts, min_df=MIN_DF))
     sparse = materialize(with_term_vectors(dialogues.drop("clean_text"), "dialogue_id", weights, "weight", vocabulary))
     topics = LatentTopics.fit(sparse, "terms", vocabulary.count(), VECTOR_SIZE, seed=seed)
     dense = materialize(sparse.withColumn("doc_vector", topics.apply("terms")).drop("terms"))

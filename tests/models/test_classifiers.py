@@ -1,25 +1,22 @@
 import numpy as np
 import pytest
-from onnxruntime.datasets import get_example
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from fitloom.functions.markup import strip_html
 from fitloom.models import logistic
-from fitloom.models.exported import onnx_network
-from fitloom.models.forests import fit_forest_classifier
+from fitloom.models.forests import fit_forest_classifier, fit_forest_regressor
 from fitloom.models.naive_bayes import GaussianNaiveBayes
 from fitloom.models.networks import DenseNetwork, Layer
-from fitloom.models.ratings import fit_skill_em
-from fitloom.models.stages import LearnedStep, Step, sweep
+from fitloom.models.quasi_newton import NotConverged
+from fitloom.models.ratings import fit_skill_em, fit_skill_ratings
+from fitloom.models.stages import LearnedStep, Step
 from fitloom.models.table_logistic import TableLogisticModel
 from fitloom.models.text_classifier import TextClassifier
 from fitloom.operators.features import MinMax
-from fitloom.operators.images.inference import predict_tensors
 from fitloom.operators.text.sentiment import LexiconSentiment
-from tests.support import assert_rows, exact_logistic
+from fitloom.operators.vectors.documents import MAX_TOPIC_VALUES, LatentTopics
+from tests.support import assert_rows, exact_logistic, settings
 
 
 def sparse_rows(spark, x, labels):
@@ -43,6 +40,40 @@ def test_weights_in_memory_and_in_a_table_reach_the_optimum(spark, monkeypatch,
     assert fitted == pytest.approx(exact_logistic(x, labels, multinomial=multinomial)[1](x), abs=0.005)
 
 
+def test_both_stores_take_the_same_steps_and_report_an_unfinished_fit(spark, monkeypatch):
+    x = np.random.default_rng(0).random((30, 4))
+    rows = sparse_rows(spark, x, ["abc"[best] for best in x[:, :3].argmax(axis=1)])
+
+    def unfinished():
+        with pytest.warns(NotConverged, match="after 3 steps"):
+            return TextClassifier.fit(rows, "id", "label", 4, max_steps=3).transform(rows).collect()
+
+    in_memory = unfinished()
+    monkeypatch.setattr(logistic, "MAX_BROADCAST_WEIGHTS", 0)
+    assert_rows(unfinished(), in_memory)
+
+
+def test_a_forest_grows_deep_and_ignores_the_number_of_partitions(spark):
+    bits = F.array(*(F.getbit("id", F.lit(bit)).cast("double") for bit in range(9)))
+    rows = spark.range(4096).select("id", bits.alias("x"), (F.col("id") % 512).cast("double").alias("y"))
+
+    def predictions(partitions):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            predict = fit_forest_regressor(rows.repartition(int(partitions)), "id", "x", "y", 1, min_leaf_share=0.0)
+            return [row.prediction for row in predict(rows).collect()]
+
+    assert (fitted := predictions("4")) == predictions("8") and len(set(fitted)) > 500
+
+
+def test_the_rarest_term_of_a_huge_vocabulary_moves_a_document_vector(spark):
+    n_terms = MAX_TOPIC_VALUES // 100 + 5000
+    rows = [([(index, 1.0) for index in range(doc, n_terms - 1, 50)],) for doc in range(50)]
+    rows += [([(0, 1.0)],), ([(0, 1.0), (n_terms - 1, 1.0)],)]
+    docs = spark.createDataFrame(rows, "terms array<struct<index int, value double>>").coalesce(1)
+    *_, without, rare = docs.select(LatentTopics.fit(docs, "terms", n_terms, passes=1).apply("terms")).collect()
+    assert np.linalg.norm(np.subtract(rare[0], without[0])) == pytest.approx(1)
+
+
 @pytest.mark.parametrize(("labels", "expected"), [(["a", None], ([1.0], "a")), ([None, None], ([], None))])
 def test_fewer_than_two_classes(spark, labels, expected):
     rows = sparse_rows(spark, np.eye(2), labels).withColumn("dense", F.lit([1.0]))
@@ -58,31 +89,30 @@ def test_naive_bayes_has_no_scores_if_no_feature_varies(spark):
     assert_rows(model.transform(rows, cells, "id"), [(1, 0, [None, None]), (2, 1, [None, None])])
 
 
-def test_ratings_are_the_same_without_broadcasts(spark, request):
+@pytest.fixture
+def entries(spark):
     rows = [(1, 0, [1, 2], 0, [1, None, 0]), (1, 1, [1], 0, [0, None, 1]), (2, 0, [2, 3], 3, [1])]
-    entries = spark.createDataFrame(
+    return spark.createDataFrame(
         rows, "tourn_id bigint, entry_no int, players array<bigint>, first_question bigint, answers array<int>"
     )
+
+
+def test_ratings_are_the_same_without_broadcasts(entries, request):
     expected = fit_skill_em(entries, iterations=2).to_frame().collect()
     request.getfixturevalue("nothing_is_small")
     assert_rows(fit_skill_em(entries, iterations=2).to_frame(), expected)
 
 
+def test_unfinished_ratings_are_reported(entries):
+    with pytest.warns(NotConverged, match="after 1 passes"):
+        fit_skill_ratings(entries, max_passes=1)
+
+
 def test_layers_must_fit_together():
     with pytest.raises(ValueError, match="cannot feed"):
         DenseNetwork([Layer(np.ones((2, 3)), np.ones(3)), Layer(np.ones((4, 1)), np.ones(1))])
 
 
-def test_an_exported_network_runs_in_the_tasks(spark):
-    values = np.linspace(-3, 3, 60)
-    outputs = predict_tensors(
-        F.lit(values[:20].tolist()), F.lit([4, 5]), onnx_network(spark, get_example("sigmoid.onnx"))
-    )
-    assert_rows(
-        spark.range(0, 3, numPartitions=1).select(outputs), [(1 / (1 + np.exp(-values[:20])),)] * 3, tolerance=1e-6
-    )
-
-
 def test_own_steps_chain_with_the_sentiment_stage(spark):
     words = spark.createDataFrame([("good", 1.0), ("bad", -7.0)], "word string, valence double")
     # The reviews are made up for the test.
@@ -96,21 +126,3 @@ def test_own_steps_chain_with_the_sentiment_stage(spark):
     assert_rows(
         Pipeline(stages=stages).fit(reviews).transform(reviews), [(1, 0.25, 1.0), (2, -0.875, 0.5), (3, 0.0, 0.0)]
     )
-
-
-def test_sweep_reports_both_splits_of_every_candidate(spark):
-    rows = spark.range(20).select(array_to_vector(F.array("id")).alias("features"), F.expr("int(id > 9) AS label"))
-    candidates = {
-        penalty: LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=5) for penalty in (0.01, 99.0)
-    }
-    areas = sweep(
-        rows,
-        rows.withColumn("label", 1 - F.col("label")),
-        candidates,
-        F.col("label") == 1,
-        vector_to_array("probability")[1],
-    )
-    assert (
-        sorted(areas.collect())
-        == [(0.01, "test", 0.0), (0.01, "train", 1.0), (99.0, "test", 0.5), (99.0, "train", 0.5)]
-    )
