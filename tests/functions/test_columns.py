@@ -1,10 +1,14 @@
 import math
+import random
+import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from fitloom.functions import arrays, numbers, text
 from fitloom.functions.geometry import haversine_km
+from fitloom.functions.markup import strip_html, strip_inline_html
 from fitloom.functions.scores import ctc_decode, log_sum_exp, softmax
 from tests.support import same
 
@@ -91,3 +95,21 @@ def test_scores_do_not_overflow(evaluate):
 def test_a_blank_separates_repeated_characters(evaluate):
     frames = [[float(label == best) for label in range(3)] for best in (1, 1, 0, 1, 2, 2, 0)]
     assert evaluate(lambda value: ctc_decode(value, "ab"), "array<array<double>>", frames, [], None) == ["aab", "", ""]
+
+
+@pytest.mark.parametrize(
+    ("piece", "on_a_page", "inline"), [("a<b ", "a<b ", "a<b "), ("<!-- >", "", "<!-- >"), ("<script>", "", "")]
+)
+def test_markup_that_never_closes_takes_linear_time(evaluate, piece, on_a_page, inline):
+    n, started = 2**20 // len(piece), time.perf_counter()
+    stripped = evaluate(lambda page: F.array(strip_html(page), strip_inline_html(page)), "string", piece * n)
+    assert stripped == [[on_a_page * n, inline * n]] and time.perf_counter() - started < 30
+
+
+def test_stripping_in_parts_equals_one_scan_of_the_whole_page(evaluate):
+    rng, pieces = random.Random(0), "< > <!-- --> - <script </script <STYLE </style <b / x é".split() + [" "]
+    pages = ["".join(rng.choices(pieces, k=14)) for _ in range(3000)]
+    hidden = r"<(script|style)(?=[\s/>])[^>]*>.*?</\1(?=[\s/>])[^>]*>"
+    patterns = (rf"(?i)<!--.*?-->|{hidden}|<[a-z/!?][^>]*>", "(?i)<!--.*?-->|<[a-z/][^>]*>")
+    stripped = evaluate(lambda page: F.array(strip_html(page), strip_inline_html(page)), "string", *pages, None)
+    assert stripped == [*([re.sub(pattern, "", page) for pattern in patterns] for page in pages), [None, None]]
