@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from fitloom.arrow import local_frame
 from fitloom.sources.hadoop import Folder
 
-VERSIONS_PER_SNAPSHOT = 100
+VERSIONS_PER_FOLDER = 100
 _MARKER = "_COMMITTED"
 
 
@@ -20,60 +20,80 @@ class VersionedTable:
     A version counts only once its marker file exists, so readers never see a failed write and committing the
     same version again changes nothing. Nothing is renamed or deleted, which also suits object stores. Filters
     and semi-joins on ``keys`` are applied before the versions are merged.
+
+    A snapshot spares readers all earlier versions. One is taken whenever a folder of versions is full. A table that
+    ``grows`` with every version takes one only when its versions have doubled, so that each row is copied twice at
+    most on average.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], grows: bool = False):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
         self._keys = list(keys)
+        self._grows = grows
 
     def has(self, version: int) -> bool:
         """Whether this version is committed."""
-        return version in self._committed("changes")
+        return version in self._committed(_changes_folder(version))
 
     def is_empty(self, before: int | None = None) -> bool:
         """Whether no version is committed, or none below ``before``."""
-        return not self._committed("changes", before)
+        return not self._current(before)
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace ``rows``, which must have distinct keys, as the given or else the next version."""
-        committed = self._committed("changes")
-        version = max(committed, default=-1) + 1 if version is None else version
-        if version not in committed:
-            self._write(rows, "changes", version)
-            if (version + 1) % VERSIONS_PER_SNAPSHOT == 0:
+        version = max(self._current(), default=-1) + 1 if version is None else version
+        if not self.has(version):
+            self._write(rows, _changes_folder(version), version)
+            full_folders, rest = divmod(version + 1, VERSIONS_PER_FOLDER)
+            if not rest and (not self._grows or full_folders.bit_count() == 1):
                 self.compact()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those as they were before a version."""
-        snapshots = self._committed("snapshot", before)
-        base = max(snapshots, default=-1)
-        paths = [path for version, path in self._committed("changes", before).items() if version > base]
-        if snapshots:
-            paths.append(snapshots[base])
+        return self._merged(list(self._current(before).values()))
+
+    def read_changes(self, version: int) -> DataFrame:
+        """The rows of one committed version."""
+        return self._merged([self._committed(_changes_folder(version))[version]])
+
+    def compact(self) -> None:
+        """Write the current rows as a snapshot."""
+        if len(current := self._current()) > 1:
+            self._write(self.read(), "snapshots", max(current))
+
+    def _merged(self, paths: list[str]) -> DataFrame:
         if not paths:
             return local_frame(self._spark, [], self._schema)
         rows = self._spark.read.schema(f"{self._schema}, _version bigint").parquet(*paths)
         if len(paths) > 1:
             values = F.struct(*(column for column in self._columns if column not in self._keys))
-            rows = rows.groupBy(*self._keys).agg(F.max_by(values, "_version").alias("latest")).select("*", "latest.*")
+            rows = rows.groupBy(*self._keys).agg(F.max_by(values, "_version").alias("_new")).select("*", "_new.*")
         return rows.select(*self._columns)
 
-    def compact(self) -> None:
-        """Write the current rows as a snapshot, so that later reads skip all versions so far."""
-        latest = max(self._committed("changes"), default=None)
-        if latest is not None and latest not in self._committed("snapshot"):
-            self._write(self.read(), "snapshot", latest)
-
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        name = f"{kind}-{version:012d}-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame, folder: str, version: int) -> None:
+        name = f"{folder}/{version}-{uuid.uuid4().hex}"
         stamped = rows.to(StructType.fromDDL(self._schema)).withColumn("_version", F.lit(version).cast("long"))
         stamped.write.parquet(f"{self._folder.uri}/{name}")
         self._folder.touch(f"{name}/{_MARKER}")
 
-    def _committed(self, kind: str, before: int | None = None) -> dict[int, str]:
-        names = (marker.removesuffix(f"/{_MARKER}") for marker in self._folder.glob(f"{kind}-*/{_MARKER}"))
-        paths = {int(name.split("-")[1]): f"{self._folder.uri}/{name}" for name in names}
+    def _current(self, before: int | None = None) -> dict[int, str]:
+        """The latest snapshot and the versions after it. The folders of earlier versions are not listed."""
+        snapshots = self._committed("snapshots", before)
+        base = max(snapshots, default=-1)
+        paths = {base: snapshots[base]} if snapshots else {}
+        for folder in self._folder.glob("changes-*"):
+            if folder >= _changes_folder(base + 1):
+                paths |= {version: path for version, path in self._committed(folder, before).items() if version > base}
+        return paths
+
+    def _committed(self, folder: str, before: int | None = None) -> dict[int, str]:
+        names = (marker.split("/")[1] for marker in self._folder.glob(f"{folder}/*/{_MARKER}"))
+        paths = {int(name.partition("-")[0]): f"{self._folder.uri}/{folder}/{name}" for name in names}
         return {version: path for version, path in paths.items() if before is None or version < before}
+
+
+def _changes_folder(version: int) -> str:
+    return f"changes-{version - version % VERSIONS_PER_FOLDER:012d}"

@@ -12,6 +12,7 @@ from fitloom.operators.joins import keep_known, lookup_join, with_totals
 from fitloom.operators.ordering import Ordered
 from fitloom.sources.versioned import VersionedTable
 from fitloom.storage import materialize
+from fitloom.streaming.history import MOMENT, reach_of_late_rows
 from fitloom.streaming.runner import start_batches
 
 OPENING, FIRST, SECOND = "choose_mode", "first_answer", "second_answer"
@@ -21,6 +22,9 @@ MOVE_SCHEMA = (
 )
 QUIZ_SCHEMA = """start_update_id bigint, end_update_id bigint, user_id bigint,
     model_score int, first_score int, second_score int"""
+# A user's latest move, their latest opening, and the moves that count in that quiz for as long as it is open.
+USER_SCHEMA = f"""user_id bigint, latest struct<sent_at timestamp, update_id bigint>,
+    opened struct<sent_at timestamp, update_id bigint>, open_moves array<struct<{MOVE_SCHEMA}>>"""
 
 
 def quiz_moves(messages: DataFrame) -> DataFrame:
@@ -39,42 +43,51 @@ def quiz_moves(messages: DataFrame) -> DataFrame:
     )
 
 
-def score_sessions(moves: DataFrame, questions: int = QUESTIONS) -> DataFrame:
-    """The closed quizzes in a table of distinct moves. Every opening starts from zero and discards an open quiz."""
+def moves_in_turn(moves: DataFrame, questions: int = QUESTIONS) -> DataFrame:
+    """Of a table of distinct moves, the openings and the answers that count, with ``start_update_id`` and ``turn``.
+
+    An opening is turn 0 of its quiz. It discards a quiz that is still open.
+    """
     handler = F.col("handler_name")
-    placed = Ordered.of(moves, ["sent_at", "update_id"], ["user_id"]).previous(
-        previous=handler, start_update_id=F.when(handler == OPENING, F.col("update_id"))
-    )
+    own_start = F.when(handler == OPENING, F.col("update_id"))
+    placed = Ordered.of(moves, MOMENT, ["user_id"]).previous(previous=handler, start_update_id=own_start).rows()
     awaited = F.when(F.col("previous") == FIRST, SECOND).otherwise(FIRST)
-    in_turn = placed.rows().where(F.col("start_update_id").isNotNull() & (handler == awaited))
+    assigned = placed.withColumn("start_update_id", F.coalesce(own_start, "start_update_id"))
+    in_turn = assigned.where(F.col("start_update_id").isNotNull() & handler.isin(F.lit(OPENING), awaited))
     # The rank limit is applied before the shuffle, so answers that go on after the end never pile up in one task.
-    turn = F.row_number().over(Window.partitionBy("start_update_id").orderBy("sent_at", "update_id"))
-    counted = in_turn.withColumn("turn", turn).where(F.col("turn") <= 2 * questions)
+    place = F.row_number().over(Window.partitionBy("start_update_id").orderBy(*MOMENT))
+    counted = in_turn.withColumn("turn", place).where(F.col("turn") <= 2 * questions + 1)
+    return counted.withColumn("turn", F.col("turn") - 1).drop("previous")
+
+
+def score_sessions(moves: DataFrame, questions: int = QUESTIONS) -> DataFrame:
+    """Every quiz in a table of distinct moves, with the ``moves`` that count. One that never closed has no end."""
 
     def score(kind: str, hit: str) -> Column:
-        return F.count_if((handler == kind) & F.col(hit)).cast("int")
+        return F.count_if((F.col("handler_name") == kind) & F.col(hit)).cast("int")
 
-    quizzes = counted.groupBy("start_update_id").agg(
+    return moves_in_turn(moves, questions).groupBy("start_update_id").agg(
         F.max(F.when(F.col("turn") == 2 * questions, F.col("update_id"))).alias("end_update_id"),
         F.max("user_id").alias("user_id"),
         score(FIRST, "model_hit").alias("model_score"),
         score(FIRST, "user_hit").alias("first_score"),
         score(SECOND, "user_hit").alias("second_score"),
+        F.collect_list(F.struct(*moves.columns)).alias("moves"),
     )
-    return quizzes.where(F.col("end_update_id").isNotNull())
 
 
 class QuizJob:
     """Keeps a table of closed quizzes under ``path`` current.
 
-    Quizzes never expire and no message is too late, so the state is a stored log of moves. A batch replays each
-    of its users from the quiz that their earliest new move falls into. A late opening can cut a closed quiz
-    short; it is then withdrawn by a version without an end.
+    The working state is a row per user, which holds the moves of an open quiz and is emptied when that closes.
+    Quizzes never expire and no message is too late, so all moves are also archived, but the archive is read only for
+    users with a late move. A late opening can cut a closed quiz short, which a version without an end withdraws.
     """
 
     def __init__(self, spark: SparkSession, path: str, questions: int = QUESTIONS):
-        self._moves = VersionedTable(spark, f"{path}/moves", MOVE_SCHEMA, ["update_id", "user_id"])
-        self._quizzes = VersionedTable(spark, f"{path}/quizzes", QUIZ_SCHEMA, ["start_update_id", "user_id"])
+        self.users = VersionedTable(spark, f"{path}/users", USER_SCHEMA, ["user_id"])
+        self._archive = VersionedTable(spark, f"{path}/moves", MOVE_SCHEMA, ["user_id", *MOMENT], grows=True)
+        self._quizzes = VersionedTable(spark, f"{path}/quizzes", QUIZ_SCHEMA, ["start_update_id"], grows=True)
         self._progress_path = f"{path}/progress"
         self._questions = questions
 
@@ -84,27 +97,51 @@ class QuizJob:
 
     def closed_quizzes(self) -> DataFrame:
         """The output table."""
-        return self._quizzes.read().where(F.col("end_update_id").isNotNull())
+        return self._quizzes.read().dropna(subset="end_update_id")
 
     def absorb(self, moves: DataFrame, batch_id: int) -> None:
         """Write the quizzes that a batch closes or changes. A batch that is delivered again changes nothing."""
-        if self._quizzes.has(batch_id):
-            return
-        arrived = materialize(moves.distinct())
-        self._moves.commit(arrived, batch_id)
-        if self._moves.is_empty(before=batch_id):
-            self._quizzes.commit(score_sessions(arrived, self._questions), batch_id)
+        if self.users.has(batch_id):
             return
-        replayed = self._affected_by(arrived)
-        closed = materialize(score_sessions(replayed, self._questions))
-        openings = replayed.where(F.col("handler_name") == OPENING).withColumnRenamed("update_id", "start_update_id")
+        self._archive.commit(moves.distinct(), batch_id)
+        replayed = arrived = self._archive.read_changes(batch_id)
+        revisited = None
+        if not self.users.is_empty():
+            active = arrived.groupBy("user_id").agg(F.min(F.struct(*MOMENT)).alias("earliest"))
+            users = materialize(lookup_join(self.users.read(), active, "user_id"))
+            is_on_time = F.col("latest") < F.col("earliest")
+            replayed = arrived.unionByName(users.where(is_on_time).select(F.inline("open_moves")))
+            if (revisited := self._revisited(users.where(~is_on_time), batch_id)) is not None:
+                replayed = materialize(replayed.unionByName(revisited).distinct())
+        quizzes = materialize(score_sessions(replayed, self._questions))
+        closed = quizzes.drop("moves").dropna(subset="end_update_id")
+        self._quizzes.commit(closed if revisited is None else self._changes(closed, revisited), batch_id)
+        self.users.commit(_user_states(replayed, quizzes), batch_id)
+
+    def _revisited(self, late: DataFrame, batch_id: int) -> DataFrame | None:
+        """The archived moves of late users, from the quiz that their earliest new move falls into."""
+        moment, earliest = F.struct(*MOMENT), F.col("earliest")
+        start = F.when(F.col("opened") < earliest, F.col("opened.sent_at"))
+        reaching = late.select("user_id", "earliest", F.unix_micros(start).alias("horizon"))
+        if (within_reach := reach_of_late_rows(reaching)) is None:
+            return None
+        history = lookup_join(self._archive.read(batch_id).where(within_reach), reaching.drop("horizon"), "user_id")
+        reopened = F.max(F.when((F.col("handler_name") == OPENING) & (moment < earliest), moment))
+        bounded = with_totals(history, ["user_id"], reopened=reopened)
+        return bounded.where(moment >= F.coalesce("reopened", "earliest")).drop("earliest", "reopened")
+
+    def _changes(self, closed: DataFrame, revisited: DataFrame) -> DataFrame:
+        openings = revisited.where(F.col("handler_name") == OPENING).withColumnRenamed("update_id", "start_update_id")
         emitted = keep_known(self.closed_quizzes(), openings, "start_update_id")
         withdrawn = emitted.join(closed, "start_update_id", "left_anti").withColumn("end_update_id", F.lit(None))
-        self._quizzes.commit(closed.subtract(emitted).unionByName(withdrawn), batch_id)
-
-    def _affected_by(self, arrived: DataFrame) -> DataFrame:
-        moment = F.struct("sent_at", "update_id")
-        users = arrived.groupBy("user_id").agg(F.min(moment).alias("since"))
-        history = lookup_join(keep_known(self._moves.read(), users, "user_id"), users, "user_id")
-        reopened = F.max(F.when((F.col("handler_name") == OPENING) & (moment < F.col("since")), moment))
-        return with_totals(history, ["user_id"], reopened=reopened).where(moment >= F.coalesce("reopened", "since"))
+        return closed.subtract(emitted).unionByName(withdrawn)
+
+
+def _user_states(replayed: DataFrame, quizzes: DataFrame) -> DataFrame:
+    moment = F.struct(*MOMENT)
+    users = replayed.groupBy("user_id").agg(
+        F.max(moment).alias("latest"), F.max(F.when(F.col("handler_name") == OPENING, moment)).alias("opened")
+    )
+    unfinished = quizzes.where(F.col("end_update_id").isNull()).withColumnRenamed("moves", "open_moves")
+    current = users.withColumn("start_update_id", F.col("opened.update_id"))
+    return current.join(unfinished, ["user_id", "start_update_id"], "left").select(*users.columns, "open_moves")

@@ -9,6 +9,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fitloom.sources.versioned import VersionedTable
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then saves its own changes instead of whole files of state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def with_state_on_disk(spark: SparkSession) -> SparkSession:
+    """A copy of a session whose streams keep their state in RocksDB, so that it may outgrow the executors' heaps."""
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key) or key.startswith("spark.fitloom."):
+            copy.conf.set(key, value)
+    for key, value in STATE_ON_DISK.items():
+        copy.conf.set(key, value)
+    return copy
+
 
 def read_file_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or a single file."""

@@ -1,21 +1,25 @@
 """Rate limiting of messages per user and handler.
 
 A message that arrives late takes its place in event time and can change decisions that were already made. No
-watermark may therefore close the past: decisions live in a versioned table, and each batch revises just those from
-its earliest message on. The same distributed sort serves a table and a batch, so a flooding user spans many tasks.
+watermark may therefore close the past: decisions live in a versioned table, which is read only for senders with late
+messages. All others carry on from their latest decision. Messages are sorted into slices of equal size, so a flooding
+user spans many tasks.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fitloom.operators.joins import lookup_join, measured
-from fitloom.operators.ordering import Ordered
+from fitloom.arrow import local_frame
+from fitloom.operators.joins import lookup_join
+from fitloom.session import shuffle_partitions
 from fitloom.sources.versioned import VersionedTable
 from fitloom.storage import materialize
+from fitloom.streaming.history import MOMENT, reach_of_late_rows
 from fitloom.streaming.runner import start_batches
 
 SENDER = ["user_id", "handler_name"]
@@ -54,13 +58,22 @@ def throttle(messages: DataFrame, limits: RateLimits) -> DataFrame:
     may bring an ``exceeded`` value, which is then taken as settled and counted on from.
     """
     settled = F.col("exceeded") if "exceeded" in messages.columns else F.lit(None).cast("int")
-    time, index = F.unix_micros("sent_at"), F.col("index")
-    is_calm = F.col("previous").isNull() | (time - F.col("previous") >= limits.gap())
-    own_start = F.coalesce(index - settled, F.when(is_calm, index - 1))
-    ordered = Ordered.of(messages, ["sent_at", "update_id"], SENDER).row_index("index")
-    bursts = ordered.previous(previous=time).previous(burst_start=own_start).rows()
-    exceeded = (index - F.coalesce(own_start, "burst_start")).cast("int")
-    return bursts.select(
+    # Range boundaries are sampled, so the slices are saved before anything relies on them.
+    slices = materialize(messages.repartitionByRange(*SENDER, *MOMENT).withColumn("slice", F.spark_partition_id()))
+    in_slice, time, index = Window.partitionBy("slice", *SENDER).orderBy(*MOMENT), F.col("time"), F.col("index")
+    is_calm = time - F.lag(time).over(in_slice) >= limits.gap()
+    burst_start = F.last(F.coalesce(index - settled, F.when(F.col("calm"), index - 1)), True).over(in_slice)
+    counted = materialize(
+        slices.repartitionById(shuffle_partitions(slices), F.col("slice"))
+        .withColumn("time", F.unix_micros("sent_at"))
+        .withColumns({"index": F.row_number().over(in_slice), "calm": is_calm})
+        .select(*MESSAGE, "slice", time, index, burst_start.alias("burst_start"))
+    )
+    schema = "slice int, user_id bigint, handler_name string, carried bigint"
+    carries = local_frame(messages.sparkSession, _carries(counted, limits), schema)
+    joined = lookup_join(counted, carries, ["slice", *SENDER], "left", null_safe=True, small=True)
+    exceeded = (index - F.coalesce("burst_start", -F.col("carried"), F.lit(0))).cast("int")
+    return joined.select(
         *MESSAGE,
         (exceeded == 1).alias("accepted"),
         exceeded.alias("exceeded"),
@@ -68,11 +81,24 @@ def throttle(messages: DataFrame, limits: RateLimits) -> DataFrame:
     )
 
 
+def _carries(counted: DataFrame, limits: RateLimits) -> Iterator[tuple]:
+    """For each slice whose first message continues a burst: the slice, the sender and the burst's length so far."""
+    row = F.struct(F.struct(*SENDER).alias("sender"), "time", "index", "burst_start")
+    ends, carried = sorted(counted.groupBy("slice").agg(F.min(row), F.max(row)).collect()), 0
+    for (_, earlier_first, last), (number, first, _) in pairwise(ends):
+        before = carried if last.sender == earlier_first.sender else 0
+        length = last["index"] + (before if last.burst_start is None else -last.burst_start)
+        continues = first.sender == last.sender and first.time - last.time < limits.micros(first.sender.handler_name)
+        if carried := length * continues:
+            yield number, *first.sender, carried
+
+
 class ThrottleJob:
     """Keeps the table of ``decisions`` under ``path`` current."""
 
     def __init__(self, spark: SparkSession, path: str, limits: RateLimits = RateLimits()):
-        self.decisions = VersionedTable(spark, f"{path}/decisions", DECISION_SCHEMA, MESSAGE)
+        self.decisions = VersionedTable(spark, f"{path}/decisions", DECISION_SCHEMA, MESSAGE, grows=True)
+        self._latest = VersionedTable(spark, f"{path}/latest", DECISION_SCHEMA, SENDER)
         self._progress_path = f"{path}/progress"
         self._limits = limits
 
@@ -82,23 +108,31 @@ class ThrottleJob:
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Write the decisions that a batch adds or changes. A batch that is delivered again changes nothing."""
-        if self.decisions.has(batch_id):
-            return
-        arrived = materialize(batch.distinct())
-        if self.decisions.is_empty():
-            self.decisions.commit(throttle(arrived, self._limits), batch_id)
+        if self._latest.has(batch_id):
             return
-        affected = self._affected_by(arrived)
-        settled = F.when(F.unix_micros("sent_at") < F.col("since"), F.col("exceeded")).alias("exceeded")
-        merged = affected.select(*MESSAGE, settled).unionByName(arrived, allowMissingColumns=True)
-        revised = throttle(merged.groupBy(MESSAGE).agg(F.max("exceeded").alias("exceeded")), self._limits)
-        self.decisions.commit(revised.subtract(affected.drop("since")), batch_id)
-
-    def _affected_by(self, arrived: DataFrame) -> DataFrame:
-        """Each active sender's stored decisions, from one limit before the earliest new message (``since``) on."""
-        senders, small = measured(arrived.groupBy(SENDER).agg(F.unix_micros(F.min("sent_at")).alias("since")))
-        horizon = senders.agg(F.min("since") - self._limits.longest()).first()[0]
-        # The constant bound reaches the Parquet scan, which skips all older files.
-        recent = self.decisions.read().where(F.col("sent_at") >= F.timestamp_micros(F.lit(horizon).cast("long")))
-        own = lookup_join(recent, senders, SENDER, null_safe=True, small=small)
-        return materialize(own.where(F.unix_micros("sent_at") >= F.col("since") - self._limits.gap()))
+        if self._latest.is_empty():
+            self.decisions.commit(throttle(materialize(batch.distinct()), self._limits), batch_id)
+            newest = self.decisions.read_changes(batch_id)
+        else:
+            arrived = materialize(batch.distinct())
+            senders = arrived.groupBy(SENDER).agg(F.min(F.struct(*MOMENT)).alias("earliest"))
+            latest = materialize(lookup_join(self._latest.read(), senders, SENDER, null_safe=True))
+            self.decisions.commit(self._decide(arrived, latest, batch_id), batch_id)
+            newest = self.decisions.read_changes(batch_id).unionByName(latest.drop("earliest"))
+        # A late message can only raise the count of another, so of two versions the greater is the newer.
+        last = F.max(F.struct(*MOMENT, "exceeded", "accepted", "warned")).alias("last")
+        self._latest.commit(newest.groupBy(SENDER).agg(last).select(*SENDER, "last.*"), batch_id)
+
+    def _decide(self, arrived: DataFrame, latest: DataFrame, batch_id: int) -> DataFrame:
+        """Count on from each sender's latest decision or, for a late one, from one limit before the new messages."""
+        is_settled = F.struct(*MOMENT) < F.col("earliest")
+        horizon = F.unix_micros("earliest.sent_at") - self._limits.gap()
+        known = latest.where(is_settled)
+        late = latest.where(~is_settled).select(*SENDER, "earliest", horizon.alias("horizon"))
+        if (within_reach := reach_of_late_rows(late)) is not None:
+            history = lookup_join(self.decisions.read(batch_id).where(within_reach), late, SENDER, null_safe=True)
+            affected = history.where(F.unix_micros("sent_at") >= F.col("horizon")).drop("horizon")
+            known = known.unionByName(materialize(affected))
+        counts = known.select(*MESSAGE, F.when(is_settled, F.col("exceeded")).alias("exceeded"))
+        merged = counts.unionByName(arrived, True).groupBy(MESSAGE).agg(F.max("exceeded").alias("exceeded"))
+        return throttle(merged, self._limits).subtract(known.drop("earliest"))

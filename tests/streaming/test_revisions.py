@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 
 from fitloom.sources.tables import SCHEMAS
 from fitloom.streaming.quiz import QuizJob, quiz_moves
-from fitloom.streaming.throttle import MESSAGE, RateLimits, ThrottleJob
+from fitloom.streaming.throttle import MESSAGE, RateLimits, ThrottleJob, throttle
 from tests.support import assert_rows
 
 
@@ -23,7 +23,7 @@ def messages(spark, **handlers):
 
 
 def rows_written(folder, version):
-    return sum(pq.read_metadata(file).num_rows for file in Path(folder).glob(f"changes-{version:012d}-*/*.parquet"))
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).glob(f"changes-*/{version}-*/*.parquet"))
 
 
 def test_a_late_message_revises_only_the_decisions_that_it_changes(spark, out):
@@ -48,3 +48,33 @@ def test_an_open_quiz_survives_a_restart_and_a_late_opening_withdraws_it(spark,
     assert_rows(deliver(2, second_answer=[5, 7], first_answer=[6]), [(0, 5, 1, 0, 1, 1)])
     assert rows_written(f"{out}/quizzes", 2) == 0
     assert_rows(deliver(3, choose_mode=[3]), [(3, 7, 1, 0, 1, 1)])
+
+
+def spoil(*folders):
+    """Make every stored file unreadable, so that a job which opens one fails."""
+    for folder in folders:
+        for file in Path(folder).rglob("*.parquet"):
+            file.write_bytes(b"spoilt")
+
+
+def test_a_punctual_batch_counts_on_without_reading_old_decisions(spark, out):
+    job = ThrottleJob(spark, out, RateLimits(default=5))
+    job.absorb(messages(spark, help=[0, 10, 11]).select(MESSAGE), 0)
+    spoil(f"{out}/decisions")
+    job.absorb(messages(spark, help=[12, 30], start=[3]).select(MESSAGE), 1)
+    assert_rows(job.decisions.read_changes(1).select("update_id", "exceeded"), [(12, 3), (30, 1), (3, 1)])
+
+
+def test_a_punctual_batch_reads_no_archive_and_a_closed_quiz_leaves_the_state(spark, out):
+    job = QuizJob(spark, out, questions=1)
+    job.absorb(quiz_moves(messages(spark, choose_mode=[0, 3], first_answer=[1, 4, 5], second_answer=[2])), 0)
+    assert sorted(move.update_id for move in job.users.read().first().open_moves) == [3, 4]
+    spoil(f"{out}/moves", f"{out}/quizzes")
+    job.absorb(quiz_moves(messages(spark, second_answer=[6])), 1)
+    assert rows_written(f"{out}/quizzes", 1) == 1 and job.users.read().first().open_moves is None
+
+
+def test_a_burst_is_counted_through_many_slices(spark, many_tasks):
+    flood = messages(spark, help=[*range(300), *range(400, 420)], start=[1000, 1001]).select(MESSAGE)
+    expected = [(at, at % 400 + 1) for at in (*range(300), *range(400, 420))] + [(1000, 1), (1001, 2)]
+    assert_rows(throttle(flood, RateLimits(default=5)).select("update_id", "exceeded"), expected)

@@ -82,4 +82,6 @@ def test_a_crash_between_output_and_progress_repeats_nothing(spark, tables, out,
         patch.setattr(VersionedTable, "commit", commit_then_crash)
         job(spark, tables, out)
     assert_rows(job(spark, tables, out), run_sql(job, tables)[1])
-    assert len(list(Path(out).glob("*/changes-*"))) == 1
+    assert {len(list(versions.iterdir())) for versions in Path(out).glob("*/changes-*")} == {1}
+    if job is rentals.stream_review_activity:
+        assert "RocksDBStateStoreProvider" in Path(out, "progress/offsets/0").read_text()
