@@ -1,38 +1,74 @@
-"""Folder trees in which every file is one record."""
+"""Folder trees in which every file is one record. They are listed, read and written by the executors.
+
+Spark's own listing would skip empty files and all names that begin with a dot or an underscore.
+"""
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import groupby
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from fitloom.arrow import MAX_BATCH_BYTES, local_frame
 from fitloom.session import over_all_tasks
 from fitloom.sources.hadoop import Folder
+from fitloom.storage import materialize
 
+_ENTRY_SCHEMA = "path string, length bigint, is_folder boolean"
 
-def read_tree(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """Rows of ``path`` (relative to ``root``), ``length`` and ``content`` for the files whose name fits a pattern.
 
-    Files are opened only if ``content`` is used. As everywhere in Spark, empty files and names that begin with a
-    dot or an underscore are not listed.
-    """
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select(relative_path(spark, root, F.col("path")).alias("path"), "length", "content")
+def list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path``, relative to ``root``, and the ``length`` of every file. The tasks share each level's folders."""
+    uri = Folder(spark, root).uri
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = open_file_system(uri)
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            entries = [
+                (posixpath.join(folder, entry.base_name), entry.size or 0, entry.type == fs.FileType.Directory)
+                for entry in system.get_file_info(fs.FileSelector(f"{base}/{folder}"))
+            ]
+            if entries:
+                yield pa.record_batch(list(zip(*entries)), names=["path", "length", "is_folder"])
+
+    folders, levels = local_frame(spark, [("",)], "path string"), []
+    while not levels or not folders.isEmpty():
+        levels.append(materialize(over_all_tasks(folders, "path").mapInArrow(list_folders, _ENTRY_SCHEMA)))
+        folders = levels[-1].where("is_folder")
+    return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+
+
+def read_files(listing: DataFrame, root: str) -> DataFrame:
+    """Add the ``content`` to rows of :func:`list_tree`. The files of one large folder are read by many tasks."""
+    uri = Folder(listing.sparkSession, root).uri
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = open_file_system(uri)
 
-def relative_path(spark: SparkSession, root: str, uri: Column) -> Column:
-    """The part of a file's full address that follows ``root``."""
-    scheme = "^[^/]*:/+"
-    prefix = re.sub(scheme, "", Folder(spark, root).uri) + "/"
-    return F.substr(F.regexp_replace(uri, scheme, ""), F.lit(len(prefix) + 1))
+        def content(path: str) -> bytes:
+            with system.open_input_file(f"{base}/{path}") as file:
+                return file.read()
+
+        for batch in batches:
+            for files in _runs(batch, pc.divide(pc.cumulative_sum(batch["length"]), MAX_BATCH_BYTES)):
+                yield files.append_column("content", pa.array(map(content, files["path"].to_pylist()), pa.binary()))
+
+    spread_out = over_all_tasks(listing.select("path", "length"), "path")
+    return spread_out.mapInArrow(read, "path string, length bigint, content binary")
+
+
+def read_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path``, ``length`` and ``content`` of every file under a folder."""
+    return read_files(list_tree(spark, root), root)
 
 
 def write_tree(df: DataFrame, root: str, order: Sequence[str] = ()) -> None:
-    """Write the binary ``content`` of each row to its relative ``path`` under a new folder, from the executors.
+    """Write the binary ``content`` of each row to its relative ``path`` under a new folder; null counts as empty.
 
     Rows with the same path are streamed into one file in the given ``order``. A file gets its name only once it is
     complete, so a retried task leaves no half-written record.
@@ -41,9 +77,10 @@ def write_tree(df: DataFrame, root: str, order: Sequence[str] = ()) -> None:
     folder.create()
     uri = folder.uri
 
-    def write_files(rows: Iterator[Row]) -> None:
-        system, base = _arrow_file_system(uri)
-        for path, parts in groupby(rows, key=lambda row: row.path):
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = open_file_system(uri)
+        runs = (run for batch in batches for run in _runs(batch, batch["path"]))
+        for path, parts in groupby(runs, key=lambda run: run["path"][0].as_py()):
             target = posixpath.normpath(f"{base}/{path}")
             if not target.startswith(f"{base}/"):
                 raise ValueError(f"The path {path!r} leads out of the tree.")
@@ -51,13 +88,22 @@ def write_tree(df: DataFrame, root: str, order: Sequence[str] = ()) -> None:
             draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
             with system.open_output_stream(draft) as stream:
                 for part in parts:
-                    stream.write(part.content)
+                    contents = pa.ListArray.from_arrays([0, len(part)], part["content"].fill_null(b""))
+                    stream.write(pc.binary_join(contents, b"")[0].as_buffer())
             system.move(draft, target)
+        yield from ()
 
-    over_all_tasks(df, "path").sortWithinPartitions("path", *order).foreachPartition(write_files)
+    ordered = over_all_tasks(df, "path").sortWithinPartitions("path", *order).select("path", "content")
+    ordered.mapInArrow(write_files, "path string").write.format("noop").mode("append").save()
 
 
-def _arrow_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Inside a task, the file system of a :class:`Folder`'s address and the path within it."""
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), uri.removeprefix("file:")
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def _runs(batch: pa.RecordBatch, keys: pa.Array) -> Iterator[pa.RecordBatch]:
+    ends = pc.run_end_encode(keys).run_ends.to_pylist()
+    return (batch[start:end] for start, end in zip([0, *ends], ends))
