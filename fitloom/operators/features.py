@@ -54,8 +54,13 @@ class MinMax:
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str]) -> "MinMax":
         """Learn all ranges in one pass."""
-        bounds = (F.array(F.min(finite_or(name)), F.max(finite_or(name))).alias(name) for name in columns)
-        return cls(train.agg(*bounds).first().asDict())
+        return cls(train.agg(cls.summary(columns)).first()[0].asDict())
+
+    @staticmethod
+    def summary(columns: Sequence[str], where: Column | bool = True) -> Column:
+        """Aggregate: the ranges over some rows as a struct, to learn them in the same pass as other statistics."""
+        values = {name: F.when(F.lit(where), finite_or(name)) for name in columns}
+        return F.struct(*(F.array(F.min(value), F.max(value)).alias(name) for name, value in values.items()))
 
     def scaled(self, column: str, low: float = 0.0, high: float = 1.0) -> Column:
         """Map the training range onto ``low .. high``, unclipped. Missing values and empty ranges give ``low``."""
@@ -86,8 +91,12 @@ class RareFlagPruner:
         # A null added to every row counts the rows in the same pass.
         flags = F.explode(F.concat(F.coalesce(F.array_compact(column), F.array()), F.array(F.lit(None))))
         counts = dict(train.select(flags.alias("flag")).groupBy("flag").count().collect())
-        rows = counts.pop(None, 0)
-        return cls(column, sorted(flag for flag, count in counts.items() if count / rows >= min_share))
+        return cls.from_counts(column, counts.pop(None, 0), counts, min_share)
+
+    @classmethod
+    def from_counts(cls, column: str, rows: int, counts: Mapping[str, int], min_share: float = 0.1) -> "RareFlagPruner":
+        """Like :meth:`fit`, from the number of rows and that of the rows with each flag."""
+        return cls(column, sorted(flag for flag, count in counts.items() if count and count / rows >= min_share))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Remove the rare flags from each row's array."""

@@ -50,13 +50,21 @@ class HotKeys:
         return F.when(self._digest.isin(list(self._lanes)), lanes).otherwise(1)
 
 
+def row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row of ``df`` takes."""
+    return F.lit(sum(_bytes_of(df[index], field.dataType) for index, field in enumerate(df.schema)))
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    """The most bytes that the session lets a lookup table broadcast."""
+    return int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def measured(df: DataFrame) -> tuple[DataFrame, bool]:
     """Checkpoint ``df`` and tell whether its bytes are within the broadcast limit."""
     saved = materialize(df)
-    row_bytes = sum(_bytes_of(saved[index], field.dataType) for index, field in enumerate(saved.schema))
-    limit = int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     # An Observation would save this job, but in Spark 4.1 it leaves the session's MLlib models unserialisable.
-    return saved, (saved.agg(F.sum(F.lit(row_bytes))).collect()[0][0] or 0) <= limit
+    return saved, (saved.agg(F.sum(row_bytes(saved))).collect()[0][0] or 0) <= broadcast_limit(df)
 
 
 def lookup_join(
@@ -102,12 +110,13 @@ def keep_known(facts: DataFrame, known: DataFrame, on: str | Sequence[str]) -> D
     return lookup_join(facts, known.select(on).distinct(), on, "left_semi")
 
 
-def with_totals(df: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+def with_totals(df: DataFrame, by: Sequence[str] = (), *, is_saved: bool = False, **aggregates: Column) -> DataFrame:
     """Repeat aggregates of each group, or of the whole table, on its rows.
 
-    This gives what a window over the whole group would, without moving a group into one task.
+    This gives what a window over the whole group would, without moving a group into one task. The rows are
+    read twice, so they are checkpointed first, unless ``is_saved`` says that reading them is cheap already.
     """
-    rows = materialize(df)
+    rows = df if is_saved else materialize(df)
     totals = rows.groupBy(*by).agg(*(value.alias(name) for name, value in aggregates.items()))
     if by:
         return lookup_join(rows, totals, by, null_safe=True)

@@ -9,22 +9,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
-from fitloom.functions.numbers import ColumnOrName, comparable, is_finite
+from fitloom.functions.numbers import ColumnOrName, comparable
 
 _COMPARISONS = {"<": operator.lt, "<=": operator.le, "==": operator.eq, ">=": operator.ge, ">": operator.gt}
 
 
-def filter_rows(df: DataFrame, rules: Sequence[tuple[str, str, Any]]) -> DataFrame:
-    """Keep the rows that pass every ``(column, comparison, value)`` rule.
+def passes(df: DataFrame, rules: Sequence[tuple[str, str, Any]]) -> Column:
+    """Whether a row of ``df`` passes every ``(column, comparison, value)`` rule.
 
     A missing value, null or NaN, differs from everything: it passes ``!=`` and fails all other comparisons.
     """
+    passed = F.lit(True)
     for name, comparison, value in rules:
         column = F.col(name)
         if isinstance(df.schema[name].dataType, FractionalType):
             column = F.when(~F.isnan(column), column)
-        df = df.where(~column.eqNullSafe(value) if comparison == "!=" else _COMPARISONS[comparison](column, value))
-    return df
+        passed &= ~column.eqNullSafe(value) if comparison == "!=" else _COMPARISONS[comparison](column, value)
+    return passed
+
+
+def filter_rows(df: DataFrame, rules: Sequence[tuple[str, str, Any]]) -> DataFrame:
+    """The rows that :func:`passes` holds for."""
+    return df.where(passes(df, rules))
 
 
 def union_tagged(frames: Mapping[Any, DataFrame], tag: str) -> DataFrame:
@@ -39,12 +45,6 @@ def top_k(df: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
 
 
-def top_ratio(df: DataFrame, name: str, numerator: str, denominator: str, k: int = 10) -> DataFrame:
-    """The ``k`` distinct pairs of name and ``ratio`` with the highest finite ratio."""
-    ratios = df.select(name, F.try_divide(numerator, denominator).alias("ratio")).where(is_finite("ratio"))
-    return top_k(ratios.distinct(), [F.desc("ratio"), F.asc_nulls_last(name)], k)
-
-
 def extremes(
     df: DataFrame, score: str, tie: str, n: int = 20, sides: tuple[str, str] = ("lowest", "highest")
 ) -> DataFrame:

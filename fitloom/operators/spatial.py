@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.geometry import ring_edges
 from fitloom.functions.numbers import is_finite
-from fitloom.operators.joins import lookup_join
+from fitloom.operators.joins import broadcast_limit, lookup_join, row_bytes
 from fitloom.storage import materialize
 
 
@@ -38,14 +38,14 @@ def assign_region(
     joined to a few edges rather than to every polygon.
     """
     vertices = F.filter("ring", lambda vertex: is_finite(vertex.x) & is_finite(vertex.y))
-    edges = materialize(
-        shapes.select(priority, F.explode(rings).alias("ring")).select(priority, F.inline(ring_edges(vertices)))
-    )
-    across, up = _grid(edges)
+    shape = F.struct(priority, *shapes.drop(priority, rings).columns).alias("_shape")
+    outlines = shapes.select(shape, F.explode(rings).alias("ring"))
+    edges = materialize(outlines.select("_shape", F.inline(ring_edges(vertices))))
+    across, up, most_bytes = _grid(edges)
     x1, y1, x2, y2, px, py = map(F.col, ("x1", "y1", "x2", "y2", x, y))
     cells = (
         edges.withColumn("_band", up.span(y1, y2))
-        .withColumn("_left", F.min(F.least(x1, x2)).over(Window.partitionBy(priority, "_band")))
+        .withColumn("_left", F.min(F.least(x1, x2)).over(Window.partitionBy("_shape", "_band")))
         .withColumn("_column", across.span(F.col("_left"), F.greatest(x1, x2)))
         .drop("_left")
     )
@@ -54,23 +54,26 @@ def assign_region(
     crosses = ((y1 > py) != (y2 > py)) & ((side > 0) == (y2 > y1))
     located = points.select(key, x, y, up.cell(py).alias("_band"), across.cell(px).alias("_column"))
     winners = (
-        lookup_join(located, cells, ["_band", "_column"])
+        lookup_join(located, cells, ["_band", "_column"], small=most_bytes <= broadcast_limit(edges) or None)
         .where(touches | crosses)
-        .groupBy(key, priority)
+        .groupBy(key, "_shape")
         .agg(((F.count("*") % 2 == 1) & ~F.bool_or(touches)).alias("inside"))
         .where("inside")
         .groupBy(key)
-        .agg(F.min(priority).alias(priority))
+        .agg(F.min("_shape").alias("_shape"))
     )
-    return points.join(lookup_join(winners, shapes.drop(rings), priority), key, "left")
+    return points.join(winners.select(key, "_shape.*"), key, "left")
 
 
 def _within(value: Column, one_end: Column, other_end: Column) -> Column:
     return value.between(F.least(one_end, other_end), F.greatest(one_end, other_end))
 
 
-def _grid(edges: DataFrame) -> tuple[_Axis, _Axis]:
-    """A grid that grows with the map, so that few edges fall into each cell."""
-    extent = (F.zeroifnull(bound(axis)) for axis in ("x1", "y1") for bound in (F.min, F.max))
-    left, right, bottom, top, n_edges = edges.agg(*extent, F.count("*")).first()
-    return _Axis(left, right, math.isqrt(n_edges) // 4 + 1), _Axis(bottom, top, 4 * math.isqrt(n_edges) + 1)
+def _grid(edges: DataFrame) -> tuple[_Axis, _Axis, float]:
+    """A grid that grows with the map, so that few edges fall into each cell, and a bound on the bytes of its lists."""
+    extent = (bound(axis) for axis in ("x1", "y1") for bound in (F.min, F.max))
+    sizes = F.count("*"), F.sum(F.abs(F.col("y2") - F.col("y1"))), F.max(row_bytes(edges))
+    left, right, bottom, top, n_edges, rise, longest = edges.agg(*map(F.zeroifnull, (*extent, *sizes))).first()
+    across, up = _Axis(left, right, math.isqrt(n_edges) // 4 + 1), _Axis(bottom, top, 4 * math.isqrt(n_edges) + 1)
+    bands_met = rise / ((top - bottom) or 1.0) * up.cells + 2 * n_edges
+    return across, up, bands_met * (across.cells + 1) * longest

@@ -8,11 +8,11 @@ from pyspark.sql.types import StringType
 
 from fitloom.functions.arrays import constant_array
 from fitloom.functions.geometry import haversine_km
-from fitloom.functions.numbers import is_finite
+from fitloom.functions.numbers import finite_or, is_finite
 from fitloom.functions.text import keyword_flags, postcode_district, tokenize
-from fitloom.operators.aggregates import event_span
+from fitloom.operators.aggregates import event_span, exact_medians
 from fitloom.operators.features import CategoryEncoder, Imputer, MinMax, RareFlagPruner
-from fitloom.operators.relational import filter_rows
+from fitloom.operators.relational import filter_rows, passes
 from fitloom.operators.spatial import assign_region
 from fitloom.plans.rentals.amenities import AMENITY_KEYWORDS
 from fitloom.plans.rentals.tables import in_split
@@ -25,6 +25,7 @@ from fitloom.storage import materialize, scratch_path
 # Latitude and longitude of the city centre.
 CENTRE = (51.49757, -0.13585)
 FILL_STRATEGIES = {"bathrooms": "median", "bedrooms": "mean", "beds": "mean"}
+AVERAGES = ("mean", "median")
 NUMBERS = ("guests_included", "accommodates", "bathrooms", "bedrooms", "beds", "distance_km")
 ACTIVITY = ("frequency", "days_active")
 FEW_REVIEWS = 3
@@ -67,20 +68,33 @@ class ListingFeatures:
     @classmethod
     def fit(cls, train: DataFrame) -> "ListingFeatures":
         """Learn from all training listings; only the activity ranges come from those worth learning from."""
+        by_mean, by_median = ([name for name in FILL_STRATEGIES if FILL_STRATEGIES[name] == how] for how in AVERAGES)
+        summaries = train.agg(
+            F.count("*"),
+            F.struct(*(F.count_if(F.array_contains("flags", flag)).alias(flag) for flag in AMENITY_KEYWORDS)),
+            F.struct(*(F.avg(finite_or(name)).alias(name) for name in by_mean)),
+            MinMax.summary(NUMBERS),
+            MinMax.summary(ACTIVITY, _is_priced_and_placed() & passes(train, TRAINING_RULES)),
+        )
+        (n_rows, *structs), medians, tokens = concurrently(
+            train.sparkSession,
+            summaries.first,
+            lambda: exact_medians(train, [*by_median, *ACTIVITY]),
+            lambda: _category_tokens(train),
+        )
+        flag_counts, means, ranges, activity_ranges = (struct.asDict() for struct in structs)
         return cls(
-            *concurrently(
-                train.sparkSession,
-                lambda: ScaledNumbers.fit(train),
-                lambda: RareFlagPruner.fit(train, "flags"),
-                lambda: _category_tokens(train),
-                lambda: Imputer.fit(train, dict.fromkeys(ACTIVITY, "median")),
-                lambda: MinMax.fit(_worth_learning_from(train), ACTIVITY),
-            )
+            ScaledNumbers(Imputer(means | {name: medians[name] for name in by_median}), MinMax(ranges)),
+            RareFlagPruner.from_counts("flags", n_rows, flag_counts),
+            tokens,
+            Imputer({name: medians[name] for name in ACTIVITY}),
+            MinMax(activity_ranges),
         )
 
     def training_table(self, train: DataFrame) -> DataFrame:
         """Features and price of the listings worth learning from."""
-        return self._features(_worth_learning_from(train)).select("listing_id", "price", *FEATURE_COLUMNS)
+        chosen = filter_rows(train.where(_is_priced_and_placed()), TRAINING_RULES)
+        return self._features(chosen).select("listing_id", "price", *FEATURE_COLUMNS)
 
     def scoring_table(self, listings: DataFrame, *kept: str) -> DataFrame:
         """Features of any listings. None is dropped: too little review activity is replaced by the training median."""
@@ -140,11 +154,16 @@ def described_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_training_table(
-    spark: SparkSession, listings_path: str, reviews_path: str, shapes_path: str, state_path: str
+    spark: SparkSession,
+    listings_path: str,
+    reviews_path: str,
+    shapes_path: str,
+    state_path: str,
+    multiline: bool = True,
 ) -> DataFrame:
     """Build the training table from CSV listings and reviews and JSON shapes, and save the fitted state."""
     train = describe_listings(
-        read_delimited(spark, listings_path, SCHEMAS["listings"]).where(in_split("train")),
+        read_delimited(spark, listings_path, SCHEMAS["listings"], multiline=multiline).where(in_split("train")),
         read_delimited(spark, reviews_path, REVIEW_SCHEMA),
         spark.read.json(shapes_path, SCHEMAS["neighbourhoods"], mode="FAILFAST"),
     )
@@ -219,8 +238,8 @@ def _with_flags(listings: DataFrame) -> DataFrame:
     return listings.withColumn("flags", keyword_flags("amenities", AMENITY_KEYWORDS))
 
 
-def _worth_learning_from(train: DataFrame) -> DataFrame:
-    return filter_rows(train.where(is_finite("price") & F.col("neighbourhood").isNotNull()), TRAINING_RULES)
+def _is_priced_and_placed() -> Column:
+    return is_finite("price") & F.col("neighbourhood").isNotNull()
 
 
 def _category_tokens(train: DataFrame) -> list[str]:

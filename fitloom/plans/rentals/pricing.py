@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from fitloom.functions.arrays import dot, is_finite_vector
 from fitloom.functions.numbers import clip, is_finite
-from fitloom.models.forests import fit_forest_classifier, fit_forest_regressor
+from fitloom.models.forests import MAX_DEPTH, fit_forest_classifier, fit_forest_regressor
 from fitloom.models.gradient_regression import GradientRegression, LinearModel
 from fitloom.models.least_squares import fit_ols
 from fitloom.operators.features import MinMax, assemble_features
@@ -16,10 +16,10 @@ from fitloom.operators.ordering import in_leading_share
 from fitloom.operators.sampling import random_split, undersample_majority
 from fitloom.plans.rentals.features import ListingFeatures, described_listings
 from fitloom.plans.rentals.tables import in_split
-from fitloom.session import concurrently
+from fitloom.session import concurrently, for_each_concurrently
 from fitloom.sources.delimited import read_delimited, write_delimited
 from fitloom.sources.tables import load_table
-from fitloom.storage import scratch_path
+from fitloom.storage import materialize, scratch_path
 
 ROOM_FEATURES = ["accommodates", "bathrooms", "bedrooms", "beds"]
 FOREST_FEATURES = ["accommodates", "guests_included", "bathrooms", "bedrooms", "beds", "latitude", "longitude"]
@@ -33,16 +33,20 @@ def fit_price_files(spark: SparkSession, train_path: str, test_path: str, output
 
     It writes the test ``predictions``, and a ``report`` with the mean price and the error of each role.
     """
-    features = assemble_features(ROOM_FEATURES)
-    train = read_delimited(spark, train_path, HOUSE_SCHEMA).where(is_finite_vector(features) & is_finite("price"))
-    test = read_delimited(spark, test_path, HOUSE_SCHEMA).where(is_finite_vector(features))
+
+    def parse(path: str) -> DataFrame:
+        houses = read_delimited(spark, path, HOUSE_SCHEMA)
+        return materialize(houses.where(is_finite_vector(assemble_features(ROOM_FEATURES))))
+
+    features, parsed = assemble_features(ROOM_FEATURES), for_each_concurrently(spark, parse, [train_path, test_path])
+    train, test = parsed[train_path].where(is_finite("price")), parsed[test_path]
     is_fit = in_leading_share(train, "listing_id", FIT_SHARE)
     weights, _ = fit_ols(train.where(is_fit), ROOM_FEATURES, "price")
     rows = train.withColumn("role", F.when(is_fit, "fit").otherwise("valid")).unionByName(
         test.withColumns({"role": F.lit("test"), "price": F.lit(None)})
     )
     predicted = rows.select("listing_id", "role", "price", dot(features, weights).alias("prediction"))
-    scored = with_totals(predicted, ["role"], role_rmse=rmse("price", "prediction"))
+    scored = with_totals(predicted, ["role"], is_saved=True, role_rmse=rmse("price", "prediction"))
     report = scored.groupBy("role").agg(F.avg("price").alias("mean_price"), F.max("role_rmse").alias("rmse"))
     _write_results(report, scored.where(_has_role("test")).select("listing_id", "prediction"), output_dir)
     return scored.drop("price")
@@ -52,8 +56,11 @@ def house_price_least_squares(spark: SparkSession, data_dir: str, output_dir: st
     """Export the listings as a training and a test CSV, and fit the linear price model on them."""
     output_dir = output_dir or scratch_path(spark, "least-squares")
     listings = load_table(spark, data_dir, "listings")
-    for split in ("train", "test"):
+
+    def export(split: str) -> None:
         write_delimited(listings.where(in_split(split)).to(StructType.fromDDL(HOUSE_SCHEMA)), f"{output_dir}/{split}")
+
+    for_each_concurrently(spark, export, ("train", "test"))
     return fit_price_files(spark, f"{output_dir}/train", f"{output_dir}/test", output_dir)
 
 
@@ -70,7 +77,14 @@ def gradient_regression_model(
     return model.transform(listings).select("listing_id", "price", "prediction", steps_taken)
 
 
-def price_forest_regression(spark: SparkSession, data_dir: str, trees: int = 500, seed: int = 0) -> DataFrame:
+def price_forest_regression(
+    spark: SparkSession,
+    data_dir: str,
+    trees: int = 500,
+    min_leaf_share: float = 0.01,
+    max_depth: int = MAX_DEPTH,
+    seed: int = 0,
+) -> DataFrame:
     """Predict the rescaled price with a regression forest, and give its percentage error on fit and test rows."""
     complete = is_finite_vector(assemble_features([*FOREST_FEATURES, "price"]))
     listings = load_table(spark, data_dir, "listings").where(complete)
@@ -82,13 +96,20 @@ def price_forest_regression(spark: SparkSession, data_dir: str, trees: int = 500
         ranges.scaled("price", *TARGET_RANGE).alias("target"),
         F.array(*map(ranges.scaled, FOREST_FEATURES)).alias("features"),
     )
-    predict = fit_forest_regressor(rows.where(_has_role("fit")), "listing_id", "features", "target", trees, seed=seed)
+    train = rows.where(_has_role("fit"))
+    predict = fit_forest_regressor(train, "listing_id", "features", "target", trees, min_leaf_share, max_depth, seed)
     predicted = predict(rows).drop("features").withColumn("prediction", clip("prediction", *TARGET_RANGE))
     return with_totals(predicted, ["role"], role_mape=mape("target", "prediction", percent=True))
 
 
 def listing_price_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trees: int = 90, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trees: int = 90,
+    min_leaf_share: float = 0.001,
+    max_depth: int = MAX_DEPTH,
+    seed: int = 0,
 ) -> DataFrame:
     """From raw listings to a validated price submission.
 
@@ -104,7 +125,7 @@ def listing_price_forest(
     unseen = features.scoring_table(listings.where(~_has_role("fit")), "role", "price")
 
     balanced = undersample_majority(train, "price", "listing_id", seed).withColumn("features", features.vector())
-    predict = fit_forest_classifier(balanced, "listing_id", "features", "price", trees, seed=seed)
+    predict = fit_forest_classifier(balanced, "listing_id", "features", "price", trees, min_leaf_share, max_depth, seed)
     rows = train.unionByName(unseen).select("listing_id", "role", "price", features.vector().alias("features"))
     valid_mape = mape(F.when(_has_role("valid"), F.col("price")), "prediction")
     scored = with_totals(predict(rows).drop("features"), valid_mape=valid_mape)

@@ -67,17 +67,23 @@ def feature_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_medians(load_table(spark, data_dir, "listings").where(in_split("train")), NUMERIC_FEATURES)
 
 
-def rate_calendar_files(spark: SparkSession, input_path: str) -> DataFrame:
-    """Each listing's busy days per free day and its time on the market, from calendar CSV files."""
+def rate_calendar_files(spark: SparkSession, input_path: str, multiline: bool = False) -> DataFrame:
+    """Each listing's busy days per free day and its time on the market, from calendar CSV files.
+
+    A file is split over many tasks, unless ``multiline`` says that its fields may hold line breaks.
+    """
     flag = F.col("available")
-    days = read_delimited(spark, input_path, SCHEMAS["listing_calendar"])
+    days = read_delimited(spark, input_path, SCHEMAS["listing_calendar"], multiline=multiline)
     return availability_ratio(days, "listing_id", "calendar_date", F.when(flag.isin("t", "f"), flag == "t"))
 
 
 def calendar_popularity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the availability calendar as CSV, and rate each listing's popularity from it."""
     output_dir = output_dir or scratch_path(spark, "calendar")
-    write_delimited(spread(load_table(spark, data_dir, "listing_calendar"), "calendar_date"), output_dir)
+    days = spread(load_table(spark, data_dir, "listing_calendar"), "calendar_date")
+    # A flag with a line break means neither busy nor free, and so does one with a space in its place.
+    one_line = F.replace(F.replace("available", F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    write_delimited(days.withColumn("available", one_line), output_dir)
     return rate_calendar_files(spark, output_dir)
 
 

@@ -28,8 +28,8 @@ def read_delimited(
     """Read delimited files, failing on a malformed record rather than dropping it.
 
     ``multiline`` allows line breaks inside quotes and is on if there is a text column. It makes a file the unit
-    of parallelism, so turn it off for huge files without such breaks. ``line_end`` defaults to whatever ends
-    the header, and to a line feed if there is none.
+    of parallelism, so turn it off for huge files without such breaks; the rest of a broken record is then
+    malformed. ``line_end`` defaults to whatever ends the header, and to a line feed if there is none.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if multiline is None:

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for the length of a ``with`` statement.
+
+    Unlike a checkpoint, a cache remembers its partitioning. It also keeps its lineage, so lost parts are recomputed.
+    """
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def store(df: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as a new Parquet table, in the shared folder by default, and read it back."""
     spark = df.sparkSession

@@ -36,7 +36,9 @@ def test_rank_correlations_match_all_pairs(spark, many_tasks):
     assert_rows(rank_correlations(spark.createDataFrame(rows, "g string, a int, b double"), "a", "b", ["g"]), expected)
 
 
-def test_exact_medians_interpolate(spark, many_tasks):
+@pytest.mark.parametrize("fetched", [0, 100])
+def test_exact_medians_interpolate(spark, many_tasks, monkeypatch, fetched):
+    monkeypatch.setattr(aggregates, "MAX_FETCHED_VALUES", fetched)
     rows = [(1.0, 5.0, None), (2.0, 5.0, math.nan), (4.0, 9.0, None), (100.0, math.inf, None)]
     table = spark.createDataFrame(rows, "even double, odd double, none double")
     assert aggregates.exact_medians(table, table.columns) == {"even": 3.0, "odd": 5.0, "none": None}
@@ -71,13 +73,6 @@ def test_missing_values_differ_from_everything(spark):
     assert_rows(relational.filter_rows(table, [("value", ">", 3)]).select("id"), [(3,)])
 
 
-def test_top_ratios_are_distinct_and_finite(spark):
-    table = spark.createDataFrame(
-        [("a", 4, 2), ("a", 2, 1), (None, 2, 1), ("b", 9, 0), ("c", 1, 2)], "name string, x int, y int"
-    )
-    assert_rows(relational.top_ratio(table, "name", "x", "y", k=2), [(1, "a", 2.0), (2, None, 2.0)])
-
-
 def test_the_earliest_of_tied_epochs_is_best(spark):
     curve = spark.createDataFrame(
         [(1, at, loss) for at, loss in enumerate([None, 3.0, 1.0, 2.0, 1.0])], "run int, epoch int, loss double"

@@ -4,6 +4,7 @@ import csv
 import inspect
 import math
 import re
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
@@ -109,6 +110,21 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def spark_jobs(spark):
+    """A list that ends up holding, for each job that this thread ran meanwhile, the task counts of its stages."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for job in map(tracker.getJobInfo, sorted(tracker.getJobIdsForGroup(group))):
+        jobs.append([stage.numTasks for stage in map(tracker.getStageInfo, job.stageIds) if stage])
+
+
 def exact_logistic(x, labels, penalty=1.0, multinomial=True):
     """The sorted classes and a function from rows to their probabilities, at the optimum found by Newton's method."""
     classes = sorted(set(labels))
