@@ -2,9 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.arrow import map_batches
 from fitloom.functions.geometry import ring_edges
 from fitloom.functions.numbers import floor_div, truncating_div
 from fitloom.functions.quads import bounding_box, flat_size, flatten_points, is_quad, ordered_corners, to_points
@@ -25,37 +29,45 @@ def rasterize_polygons(polygons: DataFrame, keys: Sequence[str], points: Column,
     """The pixels strictly inside each outline and its picture, as maximal runs ``y``, ``x_first``, ``x_last``.
 
     Each line is swept from left to right over the places where edges meet it, so the work grows with the height of
-    a polygon and not with its area. The inside is decided by the even-odd rule.
+    a polygon and not with its area. The inside is decided by the even-odd rule. Nothing is shuffled.
     """
-    x, y, x1, y1, x2, y2 = map(F.col, ("x", "y", "x1", "y1", "x2", "y2"))
-    top, bottom = F.greatest(F.least(y1, y2), F.lit(0)), F.least(F.greatest(y1, y2), F.col(height) - 1)
-    rise = F.abs(y2 - y1)
-    crossing = x1 * rise + F.abs(y - y1) * (x2 - x1)
-    # The edge covers the pixels from first to last of this line, or none if it passes between two of them.
-    first = F.when(rise == 0, F.least(x1, x2)).otherwise(-floor_div(-crossing, rise))
-    last = F.when(rise == 0, F.greatest(x1, x2)).otherwise(floor_div(crossing, rise))
-
-    def event(at: Column, covers: int, crosses: Column) -> Column:
-        at = F.least(F.greatest(at, F.lit(0)), F.col(width)).cast("int")
-        return F.struct(at.alias("x"), F.lit(covers).alias("covers"), crosses.cast("int").alias("crosses"))
-
-    line = Window.partitionBy(*keys, "y").orderBy("x")
-    inside = F.col("inside")
-    return (
+    top, bottom = F.greatest(F.array_min("points.y"), F.lit(0)), F.least(F.array_max("points.y"), F.col(height) - 1)
+    lines = (
         polygons.where((F.col(width) > 0) & (F.col(height) > 0))
-        .select(*keys, width, height, points.alias("points"))
-        .select(*keys, width, height, F.inline(ring_edges(F.col("points"))))
+        .select(*keys, width, height, F.explode(F.array(points)).alias("points"))
         .where(top <= bottom)
-        .withColumn("y", F.explode(F.sequence(top.cast("int"), bottom.cast("int"))))
-        .select(*keys, "y", F.inline(F.array(event(first, 1, F.lit(False)), event(last + 1, -1, y > F.least(y1, y2)))))
-        .withColumn("inside", (F.sum("crosses").over(line) % 2 == 1) & (F.sum("covers").over(line) == 0))
-        .withColumn("changed", inside != F.lag(inside, 1, False).over(line))
-        .where("changed")
-        .withColumn("x_last", F.lead(x).over(line) - 1)
-        .where(inside)
-        .select(*keys, "y", x.alias("x_first"), "x_last")
+        .withColumn("edges", ring_edges(F.col("points")))
+        .select(*keys, F.explode(F.sequence(top.cast("int"), bottom.cast("int"))).alias("y"), width, "edges")
     )
 
+    def sweep(batch: pa.RecordBatch) -> list:
+        line, *ends = _inside_runs(batch["edges"], batch["y"].to_numpy(), batch[width].to_numpy())
+        return [*batch.select([*keys, "y"]).take(line).columns, *(x.astype(np.int32) for x in ends)]
+
+    kept = "".join(f"{name} {kind}, " for name, kind in lines.select(*keys, "y").dtypes)
+    return map_batches(lines, sweep, f"{kept}x_first int, x_last int")
+
+
+def _inside_runs(edges: pa.ListArray, ys: np.ndarray, widths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For lines that each bring their polygon's edges: every run's line, first pixel and last pixel."""
+    line = pc.list_parent_indices(edges).to_numpy()
+    x1, y1, x2, y2 = ends = np.array([field.to_numpy() for field in edges.flatten().flatten()], np.int64)
+    meets = (np.minimum(y1, y2) <= ys[line]) & (ys[line] <= np.maximum(y1, y2))
+    line, (x1, y1, x2, y2) = line[meets], ends[:, meets]
+    rise = np.maximum(np.abs(y2 - y1), 1)
+    crossing = x1 * rise + np.abs(ys[line] - y1) * (x2 - x1)
+    # The edge covers the pixels from first to last of this line, or none if it passes between two of them.
+    first = np.where(y1 == y2, np.minimum(x1, x2), -(-crossing // rise))
+    last = np.where(y1 == y2, np.maximum(x1, x2), crossing // rise)
+
+    # All lines are laid end to end. Since every line's events cancel out, the running sums need no reset.
+    stride = int(widths.max()) + 1
+    places, (begin, end) = np.unique(line * stride + np.clip([first, last + 1], 0, widths[line]), return_inverse=True)
+    covers = np.cumsum(np.bincount(begin, minlength=len(places)) - np.bincount(end, minlength=len(places)))
+    crossings = np.cumsum(np.bincount(end[ys[line] > np.minimum(y1, y2)], minlength=len(places)))
+    changes = places[np.diff((crossings % 2 == 1) & (covers == 0), prepend=False)]
+    return *np.divmod(changes[::2], stride), changes[1::2] % stride - 1
+
 
 class CentreCrop:
     """Coordinates in a square of ``size`` pixels, cut from the middle of a photo scaled to fit its shorter side."""

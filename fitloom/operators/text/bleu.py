@@ -1,42 +1,57 @@
 """Corpus BLEU (Papineni et al., 2002) against one human translation, without smoothing."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrays import indices, or_empty
+from fitloom.arrow import add_batch_columns, from_matrix
+from fitloom.functions.arrays import or_empty
 
 
 def corpus_bleu(
-    df: DataFrame, key: str, hypothesis: Column, truth: Column, by: Sequence[str] = (), max_order: int = 4
+    df: DataFrame, hypothesis: Column, truth: Column, by: Sequence[str] = (), max_order: int = 4
 ) -> DataFrame:
     """Per group: token totals, clipped n-gram ``matches`` and ``totals`` by order, and ``bleu`` from 0 to 100.
 
-    ``hypothesis`` and ``truth`` are token arrays, and ``key`` identifies a sentence.
+    ``hypothesis`` and ``truth`` are token arrays. Grams are matched within their row, so only sums are shuffled.
     """
-    orders = range(1, max_order + 1)
-    sides = df.select(*by, key, F.posexplode(F.array(or_empty(hypothesis), or_empty(truth))).alias("side", "tokens"))
 
-    def grams(n: int) -> Column:
-        return F.transform(indices(F.array_size("tokens") - n + 1), lambda start: F.slice("tokens", start + 1, n))
-
-    counts = (
-        sides.select(*by, key, "side", F.explode_outer(F.concat(*map(grams, orders))).alias("gram"))
-        .groupBy(*by, key, "gram")
-        .agg(F.count_if(F.col("side") == 0).alias("proposed"), F.count_if(F.col("side") == 1).alias("expected"))
-    )
-
-    def total(count: Column, n: int) -> Column:
-        return F.zeroifnull(F.sum(F.when(F.array_size("gram") == n, count)))
-
-    pooled = counts.groupBy(*by).agg(
-        total(F.col("proposed"), 1).alias("hyp_tokens"),
-        total(F.col("expected"), 1).alias("ref_tokens"),
-        F.array(*(total(F.least("proposed", "expected"), n) for n in orders)).alias("matches"),
-        F.array(*(total(F.col("proposed"), n) for n in orders)).alias("totals"),
+    def count(batch: pa.RecordBatch) -> list:
+        sides = batch["_proposed"], batch["_expected"]
+        matches = np.column_stack(list(_clipped_matches(*sides, max_order)))
+        return [*(side.value_lengths() for side in sides), from_matrix(matches)]
+
+    pairs = df.select(*by, or_empty(hypothesis).alias("_proposed"), or_empty(truth).alias("_expected"))
+    schema = "hyp_tokens int, ref_tokens int, matches array<bigint>"
+    pooled = add_batch_columns(pairs, count, schema, drop=["_proposed", "_expected"]).groupBy(*by).agg(
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in ("hyp_tokens", "ref_tokens")),
+        _sums([F.col("matches")[shorter] for shorter in range(max_order)]).alias("matches"),
+        _sums([F.greatest(F.col("hyp_tokens") - shorter, F.lit(0)) for shorter in range(max_order)]).alias("totals"),
     )
-    log_precision = sum(F.log(F.col("matches")[n - 1] / F.col("totals")[n - 1]) for n in orders) / max_order
+    log_precision = sum(F.log(F.col("matches")[at] / F.col("totals")[at]) for at in range(max_order)) / max_order
     log_brevity = F.least(F.lit(0.0), 1 - F.col("ref_tokens") / F.col("hyp_tokens"))
     bleu = F.when(F.array_min("matches") > 0, 100 * F.exp(log_precision + log_brevity)).otherwise(0.0)
     return pooled.withColumn("bleu", bleu)
+
+
+def _sums(counts: Sequence[Column]) -> Column:
+    return F.array(*(F.zeroifnull(F.sum(count)) for count in counts))
+
+
+def _clipped_matches(proposed: pa.ListArray, expected: pa.ListArray, max_order: int) -> Iterator[np.ndarray]:
+    """For each order, every row's matches. A gram is numbered by the gram one shorter and by its last token."""
+    both, n_rows = pa.concat_arrays([proposed, expected.cast(proposed.type)]), len(proposed)
+    tokens = both.flatten().dictionary_encode("encode").indices.to_numpy()
+    sentences = pc.list_parent_indices(both).to_numpy()
+    ends = np.cumsum(both.value_lengths().to_numpy())[sentences]
+    starts, grams = np.arange(len(tokens)), sentences % n_rows
+    for shorter in range(max_order):
+        fits = starts + shorter < ends[starts]
+        starts = starts[fits]
+        _, firsts, grams = np.unique(grams[fits] * len(tokens) + tokens[starts + shorter], True, True)
+        counts = np.bincount(2 * grams + (sentences[starts] >= n_rows), minlength=2 * len(firsts)).reshape(-1, 2)
+        yield np.bincount(sentences[starts[firsts]] % n_rows, counts.min(axis=1), n_rows).astype(np.int64)

@@ -48,9 +48,11 @@ def translation_precision_at_k(spark: SparkSession, data_dir: str, ks: tuple[int
     return union_tagged(for_each_concurrently(spark, evaluate, fits), "mapping")
 
 
-def translate_with_dictionary(spark: SparkSession, data_dir: str, dictionary_path: str) -> DataFrame:
+def translate_with_dictionary(
+    spark: SparkSession, data_dir: str, dictionary_path: str, multiline: bool = True
+) -> DataFrame:
     """Align the languages on the training pairs of a tab-separated dictionary, and translate the corpus."""
-    dictionary = read_delimited(spark, dictionary_path, DICTIONARY_SCHEMA, sep="\t", header=False)
+    dictionary = read_delimited(spark, dictionary_path, DICTIONARY_SCHEMA, sep="\t", header=False, multiline=multiline)
     mapping = _orthogonal_map(_vector_pairs(dictionary, data_dir))
     nearest = nearest_translations(*(_directions(spark, data_dir, lang) for lang in SIDES), mapping)
     words = nearest.select(F.col("id").alias("token"), F.col("neighbour").alias("translated"))

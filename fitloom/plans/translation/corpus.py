@@ -35,9 +35,9 @@ def fit_vocabularies(pairs: DataFrame, sides: tuple[str, ...] = SIDES) -> DataFr
     return words.union(local_frame(pairs.sparkSession, markers, words.schema.toNullable().toDDL()))
 
 
-def encode_pair_files(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+def encode_pair_files(spark: SparkSession, input_path: str, output_dir: str, multiline: bool = True) -> DataFrame:
     """Turn both sides of tab-separated pairs into ids. It writes the ``vocabulary`` and the ``split_sizes``."""
-    pairs = read_delimited(spark, input_path, PAIR_SCHEMA, sep="\t", header=False)
+    pairs = read_delimited(spark, input_path, PAIR_SCHEMA, sep="\t", header=False, multiline=multiline)
     vocabularies, _ = concurrently(
         spark,
         lambda: store(fit_vocabularies(pairs), f"{output_dir}/vocabulary"),
@@ -71,7 +71,7 @@ def length_batches(spark: SparkSession, data_dir: str, batch_size: int = 128) ->
 def translation_bleu(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus BLEU of the network's raw output against the human translations, for each split."""
     translated = load_pairs(spark, data_dir).where(F.col("model_tokens").isNotNull())
-    return corpus_bleu(translated, "pair_id", strip_markers("model_tokens"), tokenize(TARGET), by=["data_split"])
+    return corpus_bleu(translated, strip_markers("model_tokens"), tokenize(TARGET), by=["data_split"])
 
 
 def next_word_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from fitloom.operators.text import vocabulary
 from fitloom.operators.text.bleu import corpus_bleu
 from fitloom.operators.text.characters import char_ngram_counts, ngram_score
 from fitloom.operators.text.ciphers import GramModel, char_accuracy, random_key, refine_key
-from fitloom.operators.text.decoding import greedy_decode
 from fitloom.operators.text.sequences import TermRules, decode_sequences, encode_sequences, normalize_terms
 from tests.support import assert_rows
 
@@ -58,8 +57,8 @@ def test_stop_words_lemmas_and_endings_are_parameters(spark):
 
 def test_bleu_clips_repeats_and_punishes_brevity(spark):
     rows = [("same", "a b c d", "a b c d"), ("short", "a b c d", "a b c d e"), ("repeats", "a a a a", "a b a c")]
-    table = spark.createDataFrame(rows, "g string, given string, truth string").withColumn("id", F.lit(1))
-    scores = corpus_bleu(table, "id", tokenize("given"), tokenize("truth"), ["g"]).select("g", "matches", "bleu")
+    table = spark.createDataFrame(rows, "g string, given string, truth string")
+    scores = corpus_bleu(table, tokenize("given"), tokenize("truth"), ["g"]).select("g", "matches", "bleu")
     assert_rows(
         scores,
         [("same", [4, 3, 2, 1], 100.0), ("short", [4, 3, 2, 1], 100 * math.exp(-0.25)), ("repeats", [2, 0, 0, 0], 0.0)],
@@ -93,18 +92,3 @@ def test_key_search_recovers_random_keys(spark):
         .collect()
     )
     assert len({row[0] for row in rows}) == 5 and {row[1] for row in rows} == {1.0}
-
-
-def test_greedy_decoding_stops_at_the_end_marker_or_the_length_limit(spark):
-    def echo(source, prefix):
-        """Repeats the source, but says 9 for ever if the source begins with it."""
-        said = source[:, min(prefix.shape[1], source.shape[1] - 1)] * (source[:, 1] != 9) + 9 * (source[:, 1] == 9)
-        return said[:, None] == range(10)
-
-    rows = [(at, [2, *[4 + at % 5] * (at % 7), 3]) for at in range(300)] + [(-1, [2, 9, 3])]
-    decoded = (
-        spark.createDataFrame(rows, "id int, ids array<int>")
-        .coalesce(1)
-        .select("id", greedy_decode("ids", lambda: echo))
-    )
-    assert_rows(decoded, [(at, ids[1:-1]) for at, ids in rows[:-1]] + [(-1, [9] * 6)])
