@@ -67,6 +67,37 @@ def warp(
     return map_volumes(change, image, is_mask)
 
 
+def move_planes(image: Column, is_mask: Column, degrees: Column, zoom: Column, shift: Column) -> Column:
+    """Turn every plane anticlockwise and enlarge it about its centre, then shift it, keeping its size.
+
+    All settings may vary by row. ``shift`` is an array of shares of the width and the height.
+    """
+
+    def change(volume: np.ndarray, nearest: bool, angle: float, factor: float, moved: list[float]) -> np.ndarray:
+        _, ny, nx = volume.shape
+        cos, sin = math.cos(math.radians(angle)) / factor, math.sin(math.radians(angle)) / factor
+        u, v = np.meshgrid(*(np.arange(n) - (n - 1) / 2 - share * n for n, share in zip((nx, ny), moved)))
+        return _sample(volume, [u * cos - v * sin + (nx - 1) / 2, u * sin + v * cos + (ny - 1) / 2], nearest)
+
+    return map_volumes(change, image, is_mask, degrees, zoom, shift)
+
+
+def resize_and_cut(image: Column, is_mask: Column, resized: Column, corner: Column, size: Sequence[int]) -> Column:
+    """Stretch every plane to ``resized``, repeating its border pixels, and cut out ``size`` from ``corner`` on.
+
+    All three give x and then y. The outer edges of the plane and of its stretched form coincide.
+    """
+
+    def change(volume: np.ndarray, nearest: bool, whole: list[int], origin: list[int]) -> np.ndarray:
+        axes = (
+            np.clip(((2 * np.arange(start, start + length) + 1) * old - new) / (2 * new), 0, old - 1)
+            for old, new, start, length in zip(volume.shape[::-1], whole, origin, size)
+        )
+        return _sample(volume, np.meshgrid(*axes), nearest)
+
+    return map_volumes(change, image, is_mask, resized, corner)
+
+
 def rotate(image: Column, is_mask: Column, degrees: Column, flips: Column, zoom: Column | float = 1.0) -> Column:
     """Mirror a volume, turn it about its centre and zoom it, keeping its shape.
 

@@ -1,10 +1,10 @@
 """Medical scans and photos."""
 
-from fitloom.plans.imaging.folders import decode_image_folder, list_image_folder
-from fitloom.plans.imaging.inference import score_photos, segment_scans
+from fitloom.plans.imaging.folders import decode_image_folder, encoded_file_decoding, list_image_folder
 from fitloom.plans.imaging.photos import (
     paired_photo_split,
     photo_augment,
+    photo_denoise,
     photo_mask_overlay,
     photo_normalize,
     photo_resize_rotate,
@@ -24,23 +24,25 @@ from fitloom.plans.imaging.segmentation import (
     segmentation_losses,
     segmentation_overlap,
 )
+from fitloom.plans.imaging.training import photo_training_samples
 
 __all__ = [
     "decode_image_folder",
+    "encoded_file_decoding",
     "list_image_folder",
     "paired_photo_split",
     "photo_augment",
+    "photo_denoise",
     "photo_mask_overlay",
     "photo_normalize",
     "photo_resize_rotate",
+    "photo_training_samples",
     "scan_augment",
     "scan_case_prepare",
     "scan_flip_crop_pad",
     "scan_foreground_patches",
     "scan_gamma",
     "scan_resample",
-    "score_photos",
-    "segment_scans",
     "segmentation_advantage",
     "segmentation_ensemble",
     "segmentation_hausdorff",

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.operators.images.preparation import file_manifest
 from fitloom.sources.delimited import write_delimited
-from fitloom.sources.file_tree import read_tree
-from fitloom.sources.image_files import read_photos, read_scans
-from fitloom.storage import store
+from fitloom.sources.file_tree import list_tree, read_tree
+from fitloom.sources.image_files import decode_images
+from fitloom.sources.tables import load_table, spread
+from fitloom.storage import scratch_path, store
 
 
 def write_manifest(files: DataFrame, output_dir: str) -> DataFrame:
@@ -18,11 +19,21 @@ def write_manifest(files: DataFrame, output_dir: str) -> DataFrame:
 
 def list_image_folder(spark: SparkSession, root: str, output_dir: str) -> DataFrame:
     """Write the labelled manifest of a folder tree, without opening any file in it."""
-    return write_manifest(read_tree(spark, root), output_dir)
+    return write_manifest(list_tree(spark, root), output_dir)
 
 
 def decode_image_folder(spark: SparkSession, root: str, output_dir: str) -> DataFrame:
-    """Decode all photos and scans of a folder tree into the table ``decoded``, and list the ``unreadable`` as CSV."""
-    decoded = store(read_photos(spark, root).union(read_scans(spark, root)), f"{output_dir}/decoded")
+    """Give every file of a folder tree a row in the table ``decoded``, and list the ``unreadable`` ones as CSV."""
+    return _decode_and_save(read_tree(spark, root), output_dir)
+
+
+def encoded_file_decoding(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Decode image files that are kept as rows of a table, and list the unreadable ones as CSV."""
+    files = spread(load_table(spark, data_dir, "encoded_files").select("file_path", "content"), "file_path")
+    return _decode_and_save(files.toDF("path", "content"), output_dir or scratch_path(spark, "decoded-files"))
+
+
+def _decode_and_save(files: DataFrame, output_dir: str) -> DataFrame:
+    decoded = store(decode_images(files), f"{output_dir}/decoded")
     write_delimited(decoded.dropna(subset="problem").select("path", "problem"), f"{output_dir}/unreadable")
     return decoded

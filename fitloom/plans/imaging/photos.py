@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.images import WHITE, overlay
+from fitloom.operators.images.denoising import bilateral, kuwahara, to_grey
 from fitloom.operators.images.intensity import stretch
 from fitloom.operators.images.preparation import ChannelStatistics, augment
 from fitloom.operators.images.resampling import split_halves, warp
@@ -42,7 +43,7 @@ def paired_photo_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def photo_mask_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each photo with its mask shown on it, and stretched to its own range, for checking by eye."""
     blended = overlay(F.col("photo"), F.col("photo_mask")).alias("blended")
-    return _masked_photos(spark, data_dir).select("case_id", blended, stretch(F.col("photo")).voxels.alias("stretched"))
+    return masked_photos(spark, data_dir).select("case_id", blended, stretch(F.col("photo")).voxels.alias("stretched"))
 
 
 def photo_resize_rotate(
@@ -60,10 +61,24 @@ def photo_resize_rotate(
 
 def photo_augment(spark: SparkSession, data_dir: str, copies: int = 4, seed: int = 0) -> DataFrame:
     """Expand the photo set with random flips, transposes, gamma and noise, moving each mask with its photo."""
-    return augment(_masked_photos(spark, data_dir), "case_id", "photo", "photo_mask", copies, seed=seed)
+    return augment(masked_photos(spark, data_dir), "case_id", "photo", "photo_mask", copies, seed=seed)
 
 
-def _masked_photos(spark: SparkSession, data_dir: str) -> DataFrame:
+def photo_denoise(
+    spark: SparkSession, data_dir: str, spatial_width: float = 15.0, grey_width: float = 0.08, radius: int = 2
+) -> DataFrame:
+    """Turn photos grey, and smooth each with a bilateral and with a Kuwahara filter of the given ``radius``."""
+    image, grey = F.col("image"), F.col("grey")
+    photos = sound_files(spark, data_dir, "photo").where((image.nz == COLOURS) & (F.least(image.nx, image.ny) > radius))
+    return photos.withColumn("grey", to_grey(image)).select(
+        "case_id",
+        bilateral(grey, spatial_width, grey_width).voxels.alias("bilateral"),
+        kuwahara(grey, radius).voxels.alias("kuwahara"),
+    )
+
+
+def masked_photos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cases that have a sound colour ``photo`` and a ``photo_mask`` of the same size."""
     photo, mask = map(F.col, PHOTO_KINDS)
     fits = (photo.nz == COLOURS) & (mask.nz == 1) & (photo.nx == mask.nx) & (photo.ny == mask.ny)
     return sound_cases(spark, data_dir, *PHOTO_KINDS).where(fits)

@@ -1,21 +1,24 @@
 """Encoded photos and scan volumes as voxel tables.
 
-Readers return ``path``, ``nx``, ``ny``, ``nz``, ``spacing``, ``voxels`` and ``problem``. A file that cannot be
+Decoded files have ``path``, ``nx``, ``ny``, ``nz``, ``spacing``, ``voxels`` and ``problem``. A file that cannot be
 decoded keeps its row, with the reason in ``problem`` and nulls elsewhere, so that it never stops a job.
 """
 
 import gzip
 import math
+import struct
 import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.arrow import add_batch_columns
 from fitloom.operators.images.volumes import volumes_of
-from fitloom.sources.file_tree import read_tree, relative_path
+from fitloom.sources.file_tree import write_tree
+from fitloom.sources.tiff import BYTE_ORDERS, decode_tiff
+from fitloom.storage import scratch_path, store
 
 _DECODED_SCHEMA = "nx int, ny int, nz int, spacing array<double>, voxels array<float>, problem string"
 
@@ -30,41 +33,25 @@ _NIFTI_HEADER = np.dtype(
 _NIFTI_TYPES = {2: "u1", 4: "i2", 8: "i4", 16: "f4", 64: "f8", 256: "i1", 512: "u2", 768: "u4"}
 _NIFTI_MAGIC = b"n+1"
 _GZIP_MAGIC = b"\x1f\x8b"
+# How the BMP, GIF, JPEG and PNG formats begin.
+_PHOTO_MAGICS = (b"BM", b"GIF8", b"\xff\xd8\xff", b"\x89PNG")
 
 
-def read_photos(spark: SparkSession, root: str, pattern: str = "*.{bmp,gif,jpeg,jpg,png,tif,tiff}") -> DataFrame:
-    """Decode photos with Spark's image source, as one grey channel or as red, green and blue."""
+def decode_images(files: DataFrame) -> DataFrame:
+    """Decode the ``content`` of each ``path``: a photo to one grey or three colour channels, or a NIfTI-1 scan.
 
-    def decode(width: int, height: int, channels: int, data: bytes) -> tuple:
-        if channels < 1:
-            return _unreadable("not a known image format")
-        planes = np.frombuffer(data, np.uint8).reshape(-1, channels).T[:3][::-1]
-        return width, height, len(planes), None, planes.astype(np.float32).ravel(), None
+    A format is known by its first bytes, whatever the file is called. Scans and baseline TIFFs are decoded in
+    place. Other photos are handed to Spark's image source, as copies under names that it does not skip.
+    """
 
     def decode_all(batch: pa.RecordBatch) -> list:
-        return list(zip(*map(decode, *(batch[name].to_pylist() for name in fields))))
-
-    fields = ["width", "height", "nChannels", "data"]
-    photos = spark.read.load(root, "image", recursiveFileLookup=True, pathGlobFilter=pattern)
-    path = relative_path(spark, root, F.url_decode(F.replace("image.origin", F.lit("+"), F.lit("%2B"))))
-    raw = photos.select(path.alias("path"), *(f"image.{name}" for name in fields))
-    return add_batch_columns(raw, decode_all, _DECODED_SCHEMA, drop=fields)
+        return list(zip(*map(_decode, batch["content"].to_pylist())))
 
-
-def read_scans(spark: SparkSession, root: str, pattern: str = "*.{nii,nii.gz}") -> DataFrame:
-    """Decode single-file NIfTI-1 volumes, plain or gzipped."""
-
-    def decode(content: bytes) -> tuple:
-        try:
-            return *_decode_nifti(content), None
-        except (EOFError, OSError, OverflowError, ValueError, zlib.error) as error:
-            return _unreadable(str(error))
-
-    def decode_all(batch: pa.RecordBatch) -> list:
-        return list(zip(*map(decode, batch["content"].to_pylist())))
-
-    files = read_tree(spark, root, pattern).select("path", "content")
-    return add_batch_columns(files, decode_all, _DECODED_SCHEMA, drop=["content"])
+    schema = f"{_DECODED_SCHEMA}, undecoded binary"
+    attempts = store(add_batch_columns(files.select("path", "content"), decode_all, schema, drop=["content"]))
+    done = attempts.where(F.col("undecoded").isNull()).drop("undecoded")
+    others = attempts.dropna(subset="undecoded").select("path", F.sha2("path", 256).alias("name"), "undecoded")
+    return done if others.isEmpty() else done.union(_decode_with_spark(others))
 
 
 def encode_nifti(image: Column, spacing: Column) -> Column:
@@ -85,16 +72,50 @@ def encode_nifti(image: Column, spacing: Column) -> Column:
     return encode_all(image, spacing)
 
 
+def _decode(content: bytes | None) -> tuple:
+    """The decoded fields, and then the content again if it is left to Spark."""
+    try:
+        if not content:
+            raise ValueError("the file is empty")
+        if content[:4] in BYTE_ORDERS and (planes := decode_tiff(content)) is not None:
+            return *planes.shape[::-1], None, planes.astype(np.float32).ravel(), None, None
+        if content.startswith((*BYTE_ORDERS, *_PHOTO_MAGICS)):
+            return *_unreadable(""), content
+        return *_decode_nifti(content), None, None
+    except (EOFError, OSError, OverflowError, ValueError, struct.error, zlib.error) as error:
+        return *_unreadable(str(error)), None
+
+
+def _decode_with_spark(files: DataFrame) -> DataFrame:
+    def decode(width: int, height: int, channels: int, data: bytes) -> tuple:
+        if channels < 1:
+            return _unreadable("the photo is damaged")
+        planes = np.frombuffer(data, np.uint8).reshape(-1, channels).T[:3][::-1]
+        return width, height, len(planes), None, planes.astype(np.float32).ravel(), None
+
+    def decode_all(batch: pa.RecordBatch) -> list:
+        return list(zip(*map(decode, *(batch[name].to_pylist() for name in fields))))
+
+    copies, fields = scratch_path(files.sparkSession, "photos"), ["width", "height", "nChannels", "data"]
+    write_tree(files.select("name", "undecoded").toDF("path", "content"), copies)
+    photos = files.sparkSession.read.load(copies, "image").select("image.*")
+    named = photos.select(F.substring_index("origin", "/", -1).alias("name"), *fields)
+    raw = files.select("name", "path").join(named, "name").drop("name")
+    return add_batch_columns(raw, decode_all, _DECODED_SCHEMA, drop=fields)
+
+
 def _unreadable(problem: str) -> tuple:
     return None, None, None, None, None, problem
 
 
 def _decode_nifti(content: bytes) -> tuple:
     data = gzip.decompress(content) if content.startswith(_GZIP_MAGIC) else content
+    if len(data) < _NIFTI_HEADER.itemsize:
+        raise ValueError("not a known image format")
     order = "<" if int.from_bytes(data[:4], "little") == _NIFTI_HEADER.itemsize else ">"
     (header,) = np.frombuffer(data, _NIFTI_HEADER.newbyteorder(order), count=1)
     if header["magic"] != _NIFTI_MAGIC or header["datatype"] not in _NIFTI_TYPES:
-        raise ValueError("not a NIfTI-1 file of plain numbers")
+        raise ValueError("not a known image format")
     sizes = [*header["dim"][1 : header["dim"][0] + 1].tolist(), 1, 1, 1]
     if min(sizes) < 1 or math.prod(sizes[3:]) != 1:
         raise ValueError("not a single volume")

@@ -12,6 +12,7 @@ SCHEMAS = {
     "dialogues": "dialogue_id bigint, movie_id bigint, data_split string, dialogue string, genres string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "encoded_files": "file_path string, case_id bigint, content binary",
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
     "image_files": """file_path string, case_id bigint, kind string, nx int, ny int, nz int,
         spacing array<double>, voxels array<float>""",
@@ -29,6 +30,8 @@ SCHEMAS = {
     "neighbourhoods": "shape_no bigint, neighbourhood string, rings array<array<struct<x double, y double>>>",
     "orders": "o_orderkey bigint, o_custkey bigint, o_totalprice double",
     "pages": "page_id bigint, url string, html string",
+    "plate_regions": """region_id bigint, photo_id bigint, detection_no int, nx int, ny int,
+        pixels array<int>, mask_probs array<float>""",
     "sentence_pairs": "pair_id bigint, data_split string, src string, trg string, model_tokens array<string>",
     "tournaments": """tourn_id bigint, tourn_name string, date_start string,
         teams array<struct<team struct<id bigint, name string>, mask string,

@@ -1,3 +1,4 @@
+import cmath
 import math
 from collections import defaultdict
 from itertools import product
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fitloom.plans import imaging
-from tests.support import assert_rows, finite_vector, read_table, run_sql, runs, same
+from tests.support import assert_rows, finite_vector, read_csv, read_table, run_sql, runs, same
 
 SCAN_KINDS = ("ct", "pt", "mask")
 
@@ -242,3 +243,83 @@ def test_advantage_over_the_stored_baseline(ran, tables, files):
         expected.append((case_id, dice[new], dice.get(old, 0.0), dice[new] - dice.get(old, 0.0), closer))
     loss = -np.mean([row[3] for row in expected]) * np.mean(focal)
     assert_rows(ran.rows, [(*row, loss) for row in expected])
+
+
+def sampled(volume, x, y, nearest):
+    """All channels at one position, with 0 outside."""
+
+    def at(column, row):
+        is_inside = 0 <= row < volume.shape[1] and 0 <= column < volume.shape[2]
+        return volume[:, row, column] if is_inside else np.zeros(len(volume))
+
+    if nearest:
+        return at(math.floor(x + 0.5), math.floor(y + 0.5))
+    corners = product(*((math.floor(value), math.floor(value) + 1) for value in (x, y)))
+    return sum((1 - abs(x - column)) * (1 - abs(y - row)) * at(column, row) for column, row in corners)
+
+
+def prepared(volume, draws, nearest):
+    _, ny, nx = volume.shape
+    centre, shift = complex(nx - 1, ny - 1) / 2, complex(draws.shift_x * nx, draws.shift_y * ny)
+    # With y downwards, an anticlockwise turn is one by the negative angle.
+    turn = cmath.rect(draws.zoom, -math.radians(draws.angle))
+    sources = [(complex(x, y) - shift - centre) / turn + centre for y in range(ny) for x in range(nx)]
+    moved = np.transpose([sampled(volume, at.real, at.imag, nearest) for at in sources]).reshape(volume.shape)
+    sizes, corner = ((32, 32), (0, 0)) if draws.crop_x is None else ((48, 36), (draws.crop_x, draws.crop_y))
+    xs, ys = (
+        [min(max((start + at + 0.5) * old / new - 0.5, 0), old - 1) for at in range(32)]
+        for old, new, start in zip((nx, ny), sizes, corner)
+    )
+    return np.transpose([sampled(moved, x, y, nearest) for y in ys for x in xs])
+
+
+@runs(imaging.photo_training_samples, on="medium_tables")
+def test_training_samples_follow_from_their_draws(ran):
+    files = read_files(ran.folder)
+    cases, paths = masked_photos(files), {file.case_id: file.file_path for file in sound(files, "photo")}
+    assert_rows([row[:2] for row in ran.rows], [(key, paths[key].startswith("train")) for key in cases])
+    pooled = np.hstack([cases[row.case_id][0].reshape(3, -1) for row in ran.rows if row.is_train])
+    assert {row.angle == 0 for row in ran.rows if row.is_train} == {True, False}
+    assert {row[2:8] for row in ran.rows if not row.is_train} == {(0, 1, 0, 0, None, None)}
+    for row in ran.rows:
+        photo, mask = cases[row.case_id]
+        pixels = (prepared(photo, row, False) - pooled.mean(axis=1)[:, None]) / pooled.std(axis=1)[:, None]
+        assert same(row.pixels, pixels.ravel()) and same(row.mask_pixels, prepared(mask, row, True).ravel())
+
+
+@runs(imaging.photo_training_samples, on="large_tables", size=(2, 2), uncropped_size=(5, 3))
+def test_training_draws_keep_to_their_chances_and_ranges(ran):
+    train = [row for row in ran.rows if row.is_train]
+    moves = (np.array([row[2:6] for row in train if row.angle]) - [0, 1, 0, 0]) / [90, 0.5, 0.25, 0.25]
+    assert len(moves) / len(train) == pytest.approx(0.5, abs=0.15)
+    assert moves.max(axis=0) == pytest.approx([0.9] * 4, abs=0.1) == -moves.min(axis=0)
+    assert np.abs(moves.mean(axis=0)).max() < 5 / math.sqrt(3 * len(moves))
+    assert {row[6:8] for row in train} == {(None, None), *product(range(4), range(2))}
+
+
+@runs(imaging.photo_denoise)
+def test_filters_match_their_definitions_pixel_by_pixel(ran, files):
+    photos = {file.case_id: file.volume for file in sound(files, "photo") if file.nz == 3 and min(file.nx, file.ny) > 2}
+    assert sorted(row.case_id for row in ran.rows) == sorted(photos)
+    for row in ran.rows:
+        grey = np.average(photos[row.case_id], axis=0, weights=[0.2125, 0.7154, 0.0721]) / 255
+        (rows, columns), mirrored = np.indices(grey.shape), np.pad(grey, 2, "reflect")
+        for at in range(0, grey.size, 1 + grey.size // 200):
+            y, x = divmod(at, grey.shape[1])
+            weights = np.exp(-((np.hypot(rows - y, columns - x) / 15) ** 2) / 2 - ((grey - grey[y, x]) / 0.08) ** 2 / 2)
+            weights *= np.maximum(abs(rows - y), abs(columns - x)) <= 38
+            squares = []
+            for dy, dx in product((-1, 1), repeat=2):
+                square = mirrored[np.ix_(y + 2 + dy * np.arange(3), x + 2 + dx * np.arange(3))]
+                members = np.repeat(square.ravel(), np.outer([6, 4, 1], [6, 4, 1]).ravel())
+                squares.append((round(members.var(), 12), members.mean()))
+            assert same([row.bilateral[at], row.kuwahara[at]], [np.average(grey, weights=weights), min(squares)[1]])
+
+
+@runs(imaging.encoded_file_decoding, on="large_tables")
+def test_stored_files_are_decoded_or_set_aside(ran):
+    contents = {row.file_path: row.content for row in read_table(ran.folder, "encoded_files")}
+    decoded = [row for row in ran.rows if row.problem is None]
+    assert sorted(row.path for row in ran.rows) == sorted(contents) and len(decoded) > 0.9 * len(contents)
+    assert all(len(row.voxels) == row.nx * row.ny * row.nz and contents[row.path] for row in decoded)
+    assert len(read_csv(f"{ran.out}/unreadable")) == len(contents) - len(decoded) > 0

@@ -1,5 +1,6 @@
 import gzip
 import struct
+import zlib
 from datetime import date
 from itertools import product
 from pathlib import Path
@@ -10,14 +11,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fitloom.functions.images import image_struct
-from fitloom.plans import imaging
+from fitloom.plans import imaging, rentals
 from fitloom.sources.delimited import read_delimited, write_delimited
 from fitloom.sources.file_tree import read_tree, write_tree
 from fitloom.sources.image_files import encode_nifti
 from fitloom.sources.text_files import read_lines, read_ragged_numbers
 from fitloom.sources.versioned import VersionedTable
 from fitloom.sources.word_vectors import read_word_vectors, write_word_vectors
-from tests.support import assert_rows, read_csv, settings
+from tests.support import assert_rows, read_csv, settings, spark_jobs
 
 
 @pytest.mark.parametrize(("sep", "header"), [(",", True), ("\t", False), (";", True)])
@@ -35,6 +36,18 @@ def test_windows_line_ends_are_detected(spark, tmp_path):
     assert_rows(read_delimited(spark, str(tmp_path), "id int, text string"), [(1, "one"), (2, None)])
 
 
+def test_one_calendar_file_is_read_by_several_tasks_and_a_quoted_break_is_no_silent_loss(spark, tmp_path):
+    header = "listing_id,calendar_date,available\n"
+    (tmp_path / "large.csv").write_text(header + "7,2019-01-01,f\n" * 4000)
+    (tmp_path / "broken.csv").write_text(header + '7,2019-01-01,"f\nor not"\n')
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}), spark_jobs(spark) as jobs:
+        assert rentals.rate_calendar_files(spark, f"{tmp_path}/large.csv").first().busy_days == 4000
+    assert jobs[0] == [4]
+    with pytest.raises(Exception, match="MALFORMED"):
+        rentals.rate_calendar_files(spark, f"{tmp_path}/broken.csv").collect()
+    assert rentals.rate_calendar_files(spark, f"{tmp_path}/broken.csv", multiline=True).first().busy_days == 0
+
+
 def test_writers_never_replace_what_is_there(spark, tmp_path):
     (tmp_path / "kept").write_text("kept")
     with pytest.raises(AnalysisException):
@@ -116,7 +129,38 @@ def test_photos_and_scans_are_decoded_and_broken_files_set_aside(spark, tmp_path
         ("c d+%20.bmp", 2, 1, 3, None, [1, 200, 2, 20, 3, 30]),
     ]
     assert_rows(decoded, expected)
-    assert {line["path"] for line in read_csv(f"{out}/unreadable")} == {"cut.nii.gz", "text.png"}
+    assert {line["path"] for line in read_csv(f"{out}/unreadable")} == {"cut.nii.gz", "text.png", "notes.txt"}
+
+
+def tiff(pixels, order="<", deflated=False):
+    """A grey photo with one strip per row, and its tags in front."""
+    strips = [zlib.compress(bytes(row)) if deflated else bytes(row) for row in pixels]
+    sizes, tables = list(map(len, strips)), 8 + 2 + 12 * 7 + 4
+    starts = np.cumsum([tables + 8 * len(strips), *sizes[:-1]])
+    scalars = {256: len(pixels[0]), 257: len(pixels), 258: 8, 259: 8 if deflated else 1, 262: 1}
+    entries = [struct.pack(f"{order}HHIH2x", tag, 3, 1, value) for tag, value in scalars.items()]
+    for number, tag in enumerate((273, 279)):
+        entries.append(struct.pack(f"{order}HHII", tag, 4, len(strips), tables + 4 * number * len(strips)))
+    header = struct.pack(f"{order}2sHIH", b"II" if order == "<" else b"MM", 42, 8, len(entries))
+    return b"".join([header, *entries, struct.pack(f"{order}4x{2 * len(strips)}I", *starts, *sizes), *strips])
+
+
+def test_every_file_gets_a_row_whatever_its_name(spark, tmp_path, out):
+    pixels = [[1, 2, 3], [4, 5, 255]]
+    sound = {
+        "plain.tif": tiff(pixels),
+        "_DSC1.tif": tiff(pixels, ">"),
+        "_other/.x.tif": tiff(pixels, deflated=True),
+        "IMG1.TIF": tiff(pixels, ">", deflated=True),
+    }
+    # The broken files are made up for the test.
+    files = sound | {"empty.tif": b"", "corrupt.tif": tiff(pixels)[:-2]}
+    root = str(tmp_path / "tree")
+    write_tree(spark.createDataFrame(list(files.items()), "path string, content binary"), root)
+    assert {row.path for row in imaging.list_image_folder(spark, root, f"{out}/manifest").collect()} == set(files)
+    decoded = imaging.decode_image_folder(spark, root, out).where("problem IS NULL").drop("problem")
+    assert_rows(decoded, [(name, 3, 2, 1, None, [1, 2, 3, 4, 5, 255]) for name in sound])
+    assert {line["path"] for line in read_csv(f"{out}/unreadable")} == {"empty.tif", "corrupt.tif"}
 
 
 def test_versioned_table_shows_the_latest_committed_row_per_key(spark, out):
