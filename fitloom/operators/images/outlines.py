@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from fitloom.arrow import add_batch_columns
 from fitloom.functions.quads import flat_size, flatten_points, to_points
+from fitloom.operators.images.volumes import volumes_of
 from fitloom.session import over_all_tasks
 
 REFINEMENTS = 3
+_QUAD_SCHEMA = "traced boolean, box array<array<int>>"
 # The directions of the top left, top right, bottom right and bottom left corner.
 _DIAGONALS = np.array([[-1, -1], [1, -1], [1, 1], [-1, 1]])
 
@@ -30,7 +32,41 @@ def trace_quads(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum(F.col("x_last") - F.col("x_first") + 1).alias("n_pixels"),
         F.flatten(F.collect_list(F.array("x_first", "y", "x_last", "y"))).alias("outline"),
     )
-    quads = add_batch_columns(outlines, fit_all, "traced boolean, box array<array<int>>", drop=["outline"])
+    quads = add_batch_columns(outlines, fit_all, _QUAD_SCHEMA, drop=["outline"])
+    return _described(quads, keys)
+
+
+def trace_largest_piece(regions: DataFrame, chances: str, threshold: float = 0.5) -> DataFrame:
+    """Like :func:`trace_quads`, for the largest connected piece of the pixels above ``threshold`` in a sound image.
+
+    Specks and holes thus do not move the corners. The other columns stay, and a row without any such pixel goes.
+    """
+
+    def fit(volume: np.ndarray) -> tuple:
+        piece = _largest_piece(volume[0] > threshold)
+        return len(piece), *_fit_quad(piece)
+
+    def fit_all(batch: pa.RecordBatch) -> list:
+        return list(zip(*map(fit, volumes_of(batch[chances]))))
+
+    marked = regions.where(F.array_max(F.col(chances).voxels) > threshold)
+    quads = add_batch_columns(marked, fit_all, f"n_pixels bigint, {_QUAD_SCHEMA}", drop=[chances])
+    return _described(quads, regions.drop(chances).columns)
+
+
+def _largest_piece(mask: np.ndarray) -> np.ndarray:
+    """The x and y of the pixels in the largest 4-connected piece. Labels spread along rows and columns in turn."""
+    labels = np.arange(mask.size).reshape(mask.shape)
+    before = None
+    while not np.array_equal(labels, before):
+        before = labels.copy()
+        for inside, own in ((mask, labels), (mask.T, labels.T)):
+            begins_run = np.diff(inside, prepend=False)[inside]
+            own[inside] = np.minimum.reduceat(own[inside], np.flatnonzero(begins_run))[np.cumsum(begins_run) - 1]
+    return np.argwhere(labels == np.bincount(labels[mask]).argmax())[:, ::-1]
+
+
+def _described(quads: DataFrame, keys: Sequence[str]) -> DataFrame:
     width, height = flat_size(F.col("points"))
     return quads.withColumn("points", to_points("box")).select(
         *keys,

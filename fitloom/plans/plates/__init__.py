@@ -7,6 +7,7 @@ from fitloom.plans.plates.annotations import (
     plate_masks,
     plate_training_samples,
 )
+from fitloom.plans.plates.outlines import plate_region_crops
 from fitloom.plans.plates.reading import plate_reading
 
 __all__ = [
@@ -15,5 +16,6 @@ __all__ = [
     "plate_geometry",
     "plate_masks",
     "plate_reading",
+    "plate_region_crops",
     "plate_training_samples",
 ]

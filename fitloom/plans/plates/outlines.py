@@ -1,12 +1,14 @@
 """Cutting detected plates out for the reader."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.operators.images.outlines import trace_quads
+from fitloom.functions.images import is_sound
+from fitloom.operators.images.outlines import trace_largest_piece, trace_quads
 from fitloom.operators.images.resampling import straighten
 from fitloom.plans.plates.annotations import PLATE
 from fitloom.session import over_all_tasks
+from fitloom.sources.tables import load_table, spread
 
 
 def extract_plates(masks: DataFrame, regions: DataFrame) -> DataFrame:
@@ -21,3 +23,20 @@ def extract_plates(masks: DataFrame, regions: DataFrame) -> DataFrame:
     quads = trace_quads(masks, PLATE)
     paired = over_all_tasks(quads, *PLATE).join(over_all_tasks(regions, *PLATE).hint("merge"), PLATE)
     return paired.select(*quads.columns, crop.voxels.cast("array<float>").alias("crop"))
+
+
+def plate_region_crops(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Fit four corners to the detector's mask of each region, and cut the plate out of its pixels straightened.
+
+    Corners are in the region's own coordinates. Unreadable regions and those with an empty mask have no row.
+    """
+
+    def plane(values: str) -> Column:
+        return F.struct("nx", "ny", F.lit(1).alias("nz"), F.col(values).cast("array<float>").alias("voxels"))
+
+    regions = spread(load_table(spark, data_dir, "plate_regions"), "region_id").select(
+        "region_id", "photo_id", "detection_no", plane("pixels").alias("image"), plane("mask_probs").alias("mask")
+    )
+    quads = trace_largest_piece(regions.where(is_sound(F.col("image")) & is_sound(F.col("mask"))), "mask", threshold)
+    crop = straighten(F.col("image"), F.col("corners"), F.col("flat_width"), F.col("flat_height"))
+    return quads.withColumn("crop", crop.voxels.cast("array<float>")).drop("image")

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from fitloom.plans import plates
+from fitloom.sources.tables import SCHEMAS
 from tests.support import assert_rows, finite, finite_vector, read_csv, read_table, runs
 
 
@@ -127,3 +128,15 @@ def test_landmarks_match_exact_fractions(ran, photos):
     assert_rows(ran.rows, expected)
     submitted = [map(int, line.values()) for line in read_csv(ran.out) if line["point_2_x"]]
     assert_rows(submitted, [(*row[:2], *row[5:]) for row in expected if row[2] == 2])
+
+
+def test_a_plate_is_cut_from_the_largest_piece_of_its_mask(spark, tmp_path):
+    pixels, chances = np.arange(96).reshape(8, 12), np.zeros((8, 12))
+    chances[2:7, 3:10] = chances[0, 0] = chances[7, 10:] = 0.9
+    chances[3:6, 5:7] = chances[2, 6] = 0.2
+    masks = [chances.ravel().tolist(), [0.5] * 96, [1.0] * 95, None]
+    regions = [(at, 7, at, 12, 8, pixels.ravel().tolist(), mask) for at, mask in enumerate(masks)]
+    spark.createDataFrame(regions, SCHEMAS["plate_regions"]).write.parquet(f"{tmp_path}/plate_regions.parquet")
+    crop = np.linspace(2, 6, 4)[:, None] * 12 + np.linspace(3, 9, 6)
+    expected = [(0, 7, 0, 28, True, [3, 2, 9, 2, 9, 6, 3, 6], 6, 4, crop.ravel())]
+    assert_rows(plates.plate_region_crops(spark, str(tmp_path)), expected, tolerance=1e-6)
