@@ -74,7 +74,7 @@ def frequency_decode(df: DataFrame, coded: str, n: str, model: GramModel) -> Dat
 
     def decode(text: str, size: int) -> str:
         codes = alphabet.gram_codes(alphabet.encode(text), size)
-        key = _match_by_rank(np.bincount(codes, minlength=len(model.counts[size])), model.counts[size])
+        key = match_by_rank(np.bincount(codes, minlength=len(model.counts[size])), model.counts[size])
         return alphabet.decode(alphabet.gram_numbers(key, size)[codes[::size]])
 
     return add_batch_columns(
@@ -96,7 +96,7 @@ def refine_key(df: DataFrame, coded: str, model: GramModel) -> DataFrame:
         pairs = [np.bincount(alphabet.gram_codes(text, 2), minlength=size * size) for text in symbols]
         bigrams = np.array(pairs, float).reshape(-1, size, size)
         unchanged = np.tile(np.arange(size), (len(texts), 1))
-        matched = np.array([_match_by_rank(np.bincount(text, minlength=size), model.counts[1]) for text in symbols])
+        matched = np.array([match_by_rank(np.bincount(text, minlength=size), model.counts[1]) for text in symbols])
         coded_scores = _score(bigrams, unchanged, scores)
         starts = np.where((_score(bigrams, matched, scores) > coded_scores)[:, None], matched, unchanged)
         keys = _climb(bigrams, starts, scores)
@@ -110,7 +110,8 @@ def refine_key(df: DataFrame, coded: str, model: GramModel) -> DataFrame:
     return add_batch_columns(df, search, "coded_score double, decoded string, decoded_score double")
 
 
-def _match_by_rank(own_counts: np.ndarray, corpus_counts: np.ndarray) -> np.ndarray:
+def match_by_rank(own_counts: np.ndarray, corpus_counts: np.ndarray) -> np.ndarray:
+    """The key that sends each gram to the corpus's gram of the same frequency rank."""
     key = np.empty(len(own_counts), np.int64)
     key[np.argsort(-own_counts, kind="stable")] = np.argsort(-corpus_counts, kind="stable")
     return key

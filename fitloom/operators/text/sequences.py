@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import before_first, collect_in_order, pad
 from fitloom.functions.numbers import ColumnOrName, as_column, floor_div
-from fitloom.functions.text import strip_ending
+from fitloom.functions.text import remove_stop_words, strip_ending
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.ordering import with_row_index
 
@@ -73,11 +73,15 @@ def decode_sequences(df: DataFrame, keys: Sequence[str], ids: ColumnOrName, voca
 
 @dataclass(frozen=True)
 class TermRules:
-    """What applies beyond a word list: ``endings`` to remove, further ``stop_words`` and further ``lemmas``."""
+    """What applies beyond a word list: ``endings`` to remove, further ``stop_words`` and further ``lemmas``.
+
+    ``stop_language`` names one of MLlib's lists of stop words, such as ``english``, to drop as well.
+    """
 
     endings: Sequence[str] = ()
     stop_words: Sequence[str] = ()
     lemmas: Mapping[str, str] = field(default_factory=dict)
+    stop_language: str | None = None
 
 
 def normalize_terms(
@@ -87,8 +91,10 @@ def normalize_terms(
 
     Stop words are dropped. A word without a lemma, listed or not, loses one of the endings instead.
     """
+    if rules.stop_words or rules.stop_language:
+        tokens = remove_stop_words(tokens, rules.stop_words, rules.stop_language)
     looked_up = look_up_tokens(df, keys, tokens, words.select("word", "is_stop", "lemma"), ["word"])
-    is_stop = F.col("is_stop").eqNullSafe(True) | F.col("word").isin(list(rules.stop_words))
+    is_stop = F.col("is_stop").eqNullSafe(True)
     own_lemmas = (F.when(F.col("word") == word, lemma) for word, lemma in rules.lemmas.items())
     term = F.when(~is_stop, F.coalesce(*own_lemmas, "lemma", strip_ending("word", rules.endings)))
     return looked_up.groupBy(*keys).agg(in_sequence(term).alias("terms"))

@@ -19,9 +19,10 @@ from fitloom.plans.translation.corpus import (
     sentence_length_histogram,
     translation_bleu,
 )
-from fitloom.plans.translation.network import translate_with_network
+from fitloom.plans.translation.scripts import decipher_message_files
 
 __all__ = [
+    "decipher_message_files",
     "embed_token_sequences",
     "embedding_linear_map",
     "embedding_orthogonal_map",
@@ -33,7 +34,6 @@ __all__ = [
     "search_vector_files",
     "sentence_length_histogram",
     "translate_with_dictionary",
-    "translate_with_network",
     "translation_bleu",
     "translation_precision_at_k",
     "word_by_word_translation",
