@@ -61,6 +61,15 @@ def pack_features(column: pa.ListArray) -> np.ndarray | tuple:
     return len(column), rows[order], columns[order], values[order]
 
 
+def select_rows(packed: np.ndarray | tuple, wanted: np.ndarray) -> np.ndarray | tuple:
+    """The packed features of the rows that a mask marks."""
+    if isinstance(packed, np.ndarray):
+        return packed[wanted]
+    _, rows, columns, values = packed
+    kept = wanted[rows]
+    return int(wanted.sum()), (np.cumsum(wanted) - 1)[rows[kept]], columns[kept], values[kept]
+
+
 class Design:
     """Matrix products with the first ``width`` columns of packed features, dense or sparse."""
 

@@ -1,7 +1,7 @@
 """Descent methods over a distributed objective.
 
-A method is a generator that starts at zero and yields, for each step, the new weights and the number of rows
-that entered its gradients. :func:`descend` runs one and records its trace.
+A method is a generator that yields its ``start``, zero by default, and then the weights after each step, each time
+with the number of rows that entered the step's gradients. :func:`descend` runs one and records its trace.
 """
 
 import math
@@ -17,8 +17,10 @@ from fitloom.arrow import local_frame
 from fitloom.models.objectives import Objective
 
 Steps = Iterator[tuple[np.ndarray, int]]
+Start = np.ndarray | None
 
-TRACE_SCHEMA = "iteration int, seconds double, data_passes double, objective double, weights array<double>"
+PROGRESS_SCHEMA = "iteration int, seconds double, data_passes double, objective double"
+TRACE_SCHEMA = f"{PROGRESS_SCHEMA}, weights array<double>"
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,7 @@ class Trace:
     data_passes: list[float]
     objectives: np.ndarray
     points: np.ndarray
+    out_of_time: bool
 
     @property
     def weights(self) -> np.ndarray:
@@ -47,16 +50,31 @@ class Trace:
         return local_frame(spark, zip(*columns), TRACE_SCHEMA).coalesce(1)
 
 
-def descend(objective: Objective, method: Steps, steps: int, every: int = 10) -> Trace:
-    """Take ``steps`` steps. All recorded points are scored together, in one pass at the end."""
-    started, rows_used = time.perf_counter(), 0
-    records = [(0, 0.0, 0.0, np.zeros(objective.rows.width))]
-    for step, (weights, rows) in enumerate(islice(method, steps), 1):
+def descend(
+    objective: Objective, method: Steps, steps: int, every: int = 10, seconds: float = math.inf, first_step: int = 0
+) -> Trace:
+    """Take ``steps`` steps, or stop after the first that ends later than ``seconds``; the trace then says so.
+
+    A resumed descent is numbered on from ``first_step``. All recorded points are scored in one pass at the end.
+    """
+    started, rows_used, records, last_step = time.perf_counter(), 0, [], first_step + steps
+    for step, (weights, rows) in enumerate(islice(method, steps + 1), first_step):
         rows_used += rows
-        if step % every == 0 or step == steps:
-            records.append((step, time.perf_counter() - started, rows_used / objective.rows.count, weights))
-    iterations, seconds, passes, points = map(list, zip(*records))
-    return Trace(iterations, seconds, passes, objective.values(np.array(points)), np.array(points))
+        elapsed = time.perf_counter() - started if records else 0.0
+        if step % every == 0 or step in (first_step, last_step) or elapsed > seconds:
+            records.append((step, elapsed, rows_used / objective.rows.count, weights))
+        if elapsed > seconds:
+            break
+    iterations, times, passes, points = map(list, zip(*records))
+    points = np.array(points)
+    return Trace(iterations, times, passes, objective.values(points), points, iterations[-1] < last_step)
+
+
+def joined_progress(first: Trace, resumed: Trace) -> list[tuple]:
+    """Rows of ``PROGRESS_SCHEMA`` for a descent and its continuation, with time and passes counted on."""
+    seconds, passes = np.add(resumed.seconds, first.seconds[-1]), np.add(resumed.data_passes, first.data_passes[-1])
+    later = list(zip(resumed.iterations, seconds, passes, resumed.objectives))
+    return [*zip(first.iterations, first.seconds, first.data_passes, first.objectives), *later[1:]]
 
 
 def soft_threshold(weights: np.ndarray, amount: float) -> np.ndarray:
@@ -64,34 +82,42 @@ def soft_threshold(weights: np.ndarray, amount: float) -> np.ndarray:
     return weights - np.clip(weights, -amount, amount)
 
 
-def subgradient(objective: Objective, step_size: float) -> Steps:
+def subgradient(objective: Objective, step_size: float, start: Start = None) -> Steps:
     """Full-batch descent with ``l1`` times the signs added to the gradient; plain descent if ``l1`` is 0."""
-    weights = np.zeros(objective.rows.width)
+    weights = _starting_point(objective, start)
+    yield weights, 0
     while True:
         weights = weights - step_size * objective.subgradient(weights)
         yield weights, objective.rows.count
 
 
-def proximal(objective: Objective, step_size: float, momentum: float = 0.0) -> Steps:
+def proximal(objective: Objective, step_size: float, momentum: float = 0.0, start: Start = None) -> Steps:
     """A full gradient step followed by soft thresholding, which makes weights exactly 0."""
-    weights = ahead = np.zeros(objective.rows.width)
+    weights = ahead = _starting_point(objective, start)
+    yield weights, 0
     while True:
         moved = soft_threshold(ahead - step_size * objective.gradient(ahead), step_size * objective.l1)
         weights, ahead = moved, moved + momentum * (moved - weights)
         yield weights, objective.rows.count
 
 
-def fista(objective: Objective, smoothness: float) -> Steps:
+def fista(objective: Objective, smoothness: float, start: Start = None) -> Steps:
     """Proximal descent with the step and the fixed momentum that suit a condition number of ``smoothness / l2``."""
     root = math.sqrt(smoothness / objective.l2)
-    return proximal(objective, 1 / smoothness, (root - 1) / (root + 1))
+    return proximal(objective, 1 / smoothness, (root - 1) / (root + 1), start)
 
 
 def minibatch(
-    objective: Objective, step_size: float, fraction: float, decay: float = 1.0, decay_every: int = 1
+    objective: Objective,
+    step_size: float,
+    fraction: float,
+    decay: float = 1.0,
+    decay_every: int = 1,
+    start: Start = None,
 ) -> Steps:
     """Proximal steps on fresh random batches. The step size shrinks by ``decay`` every ``decay_every`` steps."""
-    weights = np.zeros(objective.rows.width)
+    weights = _starting_point(objective, start)
+    yield weights, 0
     for step in count():
         size = step_size * decay ** (step // decay_every)
         (gradient,), rows = objective.batch_gradients(weights[None], step, fraction)
@@ -100,7 +126,12 @@ def minibatch(
 
 
 def variance_reduced(
-    objective: Objective, step_size: float, fraction: float, anchor: str | np.ndarray = "periodic", seed: int = 0
+    objective: Objective,
+    step_size: float,
+    fraction: float,
+    anchor: str | np.ndarray = "periodic",
+    seed: int = 0,
+    start: Start = None,
 ) -> Steps:
     """Minibatch steps whose noise is cancelled by the same batch's gradient at an anchor (SVRG).
 
@@ -109,7 +140,8 @@ def variance_reduced(
     """
     coin, period = np.random.default_rng(seed), round(2 / fraction)
     rules = {"periodic": lambda step: (step + 1) % period == 0, "random": lambda _: coin.random() < fraction}
-    weights = np.zeros(objective.rows.width)
+    weights = _starting_point(objective, start)
+    yield weights, 0
     moves, point = (rules[anchor], weights) if isinstance(anchor, str) else (lambda _: False, np.asarray(anchor))
     full_gradient = None
     for step in count():
@@ -123,9 +155,10 @@ def variance_reduced(
         yield weights, rows
 
 
-def coupled(objective: Objective, smoothness: float, damping: float, fraction: float) -> Steps:
+def coupled(objective: Objective, smoothness: float, damping: float, fraction: float, start: Start = None) -> Steps:
     """Accelerated minibatch descent by linear coupling of a short gradient step and a growing mirror step."""
-    weights = mirror = np.zeros(objective.rows.width)
+    weights = mirror = _starting_point(objective, start)
+    yield weights, 0
     for step in count():
         share = 2 / (step + 2)
         blend = share * mirror + (1 - share) * weights
@@ -133,3 +166,7 @@ def coupled(objective: Objective, smoothness: float, damping: float, fraction: f
         weights = blend - gradient / (smoothness * damping)
         mirror = mirror - gradient / (share * smoothness * damping**2)
         yield weights, rows
+
+
+def _starting_point(objective: Objective, start: Start) -> np.ndarray:
+    return np.zeros(objective.rows.width) if start is None else np.array(start, float).reshape(objective.rows.width)

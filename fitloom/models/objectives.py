@@ -8,10 +8,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from fitloom.arrow import to_matrix
 from fitloom.functions.draws import Draws
-from fitloom.models.blocks import Blocks
+from fitloom.models.blocks import Blocks, Design, pack_features, select_rows
 from fitloom.models.least_squares import Moments
 
 # One pass prepares the moments of up to this many minibatches, within a budget of numbers.
@@ -26,18 +26,23 @@ class TrainingRows:
     blocks: Blocks
     count: int
     width: int
+    is_sparse: bool
 
 
 @contextmanager
 def training_rows(df: DataFrame, features: str, label: str, width: int, draws: Draws) -> Iterator[TrainingRows]:
-    """Cache rows with ``width`` finite features and a finite label while objectives over them are in use."""
+    """Cache rows with ``width`` finite features and a finite label while objectives over them are in use.
+
+    ``features`` holds arrays of numbers or, for sparse rows, arrays of ``(index, value)``.
+    """
 
     def pack(batch: pa.RecordBatch) -> tuple:
-        return to_matrix(batch[0]), batch[1].to_numpy().astype(float), batch[2].to_numpy().view(np.uint64)
+        return pack_features(batch[0]), batch[1].to_numpy().astype(float), batch[2].to_numpy().view(np.uint64)
 
-    with Blocks(df.select(features, label, draws.bits("lot").alias("_lot")), pack) as blocks:
-        (count,) = blocks.sum(lambda block: [len(block[0])]) or [0]
-        yield TrainingRows(blocks, count, width)
+    chosen = df.select(features, label, draws.bits("lot").alias("_lot"))
+    with Blocks(chosen, pack) as blocks:
+        (count,) = blocks.sum(lambda block: [len(block[1])]) or [0]
+        yield TrainingRows(blocks, count, width, isinstance(chosen.schema[0].dataType.elementType, StructType))
 
 
 class Objective(ABC):
@@ -77,38 +82,55 @@ class Objective(ABC):
         values, gradients = self.smooth(start + np.outer(steps, direction))
         return values, gradients @ direction
 
+    @staticmethod
     @abstractmethod
+    def _losses(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's loss, and its slope in the score."""
+
     def _sums(self, points: np.ndarray, batch: tuple[int, float] | None) -> Sequence:
         """Row count, summed losses and summed gradients, over a batch or all rows."""
+        width, losses_of = self.rows.width, self._losses
+
+        def partial(block: tuple) -> list:
+            packed, labels = _select(block, batch)
+            design = Design(packed, width)
+            losses, slopes = losses_of(design.times(points), labels)
+            return [len(labels), losses.sum(axis=1), design.transposed_times(slopes)]
+
+        return self.rows.blocks.sum(partial, max(points.size, 1))
 
 
 class LogisticLoss(Objective):
     """``ln(1 + exp(-y * x.w))``, where y is 1 for a positive label and -1 otherwise."""
 
-    def _sums(self, points: np.ndarray, batch: tuple[int, float] | None) -> Sequence:
-        def partial(block: tuple) -> list:
-            x, labels = _select(block, batch)
-            signs = np.where(labels > 0, 1.0, -1.0)
-            margins = signs * (points @ x.T)
-            losses = np.logaddexp(0, -margins)
-            return [len(x), losses.sum(axis=1), (signs * np.expm1(-losses)) @ x]
-
-        return self.rows.blocks.sum(partial)
+    @staticmethod
+    def _losses(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        signs = np.where(labels > 0, 1.0, -1.0)
+        losses = np.logaddexp(0, -signs * scores)
+        return losses, signs * np.expm1(-losses)
 
 
 class SquaredLoss(Objective):
-    """``(x.w - y)^2 / 2``. It depends on the rows only through their moments, so new points cost no pass."""
+    """``(x.w - y)^2 / 2``. Dense rows are reduced to their moments, so that new points cost no pass."""
 
     def __init__(self, rows: TrainingRows, l1: float = 0.0, l2: float = 0.0):
         super().__init__(rows, l1, l2)
-        self._all_rows = self._moments([None])[None]
+        self._all_rows = None if rows.is_sparse else self._moments([None])[None]
         self._batches: dict[tuple[int, float], Moments] = {}
 
     def optimum(self) -> np.ndarray:
         """The shortest weights that minimise the unpenalised loss."""
+        if self.rows.is_sparse:
+            raise ValueError("The optimum in closed form needs dense rows.")
         return self._all_rows.solve().weights[:, 0]
 
+    @staticmethod
+    def _losses(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return (scores - labels) ** 2 / 2, scores - labels
+
     def _sums(self, points: np.ndarray, batch: tuple[int, float] | None) -> Sequence:
+        if self.rows.is_sparse:
+            return super()._sums(points, batch)
         if batch is not None and batch not in self._batches:
             step, fraction = batch
             ahead = max(1, min(BATCHES_PER_PASS, MOMENT_BUDGET // self.rows.width**2))
@@ -125,7 +147,7 @@ class SquaredLoss(Objective):
         return {batch: Moments(*fields) for batch, *fields in zip(batches, *self.rows.blocks.sum(partial))}
 
 
-def _select(block: tuple, batch: tuple[int, float] | None) -> tuple[np.ndarray, np.ndarray]:
+def _select(block: tuple, batch: tuple[int, float] | None) -> tuple:
     """The rows of a batch. Each row's lot seeds a SplitMix64 stream with one draw per step."""
     x, labels, lots = block
     if batch is None:
@@ -135,4 +157,4 @@ def _select(block: tuple, batch: tuple[int, float] | None) -> tuple[np.ndarray,
     bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
     drawn = (bits >> 11) < fraction * 2**53
-    return x[drawn], labels[drawn]
+    return select_rows(x, drawn), labels[drawn]

@@ -1,11 +1,12 @@
 """A document collection: terms, toxicity and character models."""
 
 from fitloom.plans.documents.characters import char_ngram_counts, character_windows, ngram_text_score
-from fitloom.plans.documents.ciphers import break_cipher_files
+from fitloom.plans.documents.ciphers import break_cipher_files, enciphered_documents
 from fitloom.plans.documents.terms import bag_of_words_counts, page_text_extract, plain_tfidf
 from fitloom.plans.documents.toxicity import (
     classify_toxic_files,
     toxic_naive_bayes,
+    toxic_sparse_logistic,
     toxic_text_classifier,
     toxic_vocabulary_sweep,
 )
@@ -16,10 +17,12 @@ __all__ = [
     "char_ngram_counts",
     "character_windows",
     "classify_toxic_files",
+    "enciphered_documents",
     "ngram_text_score",
     "page_text_extract",
     "plain_tfidf",
     "toxic_naive_bayes",
+    "toxic_sparse_logistic",
     "toxic_text_classifier",
     "toxic_vocabulary_sweep",
 ]

@@ -9,7 +9,9 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.operators.text.ciphers import GramModel, char_accuracy, frequency_decode, refine_key
+from fitloom.functions.draws import Draws
+from fitloom.functions.text import substitute_chars
+from fitloom.operators.text.ciphers import GramModel, char_accuracy, frequency_decode, random_key, refine_key
 from fitloom.plans.documents.characters import plain_documents
 from fitloom.sources.delimited import read_delimited
 
@@ -27,9 +29,15 @@ def decode_by_key_search(texts: DataFrame, corpus: DataFrame) -> DataFrame:
     return _judged(refine_key(texts, "coded", GramModel.fit(corpus, "plain", SYMBOLS)))
 
 
+def enciphered_documents(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Each cleaned document under a random ``key`` of its own, as practice material for decoders."""
+    keyed = plain_documents(spark, data_dir).withColumn("key", random_key(SYMBOLS, Draws(seed, "doc_id")))
+    return keyed.select("doc_id", "key", substitute_chars("plain", SYMBOLS, F.col("key")).alias("coded"))
+
+
 def break_cipher_files(spark: SparkSession, data_dir: str, input_path: str, search: bool = True) -> DataFrame:
     """Decode a CSV of ``text_id`` and ``coded``, by key search or else by frequencies alone."""
-    texts = read_delimited(spark, input_path, "text_id bigint, coded string").fillna("")
+    texts = read_delimited(spark, input_path, "text_id bigint, coded string", multiline=False).fillna("")
     return (decode_by_key_search if search else decode_by_frequency)(texts, plain_documents(spark, data_dir))
 
 

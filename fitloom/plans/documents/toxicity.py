@@ -1,12 +1,16 @@
 """Telling toxic texts from others. Even ids train and odd ids test."""
 
+import math
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fitloom.arrow import local_frame
 from fitloom.functions.text import tokenize
+from fitloom.models.descent import PROGRESS_SCHEMA, joined_progress
 from fitloom.models.naive_bayes import GaussianNaiveBayes
+from fitloom.models.sparse_logistic import SparseFit, fit_sparse_logistic
 from fitloom.models.text_classifier import TextClassifier, sweep_vocabulary_sizes, with_term_vectors
 from fitloom.operators.joins import lookup_join
 from fitloom.operators.metrics import roc_auc
@@ -20,13 +24,14 @@ from fitloom.sources.tables import load_table
 from fitloom.storage import materialize, scratch_path
 
 LABELLED_SCHEMA = "doc_id bigint, toxic int, text string"
+SELECTION_SCHEMA = "token string, saved_weight double, weight double, objective double, test_loss double"
 SWEEP_SIZES = (20, 50, 100, 250, 500, 1000, 1500, 2000, 3000, 4000, 5000)
 _DOCUMENT = ["doc_id", "is_train", "toxic"]
 
 
-def classify_toxic_files(spark: SparkSession, input_path: str) -> DataFrame:
+def classify_toxic_files(spark: SparkSession, input_path: str, multiline: bool = True) -> DataFrame:
     """Classify tab-separated texts by their word counts and by their term weights, and compare the ROC areas."""
-    docs, counts = _counted(read_delimited(spark, input_path, LABELLED_SCHEMA, sep="\t"))
+    docs, counts = _counted(read_delimited(spark, input_path, LABELLED_SCHEMA, sep="\t", multiline=multiline))
     train_counts = counts.where("is_train")
 
     def score(features: str) -> DataFrame:
@@ -72,6 +77,46 @@ def toxic_vocabulary_sweep(spark: SparkSession, data_dir: str, sizes: tuple[int,
     return sweep_vocabulary_sizes(vectors, "toxic", "is_train", sizes, vocabulary.count())
 
 
+def toxic_sparse_logistic(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start_path: str | None = None,
+    steps: int = 100,
+    step_size: float = 16.0,
+    l1: float = 1e-4,
+    seconds: float = math.inf,
+) -> DataFrame:
+    """Select the words that mark toxic texts, by an L1 logistic model on unit-length logarithms of word counts.
+
+    The fit is saved ``halfway`` and continues from the loaded copy, each half within half of ``seconds``. It ends by
+    saving the ``final`` fit, which says whether time ran out, and the ``trace``. Either saved fit can be the
+    ``start_path`` of another run. Each training word's row holds both weights, the objective and the test loss.
+    """
+    output_dir = output_dir or scratch_path(spark, "sparse-logistic")
+    docs, counts = _counted(_labelled(spark, data_dir))
+    if docs.where("is_train").isEmpty():
+        return local_frame(spark, [], SELECTION_SCHEMA)
+    size = F.log1p("term_count")
+    value = size / F.sqrt(F.sum(size * size).over(Window.partitionBy("doc_id")))
+    cells = materialize(counts.select("doc_id", "is_train", "token", value.alias("value")))
+    train, test = ((docs.where(side), cells.where(side), "doc_id", "toxic") for side in ("is_train", "NOT is_train"))
+
+    start = SparseFit.load(spark, start_path) if start_path else SparseFit({})
+    halfway, early = fit_sparse_logistic(*train, start, steps // 2, step_size, l1, seconds / 2)
+    halfway.save(spark, f"{output_dir}/halfway")
+    saved = SparseFit.load(spark, f"{output_dir}/halfway")
+    final, late = fit_sparse_logistic(*train, saved, start.steps + steps - saved.steps, step_size, l1, seconds / 2)
+    final.save(spark, f"{output_dir}/final")
+    local_frame(spark, joined_progress(early, late), PROGRESS_SCHEMA).coalesce(1).write.parquet(f"{output_dir}/trace")
+
+    words = cells.where("is_train").select("token").distinct()
+    for name, fit in {"saved_weight": saved, "weight": final}.items():
+        words = lookup_join(words, fit.to_frame(spark).toDF("token", name), "token", "left", small=True)
+    results = {"objective": float(late.objective), "test_loss": final.mean_loss(*test)}
+    return words.fillna(0.0).withColumns({name: F.lit(result).cast("double") for name, result in results.items()})
+
+
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = load_table(spark, data_dir, "labels").where(F.col("toxic").isin(0, 1))
     return load_documents(spark, data_dir).join(labels, "doc_id").select("doc_id", "toxic", "text")

@@ -39,6 +39,20 @@ def test_the_shortest_of_equally_good_weights_win(spark):
     assert [*weights, intercept] == pytest.approx([1, 2, 0, 1], abs=1e-9)
 
 
+@pytest.mark.parametrize("intercept", [False, True])
+@pytest.mark.parametrize("case", ["scales", "outlier"])
+def test_one_large_column_does_not_erase_the_others(spark, case, intercept):
+    rng = np.random.default_rng(0)
+    a, b = rng.uniform(1e6, 1e7, 200), rng.uniform(1, 5, 200)
+    y = 1e-5 * a + 30 * b + rng.normal(size=200)
+    if case == "outlier":
+        a = np.append(99_999_999, rng.integers(1, 5, 199)).astype(float)
+    rows = spark.createDataFrame(np.column_stack([a, b, y]).tolist(), "a double, b double, y double")
+    weights, bias = fit_ols(rows, ["a", "b"], "y", intercept)
+    expected = np.linalg.lstsq(np.column_stack([a, b, np.full(200, intercept)]), y)[0]
+    assert [*weights, bias] == pytest.approx(expected, rel=1e-7)
+
+
 def test_estimator_pipeline_and_model_survive_saving(table, tmp_path):
     estimator, pipeline, fitted = (str(tmp_path / name) for name in ("estimator", "pipeline", "fitted"))
     regression = GradientRegression(labelCol="y", learningRate=0.5, tol=1e-9, maxIter=5000)
@@ -96,3 +110,26 @@ def test_an_anchor_at_the_optimum_needs_one_full_pass(table):
     assert trace.iterations == [0, 100, 200, 250]
     assert trace.weights == pytest.approx(objective.optimum(), abs=1e-6)
     assert trace.data_passes[-1] == pytest.approx(1 + 250 * 2 * 0.1, rel=0.03)
+
+
+@pytest.mark.parametrize("loss", [LogisticLoss, SquaredLoss])
+def test_sparse_rows_give_the_fits_of_dense_ones(spark, loss):
+    rng = np.random.default_rng(0)
+    x = (rng.normal(size=(60, 5)) * (rng.random((60, 5)) < 0.4)).tolist()
+    cells = [(at, row, [cell for cell in enumerate(row) if cell[1]], row[0] - row[1]) for at, row in enumerate(x)]
+    schema = "id int, dense array<double>, sparse array<struct<index int, value double>>, y double"
+    table = spark.createDataFrame(cells, schema).coalesce(2)
+
+    def fits(features):
+        with training_rows(table, features, "y", 5, Draws(0, "id")) as rows:
+            objective, start = loss(rows, 0.01, 0.01), np.arange(5) / 10
+            methods = (
+                descent.subgradient(objective, 0.5, start),
+                descent.fista(objective, 2.0, start),
+                descent.minibatch(objective, 0.5, 0.3, start=start),
+                descent.variance_reduced(objective, 0.5, 0.3, start=start),
+                descent.coupled(objective, 2.0, 2.0, 0.3, start),
+            )
+            return np.array([descent.descend(objective, method, 2).points for method in methods])
+
+    assert (dense := fits("dense")) == pytest.approx(fits("sparse")) and (dense[:, 0] == np.arange(5) / 10).all()
