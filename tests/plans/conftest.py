@@ -22,7 +22,7 @@ def running_jobs(request, spark, tmp_path_factory):
 
     pool, futures = ThreadPoolExecutor(JOBS_AT_ONCE), {}
     for test in request.session.items:
-        if marker := test.get_closest_marker("job"):
+        if request.node in test.listchain() and (marker := test.get_closest_marker("job")):
             options, out = dict(marker.kwargs), str(tmp_path_factory.mktemp("job") / "out")
             job, folder = options.pop("job"), request.getfixturevalue(options.pop("on"))
             futures[test] = pool.submit(run, job, folder, out, options)

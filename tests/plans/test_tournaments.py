@@ -58,29 +58,42 @@ def test_ratings_nearly_minimise_the_penalised_loss(train, ratings):
     assert reached < 1.001 * objective()
 
 
-def test_em_matches_the_update_written_out(spark, tables, train, out):
+@pytest.fixture(scope="module")
+def em_weights(train):
+    """The update of expectation-maximisation, written out."""
     kinds, team = numbered(train), train.groupby(["tourn_id", "entry_no", "question_id"]).ngroup().to_numpy()
     weights = {kind: np.zeros(len(ids)) for kind, (ids, _) in kinds.items()}
     for _ in range(10):
         p = sigmoid(sum(weights[kind][at] for kind, (_, at) in kinds.items()))
         credit = train.answer.to_numpy() * p / (1 - np.exp(np.bincount(team, np.log(1 - p)))[team])
         weights = {kind: weights[kind] - 10 * np.bincount(at, p - credit) / len(p) for kind, (_, at) in kinds.items()}
-    expected = [(kind, int(i), weight) for kind, (ids, _) in kinds.items() for i, weight in zip(ids, weights[kind])]
+    return {(kind, int(i)): weight for kind, (ids, _) in kinds.items() for i, weight in zip(ids, weights[kind])}
+
+
+def test_em_matches_the_update_written_out(spark, tables, em_weights, out):
+    expected = [(*key, weight) for key, weight in em_weights.items()]
     tournaments.tournament_answer_table(spark, tables, out)
     assert_rows(tournaments.player_skill_em(spark, tables, seasons_dir=out), expected)
 
 
 @runs(tournaments.team_rank_forecast)
 def test_forecast_ranks_teams_by_their_rated_players(ran, answers, ratings):
+    assert_forecast_follows(ran, answers, {key: row.weight for key, row in ratings.items()})
+
+
+@runs(tournaments.team_rank_forecast_em)
+def test_em_forecast_follows_from_the_weights_written_out(ran, answers, em_weights):
+    assert_forecast_follows(ran, answers, em_weights)
+
+
+def assert_forecast_follows(ran, answers, weights):
     entries = defaultdict(list)
     for (tourn_id, entry_no, total), rows in answers[answers.season == "test"].groupby(
         ["tourn_id", "entry_no", "total_answers"]
     ):
-        skills = sorted(
-            ratings["player", player].weight for player in set(rows.player_id) if ("player", player) in ratings
-        )
+        skills = sorted(weights["player", player] for player in set(rows.player_id) if ("player", player) in weights)
         if skills:
-            strength = 1 - math.prod(1 - sigmoid(ratings["intercept", 0].weight + skill) for skill in skills)
+            strength = 1 - math.prod(1 - sigmoid(weights["intercept", 0] + skill) for skill in skills)
             entries[int(tourn_id)].append((int(entry_no), len(skills), int(total), strength))
     expected, kendalls = [], []
     for tourn_id, teams in entries.items():
