@@ -14,18 +14,20 @@ from pyspark.sql import DataFrame
 from fitloom import plans
 from fitloom.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def all_jobs() -> Jobs:
     """The jobs that the subject packages export, by name."""
     names = (found.name for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.") if found.ispkg)
     return {job: getattr(subject, job) for subject in map(importlib.import_module, names) for job in subject.__all__}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     """A parser whose result holds the chosen ``job``, its arguments, and what to do with its rows."""
     parser = argparse.ArgumentParser(prog="fitloom", description="Run one Spark job, then show or save its result.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         command.set_defaults(job=job)
@@ -36,9 +38,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run the job that the arguments name, out of ``jobs`` or else all of :func:`all_jobs`."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     result = job(build_session(), **options)
     if save:
