@@ -13,6 +13,8 @@ LEXICONS = {
     "profanity": """fuck* motherfuck* shit shitty bullshit bitch* asshole* bastard* cunt*
         merde putain connard* salope* scheiß* arschloch* wichser mierda puta cabrón joder""",
 }
+# Abuse of several kinds can be plain even if no single kind is frequent.
+LEXICONS["any_abuse"] = " ".join(LEXICONS.values())
 
 # In RE2 syntax, matched against the text in lower case.
 PATTERNS = {

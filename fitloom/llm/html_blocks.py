@@ -121,7 +121,11 @@ class _Blocks:
             if titles[first] == titles[end] or 2 * (chars[end] - chars[first]) <= chars[-1]:
                 changes[first] += 1
                 changes[end] -= 1
-        return [(*block, depth > 0) for block, depth in zip(self._blocks, accumulate(changes))]
+        # An article's title often stands in a header of its own.
+        return [
+            (text, link_chars, tag, parent, rank, depth > (tag == "h1" and rank > 0))
+            for (text, link_chars, tag, parent, rank), depth in zip(self._blocks, accumulate(changes))
+        ]
 
     def _pop(self) -> None:
         if self._open[-1].tag in BLOCK_TAGS:

@@ -18,6 +18,19 @@ from fitloom.llm.substring_dedup import remove_repeated_passages
 from fitloom.llm.toxicity import TOXICITY_THRESHOLD, ToxicityClassifier
 from fitloom.sources.tables import load_table, spread
 
+__all__ = [
+    "exact_duplicates",
+    "language_model_scores",
+    "near_duplicates",
+    "packed_pieces",
+    "page_articles",
+    "quality_rule_verdicts",
+    "quality_scores",
+    "source_mixture",
+    "texts_without_repeats",
+    "toxicity_scores",
+]
+
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 # The documents whose labels or texts a model may not learn from, as a remainder and a number of folds.

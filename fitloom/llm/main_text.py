@@ -85,7 +85,7 @@ def _blocks(html: Column) -> Column:
 
 
 def _article(blocks: Column, rules: BlockRules) -> Column:
-    """Narrow a page to the best-ranked markup that holds its prose, and run the second pass there."""
+    """Narrow a page to the best-ranked markup that holds its prose or its title, and run the second pass there."""
     good = F.filter(blocks, lambda block: block.label == GOOD)
     has_good = F.array_size(good) > 0
 
@@ -105,7 +105,8 @@ def _article(blocks: Column, rules: BlockRules) -> Column:
         edge = F.when(page.rank > 0, GOOD).otherwise(BAD)
         return let(F.transform(inside, in_context), lambda labelled: _inherit(labelled, edge))
 
-    rank = F.array_max(F.when(has_good, good).otherwise(blocks)["rank"])
+    titles = F.filter(blocks, lambda block: block.tag == "h1")
+    rank = F.array_max(F.when(has_good, F.concat(good, titles)).otherwise(blocks)["rank"])
     return bind(select, rank=rank, parents=F.array_distinct(good["parent"]), has_good=has_good)
 
 
