@@ -11,9 +11,14 @@ from fitloom.operators.joins import lookup_join
 from fitloom.storage import store
 
 
-def text_or_empty(name: str = "text") -> Column:
-    """A text column with the empty string for null."""
-    return F.coalesce(F.col(name), F.lit(""))
+def text_or_empty() -> Column:
+    """The column ``text``, with the empty string for null."""
+    return F.coalesce("text", F.lit(""))
+
+
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Every row's ``doc_id`` as a long and its non-null ``text``, without the other columns."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -25,7 +30,7 @@ def unique_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with one row per id.
 
     Rows that share a ``doc_id`` are one document, for which the row with the greatest text stands. Rows without
-    an id all stay, but nothing can refer to them: reports by id leave them out, and filters by id keep them.
+    an id all stay. Nothing can refer to them, so the operators compare them with nothing and keep them as they are.
     """
     repeated = docs.groupBy("doc_id").agg(F.count("doc_id").alias("n")).where(F.col("n") > 1).select("doc_id")
     if repeated.isEmpty():
@@ -36,8 +41,12 @@ def unique_documents(docs: DataFrame) -> DataFrame:
 
 def identified_texts(docs: DataFrame) -> DataFrame:
     """The ``doc_id`` and non-null ``text`` of every document that has an id."""
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    return unique_documents(texts.where(F.col("doc_id").isNotNull()))
+    return unique_documents(ids_and_texts(docs).where(F.col("doc_id").isNotNull()))
+
+
+def anonymous_texts(docs: DataFrame) -> DataFrame:
+    """The same columns for the rows without an id."""
+    return ids_and_texts(docs).where(F.col("doc_id").isNull())
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -60,14 +69,14 @@ def binary_labels(labels: DataFrame, column: str) -> DataFrame:
 def sample_documents(docs: DataFrame, eligible: DataFrame, max_documents: int, seed: int) -> DataFrame:
     """At most ``max_documents`` rows of ``eligible``, drawn by id, with their ``text`` and their ``draw``.
 
-    ``eligible`` has one narrow row per ``doc_id``. Only ids are shuffled; the drawn ones are broadcast.
+    ``eligible`` has one narrow row per ``doc_id``. The drawn ids are broadcast, and only their texts move.
     """
-    known = eligible.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    known = docs.select("doc_id").join(eligible, "doc_id").distinct()
     # Thinning first keeps what all tasks send to the final choice near the size of the sample.
     chance = (2 * max_documents + 100) / max(known.count(), 1)
     drawn = known.withColumn("draw", Draws(seed, "doc_id").uniform("sample")).where(F.col("draw") < chance)
     chosen = drawn.orderBy("draw", "doc_id").limit(max_documents)
-    rows = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
+    rows = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
     return rows.groupBy(*chosen.columns).agg(F.max("text").alias("text"))
 
 

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.corpus import identified_texts, unique_documents, with_ids, without_ids
+from fitloom.llm.corpus import anonymous_texts, identified_texts, unique_documents, with_ids, without_ids
 from fitloom.llm.digest_index import DigestIndex
 from fitloom.operators.joins import HotKeys, lookup_join
 from fitloom.storage import store
@@ -43,11 +43,11 @@ def find_exact_duplicates(docs: DataFrame, history: History | None = None, diges
 
     Texts are equal if all their bytes are, and null equals empty. ``keep_id`` is the history's winner for a text
     that it holds, and otherwise the largest id with that text. ``group_size`` counts the equal texts in ``docs``.
-    An id names the same text in both tables. Repeated ids count once, rows without an id are left out, other
-    columns are ignored, and no rows give none.
+    An id names the same text in both tables. Repeated ids count once, a row without an id is kept as a group of
+    its own, other columns are ignored, and no rows give none.
     """
     texts = identified_texts(docs)
-    waiting, settled = _digests(texts, digest), []
+    waiting, settled = store(_digests(texts, digest)), []
     if history:
         members, waiting = _resolve(waiting, texts, history.index, identified_texts(history.docs))
         settled.append(members)
@@ -57,11 +57,12 @@ def find_exact_duplicates(docs: DataFrame, history: History | None = None, diges
         settled.append(members)
     members = reduce(DataFrame.unionByName, settled).withColumnRenamed("winner", "keep_id")
     groups = members.groupBy("keep_id").agg(F.count("*").alias("group_size")).where(F.col("group_size") > 1)
-    return lookup_join(members, groups, "keep_id", "left", small=False, spread_by="doc_id").select(
+    sized = lookup_join(members, groups, "keep_id", "left", small=False, spread_by="doc_id")
+    return sized.unionByName(_digests(anonymous_texts(docs), digest), allowMissingColumns=True).select(
         "doc_id",
         "keep_id",
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        F.equal_null("doc_id", "keep_id").alias("kept"),
         "digest",
     )
 
@@ -72,7 +73,7 @@ def drop_exact_duplicates(docs: DataFrame, history: History | None = None) -> Da
 
 
 def _digests(texts: DataFrame, digest: Digest) -> DataFrame:
-    return store(texts.select("doc_id", digest(F.col("text")).alias("digest")))
+    return texts.select("doc_id", digest(F.col("text")).alias("digest"))
 
 
 def _resolve(

@@ -6,8 +6,8 @@ its choices add up to more than ``H``, then by the pigeonhole principle it finds
 
 1. :mod:`.screening` merges identical sets, and drops those that can choose only segments that nobody shares.
 2. :mod:`.probing` indexes the segments of the rest with their one-deletion neighbourhoods, lets each set make its
-   cheapest choice, and so finds which cells of documents hold candidates for each other.
-3. :mod:`.verification` compares the real shingles of two such cells.
+   cheapest choice, and so finds which families of documents hold candidates for each other.
+3. :mod:`.verification` compares the real shingles of two such families.
 
 No step makes a row per pair of documents.
 """

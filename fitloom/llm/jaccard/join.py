@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.components import connected_components
-from fitloom.llm.corpus import identified_texts, unique_documents, without_ids
+from fitloom.llm.corpus import anonymous_texts, identified_texts, unique_documents, without_ids
 from fitloom.llm.jaccard.probing import plan_probes
 from fitloom.llm.jaccard.screening import summarize_sets, suspects
 from fitloom.llm.jaccard.segments import Similarity
@@ -22,8 +22,8 @@ def find_near_duplicates(
 
     Two documents are linked if the Jaccard index of their sets of shingles is at least ``threshold``, ties
     included. ``component_id`` is the smallest id reachable by links, and ``n_links`` counts the other documents
-    that are linked directly. A null, empty or blank text has no shingles and no links. Repeated ids count once,
-    rows without an id are left out, other columns are ignored, and no rows give none.
+    that are linked directly. A null, empty or blank text has no shingles and no links. Repeated ids count once, a
+    row without an id has no links and no component, other columns are ignored, and no rows give none.
 
     ``cell_documents`` sets how many near copies one task compares at a time; the result does not depend on it.
     """
@@ -42,8 +42,8 @@ def find_near_duplicates(
         F.coalesce("root", "doc_id").alias("root"),
         (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
     )
-    linked = classes.where(F.col("n_links") > 0)
-    return lookup_join(summaries, linked, "digest", "left", small=False, spread_by="doc_id").select(
+    placed = lookup_join(summaries, classes.where("n_links > 0"), "digest", "left", small=False, spread_by="doc_id")
+    return placed.unionByName(summarize_sets(anonymous_texts(docs), similarity), allowMissingColumns=True).select(
         "doc_id",
         "n_shingles",
         F.coalesce("root", "doc_id").alias("component_id"),

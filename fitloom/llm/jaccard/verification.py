@@ -1,106 +1,118 @@
-"""Exact verification, cell against cell.
+"""Exact verification, family against family.
 
-The seats of one band that follow one leader form cells of bounded size. The index is probed once per cell and key,
-and two cells that find each other are compared by one matrix product. A text thus travels once per pair of cells
-instead of once per candidate, and a huge group of near copies becomes many tiles of equal work.
+The seats of one band that follow one leader are a family. The index is probed once per family and key, and two
+families that find each other are compared by matrix products. A text thus travels once per tile, not once per
+candidate.
+
+A large family is cut into cells of bounded size, and each pair of cells is a tile. Its core, the members so close to
+its consensus that they must all be linked with each other, needs no tiles of its own. A tight group of near copies
+therefore costs linear time however large it is, and its links are still counted exactly.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.arrow import add_batch_columns, map_batches
+from fitloom.functions.arrays import indices
 from fitloom.llm.jaccard.segments import Similarity
-from fitloom.llm.jaccard.shingles import Sets, numbered_shingles
-from fitloom.llm.text_arrays import owners_of
-from fitloom.operators.joins import lookup_join
+from fitloom.llm.jaccard.tiles import link_cells, near_consensus
+from fitloom.operators.joins import HotKeys, lookup_join, measured
 from fitloom.session import over_all_tasks
 from fitloom.storage import store
 
 CELL_DOCUMENTS = 512
 CELL_SHINGLES = 150_000
-MATRIX_VALUES = 2**22
 LINK_SCHEMA = "doc_id bigint, root bigint, n_links bigint"
+_MEMBER = ("doc_id", "text", "copies", "at_home")
+_SIDE = ("family", "in_core")
 
 
 def verify_links(seats: DataFrame, similarity: Similarity, cell_documents: int = CELL_DOCUMENTS) -> DataFrame:
-    """For each tile and linked document in it: the smallest id that it reaches there, and its links there.
+    """For each tile or core and each linked document in it: the smallest id that it reaches there, and its links.
 
-    Every linked pair lies in exactly one tile. A link counts as often as the other set has ``copies``.
+    Every linked pair is counted in exactly one place, as often as the other set has ``copies``.
     """
-    members = _with_cells(store(seats), cell_documents)
-    pairs = store(_cells_that_find_each_other(members))
-    cells = members.groupBy("cell").agg(F.collect_list(F.struct("doc_id", "text", "copies", "at_home")))
-    lefts = pairs.join(cells.toDF("left_cell", "left"), "left_cell")
-    is_diagonal = F.col("left_cell") == F.col("right_cell")
-    crossed = lefts.where(~is_diagonal).join(cells.toDF("right_cell", "right"), "right_cell")
-    tiles = over_all_tasks(crossed.unionByName(lefts.where(is_diagonal), True), "left_cell", "right_cell")
-    return tiles.select("left", "right").mapInArrow(partial(_verify_tiles, similarity), LINK_SCHEMA)
+    seats = store(seats).withColumn("family", F.struct("band", "leader"))
+    members = _with_cores(seats.select("family", *_MEMBER, "n_shingles"), similarity, cell_documents)
+    sides = store(members.groupBy(*_SIDE).agg(_cells_needed(cell_documents)))
+    split = lookup_join(members, sides.where("n_cells > 1"), _SIDE, "left", spread_by="doc_id")
+    cells = _cells(split, _SIDE, _MEMBER).select(F.struct(*_SIDE, "part"), "members")
+    keys = store(_tile_keys(_families_that_find_each_other(seats), sides))
+
+    def fetch(tiles: DataFrame, own: str, other: str) -> DataFrame:
+        key, hot = f"{own}_cell", HotKeys.of(keys, [f"{own}_cell"])
+        return lookup_join(tiles, cells.toDF(key, own), key, small=False, hot=hot, spread_by=f"{other}_cell")
+
+    def link_all(batch: pa.RecordBatch) -> list:
+        return list(np.hstack([link_cells(similarity, left.values, right.values) for left, right in zip(*batch)]))
+
+    lefts, is_diagonal = fetch(keys, "left", "right"), F.col("left_cell") == F.col("right_cell")
+    tiles = fetch(lefts.where(~is_diagonal), "right", "left").unionByName(lefts.where(is_diagonal), True)
+    dealt = over_all_tasks(tiles, "left_cell", "right_cell").select("left", "right")
+    return map_batches(dealt, link_all, LINK_SCHEMA).union(_core_links(members.where("in_core")))
+
+
+def _cells_needed(cell_documents: int) -> Column:
+    return F.ceil(F.greatest(F.count("*") / cell_documents, F.sum("n_shingles") / CELL_SHINGLES)).alias("n_cells")
+
 
+def _cells(members: DataFrame, by: Sequence[str], fields: Sequence[str]) -> DataFrame:
+    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("n_cells", F.lit(1)))
+    return members.groupBy(*by, part.alias("part")).agg(F.collect_list(F.struct(*fields)).alias("members"))
 
-def _with_cells(seats: DataFrame, cell_documents: int) -> DataFrame:
-    needed = F.ceil(F.greatest(F.count("*") / cell_documents, F.sum("n_shingles") / CELL_SHINGLES))
-    crowded = seats.groupBy("band", "leader").agg(needed.alias("n_cells")).where(F.col("n_cells") > 1)
-    part = F.pmod(F.hash("doc_id"), F.coalesce("n_cells", F.lit(1)))
-    sized = lookup_join(seats, crowded, ["band", "leader"], "left", spread_by="doc_id")
-    return sized.withColumn("cell", F.struct("band", "leader", part.alias("part")))
 
+def _with_cores(seats: DataFrame, similarity: Similarity, cell_documents: int) -> DataFrame:
+    """Add ``in_core``. Only a family of several cells has a core, for which its first cell is the sample."""
+    large, small = measured(seats.groupBy("family").agg(_cells_needed(cell_documents)).where("n_cells > 1"))
+    if large.isEmpty():
+        return seats.withColumn("in_core", F.lit(False))
+    sized = lookup_join(seats, large, "family", "left", small=small, spread_by="doc_id")
+    cells = store(_cells(sized.dropna(subset="n_cells"), ["family"], [*_MEMBER, "n_shingles"]))
+    samples = cells.groupBy("family").agg(F.min_by("members", "part").alias("sample"))
 
-def _cells_that_find_each_other(members: DataFrame) -> DataFrame:
+    def mark(batch: pa.RecordBatch) -> list:
+        pairs = zip(batch["members"], batch["sample"])
+        return [[near_consensus(similarity, cell.values, sample.values) for cell, sample in pairs]]
+
+    sampled = lookup_join(cells, samples, "family", small=False, spread_by="part")
+    marked = add_batch_columns(sampled, mark, "in_core array<boolean>", drop=["sample"])
+    crowds = marked.select("family", F.inline(F.arrays_zip("members", "in_core")))
+    others = sized.where(F.col("n_cells").isNull()).drop("n_cells").withColumn("in_core", F.lit(False))
+    return others.unionByName(store(crowds.select("family", "members.*", "in_core")))
+
+
+def _core_links(core: DataFrame) -> DataFrame:
+    home_copies = F.sum(F.when(F.col("at_home"), F.col("copies")).otherwise(0))
+    totals = core.groupBy("family").agg(F.min("doc_id"), F.sum("copies"), home_copies)
+    joined = lookup_join(core, totals.toDF("family", "root", "everyone", "residents"), "family", spread_by="doc_id")
+    n_links = F.when(F.col("at_home"), F.col("everyone") - F.col("copies")).otherwise(F.col("residents"))
+    return joined.select("doc_id", "root", n_links)
+
+
+def _families_that_find_each_other(seats: DataFrame) -> DataFrame:
     def keys(role: str, column: str) -> DataFrame:
-        return members.select(F.col("cell").alias(role), F.explode(column).alias("key")).distinct()
+        return seats.select(F.col("family").alias(role), F.explode(column).alias("key")).distinct()
 
     found = keys("seeker", "probes").join(keys("holder", "postings"), "key")
-    pair = F.least("seeker", "holder").alias("left_cell"), F.greatest("seeker", "holder").alias("right_cell")
+    pair = F.least("seeker", "holder").alias("left_family"), F.greatest("seeker", "holder").alias("right_family")
     is_mutual = F.max(F.col("seeker") <= F.col("holder")) & F.max(F.col("seeker") >= F.col("holder"))
     return found.groupBy(*pair).agg(is_mutual.alias("is_mutual")).where("is_mutual").drop("is_mutual")
 
 
-def _verify_tiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [_verify(similarity, left.values, right.values) for left, right in zip(*batch.columns)]
-        yield pa.record_batch(list(np.hstack(found)), names=["doc_id", "root", "n_links"])
-
-
-def _verify(similarity: Similarity, left: pa.StructArray, right: pa.StructArray | None) -> np.ndarray:
-    doc_ids, texts, copies, at_home = (left if right is None else pa.concat_arrays([left, right])).flatten()
-    doc_ids, copies, at_home = (column.to_numpy(zero_copy_only=False) for column in (doc_ids, copies, at_home))
-    rows, columns = slice(0, len(left)), slice(0 if right is None else len(left), len(doc_ids))
-    sets = numbered_shingles(texts, similarity.width)
-    sizes = np.diff(sets.bounds)
-
-    linked = np.zeros((len(doc_ids), len(doc_ids)), bool)
-    linked[rows, columns] = similarity.links(_overlaps(sets, rows, columns), sizes[rows, None] + sizes[columns])
-    # Two visitors of this band have met in their own.
-    linked = (linked | linked.T) & (at_home[:, None] | at_home)
-    np.fill_diagonal(linked, False)
-    n_links = linked @ copies
-    return np.array([doc_ids, _smallest_reachable(doc_ids, linked), n_links])[:, n_links > 0]
-
-
-def _overlaps(sets: Sets, rows: slice, columns: slice) -> np.ndarray:
-    """The sizes of the intersections of different sets, from the shingles that more than one set has."""
-    is_common = np.bincount(sets.members) > 1
-    useful = is_common[sets.members]
-    owners, shingles = owners_of(sets.bounds)[useful], (np.cumsum(is_common) - 1)[sets.members[useful]]
-    n_sets, n_common = len(sets.bounds) - 1, int(is_common.sum())
-    overlaps = np.zeros((rows.stop - rows.start, columns.stop - columns.start), np.int64)
-    for first in range(0, n_common, step := MATRIX_VALUES // n_sets):
-        here = (shingles >= first) & (shingles < first + step)
-        has = np.zeros((n_sets, min(step, n_common - first)), np.float32)
-        has[owners[here], shingles[here] - first] = 1
-        overlaps += (has[rows] @ has[columns].T).astype(np.int64)
-    return overlaps
-
-
-def _smallest_reachable(doc_ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
-    roots, unreached = doc_ids.copy(), linked.any(axis=1)
-    for start in np.argsort(doc_ids):
-        frontier = [start] if unreached[start] else []
-        while len(frontier):
-            roots[frontier], unreached[frontier] = doc_ids[start], False
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & unreached)
-    return roots
+def _tile_keys(pairs: DataFrame, sides: DataFrame) -> DataFrame:
+    """Every ``left_cell`` and ``right_cell`` of the paired families, once, except for those of the same core."""
+
+    def cell_of(end: str) -> Column:
+        return F.struct(*(F.col(f"{end}_{name}").alias(name) for name in (*_SIDE, "part"))).alias(f"{end}_cell")
+
+    for end in ("left", "right"):
+        pairs = pairs.join(sides.toDF(*(f"{end}_{name}" for name in sides.columns)), f"{end}_family")
+    needed = pairs.where("NOT (left_family = right_family AND left_in_core)")
+    lefts = needed.withColumn("left_part", F.explode(indices(F.col("left_n_cells"))))
+    dealt = lefts.repartition("left_family", "left_part", "right_family")
+    both = dealt.withColumn("right_part", F.explode(indices(F.col("right_n_cells"))))
+    return both.select(cell_of("left"), cell_of("right")).where("left_cell <= right_cell")

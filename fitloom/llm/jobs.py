@@ -67,8 +67,8 @@ def source_mixture(
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn readable quality rules from the labelled documents, and judge every document by them."""
-    rules = learn_quality_rules(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels"))
-    return apply_quality_rules(_documents(spark, data_dir), rules)
+    docs = load_table(spark, data_dir, "documents")
+    return apply_quality_rules(docs, learn_quality_rules(docs, load_table(spark, data_dir, "labels")))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm import log_bilinear
 from fitloom.llm.buckets import gather, map_groups
-from fitloom.llm.corpus import text_or_empty
+from fitloom.llm.corpus import ids_and_texts
 from fitloom.llm.text_arrays import binaries_of, bounds_of, lists_of, map_texts, sums_of
 from fitloom.llm.word_counts import COUNTING_SLICE_BYTES, SMOOTHING, WordClasses, WordCounts, tokenize
 from fitloom.operators.joins import lookup_join
@@ -106,11 +106,7 @@ class LanguageModel:
                 lists_of(tokens.take(codes[~is_listed]), bounds_of(~is_listed)[bounds]),
             ]
 
-        return map_texts(_texts(docs), score_slice, PARTIAL_SCHEMA, COUNTING_SLICE_BYTES)
-
-
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+        return map_texts(ids_and_texts(docs), score_slice, PARTIAL_SCHEMA, COUNTING_SLICE_BYTES)
 
 
 def _train_network(docs: DataFrame, classes: WordClasses, n_shards: int, training: Training) -> np.ndarray:
@@ -120,7 +116,7 @@ def _train_network(docs: DataFrame, classes: WordClasses, n_shards: int, trainin
         tokens, codes, bounds = tokenize(batch["text"])
         return [batch["doc_id"], binaries_of(classes.numbers(tokens)[codes], bounds)]
 
-    encoded = map_texts(_texts(docs), encode, "doc_id bigint, symbols binary", COUNTING_SLICE_BYTES)
+    encoded = map_texts(ids_and_texts(docs), encode, "doc_id bigint, symbols binary", COUNTING_SLICE_BYTES)
     shard = F.pmod(F.hash("doc_id", "symbols"), max(n_shards, 1))
     sharded = store(encoded.select(shard.alias("shard"), "symbols"))
     parameters = log_bilinear.initial_parameters(len(classes.masses), training.width, training.seed)

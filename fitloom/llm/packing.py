@@ -16,7 +16,7 @@ from fitloom.arrow import local_frame
 from fitloom.functions.arrays import collect_in_order
 from fitloom.functions.numbers import truncating_div
 from fitloom.llm.best_fit import Run, best_fit_decreasing
-from fitloom.llm.corpus import text_or_empty
+from fitloom.llm.corpus import ids_and_texts
 from fitloom.llm.text_arrays import binaries_of, bounds_of, owners_of, places_of, text_slices
 from fitloom.llm.tokenizing import load_tokenizer, text_encoder
 from fitloom.storage import store
@@ -50,8 +50,7 @@ def tokenize_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path:
                 ids = np.insert(encoded.flatten().to_numpy(), bounds[1:], end_id)
                 yield _cut(batch["doc_id"][rows], ids, np.diff(bounds) + 1, capacity)
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    return texts.mapInArrow(tokenize, PIECE_SCHEMA)
+    return ids_and_texts(docs).mapInArrow(tokenize, PIECE_SCHEMA)
 
 
 def pack_best_fit(pieces: DataFrame, capacity: int, key: Sequence[str] = ("doc_id", "piece")) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import or_empty
-from fitloom.llm.corpus import identified_texts
+from fitloom.llm.corpus import anonymous_texts, identified_texts
 from fitloom.llm.gear_chunks import cut_chunks
 from fitloom.llm.text_arrays import Texts, map_texts, owners_of, places_of, seen_before
 from fitloom.llm.text_statistics import let
@@ -46,14 +46,15 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 24, reach: int =
 
     ``removed_spans`` lists the byte ranges of the original text, and ``n_removed_words`` and ``n_removed_chars``
     total them. The first occurrence of a passage and the white space around a span stay. A null text comes back
-    empty. Repeated ids count once, rows without an id are left out, and other columns are ignored.
+    empty. Repeated ids count once, rows without an id stay whole, and other columns are ignored.
     """
     texts = identified_texts(docs)
     removals = repeated_spans(texts, min_words, reach).groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"), F.sum("n_words").alias("n_words")
     )
     remainder = F.when(F.col("spans").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("spans")))
-    return lookup_join(texts, removals, "doc_id", "left").withColumn("remainder", remainder).select(
+    marked = lookup_join(texts, removals, "doc_id", "left").unionByName(anonymous_texts(docs), allowMissingColumns=True)
+    return marked.withColumn("remainder", remainder).select(
         "doc_id",
         F.col("remainder").alias("text"),
         F.zeroifnull("n_words").alias("n_removed_words"),

@@ -37,7 +37,8 @@ def test_equal_keys_are_refused():
 def test_the_largest_id_of_identical_texts_stays(spark, nothing_is_small):
     docs = documents(spark, [*enumerate(TEXTS), (3, "one"), (3, "a lesser text"), (None, "one")])
     digests = [hashlib.sha256((text or "").encode()).digest() for text in TEXTS]
-    assert_rows(find_exact_duplicates(docs), [(*row, digests[row[0]]) for row in grouped(TEXTS)])
+    expected = [(*row, digests[row[0]]) for row in grouped(TEXTS)]
+    assert_rows(find_exact_duplicates(docs), [*expected, (None, None, 1, True, digests[3])])
 
 
 def test_colliding_digests_do_not_merge_texts(spark):

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fitloom.llm.components import connected_components
-from fitloom.llm.jaccard import drop_near_duplicates, find_near_duplicates
+from fitloom.llm.jaccard import drop_near_duplicates, find_near_duplicates, verification
 from fitloom.llm.jaccard.probing import allocate
 from fitloom.llm.jaccard.segments import Similarity
 from fitloom.llm.jaccard.shingles import hashed_shingles, numbered_shingles
@@ -69,7 +69,20 @@ def test_links_and_components_equal_those_of_all_pairs(spark, request, threshold
     texts = hard_corpus()
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[1])])
     found = find_near_duplicates(docs, float(Fraction(threshold)), width, cell_documents=40)
-    assert_rows(found, compared_in_pairs(texts, Fraction(threshold), width))
+    anonymous = (None, len(shingles(texts[1], width)), None, 0)
+    assert_rows(found, [*compared_in_pairs(texts, Fraction(threshold), width), anonymous])
+
+
+def test_a_large_tight_group_is_linked_and_counted_without_comparing_its_cells(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a tile was compared")
+
+    monkeypatch.setattr(verification, "link_cells", refuse)
+    rng = random.Random(0)
+    original = words(rng, 132)
+    texts = [" ".join(edited(rng, original, 1)) for _ in range(3000)]
+    found = find_near_duplicates(documents(spark, enumerate(texts)), cell_documents=100).collect()
+    assert len(found) == 3000 and {row[2:] for row in found} == {(0, 2999)}
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):

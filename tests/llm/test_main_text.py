@@ -50,7 +50,8 @@ CASES = {
     "markup and references": (
         """<!DOCTYPE html><title>x</title><ARTICLE><script>var a = "</p><p>no";</SCRIPT>
         <style>p{}</style><!-- <p>no -->
-        <p title="a>b"> a&amp;lt;b &eacute;&#x1F600;&#65;\n un<i>broken</i><br>1 < 2 &nbsp; R&D </p><p>cut <a href="x""",
+        <p title="a>b"> a&amp;lt;b &eacute;&#x1F600;&#65;\n un<i>broken</i><br>1 < 2 &nbsp; R&D </p>
+        <p>cut <a href="x""",
         ["a&lt;b é😀A unbroken 1 < 2 R&D", "cut"],
     ),
     "a very long page": (f"<article>{f'<p>{ONE}' * 8000}</article>", [ONE] * 8000),

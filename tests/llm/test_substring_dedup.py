@@ -55,8 +55,9 @@ def test_later_occurrences_of_long_passages_go_and_nothing_else(spark, many_task
     exact = {f"above\n{line}\nbelow": "above\n\nbelow", f"{twice}\nc\n{twice}": f"{twice}\nc\n", long_text: ""}
     texts = [*untouched, *repeats, *exact]
     docs = documents(spark, [*enumerate(texts), (0, texts[0]), (None, line)])
-    rows = sorted(remove_repeated_passages(docs).collect())
+    anonymous, *rows = remove_repeated_passages(docs).orderBy("doc_id").collect()
 
+    assert anonymous == (None, line, 0, 0, [])
     assert [row.text for row in rows[: len(untouched)]] == [text or "" for text in untouched]
     assert [row.text for row in rows[-len(exact) :]] == list(exact.values())
     for row, text in zip(rows[len(untouched) :], repeats):
