@@ -18,8 +18,10 @@ from fitloom.storage import store
 PUNCTUATION = string.punctuation + "«»“”„‘’…¿¡"
 STEM_MARK = "*"
 MAX_VOTERS = 63
-# A lexicon flags a text if its words have this share there: the first if only one of them occurs, else the second.
+# A lexicon flags a text if its words have this share in some passage: the first if only one of them occurs, else the
+# second. Going by passages keeps a long calm text from hiding an outburst.
 MIN_DENSITIES = (0.015, 0.003)
+PASSAGE_WORDS = 1000
 
 N_FOLDS = 5
 STEM_LENGTHS = (4, 5, 6, 7, 8)
@@ -52,7 +54,7 @@ class Words(NamedTuple):
 
 
 class Ballots(NamedTuple):
-    """By text and voter: whether it flags, its matches per word, and its distinct matches."""
+    """By text and voter: whether it flags, its matches per word in its densest passage, and its distinct matches."""
 
     votes: np.ndarray
     densities: np.ndarray
@@ -87,17 +89,19 @@ class Voters:
         forms = [words.distinct, *(pc.binary_join_element_wise(stem, STEM_MARK, "") for stem in stems)]
         places = pc.index_in(pa.concat_arrays(forms), self.terms).fill_null(-1).to_numpy()
         bits = np.bitwise_or.reduce(self.memberships[places].reshape(len(forms), -1))[words.codes]
-        matched, n_texts = np.flatnonzero(bits), len(words.texts)
-        owners, bits, lexicons = words.owners[matched], bits[matched], range(len(self.names) - len(self.patterns))
-        by_pattern = [pc.count_substring_regex(words.texts, pattern).to_numpy() for pattern in self.patterns]
-
-        def tally(counted: np.ndarray) -> np.ndarray:
-            return np.array([np.bincount(owners, counted >> voter & 1, n_texts) for voter in lexicons] + by_pattern).T
-
-        densities = tally(bits) / np.maximum(np.bincount(words.owners, minlength=n_texts), 1)[:, None]
-        varieties = tally(bits * words.is_first[matched])
+        matched, n_words = np.flatnonzero(bits), np.bincount(words.owners, minlength=len(words.texts))
+        n_lexicons = len(self.names) - len(self.patterns)
+        most, varieties = np.zeros((2, len(n_words), len(self.names)), np.int64)
+        for voter in range(n_lexicons):
+            at = matched[bits[matched] >> voter & 1 > 0]
+            passage_ends = np.minimum(at + PASSAGE_WORDS, np.cumsum(n_words)[words.owners[at]])
+            np.maximum.at(most[:, voter], words.owners[at], np.searchsorted(at, passage_ends) - np.arange(len(at)))
+            np.add.at(varieties[:, voter], words.owners[at], words.is_first[at])
+        for voter, pattern in enumerate(self.patterns, n_lexicons):
+            most[:, voter] = varieties[:, voter] = pc.count_substring_regex(words.texts, pattern).to_numpy()
+        densities = most / np.clip(n_words, 1, PASSAGE_WORDS)[:, None]
         votes = densities >= np.where(varieties < 2, *MIN_DENSITIES)
-        votes[:, len(lexicons) :] = varieties[:, len(lexicons) :] > 0
+        votes[:, n_lexicons:] = varieties[:, n_lexicons:] > 0
         return Ballots(votes, densities, varieties)
 
 

@@ -50,10 +50,12 @@ def test_voters_match_words_stems_and_patterns():
 
 @pytest.mark.parametrize(("insults", "n_labels"), [(LISTED, 0), (UNLISTED, 300)])
 def test_unlabelled_documents_are_told_apart(spark, insults, n_labels):
-    odd = [(-1 - at, text) for at, text in enumerate([*ODD_TEXTS, prose(random.Random(1), 100_000)])]
-    docs = documents(spark, [*corpus(insults), *odd, odd[0], (None, "calm")])
+    calm = prose(random.Random(1), 100_000)
+    odd = [(-1 - at, text) for at, text in enumerate([*ODD_TEXTS, calm])]
+    late_outburst = (504, " ".join([calm, *insults]))
+    docs = documents(spark, [*corpus(insults), late_outburst, *odd, odd[0], (None, "calm")])
     known = [(doc_id, int(doc_id % 7 == 0)) for doc_id in range(n_labels)]
     labels = documents(spark, [*known, (1, 1), (1, 0), (400, None), (None, 1)], LABEL_SCHEMA)
     scored = ToxicityClassifier.fit(docs, labels).score(docs).collect()
-    assert len(scored) == 509 and all(0 <= row.score <= 1 for row in scored)
-    assert {row.doc_id for row in scored if row.score >= 0.3} == set(range(0, 500, 7))
+    assert len(scored) == 510 and all(0 <= row.score <= 1 for row in scored)
+    assert {row.doc_id for row in scored if row.score >= 0.3} == set(range(0, 505, 7))
