@@ -1,8 +1,8 @@
 """Content-defined chunks of text, cut by a gear rolling hash (Xia et al., 2014).
 
-A chunk ends with a line, and after every word at which the hash is lower than at the few words on either side. Unlike
-a test of some bits with a minimum size, this rule looks at nothing but the neighbourhood, so cuts fall back into step
-within a few words of an insertion.
+A chunk ends with a line, and after every word at which the hash is the lowest among the few words on either side.
+Unlike a test of some bits with a minimum size, this rule looks at nothing but the neighbourhood, so cuts fall back
+into step within a few words of an insertion. All tied words are cuts, so a text that stutters is cut at every period.
 """
 
 import numpy as np
@@ -26,7 +26,7 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def cut_chunks(texts: Texts, reach: int) -> tuple[Spans, np.ndarray]:
-    """The chunks and their numbers of words: over ``reach`` unless the line is shorter, and about twice that."""
+    """The chunks and their numbers of words, which average ``2 * reach + 1``."""
     words, lines = _words(texts), texts.lines()
     line = np.searchsorted(lines.ends, words.ends)
     height = gear_hashes(texts.data)[words.ends - 1].astype(np.int32)
@@ -36,8 +36,8 @@ def cut_chunks(texts: Texts, reach: int) -> tuple[Spans, np.ndarray]:
     height[ends_line] = -1
     is_lowest = np.ones(len(height), bool)
     for distance in range(1, reach + 1):
-        is_lowest[distance:] &= height[distance:] < height[:-distance]
-        is_lowest[:-distance] &= height[:-distance] < height[distance:]
+        is_lowest[distance:] &= height[distance:] <= height[:-distance]
+        is_lowest[:-distance] &= height[:-distance] <= height[distance:]
     is_lowest[:reach] = False
     bounds = np.append(0, np.flatnonzero(is_lowest | ends_line) + 1)
     return texts.spans(words.starts[bounds[:-1]], words.ends[bounds[1:] - 1]), np.diff(bounds)

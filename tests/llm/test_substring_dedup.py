@@ -32,6 +32,10 @@ def test_chunks_cover_the_words_and_an_insertion_changes_only_its_neighbours():
         assert len(set(before) - set(after)) <= 3
 
 
+def test_a_stuttering_text_is_cut_at_every_period():
+    assert len(set(chunks_of("again and " * 500)[1:-1])) == 1
+
+
 def test_chunks_do_not_depend_on_the_other_texts_of_a_batch():
     rng = random.Random(0)
     texts = [*ODD_TEXTS, *(" ".join(words(rng, size)) for size in range(40))]
