@@ -17,14 +17,14 @@ from fitloom.functions.arrays import collect_in_order
 from fitloom.functions.numbers import truncating_div
 from fitloom.llm.best_fit import Run, best_fit_decreasing
 from fitloom.llm.corpus import ids_and_texts
-from fitloom.llm.text_arrays import binaries_of, bounds_of, owners_of, places_of, text_slices
+from fitloom.llm.text_arrays import binaries_of, bounds_of, owners_of, places_of, prefer_small_batches, text_slices
 from fitloom.llm.tokenizing import load_tokenizer, text_encoder
 from fitloom.storage import store
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
 RUN_SCHEMA = ", ".join(f"{name} bigint" for name in Run._fields)
 # Larger slices than elsewhere, because each one costs a lookup table of the fragments met so far.
-ENCODING_SLICE_BYTES = 4 * 2**20
+ENCODING_SLICE_BYTES = 3 * 2**20
 PIECES_PER_SHARD = 20_000
 MIN_SHARDS = 1024
 
@@ -50,6 +50,7 @@ def tokenize_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path:
                 ids = np.insert(encoded.flatten().to_numpy(), bounds[1:], end_id)
                 yield _cut(batch["doc_id"][rows], ids, np.diff(bounds) + 1, capacity)
 
+    prefer_small_batches(docs.sparkSession)
     return ids_and_texts(docs).mapInArrow(tokenize, PIECE_SCHEMA)
 
 

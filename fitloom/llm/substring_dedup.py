@@ -1,7 +1,7 @@
 """Remove passages that occurred earlier in the corpus, found as runs of repeated content-defined chunks.
 
 Only digests and positions are shuffled. A task settles the repeats within each slice of its input by itself, so even
-a chunk that stands in every document sends its digest's group no more than one row per two megabytes of text.
+a chunk that stands in every document sends its digest's group no more than one row per megabyte of text.
 """
 
 import numpy as np

@@ -6,13 +6,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # The arrays derived from a text take some thirty times its bytes, so texts are worked on in slices of this size.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
+# A batch on its way to Python exists about five times outside the heap, which at Spark's 64 MB outweighs all the rest.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
 NEWLINE, SPACE, TAB, CARRIAGE_RETURN = b"\n \t\r"
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, _FIRST_MULTIPLIER, _SECOND_MULTIPLIER = np.array(
@@ -149,7 +151,15 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[sli
     """Cut between texts, so that a slice exceeds ``slice_bytes`` by no more than its last text."""
     starts = bounds_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     bounds = runs_of(starts // slice_bytes).tolist()
-    return map(slice, bounds, bounds[1:])
+    yield from map(slice, bounds, bounds[1:])
+    # Workers are reused, and Arrow's allocator would hold on to the most that any task has ever needed.
+    pa.default_memory_pool().release_unused()
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in small batches, unless it has a setting of its own for that."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def map_texts(
@@ -163,6 +173,7 @@ def map_texts(
             for rows in text_slices(batch["text"], slice_bytes):
                 yield pa.record_batch(list(convert(batch[rows])), schema=arrow_schema)
 
+    prefer_small_batches(docs.sparkSession)
     return docs.mapInArrow(convert_all, schema)
 
 
@@ -173,4 +184,5 @@ def text_function(compute: Callable[[pa.Array], pa.Array], return_type: str) ->
     def compute_all(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
 
+    prefer_small_batches(SparkSession.active())
     return compute_all

@@ -7,9 +7,9 @@ file's vocabulary. That is ten times as fast as ``tokenizers`` itself, which run
 
 import json
 import os
+from array import array
 from collections.abc import Callable, Iterable
 from functools import cache, partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +28,7 @@ VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 DELETE = 0x7F
 # The first bytes of the two-byte characters from U+00C0 on, none of which is white space.
 LETTER_LEADS = range(0xC3, 0xE0)
-MAX_REMEMBERED_TOKENS = 2**21
+MAX_REMEMBERED_TOKENS = 2**20
 FRAGMENTS_PER_CALL = 1000
 # The pattern matcher of tiktoken overflows its stack on a million blanks in a row.
 MAX_QUICK_CHARS = 100_000
@@ -98,8 +98,11 @@ class _FragmentEncoder:
 
 
 def _id_lists(lists: Iterable[list[int]]) -> pa.ListArray:
-    lists = list(lists)
-    return lists_of(np.fromiter(chain.from_iterable(lists), np.uint32), bounds_of(np.fromiter(map(len, lists), int)))
+    ids, bounds = array("I"), [0]
+    for own in lists:
+        ids.fromlist(own)
+        bounds.append(len(ids))
+    return lists_of(np.array(ids, np.uint32), np.array(bounds))
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
