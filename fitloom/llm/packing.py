@@ -5,7 +5,7 @@ pieces of each length leaves the executors; a piece finds its sequence from its
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,8 @@ PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, token_ids
 RUN_SCHEMA = ", ".join(f"{name} bigint" for name in Run._fields)
 # Larger slices than elsewhere, because each one costs a lookup table of the fragments met so far.
 ENCODING_SLICE_BYTES = 3 * 2**20
-PIECES_PER_SHARD = 20_000
-MIN_SHARDS = 1024
+MIN_SHARD_PIECES, MAX_SHARD_PIECES = 100, 20_000
+WANTED_SHARDS = 4096
 
 
 def tokenize_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path: str | None = None) -> DataFrame:
@@ -63,7 +63,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int, key: Sequence[str] = ("doc_i
     saved = store(pieces.drop("sequence_id", "offset"))
     counts = dict(saved.groupBy("length").count().collect())
     runs = local_frame(saved.sparkSession, best_fit_decreasing(counts, capacity), RUN_SCHEMA)
-    ranked = _rank_by_length(saved, key, max(MIN_SHARDS, math.ceil(sum(counts.values()) / PIECES_PER_SHARD)))
+    ranked = _rank_by_length(saved, key, counts)
     placed = ranked.join(F.broadcast(runs), "length").where("first_rank <= rank and rank < end_rank")
     place = F.col("rank") - F.col("first_rank")
     return placed.select(
@@ -101,11 +101,13 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -
     )
 
 
-def _rank_by_length(pieces: DataFrame, key: Sequence[str], n_shards: int) -> DataFrame:
+def _rank_by_length(pieces: DataFrame, key: Sequence[str], counts: Mapping[int, int]) -> DataFrame:
     """Number the pieces of each length shard by shard, since the full ones alone may be most of the corpus."""
-    draw = F.xxhash64(*key)
-    shard = F.pmod(draw, n_shards)
-    rows = pieces.select("length", draw.alias("draw"), shard.alias("shard"), F.struct("*").alias("row"))
+    per_shard = min(max(sum(counts.values()) / WANTED_SHARDS, MIN_SHARD_PIECES), MAX_SHARD_PIECES)
+    needed = ((length, math.ceil(count / per_shard)) for length, count in counts.items())
+    n_shards = local_frame(pieces.sparkSession, needed, "length bigint, n_shards bigint")
+    drawn = pieces.select("length", F.xxhash64(*key).alias("draw"), F.struct("*").alias("row"))
+    rows = drawn.join(F.broadcast(n_shards), "length").withColumn("shard", F.pmod("draw", "n_shards"))
     sizes = rows.groupBy("length", "shard").count()
     before = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
     numbered = rows.withColumn("number", F.row_number().over(Window.partitionBy("length", "shard").orderBy("draw")))
