@@ -39,6 +39,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 NAMING_ATTRIBUTES = ("id", "class", "role", "itemprop")
+# A name like "no-sidebar" says what lies beside an element, not what it is.
+LAYOUT_REMARK = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
 
 
 class _Element(NamedTuple):
@@ -117,7 +119,7 @@ class _Blocks:
         titles = [0, *accumulate(tag == "h1" for _, _, tag, *_ in self._blocks)]
         changes = [0] * len(chars)
         for first, end in self._furniture:
-            # What holds the title and most of the page is a wrapper with a misleading name, like "has-sidebar".
+            # What holds the title and most of the page is only a wrapper, such as a form around everything.
             if titles[first] == titles[end] or 2 * (chars[end] - chars[first]) <= chars[-1]:
                 changes[first] += 1
                 changes[end] -= 1
@@ -145,5 +147,6 @@ class _Blocks:
 def _read_attributes(attributes: str) -> tuple[set[str], bool]:
     """The words by which an element is named, and whether it is hidden."""
     values = dict(ATTRIBUTE.findall(attributes))
-    names = {word for name in NAMING_ATTRIBUTES if name in values for word in re.findall("[a-z]+", values[name])}
-    return names, "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    naming = LAYOUT_REMARK.sub("", " ".join(values.get(name, "") for name in NAMING_ATTRIBUTES))
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    return set(re.findall("[a-z]+", naming)), is_hidden

@@ -46,7 +46,7 @@ CASES = {
         <aside>{OTHER}</aside></main><form><p>{OTHER}<textarea></form>x</textarea></form><footer>{OTHER}""",
         ["Title", ONE, "Short.", TWO],
     ),
-    "a wrapper is not furniture": (f"<form><div class=has-sidebar><h1>Title</h1><p>{ONE}</div></form>", ["Title", ONE]),
+    "a wrapper is not furniture": (f"<form><h1>Title</h1><div class=has-sidebar><p>{ONE}</div></form>", ["Title", ONE]),
     "markup and references": (
         """<!DOCTYPE html><title>x</title><ARTICLE><script>var a = "</p><p>no";</SCRIPT>
         <style>p{}</style><!-- <p>no -->
