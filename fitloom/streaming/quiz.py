@@ -121,7 +121,9 @@ class QuizJob:
     def _revisited(self, late: DataFrame, batch_id: int) -> DataFrame | None:
         """The archived moves of late users, from the quiz that their earliest new move falls into."""
         moment, earliest = F.struct(*MOMENT), F.col("earliest")
-        start = F.when(F.col("opened") < earliest, F.col("opened.sent_at"))
+        # Only the latest opening is known. A move from before that may belong to a quiz of any age.
+        opened = F.coalesce("opened", earliest)
+        start = F.when(opened <= earliest, opened.sent_at)
         reaching = late.select("user_id", "earliest", F.unix_micros(start).alias("horizon"))
         if (within_reach := reach_of_late_rows(reaching)) is None:
             return None
