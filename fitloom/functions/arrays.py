@@ -11,13 +11,17 @@ from pyspark.sql.types import ArrayType, DataType
 from fitloom.functions.numbers import ColumnOrName, as_column
 
 
-def bind(body: Callable[[Column], Column], **values: Column) -> Column:
-    """Evaluate ``values`` once per row and hand them to ``body`` as the fields of a struct.
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once per row and hand it to ``body``.
 
     An expression used inside an array lambda is otherwise evaluated again for every element.
     """
-    fields = F.struct(*(value.alias(name) for name, value in values.items()))
-    return F.transform(F.array(fields), body)[0]
+    return F.transform(F.array(value), body)[0]
+
+
+def bind(body: Callable[[Column], Column], **values: Column) -> Column:
+    """:func:`let` for several values, which ``body`` gets as the fields of a struct."""
+    return let(F.struct(*(value.alias(name) for name, value in values.items())), body)
 
 
 def constant_array(values: Sequence, element_type: DataType) -> Column:

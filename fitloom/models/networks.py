@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 from fitloom.arrow import from_matrix, local_frame, to_matrix
 from fitloom.functions.numbers import ColumnOrName
 
+
+def sigmoid(values: np.ndarray) -> np.ndarray:
+    """The logistic function, without overflow."""
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
 ACTIVATIONS = {
     "identity": lambda sums: sums,
     "relu": lambda sums: np.maximum(sums, 0),
     "elu": lambda sums: np.maximum(sums, 0) + np.expm1(np.minimum(sums, 0)),
+    "sigmoid": sigmoid,
     "tanh": np.tanh,
 }
 _LAYER_SCHEMA = "layer_no int, activation string, weights array<array<double>>, bias array<double>"
