@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from fitloom.llm.text_arrays import places_of, runs_of
+from fitloom.models.networks import sigmoid
 from fitloom.models.quasi_newton import Evaluation, minimize_together
 
 NEIGHBOURHOOD = 3
@@ -86,8 +87,3 @@ class LineCrf:
 
     def _passed_on(self, odds: np.ndarray) -> np.ndarray:
         return np.logaddexp(odds + self.coupling, 0) - np.logaddexp(odds, self.coupling)
-
-
-def sigmoid(values: np.ndarray) -> np.ndarray:
-    """The logistic function, without overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * values)

@@ -9,6 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from fitloom.models.networks import sigmoid
+
 # The symbol that ends a text also pads the context at its start.
 BOUNDARY = 0
 CONTEXT = 2
@@ -96,8 +98,8 @@ def contrastive_gradient(model: LogBilinear, examples: np.ndarray, samples: np.n
     history = model.contexts.take(contexts, axis=0).reshape(-1, CONTEXT * width)
     predicted = (history @ model.positions).reshape(*targets.shape, width)
     real, fake = model.outputs.take(targets, axis=0), model.outputs.take(samples, axis=0)
-    real_errors = _chance(np.einsum("gew,gew->ge", predicted, real) + model.biases[targets] - shift) - 1
-    fake_errors = _chance(predicted @ fake.mT + (model.biases[samples] - shift)[:, None])
+    real_errors = sigmoid(np.einsum("gew,gew->ge", predicted, real) + model.biases[targets] - shift) - 1
+    fake_errors = sigmoid(predicted @ fake.mT + (model.biases[samples] - shift)[:, None])
 
     predicted_errors = (real_errors[..., None] * real + fake_errors @ fake).reshape(-1, width)
     slopes = (
@@ -110,10 +112,6 @@ def contrastive_gradient(model: LogBilinear, examples: np.ndarray, samples: np.n
     return np.concatenate(slopes, dtype=model.biases.dtype)
 
 
-def _chance(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
-
-
 def _add_rows(like: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Sum ``values`` into the given rows of a flattened table of zeros."""
     width = like.size // len(like)

@@ -17,11 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from fitloom.functions.arrays import bind
+from fitloom.functions.arrays import bind, let
 from fitloom.llm.html_blocks import BLOCK_TYPE, split_blocks
 from fitloom.llm.stop_words import STOP_WORDS
 from fitloom.llm.text_arrays import text_function
-from fitloom.llm.text_statistics import let
 
 GOOD, BAD, DOUBTFUL, SHORT, HEADING = "GBDSH"
 WORD = r"\p{L}+"

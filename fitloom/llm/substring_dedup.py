@@ -9,11 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrays import or_empty
+from fitloom.functions.arrays import let, or_empty
 from fitloom.llm.corpus import anonymous_texts, identified_texts
 from fitloom.llm.gear_chunks import cut_chunks
 from fitloom.llm.text_arrays import Texts, map_texts, owners_of, places_of, seen_before
-from fitloom.llm.text_statistics import let
 from fitloom.operators.joins import lookup_join
 
 CHUNK_SCHEMA = "doc_id bigint, chunk int, start int, n_bytes int, n_words int, digest bigint"

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitloom.functions.arrays import indices
+from fitloom.functions.arrays import indices, let
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
@@ -40,11 +40,6 @@ def text_statistics(text: Column) -> Column:
     return let(all_words, lambda words: let(worded_lines, lambda lines: describe(words, lines)))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often the array lambdas in ``body`` use it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _characters_of(text: Column, character_class: str) -> Column:
     return F.length(F.concat_ws("", F.regexp_extract_all(text, F.lit(f"{character_class}+"), 0)))
 

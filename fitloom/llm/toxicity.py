@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from fitloom.llm import abuse_lists
 from fitloom.llm.corpus import binary_labels, collect_sample, identified_texts, sample_documents
 from fitloom.llm.label_model import LabelModel
-from fitloom.llm.line_crf import sigmoid
 from fitloom.llm.text_arrays import Texts, map_texts, text_function, text_slices
 from fitloom.llm.voters import N_FOLDS, Ballots, Lexicons, Voters, Words, fold_of, mine_lexicons
 from fitloom.models.logistic import PRECONDITIONER_DAMPING
+from fitloom.models.networks import sigmoid
 from fitloom.models.quasi_newton import Evaluation, minimize_together
 from fitloom.storage import store
 
