@@ -13,7 +13,6 @@ from fitloom.functions.arrays import let, or_empty
 from fitloom.llm.corpus import anonymous_texts, identified_texts
 from fitloom.llm.gear_chunks import cut_chunks
 from fitloom.llm.text_arrays import Texts, map_texts, owners_of, places_of, seen_before
-from fitloom.operators.joins import lookup_join
 
 CHUNK_SCHEMA = "doc_id bigint, chunk int, start int, n_bytes int, n_words int, digest bigint"
 
@@ -52,7 +51,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 24, reach: int =
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"), F.sum("n_words").alias("n_words")
     )
     remainder = F.when(F.col("spans").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("spans")))
-    marked = lookup_join(texts, removals, "doc_id", "left").unionByName(anonymous_texts(docs), allowMissingColumns=True)
+    marked = texts.join(removals, "doc_id", "left").unionByName(anonymous_texts(docs), allowMissingColumns=True)
     return marked.withColumn("remainder", remainder).select(
         "doc_id",
         F.col("remainder").alias("text"),
