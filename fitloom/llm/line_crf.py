@@ -2,14 +2,15 @@
 
 A labelling scores the evidence of its good lines, plus a coupling for each two neighbours that agree. A line's
 evidence is linear in its own features and in those of the lines before and after it. With two labels, every
-forward and backward message is a single log odds, and all chains of a batch advance together.
+forward and backward message is a single log odds. The messages of all chains in a batch come from one prefix scan,
+so a document of a million lines costs no more than a million lines of short documents.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from fitloom.llm.text_arrays import places_of, runs_of
+from fitloom.llm.text_arrays import places_of
 from fitloom.models.networks import sigmoid
 from fitloom.models.quasi_newton import Evaluation, minimize_together
 
@@ -18,16 +19,6 @@ TOLERANCE = 1e-3
 MAX_STEPS = 2000
 
 
-class Chains:
-    """How consecutive lines form chains."""
-
-    def __init__(self, bounds: np.ndarray):
-        places = places_of(bounds)
-        self.followers = np.flatnonzero(places)
-        by_place = self.followers[np.argsort(places[self.followers], kind="stable")]
-        self.steps = np.split(by_place, runs_of(places[by_place])[1:-1])
-
-
 @dataclass(frozen=True)
 class LineCrf:
     """``weights`` has three columns: for a line's own features, the previous line's, and the next line's."""
@@ -38,14 +29,13 @@ class LineCrf:
     @classmethod
     def fit(cls, features: np.ndarray, good: np.ndarray, bounds: np.ndarray, penalty: float = 1.0) -> "LineCrf":
         """Maximise the likelihood of the labelled chains, less ``penalty / 2`` times the squared parameters."""
-        chains = Chains(bounds)
 
         def model(point: np.ndarray) -> LineCrf:
             return cls(point[:-1].reshape(-1, NEIGHBOURHOOD), float(point[-1]))
 
         def evaluate(points: list[np.ndarray]) -> list[Evaluation]:
             (point,) = points
-            loss, gradient = model(point).loss(features, good, chains)
+            loss, gradient = model(point).loss(features, good, bounds)
             return [Evaluation(loss + penalty / 2 * point @ point, gradient + penalty * point, np.ones_like(point))]
 
         start = np.zeros(features.shape[1] * NEIGHBOURHOOD + 1)
@@ -53,13 +43,14 @@ class LineCrf:
 
     def marginals(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each line's probability of being good, given its whole chain."""
-        evidence, forward, backward = self._messages(features, Chains(bounds))
+        evidence, forward, backward = self._messages(features, _followers(bounds))
         return sigmoid(forward + backward - evidence)
 
-    def loss(self, features: np.ndarray, good: np.ndarray, chains: Chains) -> tuple[float, np.ndarray]:
+    def loss(self, features: np.ndarray, good: np.ndarray, bounds: np.ndarray) -> tuple[float, np.ndarray]:
         """The negative log likelihood of the labels, and its gradient in the weights and the coupling."""
-        evidence, forward, backward = self._messages(features, chains)
-        second, first = chains.followers, chains.followers - 1
+        second = _followers(bounds)
+        first = second - 1
+        evidence, forward, backward = self._messages(features, second)
         agreements = np.sum(good[first] == good[second])
         # Summing the lines out from left to right leaves one factor per line, taken with the next line bad.
         stay_bad = np.zeros(len(good))
@@ -73,17 +64,40 @@ class LineCrf:
         residuals[first, 1], residuals[second, 2] = residuals[second, 0], residuals[first, 0]
         return loss, np.append(features.T @ residuals, agreeing.sum() - agreements)
 
-    def _messages(self, features: np.ndarray, chains: Chains) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _messages(self, features: np.ndarray, followers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A line's log odds by its own evidence, with all earlier lines, and with all later lines."""
         evidence, as_previous, as_next = self.weights.T @ features.T
-        evidence[chains.followers] += as_previous[chains.followers - 1]
-        evidence[chains.followers - 1] += as_next[chains.followers]
-        forward, backward = evidence.copy(), evidence.copy()
-        for lines in chains.steps:
-            forward[lines] += self._passed_on(forward[lines - 1])
-        for lines in reversed(chains.steps):
-            backward[lines - 1] += self._passed_on(backward[lines])
-        return evidence, forward, backward
-
-    def _passed_on(self, odds: np.ndarray) -> np.ndarray:
-        return np.logaddexp(odds + self.coupling, 0) - np.logaddexp(odds, self.coupling)
+        evidence[followers] += as_previous[followers - 1]
+        evidence[followers - 1] += as_next[followers]
+        # One coupling per gap before, between and after the lines. At 0 it lets nothing pass into the next chain.
+        couplings = np.zeros(len(evidence) + 1)
+        couplings[followers] = self.coupling
+        from_earlier = _received(evidence, couplings[1:])
+        from_later = _received(evidence[::-1], couplings[-2::-1])[::-1]
+        return evidence, evidence + from_earlier, evidence + from_later
+
+
+def _followers(bounds: np.ndarray) -> np.ndarray:
+    """The lines that are not the first of their chain."""
+    return np.flatnonzero(places_of(bounds))
+
+
+def _received(evidence: np.ndarray, couplings: np.ndarray) -> np.ndarray:
+    """The log odds that each line gets from all those before it, given every line's coupling with the next."""
+    steps = np.array([[couplings, evidence], [np.zeros(len(evidence)), evidence + couplings]])
+    return _odds_along(steps)[:-1]
+
+
+def _odds_along(steps: np.ndarray) -> np.ndarray:
+    """Even odds, and then the log odds after each step. ``steps[new label, old label]`` are log potentials.
+
+    Merging the steps in pairs gives every second result from a problem of half the size.
+    """
+    odds = np.zeros(steps.shape[-1] + 1)
+    if steps.shape[-1] > 1:
+        first, second = steps[..., :-1:2], steps[..., 1::2]
+        merged = np.logaddexp(second[:, :1] + first[:1], second[:, 1:] + first[1:])
+        odds[::2] = _odds_along(merged - merged[0, 0])
+    bad, good = np.logaddexp(steps[:, 0, ::2], steps[:, 1, ::2] + odds[:-1:2])
+    odds[1::2] = good - bad
+    return odds

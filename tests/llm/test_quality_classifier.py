@@ -1,11 +1,12 @@
 import random
+import time
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from fitloom.llm.line_crf import Chains, LineCrf
+from fitloom.llm.line_crf import LineCrf
 from fitloom.llm.line_features import describe_lines
 from fitloom.llm.quality_classifier import QualityClassifier
 from tests.llm.support import ODD_TEXTS, documents, graded_corpus, prose
@@ -42,12 +43,21 @@ def test_marginals_and_likelihood_equal_the_sums_over_all_labellings():
     labellings = np.array(list(product((0, 1), repeat=7)))
     weights = np.array(list(map(weight, labellings)))
     assert crf.marginals(FEATURES, BOUNDS) == pytest.approx(weights @ labellings / weights.sum())
-    assert crf.loss(FEATURES, GOOD, Chains(BOUNDS))[0] == pytest.approx(-np.log(weight(GOOD) / weights.sum()))
+    assert crf.loss(FEATURES, GOOD, BOUNDS)[0] == pytest.approx(-np.log(weight(GOOD) / weights.sum()))
+
+
+def test_a_chain_of_a_million_lines_is_quick_and_keeps_its_precision():
+    crf, features = model(POINT), np.random.default_rng(1).normal(size=(10**6, 2))
+    started = time.process_time()
+    marginals = crf.marginals(features, np.array([0, len(features)]))
+    assert time.process_time() - started < 10
+    # What lies hundreds of lines back has no influence left.
+    assert marginals[-500:] == pytest.approx(crf.marginals(features[-1000:], np.array([0, 1000]))[-500:], abs=1e-12)
 
 
 def test_the_gradient_matches_finite_differences():
     def loss(point):
-        return model(point).loss(FEATURES, GOOD, Chains(BOUNDS))
+        return model(point).loss(FEATURES, GOOD, BOUNDS)
 
     slopes = [(loss(POINT + step)[0] - loss(POINT - step)[0]) / 2e-6 for step in 1e-6 * np.eye(len(POINT))]
     assert loss(POINT)[1] == pytest.approx(slopes, abs=1e-6)
