@@ -51,7 +51,9 @@ def store(df: DataFrame, path: str | None = None, partition_by: Sequence[str] =
     spark = df.sparkSession
     path = path or scratch_path(spark, "table")
     df.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(df.schema).parquet(path).select(df.columns)
+    # Partition columns come back last. Quoted names restore the order even where one holds a dot.
+    quoted = [f"`{name.replace('`', '``')}`" for name in df.columns]
+    return spark.read.schema(df.schema).parquet(path).select(quoted)
 
 
 def cut_lineage(df: DataFrame, iteration: int) -> DataFrame:
