@@ -19,6 +19,7 @@ from fitloom.llm.best_fit import Run, best_fit_decreasing
 from fitloom.llm.corpus import ids_and_texts
 from fitloom.llm.text_arrays import binaries_of, bounds_of, owners_of, places_of, prefer_small_batches, text_slices
 from fitloom.llm.tokenizing import load_tokenizer, text_encoder
+from fitloom.operators.joins import HotKeys
 from fitloom.storage import store
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
@@ -102,11 +103,15 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -
 
 
 def _rank_by_length(pieces: DataFrame, key: Sequence[str], counts: Mapping[int, int]) -> DataFrame:
-    """Number the pieces of each length shard by shard, since the full ones alone may be most of the corpus."""
+    """Number the stored pieces of each length shard by shard, since the full ones alone may be most of the corpus.
+
+    The copies of a much repeated piece are dealt out by their place in the file, which a retried task finds again.
+    """
     per_shard = min(max(sum(counts.values()) / WANTED_SHARDS, MIN_SHARD_PIECES), MAX_SHARD_PIECES)
     needed = ((length, math.ceil(count / per_shard)) for length, count in counts.items())
     n_shards = local_frame(pieces.sparkSession, needed, "length bigint, n_shards bigint")
-    drawn = pieces.select("length", F.xxhash64(*key).alias("draw"), F.struct("*").alias("row"))
+    lane = F.pmod(F.hash(pieces.metadataColumn("_metadata")["row_index"]), HotKeys.of(pieces, key).lanes())
+    drawn = pieces.select("length", F.xxhash64(*key, lane).alias("draw"), F.struct("*").alias("row"))
     rows = drawn.join(F.broadcast(n_shards), "length").withColumn("shard", F.pmod("draw", "n_shards"))
     sizes = rows.groupBy("length", "shard").count()
     before = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")

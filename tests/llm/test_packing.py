@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fitloom.llm.best_fit import best_fit_decreasing
@@ -96,3 +97,14 @@ def test_every_token_is_packed_once_whatever_the_partitioning(spark, many_tasks)
     assert_rows(pack_best_fit(packed.repartition(5), 64), placed)
     sequences = {row.sequence_id: row.token_ids for row in assemble_sequences(packed).collect()}
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.token_ids) for row in placed)
+
+
+def test_the_copies_of_one_piece_are_numbered_by_many_tasks(spark, many_tasks):
+    rows = [(at if at % 3 == 0 else -1, 0, 1 + at % 10 if at % 3 == 0 else 4) for at in range(9000)]
+    pieces = documents(spark, rows, "doc_id bigint, piece int, size bigint").withColumn("length", F.col("size"))
+    packed = pack_best_fit(pieces, 10)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    placed = packed.withColumn("task", F.spark_partition_id()).collect()
+    assert_packed_by_best_fit(placed, 10)
+    loads = Counter(row.task for row in placed if row.doc_id == -1)
+    assert loads.total() == 6000 and max(loads.values()) < 3000
