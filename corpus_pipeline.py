@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. Its result is written to the cluster's shared folder and
 read back, so a lost executor costs a task of one stage, never the stages before it.
+
+All stages read whole texts of any length, and give no rows for no rows. All but the last hand on every column
+unchanged, whatever its name and with its nulls.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +19,47 @@ from fitloom.storage import scratch_path, store
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the line-by-line quality model rejects. It learns from the labels in ``sf_dir``."""
+    """Drop what the line-by-line quality model rejects. It learns from the labels in ``sf_dir``.
+
+    Null, empty and blank texts go. A score at the threshold stays. Rows that repeat or lack an id are judged like
+    any other.
+    """
     return fit_quality_classifier(docs, sf_dir).keep_good(docs)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep the one with the largest id.
+
+    A null text equals an empty one. Of rows with one id, that with the greatest text stands for all. Rows without
+    an id stay.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by sharing three quarters of their five-word shingles, keep the one with the smallest id."""
+    """Of texts linked by sharing three quarters of their five-word shingles, keep the one with the smallest id.
+
+    Exactly three quarters is a link. Null, empty and blank texts are linked with nothing and stay, as do rows without
+    an id. Of rows with one id, that with the greatest text stands for all.
+    """
     return drop_near_duplicates(docs, threshold=0.75, shingle_words=5)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin and repeat documents until every source has an equal share of the characters, and shuffle them."""
+    """Thin and repeat documents until every source has an equal share of the characters, and shuffle them.
+
+    Null is a source like any other. Null and empty texts are drawn at their source's rate, but a source without any
+    characters goes. Repeated rows each get the same number of copies, and a row without an id draws by its text.
+    """
     return mix_sources(docs, source_rates(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document's copy, with its token ids and its place in a sequence."""
+    """One row per piece of a document's copy, with its token ids and its place in a sequence.
+
+    A null or empty text is the end id alone. Every row is packed, repeated or without an id, and a hash of id and
+    piece decides between equal lengths. Columns other than ``doc_id`` and ``text`` are ignored.
+    """
     return pack_best_fit(tokenize_pieces(docs, SEQUENCE_TOKENS, END_ID), SEQUENCE_TOKENS)
 
 
