@@ -3,9 +3,13 @@
 Given the hidden label, each voter depends on at most one other, along the tree of the strongest remaining
 correlations (Chow and Liu, 1968). Two voters that say the same thing are thus not counted twice. Expectation
 maximisation learns the tree and the rates from how often each pattern of votes occurs.
+
+Voters who all miss the same kind of positive should come with one that pools their terms. Only through such a hub can
+the tree see that their silences are one, and without it they overrule the few who notice that kind.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -17,6 +21,12 @@ TOLERANCE = 1e-9
 NO_PARENT = -1
 
 
+class _Fit(NamedTuple):
+    model: "LabelModel"
+    beliefs: np.ndarray
+    merit: float
+
+
 @dataclass(frozen=True)
 class LabelModel:
     """``rates[label, parent's vote, voter]`` is the chance of a flag. A voter without a parent uses vote 0."""
@@ -27,11 +37,20 @@ class LabelModel:
 
     @classmethod
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> "LabelModel":
-        """Learn from patterns of ``votes`` seen ``counts`` times. ``labels`` holds 0, 1, or NaN where unknown."""
-        beliefs = np.where(np.isnan(labels), 1 - 0.5 ** votes.sum(axis=1), labels)
-        _, beliefs = cls._maximize(votes, counts, labels, beliefs, np.full(votes.shape[1], NO_PARENT))
-        parents = _dependency_tree(votes, np.array([1 - beliefs, beliefs]) * counts)
-        return cls._maximize(votes, counts, labels, beliefs, parents)[0]
+        """Learn from patterns of ``votes`` seen ``counts`` times. ``labels`` holds 0, 1, or NaN where unknown.
+
+        The tree is grown from two starts, and the better fit wins: from a model of independent voters, which sees
+        through noisy ones, and from the mere number of flags, which holds no silence against a document.
+        """
+        votes, counts, labels = _with_prior_documents(votes, counts, labels)
+
+        def with_tree(beliefs: np.ndarray) -> _Fit:
+            parents = _dependency_tree(votes, np.array([1 - beliefs, beliefs]) * counts)
+            return cls._maximize(votes, counts, labels, beliefs, parents)
+
+        by_flags = np.where(np.isnan(labels), _prior_belief(votes), labels)
+        independent = cls._maximize(votes, counts, labels, by_flags, np.full(votes.shape[1], NO_PARENT))
+        return max(map(with_tree, (independent.beliefs, by_flags)), key=lambda fit: fit.merit).model
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """For each row of votes, the probability that its label is 1."""
@@ -45,7 +64,7 @@ class LabelModel:
     @classmethod
     def _maximize(
         cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, beliefs: np.ndarray, parents: np.ndarray
-    ) -> tuple["LabelModel", np.ndarray]:
+    ) -> _Fit:
         """Iterate until the objective stops rising, which it must, being bounded."""
         parent_votes = _parent_votes(votes, parents)
         occasions, prior_rates, best = np.array([~parent_votes, parent_votes]), PRIOR_RATES[:, None, None], -np.inf
@@ -60,7 +79,7 @@ class LabelModel:
             prior = PRIOR_DOCUMENTS * (prior_rates * np.log(rates) + (1 - prior_rates) * np.log1p(-rates)).sum()
             objective = likelihood + prior + np.log(model.prevalence * (1 - model.prevalence))
             if objective - best <= TOLERANCE * abs(objective):
-                return model, beliefs
+                return _Fit(model, beliefs, objective - np.sum(parents != NO_PARENT) * _edge_cost(counts))
             best = objective
 
     def _log_joint(self, votes: np.ndarray) -> np.ndarray:
@@ -69,16 +88,41 @@ class LabelModel:
         return classes + np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
 
 
+def _prior_belief(votes: np.ndarray) -> np.ndarray:
+    """Each flag halves the chance that a document is negative."""
+    return 1 - 0.5 ** votes.sum(axis=1)
+
+
+def _with_prior_documents(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Add to each pattern a few imagined documents that are labelled by :func:`_prior_belief`.
+
+    Agreements cannot tell whether voters who flag apart from all others are right. Without this, one or two labels
+    would settle that for all their flags.
+    """
+    patterns = np.unique(votes, axis=0)
+    positive = PRIOR_DOCUMENTS * _prior_belief(patterns)
+    return (
+        np.vstack([votes, patterns, patterns]),
+        np.concatenate([counts, PRIOR_DOCUMENTS - positive, positive]),
+        np.append(labels, np.repeat([0, 1], len(patterns))),
+    )
+
+
 def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
     return votes[:, parents] & (parents != NO_PARENT)
 
 
+def _edge_cost(weights: np.ndarray) -> float:
+    """What the Bayesian information criterion charges for the two further rates of a voter with a parent."""
+    return np.log(weights.sum() + 2)
+
+
 def _dependency_tree(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Prim's spanning forest by conditional mutual information, without the edges that the BIC rejects."""
+    """Prim's spanning forest by conditional mutual information, without the edges that gain less than they cost."""
     states = np.array([~votes, votes], float)
     joint = np.einsum("lr,ari,brj->labij", weights, states, states, optimize=True) + 1e-12
     expected = joint.sum(2, keepdims=True) * joint.sum(1, keepdims=True) / joint.sum((1, 2), keepdims=True)
-    gains = (joint * np.log(joint / expected)).sum(axis=(0, 1, 2)) - np.log(weights.sum() + 2)
+    gains = (joint * np.log(joint / expected)).sum(axis=(0, 1, 2)) - _edge_cost(weights)
     parents, best = np.full(len(gains), NO_PARENT), np.zeros(len(gains))
     waiting = np.ones(len(gains), bool)
     while waiting.any():

@@ -41,6 +41,17 @@ def test_the_label_model_finds_accuracies_and_a_copying_voter_without_labels():
     assert echoed == pytest.approx(alone, abs=0.02)
 
 
+@pytest.mark.parametrize(("n_refuted", "is_trusted"), [(0, True), (10, False)])
+def test_voters_who_flag_apart_from_a_pooled_bloc_are_trusted_until_labels_refute_them(n_refuted, is_trusted):
+    rng = np.random.default_rng(0)
+    votes, labels = np.zeros((1000, 8), bool), np.full(1000, np.nan)
+    votes[:15, :2] = True
+    votes[15:100, 3:] = rng.random((85, 5)) < 0.85
+    votes[:, 2] = votes[:, 3:].any(axis=1)
+    labels[:n_refuted] = 0
+    assert (LabelModel.fit(votes, np.ones(1000), labels).posterior(votes[:1]) > 0.5) == is_trusted
+
+
 def test_voters_match_words_stems_and_patterns():
     voters = Voters.of({"words": ["oaf"], "stems": ["dolt*"]}, {"threats": PATTERNS["threats"]})
     texts = ["An OAF!", "a loaf", "“Doltish,” I said", "I'll hurt you", "oaf " + "calm " * 300, None]
