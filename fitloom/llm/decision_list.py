@@ -2,13 +2,15 @@
 
 import operator
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.sources.state import read_state, write_state
+
 # One row in so many is set aside for pruning.
 PRUNING_PERIOD = 3
 
@@ -78,6 +80,17 @@ class DecisionList:
             rules.append(max(supported, key=net_gain))
             open_rows &= ~rules[-1].covers(features)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "DecisionList":
+        """Read what :meth:`save` wrote."""
+        state = read_state(spark, path)
+        rules = (Rule(tuple(Condition(**part) for part in rule["conditions"]), rule["keep"]) for rule in state["rules"])
+        return cls(tuple(rules), state["keep_otherwise"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the rules as JSON into a new folder."""
+        write_state(spark, asdict(self), path)
+
     def verdict(self, features: Mapping[str, Column]) -> Column:
         """Whether a row is kept, as one ordered ``CASE WHEN``."""
         return self._case(features, [rule.keep for rule in self.rules], self.keep_otherwise)

@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.llm import log_bilinear
@@ -21,6 +21,7 @@ from fitloom.llm.corpus import ids_and_texts
 from fitloom.llm.text_arrays import binaries_of, bounds_of, lists_of, map_texts, sums_of
 from fitloom.llm.word_counts import COUNTING_SLICE_BYTES, SMOOTHING, WordClasses, WordCounts, tokenize
 from fitloom.operators.joins import lookup_join
+from fitloom.sources.state import read_state, write_state
 from fitloom.storage import store
 
 # Shards train side by side, and their parameters are averaged. The first rounds, which end at these shards, are
@@ -59,6 +60,29 @@ class LanguageModel:
         parameters = _train_network(docs, classes, math.ceil(counts.n_tokens / training.shard_tokens), training)
         return cls(counts, classes, log_bilinear.LogBilinear.of(parameters, len(classes.masses), training.width))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """Open what :meth:`save` wrote. The counts stay a table."""
+        state = read_state(spark, f"{path}/network")
+        return cls(
+            WordCounts(spark.read.parquet(f"{path}/counts"), state["n_tokens"], state["n_distinct"]),
+            WordClasses(state["words"], state["endings"], np.array(state["masses"])),
+            log_bilinear.LogBilinear(*(np.array(values, np.float32) for values in state["parameters"])),
+        )
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write two new folders under ``path``: the ``counts`` as Parquet, and the ``network`` as JSON."""
+        self.counts.table.write.parquet(f"{path}/counts")
+        state = {
+            "n_tokens": self.counts.n_tokens,
+            "n_distinct": self.counts.n_distinct,
+            "words": self.classes.words,
+            "endings": self.classes.endings,
+            "masses": self.classes.masses.tolist(),
+            "parameters": [values.tolist() for values in self.network],
+        }
+        write_state(spark, state, f"{path}/network")
+
     def score(self, docs: DataFrame, listed_words: int = 2**18) -> DataFrame:
         """For each row: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 

@@ -5,13 +5,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.llm.corpus import binary_labels, collect_sample, sample_documents
 from fitloom.llm.line_crf import LineCrf
 from fitloom.llm.line_features import N_FEATURES, describe_lines
 from fitloom.llm.text_arrays import bounds_of, lists_of, sums_of, text_function, text_slices
+from fitloom.sources.state import read_state, write_state
 
 QUALITY_THRESHOLD = 0.3
 # Lines inherit their document's label. Chains of several documents show the model that a label can change.
@@ -50,6 +51,16 @@ class QualityClassifier:
         chain_bounds = np.append(bounds_of(sizes)[:-1:DOCUMENTS_PER_CHAIN], len(features))
         return cls(LineCrf.fit(features, np.repeat(sample["label"].to_numpy() == 1, sizes), chain_bounds))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityClassifier":
+        """Read what :meth:`save` wrote."""
+        state = read_state(spark, path)
+        return cls(LineCrf(np.array(state["weights"]), state["coupling"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as JSON into a new folder."""
+        write_state(spark, {"weights": self.crf.weights.tolist(), "coupling": self.crf.coupling}, path)
+
     def assess(self, text: Column) -> Column:
         """A struct of ``line_scores``, the marginals of the lines with a word, and ``score``, their mean by length.
 

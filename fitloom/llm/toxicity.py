@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.llm import abuse_lists
@@ -21,6 +21,7 @@ from fitloom.llm.voters import N_FOLDS, Ballots, Lexicons, Voters, Words, fold_o
 from fitloom.models.logistic import PRECONDITIONER_DAMPING
 from fitloom.models.networks import sigmoid
 from fitloom.models.quasi_newton import Evaluation, minimize_together
+from fitloom.sources.state import read_state, write_state
 from fitloom.storage import store
 
 TOXICITY_THRESHOLD = 0.3
@@ -80,6 +81,28 @@ class ToxicityClassifier:
         targets = np.where(np.isnan(_labels(sample)), posterior, _labels(sample))
         return cls(panels[-1], label_model, accuracies, _fit_regression(sample, panels, targets))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityClassifier":
+        """Read what :meth:`save` wrote."""
+        state = read_state(spark, path)
+        voters = Voters.of(state["lexicons"], state["patterns"])
+        label_model = LabelModel(state["prevalence"], np.array(state["parents"]), np.array(state["rates"]))
+        return cls(voters, label_model, state["accuracies"], np.array(state["weights"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the voters, mined ones included, and both models as JSON into a new folder."""
+        lexicons, patterns = self.voters.definitions()
+        state = {
+            "lexicons": lexicons,
+            "patterns": patterns,
+            "accuracies": self.accuracies,
+            "prevalence": self.label_model.prevalence,
+            "parents": self.label_model.parents.tolist(),
+            "rates": self.label_model.rates.tolist(),
+            "weights": self.weights.tolist(),
+        }
+        write_state(spark, state, path)
+
     def probability(self, text: Column) -> Column:
         """The chance that a text is toxic. A null or empty text gets that of a text without any signs."""
 

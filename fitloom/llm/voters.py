@@ -83,6 +83,13 @@ class Voters:
         terms, bits = pa.array(memberships.keys(), pa.string()), np.array([*memberships.values(), 0])
         return cls([*lexicons, *patterns], terms, bits, stem_lengths, list(patterns.values()))
 
+    def definitions(self) -> tuple[Lexicons, Mapping[str, str]]:
+        """The lexicons and patterns from which :meth:`of` makes these voters again."""
+        n_lexicons = len(self.names) - len(self.patterns)
+        held = (self.terms.take(np.flatnonzero(self.memberships >> voter & 1)) for voter in range(n_lexicons))
+        lexicons = {name: terms.to_pylist() for name, terms in zip(self.names, held)}
+        return lexicons, dict(zip(self.names[n_lexicons:], self.patterns))
+
     def poll(self, words: Words) -> Ballots:
         """Let every voter see every text."""
         stems = (pc.utf8_slice_codeunits(words.distinct, 0, length) for length in self.stem_lengths)

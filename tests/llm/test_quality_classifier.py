@@ -74,6 +74,12 @@ def test_held_out_junk_goes_and_prose_stays_with_its_columns(spark, corpus, clas
     assert sorted(classifier.keep_good(docs).collect()) == sorted(docs.where("doc_id % 4 > 0").collect())
 
 
+def test_a_saved_classifier_gives_the_same_scores(spark, corpus, classifier, out):
+    docs = documents(spark, [row[:2] for row in corpus[:20]])
+    classifier.save(spark, out)
+    assert sorted(QualityClassifier.load(spark, out).score(docs).collect()) == sorted(classifier.score(docs).collect())
+
+
 def test_lines_are_labelled_one_by_one_and_weigh_by_their_length(spark, classifier):
     rng = random.Random(1)
     good = [prose(rng, 40).replace("\n", " ") for _ in range(6)]

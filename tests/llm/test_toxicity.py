@@ -11,6 +11,7 @@ from fitloom.llm.label_model import LabelModel
 from fitloom.llm.toxicity import ToxicityClassifier
 from fitloom.llm.voters import Voters, Words
 from tests.llm.support import ODD_TEXTS, documents, prose
+from tests.support import assert_rows
 
 LABEL_SCHEMA = "doc_id bigint, toxic int"
 LISTED = "idiot moron loser scum trash worthless pathetic disgusting".split()
@@ -60,13 +61,16 @@ def test_voters_match_words_stems_and_patterns():
 
 
 @pytest.mark.parametrize(("insults", "n_labels"), [(LISTED, 0), (UNLISTED, 300)])
-def test_unlabelled_documents_are_told_apart(spark, insults, n_labels):
+def test_unlabelled_documents_are_told_apart_by_a_fresh_and_a_saved_model(spark, out, insults, n_labels):
     calm = prose(random.Random(1), 100_000)
     odd = [(-1 - at, text) for at, text in enumerate([*ODD_TEXTS, calm])]
     late_outburst = (504, " ".join([calm, *insults]))
     docs = documents(spark, [*corpus(insults), late_outburst, *odd, odd[0], (None, "calm")])
     known = [(doc_id, int(doc_id % 7 == 0)) for doc_id in range(n_labels)]
     labels = documents(spark, [*known, (1, 1), (1, 0), (400, None), (None, 1)], LABEL_SCHEMA)
-    scored = ToxicityClassifier.fit(docs, labels).score(docs).collect()
+    classifier = ToxicityClassifier.fit(docs, labels)
+    scored = classifier.score(docs).collect()
     assert len(scored) == 510 and all(0 <= row.score <= 1 for row in scored)
     assert {row.doc_id for row in scored if row.score >= 0.3} == set(range(0, 505, 7))
+    classifier.save(spark, out)
+    assert_rows(ToxicityClassifier.load(spark, out).score(docs), scored)
