@@ -6,6 +6,7 @@ Spark's own listing would skip empty files and all names that begin with a dot o
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from itertools import groupby
 
@@ -19,6 +20,7 @@ from fitloom.session import over_all_tasks
 from fitloom.sources.hadoop import Folder
 from fitloom.storage import materialize
 
+WRITE_BUFFER_BYTES = 2**18
 _ENTRY_SCHEMA = "path string, length bigint, is_folder boolean"
 
 
@@ -85,18 +87,25 @@ def write_tree(df: DataFrame, root: str, order: Sequence[str] = ()) -> None:
             if not target.startswith(f"{base}/"):
                 raise ValueError(f"The path {path!r} leads out of the tree.")
             system.create_dir(posixpath.dirname(target))
-            draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
-            with system.open_output_stream(draft) as stream:
+            with new_file(system, target) as stream:
                 for part in parts:
                     contents = pa.ListArray.from_arrays([0, len(part)], part["content"].fill_null(b""))
                     stream.write(pc.binary_join(contents, b"")[0].as_buffer())
-            system.move(draft, target)
         yield from ()
 
     ordered = over_all_tasks(df, "path").sortWithinPartitions("path", *order).select("path", "content")
     ordered.mapInArrow(write_files, "path string").write.format("noop").mode("append").save()
 
 
+@contextmanager
+def new_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A stream into a hidden draft, which gets the name ``path`` once it is complete."""
+    draft = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
+    with system.open_output_stream(draft, buffer_size=WRITE_BUFFER_BYTES) as stream:
+        yield stream
+    system.move(draft, path)
+
+
 def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """Inside a task, the file system of a :class:`Folder`'s address and the path within it."""
     if uri.startswith("file:"):

@@ -9,6 +9,7 @@ SCHEMAS = {
         nums array<struct<box array<array<int>>, text string>>,
         detections array<struct<x_min int, y_min int, x_max int, y_max int, score double,
             box_frames array<array<float>>, quad_frames array<array<float>>>>""",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
     "dialogues": "dialogue_id bigint, movie_id bigint, data_split string, dialogue string, genres string",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
