@@ -5,8 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.llm.conversations import repair_conversations
 from fitloom.llm.corpus import in_fold
 from fitloom.llm.exact_dedup import find_exact_duplicates
+from fitloom.llm.filter_audit import FilterAudit, matches, too_many_capitals, too_repetitive, too_short
 from fitloom.llm.jaccard import find_near_duplicates
 from fitloom.llm.language_model import LanguageModel
 from fitloom.llm.main_text import extract_main_text
@@ -16,16 +18,22 @@ from fitloom.llm.quality_classifier import QUALITY_THRESHOLD, QualityClassifier
 from fitloom.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from fitloom.llm.substring_dedup import remove_repeated_passages
 from fitloom.llm.toxicity import TOXICITY_THRESHOLD, ToxicityClassifier
+from fitloom.llm.warc import MIN_REVISIT_BYTES, archived_pages, read_warc, resolve_revisits, write_warc
 from fitloom.sources.tables import load_table, spread
+from fitloom.storage import scratch_path
 
 __all__ = [
     "exact_duplicates",
+    "filter_interactions",
     "language_model_scores",
     "near_duplicates",
     "packed_pieces",
+    "page_archive_index",
     "page_articles",
+    "pages_from_archives",
     "quality_rule_verdicts",
     "quality_scores",
+    "repaired_conversations",
     "source_mixture",
     "texts_without_repeats",
     "toxicity_scores",
@@ -112,6 +120,64 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = TOXIC
     return _predictions(classifier.score(docs), TOXICITY_HOLDOUT, threshold)
 
 
+def filter_interactions(
+    spark: SparkSession,
+    data_dir: str,
+    min_words: int = 200,
+    min_distinct_percent: int = 50,
+    max_capital_percent: int = 3,
+    forbidden: str = "[#$%&*|]",
+) -> DataFrame:
+    """Per language, what five filters remove in each of their 120 orders, and how many good and toxic texts go.
+
+    A fails short texts, B repetitive ones, C those with many capitals, D those with a forbidden symbol, and E copies.
+    """
+    failures = {
+        "A": too_short(min_words),
+        "B": too_repetitive(min_distinct_percent),
+        "C": too_many_capitals(max_capital_percent),
+        "D": matches(forbidden),
+    }
+    docs = spread(load_table(spark, data_dir, "documents").select("doc_id", "text", "lang"), "doc_id")
+    marks = load_table(spark, data_dir, "labels").selectExpr("doc_id", "quality = 1 AS good", "toxic = 1 AS toxic")
+    return FilterAudit.of(docs, failures, "E", F.col("lang"), marks).funnels()
+
+
+def page_archive_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, min_revisit_bytes: int = MIN_REVISIT_BYTES
+) -> DataFrame:
+    """Write the pages as WARC files, read those back, and list each page's record with its place.
+
+    The size and the SHA-1 are taken from the payload as it is read, which for a revisit is that of its response.
+    """
+    output_dir = output_dir or scratch_path(spark, "archives")
+    write_warc(spread(load_table(spark, data_dir, "pages"), "page_id"), output_dir, min_revisit_bytes)
+    entries = archived_pages(read_warc(spark, output_dir)).select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        F.col("page_id").alias("refers_to"),
+        *("path", "offset", "length", "record_id", "original_id"),
+    )
+    resolved = resolve_revisits(entries, ["payload_bytes", "payload_digest", "refers_to"])
+    refers_to = F.when(F.col("record_type") == "revisit", F.col("refers_to"))
+    located = resolved.withColumns({"refers_to": refers_to, "path": F.substring_index("path", "/", -1)})
+    return located.drop("record_id", "original_id")
+
+
+def pages_from_archives(spark: SparkSession, input_path: str, strict: bool = True) -> DataFrame:
+    """Turn WARC files into a table of pages. A revisit gets the html of its response, read as UTF-8."""
+    records = archived_pages(read_warc(spark, input_path, strict=strict))
+    pages = resolve_revisits(records.select("page_id", "url", "payload", "record_type", "record_id", "original_id"))
+    return pages.select("page_id", "url", F.make_valid_utf8(F.col("payload").cast("string")).alias("html"))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the blank and repeated turns of every conversation, and restore its order of speakers at the least cost."""
+    return repair_conversations(load_table(spark, data_dir, "conversations"))
+
+
 def _predictions(scored: DataFrame, holdout: tuple[int, int], threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", in_fold(*holdout).alias("held_out"), "score", predicted.alias("predicted"))

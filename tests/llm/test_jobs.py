@@ -20,6 +20,8 @@ from tests.llm.test_packing import assert_packed_by_best_fit, expected_pieces
 from tests.llm.test_quality_rules import COUNTS, counted
 from tests.support import assert_rows, read_table, run_sql, runs
 
+JOBS_WITH_SQL = (jobs.exact_duplicates, jobs.near_duplicates, jobs.filter_interactions)
+
 
 def remainder(doc_id, folds):
     return zlib.crc32(str(doc_id).encode()) % folds
@@ -38,9 +40,7 @@ def held_out_accuracy(ran, label, fold, folds):
     return np.mean([row.predicted == truth[row.doc_id] for row in ran.rows if row.held_out and row.doc_id in truth])
 
 
-@pytest.mark.parametrize(
-    "job", [pytest.param(job, marks=runs(job)) for job in (jobs.exact_duplicates, jobs.near_duplicates)]
-)
+@pytest.mark.parametrize("job", [pytest.param(job, marks=runs(job)) for job in JOBS_WITH_SQL])
 def test_job_matches_its_sql(ran, job):
     columns, expected = run_sql(job, ran.folder)
     assert ran.columns == columns
@@ -130,9 +130,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tables):
     assert_packed_by_best_fit(packed, 1024)
 
 
-def test_empty_tables_give_no_rows(spark, data_root, tmp_path):
-    for name in ("documents", "labels", "pages"):
+def test_empty_tables_give_no_rows(spark, data_root, tmp_path, tmp_path_factory):
+    for name in ("conversations", "documents", "labels", "pages"):
         pq.write_table(pq.read_table(data_root / f"sf0.001/{name}.parquet").slice(0, 0), tmp_path / f"{name}.parquet")
-    every = [corpus_pipeline.run, *(getattr(jobs, name) for name in jobs.__all__)]
+    every = dict.fromkeys([corpus_pipeline.run, *(getattr(jobs, name) for name in jobs.__all__)], tmp_path)
+    every[jobs.pages_from_archives] = tmp_path_factory.mktemp("archives")
     with ThreadPoolExecutor(5) as pool:
-        assert list(pool.map(lambda job: job(spark, str(tmp_path)).collect(), every)) == [[]] * len(every)
+        assert list(pool.map(lambda job: job(spark, str(every[job])).collect(), every)) == [[]] * len(every)
