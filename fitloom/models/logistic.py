@@ -20,6 +20,7 @@ from fitloom.functions.arrays import argmax, constant_array
 from fitloom.functions.numbers import ColumnOrName, as_column
 from fitloom.models.blocks import Blocks, Design, pack_features
 from fitloom.models.quasi_newton import Evaluation, minimize_together
+from fitloom.persistence import Saveable
 
 MAX_CLASSES = 10_000
 # Weights up to this number are sent to every task. Larger models are kept as tables: see table_logistic.
@@ -71,11 +72,12 @@ class Classes:
 
 
 @dataclass(frozen=True)
-class LogisticModel:
-    """One row of ``weights`` per score, with the intercept last."""
+class LogisticModel(Saveable):
+    """One row of ``weights`` per score, with the intercept last, and the ``objective`` that they reach."""
 
     classes: Classes
     weights: np.ndarray
+    objective: float | None = None
 
     def probabilities(self, features: ColumnOrName) -> Column:
         """Each row's class probabilities, in the order of ``classes.labels``."""
@@ -131,7 +133,8 @@ def fit_nested_logistic(
             sums = blocks.sum(terms, n_values=2 * sum(point.size for point in points))
             return [_penalised(point, penalty, *sums[3 * at : 3 * at + 3]) for at, point in enumerate(points)]
 
-        return [LogisticModel(classes, w) for w in minimize_together(evaluate, starts, tolerance, max_steps)]
+        best = minimize_together(evaluate, starts, tolerance, max_steps)
+        return [LogisticModel(classes, point, float(there.value)) for point, there in zip(best, evaluate(best))]
 
 
 def _log_probabilities(design: Design, weights: np.ndarray, n_classes: int) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Preconditioned L-BFGS for objectives whose every evaluation is a pass over a table.
 
-The search itself sees only inner products of the gradient and its history (Chen, Wang and Zhou, 2014). They are sums
-over the weights, so one method and one stopping rule serve weights in memory and weights in a table.
+A direction needs only inner products of the gradient and its history (Chen, Wang and Zhou, 2014). They are sums over
+the weights, so one method and one stopping rule serve weights in memory and weights in a table.
 """
 
 import warnings
@@ -31,27 +31,25 @@ class Evaluation(NamedTuple):
 
 
 class Position(NamedTuple):
-    """Where a search stands: the weights and their history in any form, the value, and :func:`inner_products`."""
+    """Where a search stands: the weights and their history in any form, the value, and the way on with its slope."""
 
     state: Any
     value: float
-    cross: np.ndarray
-    gram: np.ndarray
+    direction: np.ndarray
+    slope: float
 
 
 class Trial(NamedTuple):
-    """A move from ``state``: a combination of its slopes divided by its scales, plus one of its earlier moves."""
+    """A move from ``state`` by a multiple of its direction."""
 
     state: Any
-    of_slopes: np.ndarray
-    of_moves: np.ndarray
+    move: np.ndarray
 
 
 class _InMemory(NamedTuple):
     point: np.ndarray
-    scales: np.ndarray
-    slopes: np.ndarray
-    moves: np.ndarray
+    gradient: np.ndarray
+    history: list[tuple[np.ndarray, np.ndarray]]
 
 
 def memory_for(n_weights: int) -> int:
@@ -65,6 +63,15 @@ def inner_products(scales: np.ndarray, slopes: np.ndarray, moves: np.ndarray) ->
     return [moves @ slopes.T, scaled @ scaled.T]
 
 
+def combined_direction(cross: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, float]:
+    """From :func:`inner_products`, the direction as shares of the scaled slopes and of the moves, and its slope."""
+    products, slopes = np.vstack([gram, cross]), np.eye(len(gram))
+    history = list(zip(np.eye(len(products))[len(gram) :], slopes[1:]))
+    return _direction(
+        slopes[0], history, lambda slope: np.pad(slope, (0, len(cross))), lambda move, slope: move @ products @ slope
+    )
+
+
 def search_together(
     attempt: Callable[[list[Trial]], list[Position]], starts: Sequence[Position], tolerance: float, max_steps: int
 ) -> list[Any]:
@@ -96,20 +103,13 @@ def minimize_together(
     """:func:`search_together` for weights that are arrays."""
 
     def position(point: np.ndarray, found: Evaluation, before: _InMemory | None = None) -> Position:
-        slopes, moves = found.gradient.reshape(1, -1), np.zeros((0, point.size))
-        if before:
-            kept = memory_for(point.size) - 1
-            slopes = np.vstack([slopes, slopes - before.slopes[0], before.slopes[1 : kept + 1]])
-            moves = np.vstack([(point - before.point).ravel(), before.moves[:kept]])
-        state = _InMemory(point, np.broadcast_to(found.scales, point.shape).ravel(), slopes, moves)
-        return Position(state, found.value, *inner_products(*state[1:]))
-
-    def moved(state: _InMemory, of_slopes: np.ndarray, of_moves: np.ndarray) -> np.ndarray:
-        move = of_slopes @ state.slopes / state.scales + of_moves @ state.moves
-        return state.point + move.reshape(state.point.shape)
+        history = [(point - before.point, found.gradient - before.gradient), *before.history] if before else []
+        state = _InMemory(point, found.gradient, history[: memory_for(point.size)])
+        way_on = _direction(found.gradient, state.history, lambda slope: slope / found.scales, np.vdot)
+        return Position(state, found.value, *way_on)
 
     def attempt(trials: list[Trial]) -> list[Position]:
-        points = [moved(*trial) for trial in trials]
+        points = [trial.state.point + trial.move for trial in trials]
         return list(map(position, points, evaluate(points), (trial.state for trial in trials)))
 
     origins = list(map(position, starts, evaluate(list(starts))))
@@ -119,12 +119,11 @@ def minimize_together(
 def _search(here: Position, tolerance: float, max_steps: int) -> Generator[Trial, Position, Any]:
     values = deque([np.inf, here.value], maxlen=PROGRESS_WINDOW + 1)
     for _ in range(max_steps):
-        (of_slopes, of_moves), step = _direction(here), 1.0
-        slope = here.gram[0] @ of_slopes + here.cross[:, 0] @ of_moves
+        slope, step = here.slope, 1.0
         if values[0] - here.value <= tolerance * here.value or -slope <= 1e-4 * tolerance * here.value:
             return here.state
         while True:
-            there = yield Trial(here.state, step * of_slopes, step * of_moves)
+            there = yield Trial(here.state, step * here.direction)
             if there.value <= here.value + SUFFICIENT_DECREASE * step * slope:
                 break
             step = _shorter_step(step, slope, there.value - here.value)
@@ -141,17 +140,24 @@ def _shorter_step(step: float, slope: float, rise: float) -> float:
     return step * min(0.5, max(0.1, -slope * step / (2 * (rise - slope * step))))
 
 
-def _direction(here: Position) -> tuple[np.ndarray, np.ndarray]:
-    """The two-loop recursion, on coefficients. Moves along which the objective did not curve upwards are skipped."""
-    of_slopes, of_moves, curvatures = -np.eye(len(here.gram))[0], np.zeros(len(here.cross)), here.cross.diagonal(1)
-    usable = np.flatnonzero(curvatures > 0)
-    shares = np.zeros_like(of_moves)
-    for age in usable:
-        shares[age] = here.cross[age] @ of_slopes / curvatures[age]
-        of_slopes[age + 1] -= shares[age]
-    if len(usable):
-        of_slopes *= curvatures[usable[0]] / here.gram[usable[0] + 1, usable[0] + 1]
-    for age in usable[::-1]:
-        along_turn = here.gram[age + 1] @ of_slopes + here.cross[:, age + 1] @ of_moves
-        of_moves[age] = shares[age] - along_turn / curvatures[age]
-    return of_slopes, of_moves
+def _direction(
+    gradient: np.ndarray,
+    history: Sequence[tuple[np.ndarray, np.ndarray]],
+    scaled: Callable[[np.ndarray], np.ndarray],
+    dot: Callable[[np.ndarray, np.ndarray], float],
+) -> tuple[np.ndarray, float]:
+    """The two-loop recursion over moves and the turns of the gradient during them, the latest first.
+
+    Moves along which the objective did not curve upwards are skipped.
+    """
+    usable = [(move, turn, curvature) for move, turn in history if (curvature := dot(move, turn)) > 0]
+    rest, shares = -gradient, []
+    for move, turn, curvature in usable:
+        shares.append(dot(move, rest) / curvature)
+        rest -= shares[-1] * turn
+    direction = scaled(rest)
+    for _, turn, curvature in usable[:1]:
+        direction *= curvature / dot(scaled(turn), turn)
+    for move, turn, curvature in reversed(usable):
+        direction += (shares.pop() - dot(direction, turn) / curvature) * move
+    return direction, dot(direction, gradient)
