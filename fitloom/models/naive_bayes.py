@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from fitloom.models.logistic import Classes
 from fitloom.operators.joins import lookup_join, with_totals
+from fitloom.persistence import Saveable
 
 
 @dataclass(frozen=True)
-class GaussianNaiveBayes:
+class GaussianNaiveBayes(Saveable):
     """Per feature, arrays of class ``means`` and ``variances``; per class, the log density of an all-zero row."""
 
     classes: Classes

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from fitloom.functions.numbers import divide_or
 from fitloom.functions.text import tokenize
 from fitloom.operators.joins import enrich
+from fitloom.persistence import Saveable
 
 # The summed valence s is squashed into -1..1 as s / sqrt(s * s + COMPOUND_DAMPING).
 COMPOUND_DAMPING = 15
 
 
-class LexiconSentiment(Transformer):
+class LexiconSentiment(Transformer, Saveable):
     """A pipeline stage that scores all texts of each group together, by a table of ``word`` and ``valence``.
 
     It returns the word count, the shares of positive, negative and neutral words, and a compound score. The texts
@@ -27,6 +28,10 @@ class LexiconSentiment(Transformer):
         self._text = text
         self._by = list(by)
 
+    def arguments(self) -> dict:
+        """The word list is saved with the stage."""
+        return {"word_list": self._valences, "text": self._text, "by": self._by}
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         words = dataset.select(*self._by, F.explode_outer(tokenize(self._text, "words")).alias("word"))
         valence, total = F.col("valence"), F.sum("valence")
