@@ -163,3 +163,9 @@ def exact_logistic(x, labels, penalty=1.0, multinomial=True):
             step /= 2
         weights -= step
     return classes, lambda rows: chances(np.column_stack([rows, np.ones(len(rows))]), weights)
+
+
+def pairwise_auc(scored):
+    """The ROC area of pairs of truth and score, by comparing every positive with every negative."""
+    truth, scores = np.array(list(scored), float).T
+    return (np.sign(scores[truth == 1, None] - scores[truth == 0]).mean() + 1) / 2
