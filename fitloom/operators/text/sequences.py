@@ -89,7 +89,8 @@ def normalize_terms(
 ) -> DataFrame:
     """Tokens to base-form ``terms``, by a table of ``word``, ``is_stop`` and ``lemma``.
 
-    Stop words are dropped. A word without a lemma, listed or not, loses one of the endings instead.
+    Stop words are dropped. A word without a lemma, listed or not, loses one of the endings instead. That
+    takes a single pass, and suits a handful of endings; tables of suffix rules are for :mod:`.stemming`.
     """
     if rules.stop_words or rules.stop_language:
         tokens = remove_stop_words(tokens, rules.stop_words, rules.stop_language)
