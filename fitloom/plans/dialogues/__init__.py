@@ -3,14 +3,17 @@
 from fitloom.plans.dialogues.cleaning import clean_dialogue_files, dialogue_clean, smooth_tfidf
 from fitloom.plans.dialogues.genres import genre_count_classifier, genre_tfidf_classifier, genre_vector_classifier
 from fitloom.plans.dialogues.scripts import group_text_concat, read_script_files
+from fitloom.plans.dialogues.words import dialogue_word_vectors, suffix_table_stemming
 
 __all__ = [
     "clean_dialogue_files",
     "dialogue_clean",
+    "dialogue_word_vectors",
     "genre_count_classifier",
     "genre_tfidf_classifier",
     "genre_vector_classifier",
     "group_text_concat",
     "read_script_files",
     "smooth_tfidf",
+    "suffix_table_stemming",
 ]

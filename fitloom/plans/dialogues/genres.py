@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from fitloom.functions.draws import Draws
 from fitloom.models.logistic import fit_logistic
 from fitloom.models.text_classifier import TextClassifier, with_term_vectors
+from fitloom.models.word_vectors import WordVectors
 from fitloom.operators.joins import with_totals
 from fitloom.operators.metrics import accuracy
 from fitloom.operators.text.vocabulary import build_vocabulary
 from fitloom.operators.text.weights import TfIdf
-from fitloom.operators.vectors.documents import LatentTopics
-from fitloom.plans.dialogues.cleaning import MAX_DF, MIN_DF, cleaned_dialogues, count_terms
+from fitloom.plans.dialogues.cleaning import MAX_DF, MIN_DF, clean_words, cleaned_dialogues, count_terms
 from fitloom.sources.delimited import write_delimited
 from fitloom.storage import materialize, scratch_path
 
@@ -49,14 +49,11 @@ def genre_tfidf_classifier(
 
 
 def genre_vector_classifier(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Learn a dense vector for each training dialogue without its label, and predict the genre from it."""
+    """Learn word vectors without the labels, and predict each training dialogue's genre from the mean of its own."""
     dialogues = labelled_dialogues(cleaned_dialogues(spark, data_dir), 0.3, seed).where(F.col("role") != "test")
-    counts = count_terms(dialogues, ["dialogue_id"], fold=False)
-    weights = TfIdf.fit(counts, dialogues.count(), "smooth", MIN_DF).transform(counts, "dialogue_id")
-    vocabulary = materialize(build_vocabulary(counts, min_df=MIN_DF))
-    sparse = materialize(with_term_vectors(dialogues.drop("clean_text"), "dialogue_id", weights, "weight", vocabulary))
-    topics = LatentTopics.fit(sparse, "terms", vocabulary.count(), VECTOR_SIZE, seed=seed)
-    dense = materialize(sparse.withColumn("doc_vector", topics.apply("terms")).drop("terms"))
+    keys = ["dialogue_id", "role", "label"]
+    means = WordVectors.fit(dialogues, clean_words(), VECTOR_SIZE, seed=seed).embed(dialogues, keys, clean_words())
+    dense = materialize(means.select(*keys, F.col("mean_vector").alias("doc_vector")))
     model = fit_logistic(
         dense.where(_is_fit()), "doc_vector", "label", VECTOR_SIZE, penalty=VECTOR_PENALTY, tolerance=1e-6
     )

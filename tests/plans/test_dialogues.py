@@ -1,10 +1,12 @@
 import json
 import math
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from fitloom.plans import dialogues
@@ -89,3 +91,31 @@ def test_learned_vectors_predict_held_out_genres(ran):
     assert holdout.role_accuracy.iloc[0] > (holdout.label == fit.label.mode()[0]).mean() + 0.1
     classes, chances = exact_logistic(np.stack(fit.doc_vector), list(fit.label), penalty=1e-5)
     assert (np.array(classes)[chances(vectors).argmax(axis=1)] == result.predicted).mean() > 0.99
+
+
+@runs(dialogues.dialogue_word_vectors, on="large_tables")
+def test_words_that_mark_one_genre_lie_together(ran):
+    texts = [(text.split(), set(genres)) for _, text, genres in cleaned(ran.folder).values()]
+    assert_rows([row[:2] for row in ran.rows], Counter(word for words, _ in texts for word in words).items())
+    assert pq.read_table(ran.out).num_rows == len(ran.rows)
+    labelled = [(set(words), genres) for words, genres in texts if genres]
+    holding, sizes = (Counter(name for text in labelled for name in text[side]) for side in (0, 1))
+    marked = defaultdict(set)
+    for (word, genre), n in Counter(pair for text in labelled for pair in product(*text)).items():
+        if n >= 20 and n / holding[word] >= 2 * sizes[genre] / len(labelled):
+            marked[word].add(genre)
+    words, vectors = zip(*((row.word, row.word_vector) for row in ran.rows if row.word in marked))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = (units @ units.T - 2 * np.eye(len(units))).argmax(axis=1)
+    assert units.shape[1] == 100 and len(words) > 200
+    assert np.mean([bool(marked[word] & marked[words[other]]) for word, other in zip(words, nearest)]) > 0.85
+
+
+@runs(dialogues.suffix_table_stemming)
+def test_every_dialogue_is_written_in_base_forms(ran):
+    written, expected = pq.read_table(f"{ran.out}/dialogues").to_pylist(), Counter()
+    for row in ran.rows:
+        expected[row.base_form] += row.occurrences
+    assert Counter(term for row in written for term in row["terms"]) == expected
+    lengths = {key: len(text.split()) for key, (_, text, _) in cleaned(ran.folder).items()}
+    assert {row["dialogue_id"]: len(row["terms"]) for row in written} == lengths
