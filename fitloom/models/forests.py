@@ -1,28 +1,53 @@
-"""MLlib's random forests, for array features and labels of any type.
+"""Random forests whose trees grow in full.
 
-Trees grow until their leaves would get too small. Since a leaf must also hold a share of the rows, a tree has a
-bounded number of them, and the forest fits in memory however many rows it learns from.
+Such a forest has about as many nodes as trees times rows, which MLlib would have to hold on the driver. Here it is
+a table from the start: see :mod:`fitloom.models.trees` for its columns.
 """
 
 import math
-from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.arrays import is_finite_vector
+from fitloom.functions.draws import Draws
+from fitloom.functions.numbers import is_finite, truncating_div
 from fitloom.models.logistic import Classes
-from fitloom.storage import materialize
+from fitloom.models.trees.crowns import grow_crowns, with_bins
+from fitloom.models.trees.splits import Rules
+from fitloom.models.trees.subtrees import grow_subtrees
+from fitloom.models.trees.walking import leaf_values
+from fitloom.operators.joins import lookup_join
+from fitloom.operators.ordering import with_row_index
+from fitloom.persistence import Saveable
+from fitloom.session import over_all_tasks, shuffle_partitions
+from fitloom.storage import materialize, store
 
-# The deepest tree that MLlib can grow.
-MAX_DEPTH = 30
-# Every task builds histograms for all open nodes, so tasks grow in size as they do in number: with n tasks, each has
-# n times this many rows.
-ROWS_PER_SQUARED_TASK = 64
+# A node is finished by one task once its draws times their features are no more than this.
+SUBTREE_VALUES = 2**20
 
-Predictor = Callable[[DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class Forest(Saveable):
+    """The ``nodes`` of all trees, for arrays of ``width`` numbers in the column ``features``."""
+
+    nodes: DataFrame
+    features: str
+    width: int
+    classes: Classes | None = None
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add the ``prediction``: the mean of a row's leaves, or the class that most of them name, the first on ties.
+
+        It is null where a feature is missing, and if there were no rows to learn from.
+        """
+        numbered = materialize(df.withColumn("_row_no", F.monotonically_increasing_id()))
+        usable = numbered.where(is_finite_vector(self.features, self.width)).select("_row_no", self.features)
+        values = leaf_values(usable.toDF("row_no", "features"), self.nodes, self.width)
+        verdict = self.classes.label(F.mode("value", deterministic=True)) if self.classes else F.avg("value")
+        predictions = values.groupBy(F.col("row_no").alias("_row_no")).agg(verdict.alias("prediction"))
+        return numbered.drop("prediction").join(predictions, "_row_no", "left").drop("_row_no")
 
 
 def fit_forest_regressor(
@@ -31,18 +56,21 @@ def fit_forest_regressor(
     features: str,
     label: str,
     trees: int = 500,
-    min_leaf_share: float = 0.01,
-    max_depth: int = MAX_DEPTH,
+    min_split_rows: int = 2,
+    tried_features: int | None = None,
     seed: int = 0,
-) -> Predictor:
-    """Fit a forest and return a function that adds its ``prediction``, null if there were no rows to learn from."""
-    rows = _training_rows(train, key, features, F.col(label).alias("label"))
-    if rows is None:
-        return lambda df: df.withColumn("prediction", F.lit(None).cast("double"))
-    model = RandomForestRegressor(
-        featuresCol="_vector", numTrees=trees, maxDepth=max_depth, minWeightFractionPerNode=min_leaf_share, seed=seed
-    ).fit(rows)
-    return lambda df: model.transform(df.withColumn("_vector", array_to_vector(features))).drop("_vector")
+    keep_draws: bool = False,
+    path: str | None = None,
+) -> Forest:
+    """Grow each tree on n draws with replacement from the n rows, and store the nodes, under ``path`` if given.
+
+    Only ``min_split_rows`` limits growth. A node tries all features unless told otherwise. Rows with a missing feature
+    or label are left out. The draws depend on the unique ``key`` and not on the partitioning; with ``keep_draws``,
+    each leaf lists the keys ``drawn`` into it.
+    """
+    rows, n_rows, width = _numbered(train.select(key, features, label))
+    rules = Rules(False, min_split_rows, tried_features or width, seed)
+    return Forest(store(_grow(rows, n_rows, width, trees, rules, keep_draws), path), features, width)
 
 
 def fit_forest_classifier(
@@ -51,39 +79,45 @@ def fit_forest_classifier(
     features: str,
     label: str,
     trees: int = 90,
-    min_leaf_share: float = 0.001,
-    max_depth: int = MAX_DEPTH,
-    seed: int = 0,
     min_split_rows: int = 15,
-) -> Predictor:
-    """Fit a forest and return a function that adds its ``prediction``, one of the training labels.
-
-    MLlib bounds the size of leaves rather than of split nodes; leaves of half the size have the same effect.
-    """
+    tried_features: int | None = None,
+    seed: int = 0,
+    keep_draws: bool = False,
+    path: str | None = None,
+) -> Forest:
+    """The same for labels of any type. By default a node tries the square root of the number of features."""
     classes = Classes.of(train, label)
-    if len(classes.labels) < 2:
-        return lambda df: df.withColumn("prediction", classes.label(F.lit(0)))
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": len(classes.labels)}}
-    class_no = classes.number(label).cast("double").alias("label", metadata=nominal)
-    forest = RandomForestClassifier(
-        featuresCol="_vector",
-        numTrees=trees,
-        maxDepth=max_depth,
-        minInstancesPerNode=math.ceil(min_split_rows / 2),
-        minWeightFractionPerNode=min_leaf_share,
-        seed=seed,
-    )
-    model = forest.fit(_training_rows(train.dropna(subset=label), key, features, class_no))
+    rows, n_rows, width = _numbered(train.select(key, features, classes.number(label)))
+    rules = Rules(True, min_split_rows, tried_features or math.isqrt(width), seed)
+    return Forest(store(_grow(rows, n_rows, width, trees, rules, keep_draws), path), features, width, classes)
 
-    def predict(df: DataFrame) -> DataFrame:
-        scored = model.transform(df.withColumn("_vector", array_to_vector(features)))
-        return scored.select(*df.columns, classes.label(F.col("prediction")).alias("prediction"))
 
-    return predict
+def _numbered(train: DataFrame) -> tuple[DataFrame, int, int]:
+    """The usable rows with a ``row_index``, their number and their width."""
+    rows = train.toDF("key", "features", "label").withColumn("label", F.col("label").cast("double"))
+    numbered = with_row_index(rows.where(is_finite_vector("features") & is_finite("label")), ["key"])
+    size = F.array_size("features")
+    n_rows, least, width = numbered.agg(F.count("*"), F.min(size), F.max(size)).first()
+    if least != width:
+        raise ValueError(f"Rows have from {least} to {width} features.")
+    return numbered, n_rows, width or 1
+
+
+def _grow(rows: DataFrame, n_rows: int, width: int, trees: int, rules: Rules, keep_draws: bool) -> DataFrame:
+    task_rows = max(SUBTREE_VALUES // width, 1)
+    picks = rows.sparkSession.range(trees * n_rows, numPartitions=shuffle_partitions(rows)).select(
+        truncating_div(F.col("id"), max(n_rows, 1)).cast("int").alias("tree_no"),
+        F.lit(0).cast("long").alias("node_no"),
+        Draws(rules.seed, "id").below("row", max(n_rows, 1)).alias("row_index"),
+    )
+    if n_rows <= task_rows:
+        return grow_subtrees(_drawn(over_all_tasks(picks, "tree_no"), rows), rules, keep_draws)
+    draws = materialize(_drawn(picks, with_bins(rows, rules.seed)))
+    crowns, handed_down = grow_crowns(draws, rules, task_rows, keep_draws)
+    return crowns.unionByName(grow_subtrees(over_all_tasks(handed_down, "tree_no", "node_no"), rules, keep_draws))
 
 
-def _training_rows(train: DataFrame, key: str, features: str, label: Column) -> DataFrame | None:
-    """The rows in a layout fixed by their keys alone, because MLlib seeds its draws by partition and position."""
-    rows = materialize(train.select(key, array_to_vector(features).alias("_vector"), label))
-    tasks = math.ceil(math.sqrt(rows.count() / ROWS_PER_SQUARED_TASK))
-    return materialize(rows.repartition(tasks, key).sortWithinPartitions(key)) if tasks else None
+def _drawn(picks: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each tree's distinct rows, with the number of times that they were picked as ``weight``."""
+    counted = picks.groupBy(picks.columns).agg(F.count("*").alias("weight"))
+    return lookup_join(counted, rows, "row_index").drop("row_index")

@@ -14,6 +14,7 @@ from fitloom.plans.rentals.pricing import (
     gradient_regression_model,
     house_price_least_squares,
     listing_price_forest,
+    price_forest_nodes,
     price_forest_regression,
 )
 from fitloom.plans.rentals.reviews import (
@@ -52,6 +53,7 @@ __all__ = [
     "listing_scaled_numbers",
     "listing_scoring_features",
     "listing_training_features",
+    "price_forest_nodes",
     "price_forest_regression",
     "price_mean_variance",
     "rank_correlations",

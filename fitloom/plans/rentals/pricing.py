@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from fitloom.functions.arrays import dot, is_finite_vector
 from fitloom.functions.numbers import clip, is_finite
-from fitloom.models.forests import MAX_DEPTH, fit_forest_classifier, fit_forest_regressor
+from fitloom.models.forests import fit_forest_classifier, fit_forest_regressor
 from fitloom.models.gradient_regression import GradientRegression, LinearModel
 from fitloom.models.least_squares import fit_ols
 from fitloom.operators.features import MinMax, assemble_features
@@ -23,6 +23,7 @@ from fitloom.storage import materialize, scratch_path
 
 ROOM_FEATURES = ["accommodates", "bathrooms", "bedrooms", "beds"]
 FOREST_FEATURES = ["accommodates", "guests_included", "bathrooms", "bedrooms", "beds", "latitude", "longitude"]
+FOREST_COLUMNS = ("listing_id", "features", "target")
 HOUSE_SCHEMA = "listing_id bigint, accommodates int, bathrooms double, bedrooms double, beds double, price double"
 FIT_SHARE = 0.8
 TARGET_RANGE = (10_000.0, 110_000.0)
@@ -78,28 +79,40 @@ def gradient_regression_model(
 
 
 def price_forest_regression(
+    spark: SparkSession, data_dir: str, trees: int = 500, min_split_rows: int = 2, seed: int = 0
+) -> DataFrame:
+    """Predict the rescaled price with a regression forest, and give its percentage error on fit and test rows."""
+    rows = _forest_rows(spark, data_dir, seed)
+    forest = fit_forest_regressor(rows.where(_has_role("fit")), *FOREST_COLUMNS, trees, min_split_rows, seed=seed)
+    predicted = forest.transform(rows).drop("features").withColumn("prediction", clip("prediction", *TARGET_RANGE))
+    return with_totals(predicted, ["role"], role_mape=mape("target", "prediction", percent=True))
+
+
+def price_forest_nodes(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     trees: int = 500,
-    min_leaf_share: float = 0.01,
-    max_depth: int = MAX_DEPTH,
+    min_split_rows: int = 2,
     seed: int = 0,
 ) -> DataFrame:
-    """Predict the rescaled price with a regression forest, and give its percentage error on fit and test rows."""
-    complete = is_finite_vector(assemble_features([*FOREST_FEATURES, "price"]))
-    listings = load_table(spark, data_dir, "listings").where(complete)
-    listings = random_split(listings, "listing_id", {"fit": FIT_SHARE, "test": 1 - FIT_SHARE}, seed, name="role")
-    ranges = MinMax.fit(listings.where(_has_role("fit")), [*FOREST_FEATURES, "price"])
-    rows = listings.select(
-        "listing_id",
-        "role",
-        ranges.scaled("price", *TARGET_RANGE).alias("target"),
-        F.array(*map(ranges.scaled, FOREST_FEATURES)).alias("features"),
+    """Grow the regression forest of the prices in full, and list its nodes with the listings drawn into each leaf.
+
+    The table in ``output_dir`` is the one from which :class:`fitloom.models.forests.Forest` scores listings.
+    """
+    train = _forest_rows(spark, data_dir, seed).where(_has_role("fit"))
+    options = {"seed": seed, "keep_draws": True, "path": output_dir}
+    return fit_forest_regressor(train, *FOREST_COLUMNS, trees, min_split_rows, **options).nodes.select(
+        "tree_no",
+        "node_no",
+        "n_rows",
+        F.col("value").alias("mean_target"),
+        F.get(F.lit(FOREST_FEATURES), F.col("feature")).alias("feature"),
+        "threshold",
+        "left_no",
+        (F.col("left_no") + 1).alias("right_no"),
+        F.col("drawn").alias("listing_ids"),
     )
-    train = rows.where(_has_role("fit"))
-    predict = fit_forest_regressor(train, "listing_id", "features", "target", trees, min_leaf_share, max_depth, seed)
-    predicted = predict(rows).drop("features").withColumn("prediction", clip("prediction", *TARGET_RANGE))
-    return with_totals(predicted, ["role"], role_mape=mape("target", "prediction", percent=True))
 
 
 def listing_price_forest(
@@ -107,8 +120,7 @@ def listing_price_forest(
     data_dir: str,
     output_dir: str | None = None,
     trees: int = 90,
-    min_leaf_share: float = 0.001,
-    max_depth: int = MAX_DEPTH,
+    min_split_rows: int = 15,
     seed: int = 0,
 ) -> DataFrame:
     """From raw listings to a validated price submission.
@@ -125,10 +137,10 @@ def listing_price_forest(
     unseen = features.scoring_table(listings.where(~_has_role("fit")), "role", "price")
 
     balanced = undersample_majority(train, "price", "listing_id", seed).withColumn("features", features.vector())
-    predict = fit_forest_classifier(balanced, "listing_id", "features", "price", trees, min_leaf_share, max_depth, seed)
+    forest = fit_forest_classifier(balanced, "listing_id", "features", "price", trees, min_split_rows, seed=seed)
     rows = train.unionByName(unseen).select("listing_id", "role", "price", features.vector().alias("features"))
     valid_mape = mape(F.when(_has_role("valid"), F.col("price")), "prediction")
-    scored = with_totals(predict(rows).drop("features"), valid_mape=valid_mape)
+    scored = with_totals(forest.transform(rows).drop("features"), valid_mape=valid_mape)
 
     report = scored.where(~_has_role("test")).groupBy("role").agg(mape("price", "prediction").alias("mape"))
     predicted = scored.where(~_has_role("fit")).withColumnRenamed("prediction", "predicted_price").drop("price")
@@ -136,6 +148,19 @@ def listing_price_forest(
     return predicted
 
 
+def _forest_rows(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
+    """The complete listings with their ``role``, and their price scaled by the fit rows' range as ``target``.
+
+    Scaling the ``features`` likewise would give the same trees, so they keep their units, and so do the thresholds.
+    """
+    complete = is_finite_vector(assemble_features([*FOREST_FEATURES, "price"]))
+    listings = load_table(spark, data_dir, "listings").where(complete)
+    listings = random_split(listings, "listing_id", {"fit": FIT_SHARE, "test": 1 - FIT_SHARE}, seed, name="role")
+    target = MinMax.fit(listings.where(_has_role("fit")), ["price"]).scaled("price", *TARGET_RANGE)
+    features = assemble_features(FOREST_FEATURES)
+    return listings.select("listing_id", "role", target.alias("target"), features.alias("features"))
+
+
 def _has_role(role: str) -> Column:
     return F.col("role") == role
 

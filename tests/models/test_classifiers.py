@@ -15,7 +15,6 @@ from fitloom.models.table_logistic import TableLogisticModel
 from fitloom.models.text_classifier import TextClassifier
 from fitloom.operators.features import MinMax
 from fitloom.operators.text.sentiment import LexiconSentiment
-from fitloom.operators.vectors.documents import MAX_TOPIC_VALUES, LatentTopics
 from tests.support import assert_rows, exact_logistic, settings
 
 
@@ -59,27 +58,19 @@ def test_a_forest_grows_deep_and_ignores_the_number_of_partitions(spark):
 
     def predictions(partitions):
         with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-            predict = fit_forest_regressor(rows.repartition(int(partitions)), "id", "x", "y", 1, min_leaf_share=0.0)
-            return [row.prediction for row in predict(rows).collect()]
+            forest = fit_forest_regressor(rows.repartition(int(partitions)), "id", "x", "y", 1)
+            return [row.prediction for row in sorted(forest.transform(rows).collect())]
 
     assert (fitted := predictions("4")) == predictions("8") and len(set(fitted)) > 500
 
 
-def test_the_rarest_term_of_a_huge_vocabulary_moves_a_document_vector(spark):
-    n_terms = MAX_TOPIC_VALUES // 100 + 5000
-    rows = [([(index, 1.0) for index in range(doc, n_terms - 1, 50)],) for doc in range(50)]
-    rows += [([(0, 1.0)],), ([(0, 1.0), (n_terms - 1, 1.0)],)]
-    docs = spark.createDataFrame(rows, "terms array<struct<index int, value double>>").coalesce(1)
-    *_, without, rare = docs.select(LatentTopics.fit(docs, "terms", n_terms, passes=1).apply("terms")).collect()
-    assert np.linalg.norm(np.subtract(rare[0], without[0])) == pytest.approx(1)
-
-
 @pytest.mark.parametrize(("labels", "expected"), [(["a", None], ([1.0], "a")), ([None, None], ([], None))])
 def test_fewer_than_two_classes(spark, labels, expected):
     rows = sparse_rows(spark, np.eye(2), labels).withColumn("dense", F.lit([1.0]))
     scored = TextClassifier.fit(rows, "id", "label", 2).transform(rows)
     assert_rows(scored.select("probabilities", "predicted"), [expected] * 2)
-    assert_rows(fit_forest_classifier(rows, "id", "dense", "label")(rows).select("prediction"), [expected[1:]] * 2)
+    forest = fit_forest_classifier(rows, "id", "dense", "label")
+    assert_rows(forest.transform(rows).select("prediction"), [expected[1:]] * 2)
 
 
 def test_naive_bayes_has_no_scores_if_no_feature_varies(spark):

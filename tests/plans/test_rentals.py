@@ -3,6 +3,7 @@ import statistics
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import pairwise
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,8 @@ import pytest
 
 from fitloom.plans import rentals
 from fitloom.plans.rentals.amenities import AMENITY_KEYWORDS
+from fitloom.plans.rentals.pricing import FOREST_FEATURES
+from tests.models.test_forests import achieved_share, leaf_of, trees_of
 from tests.support import assert_rows, finite, finite_vector, read_csv, read_table, run_sql, runs
 
 
@@ -214,3 +217,23 @@ def test_similar_reviews_are_nearly_all_true_neighbours(ran, medium_tables):
         assert np.allclose(given, cosines[[number[row.neighbour_id] for row in rows]], rtol=0, atol=1e-12)
         hits += (given >= np.partition(cosines, -11)[-11] - 1e-6).sum()
     assert hits / (10 * len(found)) > 0.93
+
+
+@runs(rentals.price_forest_nodes, trees=20)
+def test_the_node_table_holds_full_trees_and_gives_the_forest_s_predictions(ran, spark):
+    scored = sorted(rentals.price_forest_regression(spark, ran.folder, trees=20).collect())
+    listings = {row.listing_id: row for row in read_table(ran.folder, "listings")}
+    x = np.array([[getattr(listings[row.listing_id], name) for name in FOREST_FEATURES] for row in scored])
+    places = {row.listing_id: at for at, row in enumerate(scored) if row.role == "fit"}
+
+    def renamed(node):
+        feature = node.feature and FOREST_FEATURES.index(node.feature)
+        drawn = node.listing_ids and [places[key] for key in node.listing_ids]
+        assert node.right_no == (node.left_no and node.left_no + 1)
+        return SimpleNamespace(**node.asDict() | {"value": node.mean_target, "feature": feature, "drawn": drawn})
+
+    trees = trees_of(map(renamed, ran.rows))
+    assert [tree[0].n_rows for tree in trees] == [len(places)] * 20
+    assert achieved_share(trees, x, np.array([row.target for row in scored])) == pytest.approx(1)
+    means = [np.mean([leaf_of(tree, point).value for tree in trees]) for point in x]
+    assert [row.prediction for row in scored] == pytest.approx(means)
