@@ -9,7 +9,7 @@ from fitloom.operators.metrics import confusion
 from fitloom.sources.tables import SCHEMAS, load_table, table_path
 from fitloom.storage import scratch_path
 from fitloom.streaming.quiz import FIRST, SECOND, QuizJob
-from fitloom.streaming.runner import read_file_stream
+from fitloom.streaming.runner import read_file_stream, with_state_on_disk
 from fitloom.streaming.throttle import RateLimits, ThrottleJob
 
 
@@ -23,7 +23,7 @@ def throttle_message_files(
 ) -> DataFrame:
     """Decide on the messages in the Parquet files that have arrived since the last run, and return all decisions."""
     job = ThrottleJob(spark, output_dir, RateLimits(min_gap, gap_by_handler or {}))
-    job.start(read_file_stream(spark, input_path, SCHEMAS["bot_updates"], files_per_batch)).awaitTermination()
+    job.start(_arriving(spark, input_path, files_per_batch)).awaitTermination()
     return job.decisions.read().drop("sent_at")
 
 
@@ -38,7 +38,7 @@ def score_message_files(
 ) -> DataFrame:
     """Follow the quizzes in the Parquet files that have arrived since the last run, and return all closed ones."""
     job = QuizJob(spark, output_dir)
-    job.start(read_file_stream(spark, input_path, SCHEMAS["bot_updates"], files_per_batch)).awaitTermination()
+    job.start(_arriving(spark, input_path, files_per_batch)).awaitTermination()
     return job.closed_quizzes()
 
 
@@ -61,3 +61,7 @@ def quiz_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = load_table(spark, data_dir, "bot_updates").where(F.col("handler_name").isin(FIRST, SECOND))
     answers = messages.drop("sent_at", "user_id").distinct().select("true_label", F.inline(F.array_compact(given)))
     return confusion(answers, "true_label", "predicted", by=["answerer"])
+
+
+def _arriving(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
+    return read_file_stream(with_state_on_disk(spark), path, SCHEMAS["bot_updates"], files_per_batch)

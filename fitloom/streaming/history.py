@@ -8,22 +8,22 @@ from pyspark.sql import functions as F
 
 # What orders a user's messages.
 MOMENT = ("sent_at", "update_id")
-OWN_HORIZONS = 16
+OWN_HORIZONS, NAMED_USERS = 16, 2000
 
 
 def reach_of_late_rows(late: DataFrame) -> Column | None:
     """A filter on ``user_id`` and ``sent_at`` that passes each user's rows from their ``horizon`` on, and some more.
 
-    ``horizon`` is in microseconds, or null for all time; without late rows the result is ``None``. The filter is made
-    of constants, so that it reaches the Parquet scan. The users who reach back furthest get bounds of their own,
-    which keeps a single very late row from having everybody's history read.
+    ``horizon`` is in microseconds; without late rows the result is ``None``. The filter is made of constants, so that
+    it reaches the Parquet scan. The users who reach back furthest get bounds of their own, and the next ones are named
+    under a shared bound, which keeps a few very late rows from having everybody's history read.
     """
     horizons = late.groupBy("user_id").agg(F.min("horizon").alias("horizon"))
-    furthest = horizons.orderBy("horizon", "user_id").take(OWN_HORIZONS + 1)
-    recent = [_since(row.horizon) for row in furthest]
-    own = [(F.col("user_id") == row.user_id) & bound for row, bound in zip(furthest[:OWN_HORIZONS], recent)]
-    return reduce(operator.or_, own + recent[OWN_HORIZONS:]) if furthest else None
+    furthest = horizons.orderBy("horizon", "user_id").take(NAMED_USERS + 1)
+    groups = [[row] for row in furthest[:OWN_HORIZONS]] + [furthest[OWN_HORIZONS:NAMED_USERS]]
+    named = [F.col("user_id").isin([row.user_id for row in rows]) & _since(rows[0].horizon) for rows in groups if rows]
+    return reduce(operator.or_, named + [_since(row.horizon) for row in furthest[NAMED_USERS:]]) if furthest else None
 
 
-def _since(horizon: int | None) -> Column:
-    return F.lit(True) if horizon is None else F.col("sent_at") >= F.timestamp_micros(F.lit(horizon))
+def _since(horizon: int) -> Column:
+    return F.col("sent_at") >= F.timestamp_micros(F.lit(horizon))

@@ -1,19 +1,25 @@
 """Scoring chat quizzes: an opening message, then a first and a second answer to each of five questions.
 
-The quiz is a state machine, but it needs no loop. Whether or not it was in turn, a first answer leaves a second
-one awaited and any other move leaves a first one awaited, so a move is in turn if the move before it says so.
+Punctual moves advance a state machine that Spark keeps per user. Late moves and floods are replayed as a table, which
+needs no loop: whether or not it was in turn, a first answer leaves a second one awaited and any other move leaves a
+first one awaited, so a move is in turn if the move before it says so.
 """
 
+import uuid
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fitloom.operators.joins import keep_known, lookup_join, with_totals
 from fitloom.operators.ordering import Ordered
 from fitloom.sources.versioned import VersionedTable
 from fitloom.storage import materialize
 from fitloom.streaming.history import MOMENT, reach_of_late_rows
-from fitloom.streaming.runner import start_batches
+from fitloom.streaming.keyed import fold_by_user
+from fitloom.streaming.runner import save_batch, start_batches
 
 OPENING, FIRST, SECOND = "choose_mode", "first_answer", "second_answer"
 QUESTIONS = 5
@@ -22,9 +28,9 @@ MOVE_SCHEMA = (
 )
 QUIZ_SCHEMA = """start_update_id bigint, end_update_id bigint, user_id bigint,
     model_score int, first_score int, second_score int"""
-# A user's latest move, their latest opening, and the moves that count in that quiz for as long as it is open.
-USER_SCHEMA = f"""user_id bigint, latest struct<sent_at timestamp, update_id bigint>,
-    opened struct<sent_at timestamp, update_id bigint>, open_moves array<struct<{MOVE_SCHEMA}>>"""
+# The time of a user's earliest move, the time and id of their latest move and opening, and the turns and three scores
+# of an open quiz. A late move or a flood leaves the quiz in doubt until the next one opens.
+STATE_SCHEMA = "earliest bigint, latest array<bigint>, opened array<bigint>, tally array<int>, in_doubt boolean"
 
 
 def quiz_moves(messages: DataFrame) -> DataFrame:
@@ -61,7 +67,7 @@ def moves_in_turn(moves: DataFrame, questions: int = QUESTIONS) -> DataFrame:
 
 
 def score_sessions(moves: DataFrame, questions: int = QUESTIONS) -> DataFrame:
-    """Every quiz in a table of distinct moves, with the ``moves`` that count. One that never closed has no end."""
+    """Every quiz in a table of distinct moves. One that never closed has no end."""
 
     def score(kind: str, hit: str) -> Column:
         return F.count_if((F.col("handler_name") == kind) & F.col(hit)).cast("int")
@@ -72,78 +78,85 @@ def score_sessions(moves: DataFrame, questions: int = QUESTIONS) -> DataFrame:
         score(FIRST, "model_hit").alias("model_score"),
         score(FIRST, "user_hit").alias("first_score"),
         score(SECOND, "user_hit").alias("second_score"),
-        F.collect_list(F.struct(*moves.columns)).alias("moves"),
     )
 
 
+def play_on(questions: int, memory: tuple | None, moves: list) -> tuple[tuple, list[tuple]]:
+    """Take one user's state through further moves.
+
+    For each, give the quiz that it closes and, if the state cannot place the move, the time from which to replay.
+    """
+    earliest, latest, opened, tally, in_doubt = memory or (moves[0].time, [], [], [], False)
+    results = []
+    for move in moves:
+        moment, earliest, closed = [move.time, move.update_id], min(earliest, move.time), None
+        horizon = opened[0] if [] < opened <= moment else earliest
+        is_punctual = moment > latest and not move.flooded
+        if not is_punctual:
+            tally, in_doubt = ([], True) if moment > opened else (tally, in_doubt)
+        elif move.handler_name == OPENING:
+            tally, in_doubt = [0, 0, 0, 0], False
+        elif tally and move.handler_name == (FIRST, SECOND)[tally[0] % 2]:
+            gains = [1, 0, 0, move.user_hit] if tally[0] % 2 else [1, move.model_hit, move.user_hit, 0]
+            tally = [total + gain for total, gain in zip(tally, gains)]
+            if tally[0] == 2 * questions:
+                closed, tally = [opened[1], move.update_id, move.user_id, *tally[1:]], []
+        latest, opened = max(latest, moment), max(opened, moment) if move.handler_name == OPENING else opened
+        results.append((closed, None if is_punctual and not in_doubt else horizon))
+    return (earliest, latest, opened, tally, in_doubt), results
+
+
 class QuizJob:
     """Keeps a table of closed quizzes under ``path`` current.
 
-    The working state is a row per user, which holds the moves of an open quiz and is emptied when that closes.
-    Quizzes never expire and no message is too late, so all moves are also archived, but the archive is read only for
-    users with a late move. A late opening can cut a closed quiz short, which a version without an end withdraws.
+    Quizzes never expire and no message is too late, so all moves are archived as plain Parquet, but the archive is read
+    only for users with a late move. A late opening can cut a closed quiz short, which a row without an end withdraws.
     """
 
     def __init__(self, spark: SparkSession, path: str, questions: int = QUESTIONS):
-        self.users = VersionedTable(spark, f"{path}/users", USER_SCHEMA, ["user_id"])
-        self._archive = VersionedTable(spark, f"{path}/moves", MOVE_SCHEMA, ["user_id", *MOMENT], grows=True)
+        self._spark = spark
         self._quizzes = VersionedTable(spark, f"{path}/quizzes", QUIZ_SCHEMA, ["start_update_id"], grows=True)
-        self._progress_path = f"{path}/progress"
+        self._archive_path, self._progress_path = f"{path}/moves", f"{path}/progress"
         self._questions = questions
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or resume after a stop."""
-        return start_batches(quiz_moves(messages), self.absorb, self._progress_path, interval=interval)
+        advance = partial(play_on, self._questions)
+        played = fold_by_user(quiz_moves(messages), advance, STATE_SCHEMA, "closed array<bigint>, horizon bigint")
+        return start_batches(played, self._absorb, self._progress_path, interval=interval)
 
     def closed_quizzes(self) -> DataFrame:
         """The output table."""
         return self._quizzes.read().dropna(subset="end_update_id")
 
-    def absorb(self, moves: DataFrame, batch_id: int) -> None:
-        """Write the quizzes that a batch closes or changes. A batch that is delivered again changes nothing."""
-        if self.users.has(batch_id):
+    def _absorb(self, batch: DataFrame, batch_id: int) -> None:
+        """Write the quizzes that a batch closes or changes. One that is delivered again is merely archived twice."""
+        played = save_batch(self._spark, batch, f"{self._archive_path}/{batch_id}-{uuid.uuid4().hex}")
+        if self._quizzes.has(batch_id):
             return
-        self._archive.commit(moves.distinct(), batch_id)
-        replayed = arrived = self._archive.read_changes(batch_id)
-        revisited = None
-        if not self.users.is_empty():
-            active = arrived.groupBy("user_id").agg(F.min(F.struct(*MOMENT)).alias("earliest"))
-            users = materialize(lookup_join(self.users.read(), active, "user_id"))
-            is_on_time = F.col("latest") < F.col("earliest")
-            replayed = arrived.unionByName(users.where(is_on_time).select(F.inline("open_moves")))
-            if (revisited := self._revisited(users.where(~is_on_time), batch_id)) is not None:
-                replayed = materialize(replayed.unionByName(revisited).distinct())
-        quizzes = materialize(score_sessions(replayed, self._questions))
-        closed = quizzes.drop("moves").dropna(subset="end_update_id")
-        self._quizzes.commit(closed if revisited is None else self._changes(closed, revisited), batch_id)
-        self.users.commit(_user_states(replayed, quizzes), batch_id)
-
-    def _revisited(self, late: DataFrame, batch_id: int) -> DataFrame | None:
-        """The archived moves of late users, from the quiz that their earliest new move falls into."""
-        moment, earliest = F.struct(*MOMENT), F.col("earliest")
-        # Only the latest opening is known. A move from before that may belong to a quiz of any age.
-        opened = F.coalesce("opened", earliest)
-        start = F.when(opened <= earliest, opened.sent_at)
-        reaching = late.select("user_id", "earliest", F.unix_micros(start).alias("horizon"))
-        if (within_reach := reach_of_late_rows(reaching)) is None:
+        fields = (F.col("closed")[at].alias(name) for at, name in enumerate(StructType.fromDDL(QUIZ_SCHEMA).names))
+        closed = played.dropna(subset="closed").select(*fields)
+        if (revisited := self._revisited(played.dropna(subset="horizon"))) is not None:
+            closed = self._revised(closed, materialize(revisited))
+        self._quizzes.commit(closed, batch_id)
+
+    def _revisited(self, unplaced: DataFrame) -> DataFrame | None:
+        """The archived moves of some users, from the quiz that their earliest unplaced move falls into."""
+        moment = F.struct(*MOMENT)
+        late = unplaced.groupBy("user_id").agg(F.min(moment).alias("earliest"), F.min("horizon").alias("horizon"))
+        if (within_reach := reach_of_late_rows(late)) is None:
             return None
-        history = lookup_join(self._archive.read(batch_id).where(within_reach), reaching.drop("horizon"), "user_id")
-        reopened = F.max(F.when((F.col("handler_name") == OPENING) & (moment < earliest), moment))
-        bounded = with_totals(history, ["user_id"], reopened=reopened)
+        archive = self._spark.read.schema(MOVE_SCHEMA).parquet(self._archive_path, recursiveFileLookup=True)
+        history = lookup_join(archive.where(within_reach), late, "user_id", spread_by="update_id")
+        recent = history.where(F.unix_micros("sent_at") >= F.col("horizon")).drop("horizon").distinct()
+        reopened = F.max(F.when((F.col("handler_name") == OPENING) & (moment < F.col("earliest")), moment))
+        bounded = with_totals(recent, ["user_id"], reopened=reopened)
         return bounded.where(moment >= F.coalesce("reopened", "earliest")).drop("earliest", "reopened")
 
-    def _changes(self, closed: DataFrame, revisited: DataFrame) -> DataFrame:
-        openings = revisited.where(F.col("handler_name") == OPENING).withColumnRenamed("update_id", "start_update_id")
-        emitted = keep_known(self.closed_quizzes(), openings, "start_update_id")
-        withdrawn = emitted.join(closed, "start_update_id", "left_anti").withColumn("end_update_id", F.lit(None))
-        return closed.subtract(emitted).unionByName(withdrawn)
-
-
-def _user_states(replayed: DataFrame, quizzes: DataFrame) -> DataFrame:
-    moment = F.struct(*MOMENT)
-    users = replayed.groupBy("user_id").agg(
-        F.max(moment).alias("latest"), F.max(F.when(F.col("handler_name") == OPENING, moment)).alias("opened")
-    )
-    unfinished = quizzes.where(F.col("end_update_id").isNull()).withColumnRenamed("moves", "open_moves")
-    current = users.withColumn("start_update_id", F.col("opened.update_id"))
-    return current.join(unfinished, ["user_id", "start_update_id"], "left").select(*users.columns, "open_moves")
+    def _revised(self, closed: DataFrame, revisited: DataFrame) -> DataFrame:
+        """For the quizzes that are replayed, what differs from the output table takes the place of ``closed``."""
+        key, replayed = "start_update_id", materialize(score_sessions(revisited, self._questions).dropna())
+        openings = revisited.where(F.col("handler_name") == OPENING).select(F.col("update_id").alias(key))
+        emitted = keep_known(self.closed_quizzes(), openings, key)
+        withdrawn = emitted.join(replayed, key, "left_anti").withColumn("end_update_id", F.lit(None))
+        return closed.join(openings, key, "left_anti").unionByName(replayed.subtract(emitted)).unionByName(withdrawn)

@@ -66,6 +66,12 @@ def start_batches(
     return writer.option("checkpointLocation", progress_path).start()
 
 
+def save_batch(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+    """Compute a stateful batch exactly once, which is what advances its state, and read it back as a plain table."""
+    batch.write.parquet(path)
+    return spark.read.schema(batch.schema).parquet(path)
+
+
 def keep_current(
     aggregate: DataFrame, table: VersionedTable, progress_path: str, interval: str | None = None
 ) -> StreamingQuery:

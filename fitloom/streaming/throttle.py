@@ -1,13 +1,14 @@
 """Rate limiting of messages per user and handler.
 
-A message that arrives late takes its place in event time and can change decisions that were already made. No
-watermark may therefore close the past: decisions live in a versioned table, which is read only for senders with late
-messages. All others carry on from their latest decision. Messages are sorted into slices of equal size, so a flooding
-user spans many tasks.
+A punctual message is decided from its sender's latest one, which Spark keeps in keyed state. A message that arrives
+late takes its place in event time and can change decisions that were already made, so no watermark may close the past.
+Late messages, and floods, are therefore decided as a table, together with the written decisions that they can reach.
+That table is sorted into slices of equal size, so a flooding user spans many tasks.
 """
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,17 +16,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fitloom.arrow import local_frame
-from fitloom.operators.joins import lookup_join
+from fitloom.operators.joins import lookup_join, measured
 from fitloom.session import shuffle_partitions
 from fitloom.sources.versioned import VersionedTable
-from fitloom.storage import materialize
+from fitloom.storage import materialize, scratch_path
 from fitloom.streaming.history import MOMENT, reach_of_late_rows
-from fitloom.streaming.runner import start_batches
+from fitloom.streaming.keyed import fold_by_user
+from fitloom.streaming.runner import save_batch, start_batches
 
 SENDER = ["user_id", "handler_name"]
 MESSAGE = ["update_id", "sent_at", *SENDER]
 DECISION_SCHEMA = """update_id bigint, sent_at timestamp, user_id bigint, handler_name string,
     accepted boolean, exceeded int, warned boolean"""
+# A user's latest message to each handler. Its count is null from a late message or a flood until the burst is over.
+STATE_SCHEMA = "latest array<struct<handler_name string, time bigint, update_id bigint, exceeded int>>"
 # The excess counter is 1 on an accepted message, so only the first rejection of a burst is warned.
 WARN_UP_TO = 2
 
@@ -72,8 +76,27 @@ def throttle(messages: DataFrame, limits: RateLimits) -> DataFrame:
     schema = "slice int, user_id bigint, handler_name string, carried bigint"
     carries = local_frame(messages.sparkSession, _carries(counted, limits), schema)
     joined = lookup_join(counted, carries, ["slice", *SENDER], "left", null_safe=True, small=True)
-    exceeded = (index - F.coalesce("burst_start", -F.col("carried"), F.lit(0))).cast("int")
-    return joined.select(
+    return _decisions(joined, (index - F.coalesce("burst_start", -F.col("carried"), F.lit(0))).cast("int"))
+
+
+def count_on(limits: RateLimits, memory: tuple | None, messages: list) -> tuple[tuple, list[tuple]]:
+    """Take one user's state through further messages. The count of each is null unless the state settles it."""
+    latest, counts = {handler: own for handler, *own in (memory[0] if memory else ())}, []
+    for message in messages:
+        gap = limits.micros(message.handler_name)
+        time, update_id, exceeded = latest.get(message.handler_name, (message.time - gap - 1, 0, None))
+        if (message.time, message.update_id) > (time, update_id):
+            count = None if message.flooded else 1 if message.time - time >= gap else exceeded and exceeded + 1
+            latest[message.handler_name] = message.time, message.update_id, count
+        else:
+            count, may_join_burst = None, exceeded and time - message.time < exceeded * gap
+            latest[message.handler_name] = time, update_id, None if may_join_burst else exceeded
+        counts.append((count,))
+    return ([(handler, *own) for handler, own in latest.items()],), counts
+
+
+def _decisions(messages: DataFrame, exceeded: Column) -> DataFrame:
+    return messages.select(
         *MESSAGE,
         (exceeded == 1).alias("accepted"),
         exceeded.alias("exceeded"),
@@ -98,41 +121,33 @@ class ThrottleJob:
 
     def __init__(self, spark: SparkSession, path: str, limits: RateLimits = RateLimits()):
         self.decisions = VersionedTable(spark, f"{path}/decisions", DECISION_SCHEMA, MESSAGE, grows=True)
-        self._latest = VersionedTable(spark, f"{path}/latest", DECISION_SCHEMA, SENDER)
+        self._spark = spark
         self._progress_path = f"{path}/progress"
         self._limits = limits
 
     def start(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or resume after a stop."""
-        return start_batches(messages.select(MESSAGE), self.absorb, self._progress_path, interval=interval)
+        advance = partial(count_on, self._limits)
+        counted = fold_by_user(messages.select(MESSAGE), advance, STATE_SCHEMA, "exceeded int", ["handler_name"])
+        return start_batches(counted, self._absorb, self._progress_path, interval=interval)
 
-    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+    def _absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Write the decisions that a batch adds or changes. A batch that is delivered again changes nothing."""
-        if self._latest.has(batch_id):
-            return
-        if self._latest.is_empty():
-            self.decisions.commit(throttle(materialize(batch.distinct()), self._limits), batch_id)
-            newest = self.decisions.read_changes(batch_id)
-        else:
-            arrived = materialize(batch.distinct())
-            senders = arrived.groupBy(SENDER).agg(F.min(F.struct(*MOMENT)).alias("earliest"))
-            latest = materialize(lookup_join(self._latest.read(), senders, SENDER, null_safe=True))
-            self.decisions.commit(self._decide(arrived, latest, batch_id), batch_id)
-            newest = self.decisions.read_changes(batch_id).unionByName(latest.drop("earliest"))
-        # A late message can only raise the count of another, so of two versions the greater is the newer.
-        last = F.max(F.struct(*MOMENT, "exceeded", "accepted", "warned")).alias("last")
-        self._latest.commit(newest.groupBy(SENDER).agg(last).select(*SENDER, "last.*"), batch_id)
-
-    def _decide(self, arrived: DataFrame, latest: DataFrame, batch_id: int) -> DataFrame:
-        """Count on from each sender's latest decision or, for a late one, from one limit before the new messages."""
-        is_settled = F.struct(*MOMENT) < F.col("earliest")
-        horizon = F.unix_micros("earliest.sent_at") - self._limits.gap()
-        known = latest.where(is_settled)
-        late = latest.where(~is_settled).select(*SENDER, "earliest", horizon.alias("horizon"))
-        if (within_reach := reach_of_late_rows(late)) is not None:
-            history = lookup_join(self.decisions.read(batch_id).where(within_reach), late, SENDER, null_safe=True)
-            affected = history.where(F.unix_micros("sent_at") >= F.col("horizon")).drop("horizon")
-            known = known.unionByName(materialize(affected))
-        counts = known.select(*MESSAGE, F.when(is_settled, F.col("exceeded")).alias("exceeded"))
-        merged = counts.unionByName(arrived, True).groupBy(MESSAGE).agg(F.max("exceeded").alias("exceeded"))
-        return throttle(merged, self._limits).subtract(known.drop("earliest"))
+        counted = save_batch(self._spark, batch, scratch_path(self._spark, "messages"))
+        if not self.decisions.has(batch_id):
+            self.decisions.commit(self._decide(counted), batch_id)
+
+    def _decide(self, counted: DataFrame) -> DataFrame:
+        """Take the counts as they are, or count anew from one limit before a sender's first message without one."""
+        pending = counted.where(F.col("exceeded").isNull()).groupBy(SENDER).agg(F.min(F.struct(*MOMENT)).alias("first"))
+        late, small = measured(pending.withColumn("horizon", F.unix_micros("first.sent_at") - self._limits.gap()))
+        if (within_reach := reach_of_late_rows(late)) is None:
+            return _decisions(counted, F.col("exceeded"))
+        with_horizons = partial(lookup_join, lookup=late, on=SENDER, null_safe=True, small=small, spread_by="update_id")
+        is_affected = (F.unix_micros("sent_at") >= F.col("horizon")).eqNullSafe(True)
+        written = materialize(with_horizons(self.decisions.read().where(within_reach)).where(is_affected))
+        arrived = with_horizons(counted, how="left")
+        settled = F.max(F.when(F.struct(*MOMENT) < F.col("first"), F.col("exceeded")))
+        merged = written.unionByName(arrived.where(is_affected), True).groupBy(MESSAGE).agg(settled.alias("exceeded"))
+        revised = throttle(merged, self._limits).subtract(written.drop("first", "horizon"))
+        return revised.union(_decisions(arrived.where(~is_affected), F.col("exceeded")))

@@ -1,53 +1,76 @@
 """Single batches against stored state. The chat messages are made up for the tests."""
 
+import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
+from fitloom.arrow import local_frame
+from fitloom.plans import chat
+from fitloom.session import concurrently
 from fitloom.sources.tables import SCHEMAS
-from fitloom.streaming.quiz import QuizJob, quiz_moves
+from fitloom.streaming import history, keyed
+from fitloom.streaming.quiz import QuizJob
+from fitloom.streaming.runner import read_file_stream, with_state_on_disk
 from fitloom.streaming.throttle import MESSAGE, RateLimits, ThrottleJob, throttle
+from tests.streaming.test_stored_results import closed_quizzes
 from tests.support import assert_rows
 
+START = datetime(2022, 1, 1, tzinfo=UTC)
 
-def messages(spark, **handlers):
-    """One user's messages, by handler and second. The second is also the message's id."""
-    start = datetime(2022, 1, 1, tzinfo=UTC)
+
+def messages(spark, users=(1,), **handlers):
+    """Each user's messages, by handler and second. The second is also the id of the first user's message."""
     rows = [
-        (at, start + timedelta(seconds=at), 1, name, "Yes", "yes", "no")
+        (at + 10_000 * (user - 1), START + timedelta(seconds=at), user, name, "Yes", "yes", "no")
+        for user in users
         for name, seconds in handlers.items()
         for at in seconds
     ]
-    return spark.createDataFrame(rows, SCHEMAS["bot_updates"])
+    return local_frame(spark, rows, SCHEMAS["bot_updates"])
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Start a job, let it take one more file of messages as one batch, and tell what that did to its state."""
+
+    def run(job, rows=None, **handlers):
+        (messages(spark, **handlers) if rows is None else rows).coalesce(1).write.parquet(inbox, mode="append")
+        query = job.start(read_file_stream(with_state_on_disk(spark), inbox, SCHEMAS["bot_updates"]))
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0]
+
+    inbox = str(tmp_path / "inbox")
+    return run
 
 
 def rows_written(folder, version):
     return sum(pq.read_metadata(file).num_rows for file in Path(folder).glob(f"changes-*/{version}-*/*.parquet"))
 
 
-def test_a_late_message_revises_only_the_decisions_that_it_changes(spark, out):
+def test_a_late_message_revises_only_the_decisions_that_it_changes(spark, deliver, out):
     job = ThrottleJob(spark, out, RateLimits(default=0.5, by_handler={"help": 5}))
-    job.absorb(messages(spark, help=[0, 2, 10, 11, 30], start=[40, 41]).select(MESSAGE), 0)
-    job.absorb(messages(spark, help=[6, 30]).select(MESSAGE), 1)
-    job.absorb(messages(spark).select(MESSAGE), 2)
+    deliver(job, help=[0, 2, 10, 11, 30], start=[40, 41])
+    deliver(job, help=[6, 30])
+    deliver(job)
     exceeded = {0: 1, 2: 2, 6: 3, 10: 4, 11: 5, 30: 1, 40: 1, 41: 1}
     expected = [(at, count == 1, count, count == 2) for at, count in exceeded.items()]
     assert_rows(job.decisions.read().select("update_id", "accepted", "exceeded", "warned"), expected)
     assert [rows_written(f"{out}/decisions", version) for version in range(3)] == [7, 3, 0]
 
 
-def test_an_open_quiz_survives_a_restart_and_a_late_opening_withdraws_it(spark, out):
-    def deliver(batch_id, **handlers):
-        job = QuizJob(spark, out, questions=1)
-        job.absorb(quiz_moves(messages(spark, **handlers)), batch_id)
+def test_an_open_quiz_survives_a_restart_and_a_late_opening_withdraws_it(spark, deliver, out):
+    def closed_after(**handlers):
+        deliver(job := QuizJob(spark, out, questions=1), **handlers)
         return job.closed_quizzes()
 
-    assert_rows(deliver(0, choose_mode=[0], first_answer=[1]), [])
-    assert_rows(deliver(1, second_answer=[5]), [(0, 5, 1, 0, 1, 1)])
-    assert_rows(deliver(2, second_answer=[5, 7], first_answer=[6]), [(0, 5, 1, 0, 1, 1)])
+    assert_rows(closed_after(choose_mode=[0], first_answer=[1]), [])
+    assert_rows(closed_after(second_answer=[5]), [(0, 5, 1, 0, 1, 1)])
+    assert_rows(closed_after(second_answer=[5, 7], first_answer=[6]), [(0, 5, 1, 0, 1, 1)])
     assert rows_written(f"{out}/quizzes", 2) == 0
-    assert_rows(deliver(3, choose_mode=[3]), [(3, 7, 1, 0, 1, 1)])
+    assert_rows(closed_after(choose_mode=[3]), [(3, 7, 1, 0, 1, 1)])
 
 
 def spoil(*folders):
@@ -57,21 +80,55 @@ def spoil(*folders):
             file.write_bytes(b"spoilt")
 
 
-def test_a_punctual_batch_counts_on_without_reading_old_decisions(spark, out):
+def test_a_punctual_batch_reads_neither_old_decisions_nor_the_state_of_others(spark, deliver, out):
     job = ThrottleJob(spark, out, RateLimits(default=5))
-    job.absorb(messages(spark, help=[0, 10, 11]).select(MESSAGE), 0)
+    deliver(job, users=range(1, 201), help=[0, 10, 11])
     spoil(f"{out}/decisions")
-    job.absorb(messages(spark, help=[12, 30], start=[3]).select(MESSAGE), 1)
+    state = deliver(job, help=[12, 30], start=[3])
     assert_rows(job.decisions.read_changes(1).select("update_id", "exceeded"), [(12, 3), (30, 1), (3, 1)])
+    assert (state.numRowsTotal, state.numRowsUpdated) == (200, 1)
+    assert state.customMetrics["rocksdbGetCount"] <= 2
+    assert state.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+
 
+def test_a_punctual_batch_reads_no_archive_and_a_closed_quiz_leaves_the_state(spark, deliver, out):
+    def tally():
+        return spark.read.load(f"{out}/progress", "statestore").first().value.groupState.tally
 
-def test_a_punctual_batch_reads_no_archive_and_a_closed_quiz_leaves_the_state(spark, out):
     job = QuizJob(spark, out, questions=1)
-    job.absorb(quiz_moves(messages(spark, choose_mode=[0, 3], first_answer=[1, 4, 5], second_answer=[2])), 0)
-    assert sorted(move.update_id for move in job.users.read().first().open_moves) == [3, 4]
+    deliver(job, choose_mode=[0, 3], first_answer=[1, 4, 5], second_answer=[2])
+    assert tally() == [1, 0, 1, 0]
     spoil(f"{out}/moves", f"{out}/quizzes")
-    job.absorb(quiz_moves(messages(spark, second_answer=[6])), 1)
-    assert rows_written(f"{out}/quizzes", 1) == 1 and job.users.read().first().open_moves is None
+    deliver(job, second_answer=[6])
+    assert rows_written(f"{out}/quizzes", 1) == 1 and tally() == []
+
+
+def test_floods_and_late_rows_in_short_runs_give_the_result_of_the_whole_table(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(keyed, "MIN_FLOOD_ROWS", 12)
+    monkeypatch.setattr(history, "OWN_HORIZONS", 1)
+    monkeypatch.setattr(history, "NAMED_USERS", 3)
+    rng, inbox = random.Random(0), str(tmp_path / "inbox")
+    names = ["choose_mode", "first_answer", "second_answer", None]
+
+    def message(number):
+        user, handler = rng.choices(range(8), [7, 1, 1, 1, 1, 1, 1, 1])[0], rng.choices(names, [1, 12, 12, 1])[0]
+        return 2**60 + number, START + timedelta(seconds=number // 2), user, handler, *rng.choices("ab", k=3)
+
+    rows = list(map(message, range(2400)))
+    arrival = sorted(rows + rows[::50], key=lambda row: row[0] + rng.randrange(700) * (rng.random() < 0.01))
+    for start in range(0, len(arrival), 650):
+        batch = local_frame(spark, arrival[start : start + 650], SCHEMAS["bot_updates"])
+        batch.coalesce(1).write.parquet(inbox, mode="append")
+    whole, in_runs = local_frame(spark, rows, SCHEMAS["bot_updates"]), spark.newSession()
+    in_runs.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "60")
+    decisions, quizzes = concurrently(
+        spark,
+        lambda: chat.throttle_message_files(in_runs, inbox, f"{out}/limits", min_gap=9, files_per_batch=1),
+        lambda: chat.score_message_files(in_runs, inbox, f"{out}/quizzes", files_per_batch=1),
+    )
+    assert_rows(decisions, throttle(whole.select(MESSAGE), RateLimits(9)).drop("sent_at").collect())
+    assert_rows(quizzes, closed_quizzes(whole.collect()))
+    assert quizzes.count() > 20
 
 
 def test_a_burst_is_counted_through_many_slices(spark, many_tasks):
