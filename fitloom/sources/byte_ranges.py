@@ -17,9 +17,18 @@ def split_bytes(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
 
 
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a scan, which Spark knows from listing them."""
+    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` and ``length`` of the non-empty files that Spark would read for a file, folder or pattern."""
-    return spark.read.format("binaryFile").load(path).select("path", "length").where(F.col("length") > 0)
+    """The ``path`` and ``length`` of the non-empty files that Spark would read for a file, folder or pattern.
+
+    ``file_path`` is the percent-encoded path by which the metadata of Spark's own scans names the file.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    return files.select("path", "length", "_metadata.file_path").where(F.col("length") > 0)
 
 
 def byte_ranges(files: DataFrame, range_bytes: int) -> DataFrame:

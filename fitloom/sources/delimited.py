@@ -3,8 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from fitloom.sources.byte_ranges import byte_ranges, list_files, scanned_bytes, split_bytes
+from fitloom.sources.quoted_records import read_records, survey_ranges
+from fitloom.storage import materialize
+
 _DIALECT = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
@@ -14,6 +19,8 @@ _DIALECT = {
 # Spark reads quoted empty text as null unless its null marker is something else. This one is made of Unicode
 # noncharacters, and never appears in a file.
 _UNUSED_NULL_MARKER = f"{chr(0xFDD0)}null{chr(0xFDD1)}"
+# Files that only Spark's own reader understands: compressed ones, and those in folders named after a column's value.
+_NOT_PLAIN = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$|=.*/"
 
 
 def read_delimited(
@@ -24,28 +31,36 @@ def read_delimited(
     header: bool = True,
     multiline: bool | None = None,
     line_end: str | None = None,
+    range_bytes: int | None = None,
 ) -> DataFrame:
     """Read delimited files, failing on a malformed record rather than dropping it.
 
-    ``multiline`` allows line breaks inside quotes and is on if there is a text column. It makes a file the unit
-    of parallelism, so turn it off for huge files without such breaks; the rest of a broken record is then
-    malformed. ``line_end`` defaults to whatever ends the header, and to a line feed if there is none.
+    ``multiline`` allows line breaks inside quotes and is on if there is a text column. Spark would then give each
+    file one task, so files over ``range_bytes``, by default the session's split size, are cut by counting their quotes
+    instead. That takes an extra pass; turn it off where there are no such breaks. A file that is compressed, or
+    strays from the dialect, still gets one task. ``line_end`` defaults to whatever ends the header, and to a line
+    feed if there is none.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if multiline is None:
         multiline = any(isinstance(field.dataType, StringType) for field in declared)
-    return spark.read.csv(
-        path,
-        declared,
-        sep=sep,
-        header=header,
-        multiLine=multiline,
-        lineSep=line_end or (None if header else "\n"),
-        nullValue=_UNUSED_NULL_MARKER,
-        enforceSchema=False,
-        mode="FAILFAST",
-        **_DIALECT,
-    )
+    line_end, range_bytes = line_end or (None if header else "\n"), range_bytes or split_bytes(spark)
+    parsing = {"sep": sep, "nullValue": _UNUSED_NULL_MARKER, "mode": "FAILFAST", **_DIALECT}
+    layout = {"header": header, "multiLine": multiline, "lineSep": line_end, "enforceSchema": False}
+    by_file = spark.read.csv(path, declared, **layout, **parsing)
+    if not multiline or len(sep.encode()) > 1 or scanned_bytes(by_file) <= range_bytes:
+        return by_file
+    large = list_files(spark, path).where(F.col("length") > range_bytes)
+    if large.isEmpty():
+        return by_file
+
+    surveyed = survey_ranges(byte_ranges(large.where(~F.col("path").rlike(_NOT_PLAIN)), range_bytes), sep)
+    regular = materialize(surveyed.where(F.col("line_end") == (line_end or F.col("line_end"))))
+    records = read_records(regular, declared.names if header else None, sep)
+    parsed = F.from_csv("record", declared.toDDL(), {name: str(value) for name, value in parsing.items()})
+    file, others = by_file.metadataColumn("_metadata"), large.join(regular, "path", "left_anti").collect()
+    is_whole = (file.file_size <= range_bytes) | file.file_path.isin([other.file_path for other in others])
+    return by_file.where(is_whole).unionByName(records.select(F.inline(F.array(parsed))), allowMissingColumns=True)
 
 
 def write_delimited(
