@@ -16,6 +16,8 @@ LUMINANCE = (0.2125, 0.7154, 0.0721)
 # The bilateral filter looks this many spatial widths along each axis.
 BILATERAL_REACH = 2.5
 VARIANCE_DECIMALS = 12
+# A filter holds many values for each pixel that it works on, so it takes strips of rows with about this many in all.
+STRIP_VALUES = 2**16
 
 
 def to_grey(photo: Column) -> Column:
@@ -34,12 +36,12 @@ def bilateral(grey: Column, spatial_width: float, grey_width: float) -> Column:
         sideways = exists * np.exp(-0.5 * (np.arange(-across, across + 1) / spatial_width) ** 2)
         sums, totals = np.zeros_like(plane), np.zeros_like(plane)
         for dy in range(-down, down + 1):
-            rows = slice(max(-dy, 0), len(plane) - max(dy, 0))
-            others = neighbours[rows.start + dy : rows.stop + dy]
-            contrast = (others - plane[rows, :, None]) / grey_width
-            weights = sideways * np.exp(-0.5 * (contrast**2 + (dy / spatial_width) ** 2))
-            sums[rows] += np.einsum("yxk,yxk->yx", weights, others)
-            totals[rows] += weights.sum(axis=2)
+            for rows in _strips(max(-dy, 0), len(plane) - max(dy, 0), neighbours[0].size):
+                others = neighbours[rows.start + dy : rows.stop + dy]
+                contrast = (others - plane[rows, :, None]) / grey_width
+                weights = sideways * np.exp(-0.5 * (contrast**2 + (dy / spatial_width) ** 2))
+                sums[rows] += np.einsum("yxk,yxk->yx", weights, others)
+                totals[rows] += weights.sum(axis=2)
         return (sums / totals)[None]
 
     return map_volumes(smooth, grey, F.lit(math.ceil(BILATERAL_REACH * spatial_width)))
@@ -55,9 +57,17 @@ def kuwahara(grey: Column, radius: int) -> Column:
         along = np.array([math.comb(2 * reach, reach + offset) for offset in range(reach + 1)], float)
         weights = np.outer(along, along) / along.sum() ** 2
         around = sliding_window_view(np.pad(volume[0], reach, "reflect"), (2 * reach + 1, 2 * reach + 1))
-        squares = np.array([around[..., reach::dy, reach::dx] for dy, dx in product((-1, 1), repeat=2)])
-        means = np.tensordot(squares, weights)
-        variances = np.tensordot((squares - means[..., None, None]) ** 2, weights).round(VARIANCE_DECIMALS)
-        return np.where(variances == variances.min(axis=0), means, np.inf).min(axis=0, keepdims=True)
+        smoothed = np.empty_like(volume)
+        for rows in _strips(0, len(around), around[0].size):
+            squares = np.array([around[rows, :, reach::dy, reach::dx] for dy, dx in product((-1, 1), repeat=2)])
+            means = np.tensordot(squares, weights)
+            variances = np.tensordot((squares - means[..., None, None]) ** 2, weights).round(VARIANCE_DECIMALS)
+            smoothed[0, rows] = np.where(variances == variances.min(axis=0), means, np.inf).min(axis=0)
+        return smoothed
 
     return map_volumes(smooth, grey, F.lit(radius))
+
+
+def _strips(first: int, end: int, values_per_row: int) -> list[slice]:
+    height = max(STRIP_VALUES // values_per_row, 1)
+    return [slice(top, min(top + height, end)) for top in range(first, end, height)]

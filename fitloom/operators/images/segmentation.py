@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fitloom.functions.numbers import clip, sigmoid
+from fitloom.operators.images.distances import squared_distances
 from fitloom.operators.images.volumes import volumes_of
 from fitloom.operators.joins import enrich, with_totals
 
@@ -78,7 +79,7 @@ def hausdorff(percentile: float = 95) -> Column:
         if not all(sizes):
             return *sizes, None
         box = tuple(slice(along.min(), along.max() + 1) for along in np.nonzero(edges[0] | edges[1]))
-        distances = (np.sqrt(_squared_distances(target[box])[source[box]]) for source, target in (edges, edges[::-1]))
+        distances = (np.sqrt(squared_distances(target[box])[source[box]]) for source, target in (edges, edges[::-1]))
         return *sizes, max(np.percentile(directed, percentile) for directed in distances)
 
     @F.arrow_udf("struct<predicted_edge bigint, true_edge bigint, hausdorff double>")
@@ -110,12 +111,3 @@ def _edge(region: np.ndarray) -> np.ndarray:
     framed = np.pad(region, 1)
     neighbours = [np.roll(framed, step, axis)[1:-1, 1:-1, 1:-1] for axis in range(3) for step in (-1, 1)]
     return region & ~np.all(neighbours, axis=0)
-
-
-def _squared_distances(marked: np.ndarray) -> np.ndarray:
-    """Every voxel's squared distance to the nearest marked one, built up one axis at a time."""
-    squares = np.where(marked, 0.0, np.inf)
-    for _ in range(3):
-        steps = np.arange(len(squares))[:, None, None]
-        squares = np.stack([(squares + (steps - at) ** 2).min(axis=0) for at in range(len(squares))], axis=-1)
-    return squares
