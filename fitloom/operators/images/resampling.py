@@ -62,7 +62,7 @@ def warp(
     def change(volume: np.ndarray, nearest: bool) -> np.ndarray:
         u, v = np.meshgrid(*(((np.arange(n) + 0.5) / n - 0.5 - moved) / zoom for n, moved in zip(size, shift)))
         _, ny, nx = volume.shape
-        return _sample(volume, [(u * cos - v * sin + 0.5) * nx - 0.5, (u * sin + v * cos + 0.5) * ny - 0.5], nearest)
+        return sample(volume, [(u * cos - v * sin + 0.5) * nx - 0.5, (u * sin + v * cos + 0.5) * ny - 0.5], nearest)
 
     return map_volumes(change, image, is_mask)
 
@@ -77,7 +77,7 @@ def move_planes(image: Column, is_mask: Column, degrees: Column, zoom: Column, s
         _, ny, nx = volume.shape
         cos, sin = math.cos(math.radians(angle)) / factor, math.sin(math.radians(angle)) / factor
         u, v = np.meshgrid(*(np.arange(n) - (n - 1) / 2 - share * n for n, share in zip((nx, ny), moved)))
-        return _sample(volume, [u * cos - v * sin + (nx - 1) / 2, u * sin + v * cos + (ny - 1) / 2], nearest)
+        return sample(volume, [u * cos - v * sin + (nx - 1) / 2, u * sin + v * cos + (ny - 1) / 2], nearest)
 
     return map_volumes(change, image, is_mask, degrees, zoom, shift)
 
@@ -93,7 +93,7 @@ def resize_and_cut(image: Column, is_mask: Column, resized: Column, corner: Colu
             np.clip(((2 * np.arange(start, start + length) + 1) * old - new) / (2 * new), 0, old - 1)
             for old, new, start, length in zip(volume.shape[::-1], whole, origin, size)
         )
-        return _sample(volume, np.meshgrid(*axes), nearest)
+        return sample(volume, np.meshgrid(*axes), nearest)
 
     return map_volumes(change, image, is_mask, resized, corner)
 
@@ -108,12 +108,9 @@ def rotate(image: Column, is_mask: Column, degrees: Column, flips: Column, zoom:
     def change(
         volume: np.ndarray, nearest: bool, angles: list[float], mirrored: list[bool], factor: float
     ) -> np.ndarray:
-        matrix = np.diag(np.where(mirrored, -1, 1)) / factor
-        for axis, angle in enumerate(np.radians(angles)):
-            turn = [[1, 0, 0], [0, math.cos(angle), math.sin(angle)], [0, -math.sin(angle), math.cos(angle)]]
-            matrix = matrix @ np.roll(turn, axis, (0, 1))
+        matrix = turning_matrix(angles, mirrored, factor)
         centre = (np.reshape(volume.shape[::-1], (3, 1, 1, 1)) - 1) / 2
-        return _sample(volume, np.tensordot(matrix, np.indices(volume.shape)[::-1] - centre, 1) + centre, nearest)
+        return sample(volume, np.tensordot(matrix, np.indices(volume.shape)[::-1] - centre, 1) + centre, nearest)
 
     return map_volumes(change, image, is_mask, degrees, flips, F.lit(zoom))
 
@@ -130,7 +127,7 @@ def straighten(image: Column, corners: Column, width: Column, height: Column) ->
             scales = np.ones(3)
         u, v = np.meshgrid(np.linspace(0, 1, nx), np.linspace(0, 1, ny))
         x, y, depth = np.tensordot(basis * scales, np.array([u + v - 1, u, v]), 1)
-        return _sample(volume, [x / depth, y / depth], nearest=False)
+        return sample(volume, [x / depth, y / depth], nearest=False)
 
     return map_volumes(change, image, corners, width, height)
 
@@ -151,11 +148,16 @@ def change_spacing(image: Column, spacing: Column, is_mask: Column, new_spacing:
     return map_volumes(change, image, spacing, is_mask)
 
 
-def _blend(one: np.ndarray, other: np.ndarray, share: np.ndarray) -> np.ndarray:
-    return one + (other - one) * share
+def turning_matrix(degrees: Sequence[float], flips: Sequence[bool], zoom: float) -> np.ndarray:
+    """From a voxel of the mirrored, turned and zoomed volume back to its source, both counted from the centre."""
+    matrix = np.diag(np.where(flips, -1, 1)) / zoom
+    for axis, angle in enumerate(np.radians(degrees)):
+        turn = [[1, 0, 0], [0, math.cos(angle), math.sin(angle)], [0, -math.sin(angle), math.cos(angle)]]
+        matrix = matrix @ np.roll(turn, axis, (0, 1))
+    return matrix
 
 
-def _sample(volume: np.ndarray, positions: Sequence[np.ndarray], nearest: bool) -> np.ndarray:
+def sample(volume: np.ndarray, positions: Sequence[np.ndarray], nearest: bool) -> np.ndarray:
     """Values at fractional positions on the last axes, given x first. Any leading axis is kept whole."""
     framed = np.pad(volume, [(0, 0)] * (volume.ndim - len(positions)) + [(1, 1)] * len(positions))
     flat = framed.reshape(*framed.shape[: -len(positions)], -1)
@@ -173,3 +175,7 @@ def _sample(volume: np.ndarray, positions: Sequence[np.ndarray], nearest: bool)
         return at(1) if nearest else _blend(at(1), at(2), positions[axis] - below)
 
     return interpolate(0, 0, 1)
+
+
+def _blend(one: np.ndarray, other: np.ndarray, share: np.ndarray) -> np.ndarray:
+    return one + (other - one) * share

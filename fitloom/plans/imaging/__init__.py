@@ -1,6 +1,7 @@
 """Medical scans and photos."""
 
 from fitloom.plans.imaging.folders import decode_image_folder, encoded_file_decoding, list_image_folder
+from fitloom.plans.imaging.large_scans import resample_scan_files, scan_resample_tiles
 from fitloom.plans.imaging.photos import (
     paired_photo_split,
     photo_augment,
@@ -37,12 +38,14 @@ __all__ = [
     "photo_normalize",
     "photo_resize_rotate",
     "photo_training_samples",
+    "resample_scan_files",
     "scan_augment",
     "scan_case_prepare",
     "scan_flip_crop_pad",
     "scan_foreground_patches",
     "scan_gamma",
     "scan_resample",
+    "scan_resample_tiles",
     "segmentation_advantage",
     "segmentation_ensemble",
     "segmentation_hausdorff",

@@ -46,12 +46,16 @@ def scan_case_prepare(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored.drop(*AXES, "mask", "usable", "data_split")
 
 
+def spaced_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sound scans and masks whose voxels have a known, positive size."""
+    spacing = F.col("image.spacing")
+    return sound_files(spark, data_dir, *SCAN_KINDS).where(is_finite_vector(spacing, 3) & (F.array_min(spacing) > 0))
+
+
 def scan_resample(spark: SparkSession, data_dir: str, millimetres: float = 1.0) -> DataFrame:
     """Bring scans and masks from their scanners' spacings to cubic voxels."""
-    spacing = F.col("image.spacing")
-    files = sound_files(spark, data_dir, *SCAN_KINDS).where(is_finite_vector(spacing, 3) & (F.array_min(spacing) > 0))
-    resampled = change_spacing(F.col("image"), spacing, F.col("kind") == "mask", millimetres)
-    return files.withColumn("image", resampled).select("case_id", "kind", "image.*")
+    resampled = change_spacing(F.col("image"), F.col("image.spacing"), F.col("kind") == "mask", millimetres)
+    return spaced_scans(spark, data_dir).withColumn("image", resampled).select("case_id", "kind", "image.*")
 
 
 def scan_gamma(spark: SparkSession, data_dir: str, gamma: float = 2.0) -> DataFrame:

@@ -8,19 +8,26 @@ import gzip
 import math
 import struct
 import zlib
+from collections.abc import Iterator
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fitloom.arrow import add_batch_columns
-from fitloom.operators.images.volumes import volumes_of
+from fitloom.operators.images.volumes import IMAGE_TYPE, image_array, volumes_of
+from fitloom.sources.byte_ranges import byte_ranges, deal_ranges, list_files, open_file, split_bytes
 from fitloom.sources.file_tree import write_tree
 from fitloom.sources.tiff import BYTE_ORDERS, decode_tiff
 from fitloom.storage import scratch_path, store
 
 _DECODED_SCHEMA = "nx int, ny int, nz int, spacing array<double>, voxels array<float>, problem string"
+_TILE_SCHEMA = f"path string, shape array<int>, spacing array<double>, origin array<int>, image {IMAGE_TYPE}"
 
 # The fields of a NIfTI-1 header that matter here, at their byte offsets, and the format's codes for number types.
 _NIFTI_HEADER = np.dtype(
@@ -37,6 +44,36 @@ _GZIP_MAGIC = b"\x1f\x8b"
 _PHOTO_MAGICS = (b"BM", b"GIF8", b"\xff\xd8\xff", b"\x89PNG")
 
 
+class _NiftiLayout(NamedTuple):
+    shape: list[int]
+    spacing: list[float] | None
+    offset: int
+    number_type: np.dtype
+    slope: np.float32
+    intercept: np.float32
+
+    @classmethod
+    def of(cls, data: bytes) -> "_NiftiLayout":
+        if len(data) < _NIFTI_HEADER.itemsize:
+            raise ValueError("not a known image format")
+        order = "<" if int.from_bytes(data[:4], "little") == _NIFTI_HEADER.itemsize else ">"
+        (header,) = np.frombuffer(data, _NIFTI_HEADER.newbyteorder(order), count=1)
+        if header["magic"] != _NIFTI_MAGIC or header["datatype"] not in _NIFTI_TYPES:
+            raise ValueError("not a known image format")
+        sizes = [*header["dim"][1 : header["dim"][0] + 1].tolist(), 1, 1, 1]
+        if min(sizes) < 1 or math.prod(sizes[3:]) != 1:
+            raise ValueError("not a single volume")
+        steps, number_type = header["pixdim"][1:4], np.dtype(order + _NIFTI_TYPES[header["datatype"]])
+        spacing = steps.tolist() if (steps > 0).all() else None
+        return cls(sizes[:3], spacing, int(header["vox_offset"]), number_type, header["scl_slope"], header["scl_inter"])
+
+    def voxels(self, data: bytes, count: int, offset: int = 0) -> np.ndarray:
+        values = np.frombuffer(data, self.number_type, count, offset)
+        if np.isfinite(self.slope) and self.slope:
+            values = values * self.slope + self.intercept
+        return values.astype(np.float32)
+
+
 def decode_images(files: DataFrame) -> DataFrame:
     """Decode the ``content`` of each ``path``: a photo to one grey or three colour channels, or a NIfTI-1 scan.
 
@@ -54,6 +91,22 @@ def decode_images(files: DataFrame) -> DataFrame:
     return done if others.isEmpty() else done.union(_decode_with_spark(others))
 
 
+def read_nifti_tiles(spark: SparkSession, path: str, tile_voxels: int) -> DataFrame:
+    """NIfTI-1 scans of any size as tiles with their ``path`` and ``spacing``; any other file is an error.
+
+    A tile is as many whole rows or planes as ``tile_voxels`` allow. Many tasks share a plain file. A gzipped one is
+    streamed by a single task, which holds one tile at a time.
+    """
+    schema = to_arrow_schema(StructType.fromDDL(_TILE_SCHEMA))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for span in (span for batch in batches for span in batch.to_pylist()):
+            for *place, volume in _nifti_tiles(span["path"], span["start"], span["end"], tile_voxels):
+                yield pa.record_batch([[span["path"]], *zip(place), image_array([volume])], schema=schema)
+
+    return deal_ranges(byte_ranges(list_files(spark, path), split_bytes(spark))).mapInArrow(read, _TILE_SCHEMA)
+
+
 def encode_nifti(image: Column, spacing: Column) -> Column:
     """A sound image as the bytes of a gzipped NIfTI-1 file, for ``write_tree``. Unknown spacing is written as 0."""
 
@@ -110,17 +163,23 @@ def _unreadable(problem: str) -> tuple:
 
 def _decode_nifti(content: bytes) -> tuple:
     data = gzip.decompress(content) if content.startswith(_GZIP_MAGIC) else content
-    if len(data) < _NIFTI_HEADER.itemsize:
-        raise ValueError("not a known image format")
-    order = "<" if int.from_bytes(data[:4], "little") == _NIFTI_HEADER.itemsize else ">"
-    (header,) = np.frombuffer(data, _NIFTI_HEADER.newbyteorder(order), count=1)
-    if header["magic"] != _NIFTI_MAGIC or header["datatype"] not in _NIFTI_TYPES:
-        raise ValueError("not a known image format")
-    sizes = [*header["dim"][1 : header["dim"][0] + 1].tolist(), 1, 1, 1]
-    if min(sizes) < 1 or math.prod(sizes[3:]) != 1:
-        raise ValueError("not a single volume")
-    values = np.frombuffer(data, order + _NIFTI_TYPES[header["datatype"]], math.prod(sizes), int(header["vox_offset"]))
-    if np.isfinite(header["scl_slope"]) and header["scl_slope"]:
-        values = values * header["scl_slope"] + header["scl_inter"]
-    spacing = header["pixdim"][1:4]
-    return *sizes[:3], spacing.tolist() if (spacing > 0).all() else None, values.astype(np.float32)
+    layout = _NiftiLayout.of(data)
+    return *layout.shape, layout.spacing, layout.voxels(data, math.prod(layout.shape), layout.offset)
+
+
+def _nifti_tiles(uri: str, start: int, end: float, tile_voxels: int) -> Iterator[tuple]:
+    """The shape and spacing of a scan, with the origin and voxels of each tile whose first byte is within a range."""
+    with open_file(uri) as file:
+        stream = file
+        if file.read_at(len(_GZIP_MAGIC), 0) == _GZIP_MAGIC:
+            stream, end = gzip.GzipFile(fileobj=file), math.inf if start == 0 else start
+        file.seek(0)
+        layout = _NiftiLayout.of(stream.read(_NIFTI_HEADER.itemsize))
+        (nx, ny, nz), width = layout.shape, layout.number_type.itemsize
+        planes, rows = max(tile_voxels // (nx * ny), 1), max(tile_voxels // nx, 1)
+        for z, y in product(range(0, nz, planes), range(0, ny, rows)):
+            if start <= (first_byte := layout.offset + (z * ny + y) * nx * width) < end:
+                size = min(planes, nz - z), min(rows, ny - y), nx
+                stream.seek(first_byte)
+                voxels = layout.voxels(stream.read(math.prod(size) * width), math.prod(size))
+                yield layout.shape, layout.spacing, [0, y, z], voxels.reshape(size)

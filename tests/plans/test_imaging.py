@@ -323,3 +323,14 @@ def test_stored_files_are_decoded_or_set_aside(ran):
     assert sorted(row.path for row in ran.rows) == sorted(contents) and len(decoded) > 0.9 * len(contents)
     assert all(len(row.voxels) == row.nx * row.ny * row.nz and contents[row.path] for row in decoded)
     assert len(read_csv(f"{ran.out}/unreadable")) == len(contents) - len(decoded) > 0
+
+
+@runs(imaging.scan_resample_tiles, tile_side=16)
+def test_the_tiles_of_the_scans_make_up_the_resampled_scans(ran, spark):
+    whole = imaging.scan_resample(spark, ran.folder).collect()
+    left = {row[:2]: np.reshape(row.voxels, (row.nz, row.ny, row.nx)) for row in whole}
+    for tile in ran.rows:
+        (x, y, z), voxels = tile.origin, np.reshape(tile.voxels, (tile.nz, tile.ny, tile.nx))
+        assert max(voxels.shape) <= 16 and left[tile[:2]].shape == tuple(tile.shape[::-1])
+        left[tile[:2]][z : z + tile.nz, y : y + tile.ny, x : x + tile.nx] -= voxels + 1
+    assert all(np.allclose(rest, -1) for rest in left.values())
