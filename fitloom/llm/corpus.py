@@ -1,15 +1,20 @@
 """What the operators share about tables of documents and labels."""
 
-from itertools import accumulate, takewhile
+import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.arrow import local_frame
 from fitloom.functions.draws import Draws
 from fitloom.operators.joins import lookup_join
 from fitloom.storage import store
 
+# A text that takes more than this share of a sample's room would crowd out, or outweigh, the others.
+MAX_SAMPLE_SHARE = 0.01
+
 
 def text_or_empty() -> Column:
     """The column ``text``, with the empty string for null."""
@@ -80,13 +85,26 @@ def sample_documents(docs: DataFrame, eligible: DataFrame, max_documents: int, s
     return rows.groupBy(*chosen.columns).agg(F.max("text").alias("text"))
 
 
-def collect_sample(sample: DataFrame, max_bytes: int) -> pa.Table:
-    """The rows of :func:`sample_documents` in the order drawn, for as long as their texts fit into ``max_bytes``."""
-    saved = store(sample.withColumn("n_bytes", F.octet_length("text")).where(F.col("n_bytes") <= max_bytes))
-    sizes = sorted(saved.select("draw", "n_bytes").collect())
-    fitting = len(list(takewhile(lambda total: total <= max_bytes, accumulate(row.n_bytes for row in sizes))))
-    last_draw = sizes[fitting - 1].draw if fitting else -1.0
-    return saved.where(F.col("draw") <= last_draw).toArrow().sort_by([("draw", "ascending"), ("doc_id", "ascending")])
+def collect_sample(sample: DataFrame, max_bytes: int, max_lines: float = math.inf) -> pa.Table:
+    """The rows of :func:`sample_documents` in the order drawn, skipping each text that no longer fits the bounds.
+
+    Outsized texts are skipped too, unless they are most of the sample. If there are texts but none fits, that is an
+    error.
+    """
+    sizes = {"n_bytes": F.octet_length("text"), "n_lines": F.regexp_count("text", F.lit("\n")) + 1}
+    saved = store(sample.withColumns(sizes))
+    drawn = sorted(saved.select("draw", "doc_id", *sizes).collect())
+    shares = np.reshape([row[2:] for row in drawn], (-1, 2)) / [max_bytes, max_lines]
+    is_outsized, room, chosen = shares.max(axis=1) > MAX_SAMPLE_SHARE, np.ones(2), []
+    for row, share, is_skipped in zip(drawn, shares, is_outsized & (2 * is_outsized.sum() <= len(drawn))):
+        if not is_skipped and (share <= room).all():
+            room -= share
+            chosen.append([row.doc_id])
+    if drawn and not chosen:
+        raise ValueError(f"None of {len(drawn)} sampled texts fits into {max_bytes} bytes and {max_lines} lines.")
+    ids = local_frame(sample.sparkSession, chosen, "doc_id bigint")
+    rows = lookup_join(saved, ids, "doc_id", "left_semi", small=True).toArrow()
+    return rows.sort_by([("draw", "ascending"), ("doc_id", "ascending")])
 
 
 def _filter_by_id(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:

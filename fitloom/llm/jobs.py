@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.llm import quality_classifier, toxicity
 from fitloom.llm.conversations import repair_conversations
 from fitloom.llm.corpus import in_fold
 from fitloom.llm.exact_dedup import find_exact_duplicates
@@ -84,16 +85,27 @@ def near_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.75,
     return find_near_duplicates(_documents(spark, data_dir), threshold, shingle_words)
 
 
-def quality_scores(spark: SparkSession, data_dir: str, threshold: float = QUALITY_THRESHOLD) -> DataFrame:
-    """Score each document by the share of its text that a line-by-line model finds good."""
-    classifier = fit_quality_classifier(load_table(spark, data_dir, "documents"), data_dir)
+def quality_scores(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = QUALITY_THRESHOLD,
+    max_documents: int = quality_classifier.MAX_DOCUMENTS,
+    max_bytes: int = quality_classifier.MAX_BYTES,
+    max_lines: int = quality_classifier.MAX_LINES,
+) -> DataFrame:
+    """Score each document by the share of its text that a line-by-line model finds good.
+
+    The three bounds are those of the labelled sample that the model learns from.
+    """
+    bounds = {"max_documents": max_documents, "max_bytes": max_bytes, "max_lines": max_lines}
+    classifier = fit_quality_classifier(load_table(spark, data_dir, "documents"), data_dir, **bounds)
     return _predictions(classifier.score(_documents(spark, data_dir)), QUALITY_HOLDOUT, threshold)
 
 
-def fit_quality_classifier(docs: DataFrame, data_dir: str) -> QualityClassifier:
+def fit_quality_classifier(docs: DataFrame, data_dir: str, **bounds: int) -> QualityClassifier:
     """Fit on those of ``docs`` that have a label in the folder and are not held out."""
     labels = load_table(docs.sparkSession, data_dir, "labels")
-    return QualityClassifier.fit(docs, labels.where(~in_fold(*QUALITY_HOLDOUT)))
+    return QualityClassifier.fit(docs, labels.where(~in_fold(*QUALITY_HOLDOUT)), **bounds)
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,10 +125,21 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), *scored.drop("doc_id").columns)
 
 
-def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = TOXICITY_THRESHOLD) -> DataFrame:
-    """Score each document for toxicity, by a classifier that learns from lexicons, patterns and some labels."""
+def toxicity_scores(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = TOXICITY_THRESHOLD,
+    max_documents: int = toxicity.MAX_DOCUMENTS,
+    max_bytes: int = toxicity.MAX_BYTES,
+    max_terms: int = toxicity.MAX_TERMS,
+) -> DataFrame:
+    """Score each document for toxicity, by a classifier that learns from lexicons, patterns and some labels.
+
+    The three bounds are those of :meth:`ToxicityClassifier.fit`.
+    """
+    bounds = {"max_documents": max_documents, "max_bytes": max_bytes, "max_terms": max_terms}
     docs, labels = _documents(spark, data_dir), load_table(spark, data_dir, "labels")
-    classifier = ToxicityClassifier.fit(docs, labels.where(~in_fold(*TOXICITY_HOLDOUT)))
+    classifier = ToxicityClassifier.fit(docs, labels.where(~in_fold(*TOXICITY_HOLDOUT)), **bounds)
     return _predictions(classifier.score(docs), TOXICITY_HOLDOUT, threshold)
 
 

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +14,8 @@ from fitloom.llm.text_arrays import bounds_of, lists_of, sums_of, text_function,
 from fitloom.sources.state import read_state, write_state
 
 QUALITY_THRESHOLD = 0.3
+# The default bounds of the labelled sample.
+MAX_DOCUMENTS, MAX_BYTES, MAX_LINES = 8_000, 32 * 2**20, 500_000
 # Lines inherit their document's label. Chains of several documents show the model that a label can change.
 DOCUMENTS_PER_CHAIN = 2
 
@@ -31,19 +32,18 @@ class QualityClassifier:
         docs: DataFrame,
         labels: DataFrame,
         label: str = "quality",
-        max_documents: int = 8_000,
-        max_bytes: int = 32 * 2**20,
-        max_lines: int = 500_000,
+        max_documents: int = MAX_DOCUMENTS,
+        max_bytes: int = MAX_BYTES,
+        max_lines: int = MAX_LINES,
         seed: int = 0,
     ) -> "QualityClassifier":
         """Learn from a random sample of the labelled documents, within three bounds; a label of 1 means good.
 
-        Null and contradictory labels teach nothing, and a repeated document counts once. Without usable labels,
-        every line gets even odds.
+        Null and contradictory labels teach nothing, and a repeated document counts once. A very long text is left
+        out of the sample, not cut. Without usable labels, every line gets even odds.
         """
-        sample = collect_sample(sample_documents(docs, binary_labels(labels, label), max_documents, seed), max_bytes)
-        n_lines = np.cumsum(pc.count_substring(sample["text"], "\n").to_numpy() + 1)
-        sample = sample.slice(0, np.searchsorted(n_lines, max_lines, side="right"))
+        drawn = sample_documents(docs, binary_labels(labels, label), max_documents, seed)
+        sample = collect_sample(drawn, max_bytes, max_lines)
         texts = sample["text"].combine_chunks()
         parts = [describe_lines(texts[rows]) for rows in text_slices(texts)]
         features = np.vstack([np.zeros((0, N_FEATURES)), *(part.features for part in parts)])
@@ -76,7 +76,10 @@ class QualityClassifier:
         return text_function(assess_texts, "score double, line_scores array<double>")(text)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``score`` and ``line_scores`` for every row, repeated or without an id."""
+        """``doc_id``, ``score`` and ``line_scores`` for every row, repeated or without an id.
+
+        Texts are scored whole, however long, and no rows give none.
+        """
         return docs.select("doc_id", self.assess(F.col("text")).alias("assessed")).select("doc_id", "assessed.*")
 
     def keep_good(self, docs: DataFrame, threshold: float = QUALITY_THRESHOLD) -> DataFrame:

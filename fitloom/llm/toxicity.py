@@ -25,6 +25,8 @@ from fitloom.sources.state import read_state, write_state
 from fitloom.storage import store
 
 TOXICITY_THRESHOLD = 0.3
+# The default bounds of the samples, and of the lexicon that goes to every task.
+MAX_DOCUMENTS, MAX_BYTES, MAX_TERMS = 10_000, 24 * 2**20, 1_000_000
 DEFAULT_LEXICONS = {name: terms.split() for name, terms in abuse_lists.LEXICONS.items()}
 HASHED_WORDS = 2**16
 # Beyond this share of a text's words, further matches add nothing.
@@ -51,16 +53,17 @@ class ToxicityClassifier:
         label: str = "toxic",
         lexicons: Lexicons = DEFAULT_LEXICONS,
         patterns: Mapping[str, str] = abuse_lists.PATTERNS,
-        max_documents: int = 10_000,
-        max_bytes: int = 24 * 2**20,
-        max_terms: int = 20_000,
+        max_documents: int = MAX_DOCUMENTS,
+        max_bytes: int = MAX_BYTES,
+        max_terms: int = MAX_TERMS,
         seed: int = 0,
     ) -> "ToxicityClassifier":
         """Fit the label model on the votes of all documents, and the other two parts on bounded samples.
 
-        At most ``max_terms`` terms are mined from at most ``max_documents`` labelled documents. The regression sees
-        as many documents again, labelled or not, within ``max_bytes`` of text. Null and contradictory labels count
-        as unknown, a repeated document counts once, and ``labels`` may be empty.
+        Terms are mined from at most ``max_documents`` labelled documents; finding more than ``max_terms`` is an error.
+        The regression sees as many documents again, labelled or not, within ``max_bytes`` of text, and leaves out a
+        very long one. Null and contradictory labels count as unknown, a repeated document counts once, and either
+        table may be empty.
         """
         texts, known = identified_texts(docs), binary_labels(labels, label)
         mining = store(sample_documents(texts, known, max_documents, seed).withColumn("fold", fold_of(F.col("text"))))

@@ -25,7 +25,6 @@ PASSAGE_WORDS = 1000
 
 N_FOLDS = 5
 STEM_LENGTHS = (4, 5, 6, 7, 8)
-MAX_TERM_CHARS = 40
 MIN_PRECISION = 0.75
 # Mined terms form one lexicon per step of evidence, measured as a log likelihood ratio.
 EVIDENCE_STEPS = {"weak": 5.0, "fair": 10.0, "strong": 20.0}
@@ -122,7 +121,7 @@ def mine_lexicons(labelled: DataFrame, max_terms: int) -> list[Lexicons]:
     """Lexicons of the words and stems that mark the label 1, from rows of ``text``, ``label`` and ``fold``.
 
     The result has one set of lexicons mined without each fold, which can vote on that fold without having seen it,
-    and then one from all folds. A term needs the support of two folds, and each set has at most ``max_terms``.
+    and then one from all folds. A term needs the support of two folds, and more than ``max_terms`` are an error.
     """
     words = labelled.select("fold", "label", F.explode(_words(F.col("text"))).alias("word"))
     tallies = {
@@ -130,8 +129,7 @@ def mine_lexicons(labelled: DataFrame, max_terms: int) -> list[Lexicons]:
         for label in (0, 1)
         for fold in range(N_FOLDS)
     }
-    short = words.where(F.length("word").between(1, MAX_TERM_CHARS))
-    by_word = store(short.groupBy("word").agg(*(tally.alias(name) for name, tally in tallies.items())))
+    by_word = store(words.where("word != ''").groupBy("word").agg(*(n.alias(name) for name, n in tallies.items())))
     sums = [F.sum(name).alias(name) for name in tallies]
     all_negative, all_positive = np.reshape([n or 0 for n in by_word.agg(*sums).first()], (2, -1)).sum(axis=1) + 1
     base_rate = float(all_positive / (all_negative + all_positive))
@@ -140,7 +138,10 @@ def mine_lexicons(labelled: DataFrame, max_terms: int) -> list[Lexicons]:
     by_term = by_word.withColumn("term", F.explode(F.array("word", *stems))).dropna().groupBy("term").agg(*sums)
     evidence = F.array(*(_evidence(left_out, base_rate) for left_out in range(N_FOLDS + 1)))
     scored = by_term.select("term", evidence.alias("evidence")).withColumn("best", F.array_max("evidence"))
-    found = scored.where(F.col("best") >= min(EVIDENCE_STEPS.values())).orderBy(F.desc("best"), "term").take(max_terms)
+    found = store(scored.where(F.col("best") >= min(EVIDENCE_STEPS.values()))).take(max_terms + 1)
+    if len(found) > max_terms:
+        raise ValueError(f"More than {max_terms} terms mark the label; raise max_terms or lower max_documents.")
+    found.sort(key=lambda row: (-row.best, row.term))
     return [_graded({row.term: row.evidence[left_out] for row in found}) for left_out in range(N_FOLDS + 1)]
 
 

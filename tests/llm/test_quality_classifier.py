@@ -5,7 +5,10 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from fitloom.arrow import local_frame
+from fitloom.functions.draws import Draws
 from fitloom.llm.line_crf import LineCrf
 from fitloom.llm.line_features import describe_lines
 from fitloom.llm.quality_classifier import QualityClassifier
@@ -91,3 +94,19 @@ def test_lines_are_labelled_one_by_one_and_weigh_by_their_length(spark, classifi
     assert by_id[1].score == pytest.approx(np.average(by_id[1].line_scores, weights=list(map(len, lines))))
     assert by_id[2].score > 0.9 and [by_id[-at][1:] for at in range(3)] == [(0.0, [])] * 3
     assert len(scored) == 10 and all(0 <= row.score <= 1 for row in scored)
+
+
+@pytest.mark.parametrize("piece, times", [("\n", 500_001), ("word ", 31 * 2**20 // 5)], ids=["lines", "bytes"])
+def test_a_huge_text_that_is_drawn_first_takes_nothing_from_the_sample(spark, corpus, piece, times):
+    labels = local_frame(spark, [row[::2] for row in corpus[:250]], "doc_id bigint, quality int")
+    first = labels.orderBy(Draws(0, "doc_id").uniform("sample")).first().doc_id
+    docs = documents(spark, [row[:2] for row in corpus])
+    padded = F.concat("text", F.repeat(F.lit(piece), F.when(F.col("doc_id") == first, times).otherwise(0)))
+    kept = QualityClassifier.fit(docs.withColumn("text", padded), labels).keep_good(docs.where("doc_id >= 250"))
+    assert sorted(row.doc_id for row in kept.collect()) == [doc_id for doc_id, _, good in corpus[250:] if good]
+
+
+def test_labels_without_room_for_any_text_are_an_error(spark, corpus):
+    labels = local_frame(spark, [row[::2] for row in corpus], "doc_id bigint, quality int")
+    with pytest.raises(ValueError, match="fits into 9 bytes"):
+        QualityClassifier.fit(documents(spark, [row[:2] for row in corpus]), labels, max_bytes=9)
