@@ -1,13 +1,14 @@
 """Content-defined chunks of text, cut by a gear rolling hash (Xia et al., 2014).
 
-A chunk ends with a line, and after every word at which the hash is the lowest among the few words on either side.
-Unlike a test of some bits with a minimum size, this rule looks at nothing but the neighbourhood, so cuts fall back
-into step within a few words of an insertion. All tied words are cuts, so a text that stutters is cut at every period.
+A chunk ends after every word at which the hash is the lowest among the few words on either side. Unlike a test of some
+bits with a minimum size, this rule looks at nothing but the neighbourhood, so cuts fall back into step within a few
+words of an insertion. The hash skips white space, so wrapping a text anew moves no cut. All tied words are cuts, so a
+text that stutters is cut at every period.
 """
 
 import numpy as np
 
-from fitloom.llm.text_arrays import GOLDEN, Spans, Texts, mix
+from fitloom.llm.text_arrays import GOLDEN, Spans, Texts, bounds_of, mix, owners_of
 
 # Each byte shifts the hash by one bit, so it forgets a byte after as many steps as it has bits.
 WINDOW_BYTES = 16
@@ -25,28 +26,28 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def cut_chunks(texts: Texts, reach: int) -> tuple[Spans, np.ndarray]:
-    """The chunks and their numbers of words, which average ``2 * reach + 1``."""
-    words, lines = _words(texts), texts.lines()
-    line = np.searchsorted(lines.ends, words.ends)
-    height = gear_hashes(texts.data)[words.ends - 1].astype(np.int32)
-    # Early in a line the hash still remembers the line before, which must not move a cut.
-    height[words.ends - lines.starts[line] < WINDOW_BYTES] = 2**WINDOW_BYTES
-    ends_line = np.diff(line, append=-1) != 0
-    height[ends_line] = -1
-    is_lowest = np.ones(len(height), bool)
-    for distance in range(1, reach + 1):
-        is_lowest[distance:] &= height[distance:] <= height[:-distance]
-        is_lowest[:-distance] &= height[:-distance] <= height[distance:]
-    is_lowest[:reach] = False
-    bounds = np.append(0, np.flatnonzero(is_lowest | ends_line) + 1)
-    return texts.spans(words.starts[bounds[:-1]], words.ends[bounds[1:] - 1]), np.diff(bounds)
-
-
-def _words(texts: Texts) -> Spans:
+def split_words(texts: Texts) -> Spans:
+    """The runs between white space, with every ideograph starting a word of its own."""
     words = texts.words()
     ideographs = np.flatnonzero((texts.data >= IDEOGRAPH_LEADS.start) & (texts.data < IDEOGRAPH_LEADS.stop))
     if not len(ideographs):
         return words
     inner = np.setdiff1d(ideographs, words.starts, assume_unique=True)
     return texts.spans(np.sort(np.append(words.starts, inner)), np.sort(np.append(words.ends, inner)))
+
+
+def cut_chunks(texts: Texts, words: Spans, reach: int) -> np.ndarray:
+    """The bounds of the chunks among the words. They average ``2 * reach + 1`` words, and none spans two texts."""
+    text, offsets = owners_of(words.bounds), bounds_of(words.ends - words.starts)
+    height = gear_hashes(texts.data[texts.in_word()])[offsets[1:] - 1].astype(np.int32)
+    # Early in a text the hash still remembers the text before, which must not move a cut.
+    is_early = offsets[1:] - offsets[words.bounds[text]] < WINDOW_BYTES
+    height[is_early] = 2**WINDOW_BYTES
+    ends_text = np.diff(text, append=-1) != 0
+    height[ends_text] = -1
+    is_lowest = ~is_early
+    for distance in range(1, reach + 1):
+        is_lowest[distance:] &= height[distance:] <= height[:-distance]
+        is_lowest[:-distance] &= height[:-distance] <= height[distance:]
+    is_lowest[:reach] = False
+    return np.append(0, np.flatnonzero(is_lowest | ends_text) + 1)

@@ -1,7 +1,8 @@
 """Remove passages that occurred earlier in the corpus, found as runs of repeated content-defined chunks.
 
-Only digests and positions are shuffled. A task settles the repeats within each slice of its input by itself, so even
-a chunk that stands in every document sends its digest's group no more than one row per megabyte of text.
+What is deduplicated is a run of consecutive chunks that is just long enough to count, so text goes only if it occurred
+earlier in one piece. Only digests and positions are compared. The first document of each digest is found by an
+aggregation that every task combines beforehand, so a passage that stands in all documents makes no long task.
 """
 
 import numpy as np
@@ -11,32 +12,39 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import let, or_empty
 from fitloom.llm.corpus import anonymous_texts, identified_texts
-from fitloom.llm.gear_chunks import cut_chunks
-from fitloom.llm.text_arrays import Texts, map_texts, owners_of, places_of, seen_before
+from fitloom.llm.gear_chunks import cut_chunks, split_words
+from fitloom.llm.text_arrays import Texts, bounds_of, map_texts, mix, owners_of, places_of, seen_before, sums_of
+from fitloom.operators.joins import HotKeys, lookup_join, measured
+from fitloom.storage import store
 
-CHUNK_SCHEMA = "doc_id bigint, chunk int, start int, n_bytes int, n_words int, digest bigint"
+RUN_SCHEMA = "doc_id bigint, first_word int, n_words int, start int, n_bytes int, digest bigint"
 
 
 def repeated_spans(texts: DataFrame, min_words: int = 24, reach: int = 3) -> DataFrame:
-    """The runs of at least ``min_words`` words whose chunks all occur earlier, by ``doc_id`` and then by position.
+    """What is covered by runs of at least ``min_words`` words that occur earlier, by ``doc_id`` and then by position.
 
-    A run has its ``doc_id``, ``start`` and ``end`` in UTF-8 bytes, and ``n_words``. Chunks average ``2 * reach + 1``
-    words and are compared by their length and a 64-bit digest. A repeat is found in whole chunks: entirely if it
-    consists of lines, and otherwise without about eight words at each end. The defaults therefore find repeats
-    of 50 words and more. ``texts`` must have unique ids.
+    Each ``span`` of a ``doc_id`` has a ``start`` and ``end`` in bytes, and ``n_words``. Runs are compared by a 64-bit
+    digest of their words, whatever white space parts them. A repeat is found in whole chunks, which average
+    ``2 * reach + 1`` words, and in whole lines. So it goes entirely if it consists of the same lines, and otherwise
+    without about eight words at each end; the defaults find repeats of 50 words and more. Ids must be unique.
     """
-    chunks = map_texts(texts, lambda batch: _chunk_rows(batch, reach), CHUNK_SCHEMA)
-    is_settled = F.col("digest").isNull()
-    rivals = Window.partitionBy(F.coalesce("digest", F.xxhash64("doc_id", "chunk")), "n_bytes")
-    place = F.row_number().over(rivals.orderBy("doc_id", "chunk"))
-    repeats = chunks.withColumn("place", place).where(is_settled | (F.col("place") > 1))
-    run = F.col("chunk") - F.row_number().over(Window.partitionBy("doc_id").orderBy("chunk"))
-    runs = repeats.withColumn("run", run).groupBy("doc_id", "run").agg(
+    runs = store(map_texts(texts, lambda batch: _run_rows(batch, min_words, reach), RUN_SCHEMA))
+    settled, rivals = runs.where(F.col("digest").isNull()), runs.dropna(subset="digest")
+    firsts = rivals.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    shared, small = measured(firsts.where(F.col("n") > 1))
+    hot = None if small else HotKeys.of(shared, ["digest"], "n")
+    joined = lookup_join(rivals, shared.drop("n"), "digest", small=small, hot=hot, spread_by="doc_id")
+    repeats = settled.union(joined.where(F.col("doc_id") > F.col("first_id")).drop("first_id"))
+
+    first, end = F.col("first_word"), F.col("first_word") + F.col("n_words")
+    in_order = Window.partitionBy("doc_id").orderBy(first)
+    opens_span = first > F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = repeats.withColumn("opens", opens_span).withColumn("span", F.count_if("opens").over(in_order))
+    return spans.groupBy("doc_id", "span").agg(
         F.min("start").alias("start"),
         F.max(F.col("start") + F.col("n_bytes")).alias("end"),
-        F.sum("n_words").alias("n_words"),
+        (F.max(end) - F.min(first)).alias("n_words"),
     )
-    return runs.where(F.col("n_words") >= min_words).drop("run")
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 24, reach: int = 3) -> DataFrame:
@@ -44,7 +52,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 24, reach: int =
 
     ``removed_spans`` lists the byte ranges of the original text, and ``n_removed_words`` and ``n_removed_chars``
     total them. The first occurrence of a passage and the white space around a span stay. A null text comes back
-    empty. Repeated ids count once, rows without an id stay whole, and other columns are ignored.
+    empty, and a very long one is chunked whole. Repeated ids count once, rows without an id stay whole, other columns
+    are ignored, and no rows give none.
     """
     texts = identified_texts(docs)
     removals = repeated_spans(texts, min_words, reach).groupBy("doc_id").agg(
@@ -61,17 +70,42 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 24, reach: int =
     )
 
 
-def _chunk_rows(batch: pa.RecordBatch, reach: int) -> list:
-    """One row per chunk. The digest is null where the slice itself holds an earlier occurrence."""
+def _run_rows(batch: pa.RecordBatch, min_words: int, reach: int) -> list:
+    """One row per run of chunks or of lines. The digest is null where the slice itself holds an earlier occurrence."""
     batch = batch.sort_by("doc_id")
     texts = Texts.of(batch["text"])
-    chunks, n_words = cut_chunks(texts, reach)
-    doc, digests = owners_of(chunks.bounds), texts.hashes(chunks)
-    sizes = (places_of(chunks.bounds), chunks.starts - texts.offsets[doc], chunks.ends - chunks.starts, n_words)
+    words = split_words(texts)
+    hashes, text_of = texts.hashes(words), owners_of(words.bounds)
+    line_bounds = np.unique(np.append(0, np.searchsorted(words.starts, texts.lines().ends)))
+    kinds = []
+    for kind, bounds in enumerate([cut_chunks(texts, words, reach), line_bounds]):
+        first, end = _shortest_runs(bounds, text_of[bounds[:-1]], min_words)
+        members = bounds_of(end - first)
+        digests = _digests(_digests(hashes + kind, bounds)[first[owners_of(members)] + places_of(members)], members)
+        kinds.append((bounds[first], bounds[end], digests))
+    first, end, digests = map(np.concatenate, zip(*kinds))
+    doc, start = text_of[first], words.starts[first]
+    sizes = (first - words.bounds[doc], end - first, start - texts.offsets[doc], words.ends[end - 1] - start)
     unsettled = pa.array(digests.view(np.int64), mask=seen_before(digests))
     return [batch["doc_id"].take(doc), *(values.astype(np.int32) for values in sizes), unsettled]
 
 
+def _shortest_runs(bounds: np.ndarray, text_of: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the end piece of the shortest run of enough words from each piece on, and up to each piece."""
+    pieces = np.arange(len(bounds) - 1)
+    first = np.append(pieces, np.searchsorted(bounds, bounds[1:] - min_words, "right") - 1)
+    end = np.append(np.searchsorted(bounds, bounds[:-1] + min_words), pieces + 1)
+    framed = np.pad(text_of, 1, constant_values=-1)
+    within_text = framed[first + 1] == framed[end]
+    runs = np.sort(first[within_text] * len(bounds) + end[within_text])
+    return np.divmod(runs[np.diff(runs, prepend=-1) > 0], len(bounds))
+
+
+def _digests(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One hash per group, which depends on the order of its members."""
+    return sums_of(mix(mix(hashes) + places_of(bounds).astype(np.uint64)), bounds)
+
+
 def _without(text: Column, spans: Column) -> Column:
     starts = F.array_prepend(spans["end"], 0)
     ends = F.array_append(spans["start"], F.octet_length(text))

@@ -43,10 +43,13 @@ class Texts(NamedTuple):
         ended = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", "\n")
         return cls(*string_buffers(ended))
 
+    def in_word(self) -> np.ndarray:
+        """Whether each byte is other than ASCII white space."""
+        return (self.data > SPACE) | (self.data < TAB) | ((self.data > CARRIAGE_RETURN) & (self.data < SPACE))
+
     def words(self) -> Spans:
         """The maximal runs of characters other than ASCII white space."""
-        in_word = (self.data > SPACE) | (self.data < TAB) | ((self.data > CARRIAGE_RETURN) & (self.data < SPACE))
-        edges = np.flatnonzero(np.diff(in_word, prepend=False))
+        edges = np.flatnonzero(np.diff(self.in_word(), prepend=False))
         return self.spans(edges[::2].copy(), edges[1::2].copy())
 
     def lines(self) -> Spans:

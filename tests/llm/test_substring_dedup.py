@@ -1,9 +1,10 @@
 import random
+import textwrap
 
 import numpy as np
 import pyarrow as pa
 
-from fitloom.llm.gear_chunks import GEAR, cut_chunks, gear_hashes
+from fitloom.llm.gear_chunks import GEAR, cut_chunks, gear_hashes, split_words
 from fitloom.llm.substring_dedup import remove_repeated_passages
 from fitloom.llm.text_arrays import Texts
 from tests.llm.support import ODD_TEXTS, documents, words
@@ -11,8 +12,9 @@ from tests.llm.support import ODD_TEXTS, documents, words
 
 def chunks_of(*texts):
     laid_out = Texts.of(pa.array(texts, pa.string()))
-    spans, _ = cut_chunks(laid_out, 3)
-    return [laid_out.data[start:end].tobytes().decode() for start, end in zip(spans.starts, spans.ends)]
+    bounds = cut_chunks(laid_out, split := split_words(laid_out), 3)
+    spans = zip(split.starts[bounds[:-1]], split.ends[bounds[1:] - 1])
+    return [laid_out.data[start:end].tobytes().decode() for start, end in spans]
 
 
 def test_doubling_gives_the_rolling_hash():
@@ -69,3 +71,19 @@ def test_later_occurrences_of_long_passages_go_and_nothing_else(spark, many_task
         removed = text.encode()[start:end].decode()
         assert "é" not in removed and row.text == text.replace(removed, "")
         assert row.n_removed_words >= 24 and row.n_removed_chars == len(removed)
+
+
+def test_words_go_only_within_a_stretch_that_occurred_earlier_in_one_piece(spark, nothing_is_small):
+    rng = random.Random(0)
+    passage, lines = " ".join(words(rng, 400)), [" ".join(words(rng, 9)) for _ in range(12)]
+    numbers = "\n".join(str(rng.randrange(100)) for _ in range(2000))
+    texts = [passage, textwrap.fill(passage, 72), numbers, *("\n".join(rng.choices(lines, k=30)) for _ in range(20))]
+    rows, seen = sorted(remove_repeated_passages(documents(spark, enumerate(texts))).collect()), set()
+    assert [row.text for row in rows[:3]] == [passage, "", numbers] and any(row.removed_spans for row in rows[3:])
+    for row, text in zip(rows, texts):
+        own, repeated = text.split(), set()
+        for at in range(len(own) - 23):
+            repeated.update(range(at, at + 24) if tuple(own[at : at + 24]) in seen else ())
+            seen.add(tuple(own[at : at + 24]))
+        ranges = (range(len(text[:start].split()), len(text[:end].split())) for start, end in row.removed_spans)
+        assert set().union(*ranges) == repeated and row.n_removed_words == len(repeated)
