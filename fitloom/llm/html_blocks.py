@@ -21,11 +21,16 @@ SELF_ENDING_TAGS = frozenset("a dd dt li td th tr".split())
 # Elements, and words in an id, class or role, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
 FURNITURE_WORDS = frozenset(
-    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer gdpr header login
-    masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply respond
-    share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs complementary consent
+    contentinfo cookie cookies copyright dialog footer gdpr header login masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related share sharing sidebar signup social sponsor sponsored subscribe
+    toolbar widget""".split()
 )
+# Words that mark what readers wrote, which may well be most of a page.
+COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond".split())
+# Elements that may look like furniture and yet hold the article.
+WRAPPER_TAGS = frozenset("article center div form main section table td tr".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements and words that mark the article, by how closely they usually enclose it.
 CONTENT_RANKS = {"article": 2, "articlebody": 2, "content": 1, "entry": 1, "main": 1, "post": 1, "story": 1}
 
@@ -39,8 +44,10 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 NAMING_ATTRIBUTES = ("id", "class", "role", "itemprop")
-# A name like "no-sidebar" says what lies beside an element, not what it is.
-LAYOUT_REMARK = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
+# A name like "no-sidebar" or "category-social" says what lies beside an element or what it is about, not what it is.
+REMARK = re.compile(r"\b(?:author|category|has|no|tag|topic|with|without)[-_]\S+")
+# Python refuses to read thousands of digits. Eight of them are already beyond the last code point.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
 
 
 class _Element(NamedTuple):
@@ -51,10 +58,14 @@ class _Element(NamedTuple):
     is_unseen: bool
     # For furniture, how many blocks came before it.
     furniture_from: int | None
+    in_comments: bool
 
 
 def split_blocks(page: str | None) -> list[tuple]:
-    """The blocks of a page as :data:`BLOCK_TYPE`, with references decoded and white space collapsed."""
+    """The blocks of a page as :data:`BLOCK_TYPE`, with references decoded and white space collapsed.
+
+    What is hidden, and what is marked as readers' comments, is left out.
+    """
     page, blocks, position = page or "", _Blocks(), 0
     for markup in MARKUP.finditer(page):
         blocks.add_text(page[position : markup.start()])
@@ -69,13 +80,13 @@ def split_blocks(page: str | None) -> list[tuple]:
 
 class _Blocks:
     def __init__(self):
-        self._open, self._depths = [_Element("", ("", 0, 0), 0, False, None)], Counter()
+        self._open, self._depths = [_Element("", ("", 0, 0), 0, False, None, False)], Counter()
         self._pieces, self._link_chars, self._n_elements = [], 0, 0
         self._blocks, self._furniture = [], []
 
     def add_text(self, raw: str) -> None:
         if raw and not self._open[-1].is_unseen:
-            self._pieces.append(text := html.unescape(raw))
+            self._pieces.append(text := html.unescape(LONG_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw))
             self._link_chars += len(" ".join(text.split())) if self._depths["a"] else 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -90,7 +101,9 @@ class _Blocks:
             self.add_text(" " * (tag == "br"))
             return
         names, is_hidden = _read_attributes(attributes)
-        is_furniture = tag in FURNITURE_TAGS or (tag not in ("html", "body") and not names.isdisjoint(FURNITURE_WORDS))
+        # The name of a word within a sentence, or of the whole page, says nothing about what is furniture.
+        telling = names if is_block and tag != "body" else set()
+        is_furniture = tag in FURNITURE_TAGS or (tag not in HEADING_TAGS and not telling.isdisjoint(FURNITURE_WORDS))
         outer = self._open[-1]
         self._n_elements += 1
         self._depths[tag] += 1
@@ -99,8 +112,9 @@ class _Blocks:
                 tag,
                 (tag, self._n_elements, outer.block[1]) if is_block else outer.block,
                 max(outer.rank, *(CONTENT_RANKS.get(name, 0) for name in (tag, *names))) if tag != "body" else 0,
-                outer.is_unseen or is_hidden or (is_furniture and not is_block),
-                len(self._blocks) if is_furniture and is_block else None,
+                outer.is_unseen or is_hidden,
+                len(self._blocks) if is_furniture else None,
+                outer.in_comments or not telling.isdisjoint(COMMENT_WORDS),
             )
         )
 
@@ -115,30 +129,40 @@ class _Blocks:
         self._end_block()
         while len(self._open) > 1:
             self._pop()
-        chars = [0, *accumulate(len(text) for text, *_ in self._blocks)]
-        titles = [0, *accumulate(tag == "h1" for _, _, tag, *_ in self._blocks)]
-        changes = [0] * len(chars)
-        for first, end in self._furniture:
-            # What holds the title and most of the page is only a wrapper, such as a form around everything.
-            if titles[first] == titles[end] or 2 * (chars[end] - chars[first]) <= chars[-1]:
-                changes[first] += 1
-                changes[end] -= 1
+        depths = self._furniture_depths(self._furniture)
+        free = [block for block, depth in zip(self._blocks, depths) if not depth]
+        best_free = max(((rank, tag == "h1") for _, _, tag, _, rank in free), default=(0, False))
+        chars = [0, *accumulate(len(text) - link_chars for text, link_chars, *_ in self._blocks)]
+        claims = [0, *accumulate((rank, tag == "h1") >= best_free for _, _, tag, _, rank in self._blocks)]
+
+        def is_wrapper(tag: str, first: int, end: int) -> bool:
+            """Whether it holds most of the text, and nothing outside has a better claim to be the article."""
+            return tag in WRAPPER_TAGS and 2 * (chars[end] - chars[first]) > chars[-1] and claims[first] < claims[end]
+
+        depths = self._furniture_depths([piece for piece in self._furniture if not is_wrapper(*piece)])
         # An article's title often stands in a header of its own.
         return [
             (text, link_chars, tag, parent, rank, depth > (tag == "h1" and rank > 0))
-            for (text, link_chars, tag, parent, rank), depth in zip(self._blocks, accumulate(changes))
+            for (text, link_chars, tag, parent, rank), depth in zip(self._blocks, depths)
         ]
 
+    def _furniture_depths(self, furniture: list[tuple[str, int, int]]) -> list[int]:
+        changes = [0] * (len(self._blocks) + 1)
+        for _, first, end in furniture:
+            changes[first] += 1
+            changes[end] -= 1
+        return list(accumulate(changes))
+
     def _pop(self) -> None:
         if self._open[-1].tag in BLOCK_TAGS:
             self._end_block()
         element = self._open.pop()
         self._depths[element.tag] -= 1
         if element.furniture_from is not None:
-            self._furniture.append((element.furniture_from, len(self._blocks)))
+            self._furniture.append((element.tag, element.furniture_from, len(self._blocks)))
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
+        if not self._open[-1].in_comments and (text := " ".join("".join(self._pieces).split())):
             (tag, _, parent), rank = self._open[-1].block, self._open[-1].rank
             self._blocks.append((text, self._link_chars, tag, parent, rank))
         self._pieces, self._link_chars = [], 0
@@ -147,6 +171,6 @@ class _Blocks:
 def _read_attributes(attributes: str) -> tuple[set[str], bool]:
     """The words by which an element is named, and whether it is hidden."""
     values = dict(ATTRIBUTE.findall(attributes))
-    naming = LAYOUT_REMARK.sub("", " ".join(values.get(name, "") for name in NAMING_ATTRIBUTES))
+    naming = REMARK.sub("", " ".join(values.get(name, "") for name in NAMING_ATTRIBUTES))
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return set(re.findall("[a-z]+", naming)), is_hidden

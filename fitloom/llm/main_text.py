@@ -1,9 +1,10 @@
 """The main text of web pages, by two passes of rules over their blocks (after Pomikálek, 2011).
 
 The first pass classifies each block by its link density, its length and its density of stop words. The second lets
-the ambiguous blocks inherit from their nearest decided neighbours. Markup is used where a page offers it: what it
-names as navigation, adverts or comments is set aside first, and inside a marked article a lack of stop words makes
-a block only doubtful, while the article's edges count as good neighbours.
+the ambiguous blocks inherit from their nearest decided neighbours. An article begins at its title, so that counts as
+a good neighbour. The passes need no other markup, but take it as a hint where a page offers it: what it names as
+navigation, adverts or comments is set aside first, and inside a marked article a lack of stop words makes a block only
+doubtful, while the article's edges count as good neighbours.
 
 Python only cuts a page into blocks. Both passes are array expressions on its row, so nothing is shuffled.
 """
@@ -53,6 +54,7 @@ class BlockRules:
 
         return (
             F.when(block.link_chars > self.max_link_density * length, BAD)
+            .when(block.text.contains("©"), BAD)
             .when(block.tag.rlike("^h[1-6]$"), HEADING)
             .when(length < self.short_length, SHORT)
             .otherwise(let(F.regexp_extract_all(F.lower(block.text), F.lit(WORD), 0), by_stop_words))
@@ -70,7 +72,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     """``page_id``, ``url``, the ``text`` of :func:`main_blocks` joined by line breaks, and its ``n_chars``.
 
     The text is empty for a null or empty ``html`` and for a page without an article. Every row gets a result,
-    repeated or with a null id or url; other columns are ignored.
+    repeated or with a null id or url. Pages are read whole, however long; other columns are ignored; no rows give none.
     """
     # Coming out of a generator, the text is extracted once for both columns.
     text = F.explode(F.array(F.concat_ws("\n", main_blocks(F.col("html"), rules))))
@@ -89,8 +91,12 @@ def _article(blocks: Column, rules: BlockRules) -> Column:
     has_good = F.array_size(good) > 0
 
     def select(page: Column) -> Column:
+        is_marked, has_title = page.rank > 0, page.title > 0
+        title = F.get(blocks, page.title - 1)
+
         def in_context(block: Column) -> Column:
-            among_prose = (page.rank > 0) | ((block.tag == "p") & F.array_contains(page.parents, block.parent))
+            is_sibling = F.array_contains(page.parents, block.parent) | block.parent.eqNullSafe(title.parent)
+            among_prose = is_marked | ((block.tag == "p") & is_sibling)
             is_text = block.link_chars <= rules.max_link_density_in_article * F.length(block.text)
             is_paragraph = (block.label == BAD) | ((block.label == SHORT) & (block.tag == "p"))
             label = (
@@ -100,16 +106,26 @@ def _article(blocks: Column, rules: BlockRules) -> Column:
             )
             return block.withField("label", label)
 
-        inside = F.filter(blocks, lambda block: (block.rank >= page.rank) | (block.tag == "h1"))
-        edge = F.when(page.rank > 0, GOOD).otherwise(BAD)
-        return let(F.transform(inside, in_context), lambda labelled: _inherit(labelled, edge))
+        def belongs(block: Column, at: Column) -> Column:
+            heads_article = (at == page.title - 1) & (F.get(blocks, page.title)["rank"] >= page.rank)
+            return F.when(is_marked, (block.rank >= page.rank) | heads_article).otherwise(at >= page.title - 1)
+
+        edges = F.when(is_marked | has_title, GOOD).otherwise(BAD), F.when(is_marked, GOOD).otherwise(BAD)
+        return let(F.transform(F.filter(blocks, belongs), in_context), lambda labelled: _inherit(labelled, *edges))
+
+    def is_title(block: Column, at: Column) -> Column:
+        """The name of a site is a main heading too, but no text follows it directly."""
+        following = F.get(blocks, at + 1)
+        is_text = following.label.isin(GOOD, DOUBTFUL) | ((following.tag == "p") & (following.parent == block.parent))
+        return (block.tag == "h1") & (block.label == HEADING) & is_text
 
-    titles = F.filter(blocks, lambda block: block.tag == "h1")
-    rank = F.array_max(F.when(has_good, F.concat(good, titles)).otherwise(blocks)["rank"])
-    return bind(select, rank=rank, parents=F.array_distinct(good["parent"]), has_good=has_good)
+    headings = F.filter(blocks, lambda block: block.tag == "h1")
+    rank = F.array_max(F.when(has_good, F.concat(good, headings)).otherwise(blocks)["rank"])
+    title = F.array_position(F.transform(blocks, is_title), True).cast("int")
+    return bind(select, rank=rank, title=title, parents=F.array_distinct(good["parent"]), has_good=has_good)
 
 
-def _inherit(blocks: Column, edge: Column) -> Column:
+def _inherit(blocks: Column, before: Column, after: Column) -> Column:
     """The texts of the good blocks, and of the ambiguous ones that inherit that label.
 
     Between two bad blocks, nothing is kept unless a good one lies there too. Then everything is, except for the
@@ -123,6 +139,6 @@ def _inherit(blocks: Column, edge: Column) -> Column:
         runs = ((False, start), (True, end - start), (False, F.length(stretch) - end + 1))
         return F.concat(*(F.array_repeat(F.lit(verdict), size) for verdict, size in runs))
 
-    labels = F.concat(edge, F.concat_ws("", blocks["label"]), edge)
+    labels = F.concat(before, F.concat_ws("", blocks["label"]), after)
     kept = F.slice(F.flatten(F.transform(F.split(labels, BAD), verdicts)), 2, F.array_size(blocks))
     return F.array_compact(F.zip_with(blocks, kept, lambda block, is_kept: F.when(is_kept, block.text)))

@@ -9,9 +9,11 @@ from fractions import Fraction
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fitloom.llm import jobs
+from fitloom.llm.main_text import extract_main_text
 from fitloom.sources.tables import load_table
 from fitloom.storage import store
 from tests.llm.test_jaccard import compared_in_pairs
@@ -88,13 +90,16 @@ def test_documents_lose_text_if_it_occurred_earlier(ran):
 
 
 @runs(jobs.page_articles, on="medium_tables")
-def test_articles_are_extracted_whole(ran):
+def test_articles_are_extracted_whole_and_mostly_also_without_their_markup(ran, spark):
     def article(page):
         blocks = re.split("<[^>]*>", page[page.index("<article>") : page.index("</article>")])
         return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
 
     pages = read_table(ran.folder, "pages")
     assert_rows(ran.rows, [(page.page_id, page.url, text := article(page.html), len(text)) for page in pages])
+    unmarked = F.regexp_replace("html", "<(/?)(article|div|footer|nav)[^>]*>", "<$1div>")
+    bare = extract_main_text(load_table(spark, ran.folder, "pages").withColumn("html", unmarked))
+    assert len(set(bare.collect()) & set(ran.rows)) >= 0.98 * len(pages)
 
 
 @runs(jobs.language_model_scores, on="medium_tables")

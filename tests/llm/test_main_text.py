@@ -54,6 +54,25 @@ CASES = {
         <p>cut <a href="x""",
         ["a&lt;b é😀A unbroken 1 < 2 R&D", "cut"],
     ),
+    **{
+        f"an article in {opening}": (f"{MENU}{opening}<h2>Title</h2><p>{ONE}<p>{TWO}</p>{closing}", ["Title", ONE, TWO])
+        for opening, closing in [
+            ('<article class="post category-social">', "</article>"),
+            ("<form><article>", f"</article><aside>{OTHER}</aside></form>"),
+            ('<form><div class="content-sidebar-wrap">', f"<div class=sidebar>{OTHER}</div></div></form>"),
+            ("<h1>Name of the site</h1><article>", "</article>"),
+        ]
+    },
+    "names within the article remove nothing": (
+        f'<article><p>{ONE}<h2 class="section-header">Care</h2><p>Do <span class="alert">not</span> mix them.',
+        [ONE, "Care", "Do not mix them."],
+    ),
+    "comments go even if they are articles and most of the page": (
+        f'<div><p>{ONE}</div><ol class="commentlist">{f"<li><article><p>{OTHER}</article>" * 5}</ol>',
+        [ONE],
+    ),
+    "a title may stand just before its article": (f"<h1>Title</h1><article><p>{ONE}</article>", ["Title", ONE]),
+    "overlong references": (f"<article>&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000};", ["\ufffd A \ufffd"]),
     "a very long page": (f"<article>{f'<p>{ONE}' * 8000}</article>", [ONE] * 8000),
 }
 
@@ -74,6 +93,25 @@ def test_repeated_rows_without_ids_each_get_a_result(extracted):
     assert [row.text for row in extracted if row.page_id is None] == [ONE, ONE]
 
 
+def test_pages_without_any_hint_follow_two_plain_passes(spark):
+    rng = random.Random(0)
+    classes = {ONE: "good", TWO: "good", MEDIUM: "doubtful", "Quite so.": "short", KEYWORDS: "bad", "<a>Up</a>": "bad"}
+    pages = [[*rng.choices(list(classes), k=5), ONE, *rng.choices(list(classes), k=5)] for _ in range(300)]
+
+    def is_kept(page, at):
+        def nearest(side, ignored):
+            return next((classes[block] for block in side if classes[block] not in ignored), "bad")
+
+        sides, own = (page[:at][::-1], page[at + 1 :]), classes[page[at]]
+        has_good_neighbour = "good" in [nearest(side, ("short", "doubtful")) for side in sides]
+        borders_bad = "bad" in [nearest(side, ("short",)) for side in sides]
+        return own == "good" or (own != "bad" and has_good_neighbour and (own == "doubtful" or not borders_bad))
+
+    rows = [(at, None, "".join(f"<div>{block}</div>" for block in page)) for at, page in enumerate(pages)]
+    expected = ["\n".join(block for at, block in enumerate(page) if is_kept(page, at)) for page in pages]
+    assert [row.text for row in sorted(extract_main_text(documents(spark, rows, SCHEMA)).collect())] == expected
+
+
 def test_a_page_is_parsed_once(spark):
     assert plan_of(extract_main_text(documents(spark, [(1, "u", "x")], SCHEMA))).count("compute_all(") == 1
 
