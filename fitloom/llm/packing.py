@@ -6,10 +6,11 @@ pieces of each length leaves the executors; a piece finds its sequence from its
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.arrow import local_frame
@@ -28,15 +29,18 @@ RUN_SCHEMA = ", ".join(f"{name} bigint" for name in Run._fields)
 ENCODING_SLICE_BYTES = 3 * 2**20
 MIN_SHARD_PIECES, MAX_SHARD_PIECES = 100, 20_000
 WANTED_SHARDS = 4096
+GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 
 
-def tokenize_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path: str | None = None) -> DataFrame:
+def tokenize_pieces(
+    docs: DataFrame, capacity: int, end_id: int, tokenizer_path: str | None = None, number_rows: bool = False
+) -> DataFrame:
     """Tokenise each row's ``text``, append ``end_id``, and cut what exceeds ``capacity``.
 
     A piece has its ``doc_id``, its number ``piece`` from 0, the ``start`` and ``length`` of its ids within the
     document, and ``token_ids`` as little-endian unsigned 32-bit numbers. All pieces but a document's first are
-    full. A null or empty text is the end id alone. Every row is tokenised, repeated or without an id; other
-    columns are ignored.
+    full. A null or empty text is the end id alone. Every row is tokenised whole, repeated or without an id; other
+    columns are ignored. ``number_rows`` adds a ``row_no`` that tells the copies of a document apart.
     """
     if capacity < 1:
         raise ValueError("The capacity must be positive.")
@@ -49,27 +53,37 @@ def tokenize_pieces(docs: DataFrame, capacity: int, end_id: int, tokenizer_path:
                 encoded = encode(batch["text"][rows].cast(pa.string()))
                 bounds = encoded.offsets.to_numpy().astype(np.int64)
                 ids = np.insert(encoded.flatten().to_numpy(), bounds[1:], end_id)
-                yield _cut(batch["doc_id"][rows], ids, np.diff(bounds) + 1, capacity)
+                yield _cut(batch[rows].drop_columns("text"), ids, np.diff(bounds) + 1, capacity)
 
     prefer_small_batches(docs.sparkSession)
-    return ids_and_texts(docs).mapInArrow(tokenize, PIECE_SCHEMA)
+    if not number_rows:
+        return ids_and_texts(docs).mapInArrow(tokenize, PIECE_SCHEMA)
+    numbered = ids_and_texts(docs).withColumn("row_no", F.monotonically_increasing_id())
+    return numbered.mapInArrow(tokenize, f"{PIECE_SCHEMA}, row_no bigint")
 
 
-def pack_best_fit(pieces: DataFrame, capacity: int, key: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
+def pack_best_fit(
+    pieces: DataFrame, capacity: int, key: Sequence[str] = ("doc_id", "piece"), interleave: bool = False
+) -> DataFrame:
     """Add to each row with a ``length`` its ``sequence_id``, from 0 without gaps, and its ``offset`` there.
 
     ``key`` decides between pieces of equal length. Repeated rows and null keys are placed like any others, columns
     with the two new names are replaced, and no rows give none. A length outside 1 to ``capacity`` is an error.
+
+    Sequences are numbered from the longest first piece down, and by a hash of ``key`` within a length. To train in
+    the order of their ids, ``interleave`` them: every stretch of ids then holds all lengths in their usual shares.
     """
     saved = store(pieces.drop("sequence_id", "offset"))
     counts = dict(saved.groupBy("length").count().collect())
-    runs = local_frame(saved.sparkSession, best_fit_decreasing(counts, capacity), RUN_SCHEMA)
+    plan = list(best_fit_decreasing(counts, capacity))
+    runs = local_frame(saved.sparkSession, plan, RUN_SCHEMA)
     ranked = _rank_by_length(saved, key, counts)
     placed = ranked.join(F.broadcast(runs), "length").where("first_rank <= rank and rank < end_rank")
     place = F.col("rank") - F.col("first_rank")
+    bin_no = F.col("first_bin") + truncating_div(place, F.col("per_bin"))
     return placed.select(
         "row.*",
-        (F.col("first_bin") + truncating_div(place, F.col("per_bin"))).alias("sequence_id"),
+        (_interleaved(bin_no, plan) if interleave else bin_no).alias("sequence_id"),
         (F.col("filled") + place % F.col("per_bin") * F.col("length")).alias("offset"),
     )
 
@@ -85,7 +99,14 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _interleaved(bin_no: Column, plan: Sequence[Run]) -> Column:
+    """Renumber the bins one to one, in strides of their golden section, which spreads neighbours most evenly."""
+    n_bins = 1 + max((run.first_bin + (run.end_rank - run.first_rank - 1) // run.per_bin for run in plan), default=0)
+    stride = next(near for near in count(round(n_bins * GOLDEN_SECTION)) if math.gcd(near, n_bins) == 1)
+    return (bin_no.cast("decimal(18, 0)") * stride % n_bins).cast("long")
+
+
+def _cut(rows: pa.RecordBatch, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     n_pieces = -(-sizes // capacity)
     bounds = bounds_of(n_pieces)
     doc, piece = owners_of(bounds), places_of(bounds)
@@ -93,11 +114,12 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -
     lengths = np.minimum(ends, capacity)
     return pa.record_batch(
         {
-            "doc_id": doc_ids.take(doc),
+            "doc_id": rows["doc_id"].take(doc),
             "piece": piece.astype(np.int32),
             "start": ends - lengths,
             "length": lengths,
             "token_ids": binaries_of(ids.astype("<u4", copy=False), bounds_of(lengths)),
+            **{name: rows[name].take(doc) for name in rows.column_names[1:]},
         }
     )
 
@@ -108,7 +130,7 @@ def _rank_by_length(pieces: DataFrame, key: Sequence[str], counts: Mapping[int,
     The copies of a much repeated piece are dealt out by their place in the file, which a retried task finds again.
     """
     per_shard = min(max(sum(counts.values()) / WANTED_SHARDS, MIN_SHARD_PIECES), MAX_SHARD_PIECES)
-    needed = ((length, math.ceil(count / per_shard)) for length, count in counts.items())
+    needed = ((length, math.ceil(n / per_shard)) for length, n in counts.items())
     n_shards = local_frame(pieces.sparkSession, needed, "length bigint, n_shards bigint")
     lane = F.pmod(F.hash(pieces.metadataColumn("_metadata")["row_index"]), HotKeys.of(pieces, key).lanes())
     drawn = pieces.select("length", F.xxhash64(*key, lane).alias("draw"), F.struct("*").alias("row"))

@@ -108,3 +108,11 @@ def test_the_copies_of_one_piece_are_numbered_by_many_tasks(spark, many_tasks):
     assert_packed_by_best_fit(placed, 10)
     loads = Counter(row.task for row in placed if row.doc_id == -1)
     assert loads.total() == 6000 and max(loads.values()) < 3000
+
+
+def test_interleaved_copies_are_neighbours_as_often_as_by_chance(spark):
+    pieces = spark.range(40_000).select("id", (F.col("id") % 20_000).alias("doc_id"), F.lit(8).alias("length"))
+    packed = pack_best_fit(pieces, 8, ["id"], interleave=True).toPandas()
+    ids = packed.groupby("doc_id").sequence_id
+    assert sorted(packed.sequence_id) == list(range(40_000))
+    assert (ids.max() - ids.min() <= 400).mean() == pytest.approx(2 * 400 / 40_000, rel=0.2)

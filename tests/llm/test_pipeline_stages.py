@@ -71,3 +71,14 @@ def test_the_packing_stage_packs_every_row(spark, docs):
     packed = corpus_pipeline.pack_sequences(spark, docs, "").collect()
     assert_rows([row[:5] for row in packed], expected_pieces([row[:2] for row in ROWS], 1024))
     assert_packed_by_best_fit(packed, 1024)
+
+
+def test_the_packing_stage_keeps_copies_apart_and_lengths_mixed(spark):
+    rng = random.Random(0)
+    copies = [(at, prose(rng, rng.choice([100, 700, 1500]))) for at in range(150)] * 2
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, copies), "").drop("token_ids").toPandas()
+    assert not packed.duplicated(["row_no", "piece"]).any()
+    full = packed[packed.length == 1024]
+    distances = full.groupby(["doc_id", "piece"]).sequence_id.agg(lambda ids: ids.max() - ids.min())
+    assert distances.nunique() > len(distances) / 2 and distances.median() > packed.sequence_id.max() / 5
+    assert full.sequence_id.mean() == pytest.approx(packed.sequence_id.max() / 2, rel=0.05)
