@@ -6,7 +6,9 @@ candidate.
 
 A large family is cut into cells of bounded size, and each pair of cells is a tile. Its core, the members so close to
 its consensus that they must all be linked with each other, needs no tiles of its own. A tight group of near copies
-therefore costs linear time however large it is, and its links are still counted exactly.
+therefore costs linear time however large it is, and its links are still counted exactly. At the other end are its
+loners, such as pages that share only a template. Each has so many shingles of its own that no two of them can be
+linked, so they need no tiles with each other either.
 """
 
 from collections.abc import Sequence
@@ -19,7 +21,9 @@ from pyspark.sql import functions as F
 from fitloom.arrow import add_batch_columns, map_batches
 from fitloom.functions.arrays import indices
 from fitloom.llm.jaccard.segments import Similarity
+from fitloom.llm.jaccard.shingles import hashed_shingles
 from fitloom.llm.jaccard.tiles import link_cells, near_consensus
+from fitloom.llm.text_arrays import lists_of, map_texts
 from fitloom.operators.joins import HotKeys, lookup_join, measured
 from fitloom.session import over_all_tasks
 from fitloom.storage import store
@@ -28,7 +32,7 @@ CELL_DOCUMENTS = 512
 CELL_SHINGLES = 150_000
 LINK_SCHEMA = "doc_id bigint, root bigint, n_links bigint"
 _MEMBER = ("doc_id", "text", "copies", "at_home")
-_SIDE = ("family", "in_core")
+_SIDE = ("family", "in_core", "is_loner")
 
 
 def verify_links(seats: DataFrame, similarity: Similarity, cell_documents: int = CELL_DOCUMENTS) -> DataFrame:
@@ -66,10 +70,11 @@ def _cells(members: DataFrame, by: Sequence[str], fields: Sequence[str]) -> Data
 
 
 def _with_cores(seats: DataFrame, similarity: Similarity, cell_documents: int) -> DataFrame:
-    """Add ``in_core``. Only a family of several cells has a core, for which its first cell is the sample."""
+    """Add ``in_core`` and ``is_loner``. Only a family of several cells has either; its first cell is its sample."""
+    neither = dict.fromkeys(["in_core", "is_loner"], F.lit(False))
     large, small = measured(seats.groupBy("family").agg(_cells_needed(cell_documents)).where("n_cells > 1"))
     if large.isEmpty():
-        return seats.withColumn("in_core", F.lit(False))
+        return seats.withColumns(neither)
     sized = lookup_join(seats, large, "family", "left", small=small, spread_by="doc_id")
     cells = store(_cells(sized.dropna(subset="n_cells"), ["family"], [*_MEMBER, "n_shingles"]))
     samples = cells.groupBy("family").agg(F.min_by("members", "part").alias("sample"))
@@ -81,8 +86,30 @@ def _with_cores(seats: DataFrame, similarity: Similarity, cell_documents: int) -
     sampled = lookup_join(cells, samples, "family", small=False, spread_by="part")
     marked = add_batch_columns(sampled, mark, "in_core array<boolean>", drop=["sample"])
     crowds = marked.select("family", F.inline(F.arrays_zip("members", "in_core")))
-    others = sized.where(F.col("n_cells").isNull()).drop("n_cells").withColumn("in_core", F.lit(False))
-    return others.unionByName(store(crowds.select("family", "members.*", "in_core")))
+    others = sized.where(F.col("n_cells").isNull()).drop("n_cells").withColumns(neither)
+    return others.unionByName(_with_loners(store(crowds.select("family", "members.*", "in_core")), similarity))
+
+
+def _with_loners(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add ``is_loner``, by counting the shingles that a member alone has among those outside the cores of its band.
+
+    If A alone has ``a`` shingles and B alone has ``b >= a``, they share at most ``|A| - a`` of at least ``|A| + a``.
+    A loner is a set for which that share is too small, so of two loners the one with fewer rules the link out.
+    """
+
+    def shingle(batch: pa.RecordBatch) -> list:
+        sets = hashed_shingles(batch["text"], similarity.width)
+        return [batch["band"], batch["doc_id"], lists_of(sets.members.view(np.int64), sets.bounds)]
+
+    banded = crowds.withColumn("band", F.col("family.band").cast("long"))
+    outside = banded.where(~F.col("in_core")).select("band", "doc_id", "text")
+    sets = map_texts(outside, shingle, "band bigint, doc_id bigint, shingles array<bigint>")
+    holders = sets.withColumn("shingle", F.explode("shingles")).groupBy("band", "shingle")
+    alone = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where("n = 1")
+    counts = alone.groupBy("band", "doc_id").agg(F.count("*").alias("n_own"))
+    may_link = similarity.links(F.col("n_shingles") - F.zeroifnull("n_own"), 2 * F.col("n_shingles"))
+    counted = lookup_join(banded, counts, ["band", "doc_id"], "left")
+    return counted.select(*crowds.columns, (~may_link).alias("is_loner"))
 
 
 def _core_links(core: DataFrame) -> DataFrame:
@@ -104,14 +131,14 @@ def _families_that_find_each_other(seats: DataFrame) -> DataFrame:
 
 
 def _tile_keys(pairs: DataFrame, sides: DataFrame) -> DataFrame:
-    """Every ``left_cell`` and ``right_cell`` of the paired families, once, except for those of the same core."""
+    """Every ``left_cell`` and ``right_cell`` of the paired families, once, except within a core or among loners."""
 
     def cell_of(end: str) -> Column:
         return F.struct(*(F.col(f"{end}_{name}").alias(name) for name in (*_SIDE, "part"))).alias(f"{end}_cell")
 
     for end in ("left", "right"):
         pairs = pairs.join(sides.toDF(*(f"{end}_{name}" for name in sides.columns)), f"{end}_family")
-    needed = pairs.where("NOT (left_family = right_family AND left_in_core)")
+    needed = pairs.where("NOT (left_family = right_family AND left_in_core) AND NOT (left_is_loner AND right_is_loner)")
     lefts = needed.withColumn("left_part", F.explode(indices(F.col("left_n_cells"))))
     dealt = lefts.repartition("left_family", "left_part", "right_family")
     both = dealt.withColumn("right_part", F.explode(indices(F.col("right_n_cells"))))

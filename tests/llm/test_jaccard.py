@@ -85,6 +85,24 @@ def test_a_large_tight_group_is_linked_and_counted_without_comparing_its_cells(s
     assert len(found) == 3000 and {row[2:] for row in found} == {(0, 2999)}
 
 
+def test_pages_of_one_template_need_tiles_only_in_proportion_to_their_number(spark, monkeypatch):
+    n_tiles, link_cells = spark.sparkContext.accumulator(0), verification.link_cells
+
+    def counting(*tile):
+        n_tiles.add(1)
+        return link_cells(*tile)
+
+    monkeypatch.setattr(verification, "link_cells", counting)
+    rng = random.Random(0)
+    template = words(rng, 164)
+    texts = [" ".join(template + words(rng, 36)) for _ in range(2000)]
+    texts += [f"{texts[5]} more"]
+    found = find_near_duplicates(documents(spark, enumerate(texts)), cell_documents=40).where("n_links > 0")
+    assert_rows(found, [(5, 196, 5, 1), (2000, 197, 5, 1)])
+    # Comparing all of the 50 cells with each other would take 1,275 tiles in each of two bands.
+    assert n_tiles.value < 150
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text = " ".join(words(random.Random(0), 50))
     docs = documents(spark, [(-7, text), (-7, text), (2, f"{text} more"), (3, None), (4, None), (None, text)])
