@@ -1,11 +1,12 @@
 """Score texts by a class-factored log-bilinear language model that is trained on every token of a corpus.
 
-The network predicts a token's class from the two classes before it, and the corpus counts predict the token within
-its class (Goodman, 2001). The vocabulary is therefore unlimited, while the network stays small enough to send to
-every task.
+From the two classes before it, the network predicts a token's class (Goodman, 2001) and then its hashed slot within
+that class. The corpus counts choose among the words of one slot. The vocabulary is therefore unlimited, while the
+network stays small enough to send to every task.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.llm import log_bilinear
+from fitloom.llm import log_bilinear, within_class
 from fitloom.llm.buckets import gather, map_groups
 from fitloom.llm.corpus import ids_and_texts
 from fitloom.llm.text_arrays import binaries_of, bounds_of, lists_of, map_texts, sums_of
@@ -27,16 +28,19 @@ from fitloom.storage import store
 # Shards train side by side, and their parameters are averaged. The first rounds, which end at these shards, are
 # small, because an average makes sense only between models that set out from a trained one.
 EARLY_ROUND_ENDS = (1, 13)
+# The slots have far more parameters to average than the classes, so they are trained on this many shards at once.
+SHARDS_PER_SLOT_TASK = 8
 PARTIAL_SCHEMA = """doc_id bigint, n_tokens bigint, n_listed bigint, log_counts double, log_classes double,
     unlisted array<string>"""
 
 
 @dataclass(frozen=True)
 class Training:
-    """The size of the network, and how it is trained. A task holds one shard of ``shard_tokens`` at a time."""
+    """The size of the network, and how it is trained. A task holds a few shards of ``shard_tokens`` at most."""
 
     word_classes: int = 700
     ending_classes: int = 300
+    slots_per_class: int = 64
     width: int = 16
     rate: float = 0.03
     epochs: int = 1
@@ -46,19 +50,22 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The counts of the training corpus, its classes of tokens, and the network over them."""
+    """The counts of the training corpus, its classes of tokens, the network over them, and its slots' vectors."""
 
     counts: WordCounts
     classes: WordClasses
     network: log_bilinear.LogBilinear
+    slot_outputs: np.ndarray
 
     @classmethod
     def fit(cls, docs: DataFrame, training: Training = Training()) -> "LanguageModel":
         """Learn from every row, a repeated one as often as it occurs. The result is the same for any partitioning."""
         counts = WordCounts.of(docs)
-        classes = WordClasses.of(counts, training.word_classes, training.ending_classes)
-        parameters = _train_network(docs, classes, math.ceil(counts.n_tokens / training.shard_tokens), training)
-        return cls(counts, classes, log_bilinear.LogBilinear.of(parameters, len(classes.masses), training.width))
+        classes = WordClasses.of(counts, training.word_classes, training.ending_classes, training.slots_per_class)
+        n_shards = math.ceil(counts.n_tokens / training.shard_tokens)
+        sharded = _sharded(docs, classes, n_shards)
+        network = _train_network(sharded, classes, n_shards, training)
+        return cls(counts, classes, network, _train_slots(sharded, network, classes, training))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
@@ -66,8 +73,9 @@ class LanguageModel:
         state = read_state(spark, f"{path}/network")
         return cls(
             WordCounts(spark.read.parquet(f"{path}/counts"), state["n_tokens"], state["n_distinct"]),
-            WordClasses(state["words"], state["endings"], np.array(state["masses"])),
+            WordClasses(state["words"], state["endings"], np.array(state["masses"]), np.array(state["slot_masses"])),
             log_bilinear.LogBilinear(*(np.array(values, np.float32) for values in state["parameters"])),
+            np.array(state["slot_outputs"], np.float32),
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -79,7 +87,9 @@ class LanguageModel:
             "words": self.classes.words,
             "endings": self.classes.endings,
             "masses": self.classes.masses.tolist(),
+            "slot_masses": self.classes.slot_masses.tolist(),
             "parameters": [values.tolist() for values in self.network],
+            "slot_outputs": self.slot_outputs.tolist(),
         }
         write_state(spark, state, f"{path}/network")
 
@@ -87,8 +97,8 @@ class LanguageModel:
         """For each row: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
         ``score`` is the decimal logarithm of the text's probability, and ``base_score`` that under the smoothed
-        counts alone. A null or empty text is the end token by itself. Every row is scored, repeated or without an
-        id, and other columns are ignored.
+        counts alone. A null or empty text is the end token by itself. Every row is scored whole, however long,
+        repeated or without an id. Other columns are ignored, and no rows give none.
 
         The counts of at most ``listed_words`` tokens are broadcast. All others are looked up by a join, so the
         result does not depend on that number.
@@ -111,16 +121,18 @@ class LanguageModel:
         )
 
     def _score_listed(self, docs: DataFrame, listed_words: int) -> DataFrame:
-        classes = self.classes
-        tables = self.network.log_probability_tables(classes.masses / classes.masses.sum())
-        shared = docs.sparkSession.sparkContext.broadcast((self.counts.commonest(listed_words), tables))
+        classes, network = self.classes, self.network
+        tables = network.log_probability_tables(classes.masses / classes.masses.sum())
+        context = docs.sparkSession.sparkContext
+        shared = context.broadcast((self.counts.commonest(listed_words), tables, self.slot_outputs))
 
         def score_slice(batch: pa.RecordBatch) -> list:
-            listed, tables = shared.value
+            listed, tables, slot_outputs = shared.value
             tokens, codes, bounds = tokenize(batch["text"])
             counts = listed["n"].take(pc.index_in(tokens, listed["token"])).fill_null(0).to_numpy()
-            symbols, is_listed = classes.numbers(tokens)[codes], (counts > 0)[codes]
-            log_classes = log_bilinear.log_probabilities(tables, symbols) - np.log(classes.masses)[symbols]
+            symbols, is_listed = classes.symbols(tokens)[codes], (counts > 0)[codes]
+            log_classes = log_bilinear.log_probabilities(tables, classes.of_symbols(symbols))
+            log_classes += within_class.log_shares(network, slot_outputs, classes, symbols)
             return [
                 batch["doc_id"],
                 np.diff(bounds),
@@ -133,28 +145,49 @@ class LanguageModel:
         return map_texts(ids_and_texts(docs), score_slice, PARTIAL_SCHEMA, COUNTING_SLICE_BYTES)
 
 
-def _train_network(docs: DataFrame, classes: WordClasses, n_shards: int, training: Training) -> np.ndarray:
-    """Each text is stored and shuffled once, at two bytes a token, and trains in exactly one shard."""
+def _sharded(docs: DataFrame, classes: WordClasses, n_shards: int) -> DataFrame:
+    """Each text is stored once, at two bytes a token, and trains in exactly one shard."""
 
     def encode(batch: pa.RecordBatch) -> list:
         tokens, codes, bounds = tokenize(batch["text"])
-        return [batch["doc_id"], binaries_of(classes.numbers(tokens)[codes], bounds)]
+        return [batch["doc_id"], binaries_of(classes.symbols(tokens)[codes], bounds)]
 
     encoded = map_texts(ids_and_texts(docs), encode, "doc_id bigint, symbols binary", COUNTING_SLICE_BYTES)
     shard = F.pmod(F.hash("doc_id", "symbols"), max(n_shards, 1))
-    sharded = store(encoded.select(shard.alias("shard"), "symbols"))
+    return store(encoded.select(shard.alias("shard"), "symbols"))
+
+
+def _train_network(
+    sharded: DataFrame, classes: WordClasses, n_shards: int, training: Training
+) -> log_bilinear.LogBilinear:
+    def train(start: np.ndarray, symbols: np.ndarray, shard: int) -> np.ndarray:
+        own, noise, seed = classes.of_symbols(symbols), classes.masses / classes.masses.sum(), [training.seed, shard]
+        return log_bilinear.train(start, own, noise, training.width, training.rate, training.epochs, seed)
+
     parameters = log_bilinear.initial_parameters(len(classes.masses), training.width, training.seed)
     for first, end in pairwise(sorted({0, *(min(end, n_shards) for end in EARLY_ROUND_ENDS), n_shards})):
-        in_round = sharded.where(F.col("shard").between(first, end - 1))
-        parameters = _train_round(in_round, parameters, classes.masses / classes.masses.sum(), training)
-    return parameters
+        parameters = _train_round(sharded.where(F.col("shard").between(first, end - 1)), parameters, train)
+    return log_bilinear.LogBilinear.of(parameters, len(classes.masses), training.width)
+
+
+def _train_slots(
+    sharded: DataFrame, network: log_bilinear.LogBilinear, classes: WordClasses, training: Training
+) -> np.ndarray:
+    """With the contexts fixed the loss is convex, so one round of averaging is sound."""
+    shape = (*classes.slot_masses.shape, training.width + 1)
+
+    def train(start: np.ndarray, symbols: np.ndarray, _: int) -> np.ndarray:
+        outputs = within_class.train(start.reshape(shape), network, classes, symbols, training.rate, training.epochs)
+        return outputs.ravel()
+
+    merged = sharded.withColumn("shard", F.floor(F.col("shard") / SHARDS_PER_SLOT_TASK).cast("int"))
+    return _train_round(merged, np.zeros(math.prod(shape), np.float32), train).reshape(shape)
 
 
-def _train_round(shards: DataFrame, start: np.ndarray, noise: np.ndarray, training: Training) -> np.ndarray:
+def _train_round(shards: DataFrame, start: np.ndarray, train: Callable[..., np.ndarray]) -> np.ndarray:
     def train_shard(rows: pa.Table) -> list:
         symbols, _ = gather(rows.sort_by("symbols")["symbols"], np.uint16)
-        seed = [training.seed, rows["shard"][0].as_py()]
-        trained = log_bilinear.train(start, symbols, noise, training.width, training.rate, training.epochs, seed)
+        trained = train(start, symbols, rows["shard"][0].as_py())
         return [[len(symbols)], lists_of(trained.astype(np.float64), bounds_of([len(trained)]))]
 
     trained = map_groups(shards, "shard", train_shard, "n_tokens bigint, parameters array<double>")

@@ -3,7 +3,7 @@
 Tokens are the words between ASCII white space, with A to Z lowered, and then one end per text.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.arrow import map_batches
 from fitloom.llm.corpus import text_or_empty
-from fitloom.llm.text_arrays import coded_words, map_texts
+from fitloom.llm.text_arrays import Texts, coded_words, map_texts
 from fitloom.storage import store
 
 # No word is empty, so the empty string can stand for the end.
@@ -65,17 +66,20 @@ class WordCounts:
 class WordClasses:
     """The end and the commonest words are classes by themselves. Other words go by their ending, or to a last class.
 
-    Within a class, a word's probability is its smoothed count over the class's ``mass``. The mass of a class of
-    several words includes one smoothed count for the words never seen.
+    The words of such a shared class are hashed into slots. A ``mass`` is the sum of the smoothed counts in a class or
+    slot, with one more for the words never seen. A symbol stands for a class of one word, or for a slot.
     """
 
     words: list[str]
     endings: list[str]
     masses: np.ndarray
+    slot_masses: np.ndarray
 
     @classmethod
-    def of(cls, counts: WordCounts, max_words: int, max_endings: int) -> "WordClasses":
+    def of(cls, counts: WordCounts, max_words: int, max_endings: int, n_slots: int) -> "WordClasses":
         """Choose the classes by the counts."""
+        if max_words + (max_endings + 1) * n_slots >= 2**16:
+            raise ValueError("The words and the slots of all endings must be fewer than 65,536 together.")
         words = [END, *(word for word in counts.commonest(max_words)["token"].to_pylist() if word != END)]
         alone = F.col("token").isin(words)
         name = F.when(alone, F.col("token")).otherwise(F.right("token", F.lit(ENDING_CHARS)))
@@ -85,7 +89,8 @@ class WordClasses:
         single, shared = ({row.name: row.mass for row in largest if row.alone == kind} for kind in (True, False))
         rest = max(counts.n_tokens + SMOOTHING * counts.n_distinct - sum(row.mass for row in largest), 0.0)
         masses = [single.get(word, SMOOTHING) for word in words] + [m + SMOOTHING for m in (*shared.values(), rest)]
-        return cls(words, list(shared), np.array(masses))
+        unseen = np.full((len(shared) + 1, n_slots), SMOOTHING)
+        return cls(words, list(shared), np.array(masses), unseen)._with_slots_filled(counts)
 
     def numbers(self, tokens: pa.StringArray) -> np.ndarray:
         """The class of each token; 0 for the end."""
@@ -93,3 +98,23 @@ class WordClasses:
         by_ending = pc.index_in(pc.utf8_slice_codeunits(tokens, -ENDING_CHARS), pa.array(self.endings, pa.string()))
         shared = pc.add(by_ending.fill_null(len(self.endings)), len(self.words))
         return pc.coalesce(by_word, shared).cast(pa.uint16()).to_numpy()
+
+    def symbols(self, tokens: pa.StringArray) -> np.ndarray:
+        """The symbol of each token."""
+        numbers, n_slots, laid_out = self.numbers(tokens).astype(np.int64), self.slot_masses.shape[1], Texts.of(tokens)
+        slots, shared = (laid_out.hashes(laid_out.lines()) % n_slots).astype(np.int64), numbers - len(self.words)
+        return np.where(shared < 0, numbers, len(self.words) + shared * n_slots + slots).astype(np.uint16)
+
+    def of_symbols(self, symbols: np.ndarray) -> np.ndarray:
+        """The class of each symbol."""
+        numbers = np.arange(len(self.masses), dtype=np.uint16)
+        return np.repeat(numbers, np.where(numbers < len(self.words), 1, self.slot_masses.shape[1])).take(symbols)
+
+    def _with_slots_filled(self, counts: WordCounts) -> "WordClasses":
+        def place(batch: pa.RecordBatch) -> list:
+            return [self.symbols(batch["token"]).astype(np.int32) - len(self.words), batch["n"]]
+
+        slots = map_batches(counts.table, place, "slot int, n bigint").where(F.col("slot") >= 0).groupBy("slot")
+        found, masses = slots.agg(F.sum("n") + SMOOTHING * F.count("*")).toArrow(), self.slot_masses.copy()
+        masses.flat[found[0].to_numpy()] += found[1].to_numpy()
+        return replace(self, slot_masses=masses)

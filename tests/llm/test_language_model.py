@@ -1,8 +1,10 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fitloom.llm import log_bilinear
@@ -96,3 +98,29 @@ def test_the_words_of_each_class_share_all_its_probability(model):
 def test_training_does_not_depend_on_the_partitioning(spark, model, train_rows):
     again = LanguageModel.fit(documents(spark, train_rows[::-1]).repartition(7), TRAINING)
     assert again.network.outputs == pytest.approx(model.network.outputs, abs=1e-6)
+
+
+def test_a_score_equals_a_plain_softmax_over_classes_and_slots(spark, model, train_rows):
+    text, classes, network = "the 7ing Fox 31ing unseen today.", model.classes, model.network
+    counts = Counter(token for _, own in train_rows for token in tokens_of(own))
+    symbols = classes.symbols(pa.array(token.decode() for token in tokens_of(text)))
+    history, expected = [0, 0], 0
+    for token, symbol, number in zip(tokens_of(text), symbols.tolist(), classes.of_symbols(symbols)):
+        weights = np.exp(logits(network, *history[-2:])) * classes.masses
+        chance = weights[number] / weights.sum()
+        if symbol >= len(classes.words):
+            shared, slot = divmod(symbol - len(classes.words), TRAINING.slots_per_class)
+            predicted = np.append(network.contexts[history[-2:]].ravel() @ network.positions, 1)
+            lifts = np.exp(model.slot_outputs[shared] @ predicted)
+            chance *= (counts[token] + 0.1) * lifts[slot] / (lifts @ classes.slot_masses[shared])
+        history, expected = [*history, number], expected + math.log10(chance)
+    assert model.score(documents(spark, [(0, text)])).first().score == pytest.approx(expected, rel=1e-5)
+
+
+def test_two_rare_words_of_one_ending_and_count_are_told_apart_by_their_contexts(spark):
+    texts = ["cat purring", "dog barking", "cat dog"] * 100
+    model = LanguageModel.fit(documents(spark, enumerate(texts)), replace(TRAINING, word_classes=3))
+    assert sorted(model.classes.words) == ["", "cat", "dog"]
+    pairs = [f"{animal} {sound}" for animal in ("cat", "dog") for sound in ("purring", "barking")]
+    scores = [row.score for row in sorted(model.score(documents(spark, enumerate(pairs))).collect())]
+    assert scores[0] > scores[1] + 0.3 and scores[3] > scores[2] + 0.3
