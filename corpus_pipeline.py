@@ -57,10 +57,12 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document's copy, with its token ids and its place in a sequence.
 
-    A null or empty text is the end id alone. Every row is packed, repeated or without an id, and a hash of id and
-    piece decides between equal lengths. Columns other than ``doc_id`` and ``text`` are ignored.
+    ``row_no`` tells copies apart, so that each finds its place by itself, and sequences are interleaved, so that their
+    ids keep the mixture shuffled. A null or empty text is the end id alone. Every row is packed, repeated or without
+    an id, and a hash decides between equal lengths. Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    return pack_best_fit(tokenize_pieces(docs, SEQUENCE_TOKENS, END_ID), SEQUENCE_TOKENS)
+    pieces = tokenize_pieces(docs, SEQUENCE_TOKENS, END_ID, number_rows=True)
+    return pack_best_fit(pieces, SEQUENCE_TOKENS, key=("row_no", "piece"), interleave=True)
 
 
 STAGES = [
