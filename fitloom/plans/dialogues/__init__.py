@@ -3,12 +3,21 @@
 from fitloom.plans.dialogues.cleaning import clean_dialogue_files, dialogue_clean, smooth_tfidf
 from fitloom.plans.dialogues.genres import genre_count_classifier, genre_tfidf_classifier, genre_vector_classifier
 from fitloom.plans.dialogues.scripts import group_text_concat, read_script_files
-from fitloom.plans.dialogues.words import dialogue_word_vectors, suffix_table_stemming
+from fitloom.plans.dialogues.words import (
+    dialogue_document_vectors,
+    dialogue_word_associations,
+    dialogue_word_vectors,
+    embed_with_saved_vectors,
+    suffix_table_stemming,
+)
 
 __all__ = [
     "clean_dialogue_files",
     "dialogue_clean",
+    "dialogue_document_vectors",
+    "dialogue_word_associations",
     "dialogue_word_vectors",
+    "embed_with_saved_vectors",
     "genre_count_classifier",
     "genre_tfidf_classifier",
     "genre_vector_classifier",

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.draws import Draws
+from fitloom.models.document_vectors import DocumentVectors
 from fitloom.models.logistic import fit_logistic
 from fitloom.models.text_classifier import TextClassifier, with_term_vectors
-from fitloom.models.word_vectors import WordVectors
 from fitloom.operators.joins import with_totals
 from fitloom.operators.metrics import accuracy
 from fitloom.operators.text.vocabulary import build_vocabulary
@@ -49,11 +49,11 @@ def genre_tfidf_classifier(
 
 
 def genre_vector_classifier(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Learn word vectors without the labels, and predict each training dialogue's genre from the mean of its own."""
+    """Learn a vector for each training dialogue without the labels, and predict its genre from that vector."""
     dialogues = labelled_dialogues(cleaned_dialogues(spark, data_dir), 0.3, seed).where(F.col("role") != "test")
-    keys = ["dialogue_id", "role", "label"]
-    means = WordVectors.fit(dialogues, clean_words(), VECTOR_SIZE, seed=seed).embed(dialogues, keys, clean_words())
-    dense = materialize(means.select(*keys, F.col("mean_vector").alias("doc_vector")))
+    docs = dialogues.withColumn("tokens", clean_words()).drop("clean_text")
+    vectors = DocumentVectors.fit(docs, "dialogue_id", size=VECTOR_SIZE, seed=seed)
+    dense = materialize(vectors.transform(docs).drop("tokens"))
     model = fit_logistic(
         dense.where(_is_fit()), "doc_vector", "label", VECTOR_SIZE, penalty=VECTOR_PENALTY, tolerance=1e-6
     )

@@ -111,6 +111,16 @@ def test_words_that_mark_one_genre_lie_together(ran):
     assert np.mean([bool(marked[word] & marked[words[other]]) for word, other in zip(words, nearest)]) > 0.85
 
 
+@runs(dialogues.dialogue_document_vectors, on="medium_tables", size=20)
+def test_every_dialogue_has_the_vector_that_the_saved_model_gives_it(ran, spark):
+    texts = cleaned(ran.folder)
+    assert_rows([row[:2] for row in ran.rows], [(key, split) for key, (split, _, _) in texts.items()])
+    for row in ran.rows:
+        n_words = len(texts[row.dialogue_id][1].split())
+        assert len(row.doc_vector) == 20 and (any(row.doc_vector) == (n_words > 0) or 0 < n_words < 5)
+    assert_rows(dialogues.embed_with_saved_vectors(spark, ran.folder, ran.out), ran.rows)
+
+
 @runs(dialogues.suffix_table_stemming)
 def test_every_dialogue_is_written_in_base_forms(ran):
     written, expected = pq.read_table(f"{ran.out}/dialogues").to_pylist(), Counter()
