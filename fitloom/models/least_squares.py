@@ -1,5 +1,6 @@
 """Linear fits in closed form. One pass sums the second moments; all else is algebra of the size of the model."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -8,9 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.arrow import to_matrix
-from fitloom.functions.numbers import ColumnOrName
+from fitloom.functions.arrays import dot, is_finite_vector
+from fitloom.functions.numbers import ColumnOrName, finite_or
 from fitloom.models.blocks import sum_batches
 from fitloom.models.networks import DenseNetwork, Layer
+from fitloom.operators.features import assemble_features
+from fitloom.persistence import Saveable
 
 # With every input scaled to length 1, directions with a smaller second moment are taken for rounding noise.
 RANK_TOLERANCE = 1e-12
@@ -69,6 +73,27 @@ def fit_ols(df: DataFrame, features: list[str], label: str, intercept: bool = Fa
     return fitted.weights[:, 0], float(fitted.bias[0])
 
 
+@dataclass(frozen=True)
+class LinearFit(Saveable):
+    """:func:`fit_ols` as a model that can be a pipeline's stage."""
+
+    features: Sequence[str]
+    weights: Sequence[float]
+    intercept: float
+
+    @classmethod
+    def fit(cls, train: DataFrame, features: Sequence[str], label: str, intercept: bool = True) -> "LinearFit":
+        """Learn from the rows whose features and label are all finite."""
+        complete = train.where(is_finite_vector(assemble_features([*features, label])))
+        weights, constant = fit_ols(complete, list(features), label, intercept)
+        return cls(list(features), weights.tolist(), constant)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add the ``prediction``, which is null where a feature is missing."""
+        prediction = dot(assemble_features(self.features), self.weights) + self.intercept
+        return df.withColumn("prediction", finite_or(prediction))
+
+
 def fit_linear_map(
     pairs: DataFrame, inputs: str, targets: str, shape: tuple[int, int], intercept: bool = True
 ) -> DenseNetwork:

@@ -26,6 +26,7 @@ from fitloom.plans.rentals.reviews import (
     track_review_files,
     weigh_review_files,
 )
+from fitloom.plans.rentals.selection import price_feature_screening, price_forest_search, price_with_saved_chain
 from fitloom.plans.rentals.statistics import (
     calendar_popularity,
     feature_medians_approx,
@@ -53,9 +54,12 @@ __all__ = [
     "listing_scaled_numbers",
     "listing_scoring_features",
     "listing_training_features",
+    "price_feature_screening",
     "price_forest_nodes",
     "price_forest_regression",
+    "price_forest_search",
     "price_mean_variance",
+    "price_with_saved_chain",
     "rank_correlations",
     "rate_calendar_files",
     "review_mean_vectors",
