@@ -38,11 +38,13 @@ def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
-    """Run the job that the arguments name, out of ``jobs`` or else all of :func:`all_jobs`."""
+def main(
+    arguments: Sequence[str] | None = None, jobs: Jobs | None = None, settings: dict[str, str] | None = None
+) -> None:
+    """Run the job that the arguments name, out of ``jobs`` or else all, in a session with further ``settings``."""
     options = vars(build_parser(jobs).parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
-    result = job(build_session(), **options)
+    result = job(build_session(settings=settings), **options)
     if save:
         result.write.parquet(save)
     else:
