@@ -44,7 +44,7 @@ def find_exact_duplicates(docs: DataFrame, history: History | None = None, diges
     Texts are equal if all their bytes are, and null equals empty. ``keep_id`` is the history's winner for a text
     that it holds, and otherwise the largest id with that text. ``group_size`` counts the equal texts in ``docs``.
     An id names the same text in both tables. Repeated ids count once, a row without an id is kept as a group of
-    its own, other columns are ignored, and no rows give none.
+    its own, other columns are ignored, and no rows give none. Texts are hashed and compared whole, however long.
     """
     texts = identified_texts(docs)
     waiting, settled = store(_digests(texts, digest)), []

@@ -23,7 +23,8 @@ def find_near_duplicates(
     Two documents are linked if the Jaccard index of their sets of shingles is at least ``threshold``, ties
     included. ``component_id`` is the smallest id reachable by links, and ``n_links`` counts the other documents
     that are linked directly. A null, empty or blank text has no shingles and no links. Repeated ids count once, a
-    row without an id has no links and no component, other columns are ignored, and no rows give none.
+    row without an id has no links and no component, other columns are ignored, and no rows give none. A very long
+    text is shingled whole, by one task.
 
     ``cell_documents`` sets how many near copies one task compares at a time; the result does not depend on it.
     """

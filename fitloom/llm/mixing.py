@@ -60,6 +60,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0, with_draws: bo
     The order runs through the partitions. All columns stay as they are. ``with_draws`` adds, or replaces, ``rate``,
     ``n_copies``, ``copy`` from 0 and the ascending ``shuffle_key``. Draws depend on the ``doc_id``, or on the text
     where that is null, so repeated rows each get the same number of copies. A source without a rate gets none.
+    Null, empty and very long texts are copied whole like any other, and no rows give none.
     """
     identity = F.xxhash64("doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
     added = ["rate", "n_copies", "copy", "shuffle_key"] if with_draws else []

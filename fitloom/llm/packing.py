@@ -39,8 +39,9 @@ def tokenize_pieces(
 
     A piece has its ``doc_id``, its number ``piece`` from 0, the ``start`` and ``length`` of its ids within the
     document, and ``token_ids`` as little-endian unsigned 32-bit numbers. All pieces but a document's first are
-    full. A null or empty text is the end id alone. Every row is tokenised whole, repeated or without an id; other
-    columns are ignored. ``number_rows`` adds a ``row_no`` that tells the copies of a document apart.
+    full. A null or empty text is the end id alone. Every row is tokenised whole, however long, repeated or without
+    an id. Other columns are ignored, and no rows give none. ``number_rows`` adds a ``row_no`` that tells the copies
+    of a document apart.
     """
     if capacity < 1:
         raise ValueError("The capacity must be positive.")

@@ -47,7 +47,8 @@ def apply_quality_rules(docs: DataFrame, rules: DecisionList) -> DataFrame:
 
     ``base_failed`` marks texts of under 50 words, null and empty ones included, and those of which more than half
     repeats. They are never kept. For the others, ``rule`` names the learned rule that decided, if any did. Rows
-    that repeat or lack an id are judged like any other, and further columns are ignored.
+    that repeat or lack an id are judged like any other, and further columns are ignored. Texts are measured whole,
+    however long, and no rows give none.
     """
     failed, features = _fails_fixed_rules(), _features()
     return _with_statistics(docs, "doc_id").withColumns(

@@ -116,7 +116,10 @@ class ToxicityClassifier:
         return text_function(score_texts, "double")(text)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score`` for every row, repeated or without an id. Other columns are ignored."""
+        """``doc_id`` and ``score`` for every row, repeated or without an id.
+
+        Texts are scored whole, however long. Other columns are ignored, and no rows give none.
+        """
         return docs.select("doc_id", self.probability(F.col("text")).alias("score"))
 
 
