@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from fitloom.llm.mixing import mix_sources, poisson_quantile, source_rates
@@ -12,14 +13,42 @@ from tests.support import assert_rows
 SCHEMA = "doc_id bigint, text string, source string"
 
 
-def test_the_quantile_inverts_the_distribution(spark):
-    def quantile(uniform, mean):
-        count, total = 0, math.exp(-mean)
-        while total <= uniform:
-            count += 1
-            total += math.exp(count * math.log(mean) - mean - math.lgamma(count + 1))
-        return count
+def quantile(uniform, mean):
+    count, total = 0, math.exp(-mean)
+    while total <= uniform:
+        count += 1
+        total += math.exp(count * math.log(mean) - mean - math.lgamma(count + 1))
+    return count
+
+
+def chained_hash(*values):
+    """Spark's ``xxhash64`` of strings and longs, unsigned: from 42 on, each hash is the seed of the next."""
+    state = 42
+    for value in values:
+        data = value.encode() if isinstance(value, str) else value.to_bytes(8, "little")
+        state = xxhash.xxh64_intdigest(data, state)
+    return state
+
+
+def test_the_whole_mixture_equals_a_plain_loop_row_by_row(spark, nothing_is_small):
+    rows = [(doc_id, "é" * (doc_id % 9), "big" if doc_id % 5 else None) for doc_id in range(300)]
+    rows += [rows[7], (None, "without an id", "big"), (300, "repeated in many bundles", "rare")]
+    weights, sizes = {"big": 1, None: 2, "rare": 1}, Counter()
+    for _, text, source in rows:
+        sizes[source] += len(text)
 
+    expected = []
+    for doc_id, text, source in rows:
+        identity = chained_hash(text if doc_id is None else doc_id)
+        rate = weights[source] / 4 * 3 * sizes.total() / sizes[source]
+        for copy in range(quantile(chained_hash("5/copies", identity) / 2**64, rate)):
+            expected.append((chained_hash("5/order", identity, copy), (doc_id, text, source)))
+    docs = documents(spark, rows, SCHEMA)
+    mixed = mix_sources(docs, source_rates(docs, weights, epochs=3), seed=5).collect()
+    assert [row[:3] for row in mixed] == [row for _, row in sorted(expected)]
+
+
+def test_the_quantile_inverts_the_distribution(spark):
     cases = [(uniform, mean) for uniform in (1e-6, 0.3, 0.62, 0.999999) for mean in (0.0, 1e-3, 0.7, 12.5, 5000.0)]
     inverted = spark.createDataFrame(cases).withColumn("count", poisson_quantile(F.col("_1"), F.col("_2")))
     assert sorted(inverted.collect()) == sorted((*case, quantile(*case)) for case in cases)

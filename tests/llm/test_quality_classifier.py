@@ -1,4 +1,5 @@
 import random
+import re
 import time
 from itertools import product
 
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from fitloom.arrow import local_frame
 from fitloom.functions.draws import Draws
 from fitloom.llm.line_crf import LineCrf
-from fitloom.llm.line_features import describe_lines
+from fitloom.llm.line_features import CHARACTER_CLASSES, describe_lines
 from fitloom.llm.quality_classifier import QualityClassifier
+from fitloom.llm.stop_words import STOP_WORDS
 from tests.llm.support import ODD_TEXTS, documents, graded_corpus, prose
 
 RNG = np.random.default_rng(0)
@@ -77,6 +79,41 @@ def test_held_out_junk_goes_and_prose_stays_with_its_columns(spark, corpus, clas
     assert sorted(classifier.keep_good(docs).collect()) == sorted(docs.where("doc_id % 4 > 0").collect())
 
 
+def plain_lines(text):
+    """The length and the features of each line with a word, by loops over its words."""
+    stop_words, earlier, seen = {*STOP_WORDS, *map(str.capitalize, STOP_WORDS)}, [None, None], set()
+    for line in filter(None, (line.strip(" \t\x0b\x0c\r") for line in (text or "").split("\n"))):
+        words, marks = re.findall(r"[^ \t-\r]+", line), []
+        for at, word in enumerate(words):
+            marks.append([word in stop_words, word == earlier[-1], word in words[:at], (*earlier[-2:], word) in seen])
+            seen.add((*earlier[-2:], word))
+            earlier.append(word)
+        n_bytes = len("".join(words).encode())
+        shares = [sum(map(line.count, characters)) / n_bytes for characters in CHARACTER_CLASSES]
+        sizes = np.log1p(len(line.encode())) / np.log1p(1000), min(n_bytes / len(words) / 12, 1.5)
+        yield len(line), [1, *sizes, line[-1] in '.!?"', line in seen, *np.sqrt([*shares, *np.mean(marks, axis=0)])]
+        seen.add(line)
+
+
+def test_a_score_equals_plain_features_summed_over_all_labellings(spark, corpus, classifier):
+    def plain_score(text):
+        if not (lines := list(plain_lines(text))):
+            return 0.0
+        lengths, features = map(np.array, zip(*lines))
+        own, as_previous, as_next = (features @ classifier.crf.weights).T
+        good = np.array(list(product((0, 1), repeat=len(lines))))
+        evidence = good @ own + good[:, 1:] @ as_previous[:-1] + good[:, :-1] @ as_next[1:]
+        weights = np.exp(evidence + classifier.crf.coupling * (good[:, 1:] == good[:, :-1]).sum(axis=1))
+        return weights @ good @ lengths / weights.sum() / lengths.sum()
+
+    rng = random.Random(0)
+    pool = [line[: rng.randrange(5, 120)] for _, text, _ in corpus[:40] for line in text.split("\n")[:1]]
+    texts = ODD_TEXTS + ["\n".join(rng.choices([*pool, "", "No, no no! 42"], k=rng.randint(1, 8))) for _ in range(60)]
+    scores = [row.score for row in classifier.score(documents(spark, enumerate(texts))).orderBy("doc_id").collect()]
+    assert scores == pytest.approx(list(map(plain_score, texts)), rel=1e-7, abs=1e-12)
+    assert sum(0.01 < score < 0.99 for score in scores) > 10
+
+
 def test_a_saved_classifier_gives_the_same_scores(spark, corpus, classifier, out):
     docs = documents(spark, [row[:2] for row in corpus[:20]])
     classifier.save(spark, out)

@@ -1,6 +1,9 @@
 """The abusive texts and words are made up for the tests."""
 
+import math
 import random
+import re
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -8,8 +11,9 @@ import pytest
 
 from fitloom.llm.abuse_lists import PATTERNS
 from fitloom.llm.label_model import LabelModel
-from fitloom.llm.toxicity import ToxicityClassifier
-from fitloom.llm.voters import Voters, Words
+from fitloom.llm.text_arrays import Texts
+from fitloom.llm.toxicity import HASHED_WORDS, ToxicityClassifier
+from fitloom.llm.voters import PUNCTUATION, Voters, Words
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import assert_rows
 
@@ -53,6 +57,47 @@ def test_voters_who_flag_apart_from_a_pooled_bloc_are_trusted_until_labels_refut
     assert (LabelModel.fit(votes, np.ones(1000), labels).posterior(votes[:1]) > 0.5) == is_trusted
 
 
+def test_the_label_model_gives_the_posteriors_of_the_process_behind_every_pattern():
+    def chance(label, votes):
+        """Four voters judge for themselves, and the fifth mostly echoes the fourth."""
+        own = [0.8, 0.7, 0.6, 0.5] if label else [0.01, 0.02, 0.05, 0.08]
+        rates = [*own, 0.9 if votes[3] else 0.2 if label else 0.01]
+        return math.prod(rate if flag else 1 - rate for rate, flag in zip([0.2, *rates], [label, *votes]))
+
+    patterns = np.array(list(product((False, True), repeat=5)))
+    negative, positive = (np.array([chance(label, votes) for votes in patterns]) for label in (0, 1))
+    model = LabelModel.fit(patterns, 1e8 * (negative + positive), np.full(len(patterns), np.nan))
+    # The fit stops once the likelihood hardly rises, a little short of the true rates.
+    assert model.posterior(patterns) == pytest.approx(positive / (negative + positive), abs=0.01)
+
+
+def test_a_score_equals_plain_ballots_times_the_weights(spark):
+    lexicons, pattern = {"words": ["oaf", "lout"], "stems": ["dolt*", "oaf"]}, "go away"
+    weights = np.random.default_rng(0).normal(scale=0.5, size=10 + HASHED_WORDS)
+
+    def ballot(words, terms):
+        hits = [any(word == term or term[-1] == "*" and word.startswith(term[:-1]) for term in terms) for word in words]
+        density = max(sum(hits[at : at + 1000]) for at in range(len(hits) + 1)) / min(len(words) or 1, 1000)
+        variety = len({word for word, hit in zip(words, hits) if hit})
+        return density >= (0.003 if variety > 1 else 0.015), 100 * min(density, 0.02), math.log1p(variety)
+
+    def plain_score(text):
+        lowered = (text or "").lower()
+        words, n = [word.strip(PUNCTUATION) for word in re.findall(r"[^ \t-\r]+", lowered)], lowered.count(pattern)
+        by_pattern = n > 0, 100 * min(n / min(len(words) or 1, 1000), 0.02), math.log1p(n)
+        ballots = np.array([*(ballot(words, terms) for terms in lexicons.values()), by_pattern])
+        distinct = Texts.of(pa.array([" ".join(set(words))]))
+        by_words = weights[10:][distinct.hashes(distinct.words()) % HASHED_WORDS].sum() / (len(set(words)) or 1) ** 0.5
+        return 1 / (1 + math.exp(-weights[0] - weights[1:10] @ ballots.T.ravel() - by_words))
+
+    rng, rude, texts = random.Random(0), ["Oaf!", "lout", "“doltish”", "dolts,", "Go away", "loaf"], list(ODD_TEXTS)
+    for n_words, n_rude in product((10, 200, 2500), (0, 1, 4, 30)):
+        own = prose(rng, n_words).split(" ") + rng.choices(rude, k=n_rude)
+        texts.append(" ".join(rng.sample(own, len(own))))
+    classifier = ToxicityClassifier(Voters.of(lexicons, {"dismissals": pattern}), None, {}, weights)
+    assert_rows(classifier.score(documents(spark, enumerate(texts))), enumerate(map(plain_score, texts)))
+
+
 def test_voters_match_words_stems_and_patterns():
     voters = Voters.of({"words": ["oaf"], "stems": ["dolt*"]}, {"threats": PATTERNS["threats"]})
     texts = ["An OAF!", "a loaf", "“Doltish,” I said", "I'll hurt you", "oaf " + "calm " * 300, None]
