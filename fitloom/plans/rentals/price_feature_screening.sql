@@ -1,5 +1,5 @@
 WITH entries AS (
-    SELECT coalesce((host_id % 3 + 3) % 3, 0) AS fold_no, price, unnest(range(4)) AS feature_no,
+    SELECT coalesce(('0x' || md5(host_id::VARCHAR)[:8])::BIGINT % 3, 0) AS fold_no, price, unnest(range(4)) AS feature_no,
         unnest([accommodates::DOUBLE, bathrooms, bedrooms, beds]) AS given
     FROM listings WHERE data_split = 'train' AND isfinite(price)
 ), trials AS (

@@ -9,7 +9,6 @@ from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fitloom.arrow import local_frame
 from fitloom.functions.numbers import is_finite
@@ -50,7 +49,7 @@ def price_feature_screening(
     choices = list(product(fills, features))
     grid = [{imputer.fill: fill, line.features: [feature]} for fill, feature in choices]
     priced, loss = _priced(spark, data_dir, features), rmse("price", "prediction")
-    report = cross_validate(Pipeline(stages=[imputer, line]), grid, priced, F.col("host_id"), folds, loss)
+    report = cross_validate(Pipeline(stages=[imputer, line]), grid, priced, "host_id", folds, loss)
     return _described(report, choices, "fill string, feature string")
 
 
@@ -74,7 +73,7 @@ def price_forest_search(
     chain, choices = Pipeline(stages=[*preparation, forest]), list(product(min_split_rows, tried_features))
     grid = [{forest.min_split_rows: rows, forest.tried_features: tried} for rows, tried in choices]
     priced = _priced(spark, data_dir, FOREST_FEATURES)
-    report = cross_validate(chain, grid, priced, F.col("host_id"), folds, mape("price", "prediction"))
+    report = cross_validate(chain, grid, priced, "host_id", folds, mape("price", "prediction"))
     if best := report.where("is_best").first():
         chain.fit(priced, grid[best.setting_no]).save(output_dir or scratch_path(spark, "price-chain"))
     return _described(report, choices, "min_split_rows int, tried_features int")

@@ -6,12 +6,12 @@ from fitloom.arrow import local_frame
 from fitloom.models.forests import fit_forest_regressor
 from fitloom.plans import rentals
 from fitloom.plans.rentals.pricing import FOREST_FEATURES
-from tests.support import assert_rows, runs
+from tests.support import assert_rows, plain_fold, runs
 
 TREES = 5
 
 
-@runs(rentals.price_forest_search, on="medium_tables", tried_features=(3,), trees=TREES, folds=2)
+@runs(rentals.price_forest_search, on="medium_tables", tried_features=(3,), trees=TREES)
 def test_the_search_reports_and_saves_what_a_forest_fitted_alone_gives(ran, spark):
     listings = pd.read_parquet(f"{ran.folder}/listings.parquet").set_index("listing_id")
     priced = listings[(listings.data_split == "train") & listings.price.notna()]
@@ -26,7 +26,8 @@ def test_the_search_reports_and_saves_what_a_forest_fitted_alone_gives(ran, spar
         forest = fit_forest_regressor(filled(train), "id", "x", "y", TREES, best.min_split_rows, best.tried_features)
         return pd.Series(dict(forest.transform(filled(unseen)).select("id", "prediction").collect()))
 
-    held_out = priced[(priced.host_id % 2 == 1) & (priced.price != 0)]
-    errors = np.abs(predictions(priced[priced.host_id % 2 == 0], held_out) / held_out.price - 1)
-    assert best.fold_losses[1] == pytest.approx(errors.mean())
+    fold = priced.host_id.map(lambda host: plain_fold(host, 3))
+    held_out = priced[(fold == 1) & (priced.price != 0)]
+    errors = np.abs(predictions(priced[fold != 1], held_out) / held_out.price - 1)
+    assert None not in best.fold_losses and best.fold_losses[1] == pytest.approx(errors.mean())
     assert_rows(rentals.price_with_saved_chain(spark, ran.folder, ran.out), predictions(priced, listings).items())

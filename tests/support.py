@@ -1,6 +1,7 @@
 """Reading tables without Spark, and comparing results."""
 
 import csv
+import hashlib
 import inspect
 import math
 import re
@@ -50,6 +51,10 @@ def tokens_of(text):
     return re.findall(r"\w+|[^\w\s]+", (text or "").lower())
 
 
+def plain_fold(group, folds):
+    return int.from_bytes(hashlib.md5(str(group).encode()).digest()[:4]) % folds
+
+
 def same(actual, expected, tolerance=1e-9):
     """Equality of nested values, up to rounding in floats."""
     if isinstance(expected, np.ndarray | np.generic):
