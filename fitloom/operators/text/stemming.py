@@ -2,6 +2,7 @@
 
 Each distinct term is worked out once, however often it occurs. It is cut at every length that some rule has, the
 endings are joined to the rules, and the longest match wins; so the work does not grow with the number of rules.
+A :class:`Stemmer` does that once, and a :class:`SuffixCascade` step after step, with conditions on what remains.
 """
 
 from collections.abc import Sequence
@@ -13,11 +14,13 @@ from pyspark.sql.types import IntegerType
 
 from fitloom.functions.arrays import constant_array, indices
 from fitloom.functions.numbers import ColumnOrName
-from fitloom.operators.joins import lookup_join
+from fitloom.operators.joins import lookup_join, measured
 from fitloom.operators.text.sequences import in_sequence, look_up_tokens
 from fitloom.persistence import Saveable
 from fitloom.storage import materialize
 
+CASCADE_SCHEMA = "step int, suffix string, replacement string, condition string, follows int"
+
 
 @dataclass(frozen=True)
 class Stemmer(Saveable):
@@ -36,9 +39,8 @@ class Stemmer(Saveable):
 
         The method is ``lemma`` if it has one, or else ``suffix`` if a rule applies, or else ``none``.
         """
-        running = docs.select(F.explode(tokens).alias("term")).dropna()
         lemmas = self.lemmas.groupBy(F.col("word").alias("term")).agg(F.min("lemma").alias("lemma")).dropna()
-        terms = lookup_join(running.groupBy("term").agg(F.count("*").alias("occurrences")), lemmas, "term", "left")
+        terms = lookup_join(_distinct_terms(docs, tokens), lemmas, "term", "left")
         term, lemma, suffix = F.col("term"), F.col("lemma"), F.col("rule.suffix")
         replaced = F.concat(F.left(term, F.length(term) - F.length(suffix)), "rule.replacement")
         return self._with_longest_rule(terms).select(
@@ -52,14 +54,45 @@ class Stemmer(Saveable):
     def _with_longest_rule(self, terms: DataFrame) -> DataFrame:
         replacement = F.min(F.coalesce("replacement", F.lit(""))).alias("replacement")
         rules = materialize(self.rules.where(F.col("suffix") != "").groupBy("suffix").agg(replacement))
-        # There are few lengths: even ten thousand different ones would take fifty million characters of suffixes.
-        lengths = constant_array(rules.agg(F.collect_set(F.length("suffix"))).first()[0], IntegerType())
+        lengths = rules.agg(F.collect_set(F.length("suffix"))).first()[0]
         room = F.when(F.col("lemma").isNull(), F.length("term") - self.min_stem)
-        cuts = F.explode_outer(F.filter(lengths, lambda length: length <= F.col("room")))
-        endings = terms.withColumn("room", room).withColumn("cut", cuts).withColumn("suffix", F.right("term", "cut"))
-        longest = F.max_by(F.struct("suffix", "replacement"), F.when(F.col("replacement").isNotNull(), F.col("cut")))
-        matches = lookup_join(endings, rules, "suffix", "left", spread_by="term")
-        return matches.groupBy(terms.columns).agg(longest.alias("rule"))
+        return _with_longest_match(terms, "term", room, rules, lengths)
+
+
+@dataclass(frozen=True)
+class SuffixCascade(Saveable):
+    """Stemming in several steps, by ``rules`` of :data:`CASCADE_SCHEMA`. :mod:`.porter` has those for English.
+
+    Each ``step``, in ascending order, looks only at its longest ``suffix`` that ends the word, which may be empty. It
+    puts the ``replacement`` in its place if the regular expression ``condition`` is found in the rest of the word, and
+    if the step that the rule ``follows`` was the last to apply. Null waives either, and a null replacement is empty.
+
+    Rules without a step or a suffix are ignored, and two different ones for the same step and suffix are an error.
+    Terms of fewer than ``min_length`` characters stay as they are.
+    """
+
+    rules: DataFrame
+    min_length: int = 3
+
+    def base_forms(self, docs: DataFrame, tokens: ColumnOrName) -> DataFrame:
+        """Each distinct ``term`` with its ``occurrences``, its ``base_form`` and the ``steps`` that applied to it.
+
+        Where the rules can be broadcast, all steps share the one shuffle that counts the terms.
+        """
+        stated = self.rules.select("step", "suffix", "replacement", "condition", "follows").fillna("", "replacement")
+        rules, small = measured(stated.dropna(subset=["step", "suffix"]).distinct())
+        is_ambiguous = F.count("*") > F.count_distinct("suffix")
+        steps = sorted(rules.groupBy("step").agg(F.collect_set(F.length("suffix")), is_ambiguous).collect())
+        if ambiguous := [step for step, _, has_rivals in steps if has_rivals]:
+            raise ValueError(f"The steps {ambiguous} have several rules for one suffix.")
+        untouched = {"base_form": F.col("term"), "steps": F.array().cast("array<int>")}
+        terms = _distinct_terms(docs, tokens).withColumns(untouched)
+        room = F.when(F.length("term") >= self.min_length, F.length("base_form"))
+        for step, lengths, _ in steps:
+            # A salted join first counts its keys, which would repeat all earlier steps.
+            terms, own = terms if small else materialize(terms), rules.where(F.col("step") == step)
+            terms = _rewritten(_with_longest_match(terms, "base_form", room, own, lengths, small))
+        return terms
 
 
 def suffix_rules(lemmas: DataFrame) -> DataFrame:
@@ -83,3 +116,33 @@ def replace_terms(docs: DataFrame, keys: Sequence[str], tokens: ColumnOrName, fo
     changes = forms.where(F.col("term") != F.col("base_form")).select("term", "base_form")
     looked_up = look_up_tokens(docs, keys, tokens, changes, ["term"])
     return looked_up.groupBy(*keys).agg(in_sequence(F.coalesce("base_form", "term")).alias("terms"))
+
+
+def _distinct_terms(docs: DataFrame, tokens: ColumnOrName) -> DataFrame:
+    return docs.select(F.explode(tokens).alias("term")).dropna().groupBy("term").agg(F.count("*").alias("occurrences"))
+
+
+def _with_longest_match(
+    terms: DataFrame, word: str, room: Column, rules: DataFrame, lengths: Sequence[int], small: bool | None = None
+) -> DataFrame:
+    """Add the ``rule`` whose suffix is the longest to end ``word`` within ``room`` characters; null if none does.
+
+    The suffixes have few ``lengths``: even ten thousand different ones would take fifty million characters.
+    """
+    cuts = F.explode_outer(F.filter(constant_array(lengths, IntegerType()), lambda length: length <= F.col("room")))
+    endings = terms.withColumn("room", room).withColumn("cut", cuts).withColumn("suffix", F.right(word, "cut"))
+    packed = rules.select("suffix", F.struct("*").alias("rule"))
+    matches = lookup_join(endings, packed, "suffix", "left", small=small, spread_by="term")
+    return matches.groupBy(terms.columns).agg(F.max_by("rule", F.length("rule.suffix")).alias("rule"))
+
+
+def _rewritten(matched: DataFrame) -> DataFrame:
+    form, steps, rule = F.col("base_form"), F.col("steps"), F.col("rule")
+    stem = F.left(form, F.length(form) - F.length(rule["suffix"]))
+    is_due = rule["follows"].isNull() | (rule["follows"] == F.try_element_at(steps, F.lit(-1)))
+    applies = rule.isNotNull() & is_due & (rule["condition"].isNull() | F.rlike(stem, rule["condition"]))
+    changes = {
+        "base_form": F.when(applies, F.concat(stem, rule["replacement"])).otherwise(form),
+        "steps": F.when(applies, F.array_append(steps, rule["step"].cast("int"))).otherwise(steps),
+    }
+    return matched.withColumns(changes).drop("rule")

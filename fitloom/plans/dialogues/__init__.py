@@ -1,6 +1,6 @@
 """Film dialogues and their genres."""
 
-from fitloom.plans.dialogues.cleaning import clean_dialogue_files, dialogue_clean, smooth_tfidf
+from fitloom.plans.dialogues.cleaning import clean_dialogue_files, dialogue_clean, dialogue_porter_stems, smooth_tfidf
 from fitloom.plans.dialogues.genres import genre_count_classifier, genre_tfidf_classifier, genre_vector_classifier
 from fitloom.plans.dialogues.scripts import group_text_concat, read_script_files
 from fitloom.plans.dialogues.words import (
@@ -15,6 +15,7 @@ __all__ = [
     "clean_dialogue_files",
     "dialogue_clean",
     "dialogue_document_vectors",
+    "dialogue_porter_stems",
     "dialogue_word_associations",
     "dialogue_word_vectors",
     "embed_with_saved_vectors",

@@ -1,12 +1,24 @@
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from fitloom.arrow import local_frame
-from fitloom.operators.text.stemming import Stemmer, replace_terms, suffix_rules
+from fitloom.operators.text.porter import porter_rules
+from fitloom.operators.text.stemming import CASCADE_SCHEMA, Stemmer, SuffixCascade, replace_terms, suffix_rules
 from tests.support import assert_rows
 
+# English words, most of them examples from Porter's paper, each taken through all steps by hand.
+ENGLISH_STEMS = """
+    caresses>caress ponies>poni ties>ti caress>caress cats>cat feed>feed agreed>agre plastered>plaster bled>bled
+    motoring>motor sing>sing conflated>conflat troubled>troubl sized>size hopping>hop tanned>tan falling>fall
+    hissing>hiss fizzed>fizz failing>fail filing>file happy>happi sky>sky toy>toi syzygy>syzygi relational>relat
+    conditional>condit rational>ration hopefulness>hope electrical>electr adoption>adopt opinion>opinion
+    replacement>replac agreement>agreement probate>probat rate>rate cease>ceas controlling>control roll>roll
+    generalizations>gener oscillators>oscil egg>egg hop>hop as>as
+"""
+
 
 @pytest.mark.parametrize("layout", ["many_tasks", "nothing_is_small"])
 def test_thousands_of_rules_equal_a_plain_loop(spark, request, layout):
@@ -48,3 +60,52 @@ def test_rules_derived_by_hand(spark):
     pairs = [("tries", "try"), ("dies", "die"), ("went", "go"), ("a", "a"), ("ab", "abc"), ("x", None)]
     rules = suffix_rules(local_frame(spark, pairs, "word string, lemma string"))
     assert dict(rules.collect()) == {"ries": "ry", "ies": "ie", "es": "e", "s": "", "b": "bc"}
+
+
+def test_a_saved_porter_stemmer_gives_the_stems_worked_by_hand_in_one_shuffle(spark, out):
+    expected = dict(pair.split(">") for pair in ENGLISH_STEMS.split())
+    expected["ab" * 100_000 + "ions"] = "ab" * 100_000 + "ion"
+    SuffixCascade(porter_rules(spark)).save(out)
+    forms = SuffixCascade.load(out).base_forms(local_frame(spark, [[list(expected)]], "tokens array<string>"), "tokens")
+    assert forms._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    found = {row.term: row for row in forms.collect()}
+    assert {term: row.base_form for term, row in found.items()} == expected
+    assert found["generalizations"].steps == [1, 5, 6, 7] and found["sing"].steps == []
+
+
+@pytest.mark.parametrize("layout", ["many_tasks", "nothing_is_small"])
+def test_a_cascade_equals_a_plain_loop(spark, request, layout):
+    request.getfixturevalue(layout)
+    rng = random.Random(0)
+
+    def word(shortest, longest):
+        return "".join(rng.choices("abé😀", k=rng.randint(shortest, longest)))
+
+    def outcome():
+        return rng.choice([None, word(1, 2)]), rng.choice([None, "^..", "[ab]$"]), rng.choice([None, None, -1])
+
+    rules = {(rng.choice([-1, 5]), word(0, 5)): outcome() for _ in range(400)}
+    docs = [[word(0, 9) for _ in range(10)] for _ in range(200)] + [None, [], [None], ["abab"] * 1000]
+
+    def reduced(form):
+        steps = []
+        for step in (-1, 5) if len(form) >= 2 else ():
+            for stem, end in [(form[:at], form[at:]) for at in range(len(form) + 1) if (step, form[at:]) in rules][:1]:
+                new, condition, follows = rules[step, end]
+                if re.search(condition or "", stem) and follows in (None, *steps[-1:]):
+                    form, steps = stem + (new or ""), [*steps, step]
+        return form, steps
+
+    rows = [(*key, *rest) for key, rest in rules.items()] * 2
+    rows += [(None, "a", "x", None, None), (7, None, "x", None, None)]
+    cascade = SuffixCascade(local_frame(spark, rows, CASCADE_SCHEMA), min_length=2)
+    counts = Counter(term for doc in docs for term in doc or [] if term is not None)
+    expected = [(term, n, *reduced(term)) for term, n in counts.items()]
+    assert {tuple(row[-1]) for row in expected} == {(), (-1,), (5,), (-1, 5)}
+    assert_rows(cascade.base_forms(local_frame(spark, zip(docs), "tokens array<string>"), "tokens"), expected)
+
+
+def test_rival_rules_of_one_step_are_refused(spark):
+    rules = local_frame(spark, [(1, "s", "", None, None), (1, "s", "z", None, None)], CASCADE_SCHEMA)
+    with pytest.raises(ValueError, match="several rules"):
+        SuffixCascade(rules).base_forms(local_frame(spark, [], "tokens array<string>"), "tokens")

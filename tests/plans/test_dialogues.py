@@ -1,14 +1,17 @@
 import json
 import math
+import random
 import unicodedata
 from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from fitloom.operators.text.porter import porter_rules
 from fitloom.plans import dialogues
 from tests.support import assert_rows, exact_logistic, read_csv, run_sql, runs
 
@@ -129,3 +132,20 @@ def test_every_dialogue_is_written_in_base_forms(ran):
     assert Counter(term for row in written for term in row["terms"]) == expected
     lengths = {key: len(text.split()) for key, (_, text, _) in cleaned(ran.folder).items()}
     assert {row["dialogue_id"]: len(row["terms"]) for row in written} == lengths
+
+
+def test_stacked_english_suffixes_are_stemmed_as_by_the_sql_and_written(spark, tmp_path, out):
+    # The words are made up for the test: a random beginning, and up to three of the suffixes that the rules know.
+    rng, suffixes = random.Random(0), [rule.suffix for rule in porter_rules(spark).collect()] + ["ed", "ing", "y"] * 8
+
+    def word():
+        return "".join(rng.choices("aeiybltswé", k=rng.randint(1, 6)) + rng.choices(suffixes, k=rng.randrange(4)))
+
+    texts = [" ".join(word() for _ in range(100)) + " these" for _ in range(200)]
+    spoken = {"dialogue_id": range(200), "data_split": ["train", "test"] * 100, "dialogue": texts, "genres": [""] * 200}
+    pq.write_table(pa.table(spoken), tmp_path / "dialogues.parquet")
+    pq.write_table(pa.table({"word": ["these"], "lang": ["trg"], "is_stop": [True]}), tmp_path / "lexicon.parquet")
+    expected = run_sql(dialogues.dialogue_porter_stems, tmp_path)[1]
+    assert_rows(dialogues.dialogue_porter_stems(spark, str(tmp_path), out), expected)
+    assert {step for steps in pq.read_table(f"{out}/terms")["steps"].to_pylist() for step in steps} == set(range(1, 10))
+    assert {line["clean_text"] for line in read_csv(f"{out}/test")} == {row[2] for row in expected if row[1] == "test"}
