@@ -7,7 +7,7 @@ a table from the start: see :mod:`fitloom.models.trees` for its columns.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.arrays import is_finite_vector
@@ -18,7 +18,7 @@ from fitloom.models.trees.crowns import grow_crowns, with_bins
 from fitloom.models.trees.splits import Rules
 from fitloom.models.trees.subtrees import grow_subtrees
 from fitloom.models.trees.walking import leaf_values
-from fitloom.operators.joins import lookup_join
+from fitloom.operators.joins import lookup_join, with_totals
 from fitloom.operators.ordering import with_row_index
 from fitloom.persistence import Saveable
 from fitloom.session import over_all_tasks, shuffle_partitions
@@ -30,12 +30,16 @@ SUBTREE_VALUES = 2**20
 
 @dataclass(frozen=True)
 class Forest(Saveable):
-    """The ``nodes`` of all trees, for arrays of ``width`` numbers in the column ``features``."""
+    """The ``nodes`` of all trees, for arrays of ``width`` numbers in the column ``features``.
+
+    The ``seed`` tells which rows each tree drew, so those need not be kept.
+    """
 
     nodes: DataFrame
     features: str
     width: int
     classes: Classes | None = None
+    seed: int | None = None
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the ``prediction``: the mean of a row's leaves, or the class that most of them name, the first on ties.
@@ -45,10 +49,46 @@ class Forest(Saveable):
         numbered = materialize(df.withColumn("_row_no", F.monotonically_increasing_id()))
         usable = numbered.where(is_finite_vector(self.features, self.width)).select("_row_no", self.features)
         values = leaf_values(usable.toDF("row_no", "features"), self.nodes, self.width)
-        verdict = self.classes.label(F.mode("value", deterministic=True)) if self.classes else F.avg("value")
-        predictions = values.groupBy(F.col("row_no").alias("_row_no")).agg(verdict.alias("prediction"))
+        predictions = values.groupBy(F.col("row_no").alias("_row_no")).agg(self._prediction())
         return numbered.drop("prediction").join(predictions, "_row_no", "left").drop("_row_no")
 
+    def out_of_bag(self, train: DataFrame, key: str, label: str) -> DataFrame:
+        """Add to the very rows that the forest grew on the ``prediction`` of those ``n_trees`` that never drew them.
+
+        Full trees know their own draws by heart, so this is the error to expect on new rows, without holding any out.
+        The prediction is null for a row that was left out of the fit, or that every tree drew.
+        """
+        taught = train.select(key, self.features, self.classes.number(label) if self.classes else label)
+        numbered, n_rows, _ = _numbered(taught)
+        trees, n_drawn = self.nodes.where(F.col("node_no") == 0).agg(F.count("*"), F.max("n_rows")).first()
+        if self.seed is None or n_rows != (n_drawn or 0):
+            raise ValueError(f"Repeating the draws takes the forest's seed and its {n_drawn} rows; got {n_rows}.")
+        rows = materialize(numbered.select(F.col("row_index").alias("row_no"), "features", "key"))
+        drawn = _picks(rows, n_rows, trees, self.seed).withColumnRenamed("row_index", "row_no")
+        unseen = leaf_values(rows.drop("key"), self.nodes, self.width).join(drawn, ["row_no", "tree_no"], "left_anti")
+        judged = unseen.groupBy("row_no").agg(self._prediction(), F.count("*").alias("n_trees")).join(rows, "row_no")
+        added = judged.select(F.col("key").alias(key), "prediction", "n_trees")
+        return train.drop("prediction", "n_trees").join(added, key, "left").fillna(0, "n_trees")
+
+    def importances(self) -> DataFrame:
+        """For each ``feature`` by its place: its ``n_splits``, and their share of the squared error removed.
+
+        That ``importance`` is null without any split, and for classes, whose nodes keep only the commonest label.
+        """
+        children = F.explode(F.array("left_no", F.col("left_no") + 1)).alias("node_no")
+        cuts = self.nodes.dropna(subset="left_no").select("tree_no", "feature", F.col("value").alias("above"), children)
+        sides = cuts.join(self.nodes.select("tree_no", "node_no", "n_rows", "value"), ["tree_no", "node_no"])
+        removed = F.sum(F.col("n_rows") * (F.col("value") - F.col("above")) ** 2)
+        used = sides.groupBy("feature").agg(truncating_div(F.count("*"), 2).alias("n_splits"), removed.alias("gain"))
+        every = self.nodes.sparkSession.range(self.width).select(F.col("id").cast("int").alias("feature"))
+        gains = with_totals(every.join(used, "feature", "left").fillna(0), total=F.sum("gain"))
+        importance = F.when(F.lit(self.classes is None), F.try_divide("gain", "total"))
+        return gains.select("feature", "n_splits", importance.alias("importance"))
+
+    def _prediction(self) -> Column:
+        verdict = self.classes.label(F.mode("value", deterministic=True)) if self.classes else F.avg("value")
+        return verdict.alias("prediction")
+
 
 def fit_forest_regressor(
     train: DataFrame,
@@ -70,7 +110,7 @@ def fit_forest_regressor(
     """
     rows, n_rows, width = _numbered(train.select(key, features, label))
     rules = Rules(False, min_split_rows, tried_features or width, seed)
-    return Forest(store(_grow(rows, n_rows, width, trees, rules, keep_draws), path), features, width)
+    return Forest(store(_grow(rows, n_rows, width, trees, rules, keep_draws), path), features, width, seed=seed)
 
 
 def fit_forest_classifier(
@@ -89,7 +129,7 @@ def fit_forest_classifier(
     classes = Classes.of(train, label)
     rows, n_rows, width = _numbered(train.select(key, features, classes.number(label)))
     rules = Rules(True, min_split_rows, tried_features or math.isqrt(width), seed)
-    return Forest(store(_grow(rows, n_rows, width, trees, rules, keep_draws), path), features, width, classes)
+    return Forest(store(_grow(rows, n_rows, width, trees, rules, keep_draws), path), features, width, classes, seed)
 
 
 def _numbered(train: DataFrame) -> tuple[DataFrame, int, int]:
@@ -104,12 +144,7 @@ def _numbered(train: DataFrame) -> tuple[DataFrame, int, int]:
 
 
 def _grow(rows: DataFrame, n_rows: int, width: int, trees: int, rules: Rules, keep_draws: bool) -> DataFrame:
-    task_rows = max(SUBTREE_VALUES // width, 1)
-    picks = rows.sparkSession.range(trees * n_rows, numPartitions=shuffle_partitions(rows)).select(
-        truncating_div(F.col("id"), max(n_rows, 1)).cast("int").alias("tree_no"),
-        F.lit(0).cast("long").alias("node_no"),
-        Draws(rules.seed, "id").below("row", max(n_rows, 1)).alias("row_index"),
-    )
+    task_rows, picks = max(SUBTREE_VALUES // width, 1), _picks(rows, n_rows, trees, rules.seed)
     if n_rows <= task_rows:
         return grow_subtrees(_drawn(over_all_tasks(picks, "tree_no"), rows), rules, keep_draws)
     draws = materialize(_drawn(picks, with_bins(rows, rules.seed)))
@@ -117,6 +152,15 @@ def _grow(rows: DataFrame, n_rows: int, width: int, trees: int, rules: Rules, ke
     return crowns.unionByName(grow_subtrees(over_all_tasks(handed_down, "tree_no", "node_no"), rules, keep_draws))
 
 
+def _picks(rows: DataFrame, n_rows: int, trees: int, seed: int) -> DataFrame:
+    """The ``row_index`` of every draw into the root of each tree."""
+    return rows.sparkSession.range(trees * n_rows, numPartitions=shuffle_partitions(rows)).select(
+        truncating_div(F.col("id"), max(n_rows, 1)).cast("int").alias("tree_no"),
+        F.lit(0).cast("long").alias("node_no"),
+        Draws(seed, "id").below("row", max(n_rows, 1)).alias("row_index"),
+    )
+
+
 def _drawn(picks: DataFrame, rows: DataFrame) -> DataFrame:
     """Each tree's distinct rows, with the number of times that they were picked as ``weight``."""
     counted = picks.groupBy(picks.columns).agg(F.count("*").alias("weight"))

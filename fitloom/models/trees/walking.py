@@ -27,7 +27,7 @@ _VISIT_SCHEMA = "row_no bigint, trees array<int>, ends array<bigint>, values arr
 
 
 def leaf_values(rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    """For stored rows of ``row_no`` and ``features``, the ``value`` of the leaf that each reaches in every tree."""
+    """For stored rows of ``row_no`` and ``features``, the ``value`` of the leaf that each reaches per ``tree_no``."""
     is_top = F.col("part") == 0
     n_trees, n_top, n_nodes = nodes.agg(F.count_if(F.col("node_no") == 0), F.count_if(is_top), F.count("*")).first()
     bundles = max(min(math.ceil(n_top / NODES_PER_TASK), n_trees), 1)
@@ -43,7 +43,8 @@ def leaf_values(rows: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
         sides = entering.join(rows, "row_no"), nodes.withColumn("bundle", F.col("tree_no"))
         with_lanes = (lookup_join(side, crowds, ["bundle", "part"], small=small) for side in sides)
         visits = visits.union(_visit(*with_lanes, F.col("lanes")))
-    return visits.select("row_no", F.explode("values").alias("value")).dropna()
+    leaves = visits.select("row_no", "trees", F.posexplode("values").alias("place", "value")).dropna(subset="value")
+    return leaves.select("row_no", F.get("trees", "place").alias("tree_no"), "value")
 
 
 def _visit(rows: DataFrame, nodes: DataFrame, lanes: Column) -> DataFrame:

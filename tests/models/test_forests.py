@@ -122,3 +122,47 @@ def test_trees_grow_with_the_rows_and_ignore_the_partitioning(spark):
     assert len(many) / len(few) == pytest.approx(10, rel=0.05) and many == nodes(4000, 7)
     times_drawn = Counter(Counter((node.tree_no, key) for node in many for key in node.drawn or []).values())
     assert [times_drawn[n] / 8000 for n in (1, 2, 3)] == pytest.approx(np.exp(-1) / np.array([1, 2, 6]), abs=0.015)
+
+
+@pytest.mark.parametrize("classify", [False, True])
+def test_out_of_bag_rows_are_judged_only_by_the_trees_that_never_drew_them(spark, monkeypatch, out, points, classify):
+    x, y = points
+    if classify:
+        y = y.round()
+    else:
+        monkeypatch.setattr(forests, "SUBTREE_VALUES", 3 * 299)
+    train = table(spark, [*x, x[0], None], [*y, None, 1.0])
+    fit = fit_forest_classifier if classify else fit_forest_regressor
+    fit(train, "id", "x", "y", 3, seed=7, keep_draws=True).save(out)
+    forest = Forest.load(out)
+    trees = trees_of(forest.nodes.collect())
+    bags = [{key for node in tree.values() for key in node.drawn or []} for tree in trees]
+
+    def judged(key):
+        if not (values := [leaf_of(tree, x[key]).value for tree, bag in zip(trees, bags) if key not in bag]):
+            return key, None, 0
+        commonest = int(max(sorted(values), key=values.count))
+        return key, np.unique(y)[commonest] if classify else np.mean(values), len(values)
+
+    expected = [*map(judged, range(300)), (300, None, 0), (301, None, 0)]
+    assert {n_trees for *_, n_trees in expected[:300]} == {0, 1, 2, 3}
+    assert_rows(forest.out_of_bag(train.repartition(3), "id", "y").drop("x", "y"), expected)
+    with pytest.raises(ValueError, match="300 rows"):
+        forest.out_of_bag(train.where("id > 0"), "id", "y")
+
+
+def test_importances_equal_the_squared_error_that_each_feature_removes(spark, points):
+    x, y = points
+    forest = fit_forest_regressor(table(spark, x, y), "id", "x", "y", 3, keep_draws=True)
+    splits, gains = Counter(), np.zeros(3)
+
+    def draws_below(tree, number):
+        if (node := tree[number]).left_no is None:
+            return node.drawn
+        left, right = (draws_below(tree, node.left_no + side) for side in (0, 1))
+        splits[node.feature] += 1
+        gains[node.feature] += squared_error(y[left + right]) - squared_error(y[left]) - squared_error(y[right])
+        return left + right
+
+    assert [len(draws_below(tree, 0)) for tree in trees_of(forest.nodes.collect())] == [300] * 3 and not splits[2]
+    assert_rows(forest.importances(), [(at, splits[at], gain / gains.sum()) for at, gain in enumerate(gains)])
