@@ -14,12 +14,15 @@ from fitloom.plans.rentals.pricing import (
     gradient_regression_model,
     house_price_least_squares,
     listing_price_forest,
+    price_forest_importances,
     price_forest_nodes,
+    price_forest_out_of_bag,
     price_forest_regression,
 )
 from fitloom.plans.rentals.reviews import (
     listing_review_sentiment,
     review_mean_vectors,
+    review_new_word_vectors,
     review_tfidf_top_terms,
     similar_reviews_approx,
     stream_review_activity,
@@ -55,7 +58,9 @@ __all__ = [
     "listing_scoring_features",
     "listing_training_features",
     "price_feature_screening",
+    "price_forest_importances",
     "price_forest_nodes",
+    "price_forest_out_of_bag",
     "price_forest_regression",
     "price_forest_search",
     "price_mean_variance",
@@ -63,6 +68,7 @@ __all__ = [
     "rank_correlations",
     "rate_calendar_files",
     "review_mean_vectors",
+    "review_new_word_vectors",
     "review_tfidf_top_terms",
     "similar_reviews_approx",
     "stream_review_activity",

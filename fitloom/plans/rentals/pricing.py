@@ -115,6 +115,28 @@ def price_forest_nodes(
     )
 
 
+def price_forest_out_of_bag(
+    spark: SparkSession, data_dir: str, trees: int = 500, min_split_rows: int = 2, seed: int = 0
+) -> DataFrame:
+    """Predict each fit listing by the trees that never drew it, and give the percentage error of that.
+
+    Unlike the error that :func:`price_forest_regression` shows for these rows, it tells how new listings will fare.
+    """
+    train = _forest_rows(spark, data_dir, seed).where(_has_role("fit"))
+    forest = fit_forest_regressor(train, *FOREST_COLUMNS, trees, min_split_rows, seed=seed)
+    judged = forest.out_of_bag(train, "listing_id", "target").drop("role", "features")
+    return with_totals(judged, out_of_bag_mape=mape("target", "prediction", percent=True))
+
+
+def price_forest_importances(
+    spark: SparkSession, data_dir: str, trees: int = 500, min_split_rows: int = 2, seed: int = 0
+) -> DataFrame:
+    """What drives the price: how often the regression forest cuts by each feature, and how much error that removes."""
+    train = _forest_rows(spark, data_dir, seed).where(_has_role("fit"))
+    importances = fit_forest_regressor(train, *FOREST_COLUMNS, trees, min_split_rows, seed=seed).importances()
+    return importances.withColumn("feature", F.get(F.lit(FOREST_FEATURES), F.col("feature")))
+
+
 def listing_price_forest(
     spark: SparkSession,
     data_dir: str,

@@ -14,6 +14,7 @@ from fitloom.plans import rentals
 from fitloom.plans.rentals.amenities import AMENITY_KEYWORDS
 from fitloom.plans.rentals.pricing import FOREST_FEATURES
 from tests.models.test_forests import achieved_share, leaf_of, trees_of
+from tests.models.test_word_vectors import placed_by_company
 from tests.support import assert_rows, finite, finite_vector, read_csv, read_table, run_sql, runs
 
 
@@ -237,3 +238,33 @@ def test_the_node_table_holds_full_trees_and_gives_the_forest_s_predictions(ran,
     assert achieved_share(trees, x, np.array([row.target for row in scored])) == pytest.approx(1)
     means = [np.mean([leaf_of(tree, point).value for tree in trees]) for point in x]
     assert [row.prediction for row in scored] == pytest.approx(means)
+
+
+@runs(rentals.price_forest_out_of_bag, on="medium_tables", trees=40)
+def test_the_out_of_bag_error_lies_nearer_to_that_of_new_rows_than_to_that_of_fit_rows(ran, spark):
+    scored = rentals.price_forest_regression(spark, ran.folder, trees=40).collect()
+    assert_rows([row[:2] for row in ran.rows], [(row.listing_id, row.target) for row in scored if row.role == "fit"])
+    assert np.mean([row.n_trees for row in ran.rows]) == pytest.approx(40 / np.e, rel=0.05)
+    error = 100 * np.mean([abs(1 - row.prediction / row.target) for row in ran.rows])
+    gaps = {row.role: abs(np.log(row.role_mape / error)) for row in scored}
+    assert ran.rows[0].out_of_bag_mape == pytest.approx(error) and gaps["test"] < gaps["fit"]
+
+
+@runs(rentals.price_forest_importances, trees=20)
+def test_the_price_importances_follow_from_the_node_table(ran, spark):
+    nodes = {row[:2]: row for row in rentals.price_forest_nodes(spark, ran.folder, trees=20).collect()}
+    splits, gains = Counter(node.feature for node in nodes.values()), Counter()
+    for node in (node for node in nodes.values() if node.feature):
+        left, right = (nodes[node.tree_no, number] for number in (node.left_no, node.right_no))
+        gains[node.feature] += left.n_rows * right.n_rows / node.n_rows * (left.mean_target - right.mean_target) ** 2
+    assert_rows(ran.rows, [(name, splits[name], gains[name] / gains.total()) for name in FOREST_FEATURES])
+
+
+@runs(rentals.review_new_word_vectors, window=3)
+def test_every_new_word_of_the_reviews_is_placed_as_by_a_plain_regression(ran):
+    listed = (row for row in read_table(ran.folder, "lexicon") if row.lang == "trg")
+    known = {row.word: row.word_vector for row in listed if finite_vector(row.word_vector, 25)}
+    reviews = read_table(ran.folder, "listing_reviews", "review_id")
+    docs = [re.findall(r"\w+", (row.comment_text or "").lower()) for row in reviews]
+    assert_rows(ran.rows, placed_by_company(docs, known, 3))
+    assert pq.read_table(ran.out).num_rows == len(ran.rows) and any(any(row.word_vector) for row in ran.rows)
