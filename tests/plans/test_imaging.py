@@ -1,5 +1,7 @@
 import cmath
+import gzip
 import math
+import struct
 from collections import defaultdict
 from itertools import product
 
@@ -325,6 +327,28 @@ def test_stored_files_are_decoded_or_set_aside(ran):
     assert len(read_csv(f"{ran.out}/unreadable")) == len(contents) - len(decoded) > 0
 
 
+@runs(imaging.encoded_file_decoding, on="medium_tables")
+def test_stored_scans_and_photos_have_the_values_that_other_decoders_find(ran, spark, tmp_path):
+    contents = {row.file_path: row.content for row in read_table(ran.folder, "encoded_files")}
+    decoded = [row for row in ran.rows if row.problem is None]
+    scans, photos = ([row for row in decoded if ending in row.path.lower()] for ending in (".nii", ".tif"))
+    for row in scans:
+        data = gzip.decompress(stored) if (stored := contents[row.path])[0] == 0x1F else stored
+        order = "<" if data[0] else ">"
+        *shape, kind, offset, slope, intercept = struct.unpack_from(f"{order}42x3h22xh36x3f", data)
+        values = struct.unpack_from(f"{order}{math.prod(shape)}" + {2: "B", 4: "h", 16: "f"}[kind], data, int(offset))
+        scaled = [value * slope + intercept for value in values] if abs(slope) > 0 else values
+        assert same([row.nx, row.ny, row.nz, row.voxels], [*shape, scaled], tolerance=1e-4)
+    for number, row in enumerate(photos):
+        (tmp_path / str(number)).write_bytes(contents[row.path])
+    images = spark.read.load(str(tmp_path), "image").select("image.*").collect()
+    assert scans and len(images) == len(photos) > 0
+    for image in images:
+        row, pixels = photos[int(image.origin.rpartition("/")[2])], np.frombuffer(image.data, np.uint8)
+        planes = pixels.reshape(image.height, image.width, -1)[..., ::-1].transpose(2, 0, 1)
+        assert np.array_equal(np.reshape(row.voxels, (row.nz, row.ny, row.nx)), planes)
+
+
 @runs(imaging.scan_resample_tiles, tile_side=16)
 def test_the_tiles_of_the_scans_make_up_the_resampled_scans(ran, spark):
     whole = imaging.scan_resample(spark, ran.folder).collect()
