@@ -19,7 +19,15 @@ from fitloom.llm.quality_classifier import QUALITY_THRESHOLD, QualityClassifier
 from fitloom.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from fitloom.llm.substring_dedup import remove_repeated_passages
 from fitloom.llm.toxicity import TOXICITY_THRESHOLD, ToxicityClassifier
-from fitloom.llm.warc import MIN_REVISIT_BYTES, archived_pages, read_warc, resolve_revisits, write_warc
+from fitloom.llm.warc import (
+    MIN_REVISIT_BYTES,
+    archived_pages,
+    body_text,
+    is_html_page,
+    read_warc,
+    resolve_revisits,
+    write_warc,
+)
 from fitloom.sources.tables import load_table, spread
 from fitloom.storage import scratch_path
 
@@ -190,10 +198,16 @@ def page_archive_index(
 
 
 def pages_from_archives(spark: SparkSession, input_path: str, strict: bool = True) -> DataFrame:
-    """Turn WARC files into a table of pages. A revisit gets the html of its response, read as UTF-8."""
-    records = archived_pages(read_warc(spark, input_path, strict=strict))
-    pages = resolve_revisits(records.select("page_id", "url", "payload", "record_type", "record_id", "original_id"))
-    return pages.select("page_id", "url", F.make_valid_utf8(F.col("payload").cast("string")).alias("html"))
+    """Turn any crawler's WARC files into a table of pages, without its images, redirects and error pages.
+
+    A revisit gets the html of its response. That is null if the files lack the response, or it cannot be decoded.
+    """
+    kept, digest = ["page_id", "url", "record_type", "record_id", "original_id"], F.col("fields")["warc-payload-digest"]
+    head, payload = F.col("http_head"), F.col("payload")
+    records = archived_pages(read_warc(spark, input_path, strict=strict)).withColumn("digest", digest)
+    resolved = resolve_revisits(records.select(*kept, "digest", head, payload), ["http_head", "payload"], "digest")
+    pages = resolved.where(is_html_page(head) | payload.isNull())
+    return pages.select("page_id", "url", body_text(head, payload).alias("html"))
 
 
 def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,15 @@
 """Web archives (WARC, ISO 28500) with one gzip member per record, written and read by many tasks at once."""
 
+from fitloom.llm.warc.bodies import body_text, is_html_page
 from fitloom.llm.warc.reading import archived_pages, read_warc, resolve_revisits
 from fitloom.llm.warc.writing import MIN_REVISIT_BYTES, write_warc
 
-__all__ = ["MIN_REVISIT_BYTES", "archived_pages", "read_warc", "resolve_revisits", "write_warc"]
+__all__ = [
+    "MIN_REVISIT_BYTES",
+    "archived_pages",
+    "body_text",
+    "is_html_page",
+    "read_warc",
+    "resolve_revisits",
+    "write_warc",
+]

@@ -66,13 +66,21 @@ def archived_pages(records: DataFrame) -> DataFrame:
     )
 
 
-def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)) -> DataFrame:
+def resolve_revisits(
+    records: DataFrame, inherited: Sequence[str] = ("payload",), digest: str | None = None
+) -> DataFrame:
     """Give each revisit the ``inherited`` columns of the record that it refers to; null if that is not among them.
 
     The records are stored once, so select what is needed first. Records that share an id are taken to be equal.
+    Many crawlers name no record in a revisit. Given a column with the payload's ``digest``, such a revisit refers to
+    the record with the smallest id among those with its digest.
     """
     saved, is_revisit = store(records), F.col("record_type").eqNullSafe("revisit")
     revisits = saved.where(is_revisit).drop(*inherited)
+    if digest:
+        firsts = saved.where(~is_revisit).groupBy(digest).agg(F.min("record_id").alias("_first_id"))
+        matched = lookup_join(revisits, firsts, digest, "left")
+        revisits = matched.withColumn("original_id", F.coalesce("original_id", "_first_id")).drop("_first_id")
     originals = saved.where(~is_revisit).select(F.col("record_id").alias("original_id"), *inherited)
     wanted = keep_known(originals, revisits, "original_id").dropDuplicates(["original_id"])
     return saved.where(~is_revisit).unionByName(lookup_join(revisits, wanted, "original_id", "left"))

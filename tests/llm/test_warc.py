@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import random
 import re
+import zlib
 from base64 import b32decode
 from datetime import UTC, datetime
 from itertools import accumulate
@@ -14,7 +15,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from fitloom.llm import jobs
-from fitloom.llm.warc import members, read_warc, write_warc
+from fitloom.llm.warc import bodies, members, read_warc, write_warc
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import assert_rows, spark_jobs
 
@@ -135,3 +136,40 @@ def test_pages_survive_the_round_trip_and_equal_payloads_are_stored_once(spark,
 def test_no_pages_give_an_empty_folder(spark, out):
     write_warc(documents(spark, [], SCHEMA), out)
     assert not list(Path(out).iterdir()) and read_warc(spark, out).collect() == []
+
+
+def test_a_foreign_crawl_gives_the_text_that_a_browser_would_show(spark, tmp_path):
+    def record(name, head, body, kind="response", digest=None, status=200):
+        block = f"HTTP/1.1 {status} Reason\r\n{head}\r\n\r\n".encode() + body
+        fields = f"WARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\nWARC-Date: 2020\r\nWARC-Target-URI: {name}\r\n"
+        fields += f"WARC-Payload-Digest: {digest or name}\r\nContent-Type: application/http\r\n"
+        return gzip.compress(f"WARC/1.0\r\n{fields}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
+
+    def chunked(body):
+        return b"".join(b"%X;note\r\n%b\r\n" % (len(part), part) for part in (body[:11], body[11:], b""))
+
+    page, tagged, html = "<p>Café “déjà”</p>", "<META charset='koi8-r'>Привет", "Content-Type: text/html"
+    plain, packed = page.encode(), "Transfer-Encoding: chunked\r\ncontent-encoding: GZIP"
+    cases = {
+        "plain": (f"{html}; charset=UTF-8", plain, page),
+        "packed": (packed, chunked(gzip.compress(plain)), page),
+        "cut": ("Content-Encoding: gzip", gzip.compress(plain)[:-6], page),
+        "unpacked": (packed, plain, page),
+        "bare": ("Content-Encoding: deflate", zlib.compress(plain, wbits=-15), page),
+        "western": (f'{html}; charset="ISO-8859-1"', page.encode("cp1252"), page),
+        "meta": (f"{html}; charset=base64", tagged.encode("koi8-r"), tagged),
+        "marked": (html, page.encode("utf-16"), page),
+        "empty": (packed, b"", ""),
+        "unknown": ("Content-Encoding: compress", plain, None),
+    }
+    records = [record(name, head, body) for name, (head, body, _) in cases.items()]
+    records += [record("image", "Content-Type: image/png", b"\x89PNG"), record("gone", html, plain, status=404)]
+    records += [record(f"{digest} again", html, b"", "revisit", digest) for digest in ("packed", "image", "lost")]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(records))
+    expected = {name: text for name, (*_, text) in cases.items()} | {"packed again": page, "lost again": None}
+    assert_rows(jobs.pages_from_archives(spark, str(tmp_path)).drop("page_id"), expected.items())
+
+
+def test_a_body_that_inflates_beyond_the_bound_is_null():
+    found = [bodies.decode_body("", "gzip", "", gzip.compress(b"x" * size), 1000) for size in (1000, 1001)]
+    assert found == ["x" * 1000, None]
