@@ -64,12 +64,13 @@ def matches(pattern: str) -> Column:
 class FilterAudit:
     """``counts`` has, per ``part`` and ``mask``, the ``documents`` and the ``marked`` ones for each of ``marks``.
 
-    Bit ``i`` of a mask is set for documents that fail ``filters[i]``.
+    Bit ``i`` of a mask is set for documents that fail ``filters[i]``. ``masks`` has that of every ``doc_id``.
     """
 
     counts: DataFrame
     filters: Sequence[str]
     marks: Sequence[str]
+    masks: DataFrame
 
     @classmethod
     def of(
@@ -102,14 +103,25 @@ class FilterAudit:
             F.spark_partition_id().alias("origin"),
         )
         rows = _with_copy_flags(store(flags), docs, fingerprint)
+        mask = (F.col("mask") + _bit(F.col("is_copy"), len(failures))).alias("mask")
+        masks = rows.select("doc_id", "part", mask)
         names = [] if marks is None else marks.drop("doc_id").columns
         if names:
             held = marks.groupBy("doc_id").agg(F.array(*map(F.bool_or, names)).alias("marks"))
             rows = lookup_join(rows, held, "doc_id", "left")
         marked = F.array(*(F.count_if(F.col("marks")[place]) for place in range(len(names))))
-        mask = (F.col("mask") + _bit(F.col("is_copy"), len(failures))).alias("mask")
         counts = rows.groupBy("part", mask).agg(F.count("*").alias("documents"), marked.alias("marked"))
-        return cls(counts.withColumn("marked", F.col("marked").cast("array<bigint>")), filters, names)
+        return cls(counts.withColumn("marked", F.col("marked").cast("array<bigint>")), filters, names, masks)
+
+    def verdicts(self, order: Sequence[str] | None = None) -> DataFrame:
+        """The rows behind one funnel: each ``doc_id`` and ``part``, the filters ``failed`` and that ``removed_by``.
+
+        ``order`` may leave filters out, and defaults to all as they were given. ``removed_by`` is null for a kept row.
+        """
+        bits = {name: 1 << place for place, name in enumerate(self.filters)}
+        names = (F.when(F.col("mask").bitwiseAND(bits[name]) != 0, name) for name in order or self.filters)
+        failed = self.masks.select("doc_id", "part", F.array_compact(F.array(*names)).alias("failed"))
+        return failed.withColumn("removed_by", F.get("failed", 0))
 
     def funnels(self, orders: Iterable[Sequence[str]] | None = None, separator: str = "") -> DataFrame:
         """A row for each ``part``, ``filter_order`` and ``step`` from 1, over the given or else all orders.

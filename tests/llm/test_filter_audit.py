@@ -79,6 +79,14 @@ def test_chosen_orders_without_parts_or_marks(spark):
     assert_rows(funnel, [("", "copy>short", 1, 3, 2, 0, 1, 3, "copy"), ("", "copy>short", 2, 2, 1, 1, 1, 3, "short")])
 
 
+def test_verdicts_name_the_documents_behind_a_funnel(spark):
+    docs = documents(spark, [(1, "a b"), (2, "a b"), (3, None), (4, ""), (4, ""), (None, "a b")])
+    found = FilterAudit.of(docs, {"short": too_short(2)}, "copy")
+    removed = [(2, "", ["copy"], "copy"), (3, "", ["short"], "short"), *[(4, "", ["copy", "short"], "copy")] * 2]
+    assert_rows(found.verdicts(["copy", "short"]), [(1, "", [], None), (None, "", [], None), *removed])
+    assert_rows(found.verdicts(["short"]).dropna().select("doc_id"), [(3,), (4,), (4,)])
+
+
 def test_no_rows_give_none_and_names_must_differ(spark):
     assert audit(spark, []).funnels().collect() == []
     with pytest.raises(ValueError):
