@@ -1,7 +1,7 @@
 """Finding the faults of chat transcripts, and repairing their order of speakers at the least cost."""
 
 from fitloom.llm.conversations.edits import EditCosts
-from fitloom.llm.conversations.repair import repair_conversations
+from fitloom.llm.conversations.repair import repair_conversations, repaired_turns
 from fitloom.llm.conversations.reports import COUNTS, report_repairs
 
-__all__ = ["COUNTS", "EditCosts", "repair_conversations", "report_repairs"]
+__all__ = ["COUNTS", "EditCosts", "repair_conversations", "repaired_turns", "report_repairs"]

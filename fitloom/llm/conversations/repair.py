@@ -16,7 +16,7 @@ from fitloom.llm.conversations import edits
 from fitloom.llm.conversations.edits import EditCosts, Editor, best_route
 from fitloom.llm.corpus import text_or_empty
 from fitloom.operators.joins import lookup_join, measured
-from fitloom.operators.ordering import Ordered
+from fitloom.operators.ordering import Ordered, with_prefix_sums
 from fitloom.storage import store
 
 WHITE_SPACE, SENTENCE_ENDS = " \t\n\x0b\x0c\r", ".!?"
@@ -60,6 +60,20 @@ def repair_conversations(
     return _repaired(_whole_conversations(short).unionByName(_routed(_segments(long, segment_bytes), editor)), editor)
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """Repairs as a table of turns again, each conversation numbered from 0 across its segments and without gaps.
+
+    ``original_turn`` is null for an inserted turn. A conversation of which nothing is left has no rows.
+    """
+    saved, keys = store(repaired.select("conv_id", "segment", "messages", "is_whole")), ["conv_id", "segment"]
+    sizes = saved.where(~F.col("is_whole")).select(*keys, F.array_size("messages").cast("long").alias("n"))
+    offsets = with_prefix_sums(sizes, ["segment"], ["n"], ["conv_id"]).select(*keys, "n_before")
+    placed = lookup_join(saved, offsets, keys, "left", null_safe=True)
+    rows = placed.select("conv_id", "n_before", F.posexplode("messages").alias("place", "message"))
+    turn = (F.zeroifnull("n_before") + F.col("place")).alias("turn")
+    return rows.select("conv_id", turn, "message.role", "message.text", F.col("message.turn").alias("original_turn"))
+
+
 def _whole_conversations(rows: DataFrame) -> DataFrame:
     """Conversations of bounded size, each as one segment. The windows and the grouping share one shuffle."""
     is_repeat = F.row_number().over(Window.partitionBy("conv_id", "role", "text").orderBy("turn")) > 1

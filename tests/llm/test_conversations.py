@@ -9,7 +9,7 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from fitloom.llm.conversations import EditCosts, edits, prefixes, repair_conversations, report_repairs
+from fitloom.llm.conversations import EditCosts, edits, prefixes, repair_conversations, repaired_turns, report_repairs
 from tests.llm.support import ODD_TEXTS, documents, plan_of
 from tests.support import assert_rows
 
@@ -139,6 +139,17 @@ def test_large_conversations_are_repaired_in_bounded_segments_with_the_same_resu
     assert repaired.agg(F.max(F.length(F.replace("audit", F.lit("I"))))).first()[0] <= 8
 
 
+def test_repaired_turns_are_numbered_across_segments_and_spell_the_repaired_text(spark):
+    made = conversations()
+    rows = repaired_turns(repair_conversations(as_table(spark, made), COSTS[1], segment_bytes=2000)).collect()
+    for conv_id, given in made.items():
+        own = sorted(row[1:] for row in rows if row.conv_id == conv_id)
+        transcript = "\n".join(f"{role}:{text}" for _, role, text, _ in own)
+        assert [row[0] for row in own] == list(range(len(own)))
+        assert hashlib.sha256(transcript.encode()).hexdigest() == expected_report(conv_id, given, COSTS[1])[-1]
+        assert {(number, text) for *_, text, number in own} <= {row[::2] for row in given} | {(None, "")}
+
+
 def test_no_rows_give_none_and_free_insertions_are_refused(spark):
     assert report_repairs(repair_conversations(as_table(spark, {}))).collect() == []
     with pytest.raises(ValueError):
