@@ -74,13 +74,15 @@ class Forest(Saveable):
         """For each ``feature`` by its place: its ``n_splits``, and their share of the squared error removed.
 
         That ``importance`` is null without any split, and for classes, whose nodes keep only the commonest label.
+        A forest that had no rows to learn from lists no features.
         """
         children = F.explode(F.array("left_no", F.col("left_no") + 1)).alias("node_no")
         cuts = self.nodes.dropna(subset="left_no").select("tree_no", "feature", F.col("value").alias("above"), children)
         sides = cuts.join(self.nodes.select("tree_no", "node_no", "n_rows", "value"), ["tree_no", "node_no"])
         removed = F.sum(F.col("n_rows") * (F.col("value") - F.col("above")) ** 2)
         used = sides.groupBy("feature").agg(truncating_div(F.count("*"), 2).alias("n_splits"), removed.alias("gain"))
-        every = self.nodes.sparkSession.range(self.width).select(F.col("id").cast("int").alias("feature"))
+        width = 0 if self.nodes.isEmpty() else self.width
+        every = self.nodes.sparkSession.range(width).select(F.col("id").cast("int").alias("feature"))
         gains = with_totals(every.join(used, "feature", "left").fillna(0), total=F.sum("gain"))
         importance = F.when(F.lit(self.classes is None), F.try_divide("gain", "total"))
         return gains.select("feature", "n_splits", importance.alias("importance"))

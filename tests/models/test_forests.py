@@ -166,3 +166,7 @@ def test_importances_equal_the_squared_error_that_each_feature_removes(spark, po
 
     assert [len(draws_below(tree, 0)) for tree in trees_of(forest.nodes.collect())] == [300] * 3 and not splits[2]
     assert_rows(forest.importances(), [(at, splits[at], gain / gains.sum()) for at, gain in enumerate(gains)])
+
+
+def test_a_forest_without_rows_lists_no_features(spark):
+    assert fit_forest_regressor(table(spark, [], []), "id", "x", "y", 2).importances().collect() == []
