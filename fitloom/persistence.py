@@ -4,6 +4,9 @@ An object is saved as the arguments that build it again. Plain values go into th
 NumPy arrays go beside it as Parquet, so a learned table of any size is written and read by the executors. A function
 is saved by its name if that can be imported, and with its code otherwise.
 
+A table that lost a file on its way to another cluster would still read, and the model would quietly know less. So the
+metadata holds each table's number of rows, which loading compares with the footers of the files.
+
 Loading runs what the folder names, so load only folders that you trust.
 """
 
@@ -24,6 +27,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from fitloom.session import concurrently
 from fitloom.sources.state import read_state, write_state
+from fitloom.storage import store
 
 
 class Saveable(MLWritable, MLReadable):
@@ -48,6 +52,10 @@ class _Writer(MLWriter):
         super().__init__()
         self._saved, self._tables = saved, []
 
+    def overwrite(self) -> MLWriter:
+        """Refused, since MLlib would begin by deleting a folder from which loaded copies may still read."""
+        raise NotImplementedError("Loaded copies read their tables from their folder, so save to a new one.")
+
     def saveImpl(self, path: str) -> None:
         """The metadata comes last, so that a folder from an interrupted save cannot be loaded."""
         self._tables, kind = [], type(self._saved)
@@ -56,8 +64,8 @@ class _Writer(MLWriter):
             "uid": getattr(self._saved, "uid", None),
             "value": self._encode(self._saved),
         }
-        writes = (partial(table.write.parquet, f"{path}/data/{number}") for number, table in enumerate(self._tables))
-        concurrently(self.sparkSession, *writes)
+        writes = (partial(_write_table, table, f"{path}/data/{number}") for number, table in enumerate(self._tables))
+        metadata["table_rows"] = list(concurrently(self.sparkSession, *writes))
         write_state(self.sparkSession, metadata, f"{path}/metadata")
 
     def _encode(self, value: Any) -> Any:
@@ -94,11 +102,12 @@ class _Writer(MLWriter):
 class _Reader(MLReader):
     def __init__(self, expected: type):
         super().__init__()
-        self._expected = expected
+        self._expected, self._table_rows = expected, []
 
     def load(self, path: str) -> Any:
         """A stage gets its id back, so that the parameter maps made for the original apply to it."""
         metadata = read_state(self.sparkSession, f"{path}/metadata")
+        self._table_rows = metadata.get("table_rows", [])
         if not isinstance(loaded := self._decode(metadata.get("value"), path), self._expected):
             raise TypeError(f"{path} holds a {metadata['class']}, not a {self._expected.__name__}.")
         return loaded._resetUid(metadata["uid"]) if isinstance(loaded, Params) else loaded
@@ -115,7 +124,7 @@ class _Reader(MLReader):
             case {"type": field}:
                 return StructField.fromJson(field).dataType
             case {"table": number, "schema": schema}:
-                return self.sparkSession.read.schema(StructType.fromJson(schema)).parquet(f"{path}/data/{number}")
+                return self._read_table(path, number, StructType.fromJson(schema))
             case {"array": cells, "shape": shape}:
                 return decode(cells).toArrow().sort_by("position")["value"].to_numpy().reshape(shape)
             case {"object": kind, "arguments": arguments}:
@@ -126,6 +135,16 @@ class _Reader(MLReader):
                 return pickle.loads(base64.b64decode(text))
         return encoded
 
+    def _read_table(self, path: str, number: int, schema: StructType) -> DataFrame:
+        table = self.sparkSession.read.schema(schema).parquet(f"{path}/data/{number}")
+        if self._table_rows and (n_rows := table.count()) != self._table_rows[number]:
+            raise ValueError(f"{path}/data/{number} has {n_rows} rows, but {self._table_rows[number]} were saved.")
+        return table
+
+
+def _write_table(table: DataFrame, path: str) -> int:
+    return store(table, path).count()
+
 
 def _fields(value: Any) -> dict[str, Any]:
     return {field.name: getattr(value, field.name) for field in fields(value)}
