@@ -1,6 +1,11 @@
 """A document collection: terms, toxicity and character models."""
 
-from fitloom.plans.documents.chains import score_with_saved_chain, toxic_parameter_grid, toxic_saved_scoring
+from fitloom.plans.documents.chains import (
+    score_document_files,
+    score_with_saved_chain,
+    toxic_parameter_grid,
+    toxic_saved_scoring,
+)
 from fitloom.plans.documents.characters import char_ngram_counts, character_windows, ngram_text_score
 from fitloom.plans.documents.ciphers import break_cipher_files, enciphered_documents
 from fitloom.plans.documents.terms import bag_of_words_counts, page_text_extract, plain_tfidf
@@ -22,6 +27,7 @@ __all__ = [
     "ngram_text_score",
     "page_text_extract",
     "plain_tfidf",
+    "score_document_files",
     "score_with_saved_chain",
     "toxic_naive_bayes",
     "toxic_parameter_grid",

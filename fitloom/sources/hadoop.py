@@ -21,6 +21,12 @@ class Folder:
         """Make an empty file inside the folder."""
         self._system.createNewFile(self._new_path(f"{self.uri}/{relative}"))
 
+    def rename(self, relative: str, new_relative: str) -> None:
+        """Give something inside the folder another name, which must be free."""
+        old, new = (self._new_path(f"{self.uri}/{name}") for name in (relative, new_relative))
+        if self._system.exists(new) or not self._system.rename(old, new):
+            raise OSError(f"Cannot rename {relative} to {new_relative} in {self.uri}.")
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted relative paths that match a pattern."""
         found = self._system.globStatus(self._new_path(f"{self.uri}/{pattern}")) or []
