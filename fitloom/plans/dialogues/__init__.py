@@ -8,6 +8,7 @@ from fitloom.plans.dialogues.words import (
     dialogue_word_associations,
     dialogue_word_vectors,
     embed_with_saved_vectors,
+    genre_keywords,
     suffix_table_stemming,
 )
 
@@ -20,6 +21,7 @@ __all__ = [
     "dialogue_word_vectors",
     "embed_with_saved_vectors",
     "genre_count_classifier",
+    "genre_keywords",
     "genre_tfidf_classifier",
     "genre_vector_classifier",
     "group_text_concat",
