@@ -29,7 +29,14 @@ from fitloom.plans.rentals.reviews import (
     track_review_files,
     weigh_review_files,
 )
-from fitloom.plans.rentals.selection import price_feature_screening, price_forest_search, price_with_saved_chain
+from fitloom.plans.rentals.selection import (
+    price_feature_race,
+    price_feature_screening,
+    price_forest_search,
+    price_learning_curve,
+    price_out_of_fold,
+    price_with_saved_chain,
+)
 from fitloom.plans.rentals.statistics import (
     calendar_popularity,
     feature_medians_approx,
@@ -57,13 +64,16 @@ __all__ = [
     "listing_scaled_numbers",
     "listing_scoring_features",
     "listing_training_features",
+    "price_feature_race",
     "price_feature_screening",
     "price_forest_importances",
     "price_forest_nodes",
     "price_forest_out_of_bag",
     "price_forest_regression",
     "price_forest_search",
+    "price_learning_curve",
     "price_mean_variance",
+    "price_out_of_fold",
     "price_with_saved_chain",
     "rank_correlations",
     "rate_calendar_files",

@@ -9,13 +9,15 @@ from itertools import product
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fitloom.arrow import local_frame
 from fitloom.functions.numbers import is_finite
 from fitloom.models.forests import fit_forest_regressor
 from fitloom.models.least_squares import LinearFit
 from fitloom.models.stages import LearnedStep, Step
-from fitloom.models.tuning import cross_validate
+from fitloom.models.trials import learning_curve, out_of_fold, successive_halving
+from fitloom.models.tuning import Setting, cross_validate, fold_of
 from fitloom.operators.features import Imputer, assemble_features
 from fitloom.operators.metrics import mape, rmse
 from fitloom.plans.rentals.pricing import FOREST_FEATURES, ROOM_FEATURES
@@ -45,14 +47,48 @@ def price_feature_screening(
 
     The loss is the root mean squared error. Fill values, too, are learned without the fold that they are judged on.
     """
-    imputer, line = LearnedStep(learn_fills, features=features), LearnedStep(LinearFit.fit, label="price")
     choices = list(product(fills, features))
-    grid = [{imputer.fill: fill, line.features: [feature]} for fill, feature in choices]
     priced, loss = _priced(spark, data_dir, features), rmse("price", "prediction")
-    report = cross_validate(Pipeline(stages=[imputer, line]), grid, priced, "host_id", folds, loss)
+    report = cross_validate(*_single_lines(features, choices), priced, "host_id", folds, loss)
     return _described(report, choices, "fill string, feature string")
 
 
+def price_feature_race(
+    spark: SparkSession,
+    data_dir: str,
+    features: tuple[str, ...] = tuple(ROOM_FEATURES),
+    fills: tuple[str, ...] = ("median", "mean"),
+    folds: int = 3,
+    factor: int = 2,
+) -> DataFrame:
+    """Race the lines of :func:`price_feature_screening` on growing shares of the hosts, judged on the first fold."""
+    choices, loss = list(product(fills, features)), rmse("price", "prediction")
+    train, test = _split_by_host(_priced(spark, data_dir, features), folds)
+    report = successive_halving(*_single_lines(features, choices), train, test, "host_id", loss, factor)
+    return _described(report, choices, "fill string, feature string")
+
+
+def price_learning_curve(
+    spark: SparkSession,
+    data_dir: str,
+    features: tuple[str, ...] = tuple(ROOM_FEATURES),
+    shares: tuple[float, ...] = (0.125, 0.25, 0.5, 1.0),
+    folds: int = 3,
+) -> DataFrame:
+    """Whether more hosts would improve the linear price model: its error on those it saw and on the first fold."""
+    train, test = _split_by_host(_priced(spark, data_dir, features), folds)
+    return learning_curve(_linear_chain(features), train, test, "host_id", rmse("price", "prediction"), shares)
+
+
+def price_out_of_fold(
+    spark: SparkSession, data_dir: str, features: tuple[str, ...] = tuple(ROOM_FEATURES), folds: int = 5
+) -> DataFrame:
+    """Each priced listing's ``premium`` over what a linear model expects that never saw its host."""
+    columns = "listing_id", "price", "prediction", (F.col("price") - F.col("prediction")).alias("premium")
+    scored = out_of_fold(_linear_chain(features), _priced(spark, data_dir, features), "host_id", folds, *columns)
+    return scored.select("listing_id", "fold_no", "price", "prediction", "premium")
+
+
 def price_forest_search(
     spark: SparkSession,
     data_dir: str,
@@ -85,6 +121,22 @@ def price_with_saved_chain(spark: SparkSession, data_dir: str, model_path: str)
     return PipelineModel.load(model_path).transform(listings).select("listing_id", "prediction")
 
 
+def _linear_chain(features: Sequence[str]) -> Pipeline:
+    line = LearnedStep(LinearFit.fit, features=features, label="price")
+    return Pipeline(stages=[LearnedStep(learn_fills, features=features), line])
+
+
+def _single_lines(features: Sequence[str], choices: Sequence[tuple[str, str]]) -> tuple[Pipeline, list[Setting]]:
+    chain = _linear_chain(features)
+    imputer, line = chain.getStages()
+    return chain, [{imputer.fill: fill, line.features: [feature]} for fill, feature in choices]
+
+
+def _split_by_host(listings: DataFrame, folds: int) -> tuple[DataFrame, DataFrame]:
+    is_test = fold_of("host_id", folds) == 0
+    return listings.where(~is_test), listings.where(is_test)
+
+
 def _priced(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
     listings = load_table(spark, data_dir, "listings").where(in_split("train") & is_finite("price"))
     return listings.select("listing_id", "host_id", "price", *features)

@@ -5,8 +5,8 @@ import pytest
 from fitloom.arrow import local_frame
 from fitloom.models.forests import fit_forest_regressor
 from fitloom.plans import rentals
-from fitloom.plans.rentals.pricing import FOREST_FEATURES
-from tests.support import assert_rows, plain_fold, runs
+from fitloom.plans.rentals.pricing import FOREST_FEATURES, ROOM_FEATURES
+from tests.support import assert_rows, plain_draw, plain_fold, runs
 
 TREES = 5
 
@@ -31,3 +31,37 @@ def test_the_search_reports_and_saves_what_a_forest_fitted_alone_gives(ran, spar
     errors = np.abs(predictions(priced[fold != 1], held_out) / held_out.price - 1)
     assert None not in best.fold_losses and best.fold_losses[1] == pytest.approx(errors.mean())
     assert_rows(rentals.price_with_saved_chain(spark, ran.folder, ran.out), predictions(priced, listings).items())
+
+
+def priced_listings(folder):
+    listings = pd.read_parquet(f"{folder}/listings.parquet").replace([np.inf, -np.inf], np.nan)
+    return listings[(listings.data_split == "train") & listings.price.notna()]
+
+
+def linear_prices(train, unseen):
+    def design(rows):
+        return rows[ROOM_FEATURES].fillna(train[ROOM_FEATURES].median()).assign(constant=1).to_numpy(float)
+
+    return design(unseen) @ np.linalg.lstsq(design(train), train.price)[0]
+
+
+@runs(rentals.price_out_of_fold)
+def test_every_listing_is_priced_by_a_fit_without_its_host(ran):
+    priced, expected = priced_listings(ran.folder), []
+    for fold, own in priced.groupby(priced.host_id.map(lambda host: plain_fold(host, 5))):
+        predictions = linear_prices(priced.drop(own.index), own)
+        expected += zip(own.listing_id, [fold] * len(own), own.price, predictions, own.price - predictions)
+    assert_rows(ran.rows, expected, 1e-6)
+
+
+@runs(rentals.price_learning_curve, on="medium_tables")
+def test_each_point_of_the_learning_curve_is_a_fit_on_its_share_of_the_hosts(ran):
+    priced = priced_listings(ran.folder)
+    is_test = priced.host_id.map(lambda host: plain_fold(host, 3) == 0)
+
+    def point(share):
+        train = priced[~is_test & (priced.host_id.map(plain_draw) < share)]
+        errors = (rows.price - linear_prices(train, rows) for rows in (train, priced[is_test]))
+        return share, len(train), *(np.sqrt(np.mean(error**2)) for error in errors)
+
+    assert_rows(ran.rows, map(point, (0.125, 0.25, 0.5, 1.0)), 1e-6)

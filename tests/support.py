@@ -52,7 +52,11 @@ def tokens_of(text):
 
 
 def plain_fold(group, folds):
-    return int.from_bytes(hashlib.md5(str(group).encode()).digest()[:4]) % folds
+    return 0 if group is None else int.from_bytes(hashlib.md5(str(group).encode()).digest()[:4]) % folds
+
+
+def plain_draw(group):
+    return 0 if group is None else int(hashlib.md5(str(group).encode()).hexdigest()[8:16], 16) / 2**32
 
 
 def same(actual, expected, tolerance=1e-9):
