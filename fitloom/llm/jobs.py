@@ -23,15 +23,20 @@ from fitloom.llm.warc import (
     MIN_REVISIT_BYTES,
     archived_pages,
     body_text,
+    fetch_records,
+    index_records,
     is_html_page,
     read_warc,
     resolve_revisits,
     write_warc,
 )
+from fitloom.operators.joins import keep_known
 from fitloom.sources.tables import load_table, spread
 from fitloom.storage import scratch_path
 
 __all__ = [
+    "crawl_index",
+    "crawl_records",
     "exact_duplicates",
     "filter_interactions",
     "language_model_scores",
@@ -197,6 +202,17 @@ def page_archive_index(
     return located.drop("record_id", "original_id")
 
 
+def crawl_index(spark: SparkSession, input_path: str, strict: bool = True) -> DataFrame:
+    """List the records of any crawler's WARC files with their host, time, status and place."""
+    return index_records(read_warc(spark, input_path, strict=strict))
+
+
+def crawl_records(spark: SparkSession, index_path: str, condition: str) -> DataFrame:
+    """Read only the records whose row in a saved :func:`crawl_index` meets a SQL condition."""
+    wanted = spark.read.parquet(index_path).where(condition)
+    return keep_known(fetch_records(wanted), wanted, ["path", "offset", "record_id"])
+
+
 def pages_from_archives(spark: SparkSession, input_path: str, strict: bool = True) -> DataFrame:
     """Turn any crawler's WARC files into a table of pages, without its images, redirects and error pages.
 

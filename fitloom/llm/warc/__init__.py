@@ -1,6 +1,7 @@
 """Web archives (WARC, ISO 28500) with one gzip member per record, written and read by many tasks at once."""
 
 from fitloom.llm.warc.bodies import body_text, is_html_page
+from fitloom.llm.warc.lookup import fetch_records, index_records
 from fitloom.llm.warc.reading import archived_pages, read_warc, resolve_revisits
 from fitloom.llm.warc.writing import MIN_REVISIT_BYTES, write_warc
 
@@ -8,6 +9,8 @@ __all__ = [
     "MIN_REVISIT_BYTES",
     "archived_pages",
     "body_text",
+    "fetch_records",
+    "index_records",
     "is_html_page",
     "read_warc",
     "resolve_revisits",

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 MAX_INFLATED_BYTES = 2**28
 # The window sizes by which zlib reads a gzip or zlib stream, and a bare deflate stream.
 _FRAMED, _BARE = 32 + zlib.MAX_WBITS, -zlib.MAX_WBITS
+# Further content encodings, and their names in Arrow.
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+_STEP_BYTES = 2**18
 # How far into a page browsers look for its charset, and the charsets that they read as Windows-1252.
 _META_BYTES, _WESTERN = 1024, ("ascii", "iso8859-1")
 _CHARSET = r"""charset\s*=\s*["']?([\w.:-]+)"""
@@ -23,11 +26,11 @@ def is_html_page(head: Column) -> Column:
 
 
 def body_text(head: Column, payload: Column, max_bytes: int = MAX_INFLATED_BYTES) -> Column:
-    """The text of a response; null if it inflates beyond ``max_bytes``, or has a coding other than gzip or deflate.
+    """The text of a response; null if it inflates beyond ``max_bytes``, or its content encoding is unknown.
 
     The charset is that of a byte order mark, of the head, of a meta tag, or else UTF-8, and bytes that break it are
     replaced. A body that is cut off gives what is there, and one that the crawler decoded already is taken as it is.
-    Plain UTF-8 never leaves the JVM.
+    Only Brotli and Zstandard give null when they are cut off. Plain UTF-8 never leaves the JVM.
     """
     fields = [_field(head, name) for name in ("transfer-encoding", "content-encoding", "content-type")]
     is_plain = (fields[0] == "") & (fields[1] == "") & (F.regexp_extract(fields[2], _CHARSET, 1) == "utf-8")
@@ -48,6 +51,9 @@ def decode_body(transfer: str, coding: str, kind: str, body: bytes, max_bytes: i
     if coding in ("gzip", "x-gzip", "deflate"):
         if len(body := _inflated(body, max_bytes + 1)) > max_bytes:
             return None
+    elif coding in _ARROW_CODECS:
+        if (body := _unpacked(body, _ARROW_CODECS[coding], max_bytes)) is None:
+            return None
     elif coding not in ("", "identity", "none"):
         return None
     if body.startswith((codecs.BOM_UTF8, codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
@@ -86,3 +92,15 @@ def _inflated(body: bytes, limit: int) -> bytes:
         if window == _FRAMED or (inflater.eof and not inflater.unused_data) or len(data) == limit:
             return data
     return body
+
+
+def _unpacked(body: bytes, codec: str, max_bytes: int) -> bytes | None:
+    data = bytearray()
+    try:
+        with pa.CompressedInputStream(pa.BufferReader(body), codec) as stream:
+            while len(data) <= max_bytes and (step := stream.read(_STEP_BYTES)):
+                data += step
+    except OSError:
+        # Compressed bytes are next to never valid UTF-8, so such a body was decoded by the crawler.
+        return body if body.decode(errors="ignore").encode() == body else None
+    return bytes(data) if len(data) <= max_bytes else None

@@ -7,18 +7,20 @@ A member is therefore trusted if an unbroken chain leads from it for longer than
 """
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
 
-from fitloom.llm.warc.records import VERSION_PREFIX, Record, parse_records
+from fitloom.llm.warc.records import VERSION_PREFIX, Record, leading_records
 
 # The two magic bytes of gzip, and the code of its only compression method.
 GZIP_MAGIC = b"\x1f\x8b\x08"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 MAX_STORED_BLOCK = 65_535
 READ_BYTES, INFLATE_BYTES = 2**20, 2**13
+# A member that inflates to more is not held. It is inflated once to be checked, and again to be read.
+HELD_BYTES = 2**24
 
 
 class Member(NamedTuple):
@@ -26,14 +28,14 @@ class Member(NamedTuple):
 
     start: int
     end: int
-    records: list[Record]
+    records: Iterable[Record]
 
 
 class Archive:
-    """An open file, of which one window and one member are in memory at a time."""
+    """An open file, or its first ``size`` bytes. One window and one lot of records are in memory at a time."""
 
-    def __init__(self, file: pa.NativeFile):
-        self._file, self._size = file, file.size()
+    def __init__(self, file: pa.NativeFile, size: int | None = None):
+        self._file, self._size = file, file.size() if size is None else min(size, file.size())
         self._window_start, self._window = 0, b""
 
     def members(self, start: int, end: int) -> Iterator[Member]:
@@ -48,6 +50,19 @@ class Archive:
                 yield member
             position = member.end
 
+    def member_at(self, start: int) -> Member | None:
+        """The member that begins exactly there, if it consists of whole records and its checksum holds."""
+        n_records = 0
+        try:
+            for lot in self._lots(start):
+                records, end = lot
+                n_records += len(records)
+        except (zlib.error, ValueError):
+            return None
+        if len(records) < n_records:
+            records = (record for again, _ in self._lots(start) for record in again)
+        return Member(start, end, records) if n_records else None
+
     def _trusted_offset(self, start: int, end: int) -> int:
         """Where to begin, so as to meet the same members as a reader of the whole file."""
         step_back = MAX_STORED_BLOCK
@@ -56,7 +71,7 @@ class Archive:
                 return end
             last = first
             while last and last.end < self._size and last.end - first.start <= MAX_STORED_BLOCK:
-                last = self._member_at(last.end)
+                last = self.member_at(last.end)
             if last:
                 return first.start
             start, step_back = start - step_back, 2 * step_back
@@ -68,26 +83,29 @@ class Archive:
             found = self._window.find(GZIP_MAGIC, skipped, skipped + end - start + len(GZIP_MAGIC) - 1)
             if found < 0:
                 start += max(len(self._window) - skipped - len(GZIP_MAGIC) + 1, 1)
-            elif member := self._member_at(start := start + found - skipped):
+            elif member := self.member_at(start := start + found - skipped):
                 return member
             else:
                 start += 1
         return None
 
-    def _member_at(self, start: int) -> Member | None:
-        inflater, data, position = zlib.decompressobj(GZIP_WINDOW), bytearray(), start
-        try:
-            while not inflater.eof:
-                if position >= self._size or not VERSION_PREFIX.startswith(data[: len(VERSION_PREFIX)]):
-                    return None
-                skipped = self._load(position)
-                chunk = self._window[skipped : skipped + INFLATE_BYTES]
-                data += inflater.decompress(chunk)
-                position += len(chunk)
-            records = parse_records(bytes(data))
-        except (zlib.error, ValueError):
-            return None
-        return Member(start, position - len(inflater.unused_data), records) if records else None
+    def _lots(self, position: int) -> Iterator[tuple[list[Record], int]]:
+        """A member's records in lots of about :data:`HELD_BYTES`, each with the offset that reading has reached."""
+        inflater, data, limit = zlib.decompressobj(GZIP_WINDOW), bytearray(), HELD_BYTES
+        while not inflater.eof:
+            if position >= self._size or not VERSION_PREFIX.startswith(data[: len(VERSION_PREFIX)]):
+                raise ValueError("Not a member of records.")
+            skipped = self._load(position)
+            chunk = self._window[skipped : skipped + INFLATE_BYTES]
+            data += inflater.decompress(chunk)
+            position += len(chunk) - len(inflater.unused_data)
+            if inflater.eof or len(data) > limit:
+                records, n_bytes = leading_records(bytes(data))
+                del data[:n_bytes]
+                limit = max(HELD_BYTES, 2 * len(data))
+                yield records, position
+        if data:
+            raise ValueError("A member ends within a record.")
 
     def _load(self, position: int) -> int:
         """Move the window so that it holds a magic that starts at ``position``, and give that place within it."""

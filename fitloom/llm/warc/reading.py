@@ -1,6 +1,6 @@
 """Archives as tables. Each task takes byte ranges, and owns the records that start inside them."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,25 +35,32 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int | None = None, st
     the ``original_id`` of a revisit are repeated as columns.
 
     Bytes that are no member are an error. Without ``strict``, each such stretch is a row with only its place, and
-    reading goes on behind it. A member is held whole, however long, so a file that was compressed in one piece gets
-    one task. Empty files and folders give no rows.
+    reading goes on behind it. A record is held whole, however long. A file that was compressed in one piece cannot be
+    split, so it streams through one task. Empty files and folders give no rows.
     """
+
+    def read(spans: Iterator[dict]) -> Iterator[tuple]:
+        return (row for span in spans for row in _records_within(span["path"], span["start"], span["end"], strict))
+
+    return record_table(deal_ranges(byte_ranges(list_files(spark, path), range_bytes or split_bytes(spark))), read)
+
+
+def record_table(places: DataFrame, read: Callable[[Iterator[dict]], Iterator[tuple]]) -> DataFrame:
+    """The columns of :func:`read_warc`, from the records that ``read`` finds for a task's rows of ``places``."""
     schema = to_arrow_schema(StructType.fromDDL(_RAW_SCHEMA))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, n_bytes = [], 0
-        for span in (span for batch in batches for span in batch.to_pylist()):
-            for row in _records_within(span["path"], span["start"], span["end"], strict):
-                rows.append(row)
-                if (n_bytes := n_bytes + FIELD_BYTES + len(row[-1] or b"")) >= BATCH_BYTES:
-                    yield pa.record_batch(list(zip(*rows)), schema=schema)
-                    rows, n_bytes = [], 0
+        for row in read(place for batch in batches for place in batch.to_pylist()):
+            rows.append(row)
+            if (n_bytes := n_bytes + FIELD_BYTES + len(row[-1] or b"")) >= BATCH_BYTES:
+                yield pa.record_batch(list(zip(*rows)), schema=schema)
+                rows, n_bytes = [], 0
         if rows:
             yield pa.record_batch(list(zip(*rows)), schema=schema)
 
-    ranges = deal_ranges(byte_ranges(list_files(spark, path), range_bytes or split_bytes(spark)))
     named = {column: F.col("fields")[field] for column, field in _NAMED_FIELDS.items()}
-    return ranges.mapInArrow(read, _RAW_SCHEMA).withColumns(named)
+    return places.mapInArrow(in_batches, _RAW_SCHEMA).withColumns(named)
 
 
 def archived_pages(records: DataFrame) -> DataFrame:

@@ -34,19 +34,20 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"".join([head.encode(), BLANK_LINE, block, BLANK_LINE])
 
 
-def parse_records(data: bytes) -> list[Record]:
-    """The records that ``data`` consists of. Anything else raises ``ValueError``."""
+def leading_records(data: bytes) -> tuple[list[Record], int]:
+    """The whole records with which ``data`` begins, and their bytes. A malformed one raises ``ValueError``."""
     records, start = [], 0
-    while start < len(data):
-        head_end = data.index(BLANK_LINE, start)
+    while (head_end := data.find(BLANK_LINE, start)) >= 0:
         _, *lines = _FOLDED_LINE.sub(" ", data[start:head_end].decode(errors="replace")).split("\r\n")
         fields = {name.lower(): value.strip(" \t") for name, value in (line.split(":", 1) for line in lines)}
         if not data.startswith(VERSION_PREFIX, start) or not REQUIRED_FIELDS <= fields.keys():
             raise ValueError("Not the head of a record.")
         block_start = head_end + len(BLANK_LINE)
         block_end = block_start + int(fields["content-length"])
+        if block_end + len(BLANK_LINE) > len(data):
+            break
         if block_end < block_start or not data.startswith(BLANK_LINE, block_end):
             raise ValueError("A block does not end where its length says.")
         records.append(Record(fields, data[block_start:block_end]))
         start = block_end + len(BLANK_LINE)
-    return records
+    return records, start

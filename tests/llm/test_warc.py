@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from base64 import b32decode
 from datetime import UTC, datetime
@@ -15,7 +16,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from fitloom.llm import jobs
-from fitloom.llm.warc import bodies, members, read_warc, write_warc
+from fitloom.llm.warc import bodies, fetch_records, members, read_warc, write_warc
 from tests.llm.support import ODD_TEXTS, documents
 from tests.support import assert_rows, spark_jobs
 
@@ -173,3 +174,51 @@ def test_a_foreign_crawl_gives_the_text_that_a_browser_would_show(spark, tmp_pat
 def test_a_body_that_inflates_beyond_the_bound_is_null():
     found = [bodies.decode_body("", "gzip", "", gzip.compress(b"x" * size), 1000) for size in (1000, 1001)]
     assert found == ["x" * 1000, None]
+
+
+@pytest.mark.parametrize(("coding", "codec"), [("br", "brotli"), ("zstd", "zstd")])
+def test_brotli_and_zstandard_bodies_are_decoded_within_the_bound(coding, codec):
+    page = "<p>Café " + " ".join(map(str, range(100_000)))
+    packed, size = pa.compress(page.encode(), codec, asbytes=True), len(page.encode())
+    cases = [(packed, size), (packed, size - 1), (packed[:-50], size), (page.encode(), size), (b"", size)]
+    assert [bodies.decode_body("", coding, "", *case) for case in cases] == [page, None, None, page, ""]
+
+
+def test_a_file_compressed_in_one_piece_is_read_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(members, "HELD_BYTES", 2**16)
+    monkeypatch.setattr(members, "READ_BYTES", 2**16)
+    rng = random.Random(0)
+    blocks = [rng.randbytes(200_000 if at == 7 else 10_000) for at in range(1000)]
+    plain = b"".join(gzip.decompress(member(at, block, 0)) for at, block in enumerate(blocks))
+    data = gzip.compress(plain, 0)
+    tracemalloc.start()
+    try:
+        (whole,) = read_in_ranges(data, 2**22)
+        assert all(record.block == block for record, block in zip(whole.records, blocks, strict=True))
+        assert tracemalloc.get_traced_memory()[1] < len(plain) / 4
+    finally:
+        tracemalloc.stop()
+    for broken in (data[:-8] + bytes(8), gzip.compress(plain[:-1], 0)):
+        assert read_in_ranges(broken, 2**22) == [(0, len(broken), [])]
+
+
+def test_indexed_records_are_fetched_without_the_rest_of_the_file(spark, tmp_path, out):
+    pages = [(at, f"https://Site{at % 3}.example/{at}", f"<p>{at}</p>") for at in range(30)] + [(30, None, None)]
+    write_warc(documents(spark, pages, SCHEMA), out, captured_at=datetime(2024, 5, 6, tzinfo=UTC))
+    jobs.crawl_index(spark, out).write.parquet(index_path := str(tmp_path / "index"))
+    index, expected = spark.read.parquet(index_path), read_warc(spark, out).where("url LIKE '%Site1%'").collect()
+    assert len(expected) == 10 and index.count() == 31
+    for file in Path(out).glob("*.warc.gz"):
+        data, blanked = file.read_bytes(), bytearray(file.stat().st_size)
+        for row in (row for row in expected if row.path.endswith(file.name)):
+            blanked[row.offset : row.offset + row.length] = data[row.offset : row.offset + row.length]
+        file.write_bytes(blanked)
+
+    condition = "host = 'site1.example' AND status = 200 AND captured_at = timestamp '2024-05-06T00:00:00Z'"
+    wanted, nowhere = index.where(condition), spark.sql("SELECT 'no place' AS fields")
+    repeated = wanted.union(wanted).unionByName(nowhere, allowMissingColumns=True)
+    for found in (jobs.crawl_records(spark, index_path, condition), fetch_records(repeated)):
+        assert sorted(found.collect()) == sorted(expected)
+    assert fetch_records(index.limit(0)).collect() == []
+    with pytest.raises(PythonException, match="not one gzipped member"):
+        fetch_records(index).collect()
