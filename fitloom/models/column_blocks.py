@@ -2,31 +2,23 @@
 
 On a grid, as in :mod:`.factorization`, a short column would send its vector to about as many tiles as it has cells.
 Here a block holds whole columns. One task multiplies by the transposed block and by the block in turn, so the vectors
-of the columns exist only within that task, and a round shuffles just the vectors of each block's distinct rows.
+of the columns exist only within that task. A task takes as many blocks as it has room for the vectors of their distinct
+rows, and a round shuffles just those vectors.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.arrow import from_matrix, to_matrix
-from fitloom.models.factorization import along_principal_axes, pack_tiles, principal_axes, random_vector, sparse_times
-from fitloom.session import over_all_tasks
-from fitloom.storage import cut_lineage, materialize
+from fitloom.models.factorization import along_principal_axes, principal_axes, random_vector
+from fitloom.models.tiles import Tiles, store_pieces
+from fitloom.storage import cut_lineage, materialize, store
 
 # A block may need a vector for each of its cells. It exceeds this only by a single column of very many cells.
 VALUES_PER_BLOCK = 2**24
 
-Block = dict[str, pa.Array]
-Product = Callable[[Block, np.ndarray], np.ndarray]
-
 
 @dataclass(frozen=True)
 class ColumnBlocks:
@@ -40,9 +32,9 @@ class ColumnBlocks:
         """From cells of ``row``, ``column`` and ``value``. Keys must not be null; absent cells count as zeros."""
         if size < 1:
             raise ValueError("The size must be positive.")
-        cells = materialize(cells.select("row", "column", F.col("value").cast("double")))
+        cells = store(cells.select("row", "column", F.col("value").cast("double")))
         n_blocks = max(math.ceil(cells.count() * size / VALUES_PER_BLOCK), 1)
-        return cls(pack_tiles(cells, F.pmod(F.xxhash64("column"), n_blocks)), size)
+        return cls(store_pieces(cells.withColumn("tile", F.pmod(F.xxhash64("column"), n_blocks)), whole=True), size)
 
     def row_vectors(self, rounds: int, power: float = 1.0, seed: int = 0, spare: int = 10) -> DataFrame:
         """Each distinct row as ``key`` with a ``vector``, by subspace iteration from a random start.
@@ -53,44 +45,27 @@ class ColumnBlocks:
         """
         if rounds < 1:
             raise ValueError("The number of rounds must be positive.")
-        keys, width = self.blocks.select(F.explode("row_keys").alias("key")).distinct(), self.size + spare
-        side = materialize(keys.withColumn("vector", random_vector(width, seed)))
-        total = F.expr(f"array({', '.join(f'sum(vector[{at}])' for at in range(width))})")
-        for step in range(rounds):
-            parts = self._visit(side, width, partial(_there_and_back, principal_axes(side, width, 0.0)), "row")
-            side = cut_lineage(parts.groupBy("key").agg(total.alias("vector")), step)
+        width = self.size + spare
+        with self._tiles() as tiles:
+            keys = tiles.keys("row").select("key").distinct()
+            side = materialize(keys.withColumn("vector", random_vector(width, seed)))
+            for step in range(rounds):
+                side = cut_lineage(tiles.times(side, principal_axes(side, width, 0.0), "row", "row"), step)
         # A round multiplies by the matrix twice, which squares the singular values.
         return along_principal_axes(side, width, power / 2).withColumn("vector", F.slice("vector", 1, self.size))
 
     def column_vectors(self, row_vectors: DataFrame) -> DataFrame:
         """Each distinct column as ``key``, with the sum of its values times their rows' vectors, where there is one."""
-        return self._visit(row_vectors, self.size, _to_columns, "column")
-
-    def _visit(self, row_vectors: DataFrame, width: int, work: Product, side: str) -> DataFrame:
-        """Bring each block the vectors of its rows. ``work`` returns a vector for each of its keys on one ``side``."""
-
-        def visit(packed: pa.Table, sent: pa.Table) -> pa.Table:
-            block = {name: packed[name][0].values for name in packed.column_names if name != "tile"}
-            vectors = np.zeros((len(block["row_keys"]), width))
-            if len(sent):
-                vectors[pc.index_in(sent["key"], block["row_keys"]).to_numpy()] = to_matrix(sent["vector"])
-            return pa.table({"key": block[f"{side}_keys"], "vector": from_matrix(work(block, vectors))})
-
-        key_type = self.blocks.schema[f"{side}_keys"].dataType.elementType
-        # A row stands only once among a block's keys, so even a full one is no hot key of this join.
-        needs = self.blocks.select(F.col("tile").alias("block"), F.explode("row_keys").alias("key"))
-        sent = over_all_tasks(needs.join(row_vectors.select("key", "vector"), "key"), "block")
-        paired = over_all_tasks(self.blocks, "tile").groupBy("tile").cogroup(sent.groupBy("block"))
-        return paired.applyInArrow(visit, f"key {key_type.simpleString()}, vector array<double>")
-
-
-def _to_columns(block: Block, vectors: np.ndarray) -> np.ndarray:
-    return sparse_times(*(block[name].to_numpy() for name in ("column_places", "row_places", "values")), vectors)
-
-
-def _to_rows(block: Block, vectors: np.ndarray) -> np.ndarray:
-    return sparse_times(*(block[name].to_numpy() for name in ("row_places", "column_places", "values")), vectors)
-
-
-def _there_and_back(axes: np.ndarray, block: Block, vectors: np.ndarray) -> np.ndarray:
-    return _to_rows(block, _to_columns(block, vectors @ axes))
+        return self._tiles().to_whole_columns(row_vectors, self.size)
+
+    def _tiles(self) -> Tiles:
+        """The blocks dealt to a task per core, or to more if those would need too many vectors."""
+        n_blocks = max(self.blocks.count(), 1)
+        n_tiles = min(self.blocks.sparkSession.sparkContext.defaultParallelism, n_blocks)
+        while n_tiles < n_blocks:
+            keys = self.blocks.select((F.col("tile") % n_tiles).alias("task"), F.explode("row_keys").alias("key"))
+            (most,) = keys.groupBy("task").agg(F.approx_count_distinct("key").alias("n")).agg(F.max("n")).first()
+            if most * self.size <= VALUES_PER_BLOCK:
+                break
+            n_tiles = min(n_tiles * math.ceil(most * self.size / VALUES_PER_BLOCK), n_blocks)
+        return Tiles(self.blocks.withColumn("tile", F.col("tile") % n_tiles), n_tiles)
