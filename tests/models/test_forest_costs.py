@@ -28,3 +28,12 @@ def test_gains_across_crowns_and_subtrees_need_no_join(spark, monkeypatch):
     gains = split_gains(nodes)
     assert "Join" not in gains._jdf.queryExecution().executedPlan().toString()
     assert_rows(gains.groupBy("feature").sum("gain"), enumerate(expected))
+
+
+def test_growing_stores_no_copy_of_a_row_for_each_tree(spark, monkeypatch, out):
+    monkeypatch.setattr(forests, "SUBTREE_VALUES", 4 * 1999)
+    x, folder = np.random.default_rng(0).random((2000, 4)), Path(shared_folder(spark).removeprefix("file:"))
+    before, train = set(folder.rglob("*")), table(spark, x, x[:, 0])
+    forest = fit_forest_regressor(train, "id", "x", "y", 48, min_split_rows=1500, path=out)
+    assert forest.out_of_bag(train, "id", "y").where("n_trees > 0").count() == 2000
+    assert 0 < sum(path.stat().st_size for path in set(folder.rglob("*")) - before if path.is_file()) < 40 * 48 * 2000
