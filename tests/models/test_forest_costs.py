@@ -37,3 +37,11 @@ def test_growing_stores_no_copy_of_a_row_for_each_tree(spark, monkeypatch, out):
     forest = fit_forest_regressor(train, "id", "x", "y", 48, min_split_rows=1500, path=out)
     assert forest.out_of_bag(train, "id", "y").where("n_trees > 0").count() == 2000
     assert 0 < sum(path.stat().st_size for path in set(folder.rglob("*")) - before if path.is_file()) < 40 * 48 * 2000
+
+
+def test_training_rows_are_never_broadcast(spark, monkeypatch):
+    sent, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda df: sent.extend(df.columns) or broadcast(df))
+    x = np.random.default_rng(0).random((50, 2))
+    assert fit_forest_regressor(table(spark, x, x[:, 0]), "id", "x", "y", 2).nodes.count() > 50
+    assert "features" not in sent
