@@ -45,3 +45,12 @@ def test_training_rows_are_never_broadcast(spark, monkeypatch):
     x = np.random.default_rng(0).random((50, 2))
     assert fit_forest_regressor(table(spark, x, x[:, 0]), "id", "x", "y", 2).nodes.count() > 50
     assert "features" not in sent
+
+
+def test_a_feature_with_few_values_is_weighed_by_value_and_not_by_row(monkeypatch):
+    weighed, gains = [], Rules.gains
+    monkeypatch.setattr(Rules, "gains", lambda *arguments: weighed.append(len(arguments[-1])) or gains(*arguments))
+    rooms = np.arange(4000.0) % 4
+    rules, random = Rules(False, 2, 1, 0), np.random.default_rng(0)
+    nodes, leaves = subtrees._grow(rooms[None], rooms**2, np.ones(4000), rules, random)
+    assert nodes["value"][leaves] == pytest.approx(rooms**2) and sum(weighed) < 12
