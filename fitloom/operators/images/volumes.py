@@ -7,9 +7,10 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.arrow import MAX_BATCH_BYTES, limit_batch_bytes, runs
 from fitloom.functions.images import AXES
 
 IMAGE_TYPE = "struct<nx int, ny int, nz int, voxels array<double>>"
@@ -32,15 +33,25 @@ def image_array(volumes: Sequence[np.ndarray]) -> pa.StructArray:
     return pa.StructArray.from_arrays([*sizes, voxels], [*AXES, "voxels"])
 
 
+def changed_images(change: Callable[..., np.ndarray], images: pa.Array, others: pa.Array) -> Iterator[pa.StructArray]:
+    """What ``change`` makes of a batch, in pieces of bounded size however much the volumes grow."""
+    is_present = images.is_valid().to_numpy(zero_copy_only=False)
+    volumes, rows = volumes_of(images.drop_null()), zip(is_present, others.to_pylist())
+    results = (change(next(volumes), *row.values()) if present else None for present, row in rows)
+    for run in runs(results, lambda volume: 0 if volume is None else volume.nbytes, MAX_BATCH_BYTES):
+        present = np.array([volume is not None for volume in run])
+        changed = image_array([volume for volume in run if volume is not None])
+        yield changed if present.all() else changed.take(pa.array(present.cumsum() - 1, mask=~present))
+
+
 def map_volumes(change: Callable[..., np.ndarray], image: Column, *arguments: Column) -> Column:
     """The image that ``change`` makes of each row's sound volume and further arguments; null for a null image."""
+    limit_batch_bytes(SparkSession.active())
 
     @F.arrow_udf(IMAGE_TYPE)
-    def change_all(images: pa.Array, others: pa.Array) -> pa.Array:
-        present = images.is_valid().to_numpy(zero_copy_only=False)
-        rows = zip(volumes_of(images.filter(present)), others.filter(present).to_pylist())
-        changed = image_array([change(volume, *row.values()) for volume, row in rows])
-        return changed if present.all() else changed.take(pa.array(present.cumsum() - 1, mask=~present))
+    def change_all(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for images, others in batches:
+            yield from changed_images(change, images, others)
 
     # The mark keeps Spark from copying the call, and the work on its arguments, into every use of the result.
     others = F.struct(*(value.alias(f"argument{at}") for at, value in enumerate(arguments)))
