@@ -54,3 +54,11 @@ def test_a_feature_with_few_values_is_weighed_by_value_and_not_by_row(monkeypatc
     rules, random = Rules(False, 2, 1, 0), np.random.default_rng(0)
     nodes, leaves = subtrees._grow(rooms[None], rooms**2, np.ones(4000), rules, random)
     assert nodes["value"][leaves] == pytest.approx(rooms**2) and sum(weighed) < 12
+
+
+def test_a_large_node_counts_only_the_features_that_it_can_try():
+    lines = np.random.default_rng(0).integers(0, 2, (41, 100)) * 1.0
+    lines[1] = 0
+    rows, weights, rules = np.arange(100), np.ones(100, np.uint8), Rules(True, 2, 3, 0)
+    found = crowns._histogram(lines, list(lines[:-1].astype(int)), 2, rows, weights, np.arange(40), rules)
+    assert found.n_features == 4 and found.weights.sum() == 400
