@@ -27,3 +27,7 @@ def test_repeated_and_null_keys_are_still_counted_together(spark):
 
 def test_plain_weights_are_not_shuffled_by_document(spark, monkeypatch, out):
     assert not shuffles(spark, monkeypatch, terms.plain_tfidf, out)
+
+
+def test_word_counts_are_not_shuffled_by_document(spark, monkeypatch, out):
+    assert not shuffles(spark, monkeypatch, terms.bag_of_words_counts, out)
