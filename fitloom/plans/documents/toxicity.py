@@ -21,7 +21,7 @@ from fitloom.plans.documents.terms import VOCABULARY_SIZE, load_documents
 from fitloom.session import concurrently, for_each_concurrently
 from fitloom.sources.delimited import read_delimited, write_delimited
 from fitloom.sources.tables import load_table
-from fitloom.storage import materialize, scratch_path
+from fitloom.storage import materialize, scratch_path, store
 
 LABELLED_SCHEMA = "doc_id bigint, toxic int, text string"
 SELECTION_SCHEMA = "token string, saved_weight double, weight double, objective double, test_loss double"
@@ -125,5 +125,5 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 def _counted(labelled: DataFrame) -> list[DataFrame]:
     """The documents without their texts, and their term counts."""
     docs = labelled.withColumn("is_train", F.col("doc_id") % 2 == 0)
-    tables = (docs.select(_DOCUMENT), term_counts(docs, _DOCUMENT, tokenize("text")))
-    return concurrently(labelled.sparkSession, *(partial(materialize, table) for table in tables))
+    counts = term_counts(docs, _DOCUMENT, tokenize("text"))
+    return concurrently(labelled.sparkSession, partial(materialize, docs.select(_DOCUMENT)), partial(store, counts))

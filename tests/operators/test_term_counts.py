@@ -2,7 +2,7 @@ from collections import Counter
 
 from fitloom.arrow import local_frame
 from fitloom.operators.text.vocabulary import term_counts
-from fitloom.plans.documents import terms
+from fitloom.plans.documents import terms, toxicity
 from fitloom.sources import tables as table_sources
 from tests.support import assert_rows
 
@@ -31,3 +31,10 @@ def test_plain_weights_are_not_shuffled_by_document(spark, monkeypatch, out):
 
 def test_word_counts_are_not_shuffled_by_document(spark, monkeypatch, out):
     assert not shuffles(spark, monkeypatch, terms.bag_of_words_counts, out)
+
+
+def test_labelled_texts_are_counted_into_a_table_without_an_aggregation(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(toxicity, "store", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()))
+    toxicity._counted(local_frame(spark, [(1, 0, "a b a"), (2, 1, "b")], toxicity.LABELLED_SCHEMA))
+    assert ["Aggregate" in plan for plan in plans] == [False]
