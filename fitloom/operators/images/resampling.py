@@ -161,20 +161,21 @@ def sample(volume: np.ndarray, positions: Sequence[np.ndarray], nearest: bool) -
     """Values at fractional positions on the last axes, given x first. Any leading axis is kept whole."""
     framed = np.pad(volume, [(0, 0)] * (volume.ndim - len(positions)) + [(1, 1)] * len(positions))
     flat = framed.reshape(*framed.shape[: -len(positions)], -1)
+    return _interpolate(flat, list(zip(positions, framed.shape[::-1])), nearest, 0, 1)
 
-    def interpolate(axis: int, offset: np.ndarray | int, stride: int) -> np.ndarray:
-        if axis == len(positions):
-            return flat.take(offset, axis=-1)
-        size = framed.shape[-1 - axis]
-        below = np.floor(positions[axis] + 0.5 * nearest)
 
-        def at(step: int) -> np.ndarray:
-            index = np.clip(below + step, 0, size - 1).astype(int)
-            return interpolate(axis + 1, offset + stride * index, stride * size)
+def _interpolate(flat: np.ndarray, axes: list, nearest: bool, offset: np.ndarray | int, stride: int) -> np.ndarray:
+    """A closure that called itself would be a reference cycle, and keep every image until a garbage collection."""
+    if not axes:
+        return flat.take(offset, axis=-1)
+    (positions, size), *later = axes
+    below = np.floor(positions + 0.5 * nearest)
 
-        return at(1) if nearest else _blend(at(1), at(2), positions[axis] - below)
+    def at(step: int) -> np.ndarray:
+        index = np.clip(below + step, 0, size - 1).astype(int)
+        return _interpolate(flat, later, nearest, offset + stride * index, stride * size)
 
-    return interpolate(0, 0, 1)
+    return at(1) if nearest else _blend(at(1), at(2), positions - below)
 
 
 def _blend(one: np.ndarray, other: np.ndarray, share: np.ndarray) -> np.ndarray:
