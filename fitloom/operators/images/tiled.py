@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fitloom.arrow import MAX_BATCH_BYTES
+from fitloom.arrow import MAX_BATCH_BYTES, limit_batch_bytes, runs
 from fitloom.functions.images import shape_of
 from fitloom.operators.images.resampling import sample, turning_matrix
 from fitloom.operators.images.volumes import IMAGE_TYPE, image_array, volumes_of
@@ -142,6 +142,7 @@ def resample_tiles(
 
 def _parts(rows: DataFrame, split: Callable[[dict, np.ndarray], Iterable[tuple]]) -> DataFrame:
     """Repeat each row for every ``target``, ``origin`` and ``image`` that ``split`` makes of it and its volume."""
+    limit_batch_bytes(rows.sparkSession)
     kept = rows.drop("origin", "image").schema.toNullable()
     added = StructType.fromDDL(f"target array<int>, origin array<int>, image {IMAGE_TYPE}")
     arrow_schema = to_arrow_schema(schema := StructType(kept.fields + added.fields))
@@ -149,7 +150,8 @@ def _parts(rows: DataFrame, split: Callable[[dict, np.ndarray], Iterable[tuple]]
     def split_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sources = enumerate(zip(batch.drop_columns("image").to_pylist(), volumes_of(batch["image"])))
-            for run in _runs((number, *part) for number, source in sources for part in split(*source)):
+            parts = ((number, *part) for number, source in sources for part in split(*source))
+            for run in runs(parts, lambda part: PART_BYTES + part[-1].nbytes, MAX_BATCH_BYTES):
                 numbers, targets, origins, volumes = map(list, zip(*run))
                 columns = [*batch.select(kept.names).take(numbers).columns, targets, origins, image_array(volumes)]
                 yield pa.record_batch(columns, schema=arrow_schema)
@@ -157,17 +159,6 @@ def _parts(rows: DataFrame, split: Callable[[dict, np.ndarray], Iterable[tuple]]
     return rows.mapInArrow(split_all, schema)
 
 
-def _runs(parts: Iterable[tuple]) -> Iterator[list[tuple]]:
-    run, n_bytes = [], 0
-    for part in parts:
-        run.append(part)
-        if (n_bytes := n_bytes + PART_BYTES + part[-1].nbytes) >= MAX_BATCH_BYTES:
-            yield run
-            run, n_bytes = [], 0
-    if run:
-        yield run
-
-
 def _gathered(rows: DataFrame, keys: Sequence[str], merge: Callable[[pa.Table], dict], schema: StructType) -> DataFrame:
     """One row per group, of its keys and the columns that ``merge`` makes of it."""
     arrow_schema = to_arrow_schema(schema.toNullable())
