@@ -139,6 +139,10 @@ def test_empty_tables_give_no_rows(spark, data_root, tmp_path, tmp_path_factory)
     for name in ("conversations", "documents", "labels", "pages"):
         pq.write_table(pq.read_table(data_root / f"sf0.001/{name}.parquet").slice(0, 0), tmp_path / f"{name}.parquet")
     every = dict.fromkeys([corpus_pipeline.run, *(getattr(jobs, name) for name in jobs.__all__)], tmp_path)
-    every[jobs.pages_from_archives] = tmp_path_factory.mktemp("archives")
+    archives, index = tmp_path_factory.mktemp("archives"), tmp_path_factory.mktemp("crawl") / "index"
+    every[jobs.pages_from_archives] = every[jobs.crawl_index] = archives
+    jobs.crawl_index(spark, str(archives)).write.parquet(str(index))
+    del every[jobs.crawl_records]
+    every[lambda spark, path: jobs.crawl_records(spark, path, "true")] = index
     with ThreadPoolExecutor(5) as pool:
         assert list(pool.map(lambda job: job(spark, str(every[job])).collect(), every)) == [[]] * len(every)
