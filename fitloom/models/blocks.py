@@ -7,7 +7,9 @@ cache keeps its lineage, so blocks lost with an executor are computed again.
 
 import math
 import pickle
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
+from operator import itemgetter
 from typing import Any, Self
 
 import numpy as np
@@ -21,6 +23,8 @@ from fitloom.arrow import map_batches, to_matrix
 # Partial sums are merged in a tree. One merge takes at most this many of them, and about this many numbers.
 MAX_SUMS_PER_MERGE = 64
 MAX_VALUES_PER_MERGE = 2**25
+# A fit takes hundreds of passes, so partial sums of more numbers in all reach the driver only as their total.
+MAX_VALUES_TO_DRIVER = 2**16
 
 Sums = Sequence[np.ndarray | float]
 
@@ -115,5 +119,12 @@ def add_sums(total: Sums | None, part: Sums | None) -> Sums | None:
 def tree_sum(partials: RDD, n_values: int = 1) -> Sums | None:
     """The total of partial sums of about ``n_values`` numbers each."""
     per_merge = max(2, min(MAX_SUMS_PER_MERGE, MAX_VALUES_PER_MERGE // n_values))
-    depth = math.ceil(math.log(max(partials.getNumPartitions(), 2), per_merge))
-    return partials.treeAggregate(None, add_sums, add_sums, depth)
+    sums = partials.mapPartitionsWithIndex(lambda number, own: [(number, reduce(add_sums, own, None))])
+    while sums.getNumPartitions() > max(1, min(per_merge, MAX_VALUES_TO_DRIVER // n_values)):
+        sums = sums.partitionBy(math.ceil(sums.getNumPartitions() / per_merge)).mapPartitionsWithIndex(_merged)
+    return reduce(add_sums, sums.values().collect(), None)
+
+
+def _merged(number: int, sums: Iterator[tuple[int, Sums | None]]) -> list[tuple[int, Sums | None]]:
+    """Adding in the order of the senders makes the rounding repeatable."""
+    return [(number, reduce(add_sums, (part for _, part in sorted(sums, key=itemgetter(0))), None))]
