@@ -2,10 +2,11 @@ import numpy as np
 import pytest
 
 from fitloom.arrow import local_frame
-from fitloom.models import logistic
+from fitloom.models import blocks, logistic
 from fitloom.models.logistic import fit_nested_logistic
 from fitloom.models.quasi_newton import NotConverged
 from tests.models.test_classifiers import sparse_rows
+from tests.support import spark_jobs
 
 
 @pytest.mark.parametrize(("multinomial", "dense"), [(True, False), (False, True)])
@@ -27,3 +28,13 @@ def test_many_weights_take_the_same_steps_without_a_search_on_the_driver(spark,
     found = fitted()
     assert found.weights == pytest.approx(expected.weights, abs=1e-9)
     assert found.objective == pytest.approx(expected.objective)
+
+
+def test_the_products_of_a_long_history_reach_the_driver_as_one_sum(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    monkeypatch.setattr(logistic, "MAX_DRIVER_WEIGHTS", 1)
+    monkeypatch.setattr(blocks, "MAX_VALUES_TO_DRIVER", 10)
+    rows = sparse_rows(spark, np.eye(4), list("abab")).repartition(2).localCheckpoint()
+    with spark_jobs(spark) as jobs, pytest.warns(NotConverged):
+        fit_nested_logistic(rows, "terms", "label", [4], max_steps=1)
+    assert any(job.count(3) > 1 and 1 in job for job in jobs)
