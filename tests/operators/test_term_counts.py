@@ -4,7 +4,7 @@ from fitloom.arrow import local_frame
 from fitloom.operators.text.vocabulary import term_counts
 from fitloom.plans.documents import terms, toxicity
 from fitloom.sources import tables as table_sources
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 
 def shuffles(spark, monkeypatch, job, folder):
@@ -38,3 +38,12 @@ def test_labelled_texts_are_counted_into_a_table_without_an_aggregation(spark, m
     monkeypatch.setattr(toxicity, "store", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()))
     toxicity._counted(local_frame(spark, [(1, 0, "a b a"), (2, 1, "b")], toxicity.LABELLED_SCHEMA))
     assert ["Aggregate" in plan for plan in plans] == [False]
+
+
+def test_training_texts_are_not_sorted_to_meet_their_labels(spark, out):
+    local_frame(spark, [(1,), (1,), (None,), (7,)], "doc_id bigint").write.parquet(f"{out}/labels.parquet")
+    texts = local_frame(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d")], "doc_id bigint, text string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        train = terms._training(texts, out)
+        assert_rows(train, [(1, "a"), (1, "b")])
+        assert "Sort" not in train._jdf.queryExecution().executedPlan().toString()
