@@ -3,7 +3,7 @@
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.arrow import local_frame
@@ -12,7 +12,7 @@ from fitloom.models.descent import PROGRESS_SCHEMA, joined_progress
 from fitloom.models.naive_bayes import GaussianNaiveBayes
 from fitloom.models.sparse_logistic import SparseFit, fit_sparse_logistic
 from fitloom.models.text_classifier import TextClassifier, sweep_vocabulary_sizes, with_term_vectors
-from fitloom.operators.joins import lookup_join
+from fitloom.operators.joins import lookup_join, with_totals
 from fitloom.operators.metrics import roc_auc
 from fitloom.operators.relational import union_tagged
 from fitloom.operators.text.vocabulary import build_vocabulary, term_counts, with_token_ids
@@ -98,8 +98,8 @@ def toxic_sparse_logistic(
     if docs.where("is_train").isEmpty():
         return local_frame(spark, [], SELECTION_SCHEMA)
     size = F.log1p("term_count")
-    value = size / F.sqrt(F.sum(size * size).over(Window.partitionBy("doc_id")))
-    cells = materialize(counts.select("doc_id", "is_train", "token", value.alias("value")))
+    normed = with_totals(counts, ["doc_id"], is_saved=True, norm=F.sqrt(F.sum(size * size)))
+    cells = store(normed.select("doc_id", "is_train", "token", (size / F.col("norm")).alias("value")))
     train, test = ((docs.where(side), cells.where(side), "doc_id", "toxic") for side in ("is_train", "NOT is_train"))
 
     start = SparseFit.load(spark, start_path) if start_path else SparseFit({})
@@ -119,7 +119,7 @@ def toxic_sparse_logistic(
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = load_table(spark, data_dir, "labels").where(F.col("toxic").isin(0, 1))
-    return load_documents(spark, data_dir).join(labels, "doc_id").select("doc_id", "toxic", "text")
+    return lookup_join(load_documents(spark, data_dir), labels, "doc_id").select("doc_id", "toxic", "text")
 
 
 def _counted(labelled: DataFrame) -> list[DataFrame]:
