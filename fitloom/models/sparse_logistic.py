@@ -81,7 +81,7 @@ def fit_sparse_logistic(
         raise TooManyWeights(f"A penalty of {l1} leaves over {MAX_BROADCAST_WEIGHTS} weights free to move.")
     tokens = sorted({*movable.to_pylist(), *start.weights})
     vocabulary = local_frame(docs.sparkSession, enumerate(tokens), "token_id int, token string")
-    vectors = with_term_vectors(docs, key, cells, "value", vocabulary)
+    vectors = with_term_vectors(docs, key, cells, "value", vocabulary, cells.count())
     with training_rows(vectors, "terms", label, len(tokens), Draws(0, key)) as rows:
         objective, origin = LogisticLoss(rows, l1), np.array([start.weights.get(token, 0.0) for token in tokens])
         method = descent.proximal(objective, step_size, start=origin)

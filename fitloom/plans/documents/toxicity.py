@@ -41,7 +41,7 @@ def classify_toxic_files(spark: SparkSession, input_path: str, multiline: bool =
             tfidf = TfIdf.fit(train_counts, docs.where("is_train").count())
             terms, value, size = tfidf.transform(counts, "doc_id"), "weight", None
         vocabulary = materialize(build_vocabulary(train_counts, size=size))
-        vectors = materialize(with_term_vectors(docs, "doc_id", terms, value, vocabulary))
+        vectors = materialize(with_term_vectors(docs, "doc_id", terms, value, vocabulary, counts.count()))
         model = TextClassifier.fit(vectors.where("is_train"), "doc_id", "toxic", vocabulary.count(), multinomial=False)
         probability = model.classes.probability_of(1, "probabilities").alias("probability")
         return materialize(model.transform(vectors).select(*_DOCUMENT, probability))
@@ -73,7 +73,7 @@ def toxic_vocabulary_sweep(spark: SparkSession, data_dir: str, sizes: tuple[int,
     """How the train and test ROC areas of the word-count classifier change with the size of its vocabulary."""
     docs, counts = _counted(_labelled(spark, data_dir))
     vocabulary = materialize(build_vocabulary(counts.where("is_train"), size=max(sizes)))
-    vectors = materialize(with_term_vectors(docs, "doc_id", counts, "term_count", vocabulary))
+    vectors = materialize(with_term_vectors(docs, "doc_id", counts, "term_count", vocabulary, counts.count()))
     return sweep_vocabulary_sizes(vectors, "toxic", "is_train", sizes, vocabulary.count())
 
 
