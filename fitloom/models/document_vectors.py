@@ -16,7 +16,7 @@ from fitloom.models.word_vectors import SHARED_POWER
 from fitloom.operators.joins import lookup_join, with_totals
 from fitloom.operators.text.vocabulary import term_counts
 from fitloom.persistence import Saveable
-from fitloom.storage import materialize, store
+from fitloom.storage import store
 
 
 @dataclass(frozen=True)
@@ -43,7 +43,7 @@ class DocumentVectors(Saveable):
         seed: int = 0,
     ) -> "DocumentVectors":
         """Learn from all texts and every token that occurs ``min_count`` times. Neither is ever collected."""
-        counts, occurrences = materialize(_counts(docs, key, tokens)), F.col("occurrences")
+        counts, occurrences = store(_counts(docs, key, tokens)), F.col("occurrences")
         totals = counts.groupBy("token").agg(F.sum("term_count").alias("occurrences"))
         common = with_totals(totals, everything=F.sum(occurrences)).where(occurrences >= min_count)
         shares = common.select("token", (occurrences / F.col("everything")).alias("share"))
