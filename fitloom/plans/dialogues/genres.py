@@ -57,7 +57,9 @@ def genre_vector_classifier(spark: SparkSession, data_dir: str, seed: int = 0) -
     model = fit_logistic(
         dense.where(_is_fit()), "doc_vector", "label", VECTOR_SIZE, penalty=VECTOR_PENALTY, tolerance=1e-6
     )
-    return _with_accuracy(dense.withColumn("predicted", model.classes.likeliest(model.probabilities("doc_vector"))))
+    predicted = dense.withColumn("predicted", model.classes.likeliest(model.probabilities("doc_vector")))
+    # Predicting twice is cheaper than a second copy of all vectors.
+    return _with_accuracy(predicted, is_saved=True)
 
 
 def _classify(
@@ -76,5 +78,5 @@ def _is_fit() -> Column:
     return F.col("role") == "fit"
 
 
-def _with_accuracy(predicted: DataFrame) -> DataFrame:
-    return with_totals(predicted, ["role"], role_accuracy=accuracy("label", "predicted"))
+def _with_accuracy(predicted: DataFrame, is_saved: bool = False) -> DataFrame:
+    return with_totals(predicted, ["role"], is_saved=is_saved, role_accuracy=accuracy("label", "predicted"))
