@@ -2,9 +2,9 @@ import pickle
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from fitloom.parcels import Resident, pack
-from tests.support import assert_rows
 
 
 def test_large_resident_parcels_are_shuffled_in_small_items_and_arrive_whole(spark):
@@ -20,4 +20,5 @@ def test_large_resident_parcels_are_shuffled_in_small_items_and_arrive_whole(spa
     with Resident(pack(spark.range(0, 6, 1, 2), split), 2) as resident:
         assert resident._kept.map(lambda item: len(pickle.dumps(item))).max() < 70_000
         found = resident.meet(pack(spark.range(6, 10, 1, 2), split), products, "product double")
-        assert_rows(found, [(float(noise(a) @ noise(b)),) for a in range(6) for b in range(6, 10) if a % 2 == b % 2])
+        expected = sorted(noise(a) @ noise(b) for a in range(6) for b in range(6, 10) if a % 2 == b % 2)
+        assert sorted(row.product for row in found.collect()) == pytest.approx(expected, rel=1e-12)
