@@ -25,3 +25,18 @@ def test_a_regression_forest_on_all_features_does_not_sort_at_every_level(spark,
     x = np.random.default_rng(0).random((40, 2))
     nodes = fit_forest_regressor(table(spark, x, x.sum(axis=1)), "id", "x", "y", 2, keep_draws=True).nodes
     assert achieved_share(trees_of(nodes.collect()), x, x.sum(axis=1)) == pytest.approx(1)
+
+
+def test_growing_a_subtree_pays_for_no_checks_of_its_own_row_numbers():
+    modes = []
+
+    class Watched(np.ndarray):
+        def take(self, places, axis=None, out=None, mode="raise"):
+            modes.append(mode)
+            return np.asarray(self).take(places, axis, out, mode)
+
+    lines, weights, rules = np.random.default_rng(0).random((2, 50)), np.ones(50), Rules(False, 2, 2, 0)
+    given = lines, lines.sum(axis=0), weights
+    found = grow_presorted(*(own.view(Watched) for own in given), rules, np.random.default_rng(0))
+    np.testing.assert_equal(found, subtrees._grow(*given, rules, np.random.default_rng(0)))
+    assert set(modes) == {"wrap"}
